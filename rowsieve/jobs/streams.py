@@ -22,7 +22,7 @@ from rowsieve.sources.landing import delivery_id, land_files
 from rowsieve.storage import Workspace
 from rowsieve.stores.keyed import KeyedTable
 from rowsieve.streaming.corrections import CorrectionMatcher
-from rowsieve.streaming.dataflow import stream_landing, stream_rows
+from rowsieve.streaming.dataflow import stream_dataflow, stream_rows
 from rowsieve.streaming.event_time import Timeliness, first_sightings, window_counts
 from rowsieve.streaming.latest import LatestRecords
 from rowsieve.streaming.runner import StreamSettings, await_all, replay, time_slices
@@ -71,7 +71,7 @@ def stream_landing_files(
     files = people.read(spark, data_dir, "person_files")
     for increment in time_slices(files, "landed_at", n_increments):
         land_files(increment, workspace.path("landing"))
-        await_all([stream_landing(spark, flow, settings, streaming)])
+        await_all([stream_dataflow(spark, flow, settings, streaming)])
 
     ledger = read_files(spark, workspace.path("ledger"), "parquet", "file_name string, status string")
     records = read_outputs(spark, settings, "source_file string")

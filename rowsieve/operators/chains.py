@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,6 @@ from rowsieve.frames import union_all
 from rowsieve.operators.skew import lookup_join, measure_bytes
 from rowsieve.storage import Workspace
 
-# Passes double the distance covered, so only a cycle can outlast this many.
-_MAX_PASSES = 40
-
 
 def find_roots(links: DataFrame, child: str, parent: str, workspace: Workspace) -> DataFrame:
     """Add `root` and `depth` to a forest given as one row per child.
@@ -23,13 +18,11 @@ def find_roots(links: DataFrame, child: str, parent: str, workspace: Workspace)
     saved in `workspace`: a lost executor costs at most the current one.
     """
     start = links.withColumns({"root": F.col(parent), "depth": F.lit(1), "_done": F.lit(False)})
-    current = workspace.save(start, "roots-0")
+    current, counts = workspace.save_measuring(start, "roots-0", F.expr("count(*) AS open"))
     pointer_bytes = measure_bytes(current.select(child, "root", "depth", "_done"))
     settled: list[DataFrame] = []
 
-    for pass_no in itertools.count(1):
-        if pass_no > _MAX_PASSES:
-            raise ValueError("the links form a cycle")
+    for pass_no in range(1, counts["open"].bit_length() + 2):
         pointers = union_all([*settled, current]).selectExpr(
             f"{child} AS root", "root AS _next_root", "depth AS _next_depth", "_done AS _next_done"
         )
@@ -48,3 +41,4 @@ def find_roots(links: DataFrame, child: str, parent: str, workspace: Workspace)
         )
         if not counts["open"]:
             return union_all([*settled[1:], current]).drop("_done")
+    raise ValueError("the links form a cycle")

@@ -34,26 +34,24 @@ def heavy_values(
     # A frequent-items sketch that tracks m values errs by at most 3.5 / m of the rows.
     tracked = math.ceil(3.5 / tolerance)
     wanted = min(tracked, math.ceil(1 / min_share) + 1)
-    slots = [f"_sketch{i}" for i in range(len(fields))]
-    partial = table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).agg(
-        F.count("*").alias("n_rows"),
-        *(
-            F.expr(f"approx_top_k_accumulate(CAST({quote(field)} AS STRING), {tracked}) AS {slot}")
-            for field, slot in zip(fields, slots)
-        ),
-    )
-    merged = partial.agg(
-        F.sum("n_rows").alias("n_rows"),
-        *(F.expr(f"approx_top_k_combine({slot}, {tracked}) AS {slot}") for slot in slots),
-    )
-    tops = F.map_from_arrays(
-        F.lit(list(fields)),
-        F.array(*(F.expr(f"approx_top_k_estimate({slot}, {wanted})") for slot in slots)),
-    )
+    sketches = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.expr(f"approx_top_k_accumulate(CAST({quote(field)} AS STRING), {tracked}) AS sketch"),
+            F.count("*").alias("n_rows"),
+        )
+        for field in fields
+    ]
     return (
-        merged.where("n_rows > 0")
-        .select("n_rows", F.explode(tops).alias("field", "top"))
-        .select("n_rows", "field", F.inline("top").alias("value", "approx_rows"))
+        table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("field")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted}) AS top"),
+        )
+        .select("field", "n_rows", F.inline("top").alias("value", "approx_rows"))
         .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("n_rows") * min_share))
         .drop("n_rows")
     )

@@ -68,13 +68,17 @@ def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Data
         yield {source.name: read_table(spark, source, path)}
 
 
-def read_table(spark: SparkSession, source: Source, path: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, path: str, as_stream: bool = False
+) -> DataFrame:
     """Read a source in one of Spark's own formats. A malformed line fails the run by default."""
     options = {"mode": "FAILFAST", **source.options}
+    file_format, schema = _SPARK_FORMATS[source.format.upper()], declared_schema(source)
     try:
-        return spark.read.load(
-            path, _SPARK_FORMATS[source.format.upper()], declared_schema(source), **options
-        )
+        if not as_stream:
+            return spark.read.load(path, file_format, schema, **options)
+        schema = schema or spark.read.load(path, file_format, **options).schema
+        return spark.readStream.load(path, file_format, schema, **options)
     except AnalysisException as error:
         raise WiringError(f"source {source.name!r} cannot be read: {error}") from error
 

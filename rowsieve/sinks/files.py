@@ -26,6 +26,7 @@ _NESTED_IN_CSV = {"timeZone": "UTC", **MICROSECOND_TIMESTAMPS}
 # has to be reserved as a null marker.
 _LOSSLESS_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

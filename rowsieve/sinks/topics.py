@@ -17,6 +17,9 @@ from rowsieve.functions.fields import find_field
 
 DEFAULT_KEY = "name"
 
+# The name under which Spark's Kafka connector registers itself.
+KAFKA_CONNECTOR = "kafka"
+
 _MESSAGE_COLUMNS = ("topic", "key", "value")
 
 
@@ -69,7 +72,7 @@ class KafkaBroker:
             "kafka.enable.idempotence": "true",
             **self.options,
         }
-        writer = messages.select(*_MESSAGE_COLUMNS).write.format("kafka")
+        writer = messages.select(*_MESSAGE_COLUMNS).write.format(KAFKA_CONNECTOR)
         writer.options(**options).mode("append").save()
 
 

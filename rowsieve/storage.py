@@ -141,7 +141,7 @@ class Workspace:
     def empty(self, name: str) -> str:
         """Return the subfolder `name`, rid of what this run put there before."""
         folder = qualify(self.spark, self.path(name))
-        if folder == self.root or not contains(self.root, folder):
+        if contains(folder, self.root) or not contains(self.root, folder):
             raise ValueError(f"{name!r} is not a subfolder of the workspace")
         file_system, target = _locate(self.spark, folder)
         file_system.delete(target, True)

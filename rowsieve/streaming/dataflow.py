@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import cached
 from rowsieve.plans.dataflow import check_wiring, run_dataflow, write_sink
-from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files
+from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
 from rowsieve.sources.json_arrays import audit_files
@@ -20,33 +21,20 @@ from rowsieve.sources.landing import empty_files, landing_folder, watch_landing
 from rowsieve.streaming.runner import StreamSettings
 
 
-def stream_rows(
-    stream: DataFrame, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
-) -> StreamingQuery:
-    """Let `stream` be the dataflow's only source."""
-    source = _only_source(flow)
-
-    def route(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch, enabled=len(flow.sinks) > 1):
-            inputs = {source.name: batch}
-            run_dataflow(batch.sparkSession, flow, settings, inputs, delivery_name=f"batch-{batch_no}")
-
-    return streaming.for_each_batch(stream, flow.name, route)
-
-
-def stream_landing(
+def stream_dataflow(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
 ) -> StreamingQuery:
-    """Watch the landing folder of the dataflow's only source, and take each file once.
+    """Watch the folder of the dataflow's only source, and take each new file once.
 
-    Files must appear whole, by a rename. Declare the source's schema, since a batch may hold too
-    few records to infer it from, and set `onBroken` to `skip` unless a broken file is to stop
-    the stream.
+    Files must appear whole, by a rename. For a JSON source, declare the schema, since a batch may
+    hold too few records to infer it from, and set `onBroken` to `skip` unless a broken file is to
+    stop the stream.
     """
-    source = _only_source(flow)
+    source = _prepare(spark, flow, settings)
+    path = settings.source_path(source)
     if not holds_json_arrays(source):
-        raise WiringError(f"source {source.name!r} is not a landing folder of JSON files")
-    folder = landing_folder(settings.source_path(source))
+        return stream_rows(read_table(spark, source, path, as_stream=True), flow, settings, streaming)
+    folder = landing_folder(path)
 
     def route(files: DataFrame, batch_no: int) -> None:
         session = files.sparkSession
@@ -57,6 +45,20 @@ def stream_landing(
     return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
 
 
+def stream_rows(
+    stream: DataFrame, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
+) -> StreamingQuery:
+    """Let `stream` be the dataflow's only source."""
+    source = _prepare(stream.sparkSession, flow, settings)
+
+    def route(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch, enabled=len(flow.sinks) > 1):
+            inputs = {source.name: batch}
+            run_dataflow(batch.sparkSession, flow, settings, inputs, delivery_name=f"batch-{batch_no}")
+
+    return streaming.for_each_batch(stream, flow.name, route)
+
+
 def _list_empty_files(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, folder: str
 ) -> None:
@@ -69,8 +71,11 @@ def _list_empty_files(
                 write_sink(sink, lists[sink.input], settings, "empty-files")
 
 
-def _only_source(flow: Dataflow) -> Source:
+def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:
+    """Check the wiring and return the source. Sink folders exist from here on, even if empty."""
     check_wiring(flow)
     if len(flow.sources) != 1:
         raise WiringError(f"dataflow {flow.name!r} needs exactly one source to run as a stream")
+    for path in [path for sink in flow.sinks for path in settings.sink_paths(sink)]:
+        storage.make_folder(spark, path)
     return flow.sources[0]

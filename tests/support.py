@@ -74,3 +74,9 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of all part files in or below `folder`."""
+    texts = (path.read_text("utf-8") for path in folder.rglob("part-*"))
+    return sorted(line for text in texts for line in text.split("\n") if line)
