@@ -38,4 +38,4 @@ class SinkError(RowsieveError):
     def __init__(self, dataflow: str, sink: str, delivered: Sequence):
         super().__init__(f"dataflow {dataflow!r} stopped at sink {sink!r}")
         self.sink = sink
-        self.delivered = tuple(delivered)
+        self.delivered = delivered

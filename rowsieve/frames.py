@@ -60,8 +60,11 @@ def in_parallel(
     """Call `action` on each tuple of arguments, letting their Spark jobs share the cluster.
 
     For independent writes, whose slow last tasks and commits would otherwise leave it idle. The
-    first failure is raised once all calls have ended.
+    first failure is raised once all calls have ended. With one job at a time, the calls are made
+    in order and stop at a failure.
     """
+    if max_jobs == 1:
+        return [action(*args) for args in arguments]
 
     def call(*args):
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)

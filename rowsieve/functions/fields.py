@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import difflib
+import operator
 import re
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,8 +33,8 @@ def unknown_name(kind: str, name: str, known: Iterable[str]) -> WiringError:
     return WiringError(f"unknown {kind} {name!r}{hint}")
 
 
-def find_field(schema: StructType, name: str) -> Field:
-    """Resolve `name` against `schema`, matching case exactly.
+def find_field(schema: StructType, name: str, within: Column | None = None) -> Field:
+    """Resolve `name` in a table's `schema`, or in that of the struct `within`. Case matters.
 
     Dots step into structs and into maps with text keys; backticks protect a literal dot.
     """
@@ -50,6 +52,8 @@ def find_field(schema: StructType, name: str) -> Field:
             data_type = data_type.valueType
         else:
             raise unknown_name("field", name, _dotted_names(schema))
+    if within is not None:
+        return Field(reduce(operator.getitem, steps, within), data_type)
     return Field(F.col(".".join(map(quote, steps))), data_type)
 
 

@@ -30,6 +30,9 @@ _SOURCES_OF = (
     (T.DataType, ("STRING",)),
 )
 
+# For these, the stored type alone tells whether a value fits, at a tenth of the cost of a cast.
+_NEEDS_NO_CONVERSION = (T.StringType, T.LongType, T.BooleanType)
+
 
 def parse_document(text: Column) -> Column:
     """Parse `text` for use with `is_valid` and `value_of`.
@@ -64,18 +67,23 @@ def stored_type(value: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
 
 
-def exactly(value: Column, data_type: T.DataType) -> Column:
-    """`value` as `data_type`, or null if it was written as something else: "39" is no integer."""
+def _written_as(value: Column, data_type: T.DataType) -> Column:
     sources = next(names for kind, names in _SOURCES_OF if isinstance(data_type, kind))
     if len(sources) == 1:
-        written_so = F.schema_of_variant(value).startswith(sources[0])
-    else:
-        written_so = stored_type(value).isin(*sources)
-    return F.when(written_so, value.try_cast(data_type))
+        return F.schema_of_variant(value).startswith(sources[0])
+    return stored_type(value).isin(*sources)
+
+
+def exactly(value: Column, data_type: T.DataType) -> Column:
+    """`value` as `data_type`, or null if it was written as something else: "39" is no integer."""
+    return F.when(_written_as(value, data_type), value.try_cast(data_type))
 
 
 def misfits(value: Column, data_type: T.DataType) -> Column:
     """Whether `value` is there, is not JSON null, and cannot be read `exactly`. Never null."""
+    if isinstance(data_type, _NEEDS_NO_CONVERSION):
+        allowed = ("VOID", data_type.simpleString().upper())
+        return value.isNotNull() & ~F.schema_of_variant(value).isin(*allowed)
     return value.isNotNull() & ~F.is_variant_null(value) & exactly(value, data_type).isNull()
 
 

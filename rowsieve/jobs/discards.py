@@ -12,7 +12,7 @@ from rowsieve.jobs.people import PERSON_DDL, PERSON_FIELDS
 from rowsieve.operators.chains import find_roots
 from rowsieve.operators.sampling import stratified_sample
 from rowsieve.operators.sequence import nearest_match
-from rowsieve.operators.skew import salted_lookup
+from rowsieve.operators.skew import split_join
 from rowsieve.operators.validate import ERROR_COLUMN, stored_failures
 from rowsieve.plans.dataflow import run_dataflow
 from rowsieve.storage import Workspace
@@ -126,7 +126,7 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = events.groupBy(F.col("event_id").alias("corrects_id")).agg(
         F.max(accepted).alias("parent_accepted")
     )
-    valid_links = salted_lookup(links.distinct(), parents, ["corrects_id"], "event_id", "inner")
+    valid_links = split_join(links.distinct(), parents, ["corrects_id"], "inner")
     members = find_roots(valid_links, "event_id", "corrects_id", Workspace(spark, "chains"))
 
     # Only links are followed; a root's own verdict comes in through its direct children.

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from rowsieve.frames import report_frame, union_all
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
-from rowsieve.jobs.people import ERRORS_DDL, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
+from rowsieve.jobs.people import ERRORS_DDL, PERSON, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.jobs.rehearsal import StopAfterFirstWrite
 from rowsieve.operators.reconcile import count_both
 from rowsieve.plans.dataflow import run_dataflow, run_spec
 from rowsieve.plans.inputs import open_files
 from rowsieve.plans.settings import RunSettings
 from rowsieve.sinks.files import read_files
-from rowsieve.sources.json_arrays import audit_files, read_records
-from rowsieve.sources.landing import land_files, read_landing
+from rowsieve.sources.json_arrays import read_records
+from rowsieve.sources.json_files import parse_landing
+from rowsieve.sources.landing import Landing, land_files
 from rowsieve.storage import Workspace, join
 
 log = logging.getLogger(__name__)
@@ -95,13 +96,14 @@ def person_intake_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     it exactly as often. The topic is at-least-once, so the retry publishes it again.
     """
     workspace = Workspace(spark, "intake-retry")
-    settings = people.run_settings(workspace)
+    settings = people.run_settings(workspace, concurrent_sinks=1)
     landing = workspace.path("landing")
     land_files(people.read(spark, data_dir, "person_files"), landing)
     spec = people.shipped_spec("person_intake")
     run_spec(spark, spec, settings, retries=1, on_delivery=StopAfterFirstWrite())
 
-    given = read_records(audit_files(read_landing(spark, landing), people.PERSON), people.PERSON)
+    with parse_landing(Landing(spark, landing), PERSON) as parsed:
+        given = read_records(parsed.arrays, PERSON)
     counts = count_both(
         given.withColumn("sink", people.intended_sink(given)),
         read_outputs(spark, settings),

@@ -9,10 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rowsieve.functions.json_values import shorten_long_integers
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
-from rowsieve.jobs.people import PERSON, PERSON_FIELDS
+from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_FIELDS
+from rowsieve.operators.validate import Verdict
 from rowsieve.plans.dataflow import run_dataflow
 from rowsieve.sources import json_arrays
-from rowsieve.sources.landing import delivery_id, is_source_file, land_files, read_landing
+from rowsieve.sources.json_files import parse_landing
+from rowsieve.sources.landing import Landing, delivery_id, is_source_file, land_files
 from rowsieve.sources.recovery import recover_records
 from rowsieve.storage import Workspace
 
@@ -38,7 +40,7 @@ _COLUMN_TYPES = {
 
 
 def _origin(records: DataFrame, *columns: str) -> DataFrame:
-    position = F.col("source_position").alias("position")
+    position = F.col("source_position").cast("int").alias("position")
     return records.select(delivery_id("source_file").alias("file_id"), position, *columns)
 
 
@@ -48,14 +50,15 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     files = people.read(spark, data_dir, "person_files").select(
         "file_id", is_source.alias("is_source"), F.when(is_source, F.col("body")).alias("body")
     )
-    audited = json_arrays.audit_files(files, PERSON)
-    records = json_arrays.read_records(audited, PERSON, ["file_id"])
-    rejects = records.where(people.person_verdict(records).rejected).groupBy("file_id").count()
-    return audited.join(rejects, "file_id", "left").select(
+    rejects = F.filter(
+        json_arrays.elements_as(PERSON),
+        lambda record: Verdict(PERSON, PERSON_CHECKS, within=record).rejected,
+    )
+    return json_arrays.audit_files(files, PERSON).select(
         "file_id",
         F.when(F.col("is_source"), F.col("status")).otherwise("skipped").alias("status"),
         "n_records",
-        F.when(F.col("n_records").isNotNull(), F.zeroifnull("count")).alias("n_rejected"),
+        F.when(F.col("n_records").isNotNull(), F.size(rejects).cast("long")).alias("n_rejected"),
     )
 
 
@@ -66,12 +69,12 @@ def scan_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = Workspace(spark, "scan-arrays").path("landing")
     land_files(people.read(spark, data_dir, "person_files"), landing)
-    files = read_landing(spark, landing).withColumnRenamed("file_name", "source_file")
-    records = json_arrays.read_flagged_records(
-        json_arrays.audit_files(files, PERSON),
-        StructType([*PERSON, StructField("email", StringType())]),
-        keep=["source_file", "source_position"],
-    )
+    with parse_landing(Landing(spark, landing), PERSON) as parsed:
+        records = json_arrays.read_flagged_records(
+            parsed.arrays.withColumnRenamed("file_name", "source_file"),
+            StructType([*PERSON, StructField("email", StringType())]),
+            keep=["source_file", "source_position"],
+        )
     return _origin(records, *PERSON_FIELDS, "email")
 
 

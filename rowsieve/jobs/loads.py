@@ -113,7 +113,7 @@ def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "quality-gate")
     events = people.read(spark, data_dir, "person_events")
     verdict = people.person_verdict(events)
-    gated = gate_batches(events, verdict, "batch_id", "event_id", MAX_REJECT_SHARE, workspace)
+    gated = gate_batches(events, verdict, "batch_id", MAX_REJECT_SHARE, workspace)
 
     flow, settings = people.shipped_flow("event_intake"), people.run_settings(workspace)
     write_files(gated.held, [workspace.path("held")], "parquet")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from importlib import resources
 
@@ -78,17 +79,17 @@ def source_tables(data_dir: str) -> dict[str, str]:
     return {name: table_path(data_dir, name) for name in SOURCE_TABLES}
 
 
-def run_settings(
-    workspace: Workspace, data_dir: str | None = None, run_time: datetime | None = CLOSING_TIME
-) -> RunSettings:
-    """Settings that keep a run's folders and topics in `workspace`.
+def run_settings(workspace: Workspace, data_dir: str | None = None, **changes) -> RunSettings:
+    """Settings that keep a run's folders and topics in `workspace`, with any `changes` applied.
 
     Sources are the tables in `data_dir` if that is given, and else folders of the workspace.
     """
-    return RunSettings(
+    settings = RunSettings(
         input_root=workspace.root,
         tables=source_tables(data_dir) if data_dir else None,
         output_root=workspace.root,
         broker=FolderBroker(workspace.path("topics")),
-        run_time=run_time,
+        run_time=CLOSING_TIME,
+        concurrent_sinks=4,
     )
+    return replace(settings, **changes)

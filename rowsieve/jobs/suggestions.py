@@ -48,7 +48,7 @@ def office_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = people.read(spark, data_dir, "person_profiles").select("profile_id", "office", "address")
     register = people.read(spark, data_dir, "offices").select("office").where("office <> ''")
     training, targets = _training_and_targets(
-        lookup_join(profiles, register, ["office"], "profile_id", "left_semi"),
+        lookup_join(profiles, register, ["office"], "left_semi"),
         profiles.where("office IS NULL OR office = ''"),
         "office",
     )

@@ -103,7 +103,7 @@ def validate_office_reference(spark: SparkSession, data_dir: str) -> DataFrame:
                 WHEN day < opened_on OR day > closed_on THEN 'not_open'
                 ELSE 'ok' END"""
     )
-    matched = lookup_join(events, register, ["office"], spread_by="event_id")
+    matched = lookup_join(events, register, ["office"])
     return matched.select("event_id", "office", status.alias("status"), "region")
 
 
@@ -145,11 +145,7 @@ def add_fields_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty accepted and rejected events, each with the size of its whole branch."""
-    events = people.read(spark, data_dir, "person_events")
-    columns = ["event_id", *PERSON_FIELDS]
-    return union_all(
-        preview(rows.select(columns), "event_id").select(
-            F.lit(branch).alias("branch"), "position", *columns, F.col("total_rows").alias("branch_rows")
-        )
-        for branch, rows in zip(("ok", "ko"), validate_fields(events, PERSON_CHECKS))
+    branches = validate_fields(people.read(spark, data_dir, "person_events"), PERSON_CHECKS)
+    return preview({"ok": branches.accepted, "ko": branches.rejected}, "event_id").selectExpr(
+        "dataset AS branch", "position", "event_id", *PERSON_FIELDS, "total_rows AS branch_rows"
     )

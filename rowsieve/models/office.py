@@ -39,6 +39,6 @@ def fit_office_model(training: DataFrame, workspace: Workspace) -> DataFrame:
 
 def suggest_office(profiles: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
     """Per unique `profile_id`: the `keep` columns, and the office of its most confident area."""
-    votes = lookup_join(_areas(profiles, "profile_id", *keep), model, ["level", "area"], "profile_id")
+    votes = lookup_join(_areas(profiles, "profile_id", *keep), model, ["level", "area"])
     best = F.max_by("suggested_office", F.struct("confidence", -F.col("level")))
     return votes.groupBy("profile_id", *keep).agg(best.alias("suggested_office"))

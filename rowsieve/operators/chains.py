@@ -27,7 +27,7 @@ def find_roots(links: DataFrame, child: str, parent: str, workspace: Workspace)
             f"{child} AS root", "root AS _next_root", "depth AS _next_depth", "_done AS _next_done"
         )
         jumped = lookup_join(
-            current.where("NOT _done"), pointers, ["root"], child, lookup_bytes=pointer_bytes
+            current.where("NOT _done"), pointers, ["root"], lookup_bytes=pointer_bytes
         ).withColumns(
             {
                 "root": F.expr("coalesce(_next_root, root)"),

@@ -25,7 +25,6 @@ def gate_batches(
     table: DataFrame,
     verdict: Verdict,
     batch: str,
-    row_id: str,
     max_reject_share: Fraction,
     workspace: Workspace,
 ) -> Gated:
@@ -48,6 +47,6 @@ def gate_batches(
     held_bytes = measure_bytes(held)
 
     def rows(how: str) -> DataFrame:
-        return lookup_join(table, held, [batch], row_id, how, held_bytes).select(table.columns)
+        return lookup_join(table, held, [batch], how, held_bytes).select(table.columns)
 
     return Gated(decisions, released=rows("left_anti"), held=rows("left_semi"))

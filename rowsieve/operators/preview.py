@@ -1,23 +1,25 @@
-"""A look at a dataset before it is written."""
+"""A look at datasets before they are written."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.frames import union_all
+
 
-def preview(table: DataFrame, order_by: str, n_rows: int = 20) -> DataFrame:
-    """The first rows by `order_by`, with their `position` and the table's `total_rows`.
+def preview(datasets: Mapping[str, DataFrame], order_by: str, n_rows: int = 20) -> DataFrame:
+    """The first rows of each `dataset` by `order_by`, with their `position` and its `total_rows`.
 
     Each task keeps only its own first rows, so nothing is sorted or shuffled in full.
     """
-    return (
+    heads = union_all(
         table.orderBy(order_by)
         .limit(n_rows)
-        .withColumns(
-            {
-                "position": F.row_number().over(Window.orderBy(order_by)),
-                "total_rows": table.agg(F.count("*")).scalar(),
-            }
-        )
+        .withColumns({"dataset": F.lit(name), "total_rows": table.agg(F.count("*")).scalar()})
+        for name, table in datasets.items()
     )
+    in_order = Window.partitionBy("dataset").orderBy(order_by)
+    return heads.withColumn("position", F.row_number().over(in_order))

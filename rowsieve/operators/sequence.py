@@ -1,7 +1,7 @@
-"""Look backward or forward within a key, without one window over all of the key's rows.
+"""Look backward or forward within a key, without one window over all rows of a heavy key.
 
-Both operators cut each key's history into buckets, work inside the buckets in parallel, and
-then pass just the buckets' edges through a second window.
+A key's history is cut into buckets that are worked on in parallel. Only the buckets' edges then
+pass through a second window.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.frames import union_all
 from rowsieve.functions.time import floor_div, micros
-from rowsieve.operators.skew import SALT, with_salt
+from rowsieve.operators.skew import SALT, has_heavy_key, with_salt
 
 
 def nearest_match(
@@ -34,54 +34,57 @@ def nearest_match(
     With `forward`, take the first candidate strictly after it. Candidates at the same instant
     are decided by the greatest payload. Null keys and times match nothing.
 
-    The windows see distinct instants and never rows, so their size is bounded by `bucket` and by
-    the time span of the data, however many rows a key or an instant holds.
+    Ordinary keys take one shuffle and one sweep through time. The heaviest keys are matched in
+    buckets, and their probes are spread over the tasks by `spread_by`, such as a unique id.
     """
 
     def position(time: str) -> Column:
-        return -F.unix_micros(time) if forward else F.unix_micros(time)
-
-    probes = with_salt(probes, spread_by).withColumn("_position", position(probe_time))
-    offers = candidates.select(
-        key,
-        position(candidate_time).alias("_position"),
-        F.struct(position(candidate_time).alias("at"), F.struct(*payload).alias("match")).alias(
-            "_offer"
-        ),
-    )
-    # Probe rows of the timeline have a salt and no offer; candidate rows the reverse.
-    timeline = (
-        union_all([probes.select(key, "_position", SALT), offers])
-        .dropna(subset=[key, "_position"])
-        .groupBy(key, "_position", SALT)
-        .agg(F.max("_offer").alias("_offer"))
-        .withColumn("_bucket", floor_div(F.col("_position"), micros(bucket)))
-    )
+        return (-F.unix_micros(time) if forward else F.unix_micros(time)).alias("_position")
 
-    earlier_buckets = (
-        Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    asking = probes.select("*", position(probe_time))
+    offers = candidates.dropna(subset=[key, candidate_time]).select(
+        key, position(candidate_time), F.struct(*payload).alias("match")
     )
-    carried_in = (
-        timeline.groupBy(key, "_bucket")
-        .agg(F.max("_offer").alias("_offer"), F.count(SALT).alias("_asked"))
-        .withColumn("_offer", F.last("_offer", ignorenulls=True).over(earlier_buckets))
-        .where("_asked > 0 AND _offer IS NOT NULL")
-        .drop("_asked")
+    heavy = has_heavy_key(union_all([probes.select(key), offers.select(key)]), [key])
+
+    timeline = union_all([asking.withColumn("_asks", F.lit(True)), offers]).where(~heavy)
+    ordinary = _sweep(timeline, key).where("_asks")
+    crowded = _match_in_buckets(
+        with_salt(asking.where(heavy), spread_by), offers.where(heavy), key, micros(bucket)
     )
+    return union_all([ordinary, crowded]).select(*probes.columns, "match")
 
-    # A carried-in offer has no position and sorts first; at one instant, probes precede offers.
-    earlier_in_bucket = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(F.asc_nulls_first("_position"), F.asc_nulls_last(SALT))
+
+def _sweep(timeline: DataFrame, *partition: str) -> DataFrame:
+    """Replace `match` by the last one on offer before each row. At one position, probes go first."""
+    earlier = (
+        Window.partitionBy(*partition)
+        .orderBy(F.asc_nulls_first("_position"), F.asc_nulls_first("match"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    answers = (
-        union_all([timeline, carried_in])
-        .withColumn("_offer", F.last("_offer", ignorenulls=True).over(earlier_in_bucket))
-        .where(f"{SALT} IS NOT NULL AND _offer IS NOT NULL")
-        .select(key, "_position", SALT, "_offer.match")
+    return timeline.withColumn("match", F.last("match", ignorenulls=True).over(earlier))
+
+
+def _match_in_buckets(asking: DataFrame, offers: DataFrame, key: str, width: int) -> DataFrame:
+    """Sweep over distinct positions and never rows, then join the answers back by salt.
+
+    A window is then bounded by the bucket's width or by the number of buckets, however many rows
+    a key or a single instant holds.
+    """
+    timeline = (
+        union_all([asking.select(key, "_position", SALT), offers])
+        .dropna(subset=[key, "_position"])
+        .groupBy(key, "_position", SALT)
+        .agg(F.max("match").alias("match"))
+        .withColumn("_bucket", floor_div(F.col("_position"), width))
+    )
+    last_offers = timeline.groupBy(key, F.col("_bucket").alias("_position")).agg(
+        F.expr("max_by(match, if(match IS NULL, NULL, _position)) AS match")
     )
-    return probes.join(answers, [key, "_position", SALT], "left").drop("_position", SALT)
+    # What a bucket inherits has no position, so it comes first in the bucket's own sweep.
+    inherited = _sweep(last_offers, key).withColumnRenamed("_position", "_bucket")
+    answers = _sweep(union_all([timeline, inherited]), key, "_bucket").drop("_bucket")
+    return asking.join(answers, [key, "_position", SALT], "left")
 
 
 def with_predecessor(

@@ -1,7 +1,7 @@
 """Joins and per-key results that hold up when one key has a large share of all rows.
 
-Salts come from the rows' own values, so a task that is run again after the loss of an executor
-sends every row where it went the first time.
+Where a row goes depends only on its own values, so a task that is run again after the loss of an
+executor sends every row where it went the first time.
 """
 
 from __future__ import annotations
@@ -21,11 +21,32 @@ SALT = "_salt"
 # A generous estimate of what one value takes in a hash table, apart from its text.
 _BYTES_PER_VALUE = 16
 
+# The most keys that are ever singled out, and thus the most rows broadcast on their behalf.
+_MAX_HEAVY_KEYS = 10_000
+
+
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def with_salt(table: DataFrame, spread_by: str) -> DataFrame:
     """Add a column that spreads a key's rows over all shuffle partitions by `spread_by`."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return table.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * partitions)))
+    n_salts = 4 * _shuffle_partitions(table)
+    return table.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+
+
+def has_heavy_key(table: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the keys of `table`, and return a condition that holds for its most frequent ones.
+
+    It picks as many keys as there are shuffle partitions, so no other key can have more rows than
+    an average partition. Only hashes are counted and fetched. The condition also works on other
+    tables whose keys have the same names and types.
+    """
+    fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
+    counts = table.groupBy(F.expr(fingerprint)).count()
+    heaviest = counts.orderBy(F.desc("count")).take(min(_shuffle_partitions(table), _MAX_HEAVY_KEYS))
+    hashes = ", ".join(f"{value}L" for value, _ in heaviest)
+    return F.expr(f"{fingerprint} IN ({hashes})" if hashes else "false")
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -39,28 +60,30 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
-def salted_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+def split_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join `facts` to a `lookup` of any size that has one row per key.
 
-    A key is looked up once per salt that its rows actually carry, and the answers are joined
-    back by key and salt. Hot keys are thus split without copying the whole lookup per salt.
+    Facts with a heavy key stay where they are and meet their few lookup rows by broadcast. The
+    others, which spread evenly, take an ordinary join.
     """
-    salted = with_salt(facts, spread_by)
-    answers = salted.select(*keys, SALT).distinct().join(lookup, list(keys))
-    return salted.join(answers, [*keys, SALT], how).drop(SALT)
+    keys = list(keys)
+    if facts.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
+    heavy = has_heavy_key(facts, keys)
+    crowded = facts.where(heavy).join(F.broadcast(lookup.where(heavy)), keys, how)
+    return crowded.unionByName(facts.where(~heavy).join(lookup, keys, how))
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
     how: str = "left",
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Broadcast `lookup` if it measures small enough, else fall back on `salted_lookup`.
+    """Broadcast `lookup` if it measures small enough, and else fall back on `split_join`.
 
     Measuring scans the lookup, so pass a stored table, or `lookup_bytes` if that is known.
     """
@@ -68,7 +91,7 @@ def lookup_join(
         lookup_bytes = measure_bytes(lookup)
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_lookup(facts, lookup, keys, spread_by, how)
+    return split_join(facts, lookup, keys, how)
 
 
 def latest_per_key(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -49,7 +49,8 @@ class Verdict:
     """What a list of checks says about each row of a table with the given schema, as columns.
 
     An unknown field raises `WiringError`. So does an unknown rule, unless `skip_unknown` drops
-    its check: a silently skipped typo would let bad rows through.
+    its check: a silently skipped typo would let bad rows through. With `within`, the verdict is
+    on that struct, for instance on each element of an array.
     """
 
     def __init__(
@@ -58,12 +59,13 @@ class Verdict:
         checks: Iterable[tuple[str, str]],
         rules: RuleBook = BUILT_IN_RULES,
         skip_unknown: bool = False,
+        within: Column | None = None,
     ):
         self.rules = rules
         self.checks: list[Check] = []
         self.passes: list[Column] = []
         for check in map(Check._make, checks):
-            field = find_field(schema, check.field)
+            field = find_field(schema, check.field, within)
             if check.rule in rules:
                 self.checks.append(check)
                 self.passes.append(rules[check.rule].passes(field))

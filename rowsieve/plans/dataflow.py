@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve import storage
 from rowsieve.errors import SinkError, WiringError
+from rowsieve.frames import in_parallel
 from rowsieve.functions.fields import find_field, unknown_name
 from rowsieve.operators.enrich import add_fields
 from rowsieve.operators.validate import expand_checks, validate_fields
@@ -135,18 +136,23 @@ def run_dataflow(
         for sink in flow.sinks:
             _check_sink(spark, sink, datasets[sink.input], settings, read_paths, delivery_name)
 
-        delivered: list[Delivery] = []
-        for sink in flow.sinks:
+        so_far: list[Delivery] = []
+
+        def deliver(sink: Sink) -> list[Delivery]:
             try:
                 counts = write_sink(sink, datasets[sink.input], settings, delivery_name)
-                for destination, n_rows in zip(sink.destinations, counts, strict=True):
-                    delivered.append(Delivery(flow.name, sink.name, destination, n_rows))
-                    log.info("%s", delivered[-1])
+                done = [Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)]
+                so_far.extend(done)
+                for delivery in done:
+                    log.info("%s", delivery)
                     if on_delivery:
-                        on_delivery(delivered[-1])
+                        on_delivery(delivery)
             except Exception as error:
-                raise SinkError(flow.name, sink.name, delivered) from error
-        return delivered
+                raise SinkError(flow.name, sink.name, so_far) from error
+            return done
+
+        per_sink = in_parallel(spark, deliver, zip(flow.sinks), settings.concurrent_sinks)
+        return [delivery for done in per_sink for delivery in done]
 
 
 def _check_sink(

@@ -8,14 +8,15 @@ from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsieve.errors import BrokenFilesError, WiringError
-from rowsieve.frames import cached
 from rowsieve.functions.fields import unknown_name
 from rowsieve.plans.spec import Source
 from rowsieve.sources import json_arrays
-from rowsieve.sources.landing import landing_folder, read_landing
+from rowsieve.sources.json_files import Parsed, parse_bodies, parse_landing
+from rowsieve.sources.landing import Landing
 
 Datasets = dict[str, DataFrame]
 
@@ -61,9 +62,10 @@ def declared_schema(source: Source) -> StructType | None:
 
 @contextmanager
 def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Datasets]:
+    """A source's datasets. JSON files stay parsed within the block, for all sinks to share."""
     if holds_json_arrays(source):
-        with open_files(read_landing(spark, landing_folder(path)), source) as datasets:
-            yield datasets
+        with parse_landing(Landing(spark, path), _binding_schema(source)) as parsed:
+            yield _json_datasets(parsed, source)
     else:
         yield {source.name: read_table(spark, source, path)}
 
@@ -85,35 +87,42 @@ def read_table(
 
 @contextmanager
 def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> Iterator[Datasets]:
-    """Parse a table of `file_name` and `body` as the JSON source declares.
+    """Like `open_source`, for JSON files given as a table of `file_name` and `body`.
 
-    The parsed files are cached within the block, so the check for broken files, the schema
-    inference and all sinks share one parse. `keep` names columns of `files` to put on the records.
+    `keep` names further columns of that table to put on the records.
     """
-    options, declared = _json_options(source), declared_schema(source)
-    flags_misfits = options["onMisfit"] == "flag"
-    with cached(json_arrays.audit_files(files, None if flags_misfits else declared)) as audited:
-        lists = list_files(audited, source)
-        schema = declared or StructType()
-        if declared is None or options["extraKeys"] == "keep":
-            schema = json_arrays.widen(schema, json_arrays.infer_schema(audited))
-        if not schema.names:
-            raise WiringError(f"source {source.name!r} has no keys to infer; declare its schema")
-
-        origin = ["source_file", "source_position"] if options["origin"] else []
-        read = json_arrays.read_flagged_records if flags_misfits else json_arrays.read_records
-        named = audited.withColumnRenamed("file_name", "source_file")
-        yield {source.name: read(named, schema, [*keep, *origin]), **lists}
-
-
-def list_files(audited: DataFrame, source: Source) -> Datasets:
+    with parse_bodies(files, _binding_schema(source)) as parsed:
+        yield _json_datasets(parsed, source, keep)
+
+
+def list_files(files: DataFrame, source: Source) -> Datasets:
     """The source's two file lists. Raises if a file is broken and the source does not skip it."""
     _, all_files, broken_files = dataset_names(source)
-    broken = json_arrays.broken(audited)
+    broken = files.where(F.col("status") != json_arrays.READ).drop("n_records")
     if _json_options(source)["onBroken"] == "fail" and (n_broken := broken.count()):
         examples = broken.select("file_name").orderBy("file_name").take(_NAMED_IN_ERROR)
         raise BrokenFilesError(source.name, n_broken, [row.file_name for row in examples])
-    return {all_files: audited.drop("document"), broken_files: broken}
+    return {all_files: files, broken_files: broken}
+
+
+def _binding_schema(source: Source) -> StructType | None:
+    """The schema that a file must keep to in order not to be broken."""
+    return declared_schema(source) if _json_options(source)["onMisfit"] == "break" else None
+
+
+def _json_datasets(parsed: Parsed, source: Source, keep: Sequence[str] = ()) -> Datasets:
+    options, lists = _json_options(source), list_files(parsed.files, source)
+    schema = declared_schema(source) or StructType()
+    if source.schema is None or options["extraKeys"] == "keep":
+        schema = json_arrays.widen(schema, json_arrays.infer_schema(parsed.arrays))
+    if not schema.names:
+        raise WiringError(f"source {source.name!r} has no keys to infer; declare its schema")
+
+    origin = ["source_file", "source_position"] if options["origin"] else []
+    flags = options["onMisfit"] == "flag"
+    read = json_arrays.read_flagged_records if flags else json_arrays.read_records
+    arrays = parsed.arrays.withColumnRenamed("file_name", "source_file")
+    return {source.name: read(arrays, schema, [*keep, *origin]), **lists}
 
 
 def _json_options(source: Source) -> dict[str, Any]:

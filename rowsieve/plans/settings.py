@@ -29,6 +29,8 @@ class RunSettings:
         rules: The validation rules that specs may name.
         functions: The field functions that specs may name.
         skip_unknown: Leave out unknown rules and functions instead of refusing the dataflow.
+        concurrent_sinks: How many sinks may write at once. Above one, their order is not kept
+            and they must not share a folder.
     """
 
     input_root: str | None = None
@@ -40,6 +42,7 @@ class RunSettings:
     rules: RuleBook = field(default_factory=BUILT_IN_RULES.copy)
     functions: FunctionBook = field(default_factory=BUILT_IN_FUNCTIONS.copy)
     skip_unknown: bool = False
+    concurrent_sinks: int = 1
 
     def source_path(self, source: Source) -> str:
         if self.tables is None:

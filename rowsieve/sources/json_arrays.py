@@ -18,12 +18,19 @@ from rowsieve.functions import json_values
 
 READ = "read"
 
+# From worst to best.
+STATUSES = ("too_large", "not_json", "not_array", "bad_types", READ)
+
+# A parsed document may take 128 MiB. Text of up to a quarter of that is sure to fit.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
 
 
 def audit_files(files: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Replace `body` by the parsed `document` and add the first `status` that applies.
 
+    - `too_large`: larger than `WHOLE_FILE_BYTES` and not parsed, perhaps only for that reason
     - `not_json`: not exactly one standard JSON value
     - `not_array`: not an array, or one with an element that is not an object
     - `bad_types`: a field of `schema` holds a value of another type
@@ -31,27 +38,24 @@ def audit_files(files: DataFrame, schema: T.StructType | None = None) -> DataFra
     """
     schema = schema or T.StructType()
     document, elements = F.col("document"), F.col("_elements")
-    parsed = with_evaluated(files, "document", json_values.parse_document(F.col("body")))
+    sized = files.withColumn("_large", F.octet_length("body") > WHOLE_FILE_BYTES)
+    parsed = with_evaluated(sized, "document", json_values.parse_document(F.col("body")))
     parsed = with_evaluated(parsed.drop("body"), "_elements", raw_elements(schema))
     status = (
-        F.when(~json_values.is_valid(document), "not_json")
+        F.when(~json_values.is_valid(document), F.expr("if(_large, 'too_large', 'not_json')"))
         .when(elements.isNull() | F.exists(elements, F.isnull), "not_array")
         .when(F.exists(elements, lambda raw: json_values.any_misfit(raw, schema)), "bad_types")
         .otherwise(READ)
     )
     n_records = F.when(F.col("status") == READ, F.size(elements).cast("long"))
     audited = with_evaluated(parsed, "status", status)
-    return audited.withColumn("n_records", n_records).drop("_elements")
+    return audited.withColumn("n_records", n_records).drop("_elements", "_large")
 
 
 def readable(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("status") == READ)
 
 
-def broken(audited: DataFrame) -> DataFrame:
-    return audited.where(F.col("status") != READ).drop("document", "n_records")
-
-
 def elements_as(schema: T.DataType) -> Column:
     """An audited file's array with each element converted to `schema`, or null if it cannot be."""
     return json_values.value_of(F.col("document"), T.ArrayType(schema))
@@ -90,7 +94,10 @@ def read_flagged_records(
 
 def _explode(audited: DataFrame, elements: Column) -> DataFrame:
     exploded = F.posexplode(elements).alias("source_position", "_record")
-    return readable(audited).select("*", exploded).drop("document")
+    records = readable(audited).select("*", exploded).drop("document")
+    # The pieces of a split file say how many of its elements come before them.
+    skipped = F.coalesce("n_before", F.lit(0)) if "n_before" in audited.columns else F.lit(0)
+    return records.withColumn("source_position", F.col("source_position") + skipped.cast("long"))
 
 
 def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
@@ -106,28 +113,17 @@ def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return result
 
 
-def merged_shape() -> Column:
-    """An aggregate over audited files whose result `schema_from_shape` understands."""
-    array = F.when(F.col("status") == READ, F.variant_get("document", "$[0]", "variant"))
-    return F.schema_of_variant_agg(array)
-
-
-def schema_from_shape(shape: str) -> T.StructType:
-    """The schema of all records: every key, sorted, with a type that holds all its values.
+def infer_schema(audited: DataFrame) -> T.StructType:
+    """Scan the readable files for every key, sorted, and a type that holds all its values.
 
     Integers mixed with fractions give double. Other mixtures, and keys that are always null,
-    give text.
+    give text. Each task sends only the shape it has found.
     """
+    arrays = F.variant_get("document", "$[0]", "variant")
+    shape = readable(audited).agg(F.schema_of_variant_agg(arrays)).first()[0]
     ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], shape)
-    array = T.DataType.fromDDL(ddl)
-    if not isinstance(getattr(array, "elementType", None), T.StructType):
-        return T.StructType()
-    return _storable_fields(array.elementType)
-
-
-def infer_schema(audited: DataFrame) -> T.StructType:
-    """Scan the readable files for their schema. Each task sends only the shape it found."""
-    return schema_from_shape(audited.agg(merged_shape()).first()[0])
+    element = getattr(T.DataType.fromDDL(ddl), "elementType", None)
+    return _storable_fields(element) if isinstance(element, T.StructType) else T.StructType()
 
 
 def widen(declared: T.StructType, inferred: T.StructType) -> T.StructType:

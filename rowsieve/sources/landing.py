@@ -1,7 +1,6 @@
-"""Landing folders: which files count as input, reading them whole, and delivering into them.
+"""Landing folders: which files count as input, reading them, and delivering into them.
 
 A folder's *source files* are its direct children whose name ends in `.json`, in lower case.
-Readers return them as a table of `file_name` and `body`; executors do all the reading.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsieve import storage
 from rowsieve.errors import WiringError
+from rowsieve.sources import json_arrays
 
 _SUFFIX = ".json"
 _LISTING_OPTIONS = {
@@ -40,68 +40,73 @@ def landing_folder(path: str) -> str:
     return path.removesuffix("/*").rstrip("/") or "/"
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The source files now in `folder`. The body of a file that is not UTF-8 is null."""
-    scan = _scan(spark, folder)
-    listed = scan._jdf.inputFiles()
-    # Spark prices each file at several megabytes, which turns small files into many tiny tasks
-    # and as many tiny output files. Size the tasks by what is really there.
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(storage.size_in_bytes(spark, folder) / _BYTES_PER_TASK),
-        math.ceil(len(listed) / _FILES_PER_TASK),
-    )
-    files = _bodies(scan, folder).coalesce(n_tasks)
-    return files.unionByName(_unscanned(scan.coalesce(n_tasks), listed, folder))
+class Landing:
+    """The source files in a folder, listed once, so that every action sees the same ones.
 
+    The path may also name a single file.
+    """
 
-def watch_landing(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the source files as they appear. It lacks those in `empty_files`."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder = spark, landing_folder(path)
+        if not storage.exists(spark, self.folder):
+            raise WiringError(f"the landing folder {self.folder} does not exist")
+        self._scan = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(self.folder)
+        self._listing = self._scan._jdf.inputFiles()
+        self.n_bytes = storage.size_in_bytes(spark, self.folder)
+        # Spark prices each file at several megabytes, which turns small files into many tiny
+        # tasks and as many tiny output files. Size the tasks by what is really there.
+        self.n_tasks = max(
+            spark.sparkContext.defaultParallelism,
+            math.ceil(self.n_bytes / _BYTES_PER_TASK),
+            math.ceil(len(self._listing) / _FILES_PER_TASK),
+        )
+
+    def bodies(self) -> DataFrame:
+        """`file_name` and `body` of the files that are neither empty nor too large to read whole.
+
+        The body of a file that is not UTF-8 is null.
+        """
+        return _bodies(self._scan, self.folder).coalesce(self.n_tasks)
+
+    def sizes(self) -> DataFrame:
+        """`file_name`, `uri` and `size` of the files that are not empty. None is opened."""
+        return _children(self._scan, self.folder).drop("content")
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every file. Spark lists empty files but leaves them out of scans."""
+        # The listing stays in the JVM: fetching it would take one call per file.
+        jvm = self.spark._jvm
+        uris = self.spark._jsparkSession.createDataset(
+            getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(self._listing),
+            getattr(jvm, "org.apache.spark.sql.Encoders").STRING(),
+        )
+        listed = DataFrame(uris.toDF(), self.spark).toDF("uri")
+        return _named_children(listed, self.folder).select("file_name")
+
+
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of what `Landing.bodies` returns, for each file as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _bodies(reader.options(**_LISTING_OPTIONS, **options).load(folder), folder)
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The source files of length zero, which Spark lists but leaves out of every scan."""
-    scan = _scan(spark, folder)
-    tasks = scan.coalesce(spark.sparkContext.defaultParallelism)
-    return _unscanned(tasks, scan._jdf.inputFiles(), folder)
-
+    return _bodies(reader.options(**_LISTING_OPTIONS).load(folder), folder)
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    if not storage.exists(spark, folder):
-        raise WiringError(f"the landing folder {folder} does not exist")
-    files = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder)
-    return files.select("content", "_metadata")
 
-
-def _child_name(spark: SparkSession, uri: Column, folder: str) -> tuple[Column, Column]:
-    """For a file's URI: its decoded name, and whether it is `folder` or directly in it."""
-    parent = urlsplit(storage.to_uri(spark, folder)).path.rstrip("/")
-    path = F.regexp_replace(uri, "^[^/]+:(//[^/]*)?", "")
-    name = F.substring_index(path, "/", -1)
-    is_child = (path == F.concat(F.lit(parent + "/"), name)) | (path == parent)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"), is_child
+def _bodies(scan: DataFrame, folder: str) -> DataFrame:
+    small = _children(scan, folder).where(F.col("size") <= json_arrays.WHOLE_FILE_BYTES)
+    return small.selectExpr("file_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
 
 
-def _bodies(scan: DataFrame, folder: str) -> DataFrame:
-    name, is_child = _child_name(scan.sparkSession, F.col("_metadata.file_path"), folder)
-    body = F.try_validate_utf8(F.col("content").cast("string"))
-    return scan.where(is_child).select(name, body.alias("body"))
+def _children(scan: DataFrame, folder: str) -> DataFrame:
+    files = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "content")
+    return _named_children(files, folder)
 
 
-def _unscanned(scan: DataFrame, listed, folder: str) -> DataFrame:
-    """The files in Spark's listing that `scan` does not yield. No file is opened."""
-    spark = scan.sparkSession
-    # The listing stays in the JVM: fetching it would take one call per file.
-    uris = spark._jsparkSession.createDataset(
-        getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed),
-        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
-    )
-    name, is_child = _child_name(spark, F.col("uri"), folder)
-    in_listing = DataFrame(uris.toDF(), spark).toDF("uri").where(is_child).select(name)
-    in_scan = scan.selectExpr("_metadata.file_path AS uri").where(is_child).select(name)
-    return in_listing.join(in_scan, "file_name", "left_anti").withColumn("body", F.lit(""))
+def _named_children(files: DataFrame, folder: str) -> DataFrame:
+    """Keep the files whose `uri` is `folder` or lies directly in it, and add their `file_name`."""
+    parent = urlsplit(storage.to_uri(files.sparkSession, folder)).path.rstrip("/")
+    path = F.regexp_replace("uri", "^[^/]+:(//[^/]*)?", "")
+    name = F.substring_index("uri", "/", -1)
+    children = files.where((path == F.concat(F.lit(parent + "/"), name)) | (path == parent))
+    return children.withColumn("file_name", F.url_decode(F.regexp_replace(name, "[+]", "%2B")))
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
@@ -115,7 +120,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     """
     spark = deliveries.sparkSession
     storage.make_folder(spark, folder)
-    uri = storage.to_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = storage.to_arrow_uri(spark, folder)
 
     def write(batches):
         import posixpath

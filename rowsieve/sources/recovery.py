@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_values
-from rowsieve.sources.json_arrays import audit_files, raw_elements
+from rowsieve.sources.json_arrays import READ, audit_files, raw_elements
 
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,11 +84,10 @@ def recover_records(files: DataFrame, schema: T.StructType, keep: Sequence[str])
     """
     raw = json_values.untyped(schema)
     document, text = F.col("document"), F.col("_text")
-    unreadable = audit_files(files.withColumn("_text", F.col("body"))).where(
-        F.col("status").isin("not_json", "not_array")
-    )
+    audited = audit_files(files.withColumn("_text", F.col("body")))
+    unreadable = audited.where(F.col("status") != READ)
     close = F.pandas_udf(_close_cut_arrays, T.StringType())
-    closed = close(F.when(F.col("status") == "not_json", text))
+    closed = close(F.when(F.col("status") != "not_array", text))
     examined = unreadable.withColumn("_closed", closed).withColumn(
         "layout",
         F.when(raw_elements(schema).isNotNull(), "mixed_array")

@@ -46,6 +46,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toString()
 
 
+def to_arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as `pyarrow.fs` names it, for Python tasks that open files themselves."""
+    return re.sub("^s3a:", "s3:", to_uri(spark, path))
+
+
 def contains(outer: str, inner: str) -> bool:
     """Whether the qualified path `inner` is `outer` or lies below it."""
     return join(inner, "").startswith(join(outer, ""))

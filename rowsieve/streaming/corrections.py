@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsieve import storage
 from rowsieve.frames import union_all
 from rowsieve.functions.time import follows_within, micros, micros_between, seconds_between
-from rowsieve.operators.skew import salted_lookup
+from rowsieve.operators.skew import split_join
 from rowsieve.operators.validate import Check, Verdict
 from rowsieve.stores.keyed import KeyedTable
 from rowsieve.streaming.runner import StreamSettings
@@ -34,8 +34,8 @@ class CorrectionMatcher:
 
     A stream-stream join would send all copies of a reject and all its fixes to one task, and
     would report an unfixed reject only once later input had moved the watermark. Here each batch
-    is reduced first, joined with a salt, and merged into a table that is always up to date. What
-    the next batch may still need is kept as a Parquet table that never outgrows `patience`.
+    is reduced first, joined with its heavy keys set apart, and merged into a table that is always
+    up to date. What the next batch may still need is kept as Parquet and never outgrows `patience`.
     """
 
     def __init__(
@@ -79,7 +79,7 @@ class CorrectionMatcher:
         rejects = stored.where("is_reject")
         fixes = stored.where("NOT is_reject").select("event_id", "received_at", "fix_event_id")
         rejected_at = rejects.select("event_id", F.col("received_at").alias("rejected_at"))
-        pairs = salted_lookup(fixes, rejected_at, ["event_id"], "fix_event_id", "inner")
+        pairs = split_join(fixes, rejected_at, ["event_id"], "inner")
         # The table keeps the greatest preference; inverting the bits makes that the earliest fix.
         fixed = pairs.where(follows_within("rejected_at", "received_at", self.patience)).select(
             "event_id",

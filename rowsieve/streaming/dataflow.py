@@ -16,8 +16,8 @@ from rowsieve.plans.dataflow import check_wiring, run_dataflow, write_sink
 from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
-from rowsieve.sources.json_arrays import audit_files
-from rowsieve.sources.landing import empty_files, landing_folder, watch_landing
+from rowsieve.sources.json_files import unread_files
+from rowsieve.sources.landing import Landing, landing_folder, watch_landing
 from rowsieve.streaming.runner import StreamSettings
 
 
@@ -28,7 +28,7 @@ def stream_dataflow(
 
     Files must appear whole, by a rename. For a JSON source, declare the schema, since a batch may
     hold too few records to infer it from, and set `onBroken` to `skip` unless a broken file is to
-    stop the stream.
+    stop the stream. A file too large to parse whole counts as broken; a batch run can split it.
     """
     source = _prepare(spark, flow, settings)
     path = settings.source_path(source)
@@ -40,7 +40,7 @@ def stream_dataflow(
         session = files.sparkSession
         with open_files(files, source) as inputs:
             run_dataflow(session, flow, settings, inputs, delivery_name=f"batch-{batch_no}")
-        _list_empty_files(session, flow, settings, folder)
+        _list_unstreamed_files(session, flow, settings, folder)
 
     return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
 
@@ -59,16 +59,16 @@ def stream_rows(
     return streaming.for_each_batch(stream, flow.name, route)
 
 
-def _list_empty_files(
+def _list_unstreamed_files(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, folder: str
 ) -> None:
-    """Files of length zero start a batch but are not in it; keep them in a delivery of their own."""
+    """Empty and oversized files start a batch but are not in it. List them in one delivery."""
     (source,) = flow.sources
-    with cached(audit_files(empty_files(spark, folder))) as audited:
-        lists = list_files(audited, source)
+    with cached(unread_files(Landing(spark, folder))) as files:
+        lists = list_files(files, source)
         for sink in flow.sinks:
             if sink.input in lists and not sink.publishes:
-                write_sink(sink, lists[sink.input], settings, "empty-files")
+                write_sink(sink, lists[sink.input], settings, "unread-files")
 
 
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:

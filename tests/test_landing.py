@@ -1,7 +1,12 @@
+import json
+
 import pytest
 
 from rowsieve import WiringError
-from rowsieve.sources.landing import delivery_id, land_files, landing_folder, read_landing
+from rowsieve.jobs.people import PERSON
+from rowsieve.sources import json_arrays, splitting
+from rowsieve.sources.json_files import parse_landing, unread_files
+from rowsieve.sources.landing import Landing, delivery_id, land_files
 from tests import plain_json
 from tests.support import bag, table_rows
 
@@ -14,31 +19,39 @@ def write(folder, files):
     return str(folder)
 
 
+def statuses(spark, path):
+    with parse_landing(Landing(spark, str(path)), None) as parsed:
+        return bag(parsed.files)
+
+
 def test_only_direct_children_ending_in_json_are_read(spark, tmp_path):
-    taken = {"a.json": b"[1]", "b c+%41.json": b"[2]", "empty.json": b""}
+    taken = {"a.json": b"[{}]", "b c+%41.json": b"[]", "empty.json": b""}
     others = ["X.JSON", "a.json.tmp", "notes.txt", "sub/y.json", "day=1/y.json", "dir.json/y.json"]
     folder = write(tmp_path / "in box", taken | dict.fromkeys(others, b"[0]") | {"sub/0.json": b""})
-    files = read_landing(spark, landing_folder(folder + "/*"))
-    assert bag(files) == bag((name, body.decode()) for name, body in taken.items())
+    assert statuses(spark, folder + "/*") == bag(
+        [("a.json", "read", 1), ("b c+%41.json", "read", 0), ("empty.json", "not_json", None)]
+    )
 
 
 def test_a_path_may_name_one_file(spark, tmp_path):
-    folder = write(tmp_path, {"a.json": b"[1]", "b.json": b"[2]"})
-    assert bag(read_landing(spark, f"{folder}/b.json")) == bag([("b.json", "[2]")])
+    folder = write(tmp_path, {"a.json": b"[]", "b.json": b"[{}]"})
+    assert statuses(spark, f"{folder}/b.json") == bag([("b.json", "read", 1)])
 
 
-def test_a_file_that_is_not_utf8_has_no_body(spark, tmp_path):
-    folder = write(tmp_path, {"latin.json": '["ñ"]'.encode("latin-1")})
-    assert bag(read_landing(spark, folder)) == bag([("latin.json", None)])
+def test_a_file_that_is_not_utf8_is_broken(spark, tmp_path):
+    folder = write(tmp_path, {"latin.json": '[{"name":"ñ"}]'.encode("latin-1")})
+    assert statuses(spark, folder) == bag([("latin.json", "not_json", None)])
 
 
 def test_an_empty_folder_has_no_files_and_a_missing_one_is_refused(spark, tmp_path):
-    assert read_landing(spark, str(tmp_path)).count() == 0
+    assert statuses(spark, tmp_path) == bag([])
     with pytest.raises(WiringError, match="does not exist"):
-        read_landing(spark, str(tmp_path / "missing"))
+        Landing(spark, str(tmp_path / "missing"))
 
 
-def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(spark, tmp_path, awkward_data):
+def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(
+    spark, tmp_path, awkward_data
+):
     folder = tmp_path / "landing"
     deliveries = table_rows(awkward_data, "person_files")
     for _ in range(2):
@@ -47,6 +60,63 @@ def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(spark,
     landed = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(landed) == len(deliveries)
     assert all(folder in path.parents for path in landed)
-    assert bag(read_landing(spark, str(folder)).select(delivery_id("file_name"), "body")) == bag(
-        (row["file_id"], row["body"]) for row in deliveries if plain_json.is_source(row["file_name"])
+    assert bag(Landing(spark, str(folder)).bodies().select(delivery_id("file_name"), "body")) == bag(
+        (row["file_id"], row["body"])
+        for row in deliveries
+        if plain_json.is_source(row["file_name"]) and row["body"]
     )
+
+
+# Made up so that nearly every cut falls into a string, an escape or a nested value.
+RECORDS = [
+    {"name": name, "age": age, "more": [{"a": [1, 2]}, {"b": "},{"}]}
+    for age, name in enumerate(['"},{"', "\\" * 41, '\\",[', "ñ😀,]", "", "x" * 200] * 3)
+]
+ARRAY = json.dumps(RECORDS, ensure_ascii=False)
+LARGE_FILES = {
+    "compact.json": ARRAY,
+    "in dented.json": " \n" + json.dumps(RECORDS, indent=2) + "\n",
+    "spacious.json": "[" + " " * 300 + "]",
+    "cut.json": ARRAY[:-1],
+    "twice.json": f"{ARRAY},{ARRAY}",
+    "trailing.json": ARRAY[:-1] + ", " + " " * 300 + "]",
+    "doubled.json": f"{ARRAY[:-1]},{' ' * 300},{ARRAY[1:]}",
+    "quote.json": ARRAY.replace('"age"', '"age', 1),
+    "mixed.json": ARRAY[:-1] + ",null]",
+    "typed.json": ARRAY[:-1] + ',{"age":"1"}]',
+    "small.json": '[{"age":1}]',
+}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [12, 28, 256])
+def test_large_files_are_read_in_pieces_with_the_same_result(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", whole_file_bytes)
+    folder = write(tmp_path, {name: body.encode() for name, body in LARGE_FILES.items()})
+    expected = {name: plain_json.status(body) for name, body in LARGE_FILES.items()}
+    readable = {name: json.loads(LARGE_FILES[name]) for name in expected if expected[name] == "read"}
+
+    with parse_landing(Landing(spark, folder), PERSON) as parsed:
+        assert parsed.arrays.where("file_name = 'compact.json'").count() >= len(RECORDS) // 2
+        found = {name: (status, n_records) for name, status, n_records in parsed.files.collect()}
+        records = json_arrays.read_records(parsed.arrays, PERSON, ["file_name", "source_position"])
+        assert bag(records) == bag(
+            (name, position, *plain_json.person(record))
+            for name, elements in readable.items()
+            for position, record in enumerate(elements)
+        )
+    for name, status in expected.items():
+        # Of a large piece that does not parse, it is not known whether size alone is the cause.
+        allowed = {"not_json", "too_large"} if status == "not_json" else {status}
+        assert found[name][0] in allowed
+        assert found[name][1] == (len(readable[name]) if name in readable else None)
+
+
+def test_what_cannot_be_read_for_its_size_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 40)
+    monkeypatch.setattr(splitting, "MAX_PIECE_BYTES", 100)
+    folder = write(tmp_path, {"huge.json": ARRAY.encode(), "zero.json": b"", "small.json": b"[]"})
+    unread = [("huge.json", "too_large", None), ("zero.json", "not_json", None)]
+    assert statuses(spark, folder) == bag([*unread, ("small.json", "read", 0)])
+    assert bag(unread_files(Landing(spark, folder))) == bag(unread)

@@ -18,9 +18,9 @@ from rowsieve.storage import Workspace
 from tests.support import bag, physical_plan, utc
 
 
-@pytest.fixture(params=["broadcast", "salted"])
+@pytest.fixture(params=["broadcast", "split"])
 def either_join(request, monkeypatch):
-    if request.param == "salted":
+    if request.param == "split":
         monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
 
 
@@ -43,21 +43,21 @@ def largest_share(table):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_join, how):
     facts = spark.createDataFrame(
-        [(key, id // 2) for id, key in enumerate(["hot"] * 40 + ["a", "b", None] * 2)], "key string, id int"
+        [(key, id // 2) for id, key in enumerate(["hot"] * 40 + [*"abcdefgh", None] * 2)], "key string, id int"
     )
-    lookup = spark.createDataFrame([("hot", 1), ("a", None), ("c", 3)], "key string, value int")
-    assert bag(skew.lookup_join(facts, lookup, ["key"], "id", how)) == bag(facts.join(lookup, "key", how))
+    lookup = spark.createDataFrame([("hot", 1), ("a", None), *zip("cdefgz", range(6))], "key string, value int")
+    assert bag(skew.lookup_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
 
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, shuffles_only):
+def test_a_whole_lookup_is_broadcast_only_if_it_measures_small(spark, shuffles_only):
     facts = spark.range(10).selectExpr("id AS key", "id")
 
     def plan(text_length):
         lookup = spark.range(1000).selectExpr("id AS key", f"array(repeat('x', {text_length})) AS text")
-        return physical_plan(skew.lookup_join(facts, lookup, ["key"], "id"))
+        return physical_plan(skew.lookup_join(facts, lookup, ["key"]))
 
-    assert "Broadcast" in plan(10)
-    assert "Broadcast" not in plan(40_000)
+    assert "SortMergeJoin" not in plan(10)
+    assert "SortMergeJoin" in plan(40_000)
 
 
 def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, shuffles_only):
@@ -66,7 +66,7 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, shuffles_only):
     matched = nearest_match(
         rows, lookup, key="key", probe_time="at", candidate_time="since", payload=["since"], spread_by="id"
     )
-    assert largest_share(skew.salted_lookup(rows, lookup, ["key"], "id").where("since IS NOT NULL")) < 0.5
+    assert largest_share(skew.split_join(rows, lookup, ["key"]).where("since IS NOT NULL")) < 0.5
     assert largest_share(key_conflicts(rows, "key", "id")) < 0.5
     assert largest_share(matched.where("match IS NOT NULL")) < 0.5
 
@@ -78,7 +78,7 @@ def test_nearest_match_equals_brute_force(spark, forward, bucket_micros):
 
     def rows(n):
         times = [None, *(utc(1970, 1, 1) + timedelta(microseconds=m) for m in range(-30, 30))]
-        return [(rng.choice(["hot", "hot", "a", "b", None]), rng.choice(times), id) for id in range(n)]
+        return [(rng.choice(["hot"] * 4 + [*"abcdefg", None]), rng.choice(times), id) for id in range(n)]
 
     probes, candidates = rows(200), rows(70)
 
@@ -133,7 +133,7 @@ def test_the_gate_holds_whole_batches_above_the_share(spark, either_join):
     rows = [(7, batch, age, "A") for batch, values in ages.items() for age in values]
     table = spark.createDataFrame(rows, "id int, batch int, age int, office string")
     gated = gate_batches(
-        table, people.person_verdict(table), "batch", "id", Fraction(1, 4), Workspace(spark, "t")
+        table, people.person_verdict(table), "batch", Fraction(1, 4), Workspace(spark, "t")
     )
     assert bag(gated.held) == bag(row for row in rows if row[1] == 2)
     assert bag(gated.released) == bag(row for row in rows if row[1] != 2)
