@@ -52,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument("--output-root", help="folder for relative sink paths")
     spec.add_argument("--run-time", type=_instant, help="ISO time to stamp with, instead of now")
     spec.add_argument("--rules", metavar="MODULE:NAME", help="a dict of further rules by name")
-    spec.add_argument("--skip-unknown", action="store_true", help="skip unknown rules and functions")
+    spec.add_argument(
+        "--skip-unknown", action="store_true", help="skip unknown rules and functions"
+    )
     broker = spec.add_mutually_exclusive_group()
     broker.add_argument("--kafka", metavar="HOST:PORT", help="bootstrap servers for all topics")
     broker.add_argument("--topic-folder", help="keep topics in this folder instead of Kafka")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowsieve.frames import with_evaluated
+
 # Spark's parser ignores whatever follows the first value. Parsing `[<text>,"<mark>"]` instead
 # shows the difference: the mark lands in second place only if the text is a single value.
 _END_MARK = uuid.uuid4().hex
@@ -35,13 +37,18 @@ _NEEDS_NO_CONVERSION = (T.StringType, T.LongType, T.BooleanType)
 
 
 def parse_document(text: Column) -> Column:
-    """Parse `text` for use with `is_valid` and `value_of`.
+    """Parse `text` for use with `is_valid` and `value_of`. See also `with_document`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def with_document(table: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the parsed column `text` as `name`, computed once per row.
 
     Of a key repeated in one object the last counts. Spark offers that only as a session setting,
     which this turns on; it changes nothing for JSON without repeated keys.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_evaluated(table, name, parse_document(F.col(text)))
 
 
 def is_valid(document: Column) -> Column:

@@ -12,7 +12,7 @@ from rowsieve.jobs.people import PERSON_DDL, PERSON_FIELDS
 from rowsieve.operators.chains import find_roots
 from rowsieve.operators.sampling import stratified_sample
 from rowsieve.operators.sequence import nearest_match
-from rowsieve.operators.skew import split_join
+from rowsieve.operators.skew import has_heavy_key, split_join
 from rowsieve.operators.validate import ERROR_COLUMN, stored_failures
 from rowsieve.plans.dataflow import run_dataflow
 from rowsieve.storage import Workspace
@@ -66,6 +66,7 @@ def discard_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         candidate_time="received_at",
         payload=["event_id", "age", "office"],
         spread_by="event_id",
+        heavy=has_heavy_key(events, ["name"]),
     )
     return with_donor.selectExpr(
         "event_id",
@@ -109,7 +110,9 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = events.where(verdict.rejected).select(
         "event_id", utc_day("received_at").alias("day"), reason.alias("reason"), *PERSON_FIELDS
     )
-    sample = stratified_sample(rejects.distinct(), ["day", "reason"], "event_id", REVIEW_SAMPLE_SIZE)
+    sample = stratified_sample(
+        rejects.distinct(), ["day", "reason"], "event_id", REVIEW_SAMPLE_SIZE
+    )
     return sample.withColumnRenamed("stratum_rows", "stratum_events")
 
 

@@ -32,7 +32,9 @@ def _saved_profile_rejects(spark: SparkSession, data_dir: str, file_format: str)
 
 def sink_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the rejected events as JSON Lines and return each line exactly as it was written."""
-    events = people.read(spark, data_dir, "person_events").select("event_id", "age", "name", "office")
+    events = people.read(spark, data_dir, "person_events").select(
+        "event_id", "age", "name", "office"
+    )
     folder = Workspace(spark, "json-rejects").path("discards")
     write_files(validate_fields(events, PERSON_CHECKS).rejected, [folder], "json", "overwrite")
     event_id = F.from_json("value", "event_id bigint")["event_id"]
@@ -82,7 +84,9 @@ def sink_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = held.agg(F.count_if(verdict.accepted), F.count_if(verdict.rejected)).first()
         report.append((step_no, mode, outcome, *counts))
     return report_frame(
-        spark, report, "step_no int, mode string, outcome string, n_accepted bigint, n_rejected bigint"
+        spark,
+        report,
+        "step_no int, mode string, outcome string, n_accepted bigint, n_rejected bigint",
     )
 
 

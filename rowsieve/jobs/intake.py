@@ -33,9 +33,8 @@ DELIVERY_CUTOFFS = (datetime(2024, 3, 21, tzinfo=UTC), datetime(2024, 4, 10, tzi
 def read_outputs(spark: SparkSession, settings: RunSettings, fields: str = PERSON_DDL) -> DataFrame:
     """What the topic and the discards hold, told apart by `sink`."""
     topic = settings.broker.records(spark, PERSON_TOPIC, f"{fields}, dt timestamp")
-    discards = read_files(
-        spark, join(settings.output_root, "discards"), "json", f"{fields}, dt timestamp, {ERRORS_DDL}"
-    )
+    folder = join(settings.output_root, "discards")
+    discards = read_files(spark, folder, "json", f"{fields}, {ERRORS_DDL}")
     return union_all(
         [topic.withColumn("sink", F.lit("topic")), discards.withColumn("sink", F.lit("discards"))]
     )
@@ -53,11 +52,7 @@ def person_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     published, *_ = run_spec(spark, people.shipped_spec("person_intake"), settings)
     log.info("published %d records to %s", published.n_rows, published.destination)
     return read_outputs(spark, settings).select(
-        "sink",
-        "message_key",
-        *PERSON_FIELDS,
-        F.when(F.col("sink") == "topic", F.col("dt")).alias("dt"),
-        people.errors_as_json(),
+        "sink", "message_key", *PERSON_FIELDS, "dt", people.errors_as_json()
     )
 
 
@@ -76,9 +71,8 @@ def person_intake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery = delivery.where(landed_at < end) if end else delivery
         land_files(delivery, workspace.empty("landing"))
         run_spec(spark, people.shipped_spec("person_intake"), settings)
-        spark.read.text(workspace.path("discards")).write.mode("overwrite").text(
-            workspace.path("export")
-        )
+        lines = spark.read.text(workspace.path("discards"))
+        lines.write.mode("overwrite").text(workspace.path("export"))
         totals = (
             read_outputs(spark, settings, "name string")
             .groupBy("sink")
@@ -102,7 +96,7 @@ def person_intake_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = people.shipped_spec("person_intake")
     run_spec(spark, spec, settings, retries=1, on_delivery=StopAfterFirstWrite())
 
-    with parse_landing(Landing(spark, landing), PERSON) as parsed:
+    with parse_landing(Landing(spark, landing), PERSON, cache=False) as parsed:
         given = read_records(parsed.arrays, PERSON)
     counts = count_both(
         given.withColumn("sink", people.intended_sink(given)),
@@ -126,7 +120,8 @@ def person_intake_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", utc_day("landed_at").alias("run_date"), "body"
     )
     with open_files(files, flow.sources[0], keep=["run_date"]) as inputs:
-        aborted = [day for (day,) in inputs["people_broken"].select("run_date").distinct().collect()]
+        bad_days = inputs["people_broken"].select("run_date").distinct()
+        aborted = [day for (day,) in bad_days.collect()]
         inputs["people"] = inputs["people"].where(~F.col("run_date").isin(aborted))
         run_dataflow(spark, flow, settings, inputs)
 

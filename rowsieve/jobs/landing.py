@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowsieve.frames import quote
 from rowsieve.functions.json_values import shorten_long_integers
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_FIELDS
+from rowsieve.operators.uniqueness import key_conflicts
 from rowsieve.operators.validate import Verdict
 from rowsieve.plans.dataflow import run_dataflow
 from rowsieve.sources import json_arrays
@@ -69,7 +71,7 @@ def scan_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = Workspace(spark, "scan-arrays").path("landing")
     land_files(people.read(spark, data_dir, "person_files"), landing)
-    with parse_landing(Landing(spark, landing), PERSON) as parsed:
+    with parse_landing(Landing(spark, landing), PERSON, cache=False) as parsed:
         records = json_arrays.read_flagged_records(
             parsed.arrays.withColumnRenamed("file_name", "source_file"),
             StructType([*PERSON, StructField("email", StringType())]),
@@ -93,7 +95,9 @@ def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         json_arrays.key_occurrences(json_arrays.audit_files(files))
         .withColumn("stored_type", F.nullif(F.col("stored_type"), F.lit("VOID")))
         .groupBy("field", "stored_type")
-        .agg(F.count("stored_type").alias("n_values"), F.count_if("opens_record").alias("n_opened")),
+        .agg(
+            F.count("stored_type").alias("n_values"), F.count_if("opens_record").alias("n_opened")
+        ),
         "fields",
     )
     inferred_type = F.when(F.size("seen") == 0, "string")
@@ -114,10 +118,31 @@ def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record as a source without a declared schema sees it, written out as JSON.
+
+    This shows what inference does to values before anything is published: keys come sorted, nulls
+    are left out, integers among fractions become fractions, and other mixtures become text.
+    """
+    audited = json_arrays.audit_files(
+        people.read_source_files(spark, data_dir).selectExpr("file_id AS source_id", "body")
+    )
+    origin = ["source_id", "source_position"]
+    records = json_arrays.read_records(audited, json_arrays.infer_schema(audited), origin)
+    fields = [quote(name) for name in records.columns if name not in origin]
+    return records.select(
+        F.col("source_id").alias("file_id"),
+        F.col("source_position").cast("int").alias("position"),
+        F.to_json(F.struct(*fields)).alias("record"),
+    )
+
+
 def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types delivered each day, marking the day on which each first appeared."""
     files = people.read_source_files(spark, data_dir).select(
-        "file_id", utc_day("landed_at").alias("day"), shorten_long_integers(F.col("body")).alias("body")
+        "file_id",
+        utc_day("landed_at").alias("day"),
+        shorten_long_integers(F.col("body")).alias("body"),
     )
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     first_day = F.min("day").over(Window.partitionBy("field", "json_type"))
@@ -136,3 +161,45 @@ def recover_json_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person records that can be saved from files that are cut off or laid out differently."""
     files = people.read_source_files(spark, data_dir).select("file_id", "body")
     return recover_records(files, PERSON, keep=["file_id"])
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier one under another name, and whose records would double.
+
+    Files are compared by a digest, so no body is shuffled. Those without records are left out.
+    """
+    files = people.read_source_files(spark, data_dir).select(
+        "file_id", F.sha2("body", 256).alias("digest"), "body"
+    )
+    audited = json_arrays.audit_files(files, PERSON).where("n_records > 0")
+    digests = Workspace(spark, "resent-files").save(audited.drop("document", "status"), "digests")
+    return key_conflicts(digests, "digest", "file_id").selectExpr(
+        "file_id", "kept_id AS first_file_id", "n_sharing AS n_deliveries", "n_records"
+    )
+
+
+def misnamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each undeclared key, how often its records lack each of the person fields.
+
+    A `share` near one suggests that a sender uses the key in that field's place, and that mapping
+    it would release those records.
+    """
+    files = people.read_source_files(spark, data_dir).select("body")
+    filled_keys = F.map_keys(F.map_filter("record", lambda _, value: ~F.is_variant_null(value)))
+    declared = F.lit(list(PERSON_FIELDS))
+    per_field = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.count_if(~F.array_contains("keys", field)).alias("n_lacking"),
+        )
+        for field in PERSON_FIELDS
+    ]
+    return (
+        json_arrays.read_objects(json_arrays.audit_files(files))
+        .select(filled_keys.alias("keys"))
+        .withColumn("key", F.explode(F.array_except("keys", declared)))
+        .groupBy("key")
+        .agg(F.count("*").alias("n_records"), F.array(*per_field).alias("fields"))
+        .select("key", "n_records", F.inline("fields"))
+        .selectExpr("key", "field", "n_records", "n_lacking", "n_lacking / n_records AS share")
+    )

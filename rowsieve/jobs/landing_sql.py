@@ -25,7 +25,7 @@ FROM objects
 """
 
 _KEYS = f"""{LANDED}, keys AS (
-    SELECT file_id, landed_at, field,
+    SELECT file_id, landed_at, element, field,
            CASE json_type(element -> field)
                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'integer'
                WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction'
@@ -60,3 +60,23 @@ KEY_TYPES_BY_DAY = f"""{_KEYS}, daily AS (
 )
 SELECT *, day = min(day) OVER (PARTITION BY field, json_type) AS is_new FROM daily
 """
+
+REPEATED_FILES = f"""{LANDED}
+SELECT file_id, min(file_id) OVER same_body AS first_file_id,
+       count(*) OVER same_body AS n_deliveries, n_records
+FROM (SELECT file_id, count(*) AS n_records FROM records GROUP BY file_id)
+JOIN person_files USING (file_id)
+WINDOW same_body AS (PARTITION BY body)
+QUALIFY file_id <> first_file_id
+"""
+
+FIELDS_LACKING_PER_KEY = f"""{_KEYS}
+SELECT *, n_lacking / n_records AS share
+FROM (
+    SELECT keys.field AS key, declared AS field, count(*) AS n_records,
+           count(*) FILTER (coalesce(json_type(element -> declared), 'NULL') = 'NULL') AS n_lacking
+    FROM keys, (VALUES ('name'), ('age'), ('office')) fields(declared)
+    WHERE json_type <> 'null' AND keys.field NOT IN ('name', 'age', 'office')
+    GROUP BY keys.field, declared
+)
+"""

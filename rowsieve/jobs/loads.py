@@ -41,7 +41,9 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     new. Each event must still be there once, under the run that first saw it.
     """
     events = people.read(spark, data_dir, "person_events")
-    load = IncrementalLoad(spark, Workspace(spark, "incremental").root, PERSON_CHECKS, "received_at")
+    load = IncrementalLoad(
+        spark, Workspace(spark, "incremental").root, PERSON_CHECKS, "received_at"
+    )
     first, second = (events.where(F.col("received_at") < cutoff) for cutoff in DELIVERY_CUTOFFS)
 
     load.run(first)
@@ -65,7 +67,8 @@ def daily_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.process(events, RULE_VERSIONS[2], 2, *BACKFILL_DAYS)
 
     stored = union_all(
-        tables.read(name, "rule_version int, day date").withColumn(name, F.lit(1)) for name in TABLES
+        tables.read(name, "rule_version int, day date").withColumn(name, F.lit(1))
+        for name in TABLES
     )
     return stored.groupBy("day", "rule_version").agg(
         F.count("accepted").alias("n_accepted"), F.count("discards").alias("n_rejected")

@@ -16,7 +16,8 @@ WITH dated AS (
     FROM person_events
 ), judged AS (
     SELECT day, rule_version,
-           if(rule_version = 1, {ACCEPTED}, coalesce(office <> '' AND name <> '', false)) AS accepted
+           if(rule_version = 1, {ACCEPTED}, coalesce(office <> '' AND name <> '', false))
+               AS accepted
     FROM dated
 )
 SELECT day, rule_version, count(*) FILTER (accepted) AS n_accepted,

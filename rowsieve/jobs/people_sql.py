@@ -59,6 +59,13 @@ def person_fields(value: str) -> str:
     return ", ".join(f"{sql} AS {key}" for key, sql in typed.items()) + f", ({misfit}) AS misfit"
 
 
+BLANKS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
+
+_RAISED_OFFICE = (
+    f"translate(trim(office, {BLANKS}), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+)
+CLEAN_OFFICE = f"if({_RAISED_OFFICE} IN ('', 'NULL', 'N/A'), NULL, {_RAISED_OFFICE})"
+
 PERSON_ERRORS = errors(("office", "notEmpty"), ("age", "notNull"))
 
 # Defines `files` (each source file with its status), `objects` (the elements of the files that

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsieve.functions.text import clean_code
 from rowsieve.functions.time import utc_day, utc_hour
 from rowsieve.jobs import people
 from rowsieve.operators.profile import completeness, failure_combinations
@@ -70,7 +71,8 @@ def office_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events are counted per code first, so the join sees each code once, however busy the office.
     """
-    by_code = _count_rejects(people.read(spark, data_dir, "person_events"), F.col("office").alias("code"))
+    events = people.read(spark, data_dir, "person_events")
+    by_code = _count_rejects(events, F.col("office").alias("code"))
     register = people.read(spark, data_dir, "offices").select("office", "region")
     level = F.lit(["office", "region", None, "all"])[F.grouping_id().cast("int")]
     return (
@@ -78,10 +80,32 @@ def office_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .rollup("region", "office")
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in ("n_rows", "n_rejected")))
         .where("n_rows > 0")
-        .selectExpr(
-            "level", "region", "office", "n_rows", "n_rejected", "n_rejected / n_rows AS reject_rate"
+        .select("level", "region", "office", "n_rows", "n_rejected")
+        .withColumn("reject_rate", F.expr("n_rejected / n_rows"))
+    )
+
+
+def unknown_office_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The office codes in use that the register lacks, as a work list for whoever keeps it.
+
+    `probably_meant` is the registered code that a code becomes when cleaned. The others are
+    either missing from the register or are no office at all.
+    """
+    register = people.read(spark, data_dir, "offices").select("office")
+    day = utc_day("received_at")
+    unknown = (
+        people.read(spark, data_dir, "person_events")
+        .where("office <> ''")
+        .groupBy("office")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
         )
+        .join(register, "office", "left_anti")
     )
+    meant = register.toDF("probably_meant")
+    return unknown.join(meant, clean_code("office") == F.col("probably_meant"), "left")
 
 
 def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

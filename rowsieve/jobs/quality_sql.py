@@ -1,6 +1,6 @@
 """What the quality reports return, in DuckDB SQL."""
 
-from rowsieve.jobs.people_sql import ACCEPTED, day, fails, utc
+from rowsieve.jobs.people_sql import ACCEPTED, CLEAN_OFFICE, day, fails, utc
 
 _NO_OFFICE, _NO_AGE = fails("office", "notEmpty"), fails("age", "notNull")
 
@@ -45,6 +45,14 @@ SELECT CASE grouping(region, office) WHEN 0 THEN 'office' WHEN 1 THEN 'region' E
 FROM placed GROUP BY ROLLUP (region, office) HAVING count(*) > 0
 """
 
+UNREGISTERED_CODES = f"""
+SELECT office, count(*) AS n_rows, min({day("received_at")}) AS first_day,
+       max({day("received_at")}) AS last_day,
+       if({CLEAN_OFFICE} IN (SELECT office FROM offices), {CLEAN_OFFICE}, NULL) AS probably_meant
+FROM person_events WHERE office <> '' AND office NOT IN (SELECT office FROM offices)
+GROUP BY office
+"""
+
 _PROFILED = (
     "name age office email address.street address.city address.postcode grade hired_on notes"
 ).split()

@@ -15,7 +15,8 @@ from rowsieve.frames import union_all
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import read_outputs
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
-from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS, read_files
+from rowsieve.session import session_setting
+from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS
 from rowsieve.sinks.topics import FolderBroker, to_messages
 from rowsieve.sources.json_arrays import READ
 from rowsieve.sources.landing import delivery_id, land_files
@@ -25,7 +26,7 @@ from rowsieve.streaming.corrections import CorrectionMatcher
 from rowsieve.streaming.dataflow import stream_dataflow, stream_rows
 from rowsieve.streaming.event_time import Timeliness, first_sightings, window_counts
 from rowsieve.streaming.latest import LatestRecords
-from rowsieve.streaming.runner import StreamSettings, await_all, replay, time_slices
+from rowsieve.streaming.runner import StreamSettings, await_all, delivery_name, replay, time_slices
 
 N_INCREMENTS = 3
 
@@ -33,6 +34,8 @@ N_INCREMENTS = 3
 PUBLISHING = Timeliness("event_ts", "received_at", timedelta(days=7))
 MONITORING = Timeliness("event_ts", "received_at", timedelta(hours=24))
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _new_stream(spark: SparkSession, label: str) -> tuple[Workspace, StreamSettings]:
     workspace = Workspace(spark, label)
@@ -49,10 +52,12 @@ def stream_validate_route(
 ) -> DataFrame:
     """Run the event intake spec as a stream, and return every row of the topic and the discards."""
     workspace, streaming = _new_stream(spark, "stream-route")
-    flow, settings = people.shipped_flow("event_intake"), people.run_settings(workspace, run_time=None)
-    _replay_events(
-        workspace, data_dir, lambda events: [stream_rows(events, flow, settings, streaming)], n_increments
-    )
+    settings = people.run_settings(workspace, run_time=None)
+
+    def start(events: DataFrame):
+        return [stream_rows(events, people.shipped_flow("event_intake"), settings, streaming)]
+
+    _replay_events(workspace, data_dir, start, n_increments)
     return read_outputs(spark, settings, f"event_id bigint, {PERSON_DDL}").select(
         "event_id",
         *PERSON_FIELDS,
@@ -67,17 +72,18 @@ def stream_landing_files(
 ) -> DataFrame:
     """Watch the landing folder, and tell for each file taken what the two outputs hold of it."""
     workspace, streaming = _new_stream(spark, "stream-landing")
-    flow, settings = people.shipped_flow("landing_watch"), people.run_settings(workspace, run_time=None)
+    flow = people.shipped_flow("landing_watch")
+    settings = people.run_settings(workspace, run_time=None)
     files = people.read(spark, data_dir, "person_files")
-    for increment in time_slices(files, "landed_at", n_increments):
-        land_files(increment, workspace.path("landing"))
-        await_all([stream_dataflow(spark, flow, settings, streaming)])
+    # By default Spark looks up each new file of a batch in a task of its own.
+    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        for increment in time_slices(files, "landed_at", n_increments):
+            land_files(increment, workspace.path("landing"))
+            await_all([stream_dataflow(spark, flow, settings, streaming)])
 
-    ledger = read_files(spark, workspace.path("ledger"), "parquet", "file_name string, status string")
+    ledger = spark.read.schema("file_name string, status string").parquet(workspace.path("ledger"))
     records = read_outputs(spark, settings, "source_file string")
-    entries = union_all(
-        [ledger.select("file_name", "status"), records.selectExpr("source_file AS file_name", "sink")]
-    )
+    entries = union_all([ledger, records.selectExpr("source_file AS file_name", "sink")])
     return entries.groupBy(delivery_id("file_name").alias("file_id")).agg(
         F.when(F.bool_and(F.col("status") == READ), "read").otherwise("broken").alias("status"),
         F.expr("count_if(sink = 'topic') AS n_accepted"),
@@ -97,7 +103,7 @@ def stream_dedup_publish(
 
     def send(records: DataFrame, batch_no: int) -> None:
         messages = to_messages(records, [PERSON_TOPIC], json_options=MICROSECOND_TIMESTAMPS)
-        broker.send(messages, f"batch-{batch_no}")
+        broker.send(messages, delivery_name(records, batch_no))
 
     def start(events: DataFrame):
         timely, untimely = PUBLISHING.split(events.where(people.person_verdict(events).accepted))
@@ -108,7 +114,8 @@ def stream_dedup_publish(
         ]
 
     _replay_events(workspace, data_dir, start, n_increments)
-    return broker.records(spark, PERSON_TOPIC, f"event_ts timestamp, {PERSON_DDL}").drop("message_key")
+    published = broker.records(spark, PERSON_TOPIC, f"event_ts timestamp, {PERSON_DDL}")
+    return published.drop("message_key")
 
 
 def stream_reject_rate_windows(
@@ -128,11 +135,15 @@ def stream_reject_rate_windows(
         order=["n_rows"],
     )
 
+    def update(changed: DataFrame, batch_no: int) -> None:
+        windows.merge(changed)
+
     def start(events: DataFrame):
         timely, untimely = MONITORING.split(events)
-        counts = window_counts(timely, people.person_verdict(events), "event_ts", "3 hours", "1 hour")
+        verdict = people.person_verdict(events)
+        counts = window_counts(timely, verdict, "event_ts", length="3 hours", slide="1 hour")
         return [
-            streaming.for_each_batch(counts, "windows", lambda rows, _: windows.merge(rows), "update"),
+            streaming.for_each_batch(counts, "windows", update, "update"),
             streaming.append_to_folder(untimely, "untimely", workspace.path("untimely")),
         ]
 
@@ -162,5 +173,7 @@ def stream_reject_correction_match(
     """Each streamed reject with the first correction that came within a day, or with nulls."""
     workspace, streaming = _new_stream(spark, "stream-corrections")
     matcher = CorrectionMatcher(spark, workspace.path("matches"), PERSON_CHECKS)
-    _replay_events(workspace, data_dir, lambda events: [matcher.start(events, streaming)], n_increments)
+    _replay_events(
+        workspace, data_dir, lambda events: [matcher.start(events, streaming)], n_increments
+    )
     return matcher.outcomes()

@@ -45,11 +45,12 @@ def age_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def office_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest missing offices from the address, having learnt from those in the register."""
-    profiles = people.read(spark, data_dir, "person_profiles").select("profile_id", "office", "address")
+    profiles = people.read(spark, data_dir, "person_profiles")
     register = people.read(spark, data_dir, "offices").select("office").where("office <> ''")
     training, targets = _training_and_targets(
         lookup_join(profiles, register, ["office"], "left_semi"),
         profiles.where("office IS NULL OR office = ''"),
         "office",
     )
-    return suggest_office(targets, fit_office_model(training, Workspace(spark, "office-model")), "role")
+    model = fit_office_model(training, Workspace(spark, "office-model"))
+    return suggest_office(targets, model, "role")

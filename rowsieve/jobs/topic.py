@@ -91,8 +91,10 @@ def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = people.read(spark, data_dir, "topic_messages").selectExpr(
         "msg_key AS name", "msg_offset", "partition_no", "msg_value"
     )
-    last_said = latest_per_key(messages.dropna(subset=["name"]), ["name"], ["msg_offset", "partition_no"])
-    last_said = decode_values(last_said, "msg_value", StructType([PERSON["age"], PERSON["office"]]))
+    last = latest_per_key(
+        messages.dropna(subset=["name"]), ["name"], ["msg_offset", "partition_no"]
+    )
+    last_said = decode_values(last, "msg_value", StructType([PERSON["age"], PERSON["office"]]))
     compared = latest_per_key(publishable, ["name"], ["profile_id"]).join(
         last_said.selectExpr(
             "name", "age AS last_age", "office AS last_office", "msg_value IS NOT NULL AS is_known"

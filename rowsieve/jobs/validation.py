@@ -30,7 +30,9 @@ PLAUSIBILITY_RULES = BUILT_IN_RULES | {
 
 def validate_fields_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its branch, `ok` or `ko`, and for rejects the result of each check."""
-    checks = [("office", "notNull"), ("office", "notEmpty"), ("age", "notNull"), ("name", "notEmpty")]
+    checks = [
+        ("office", "notNull"), ("office", "notEmpty"), ("age", "notNull"), ("name", "notEmpty")
+    ]
     accepted, rejected = validate_fields(people.read(spark, data_dir, "person_events"), checks)
     both = union_all(
         [accepted.withColumn("branch", F.lit("ok")), rejected.withColumn("branch", F.lit("ko"))]
@@ -61,7 +63,9 @@ def validate_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         ("address.postcode", "notEmpty"),
     ]
     rejected = validate_fields(people.read(spark, data_dir, "person_profiles"), checks).rejected
-    return rejected.select("profile_id", "address.city", "address.postcode", people.errors_as_json())
+    return rejected.select(
+        "profile_id", "address.city", "address.postcode", people.errors_as_json()
+    )
 
 
 def validate_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,10 @@ def validate_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose office code changes when cleaned, with their verdict before and after."""
     events = people.read(spark, data_dir, "person_events").select(
-        "event_id", "age", F.col("office").alias("raw_office"), clean_code("office").alias("clean_office")
+        "event_id",
+        "age",
+        F.col("office").alias("raw_office"),
+        clean_code("office").alias("clean_office"),
     )
 
     def accepted_with(office: str):

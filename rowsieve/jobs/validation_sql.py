@@ -1,8 +1,6 @@
 """What the validation jobs return, in DuckDB SQL."""
 
-from rowsieve.jobs.people_sql import ACCEPTED, any_fails, day, errors, fails
-
-_BLANKS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
+from rowsieve.jobs.people_sql import ACCEPTED, BLANKS, CLEAN_OFFICE, any_fails, day, errors, fails
 
 _EVENT_CHECKS = (
     ("office", "notNull"),
@@ -62,7 +60,7 @@ FROM (
     SELECT event_id,
            concat_ws(',',
                if(age IS NOT NULL, NULL, 'age:notNull'),
-               if(trim(name, {_BLANKS}) <> '', NULL, 'name:notBlank'),
+               if(trim(name, {BLANKS}) <> '', NULL, 'name:notBlank'),
                if(age BETWEEN 16 AND 100, NULL, 'age:inRange'),
                if(regexp_full_match(office, '[A-Z]{{3}}[0-9]{{3}}'), NULL, 'office:matches'),
                if(event_ts <= received_at, NULL, 'event_ts:notAfter')) AS failed
@@ -90,13 +88,7 @@ QUALIFY profile_id <> kept_profile_id
 """
 
 CLEANED_OFFICES = f"""
-WITH raised AS (
-    SELECT *, translate(trim(office, {_BLANKS}),
-                        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
-    FROM person_events
-), cleaned AS (
-    SELECT *, if(code IN ('', 'NULL', 'N/A'), NULL, code) AS clean_office FROM raised
-)
+WITH cleaned AS (SELECT *, {CLEAN_OFFICE} AS clean_office FROM person_events)
 SELECT event_id, office AS raw_office, clean_office, {ACCEPTED} AS accepted_before,
        clean_office IS NOT NULL AND age IS NOT NULL AS accepted_after
 FROM cleaned WHERE office IS DISTINCT FROM clean_office

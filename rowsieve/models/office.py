@@ -20,7 +20,8 @@ def _areas(profiles: DataFrame, *keep: str) -> DataFrame:
         f"nullif(left(address.postcode, {_DISTRICT_LENGTH}), '') AS district",
     )
     areas = "array(district || ':' || city, district, city, '')"
-    return places.selectExpr(*keep, f"posexplode({areas}) AS (level, area)").where("area IS NOT NULL")
+    exploded = places.selectExpr(*keep, f"posexplode({areas}) AS (level, area)")
+    return exploded.where("area IS NOT NULL")
 
 
 def fit_office_model(training: DataFrame, workspace: Workspace) -> DataFrame:

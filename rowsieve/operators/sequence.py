@@ -27,6 +27,7 @@ def nearest_match(
     payload: Sequence[str],
     spread_by: str,
     forward: bool = False,
+    heavy: Column | None = None,
     bucket: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Give each probe the `payload` of its key's last candidate strictly before it, as `match`.
@@ -35,7 +36,8 @@ def nearest_match(
     are decided by the greatest payload. Null keys and times match nothing.
 
     Ordinary keys take one shuffle and one sweep through time. The heaviest keys are matched in
-    buckets, and their probes are spread over the tasks by `spread_by`, such as a unique id.
+    buckets, and their probes are spread over the tasks by `spread_by`, such as a unique id. They
+    are found by counting both inputs, unless `heavy` says which they are; that affects only speed.
     """
 
     def position(time: str) -> Column:
@@ -45,7 +47,8 @@ def nearest_match(
     offers = candidates.dropna(subset=[key, candidate_time]).select(
         key, position(candidate_time), F.struct(*payload).alias("match")
     )
-    heavy = has_heavy_key(union_all([probes.select(key), offers.select(key)]), [key])
+    if heavy is None:
+        heavy = has_heavy_key(union_all([probes.select(key), offers.select(key)]), [key])
 
     timeline = union_all([asking.withColumn("_asks", F.lit(True)), offers]).where(~heavy)
     ordinary = _sweep(timeline, key).where("_asks")
@@ -56,7 +59,7 @@ def nearest_match(
 
 
 def _sweep(timeline: DataFrame, *partition: str) -> DataFrame:
-    """Replace `match` by the last one on offer before each row. At one position, probes go first."""
+    """Replace `match` by the last one on offer before each row. In a tie, probes go first."""
     earlier = (
         Window.partitionBy(*partition)
         .orderBy(F.asc_nulls_first("_position"), F.asc_nulls_first("match"))
@@ -92,7 +95,7 @@ def with_predecessor(
     keys: Sequence[str],
     position: str,
     payload: Sequence[str],
-    bucket_size: int = 1 << 20,
+    bucket_size: int = 1 << 16,
 ) -> DataFrame:
     """The rows that have a predecessor within their key, with its `payload` as `previous`.
 

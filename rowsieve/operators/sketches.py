@@ -34,6 +34,7 @@ def heavy_values(
     # A frequent-items sketch that tracks m values errs by at most 3.5 / m of the rows.
     tracked = math.ceil(3.5 / tolerance)
     wanted = min(tracked, math.ceil(1 / min_share) + 1)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     sketches = [
         F.struct(
             F.lit(field).alias("field"),
@@ -49,7 +50,7 @@ def heavy_values(
         .groupBy("field")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted}) AS top"),
+            F.expr(f"approx_top_k_estimate({merged}, {wanted}) AS top"),
         )
         .select("field", "n_rows", F.inline("top").alias("value", "approx_rows"))
         .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("n_rows") * min_share))

@@ -44,8 +44,8 @@ def has_heavy_key(table: DataFrame, keys: Sequence[str]) -> Column:
     """
     fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
     counts = table.groupBy(F.expr(fingerprint)).count()
-    heaviest = counts.orderBy(F.desc("count")).take(min(_shuffle_partitions(table), _MAX_HEAVY_KEYS))
-    hashes = ", ".join(f"{value}L" for value, _ in heaviest)
+    n_heavy = min(_shuffle_partitions(table), _MAX_HEAVY_KEYS)
+    hashes = ", ".join(f"{value}L" for value, _ in counts.orderBy(F.desc("count")).take(n_heavy))
     return F.expr(f"{fingerprint} IN ({hashes})" if hashes else "false")
 
 

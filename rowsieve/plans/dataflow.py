@@ -83,7 +83,9 @@ def check_wiring(flow: Dataflow) -> None:
                 raise WiringError(f"sink {sink.name!r} lists topics but writes {sink.format} files")
 
 
-def apply_steps(flow: Dataflow, sources: Mapping[str, DataFrame], settings: RunSettings) -> Datasets:
+def apply_steps(
+    flow: Dataflow, sources: Mapping[str, DataFrame], settings: RunSettings
+) -> Datasets:
     """The sources and everything the steps derive from them, all stamped with one run time."""
     settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
     datasets = dict(sources)
@@ -141,7 +143,9 @@ def run_dataflow(
         def deliver(sink: Sink) -> list[Delivery]:
             try:
                 counts = write_sink(sink, datasets[sink.input], settings, delivery_name)
-                done = [Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)]
+                done = [
+                    Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)
+                ]
                 so_far.extend(done)
                 for delivery in done:
                     log.info("%s", delivery)

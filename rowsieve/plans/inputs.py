@@ -29,6 +29,7 @@ _JSON_OPTIONS = {
     "onMisfit": ("break", "flag"),
     "extraKeys": ("drop", "keep"),
     "origin": (False, True),
+    "cache": (True, False),
 }
 
 _NAMED_IN_ERROR = 5
@@ -64,7 +65,7 @@ def declared_schema(source: Source) -> StructType | None:
 def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Datasets]:
     """A source's datasets. JSON files stay parsed within the block, for all sinks to share."""
     if holds_json_arrays(source):
-        with parse_landing(Landing(spark, path), _binding_schema(source)) as parsed:
+        with parse_landing(Landing(spark, path), **_parse_arguments(source)) as parsed:
             yield _json_datasets(parsed, source)
     else:
         yield {source.name: read_table(spark, source, path)}
@@ -91,7 +92,7 @@ def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> It
 
     `keep` names further columns of that table to put on the records.
     """
-    with parse_bodies(files, _binding_schema(source)) as parsed:
+    with parse_bodies(files, **_parse_arguments(source)) as parsed:
         yield _json_datasets(parsed, source, keep)
 
 
@@ -105,9 +106,10 @@ def list_files(files: DataFrame, source: Source) -> Datasets:
     return {all_files: files, broken_files: broken}
 
 
-def _binding_schema(source: Source) -> StructType | None:
-    """The schema that a file must keep to in order not to be broken."""
-    return declared_schema(source) if _json_options(source)["onMisfit"] == "break" else None
+def _parse_arguments(source: Source) -> dict[str, Any]:
+    options = _json_options(source)
+    binding_schema = declared_schema(source) if options["onMisfit"] == "break" else None
+    return {"schema": binding_schema, "cache": options["cache"]}
 
 
 def _json_datasets(parsed: Parsed, source: Source, keep: Sequence[str] = ()) -> Datasets:
@@ -131,7 +133,7 @@ def _json_options(source: Source) -> dict[str, Any]:
             raise unknown_name("JSON source option", name, _JSON_OPTIONS)
         if value not in _JSON_OPTIONS[name]:
             raise WiringError(f"{name} must be one of {_JSON_OPTIONS[name]}, not {value!r}")
-    options = {name: source.options.get(name, choices[0]) for name, choices in _JSON_OPTIONS.items()}
+    options = {name: choices[0] for name, choices in _JSON_OPTIONS.items()} | dict(source.options)
     if options["onMisfit"] == "flag" and (source.schema is None or options["extraKeys"] == "keep"):
         raise WiringError("misfits can be flagged only against a complete declared schema")
     return options

@@ -41,7 +41,9 @@ class Step:
     @property
     def outputs(self) -> tuple[str, ...]:
         """The names of the datasets it yields, the one that carries on coming first."""
-        return (f"{self.name}_ok", f"{self.name}_ko") if self.type == VALIDATE_FIELDS else (self.name,)
+        if self.type == VALIDATE_FIELDS:
+            return f"{self.name}_ok", f"{self.name}_ko"
+        return (self.name,)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
-"""A Spark session for the command line and for tests. Library functions take the caller's own."""
+"""Spark sessions. Only the command line builds one; library functions take the caller's own."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("rowsieve").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a SQL setting for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

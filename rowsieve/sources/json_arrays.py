@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.frames import quote, with_evaluated
+from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_values
 
 READ = "read"
@@ -39,7 +39,7 @@ def audit_files(files: DataFrame, schema: T.StructType | None = None) -> DataFra
     schema = schema or T.StructType()
     document, elements = F.col("document"), F.col("_elements")
     sized = files.withColumn("_large", F.octet_length("body") > WHOLE_FILE_BYTES)
-    parsed = with_evaluated(sized, "document", json_values.parse_document(F.col("body")))
+    parsed = json_values.with_document(sized, "document", "body")
     parsed = with_evaluated(parsed.drop("body"), "_elements", raw_elements(schema))
     status = (
         F.when(~json_values.is_valid(document), F.expr("if(_large, 'too_large', 'not_json')"))
@@ -152,17 +152,25 @@ def _storable(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
+def read_objects(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the readable files: the `keep` columns, and the `record` as a map.
+
+    For questions about the keys themselves, which need no schema.
+    """
+    as_map = T.MapType(T.StringType(), T.VariantType())
+    return _explode(audited, elements_as(as_map)).select(*keep, F.col("_record").alias("record"))
+
+
 def key_occurrences(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level key of each record: `field`, its `stored_type` and `opens_record`.
 
     Exactly one row of each record has `opens_record`; an empty object gives one with a null field.
     """
-    as_map = T.MapType(T.StringType(), T.VariantType())
-    entries = _explode(audited, elements_as(as_map)).select(
-        *map(quote, keep), F.posexplode_outer("_record").alias("_place", "field", "_value")
+    entries = read_objects(audited, keep).select(
+        *keep, F.posexplode_outer("record").alias("_place", "field", "_value")
     )
     return entries.select(
-        *map(quote, keep),
+        *keep,
         "field",
         json_values.stored_type(F.col("_value")).alias("stored_type"),
         F.expr("coalesce(_place, 0) = 0 AS opens_record"),

@@ -26,21 +26,29 @@ class Parsed(NamedTuple):
 
 
 @contextmanager
-def parse_bodies(files: DataFrame, schema: StructType | None) -> Iterator[Parsed]:
-    """Parse a table of `file_name` and `body`, keeping the result for the length of the block."""
-    with cached(audit_files(files, schema)) as audited:
+def parse_bodies(
+    files: DataFrame, schema: StructType | None, cache: bool = True
+) -> Iterator[Parsed]:
+    """Parse a table of `file_name` and `body`, keeping the result for the length of the block.
+
+    Without `cache`, every action parses the files again and no executor disk is taken up.
+    """
+    with cached(audit_files(files, schema), cache) as audited:
         yield Parsed(audited, audited.drop("document"))
 
 
 @contextmanager
-def parse_landing(landing: Landing, schema: StructType | None) -> Iterator[Parsed]:
+def parse_landing(
+    landing: Landing, schema: StructType | None, cache: bool = True
+) -> Iterator[Parsed]:
     """Parse every source file of a folder: small ones whole, and large ones in pieces."""
     with ExitStack() as stack:
-        parts = [stack.enter_context(parse_bodies(landing.bodies(), schema))]
+        parts = [stack.enter_context(parse_bodies(landing.bodies(), schema, cache))]
         large = landing.sizes().where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
         if landing.n_bytes > json_arrays.WHOLE_FILE_BYTES and not large.isEmpty():
             pieces = split_arrays(large, json_arrays.WHOLE_FILE_BYTES // 4, landing.n_tasks)
-            parts.append(_reunite(stack.enter_context(cached(audit_files(pieces, schema)))))
+            parsed = stack.enter_context(parse_bodies(pieces, schema, cache))
+            parts.append(_reunite(parsed.arrays))
         files = union_all(part.files for part in parts)
         empty = landing.names().join(files, "file_name", "left_anti")
         yield Parsed(
@@ -65,7 +73,7 @@ def unread_files(landing: Landing) -> DataFrame:
 
 
 def _reunite(pieces: DataFrame) -> Parsed:
-    """Give every piece the status of its file's worst, so that a file is read whole or not at all."""
+    """Give every piece the status of its file's worst: a file is read whole or not at all."""
     of_file = Window.partitionBy("file_name")
     before = of_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     # An empty piece is a valid array by itself, but in the file it was a stray comma.

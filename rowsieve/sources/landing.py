@@ -74,11 +74,9 @@ class Landing:
 
     def names(self) -> DataFrame:
         """The `file_name` of every file. Spark lists empty files but leaves them out of scans."""
-        # The listing stays in the JVM: fetching it would take one call per file.
-        jvm = self.spark._jvm
         uris = self.spark._jsparkSession.createDataset(
-            getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(self._listing),
-            getattr(jvm, "org.apache.spark.sql.Encoders").STRING(),
+            storage.as_jvm_sequence(self.spark, self._listing),
+            getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
         )
         listed = DataFrame(uris.toDF(), self.spark).toDF("uri")
         return _named_children(listed, self.folder).select("file_name")

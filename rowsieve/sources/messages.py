@@ -21,7 +21,7 @@ def decode_values(
     """
     fields = StructType([*schema, *(lenient or [])])
     record, well_formed = F.col("_record"), F.col("well_formed")
-    parsed = with_evaluated(messages, "_document", json_values.parse_document(F.col(value)))
+    parsed = json_values.with_document(messages, "_document", value)
     parsed = with_evaluated(
         parsed, "_record", json_values.value_of(F.col("_document"), json_values.untyped(fields))
     )

@@ -28,7 +28,8 @@ MAX_PIECE_BYTES = 128 * 1024 * 1024
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 
 # For each assumption: the change in depth, and the depth and offset of the shallowest comma.
-_OUTLINE = "struct<change: bigint, comma_depth: bigint, comma_at: bigint>"
+_OUTLINE_KEYS = ("change", "comma_depth", "comma_at")
+_OUTLINE = f"struct<{', '.join(key + ': bigint' for key in _OUTLINE_KEYS)}>"
 _RANGE = "file_name string, uri string, size bigint, start bigint"
 
 
@@ -99,7 +100,7 @@ def outline(data: bytes, starts_escaped: bool) -> tuple[int, list[dict]]:
         outside = quotes % 2 == in_string
         depths = np.cumsum(steps * outside)
         commas = np.flatnonzero(outside & (marks == ord(",")))
-        found = {"change": int(depths[-1]) if len(depths) else 0, "comma_depth": None, "comma_at": None}
+        found = {"change": int(depths[-1]) if len(depths) else 0}
         if len(commas):
             shallowest = commas[np.argmin(depths[commas])]
             found |= {"comma_depth": int(depths[shallowest]), "comma_at": int(offsets[shallowest])}
@@ -107,8 +108,10 @@ def outline(data: bytes, starts_escaped: bool) -> tuple[int, list[dict]]:
     return int(quotes[-1]) if len(quotes) else 0, outlines
 
 
-def _outline_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
-    shape = pa.list_(pa.struct([(key, pa.int64()) for key in ("change", "comma_depth", "comma_at")]))
+def _outline_ranges(
+    batches: Iterator[pa.RecordBatch], range_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    shape = pa.list_(pa.struct([(key, pa.int64()) for key in _OUTLINE_KEYS]))
     for batch in batches:
         results = []
         for row in batch.to_pylist():

@@ -21,6 +21,11 @@ def _locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def as_jvm_sequence(spark: SparkSession, array):
+    """Wrap a JVM array so that it can be used there whole; Python would fetch it item by item."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
@@ -71,7 +76,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _locate(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(target)
+    )
+    listing = as_jvm_sequence(spark, paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -131,7 +140,7 @@ class Workspace:
         return join(self.root, *names)
 
     def save(self, table: DataFrame, name: str) -> DataFrame:
-        """Write `table` here and read it back, so that it is computed once and outlives executors."""
+        """Write `table` here and read it back: it is computed once and outlives executors."""
         table.write.parquet(self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 

@@ -41,7 +41,9 @@ class DailyTables:
             table = table.where(F.col(self.arrival) >= midnight(first_day))
         if last_day:
             table = table.where(F.col(self.arrival) < midnight(last_day + timedelta(days=1)))
-        dated = table.withColumns({"rule_version": F.lit(rule_version), "day": utc_day(self.arrival)})
+        dated = table.withColumns(
+            {"rule_version": F.lit(rule_version), "day": utc_day(self.arrival)}
+        )
         days = (first_day or date.min, last_day or date.max)
         in_parallel(
             self.spark,
@@ -62,7 +64,8 @@ class DailyTables:
         # A dynamic overwrite leaves alone the days it has no rows for; those must be emptied too.
         for day in sorted(stored - set(written.get["days"])):
             if first_day <= day <= last_day:
-                rows.drop("day").limit(0).write.parquet(storage.join(folder, f"day={day}"), "overwrite")
+                nothing = rows.drop("day").limit(0)
+                nothing.write.parquet(storage.join(folder, f"day={day}"), "overwrite")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The `accepted` or `discards` table. One that never had rows needs a `schema`."""

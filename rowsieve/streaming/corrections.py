@@ -47,16 +47,17 @@ class CorrectionMatcher:
         disorder: timedelta = timedelta(minutes=1),
     ):
         self.root, self.checks, self.patience, self.disorder = root, checks, patience, disorder
+        outcomes = storage.join(root, "outcomes")
         self.table = KeyedTable(
-            spark, storage.join(root, "outcomes"), _OUTCOMES, ["event_id"], ["preference"], 10
+            spark, outcomes, _OUTCOMES, ["event_id"], ["preference"], snapshot_every=10
         )
 
     def start(self, events: DataFrame, streaming: StreamSettings) -> StreamingQuery:
-        verdict = Verdict(events.schema, self.checks)
-        marks = events.select(
-            F.when(verdict.accepted, F.col("corrects_id")).otherwise(F.col("event_id")).alias("event_id"),
+        judged = events.withColumn("accepted", Verdict(events.schema, self.checks).accepted)
+        marks = judged.selectExpr(
+            "if(accepted, corrects_id, event_id) AS event_id",
             "received_at",
-            F.when(verdict.accepted, F.col("event_id")).alias("fix_event_id"),
+            "if(accepted, event_id, NULL) AS fix_event_id",
         ).where("event_id IS NOT NULL")
         return streaming.for_each_batch(marks, "corrections", self._match)
 

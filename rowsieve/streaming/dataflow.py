@@ -1,7 +1,7 @@
 """Run a spec's dataflow continuously: the batch job's steps and sinks, once per micro-batch.
 
-Each batch goes to its own `delivery=batch-<n>` subfolder of every sink. A batch replayed after a
-stop replaces that subfolder, so folders get each row exactly once and Kafka at least once.
+Each batch goes to its own `delivery=...` subfolder of every sink. A batch replayed after a stop
+replaces that subfolder, so folders get each row exactly once and Kafka at least once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
 from rowsieve.sources.json_files import unread_files
 from rowsieve.sources.landing import Landing, landing_folder, watch_landing
-from rowsieve.streaming.runner import StreamSettings
+from rowsieve.streaming.runner import StreamSettings, delivery_name
 
 
 def stream_dataflow(
@@ -33,13 +33,14 @@ def stream_dataflow(
     source = _prepare(spark, flow, settings)
     path = settings.source_path(source)
     if not holds_json_arrays(source):
-        return stream_rows(read_table(spark, source, path, as_stream=True), flow, settings, streaming)
+        rows = read_table(spark, source, path, as_stream=True)
+        return stream_rows(rows, flow, settings, streaming)
     folder = landing_folder(path)
 
     def route(files: DataFrame, batch_no: int) -> None:
-        session = files.sparkSession
+        session, name = files.sparkSession, delivery_name(files, batch_no)
         with open_files(files, source) as inputs:
-            run_dataflow(session, flow, settings, inputs, delivery_name=f"batch-{batch_no}")
+            run_dataflow(session, flow, settings, inputs, delivery_name=name)
         _list_unstreamed_files(session, flow, settings, folder)
 
     return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
@@ -52,9 +53,9 @@ def stream_rows(
     source = _prepare(stream.sparkSession, flow, settings)
 
     def route(batch: DataFrame, batch_no: int) -> None:
+        inputs, name = {source.name: batch}, delivery_name(batch, batch_no)
         with cached(batch, enabled=len(flow.sinks) > 1):
-            inputs = {source.name: batch}
-            run_dataflow(batch.sparkSession, flow, settings, inputs, delivery_name=f"batch-{batch_no}")
+            run_dataflow(batch.sparkSession, flow, settings, inputs, delivery_name=name)
 
     return streaming.for_each_batch(stream, flow.name, route)
 

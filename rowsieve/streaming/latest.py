@@ -29,7 +29,9 @@ class LatestRecords:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.schema = schema
         stored = T.StructType([*_ENVELOPE, *schema])
-        self.table = KeyedTable(spark, root, stored, ["msg_key"], ["msg_offset", "partition_no"], 10)
+        self.table = KeyedTable(
+            spark, root, stored, ["msg_key"], ["msg_offset", "partition_no"], snapshot_every=10
+        )
 
     def start(self, messages: DataFrame, streaming: StreamSettings) -> StreamingQuery:
         changes = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,16 @@ class StreamSettings:
         return self.writer(stream, name).format("parquet").start(folder)
 
 
+def delivery_name(batch: DataFrame, batch_no: int) -> str:
+    """A name for a micro-batch's output that is the same when the batch is replayed.
+
+    It includes the id kept in the checkpoint: a stream begun afresh counts from zero again, and
+    must not replace what its predecessor delivered.
+    """
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{batch_no}"
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -64,10 +75,8 @@ def time_slices(table: DataFrame, time: str, n_slices: int) -> Iterator[DataFram
     column = F.col(time)
     first, last = table.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, span = first or 0, (last or 0) - (first or 0) + 1
-    for index in range(n_slices):
-        start, end = (
-            F.timestamp_micros(F.lit(first + span * edge // n_slices)) for edge in (index, index + 1)
-        )
+    edges = [first + span * index // n_slices for index in range(n_slices + 1)]
+    for start, end in pairwise(F.timestamp_micros(F.lit(edge)) for edge in edges):
         yield table.where((column >= start) & (column < end))
 
 

@@ -80,9 +80,12 @@ OFFICES = [None, "", " ", "\u00a0", "null", "n/a", "abc123", " ABC123\n", "ABC12
 OFFICES += ["ABC123"] * 6 + ["DEF456", "GHI789", "JKL000", "ZZZ999"]
 
 _TICK = timedelta(microseconds=1)
-_ANCHORS = [utc(2024, 3, day) for day in (1, 14, 15, 16, 21, 22)] + [utc(2024, 4, d) for d in (1, 10)]
+_ANCHORS = [utc(2024, 3, day) for day in (1, 14, 15, 16, 21, 22)]
+_ANCHORS += [utc(2024, 4, 1), utc(2024, 4, 10)]
 _NUDGES = [timedelta(), _TICK, -_TICK, timedelta(minutes=15), timedelta(hours=1, seconds=0.5)]
-_DELAYS = [timedelta(days=days) + tick for days in (0, 1, 7) for tick in (timedelta(), _TICK, -_TICK)]
+_DELAYS = [
+    timedelta(days=days) + tick for days in (0, 1, 7) for tick in (timedelta(), _TICK, -_TICK)
+]
 
 
 def _instant(rng: random.Random):
@@ -178,7 +181,9 @@ def _discards(rng: random.Random) -> list[dict]:
             "discard_id": discard_id,
             "run_at": _instant(rng),
             **_person(rng),
-            "arraycoderrorbyfield": rng.choice([None, *[rng.choices(slots, k=rng.randrange(4))] * 5]),
+            "arraycoderrorbyfield": rng.choice(
+                [None, *[rng.choices(slots, k=rng.randrange(4))] * 5]
+            ),
         }
         for discard_id in range(200)
     ]
@@ -206,7 +211,8 @@ def _files(rng: random.Random) -> list[dict]:
                 "body": damaged[file_id] if is_damaged else _as_json(rng, records),
             }
         )
-    return rows
+    resent = [row | {"file_id": row["file_id"] + 1000, "file_name": "b.json"} for row in rows[::3]]
+    return rows + resent
 
 
 _OFFICES = [

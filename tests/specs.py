@@ -23,7 +23,11 @@ DISCARD_LINES = [
 
 def validate(name: str, source: str, *checks: tuple[str, str]) -> dict:
     validations = [{"field": field, "validations": [rule]} for field, rule in checks]
-    return {"name": name, "type": "validate_fields", "params": {"input": source, "validations": validations}}
+    return {
+        "name": name,
+        "type": "validate_fields",
+        "params": {"input": source, "validations": validations},
+    }
 
 
 def stamp(name: str, source: str) -> dict:
@@ -31,8 +35,16 @@ def stamp(name: str, source: str) -> dict:
     return {"name": name, "type": "add_fields", "params": {"input": source, "addFields": fields}}
 
 
-def folder_sink(source: str, path: Path | str, file_format: str = "JSON", mode: str = "OVERWRITE") -> dict:
-    return {"name": source, "input": source, "format": file_format, "paths": [str(path)], "saveMode": mode}
+def folder_sink(
+    source: str, path: Path | str, file_format: str = "JSON", mode: str = "OVERWRITE"
+) -> dict:
+    return {
+        "name": source,
+        "input": source,
+        "format": file_format,
+        "paths": [str(path)],
+        "saveMode": mode,
+    }
 
 
 def intake(root: Path) -> dict:

@@ -13,7 +13,9 @@ from rowsieve.jobs.discards import reject_review_sample
 from tests import awkward
 from tests.support import bag, physical_plan, records, table_rows, utc
 
-pytestmark = pytest.mark.parametrize("data_dir", ["sample", "awkward", "crowded", "empty"], indirect=True)
+pytestmark = pytest.mark.parametrize(
+    "data_dir", ["sample", "awkward", "crowded", "empty"], indirect=True
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +64,9 @@ def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir
             delay = (row["received_at"] - row["event_ts"]) // timedelta(seconds=1)
             delays[row["received_at"].date()].append(delay)
     found = records(estimates.approx_delay_quantiles(spark, data_dir))
-    assert {row["day"]: row["n_rows"] for row in found} == {day: len(d) for day, d in delays.items()}
+    assert {row["day"]: row["n_rows"] for row in found} == {
+        day: len(d) for day, d in delays.items()
+    }
     for row in found:
         ordered = sorted(delays[row["day"]])
         for name, share in estimates.DELAY_QUANTILES.items():
@@ -73,7 +77,9 @@ def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir
 
 def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, data_dir):
     accepted = list(filter(is_accepted, table_rows(data_dir, "person_events")))
-    exact = Counter((f, row[f]) for row in accepted for f in ("name", "office") if row[f] is not None)
+    exact = Counter(
+        (f, row[f]) for row in accepted for f in ("name", "office") if row[f] is not None
+    )
     found = {(f, value): n for f, value, n in estimates.approx_hot_keys(spark, data_dir).collect()}
     assert {key for key, n in exact.items() if n >= 0.01 * len(accepted)} <= found.keys()
     for key, n in found.items():

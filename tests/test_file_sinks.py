@@ -14,7 +14,16 @@ from tests.support import bag, lines_in, table_rows, utc
 def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     table = spark.createDataFrame(
         [
-            (1, "", 0.1, False, date(2024, 2, 29), utc(2024, 3, 1, 0, 0, 0, 1000), ("", None), [None, "a"]),
+            (
+                1,
+                "",
+                0.1,
+                False,
+                date(2024, 2, 29),
+                utc(2024, 3, 1, 0, 0, 0, 1000),
+                ("", None),
+                [None, "a"],
+            ),
             (2, *[None] * 7),
             (3, " ", -1e300, True, date(1, 1, 1), utc(1969, 12, 31), (None, None), []),
         ],
@@ -30,14 +39,18 @@ def test_csv_keeps_any_text_apart_from_null(spark, tmp_path):
     special = '"\\,\r\n #N\x00'
     texts = [*awkward.NAMES, *("".join(p) for n in range(5) for p in product(special, repeat=n))]
     rows = [(text, number, (text,), text) for number, text in enumerate(texts)]
-    table = spark.createDataFrame(rows, "first string, id int, nested struct<t: string>, last string")
+    table = spark.createDataFrame(
+        rows, "first string, id int, nested struct<t: string>, last string"
+    )
     folder = str(tmp_path)
     write_files(table, [folder], "csv", "overwrite")
     assert bag(read_files(spark, folder, "csv", table.schema)) == bag(rows)
 
 
 def test_csv_has_no_header_and_standard_quoting(spark, tmp_path):
-    table = spark.createDataFrame([(None, "", " a", 'b"', [1])], "a string, b string, c string, d string, e array<int>")
+    table = spark.createDataFrame(
+        [(None, "", " a", 'b"', [1])], "a string, b string, c string, d string, e array<int>"
+    )
     write_files(table, [str(tmp_path)], "csv", "overwrite")
     assert lines_in(tmp_path) == [',"", a,"b""",[1]']
 

@@ -40,6 +40,8 @@ STATEMENTS = {
     landing.scan_inferred_schema: landing_sql.INFERRED_FIELDS,
     landing.scan_declared_schema: landing_sql.RECORDS_WITH_MISFITS,
     landing.schema_drift_by_day: landing_sql.KEY_TYPES_BY_DAY,
+    landing.resent_files: landing_sql.REPEATED_FILES,
+    landing.misnamed_keys: landing_sql.FIELDS_LACKING_PER_KEY,
     validation.validate_fields_split: validation_sql.EVENTS_WITH_BRANCH,
     validation.validation_errors_long: validation_sql.FAILED_PROFILE_CHECKS,
     validation.validate_nested_fields: validation_sql.INCOMPLETE_ADDRESSES,
@@ -61,6 +63,7 @@ STATEMENTS = {
     quality.reject_reasons_daily: quality_sql.FAILURES_PER_DAY_AND_CHECK,
     quality.failure_patterns: quality_sql.PATTERNS_OF_FAILURE,
     quality.office_quality_rollup: quality_sql.REJECT_RATES_BY_OFFICE,
+    quality.unknown_office_codes: quality_sql.UNREGISTERED_CODES,
     quality.field_completeness_profile: quality_sql.FIELD_COMPLETENESS,
     quality.rule_change_impact: quality_sql.CHANGED_VERDICTS,
     quality.reject_rate_spikes: quality_sql.HOURLY_SPIKES,

@@ -60,7 +60,9 @@ def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(
     landed = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(landed) == len(deliveries)
     assert all(folder in path.parents for path in landed)
-    assert bag(Landing(spark, str(folder)).bodies().select(delivery_id("file_name"), "body")) == bag(
+    assert bag(
+        Landing(spark, str(folder)).bodies().select(delivery_id("file_name"), "body")
+    ) == bag(
         (row["file_id"], row["body"])
         for row in deliveries
         if plain_json.is_source(row["file_name"]) and row["body"]
@@ -95,7 +97,9 @@ def test_large_files_are_read_in_pieces_with_the_same_result(
     monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", whole_file_bytes)
     folder = write(tmp_path, {name: body.encode() for name, body in LARGE_FILES.items()})
     expected = {name: plain_json.status(body) for name, body in LARGE_FILES.items()}
-    readable = {name: json.loads(LARGE_FILES[name]) for name in expected if expected[name] == "read"}
+    readable = {
+        name: json.loads(LARGE_FILES[name]) for name in expected if expected[name] == "read"
+    }
 
     with parse_landing(Landing(spark, folder), PERSON) as parsed:
         assert parsed.arrays.where("file_name = 'compact.json'").count() >= len(RECORDS) // 2

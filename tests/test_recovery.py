@@ -29,7 +29,7 @@ def recovered(spark, bodies):
 
 
 def test_a_cut_at_any_point_keeps_the_objects_closed_before_it(spark):
-    ends = [(WHOLE.index(" ,\n".join(ELEMENTS[:n])) + len(" ,\n".join(ELEMENTS[:n]))) for n in range(1, 9)]
+    ends = [len(" [\n" + " ,\n".join(ELEMENTS[: n + 1])) for n in range(len(ELEMENTS))]
     objects = [(end, json.loads(text)) for end, text in zip(ends, ELEMENTS) if text[0] == "{"]
     assert recovered(spark, [WHOLE[:cut] for cut in range(len(WHOLE))]) == bag(
         (cut, "truncated", position, *plain_json.person(record))
@@ -39,11 +39,11 @@ def test_a_cut_at_any_point_keeps_the_objects_closed_before_it(spark):
     )
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["", "{", "[{}]", "[{}] x", "[{} {}", "[{},,", "[{},]", '[{"a" 1', "[{},{]", "[{},NaN", "[{},01",
-     '[{},"\n', '[{},"\\x', "[{},tx", "[{},1.e", "[{} t", "[,"],
-)
+NOT_CUT = ["", "{", "[{}]", "[{}] x", "[{} {}", "[{},,", "[{},]", '[{"a" 1', "[{},{]", "[{},NaN"]
+NOT_CUT += ["[{},01", '[{},"\n', '[{},"\\x', "[{},tx", "[{},1.e", "[{} t", "[,"]
+
+
+@pytest.mark.parametrize("text", NOT_CUT)
 def test_damage_other_than_a_cut_is_not_taken_for_one(text):
     assert close_cut_array(text) is None
 

@@ -14,6 +14,7 @@ from rowsieve.operators.gate import gate_batches
 from rowsieve.operators.reconcile import reconcile
 from rowsieve.operators.sequence import nearest_match, with_predecessor
 from rowsieve.operators.uniqueness import key_conflicts
+from rowsieve.session import session_setting
 from rowsieve.storage import Workspace
 from tests.support import bag, physical_plan, utc
 
@@ -27,12 +28,11 @@ def either_join(request, monkeypatch):
 @pytest.fixture
 def shuffles_only(spark):
     """Let plans keep the shuffles that they would have on large data."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        yield
 
 
 def largest_share(table):
@@ -43,9 +43,12 @@ def largest_share(table):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_join, how):
     facts = spark.createDataFrame(
-        [(key, id // 2) for id, key in enumerate(["hot"] * 40 + [*"abcdefgh", None] * 2)], "key string, id int"
+        [(key, id // 2) for id, key in enumerate(["hot"] * 40 + [*"abcdefgh", None] * 2)],
+        "key string, id int",
+    )
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("a", None), *zip("cdefgz", range(6))], "key string, value int"
     )
-    lookup = spark.createDataFrame([("hot", 1), ("a", None), *zip("cdefgz", range(6))], "key string, value int")
     assert bag(skew.lookup_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
 
@@ -53,7 +56,9 @@ def test_a_whole_lookup_is_broadcast_only_if_it_measures_small(spark, shuffles_o
     facts = spark.range(10).selectExpr("id AS key", "id")
 
     def plan(text_length):
-        lookup = spark.range(1000).selectExpr("id AS key", f"array(repeat('x', {text_length})) AS text")
+        lookup = spark.range(1000).selectExpr(
+            "id AS key", f"array(repeat('x', {text_length})) AS text"
+        )
         return physical_plan(skew.lookup_join(facts, lookup, ["key"]))
 
     assert "SortMergeJoin" not in plan(10)
@@ -64,7 +69,13 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, shuffles_only):
     rows = spark.range(4000).selectExpr("'hot' AS key", "id", "timestamp_seconds(9) AS at")
     lookup = spark.sql("SELECT 'hot' AS key, timestamp_seconds(1) AS since")
     matched = nearest_match(
-        rows, lookup, key="key", probe_time="at", candidate_time="since", payload=["since"], spread_by="id"
+        rows,
+        lookup,
+        key="key",
+        probe_time="at",
+        candidate_time="since",
+        payload=["since"],
+        spread_by="id",
     )
     assert largest_share(skew.split_join(rows, lookup, ["key"]).where("since IS NOT NULL")) < 0.5
     assert largest_share(key_conflicts(rows, "key", "id")) < 0.5
@@ -78,7 +89,9 @@ def test_nearest_match_equals_brute_force(spark, forward, bucket_micros):
 
     def rows(n):
         times = [None, *(utc(1970, 1, 1) + timedelta(microseconds=m) for m in range(-30, 30))]
-        return [(rng.choice(["hot"] * 4 + [*"abcdefg", None]), rng.choice(times), id) for id in range(n)]
+        return [
+            (rng.choice(["hot"] * 4 + [*"abcdefg", None]), rng.choice(times), id) for id in range(n)
+        ]
 
     probes, candidates = rows(200), rows(70)
 
@@ -109,14 +122,20 @@ def test_nearest_match_equals_brute_force(spark, forward, bucket_micros):
 def test_predecessors_are_found_across_buckets(spark, bucket_size):
     rng = random.Random(2)
     rows = [(rng.choice(["hot", "hot", "a", None]), at) for at in rng.sample(range(-60, 60), 80)]
-    linked = with_predecessor(spark.createDataFrame(rows, "key string, at long"), ["key"], "at", ["at"], bucket_size)
-    earlier = {(key, at): [other for k, other in rows if k == key and other < at] for key, at in rows}
+    linked = with_predecessor(
+        spark.createDataFrame(rows, "key string, at long"), ["key"], "at", ["at"], bucket_size
+    )
+    earlier = {
+        (key, at): [other for k, other in rows if k == key and other < at] for key, at in rows
+    }
     assert bag(linked) == bag((*row, (max(found),)) for row, found in earlier.items() if found)
 
 
 def test_roots_of_long_chains_and_wide_stars(spark, either_join):
     links = [(n, n - 1) for n in range(1, 41)] + [(n, 20) for n in range(100, 150)] + [(-5, -9)]
-    found = find_roots(spark.createDataFrame(links, "id long, up long"), "id", "up", Workspace(spark, "t"))
+    found = find_roots(
+        spark.createDataFrame(links, "id long, up long"), "id", "up", Workspace(spark, "t")
+    )
     assert bag(found.select("id", "root", "depth")) == bag(
         [*((n, 0, n) for n in range(1, 41)), *((n, 0, 21) for n in range(100, 150)), (-5, -9, 1)]
     )

@@ -9,7 +9,12 @@ from rowsieve import RowsieveError, storage
 
 @pytest.mark.parametrize(
     ("path", "resolved"),
-    [("./a", "hdfs://nn/base/./a"), ("/a", "/a"), ("s3a://b/a", "s3a://b/a"), ("file:/a", "file:/a")],
+    [
+        ("./a", "hdfs://nn/base/./a"),
+        ("/a", "/a"),
+        ("s3a://b/a", "s3a://b/a"),
+        ("file:/a", "file:/a"),
+    ],
 )
 def test_only_relative_paths_go_under_the_root(path, resolved):
     assert storage.resolve(path, "hdfs://nn/base/") == resolved

@@ -60,10 +60,14 @@ def test_a_backfill_empties_days_left_without_rows_and_touches_no_other(spark, t
 
 
 SCHEMA = "key string, version int, value string"
-LOADS = [[("a", 1, "old"), ("b", 5, "kept"), (None, 1, "x")], [("a", 2, None), ("b", 4, "late")], []]
+LOADS = [
+    [("a", 1, "old"), ("b", 5, "kept"), (None, 1, "x")], [("a", 2, None), ("b", 4, "late")], []
+]
 
 
-@pytest.mark.parametrize(("order", "snapshot_every"), [((0, 1, 2), 1), ((1, 2, 0), 2), ((2, 1, 0), 9)])
+@pytest.mark.parametrize(
+    ("order", "snapshot_every"), [((0, 1, 2), 1), ((1, 2, 0), 2), ((2, 1, 0), 9)]
+)
 def test_merges_may_repeat_and_come_in_any_order(spark, tmp_path, order, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], snapshot_every)
     assert table.read().count() == 0

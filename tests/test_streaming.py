@@ -40,7 +40,9 @@ def forget_commit(folder, batch_no):
 
 def test_landed_files_are_taken_once_even_if_a_batch_is_replayed(spark, tmp_path):
     spec = specs.intake(tmp_path)
-    specs.source(spec).update(schema="age INT, name STRING, office STRING", options={"onBroken": "skip"})
+    specs.source(spec).update(
+        schema="age INT, name STRING, office STRING", options={"onBroken": "skip"}
+    )
     specs.sinks(spec).append(specs.folder_sink("people_broken", tmp_path / "broken", "CSV"))
     broker = FolderBroker(str(tmp_path / "topics"))
     settings = RunSettings(input_root=str(tmp_path), broker=broker)
@@ -60,15 +62,16 @@ def test_landed_files_are_taken_once_even_if_a_batch_is_replayed(spark, tmp_path
     assert lines_in(tmp_path / "broken") == ["cut.json,not_json", "zero.json,not_json"]
 
 
-def test_a_table_folder_can_be_streamed_too(spark, tmp_path):
+def test_a_stream_begun_afresh_adds_to_what_the_last_one_wrote(spark, tmp_path):
     spec = specs.intake(tmp_path)
     specs.source(spec).update(path="lines", format="JSONL")
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a.jsonl").write_text("\n".join(map(json.dumps, specs.PEOPLE)))
     settings = RunSettings(input_root=str(tmp_path), broker=FolderBroker(str(tmp_path / "topics")))
-    streaming = StreamSettings(str(tmp_path / "checkpoints"))
-    await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
-    assert lines_in(tmp_path / "discards") == specs.DISCARD_LINES
+    for checkpoint in ("first", "first", "second"):
+        streaming = StreamSettings(str(tmp_path / checkpoint))
+        await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
+    assert lines_in(tmp_path / "discards") == sorted(specs.DISCARD_LINES * 2)
 
 
 def test_records_are_known_again_after_a_restart_up_to_the_last_timely_instant(spark, tmp_path):
@@ -80,12 +83,19 @@ def test_records_are_known_again_after_a_restart_up_to_the_last_timely_instant(s
         def note(rows, batch_no):
             batches[batch_no] = [row["name"] for row in records(rows)]
 
-        return streaming.for_each_batch(first_sightings(timely, ["at", "name"]), "t", note, "update")
+        return streaming.for_each_batch(
+            first_sightings(timely, ["at", "name"]), "t", note, "update"
+        )
 
     week = START + 7 * DAY
     feed = Feed(spark, tmp_path, "name string, at timestamp, arrived timestamp", start)
     feed.add(*[("old", START, START)] * 3, (None, week, week), ("postdated", week + 90 * DAY, week))
-    feed.add(("old", START, week), (None, week, week), ("edge", START, week), ("late", START - TICK, week))
+    feed.add(
+        ("old", START, week),
+        (None, week, week),
+        ("edge", START, week),
+        ("late", START - TICK, week),
+    )
     assert bag(name for names in batches.values() for name in names) == bag(["old", None, "edge"])
 
 
@@ -100,8 +110,12 @@ def test_a_fix_is_matched_across_increments_at_both_ends_of_its_day(spark, tmp_p
     def fix(id, corrects, after):
         return id, corrects, 30, START + after
 
-    feed.add(fix(11, 1, 0 * DAY), fix(12, 2, -TICK), reject(2), reject(3), reject(4), fix(15, 5, 0 * DAY))
-    feed.add(reject(1), reject(2), reject(5), fix(14, 5, 0 * DAY), fix(16, None, DAY), fix(17, 2, DAY))
+    feed.add(
+        fix(11, 1, 0 * DAY), fix(12, 2, -TICK), reject(2), reject(3), reject(4), fix(15, 5, 0 * DAY)
+    )
+    feed.add(
+        reject(1), reject(2), reject(5), fix(14, 5, 0 * DAY), fix(16, None, DAY), fix(17, 2, DAY)
+    )
     forget_commit(tmp_path, 1)
     feed.add(fix(13, 3, DAY), fix(10, 2, DAY), fix(18, 4, DAY + TICK), fix(9, 1, DAY))
     feed.add()
@@ -115,7 +129,9 @@ def test_a_deleted_key_stays_deleted_when_older_messages_come_late(spark, tmp_pa
     schema = "msg_key string, msg_offset long, partition_no int, msg_value string"
     feed = Feed(spark, tmp_path, schema, latest.start)
     feed.add(("gone", 5, 0, None), ("back", 1, 0, None), ("kept", 1, 0, '{"age":1}'))
-    feed.add(("gone", 4, 9, '{"age":2}'), ("back", 1, 1, "{}"), ("kept", 2, 0, "{"), (None, 9, 0, "{}"))
+    feed.add(
+        ("gone", 4, 9, '{"age":2}'), ("back", 1, 1, "{}"), ("kept", 2, 0, "{"), (None, 9, 0, "{}")
+    )
     assert bag(latest.read().select("msg_key", "age")) == bag([("back", None), ("kept", 1)])
 
 

@@ -36,7 +36,9 @@ def test_ages_beat_the_mean_of_the_hiring_year(spark, sample_data):
     for row in training:
         for year in {None, row["hired_on"] and row["hired_on"].year}:
             ages[year].append(row["age"])
-    baseline = [mean(ages[row["hired_on"] and row["hired_on"].year] or ages[None]) for row in held_out]
+    baseline = [
+        mean(ages[row["hired_on"] and row["hired_on"].year] or ages[None]) for row in held_out
+    ]
     estimated = predictions(age_estimate_model(spark, sample_data))
     assert len(held_out) >= 200
     assert mean(abs(estimated[row["profile_id"]] - row["age"]) for row in held_out) < mean(
@@ -90,11 +92,15 @@ def test_neither_held_out_labels_nor_row_order_reach_the_model(spark, awkward_da
     assert bag(job(spark, awkward.write_tables(tmp_path, tables))) == bag(job(spark, awkward_data))
 
 
-@pytest.mark.parametrize(("job", "learnt"), [(age_estimate_model, 40), (office_suggestion_model, "A")])
+@pytest.mark.parametrize(
+    ("job", "learnt"), [(age_estimate_model, 40), (office_suggestion_model, "A")]
+)
 def test_one_training_row_is_enough_and_none_gives_null(spark, tmp_path, job, learnt):
     for labelled_id, expected in ((1, learnt), (5, None)):
         profiles = [{"profile_id": 2}, {"profile_id": labelled_id, "age": 40, "office": "A"}]
         folder = tmp_path / str(labelled_id)
         folder.mkdir()
-        data_dir = awkward.write_tables(folder, {"person_profiles": profiles, "offices": [{"office": "A"}]})
+        data_dir = awkward.write_tables(
+            folder, {"person_profiles": profiles, "offices": [{"office": "A"}]}
+        )
         assert predictions(job(spark, data_dir))[2] == expected

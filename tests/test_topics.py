@@ -93,7 +93,9 @@ def kafka(spark, tmp_path, monkeypatch):
 def test_a_sink_hands_its_messages_and_options_to_the_connector(kafka, tmp_path):
     session, noted = kafka
     spec = specs.intake(tmp_path)
-    specs.sinks(spec)[0].update(bootstrapServers="broker.test:9092", options={"kafka.linger.ms": "5"})
+    specs.sinks(spec)[0].update(
+        bootstrapServers="broker.test:9092", options={"kafka.linger.ms": "5"}
+    )
     run_spec(session, spec, RunSettings(input_root=str(tmp_path), run_time=utc(2024, 5, 1)))
 
     assert [message for task in noted() for message in task["messages"]] == [

@@ -77,7 +77,11 @@ def test_checks_expand_in_order_with_repeats(table):
     )
     errors = list_errors(validate_fields(table.where("id = 6"), checks).rejected, "id")
     assert bag(errors) == bag(
-        [(6, 0, "age", "notNull", NULL), (6, 1, "age", "notEmpty", EMPTY), (6, 2, "age", "notNull", NULL)]
+        [
+            (6, 0, "age", "notNull", NULL),
+            (6, 1, "age", "notEmpty", EMPTY),
+            (6, 2, "age", "notNull", NULL),
+        ]
     )
 
 
@@ -156,7 +160,9 @@ def test_many_checks_do_not_overflow_the_analyzer(table):
     assert table.where(Verdict(table.schema, CHECKS * 300).accepted).count() == 3
 
 
-_ROWS = st.tuples(st.integers(0, 3), st.none() | st.integers(-1, 1), st.none() | st.text(" a", max_size=1))
+_ROWS = st.tuples(
+    st.integers(0, 3), st.none() | st.integers(-1, 1), st.none() | st.text(" a", max_size=1)
+)
 _CHECKS = st.tuples(st.sampled_from(["age", "office"]), st.sampled_from(list(BUILT_IN_RULES)))
 
 
