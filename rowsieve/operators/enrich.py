@@ -30,13 +30,14 @@ def add_fields(
     is read per action, so two sinks of one dataset would disagree about when it was processed.
     """
     run_time = run_time or datetime.now(UTC)
+    # Spark matches column names in any case, so of two such names the later one counts.
     columns = {}
     for field in fields:
         if field["function"] in functions:
-            columns[field["name"]] = functions[field["function"]](run_time)
+            columns[field["name"].lower()] = field["name"], functions[field["function"]](run_time)
         elif not skip_unknown:
             raise unknown_name("function", field["function"], functions)
-    return table.withColumns(columns) if columns else table
+    return table.withColumns(dict(columns.values())) if columns else table
 
 
 def stamp(table: DataFrame, run_time: datetime | None = None) -> DataFrame:

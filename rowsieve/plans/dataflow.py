@@ -16,14 +16,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve import storage
-from rowsieve.errors import SinkError, WiringError
+from rowsieve.errors import DestinationExistsError, SinkError, WiringError
 from rowsieve.frames import in_parallel
 from rowsieve.functions.fields import find_field, unknown_name
 from rowsieve.operators.enrich import add_fields
 from rowsieve.operators.validate import expand_checks, validate_fields
 from rowsieve.plans.inputs import Datasets, dataset_names, open_source
 from rowsieve.plans.settings import RunSettings
-from rowsieve.plans.spec import ADD_FIELDS, VALIDATE_FIELDS, Dataflow, Sink, Step, parse_spec
+from rowsieve.plans.spec import (
+    ADD_FIELDS,
+    VALIDATE_FIELDS,
+    Dataflow,
+    Sink,
+    Source,
+    Step,
+    parse_spec,
+)
 from rowsieve.sinks.files import file_format_of, refuse_existing, save_mode_of, write_files
 from rowsieve.sinks.topics import publish
 from rowsieve.sources.landing import landing_folder
@@ -130,13 +138,14 @@ def run_dataflow(
     whatever its save mode. Streams use that to make replayed batches harmless.
     """
     with open_dataflow(spark, flow, settings, inputs) as datasets:
-        read_paths = [
-            landing_folder(settings.source_path(source))
-            for source in flow.sources
-            if source.name not in (inputs or {})
-        ]
         for sink in flow.sinks:
-            _check_sink(spark, sink, datasets[sink.input], settings, read_paths, delivery_name)
+            for name in filter(None, [sink.key, *sink.partition_by]):
+                find_field(datasets[sink.input].schema, name)
+            if sink.publishes:
+                settings.broker_for(sink)
+        if delivery_name is None:
+            read = [source for source in flow.sources if source.name not in (inputs or {})]
+            _check_folders(spark, read, flow.sinks, settings)
 
         so_far: list[Delivery] = []
 
@@ -159,27 +168,25 @@ def run_dataflow(
         return [delivery for done in per_sink for delivery in done]
 
 
-def _check_sink(
-    spark: SparkSession,
-    sink: Sink,
-    table: DataFrame,
-    settings: RunSettings,
-    read_paths: Iterable[str],
-    delivery_name: str | None,
+def _check_folders(
+    spark: SparkSession, sources: Iterable[Source], sinks: Iterable[Sink], settings: RunSettings
 ) -> None:
-    for name in filter(None, [sink.key, *sink.partition_by]):
-        find_field(table.schema, name)
-    if sink.publishes:
-        settings.broker_for(sink)
-        return
-    paths, mode = settings.sink_paths(sink), save_mode_of(sink.save_mode)
-    if mode == "error" and delivery_name is None:
-        refuse_existing(spark, paths)
-    if mode == "overwrite":
-        sources = [storage.qualify(spark, path) for path in read_paths]
-        for target in (storage.qualify(spark, path) for path in paths):
-            if any(storage.contains(target, s) or storage.contains(s, target) for s in sources):
+    """Refuse a write that would destroy the run's input, or that its save mode will not allow."""
+    read = [storage.qualify(spark, landing_folder(settings.source_path(s))) for s in sources]
+    written: list[str] = []
+    for sink in sinks:
+        if sink.publishes:
+            continue
+        mode = save_mode_of(sink.save_mode)
+        for path in settings.sink_paths(sink):
+            target = storage.qualify(spark, path)
+            if mode == "overwrite" and any(storage.overlap(target, folder) for folder in read):
                 raise WiringError(f"sink {sink.name!r} would overwrite its own input at {target}")
+            if mode == "error":
+                refuse_existing(spark, [target])
+                if any(storage.contains(target, folder) for folder in written):
+                    raise DestinationExistsError(f"{target} is written by an earlier sink")
+            written.append(target)
 
 
 def write_sink(

@@ -65,7 +65,10 @@ def declared_schema(source: Source) -> StructType | None:
 def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Datasets]:
     """A source's datasets. JSON files stay parsed within the block, for all sinks to share."""
     if holds_json_arrays(source):
-        with parse_landing(Landing(spark, path), **_parse_arguments(source)) as parsed:
+        options = _json_options(source)
+        with parse_landing(
+            Landing(spark, path), _binding_schema(source), options["cache"], options["origin"]
+        ) as parsed:
             yield _json_datasets(parsed, source)
     else:
         yield {source.name: read_table(spark, source, path)}
@@ -92,7 +95,7 @@ def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> It
 
     `keep` names further columns of that table to put on the records.
     """
-    with parse_bodies(files, **_parse_arguments(source)) as parsed:
+    with parse_bodies(files, _binding_schema(source), _json_options(source)["cache"]) as parsed:
         yield _json_datasets(parsed, source, keep)
 
 
@@ -106,10 +109,9 @@ def list_files(files: DataFrame, source: Source) -> Datasets:
     return {all_files: files, broken_files: broken}
 
 
-def _parse_arguments(source: Source) -> dict[str, Any]:
-    options = _json_options(source)
-    binding_schema = declared_schema(source) if options["onMisfit"] == "break" else None
-    return {"schema": binding_schema, "cache": options["cache"]}
+def _binding_schema(source: Source) -> StructType | None:
+    """The schema that a file must keep to in order not to be broken."""
+    return declared_schema(source) if _json_options(source)["onMisfit"] == "break" else None
 
 
 def _json_datasets(parsed: Parsed, source: Source, keep: Sequence[str] = ()) -> Datasets:

@@ -39,18 +39,30 @@ def parse_bodies(
 
 @contextmanager
 def parse_landing(
-    landing: Landing, schema: StructType | None, cache: bool = True
+    landing: Landing, schema: StructType | None, cache: bool = True, positions: bool = True
 ) -> Iterator[Parsed]:
-    """Parse every source file of a folder: small ones whole, and large ones in pieces."""
+    """Parse every source file of a folder: small ones whole, and large ones in pieces.
+
+    Without `positions`, the records of a large file are numbered per piece, which saves a join.
+    """
+    names, by_range = landing.names(), []
+    if landing.n_bytes > json_arrays.WHOLE_FILE_BYTES:
+        large = landing.sizes().where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
+        by_range += [] if large.isEmpty() else [large]
+    # Spark's reader refuses hidden files, so they take the way of the large ones.
+    if (hidden := landing.hidden()) is not None:
+        names = names.union(hidden.select("file_name"))
+        by_range.append(hidden.where("size > 0"))
+
     with ExitStack() as stack:
         parts = [stack.enter_context(parse_bodies(landing.bodies(), schema, cache))]
-        large = landing.sizes().where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
-        if landing.n_bytes > json_arrays.WHOLE_FILE_BYTES and not large.isEmpty():
-            pieces = split_arrays(large, json_arrays.WHOLE_FILE_BYTES // 4, landing.n_tasks)
+        if by_range:
+            range_bytes = json_arrays.WHOLE_FILE_BYTES // 4
+            pieces = split_arrays(union_all(by_range), range_bytes, landing.n_tasks)
             parsed = stack.enter_context(parse_bodies(pieces, schema, cache))
-            parts.append(_reunite(parsed.arrays))
+            parts.append(_reunite(parsed.arrays, positions))
         files = union_all(part.files for part in parts)
-        empty = landing.names().join(files, "file_name", "left_anti")
+        empty = names.join(files, "file_name", "left_anti")
         yield Parsed(
             union_all(part.arrays for part in parts),
             union_all([files, empty.withColumn("status", F.lit("not_json"))]),
@@ -72,30 +84,25 @@ def unread_files(landing: Landing) -> DataFrame:
     )
 
 
-def _reunite(pieces: DataFrame) -> Parsed:
-    """Give every piece the status of its file's worst: a file is read whole or not at all."""
-    of_file = Window.partitionBy("file_name")
-    before = of_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # An empty piece is a valid array by itself, but in the file it was a stray comma.
-    own_status = (
-        F.when(F.col("skipped"), "too_large")
-        .when((F.col("n_records") == 0) & (F.count("*").over(of_file) > 1), "not_json")
-        .otherwise(F.col("status"))
-    )
+def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
+    """Judge each file by its worst piece, so that it is read whole or not at all."""
+    summaries = pieces.drop("document")
     ranks = F.lit(list(STATUSES))
-    verdicts = (
-        pieces.drop("document")
-        .withColumn("rank", F.array_position(ranks, own_status).cast("int"))
-        .select(
-            "file_name",
-            "start",
-            "n_records",
-            F.element_at(ranks, F.min("rank").over(of_file)).alias("status"),
-            F.sum("n_records").over(before).alias("n_before"),
-        )
-    )
-    files = verdicts.groupBy("file_name", "status").agg(
-        F.when(F.col("status") == READ, F.sum("n_records")).alias("n_records")
+    worst = F.element_at(ranks, F.min(F.array_position(ranks, F.col("status"))).cast("int"))
+    # An empty piece is a valid array by itself, but in the file it was a stray comma.
+    stray_comma = (F.min("n_records") == 0) & (F.count("*") > 1)
+    status = F.when(F.bool_or("skipped"), "too_large").when(
+        stray_comma, "not_json"
+    ).otherwise(worst)
+    files = summaries.groupBy("file_name").agg(
+        status.alias("status"), F.when(status == READ, F.sum("n_records")).alias("n_records")
     )
-    documents = pieces.select("file_name", "start", "document")
-    return Parsed(lookup_join(documents, verdicts, ["file_name", "start"]).drop("start"), files)
+
+    broken = files.where(F.col("status") != READ).select("file_name")
+    arrays = lookup_join(pieces, broken, ["file_name"], "left_anti")
+    if positions:
+        earlier = Window.partitionBy("file_name").orderBy("start")
+        n_before = F.sum("n_records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        offsets = summaries.select("file_name", "start", n_before.alias("n_before"))
+        arrays = lookup_join(arrays, offsets, ["file_name", "start"])
+    return Parsed(arrays.drop("start", "skipped"), files)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsieve import storage
 from rowsieve.errors import WiringError
+from rowsieve.frames import report_frame
 from rowsieve.sources import json_arrays
 
 _SUFFIX = ".json"
@@ -21,6 +22,7 @@ _LISTING_OPTIONS = {
     # Stops Spark from taking subfolders for partitions. Their files are pruned unopened.
     "recursiveFileLookup": "true",
 }
+_HIDDEN_SOURCE_FILES = "{[._]*,}" + _SUFFIX
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -72,8 +74,19 @@ class Landing:
         """`file_name`, `uri` and `size` of the files that are not empty. None is opened."""
         return _children(self._scan, self.folder).drop("content")
 
+    def hidden(self) -> DataFrame | None:
+        """Like `sizes`, for the files that Spark will not list: those starting with `_` or `.`.
+
+        None if there are none, as is usual. Empty ones are included.
+        """
+        found = storage.find_files(self.spark, self.folder, _HIDDEN_SOURCE_FILES)
+        if not found:
+            return None
+        files = report_frame(self.spark, found, "uri string, size bigint")
+        return _named_children(files, self.folder)
+
     def names(self) -> DataFrame:
-        """The `file_name` of every file. Spark lists empty files but leaves them out of scans."""
+        """The `file_name` of every file that Spark lists. Its scans leave out the empty ones."""
         uris = self.spark._jsparkSession.createDataset(
             storage.as_jvm_sequence(self.spark, self._listing),
             getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING(),

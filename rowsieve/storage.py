@@ -61,6 +61,10 @@ def contains(outer: str, inner: str) -> bool:
     return join(inner, "").startswith(join(outer, ""))
 
 
+def overlap(first: str, second: str) -> bool:
+    return contains(first, second) or contains(second, first)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.exists(target)
@@ -83,6 +87,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def find_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int]]:
+    """The URI and size of the few files in `folder` whose name matches a glob `pattern`."""
+    file_system, target = _locate(spark, folder)
+    name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    found = file_system.listStatus(target, name_filter)
+    return [(file.getPath().toUri().toString(), file.getLen()) for file in found if file.isFile()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a spec or a progress marker."""
     file_system, target = _locate(spark, path)

@@ -26,9 +26,10 @@ def stream_dataflow(
 ) -> StreamingQuery:
     """Watch the folder of the dataflow's only source, and take each new file once.
 
-    Files must appear whole, by a rename. For a JSON source, declare the schema, since a batch may
-    hold too few records to infer it from, and set `onBroken` to `skip` unless a broken file is to
-    stop the stream. A file too large to parse whole counts as broken; a batch run can split it.
+    Files must appear whole, by a rename; names starting with `_` or `.` count as not yet there.
+    For a JSON source, declare the schema, since a batch may hold too few records to infer it
+    from, and set `onBroken` to `skip` unless a broken file is to stop the stream. A file too
+    large to parse whole counts as broken; a batch run can split it.
     """
     source = _prepare(spark, flow, settings)
     path = settings.source_path(source)

@@ -16,7 +16,7 @@ def now(*names):
 
 def test_fields_are_added_or_replaced_in_place(spark):
     table = spark.createDataFrame([("stale", 1)], "dt string, id int")
-    stamped = add_fields(table, now("checked.at", "dt"), NOON)
+    stamped = add_fields(table, now("checked.at", "DT", "dt"), NOON)
     assert records(stamped) == [{"dt": NOON, "id": 1, "checked.at": NOON}]
     assert stamped.columns == ["dt", "id", "checked.at"]
 

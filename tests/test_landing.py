@@ -33,6 +33,20 @@ def test_only_direct_children_ending_in_json_are_read(spark, tmp_path):
     )
 
 
+def test_names_that_spark_hides_are_read_like_any_other(spark, tmp_path):
+    hidden = {"_a.json": b'[{"age":1}]', ".b c.json": b"[", ".json": b"[]", "_zero.json": b""}
+    others = ["_SUCCESS", "_notes.txt", "_sub/a.json", "_dir.json/a.json"]
+    folder = write(tmp_path, hidden | dict.fromkeys(others, b"[0]") | {"a.json": b'[{"age":2}]'})
+    with parse_landing(Landing(spark, folder), PERSON) as parsed:
+        assert bag(json_arrays.read_records(parsed.arrays, PERSON).select("age")) == bag(
+            [(1,), (2,)]
+        )
+        assert {name: status for name, status, _ in parsed.files.collect()} == {
+            **dict.fromkeys(["a.json", "_a.json", ".json"], "read"),
+            **dict.fromkeys([".b c.json", "_zero.json"], "not_json"),
+        }
+
+
 def test_a_path_may_name_one_file(spark, tmp_path):
     folder = write(tmp_path, {"a.json": b"[]", "b.json": b"[{}]"})
     assert statuses(spark, f"{folder}/b.json") == bag([("b.json", "read", 1)])

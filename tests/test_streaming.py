@@ -56,10 +56,14 @@ def test_landed_files_are_taken_once_even_if_a_batch_is_replayed(spark, tmp_path
     for name, body in {"resent": json.dumps(specs.PEOPLE), "zero": "", "cut": "[{"}.items():
         (tmp_path / "in" / f"{name}.json").write_text(body)
     catch_up()
+    (tmp_path / "in" / "alone.json").write_text("")
+    catch_up()
     catch_up()
     assert broker.messages(spark, "person").count() == 2
     assert lines_in(tmp_path / "discards") == sorted(specs.DISCARD_LINES * 2)
-    assert lines_in(tmp_path / "broken") == ["cut.json,not_json", "zero.json,not_json"]
+    assert lines_in(tmp_path / "broken") == [
+        f"{name}.json,not_json" for name in ("alone", "cut", "zero")
+    ]
 
 
 def test_a_stream_begun_afresh_adds_to_what_the_last_one_wrote(spark, tmp_path):
