@@ -15,7 +15,7 @@ from rowsieve.errors import BrokenFilesError, WiringError
 from rowsieve.functions.fields import unknown_name
 from rowsieve.plans.spec import Source
 from rowsieve.sources import json_arrays
-from rowsieve.sources.json_files import Parsed, parse_bodies, parse_landing
+from rowsieve.sources.json_files import Parsed, parse_files, parse_landing
 from rowsieve.sources.landing import Landing
 
 Datasets = dict[str, DataFrame]
@@ -91,11 +91,12 @@ def read_table(
 
 @contextmanager
 def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> Iterator[Datasets]:
-    """Like `open_source`, for JSON files given as a table of `file_name` and `body`.
+    """Like `open_source`, for JSON files given as the table that `parse_files` takes.
 
     `keep` names further columns of that table to put on the records.
     """
-    with parse_bodies(files, _binding_schema(source), _json_options(source)["cache"]) as parsed:
+    options = _json_options(source)
+    with parse_files(files, _binding_schema(source), options["cache"], options["origin"]) as parsed:
         yield _json_datasets(parsed, source, keep)
 
 

@@ -26,61 +26,43 @@ class Parsed(NamedTuple):
 
 
 @contextmanager
-def parse_bodies(
-    files: DataFrame, schema: StructType | None, cache: bool = True
+def parse_files(
+    files: DataFrame, schema: StructType | None, cache: bool = True, positions: bool = True
 ) -> Iterator[Parsed]:
     """Parse a table of `file_name` and `body`, keeping the result for the length of the block.
 
+    A file may be given by `uri` and `size` in place of its body, and is then parsed in pieces by
+    many tasks. Without `positions` its records are numbered per piece, which saves a join.
     Without `cache`, every action parses the files again and no executor disk is taken up.
     """
-    with cached(audit_files(files, schema), cache) as audited:
-        yield Parsed(audited, audited.drop("document"))
+    with ExitStack() as stack:
+        whole, parts = stack.enter_context(cached(audit_files(files, schema), cache)), []
+        if "uri" in files.columns:
+            unopened = F.coalesce(F.col("size") > 0, F.lit(False))
+            large = whole.where(unopened).select("file_name", "uri", "size")
+            whole = whole.where(~unopened).drop("uri", "size")
+            if n_bytes := large.agg(F.sum("size")).first()[0]:
+                pieces = split_arrays(large, n_bytes, json_arrays.WHOLE_FILE_BYTES // 4)
+                audited = stack.enter_context(cached(audit_files(pieces, schema), cache))
+                parts.append(_reunite(audited, positions))
+        arrays, lists = zip(Parsed(whole, whole.drop("document")), *parts)
+        yield Parsed(union_all(arrays), union_all(lists))
 
 
 @contextmanager
 def parse_landing(
     landing: Landing, schema: StructType | None, cache: bool = True, positions: bool = True
 ) -> Iterator[Parsed]:
-    """Parse every source file of a folder: small ones whole, and large ones in pieces.
+    """Parse every source file of a folder, as `parse_files` does."""
+    with parse_files(landing.files(), schema, cache, positions) as parsed:
+        empty = list_as_broken(landing.missing_from(parsed.files))
+        yield parsed._replace(files=union_all([parsed.files, empty]))
 
-    Without `positions`, the records of a large file are numbered per piece, which saves a join.
-    """
-    names, by_range = landing.names(), []
-    if landing.n_bytes > json_arrays.WHOLE_FILE_BYTES:
-        large = landing.sizes().where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
-        by_range += [] if large.isEmpty() else [large]
-    # Spark's reader refuses hidden files, so they take the way of the large ones.
-    if (hidden := landing.hidden()) is not None:
-        names = names.union(hidden.select("file_name"))
-        by_range.append(hidden.where("size > 0"))
 
-    with ExitStack() as stack:
-        parts = [stack.enter_context(parse_bodies(landing.bodies(), schema, cache))]
-        if by_range:
-            range_bytes = json_arrays.WHOLE_FILE_BYTES // 4
-            pieces = split_arrays(union_all(by_range), range_bytes, landing.n_tasks)
-            parsed = stack.enter_context(parse_bodies(pieces, schema, cache))
-            parts.append(_reunite(parsed.arrays, positions))
-        files = union_all(part.files for part in parts)
-        empty = names.join(files, "file_name", "left_anti")
-        yield Parsed(
-            union_all(part.arrays for part in parts),
-            union_all([files, empty.withColumn("status", F.lit("not_json"))]),
-        )
-
-
-def unread_files(landing: Landing) -> DataFrame:
-    """The entries of `Parsed.files` for the files that `Landing.bodies` leaves out."""
-    sizes = landing.sizes().coalesce(landing.n_tasks)
-    return (
-        landing.names()
-        .join(sizes, "file_name", "left")
-        .where(f"size IS NULL OR size > {json_arrays.WHOLE_FILE_BYTES}")
-        .selectExpr(
-            "file_name",
-            "if(size IS NULL, 'not_json', 'too_large') AS status",
-            "CAST(NULL AS BIGINT) AS n_records",
-        )
+def list_as_broken(empty_files: DataFrame) -> DataFrame:
+    """The entries of `Parsed.files` for the `file_name` of files without any content."""
+    return empty_files.selectExpr(
+        "file_name", "'not_json' AS status", "CAST(NULL AS BIGINT) AS n_records"
     )
 
 
@@ -91,9 +73,8 @@ def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
     worst = F.element_at(ranks, F.min(F.array_position(ranks, F.col("status"))).cast("int"))
     # An empty piece is a valid array by itself, but in the file it was a stray comma.
     stray_comma = (F.min("n_records") == 0) & (F.count("*") > 1)
-    status = F.when(F.bool_or("skipped"), "too_large").when(
-        stray_comma, "not_json"
-    ).otherwise(worst)
+    too_large = F.bool_or("skipped")
+    status = F.when(too_large, "too_large").when(stray_comma, "not_json").otherwise(worst)
     files = summaries.groupBy("file_name").agg(
         status.alias("status"), F.when(status == READ, F.sum("n_records")).alias("n_records")
     )

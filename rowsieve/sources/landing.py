@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsieve import storage
 from rowsieve.errors import WiringError
-from rowsieve.frames import report_frame
+from rowsieve.frames import report_frame, union_all
 from rowsieve.sources import json_arrays
 
 _SUFFIX = ".json"
@@ -42,6 +42,19 @@ def landing_folder(path: str) -> str:
     return path.removesuffix("/*").rstrip("/") or "/"
 
 
+def tasks_for(spark: SparkSession, n_bytes: int, n_files: int = 0) -> int:
+    """How many tasks should read that much.
+
+    Spark prices each file at several megabytes, which turns small files into many tiny tasks and
+    as many tiny output files. This goes by what is really there.
+    """
+    return max(
+        spark.sparkContext.defaultParallelism,
+        math.ceil(n_bytes / _BYTES_PER_TASK),
+        math.ceil(n_files / _FILES_PER_TASK),
+    )
+
+
 class Landing:
     """The source files in a folder, listed once, so that every action sees the same ones.
 
@@ -55,57 +68,54 @@ class Landing:
         self._scan = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(self.folder)
         self._listing = self._scan._jdf.inputFiles()
         self.n_bytes = storage.size_in_bytes(spark, self.folder)
-        # Spark prices each file at several megabytes, which turns small files into many tiny
-        # tasks and as many tiny output files. Size the tasks by what is really there.
-        self.n_tasks = max(
-            spark.sparkContext.defaultParallelism,
-            math.ceil(self.n_bytes / _BYTES_PER_TASK),
-            math.ceil(len(self._listing) / _FILES_PER_TASK),
-        )
-
-    def bodies(self) -> DataFrame:
-        """`file_name` and `body` of the files that are neither empty nor too large to read whole.
+        self.n_tasks = tasks_for(spark, self.n_bytes, len(self._listing))
 
-        The body of a file that is not UTF-8 is null.
-        """
-        return _bodies(self._scan, self.folder).coalesce(self.n_tasks)
-
-    def sizes(self) -> DataFrame:
-        """`file_name`, `uri` and `size` of the files that are not empty. None is opened."""
-        return _children(self._scan, self.folder).drop("content")
-
-    def hidden(self) -> DataFrame | None:
-        """Like `sizes`, for the files that Spark will not list: those starting with `_` or `.`.
+    def files(self) -> DataFrame:
+        """The files for `json_files.parse_files`: by `body` if possible, else by `uri` and `size`.
 
-        None if there are none, as is usual. Empty ones are included.
+        The body of a file that is not UTF-8 is null. Spark's scans pass over empty files; those
+        are left to `missing_from`.
         """
-        found = storage.find_files(self.spark, self.folder, _HIDDEN_SOURCE_FILES)
-        if not found:
-            return None
-        files = report_frame(self.spark, found, "uri string, size bigint")
-        return _named_children(files, self.folder)
-
-    def names(self) -> DataFrame:
-        """The `file_name` of every file that Spark lists. Its scans leave out the empty ones."""
+        parts = [_small_files(self._scan, self.folder).coalesce(self.n_tasks)]
+        if self.n_bytes > json_arrays.WHOLE_FILE_BYTES:
+            parts.append(_large_files(self._scan, self.folder))
+        # Spark's reader refuses names that start with `_` or `.`.
+        if hidden := storage.find_files(self.spark, self.folder, _HIDDEN_SOURCE_FILES):
+            listed = report_frame(self.spark, hidden, "uri string, size bigint")
+            parts.append(_named_children(listed, self.folder))
+        return union_all(parts)
+
+    def missing_from(self, scanned: DataFrame) -> DataFrame:
+        """The `file_name` of each listed file that a scan of the folder has not returned."""
         uris = self.spark._jsparkSession.createDataset(
             storage.as_jvm_sequence(self.spark, self._listing),
             getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
         )
-        listed = DataFrame(uris.toDF(), self.spark).toDF("uri")
-        return _named_children(listed, self.folder).select("file_name")
+        listed = _named_children(DataFrame(uris.toDF(), self.spark).toDF("uri"), self.folder)
+        return listed.select("file_name").join(scanned, "file_name", "left_anti")
+
+    def empty_files(self) -> DataFrame:
+        """The `file_name` of each empty file, found without opening any."""
+        return self.missing_from(_children(self._scan, self.folder).coalesce(self.n_tasks))
 
 
 def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of what `Landing.bodies` returns, for each file as it appears."""
+    """A stream of what `Landing.files` returns, for each file as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _bodies(reader.options(**_LISTING_OPTIONS).load(folder), folder)
+    scan = reader.options(**_LISTING_OPTIONS).load(folder)
+    return union_all([_small_files(scan, folder), _large_files(scan, folder)])
 
 
-def _bodies(scan: DataFrame, folder: str) -> DataFrame:
+def _small_files(scan: DataFrame, folder: str) -> DataFrame:
     small = _children(scan, folder).where(F.col("size") <= json_arrays.WHOLE_FILE_BYTES)
     return small.selectExpr("file_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
 
 
+def _large_files(scan: DataFrame, folder: str) -> DataFrame:
+    large = _children(scan, folder).where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
+    return large.drop("content")
+
+
 def _children(scan: DataFrame, folder: str) -> DataFrame:
     files = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "content")
     return _named_children(files, folder)

@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsieve.sources.landing import tasks_for
+
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,11 +35,12 @@ _OUTLINE = f"struct<{', '.join(key + ': bigint' for key in _OUTLINE_KEYS)}>"
 _RANGE = "file_name string, uri string, size bigint, start bigint"
 
 
-def split_arrays(files: DataFrame, range_bytes: int, n_tasks: int) -> DataFrame:
+def split_arrays(files: DataFrame, n_bytes: int, range_bytes: int) -> DataFrame:
     """Turn `file_name`, `uri` and `size` into pieces of `file_name`, `start`, `body` and `skipped`.
 
-    Tasks open the files through `pyarrow.fs`.
+    `n_bytes` is the size of all the files together. Tasks open them through `pyarrow.fs`.
     """
+    n_tasks = tasks_for(files.sparkSession, n_bytes)
     ranges = files.selectExpr(
         "file_name",
         "regexp_replace(uri, '^s3a:', 's3:') AS uri",

@@ -16,7 +16,7 @@ from rowsieve.plans.dataflow import check_wiring, run_dataflow, write_sink
 from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
-from rowsieve.sources.json_files import unread_files
+from rowsieve.sources.json_files import list_as_broken
 from rowsieve.sources.landing import Landing, landing_folder, watch_landing
 from rowsieve.streaming.runner import StreamSettings, delivery_name
 
@@ -28,8 +28,7 @@ def stream_dataflow(
 
     Files must appear whole, by a rename; names starting with `_` or `.` count as not yet there.
     For a JSON source, declare the schema, since a batch may hold too few records to infer it
-    from, and set `onBroken` to `skip` unless a broken file is to stop the stream. A file too
-    large to parse whole counts as broken; a batch run can split it.
+    from, and set `onBroken` to `skip` unless a broken file is to stop the stream.
     """
     source = _prepare(spark, flow, settings)
     path = settings.source_path(source)
@@ -40,37 +39,47 @@ def stream_dataflow(
 
     def route(files: DataFrame, batch_no: int) -> None:
         session, name = files.sparkSession, delivery_name(files, batch_no)
-        with open_files(files, source) as inputs:
+        landing = Landing(session, folder)
+        _list_empty_files(landing, flow, settings)
+        # A batch never needs more tasks than the whole folder would.
+        with open_files(files.coalesce(landing.n_tasks), source) as inputs:
             run_dataflow(session, flow, settings, inputs, delivery_name=name)
-        _list_unstreamed_files(session, flow, settings, folder)
 
     return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
 
 
 def stream_rows(
-    stream: DataFrame, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
+    stream: DataFrame,
+    flow: Dataflow,
+    settings: RunSettings,
+    streaming: StreamSettings,
+    cache: bool = False,
 ) -> StreamingQuery:
-    """Let `stream` be the dataflow's only source."""
+    """Let `stream` be the dataflow's only source.
+
+    Each sink reads the batch for itself, which is cheapest for files. Ask for `cache` if the
+    stream keeps state or is slow to read again, as a topic is.
+    """
     source = _prepare(stream.sparkSession, flow, settings)
 
     def route(batch: DataFrame, batch_no: int) -> None:
         inputs, name = {source.name: batch}, delivery_name(batch, batch_no)
-        with cached(batch, enabled=len(flow.sinks) > 1):
+        with cached(batch, cache):
             run_dataflow(batch.sparkSession, flow, settings, inputs, delivery_name=name)
 
     return streaming.for_each_batch(stream, flow.name, route)
 
 
-def _list_unstreamed_files(
-    spark: SparkSession, flow: Dataflow, settings: RunSettings, folder: str
-) -> None:
-    """Empty and oversized files start a batch but are not in it. List them in one delivery."""
+def _list_empty_files(landing: Landing, flow: Dataflow, settings: RunSettings) -> None:
+    """Empty files start a batch but are not in it. List all of them in one delivery."""
     (source,) = flow.sources
-    with cached(unread_files(Landing(spark, folder))) as files:
+    with cached(list_as_broken(landing.empty_files())) as files:
+        if files.isEmpty():
+            return
         lists = list_files(files, source)
         for sink in flow.sinks:
             if sink.input in lists and not sink.publishes:
-                write_sink(sink, lists[sink.input], settings, "unread-files")
+                write_sink(sink, lists[sink.input], settings, "empty-files")
 
 
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:

@@ -5,7 +5,7 @@ import pytest
 from rowsieve import WiringError
 from rowsieve.jobs.people import PERSON
 from rowsieve.sources import json_arrays, splitting
-from rowsieve.sources.json_files import parse_landing, unread_files
+from rowsieve.sources.json_files import parse_landing
 from rowsieve.sources.landing import Landing, delivery_id, land_files
 from tests import plain_json
 from tests.support import bag, table_rows
@@ -75,7 +75,7 @@ def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(
     assert len(landed) == len(deliveries)
     assert all(folder in path.parents for path in landed)
     assert bag(
-        Landing(spark, str(folder)).bodies().select(delivery_id("file_name"), "body")
+        Landing(spark, str(folder)).files().select(delivery_id("file_name"), "body")
     ) == bag(
         (row["file_id"], row["body"])
         for row in deliveries
@@ -137,4 +137,4 @@ def test_what_cannot_be_read_for_its_size_is_reported(spark, tmp_path, monkeypat
     folder = write(tmp_path, {"huge.json": ARRAY.encode(), "zero.json": b"", "small.json": b"[]"})
     unread = [("huge.json", "too_large", None), ("zero.json", "not_json", None)]
     assert statuses(spark, folder) == bag([*unread, ("small.json", "read", 0)])
-    assert bag(unread_files(Landing(spark, folder))) == bag(unread)
+    assert bag(Landing(spark, folder).empty_files()) == bag([("zero.json",)])

@@ -7,6 +7,7 @@ import pytest
 
 from rowsieve import FolderBroker, RunSettings, parse_spec
 from rowsieve.jobs import people, streams, streams_sql
+from rowsieve.sources import json_arrays
 from rowsieve.streaming.corrections import CorrectionMatcher
 from rowsieve.streaming.dataflow import stream_dataflow
 from rowsieve.streaming.event_time import Timeliness, first_sightings
@@ -66,6 +67,30 @@ def test_landed_files_are_taken_once_even_if_a_batch_is_replayed(spark, tmp_path
     ]
 
 
+def test_a_stream_reads_large_files_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 400)
+    spec = specs.intake(tmp_path)
+    specs.source(spec).update(
+        schema="age INT, name STRING, office STRING", options={"onBroken": "skip"}
+    )
+    specs.sinks(spec).append(specs.folder_sink("people_files", tmp_path / "files", "CSV"))
+    broker = FolderBroker(str(tmp_path / "topics"))
+    settings = RunSettings(input_root=str(tmp_path), broker=broker)
+    large = json.dumps(specs.PEOPLE * 20)
+    for name, body in {"large": large, "cut": large[:-1]}.items():
+        (tmp_path / "in" / f"{name}.json").write_text(body)
+        streaming = StreamSettings(str(tmp_path / "checkpoints"))
+        await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
+
+    assert broker.messages(spark, "person").count() == 21
+    assert lines_in(tmp_path / "discards") == sorted(specs.DISCARD_LINES * 21)
+    assert lines_in(tmp_path / "files") == [
+        "cut.json,not_json,",
+        "large.json,read,60",
+        "people.json,read,3",
+    ]
+
+
 def test_a_stream_begun_afresh_adds_to_what_the_last_one_wrote(spark, tmp_path):
     spec = specs.intake(tmp_path)
     specs.source(spec).update(path="lines", format="JSONL")
