@@ -129,7 +129,7 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = events.groupBy(F.col("event_id").alias("corrects_id")).agg(
         F.max(accepted).alias("parent_accepted")
     )
-    valid_links = split_join(links.distinct(), parents, ["corrects_id"], "inner")
+    valid_links = split_join(links, parents, ["corrects_id"], "inner").distinct()
     members = find_roots(valid_links, "event_id", "corrects_id", Workspace(spark, "chains"))
 
     # Only links are followed; a root's own verdict comes in through its direct children.

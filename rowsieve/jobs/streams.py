@@ -17,7 +17,7 @@ from rowsieve.jobs.intake import read_outputs
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.session import session_setting
 from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS
-from rowsieve.sinks.topics import FolderBroker, to_messages
+from rowsieve.sinks.topics import FolderBroker, publish
 from rowsieve.sources.json_arrays import READ
 from rowsieve.sources.landing import delivery_id, land_files
 from rowsieve.storage import Workspace
@@ -102,8 +102,8 @@ def stream_dedup_publish(
     broker = FolderBroker(workspace.path("topics"))
 
     def send(records: DataFrame, batch_no: int) -> None:
-        messages = to_messages(records, [PERSON_TOPIC], json_options=MICROSECOND_TIMESTAMPS)
-        broker.send(messages, delivery_name(records, batch_no))
+        name = delivery_name(records, batch_no)
+        publish(records, broker, [PERSON_TOPIC], json_options=MICROSECOND_TIMESTAMPS, delivery=name)
 
     def start(events: DataFrame):
         timely, untimely = PUBLISHING.split(events.where(people.person_verdict(events).accepted))

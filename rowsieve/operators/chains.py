@@ -6,39 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.frames import union_all
-from rowsieve.operators.skew import lookup_join, measure_bytes
+from rowsieve.operators.skew import fits_broadcast, lookup_join, row_bytes
 from rowsieve.storage import Workspace
 
+# Further jumps through the same broadcast cost far less than another pass.
+_JUMPS_PER_BROADCAST = 7
+
 
 def find_roots(links: DataFrame, child: str, parent: str, workspace: Workspace) -> DataFrame:
     """Add `root` and `depth` to a forest given as one row per child.
 
-    Every pass makes each row point to the target of its own target, so a chain of n links takes
-    about log2(n) passes. Rows that have reached their root are not written again. Each pass is
-    saved in `workspace`: a lost executor costs at most the current one.
+    The first join settles the roots' own children, usually most rows, and they take no further
+    part. Each deeper row points to an ancestor and knows that ancestor's parent. Every pass makes
+    it point to the target of its own target, so a chain of n links takes at most about log2(n)
+    passes. Each is saved in `workspace`: a lost executor costs at most the current one.
     """
-    start = links.withColumns({"root": F.col(parent), "depth": F.lit(1), "_done": F.lit(False)})
-    current, counts = workspace.save_measuring(start, "roots-0", F.expr("count(*) AS open"))
-    pointer_bytes = measure_bytes(current.select(child, "root", "depth", "_done"))
+    id_bytes = row_bytes(links.select(child, parent).schema)
+    links, sizes = workspace.save_measuring(links, "links", F.sum(id_bytes).alias("all"))
+    grandparents = links.select(F.col(child).alias(parent), F.col(parent).alias("_grandparent"))
+    is_deep = F.col("_grandparent").isNotNull()
+    linked, sizes = workspace.save_measuring(
+        lookup_join(links, grandparents, [parent], lookup_bytes=sizes["all"] or 0),
+        "grandparents",
+        F.count_if(is_deep).alias("n_open"),
+        F.sum(F.when(is_deep, id_bytes)).alias("deep"),
+    )
+    shallow = linked.where(~is_deep).withColumns({"root": F.col(parent), "depth": F.lit(1)})
+    current = linked.where(is_deep).selectExpr(
+        *links.columns, f"{parent} AS _via", "_grandparent AS root", "2 AS depth", "false AS _done"
+    )
+    # A pointer has a little over twice the values of a link.
+    pointer_bytes, n_open = 3 * (sizes["deep"] or 0), sizes["n_open"]
     settled: list[DataFrame] = []
 
-    for pass_no in range(1, counts["open"].bit_length() + 2):
+    for pass_no in range(n_open.bit_length() + 2):
+        if not n_open:
+            found = union_all([shallow, *settled, current])
+            return found.select(*links.columns, "root", "depth")
         pointers = union_all([*settled, current]).selectExpr(
-            f"{child} AS root", "root AS _next_root", "depth AS _next_depth", "_done AS _next_done"
-        )
-        jumped = lookup_join(
-            current.where("NOT _done"), pointers, ["root"], lookup_bytes=pointer_bytes
-        ).withColumns(
-            {
-                "root": F.expr("coalesce(_next_root, root)"),
-                "depth": F.expr("depth + coalesce(_next_depth, 0)"),
-                "_done": F.expr("coalesce(_next_done, true)"),
-            }
+            f"{child} AS _via", "struct(_via, root, depth, _done) AS _next"
         )
-        settled.append(current.where("_done"))
+        jumped = current.where("NOT _done")
+        for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(pointer_bytes) else 1):
+            jumped = lookup_join(jumped, pointers, ["_via"], lookup_bytes=pointer_bytes).selectExpr(
+                *links.columns,
+                "coalesce(_next._via, _via) AS _via",
+                "coalesce(_next.root, root) AS root",
+                "depth + coalesce(_next.depth - 1, 0) AS depth",
+                "coalesce(_next._done, true) AS _done",
+            )
+        if pass_no:
+            settled.append(current.where("_done"))
         current, counts = workspace.save_measuring(
-            jumped.select(start.columns), f"roots-{pass_no}", F.expr("count_if(NOT _done) AS open")
+            jumped, f"roots-{pass_no}", F.expr("count_if(NOT _done) AS n_open")
         )
-        if not counts["open"]:
-            return union_all([*settled[1:], current]).drop("_done")
+        n_open = counts["n_open"]
     raise ValueError("the links form a cycle")

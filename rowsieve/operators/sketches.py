@@ -29,7 +29,8 @@ def heavy_values(
     """The non-null values of each field estimated to fill at least `min_share` of all rows.
 
     Returns `field`, `value` and `approx_rows`, which is off by at most `tolerance` times the
-    number of rows. Values that close to the threshold may go either way.
+    number of rows. Values that close to the threshold may go either way. The fields must all have
+    the same type.
     """
     # A frequent-items sketch that tracks m values errs by at most 3.5 / m of the rows.
     tracked = math.ceil(3.5 / tolerance)
@@ -38,7 +39,7 @@ def heavy_values(
     sketches = [
         F.struct(
             F.lit(field).alias("field"),
-            F.expr(f"approx_top_k_accumulate(CAST({quote(field)} AS STRING), {tracked}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate({quote(field)}, {tracked}) AS sketch"),
             F.count("*").alias("n_rows"),
         )
         for field in fields

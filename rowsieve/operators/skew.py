@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.frames import quote
+from rowsieve.operators.sketches import heavy_values
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -22,7 +23,7 @@ SALT = "_salt"
 _BYTES_PER_VALUE = 16
 
 # The most keys that are ever singled out, and thus the most rows broadcast on their behalf.
-_MAX_HEAVY_KEYS = 10_000
+_MAX_HEAVY_KEYS = 20_000
 
 
 def _shuffle_partitions(table: DataFrame) -> int:
@@ -36,28 +37,37 @@ def with_salt(table: DataFrame, spread_by: str) -> DataFrame:
 
 
 def has_heavy_key(table: DataFrame, keys: Sequence[str]) -> Column:
-    """Count the keys of `table`, and return a condition that holds for its most frequent ones.
+    """Scan the keys of `table`, and return a condition that holds for its frequent ones.
 
-    It picks as many keys as there are shuffle partitions, so no other key can have more rows than
-    an average partition. Only hashes are counted and fetched. The condition also works on other
-    tables whose keys have the same names and types.
+    No other key has as many rows as an average shuffle partition. The scan shuffles only sketches
+    and fetches only hashes. The condition also works on other tables whose keys have the same
+    names and types.
     """
     fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
-    counts = table.groupBy(F.expr(fingerprint)).count()
-    n_heavy = min(_shuffle_partitions(table), _MAX_HEAVY_KEYS)
-    hashes = ", ".join(f"{value}L" for value, _ in counts.orderBy(F.desc("count")).take(n_heavy))
+    share = 1 / min(2 * _shuffle_partitions(table), _MAX_HEAVY_KEYS)
+    heavy = heavy_values(table.selectExpr(f"{fingerprint} AS key"), ["key"], share, share / 4)
+    hashes = ", ".join(f"{row.value}L" for row in heavy.collect())
     return F.expr(f"{fingerprint} IN ({hashes})" if hashes else "false")
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """Scan `table` and return about how much memory it would take once broadcast."""
-    size: Column = F.lit(_BYTES_PER_VALUE * len(table.columns))
-    for field in table.schema:
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory a row of `schema` takes once broadcast."""
+    size: Column = F.lit(_BYTES_PER_VALUE * len(schema))
+    for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size = size + F.zeroifnull(F.octet_length(quote(field.name)))
         elif not isinstance(field.dataType, T.AtomicType):
             size = size + F.zeroifnull(F.octet_length(F.to_json(quote(field.name))))
-    return table.agg(F.sum(size)).first()[0] or 0
+    return size
+
+
+def measure_bytes(table: DataFrame) -> int:
+    """Scan `table` and return about how much memory it would take once broadcast."""
+    return table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def split_join(
@@ -89,7 +99,7 @@ def lookup_join(
     """
     if lookup_bytes is None:
         lookup_bytes = measure_bytes(lookup)
-    if lookup_bytes <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(lookup_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return split_join(facts, lookup, keys, how)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,24 @@ DEFAULT_KEY = "name"
 # The name under which Spark's Kafka connector registers itself.
 KAFKA_CONNECTOR = "kafka"
 
-_MESSAGE_COLUMNS = ("topic", "key", "value")
+_MESSAGE_COLUMNS = ("key", "value")
+
+
+def message_columns(
+    schema: StructType, key: str | None = None, json_options: Mapping[str, str] | None = None
+) -> tuple[Column, Column]:
+    """A row's message: its `key` as text, and the whole row as JSON `value`.
+
+    The key is the `name` column unless another field is given; without either it is null. Null
+    fields are left out of the value.
+    """
+    if key is None and DEFAULT_KEY not in schema.names:
+        key_value = F.lit(None)
+    else:
+        key_value = find_field(schema, key or DEFAULT_KEY).value
+    whole_row = F.struct(*map(quote, schema.names))
+    value = F.to_json(whole_row, {"timeZone": "UTC", **(json_options or {})})
+    return key_value.cast("string").alias("key"), value.alias("value")
 
 
 def to_messages(
@@ -28,30 +46,23 @@ def to_messages(
     topics: Sequence[str],
     key: str | None = None,
     json_options: Mapping[str, str] | None = None,
-    labels: Sequence[str] = (),
 ) -> DataFrame:
-    """One message per row and topic: `topic`, `key` as text, and the whole row as JSON `value`.
+    """What Kafka receives: `topic`, `key` and `value` for each row and topic."""
+    return _addressed(table.select(*message_columns(table.schema, key, json_options)), topics)
 
-    The key is the `name` column unless another field is given; without either it is null. Null
-    fields are left out of the value. `labels` are columns that describe the delivery: they are
-    carried beside the message and not in it.
-    """
-    record = table.drop(*labels)
-    if key is None and DEFAULT_KEY not in record.columns:
-        key_value = F.lit(None)
-    else:
-        key_value = find_field(record.schema, key or DEFAULT_KEY).value
-    whole_row = F.struct(*map(quote, record.columns))
-    value = F.to_json(whole_row, {"timeZone": "UTC", **(json_options or {})})
-    encoded = table.select(key_value.cast("string").alias("key"), value.alias("value"), *labels)
+
+def _addressed(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     names = F.lit(list(topics)).cast("array<string>")
     topic = F.lit(topics[0]) if len(topics) == 1 else F.explode(names)
-    return encoded.select(topic.alias("topic"), "*")
+    return messages.select(topic.alias("topic"), *_MESSAGE_COLUMNS)
 
 
 class Broker(Protocol):
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Deliver every message or raise. `delivery` names a batch that may be sent again."""
+    def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
+        """Deliver each `key` and `value` to every topic, or raise.
+
+        `delivery` names a batch that may be sent again.
+        """
 
 
 @dataclass(frozen=True)
@@ -65,14 +76,14 @@ class KafkaBroker:
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
             **self.options,
         }
-        writer = messages.select(*_MESSAGE_COLUMNS).write.format(KAFKA_CONNECTOR)
+        writer = _addressed(messages, topics).write.format(KAFKA_CONNECTOR)
         writer.options(**options).mode("append").save()
 
 
@@ -80,24 +91,28 @@ class KafkaBroker:
 class FolderBroker:
     """Topics kept as Parquet under `root`, for rehearsals and for sites without a broker.
 
-    Every send adds a subfolder. Sending a named delivery again replaces it, which makes replayed
-    micro-batches exactly-once. Labels of the messages become partition folders.
+    Every send adds a subfolder to each of its topics. Sending a named delivery again replaces it,
+    which makes replayed micro-batches exactly-once. Labels become partition folders.
     """
 
     root: str
 
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
         labels = [name for name in messages.columns if name not in _MESSAGE_COLUMNS]
-        folder = storage.join(self.root, f"delivery={delivery or 'run-' + uuid.uuid4().hex}")
-        writer = messages.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, "overwrite", ["topic", *labels])
+        delivery = delivery or f"run-{uuid.uuid4().hex}"
+        for topic_no, topic in enumerate(topics, 1):
+            folder = storage.join(self._folder(topic), f"delivery={delivery}-{topic_no}")
+            writer = messages.write.option("partitionOverwriteMode", "static")
+            writer.parquet(folder, "overwrite", labels or None)
+            if topic_no == 1 and len(topics) > 1:
+                # The other topics get copies of this one, so that rows are encoded only once.
+                messages = messages.sparkSession.read.schema(messages.schema).parquet(folder)
 
     def messages(self, spark: SparkSession, topic: str, labels: str = "") -> DataFrame:
         """All that `topic` holds: `key`, `value`, and the labels declared as DDL in `labels`."""
-        storage.make_folder(spark, self.root)
-        schema = ", ".join(filter(None, ["key string, value string, topic string", labels]))
-        stored = spark.read.schema(schema).parquet(self.root)
-        return stored.where(F.col("topic") == topic).drop("topic", "delivery")
+        storage.make_folder(spark, self._folder(topic))
+        schema = ", ".join(filter(None, ["key string, value string", labels]))
+        return spark.read.schema(schema).parquet(self._folder(topic)).drop("delivery")
 
     def records(self, spark: SparkSession, topic: str, schema: StructType | str) -> DataFrame:
         """The `message_key` and the decoded fields of each message in `topic`."""
@@ -108,6 +123,9 @@ class FolderBroker:
             .select("message_key", "record.*")
         )
 
+    def _folder(self, topic: str) -> str:
+        return storage.join(self.root, f"topic={urllib.parse.quote(topic, safe='')}")
+
 
 def publish(
     table: DataFrame,
@@ -118,8 +136,14 @@ def publish(
     labels: Sequence[str] = (),
     delivery: str | None = None,
 ) -> int:
-    """Send each row to every topic and return the number of rows, counted on the way out."""
+    """Send each row to every topic and return the number of rows, counted on the way out.
+
+    `labels` are columns that describe the delivery: they go beside the message and not into it.
+    """
+    if not topics:
+        return 0
     counted = Observation()
     rows = table.observe(counted, F.count("*").alias("n_rows"))
-    broker.send(to_messages(rows, topics, key, json_options, labels), delivery)
+    message = message_columns(table.drop(*labels).schema, key, json_options)
+    broker.send(rows.select(*message, *labels), topics, delivery)
     return counted.get["n_rows"]

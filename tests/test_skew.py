@@ -65,6 +65,13 @@ def test_a_whole_lookup_is_broadcast_only_if_it_measures_small(spark, shuffles_o
     assert "SortMergeJoin" in plan(40_000)
 
 
+def test_only_keys_that_would_crowd_a_partition_are_heavy(spark):
+    keys = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert bag(keys.where(skew.has_heavy_key(keys, ["key"])).distinct()) == bag([(-1,), (None,)])
+    even = keys.where("key >= 0")
+    assert even.where(skew.has_heavy_key(even, ["key"])).isEmpty()
+
+
 def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, shuffles_only):
     rows = spark.range(4000).selectExpr("'hot' AS key", "id", "timestamp_seconds(9) AS at")
     lookup = spark.sql("SELECT 'hot' AS key, timestamp_seconds(1) AS since")

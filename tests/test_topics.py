@@ -53,6 +53,14 @@ def test_a_folder_topic_grows_unless_a_delivery_is_repeated(spark, table, tmp_pa
     assert bag(broker.records(spark, "2024", "age int")) == bag([("Zoë\n", 31), (None, None)] * 3)
 
 
+def test_a_folder_topic_may_have_any_name_and_be_listed_twice(spark, table, tmp_path):
+    broker = FolderBroker(str(tmp_path / "topics"))
+    publish(table, broker, ["../*", "a", "a"])
+    assert publish(table, broker, []) == 0
+    assert [broker.messages(spark, topic).count() for topic in ("../*", "a", "*")] == [2, 4, 0]
+    assert [path.name for path in tmp_path.iterdir()] == ["topics"]
+
+
 def recording_connector(folder: Path):
     """A data source that notes what it is given, to stand in for the Kafka connector."""
 
