@@ -1,9 +1,8 @@
-"""The command line: run, check, preview or stream a spec, or run a ready-made job."""
+"""The command line: run, try, draft or stream a spec, or run a ready-made job."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
@@ -11,14 +10,15 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from rowsieve import jobs
 from rowsieve.errors import RowsieveError
 from rowsieve.functions.fields import unknown_name
 from rowsieve.functions.rules import BUILT_IN_RULES
+from rowsieve.functions.time import parse_instant
+from rowsieve.jobs.catalog import defaults_of, parse_parameters, ready_made_jobs
+from rowsieve.operators.profile import propose_checks
 from rowsieve.plans.dataflow import check_wiring, open_dataflow, run_spec
 from rowsieve.plans.dry_run import source_checks, try_sources
 from rowsieve.plans.inputs import open_source
@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument("--dataflow", help="use only the dataflow of this name")
     spec.add_argument("--input-root", help="folder for relative source paths")
     spec.add_argument("--output-root", help="folder for relative sink paths")
-    spec.add_argument("--run-time", type=_instant, help="ISO time to stamp with, instead of now")
+    spec.add_argument("--run-time", type=parse_instant, help="ISO time to stamp with, not now")
     spec.add_argument("--rules", metavar="MODULE:NAME", help="a dict of further rules by name")
     spec.add_argument(
         "--skip-unknown", action="store_true", help="skip unknown rules and functions"
@@ -70,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, spec).add_argument("--retries", type=int, default=0, help="if a sink fails")
     add("check", _check, spec)
     add("preview", _preview, spec).add_argument("--rows", type=int, default=20)
+    add("propose", _propose, spec).add_argument(
+        "--max-fail-share", type=float, default=0.05, help="of the rows, for any one check"
+    )
     stream = add("stream", _stream, spec)
     stream.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
     stream.add_argument("--interval", help='such as "1 minute"; by default stop when caught up')
@@ -77,16 +80,18 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name")
     job.add_argument("data_dir", help="folder of the person tables")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter, such as first_day=2024-03-15, max_delay=36h or max_reject_share=1/3",
+    )
     job.add_argument("--output", help="new folder for the result; by default show its first rows")
     job.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     return parser
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-
-
 def _open(arguments: argparse.Namespace) -> tuple[SparkSession, list[Dataflow], RunSettings]:
     rules = dict(BUILT_IN_RULES)
     if arguments.rules:
@@ -153,6 +158,16 @@ def _preview(arguments: argparse.Namespace) -> None:
                 datasets[name].show(arguments.rows, truncate=False)
 
 
+def _propose(arguments: argparse.Namespace) -> None:
+    """print for each source the checks that nearly all its rows pass, as a step's params"""
+    spark, flows, settings = _open(arguments)
+    for source in (source for flow in flows for source in flow.sources):
+        with open_source(spark, source, settings.source_path(source)) as datasets:
+            fields = propose_checks(datasets[source.name], arguments.max_fail_share).collect()
+        validations = [{"field": f.field, "validations": [f.rule]} for f in fields if f.rule]
+        _print_json({"input": source.name, "validations": validations})
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """run a spec on the files that are new in its sources' folders"""
     spark, flows, settings = _open(arguments)
@@ -160,22 +175,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     await_all([stream_dataflow(spark, flow, settings, streaming) for flow in flows])
 
 
-def ready_made_jobs() -> dict[str, Callable]:
-    """The functions of `(spark, data_dir)` in the job modules, by name."""
-    found = {}
-    for module_name in jobs.MODULES:
-        module = importlib.import_module(f"{jobs.__name__}.{module_name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 def _list_jobs(arguments: argparse.Namespace) -> None:
-    """list the ready-made jobs"""
+    """list the ready-made jobs and their parameters"""
     for name, job in ready_made_jobs().items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        if parameters := defaults_of(job):
+            print(f"{'':32}Parameters: {', '.join(parameters)}")
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -183,7 +188,9 @@ def _job(arguments: argparse.Namespace) -> None:
     available = ready_made_jobs()
     if arguments.name not in available:
         raise unknown_name("job", arguments.name, available)
-    result = available[arguments.name](build_session(), arguments.data_dir)
+    job = available[arguments.name]
+    parameters = parse_parameters(job, arguments.set)
+    result = job(build_session(), arguments.data_dir, **parameters)
     if arguments.output:
         (n_rows,) = write_files(result, [arguments.output], arguments.format)
         _print_json({"job": arguments.name, "destination": arguments.output, "n_rows": n_rows})

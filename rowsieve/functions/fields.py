@@ -5,7 +5,7 @@ from __future__ import annotations
 import difflib
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -51,14 +51,16 @@ def find_field(schema: StructType, name: str, within: Column | None = None) -> F
         elif isinstance(data_type, MapType) and isinstance(data_type.keyType, StringType):
             data_type = data_type.valueType
         else:
-            raise unknown_name("field", name, _dotted_names(schema))
+            raise unknown_name("field", name, field_names(schema))
     if within is not None:
         return Field(reduce(operator.getitem, steps, within), data_type)
     return Field(F.col(".".join(map(quote, steps))), data_type)
 
 
-def _dotted_names(schema: StructType, prefix: str = "") -> Iterable[str]:
+def field_names(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """Every field of `schema`, nested ones included, as `find_field` takes it."""
     for field in schema:
-        yield prefix + field.name
+        name = prefix + (field.name if re.fullmatch("[^.`]+", field.name) else quote(field.name))
+        yield name
         if isinstance(field.dataType, StructType):
-            yield from _dotted_names(field.dataType, f"{prefix}{field.name}.")
+            yield from field_names(field.dataType, f"{name}.")

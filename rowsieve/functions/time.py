@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 _MICROSECOND = timedelta(microseconds=1)
 _ISO_MILLIS = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+_SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+
+def parse_instant(text: str) -> datetime:
+    """An ISO date or time; without a zone it is in UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def parse_span(text: str) -> timedelta:
+    """A length of time such as 90s, 15m, 24h or 7d."""
+    if text[-1:] not in _SPAN_UNITS:
+        raise ValueError(f"{text!r} must end in one of {', '.join(_SPAN_UNITS)}")
+    return timedelta(**{_SPAN_UNITS[text[-1]]: float(text[:-1])})
 
 
 def micros(span: timedelta) -> int:

@@ -1,21 +1,7 @@
 """Ready-made jobs over a folder of person data.
 
-Every job is a function of `(spark, data_dir)` that returns its result as a DataFrame. Jobs that
-write do so in a new folder under `spark.checkpoint.dir`, and most return what they read back from
-there. A module's `*_sql` neighbour states the same results in DuckDB SQL, for the tests.
+Every job is a function of `(spark, data_dir)` that returns its result as a DataFrame; dates and
+thresholds are further parameters with defaults. Jobs that write do so in a new folder under
+`spark.checkpoint.dir`, and most return what they read back from there. A module's `*_sql`
+neighbour states the same results in DuckDB SQL, for the tests.
 """
-
-MODULES = (
-    "intake",
-    "landing",
-    "dataflows",
-    "validation",
-    "exports",
-    "loads",
-    "quality",
-    "discards",
-    "topic",
-    "streams",
-    "estimates",
-    "suggestions",
-)

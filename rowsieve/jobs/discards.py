@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.frames import union_all
 from rowsieve.functions.time import seconds_between, utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import read_outputs
-from rowsieve.jobs.people import PERSON_DDL, PERSON_FIELDS
+from rowsieve.jobs.people import CLOSING_TIME, PERSON_DDL, PERSON_FIELDS
 from rowsieve.operators.chains import find_roots
 from rowsieve.operators.sampling import stratified_sample
 from rowsieve.operators.sequence import nearest_match
-from rowsieve.operators.skew import has_heavy_key, split_join
+from rowsieve.operators.skew import has_heavy_key, latest_per_key, lookup_join, split_join
 from rowsieve.operators.validate import ERROR_COLUMN, stored_failures
 from rowsieve.plans.dataflow import run_dataflow
 from rowsieve.storage import Workspace
 
-REVIEW_SAMPLE_SIZE = 10
-
 
-def discard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def discard_replay(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
+) -> DataFrame:
     """Put the archived rejects through today's intake, and return where each one went."""
-    settings = people.run_settings(Workspace(spark, "discard-replay"))
+    settings = people.run_settings(Workspace(spark, "discard-replay"), run_time=run_time)
     archived = people.read(spark, data_dir, "past_discards").drop(ERROR_COLUMN)
     run_dataflow(spark, people.shipped_flow("event_intake"), settings, inputs={"events": archived})
     return read_outputs(spark, settings, f"discard_id bigint, {PERSON_DDL}").select(
@@ -101,7 +104,38 @@ def discard_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def discard_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive of rejects anew, without the people whom the topic has since deleted.
+
+    A person is deleted if their key's last message is a tombstone. Their rejects from up to then
+    are left out and get a receipt that names nobody. Returns each discard's `outcome`.
+    """
+    workspace = Workspace(spark, "discard-erasure")
+    messages = people.read(spark, data_dir, "topic_messages").selectExpr(
+        "msg_key AS name",
+        "msg_offset",
+        "partition_no",
+        "if(msg_value IS NULL, sent_at, NULL) AS deleted_at",
+    )
+    last = latest_per_key(messages.dropna(subset="name"), ["name"], ["msg_offset", "partition_no"])
+    deleted = workspace.save(last.select("name", "deleted_at").dropna(), "deleted")
+
+    discards = people.read(spark, data_dir, "past_discards")
+    marked = lookup_join(discards, deleted, ["name"])
+    erased = F.coalesce(F.col("run_at") <= F.col("deleted_at"), F.lit(False))
+    archive = workspace.save(marked.where(~erased).select(discards.columns), "archive")
+    receipts = workspace.save(marked.where(erased).select("discard_id", "deleted_at"), "receipts")
+    return union_all(
+        [
+            archive.selectExpr("discard_id", "'kept' AS outcome"),
+            receipts.withColumn("outcome", F.lit("erased")),
+        ]
+    )
+
+
+def reject_review_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 0
+) -> DataFrame:
     """Ten rejected events per day and kind of failure, drawn at random but the same each time."""
     events = people.read(spark, data_dir, "person_events")
     verdict = people.person_verdict(events)
@@ -110,9 +144,7 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = events.where(verdict.rejected).select(
         "event_id", utc_day("received_at").alias("day"), reason.alias("reason"), *PERSON_FIELDS
     )
-    sample = stratified_sample(
-        rejects.distinct(), ["day", "reason"], "event_id", REVIEW_SAMPLE_SIZE
-    )
+    sample = stratified_sample(rejects.distinct(), ["day", "reason"], "event_id", size, seed)
     return sample.withColumnRenamed("stratum_rows", "stratum_events")
 
 

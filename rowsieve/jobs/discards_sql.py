@@ -42,6 +42,15 @@ FROM past_discards ASOF LEFT JOIN (
 ) ON name = msg_key AND run_at < sent_at
 """
 
+ERASED_OR_KEPT = f"""
+SELECT discard_id, if(run_at <= sent_at AND msg_value IS NULL, 'erased', 'kept') AS outcome,
+       if(outcome = 'erased', {utc("sent_at")}, NULL) AS deleted_at
+FROM past_discards LEFT JOIN (
+    SELECT * FROM topic_messages
+    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_offset DESC, partition_no DESC) = 1
+) ON name = msg_key
+"""
+
 CORRECTION_FAMILIES = f"""
 WITH RECURSIVE events AS (
     SELECT DISTINCT event_id, corrects_id, {ACCEPTED} AS accepted FROM person_events

@@ -14,11 +14,6 @@ DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
 
-# Values above 1% of the rows must be found and those below 0.5% must not, so the line is drawn
-# halfway and counts are kept well within a quarter of a percent.
-HOT_SHARE = 0.0075
-HOT_TOLERANCE = 0.001
-
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different names are accepted and rejected, per day and, with no day, in all.
@@ -51,8 +46,12 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and offices so frequent among accepted events that they would flood a partition."""
+def approx_hot_keys(spark: SparkSession, data_dir: str, *, hot_share: float = 0.01) -> DataFrame:
+    """The names and offices so frequent among accepted events that they would flood a partition.
+
+    Every value in `hot_share` of the rows is reported, and none in less than half of that. So the
+    line is drawn halfway between, and counts are kept well within the room on either side.
+    """
     events = people.read(spark, data_dir, "person_events")
     accepted = events.where(people.person_verdict(events).accepted)
-    return heavy_values(accepted, ["name", "office"], HOT_SHARE, HOT_TOLERANCE)
+    return heavy_values(accepted, ["name", "office"], 0.75 * hot_share, 0.1 * hot_share)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from rowsieve.frames import report_frame, union_all
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
-from rowsieve.jobs.people import ERRORS_DDL, PERSON, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
+from rowsieve.jobs.people import (
+    CLOSING_TIME,
+    ERRORS_DDL,
+    PERSON,
+    PERSON_DDL,
+    PERSON_FIELDS,
+    PERSON_TOPIC,
+)
 from rowsieve.jobs.rehearsal import StopAfterFirstWrite
 from rowsieve.operators.reconcile import count_both
 from rowsieve.plans.dataflow import run_dataflow, run_spec
@@ -40,14 +48,16 @@ def read_outputs(spark: SparkSession, settings: RunSettings, fields: str = PERSO
     )
 
 
-def person_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_intake_job(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
+) -> DataFrame:
     """Land all deliveries, run the intake spec on them, and return every record it wrote.
 
     Keys beyond name, age and office travel along to both outputs. Broken files give no records
     and are listed in a side output.
     """
     workspace = Workspace(spark, "person-intake")
-    settings = people.run_settings(workspace)
+    settings = people.run_settings(workspace, run_time=run_time)
     land_files(people.read(spark, data_dir, "person_files"), workspace.path("landing"))
     published, *_ = run_spec(spark, people.shipped_spec("person_intake"), settings)
     log.info("published %d records to %s", published.n_rows, published.destination)
@@ -56,7 +66,9 @@ def person_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def person_intake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_intake_refresh(
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS
+) -> DataFrame:
     """Run the intake once per delivery and report what each sink holds after each run.
 
     A delivery replaces the landed files. The topic grows from run to run, while the discards and
@@ -66,7 +78,7 @@ def person_intake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = people.run_settings(workspace)
     files, landed_at = people.read(spark, data_dir, "person_files"), F.col("landed_at")
     report = []
-    for run_no, (start, end) in enumerate(pairwise([None, *DELIVERY_CUTOFFS, None]), 1):
+    for run_no, (start, end) in enumerate(pairwise([None, *cutoffs, None]), 1):
         delivery = files.where(landed_at >= start) if start else files
         delivery = delivery.where(landed_at < end) if end else delivery
         land_files(delivery, workspace.empty("landing"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
@@ -26,32 +27,30 @@ from rowsieve.stores.keyed import KeyedTable
 log = logging.getLogger(__name__)
 
 RULE_VERSIONS = {1: PERSON_CHECKS, 2: (Check("office", "notEmpty"), Check("name", "notEmpty"))}
-BACKFILL_DAYS = (date(2024, 3, 15), date(2024, 3, 21))
-
 MASTER_CHECKS = (Check("name", "notEmpty"), *PERSON_CHECKS)
-MONTH_END = datetime(2024, 4, 1, tzinfo=UTC)
-
-MAX_REJECT_SHARE = Fraction(1, 4)
 
 
-def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events as they stood on three dates, and return both tables in full.
+def incremental_batch_load(
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Load the events as they stood at each cutoff and at the end; return both tables in full.
 
-    The second run is stopped between its two tables and restarted, and a fourth finds nothing
-    new. Each event must still be there once, under the run that first saw it.
+    The run at the last cutoff is stopped between its two tables and restarted, and a final one
+    finds nothing new. Each event must still be there once, under the run that first saw it.
     """
     events = people.read(spark, data_dir, "person_events")
     load = IncrementalLoad(
         spark, Workspace(spark, "incremental").root, PERSON_CHECKS, "received_at"
     )
-    first, second = (events.where(F.col("received_at") < cutoff) for cutoff in DELIVERY_CUTOFFS)
+    *earlier, stopped = (events.where(F.col("received_at") < cutoff) for cutoff in cutoffs)
 
-    load.run(first)
+    for so_far in earlier:
+        load.run(so_far)
     try:
-        load.run(second, on_written=StopAfterFirstWrite())
+        load.run(stopped, on_written=StopAfterFirstWrite())
     except PlannedStop as stop:
         log.warning("%s; restarting", stop)
-        load.run(second)
+        load.run(stopped)
     load.run(events)
     load.run(events)
 
@@ -59,12 +58,18 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("event_id", *PERSON_FIELDS, "sink", "run_no")
 
 
-def daily_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all events by day, redo one week under changed rules, and count what each day holds."""
+def daily_partition_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2024, 3, 15),
+    last_day: date = date(2024, 3, 21),
+) -> DataFrame:
+    """Store all events by day, redo some days under changed rules, and count what each holds."""
     events = people.read(spark, data_dir, "person_events")
     tables = DailyTables(spark, Workspace(spark, "backfill").root, "received_at")
     tables.process(events, RULE_VERSIONS[1], 1)
-    tables.process(events, RULE_VERSIONS[2], 2, *BACKFILL_DAYS)
+    tables.process(events, RULE_VERSIONS[2], 2, first_day, last_day)
 
     stored = union_all(
         tables.read(name, "rule_version int, day date").withColumn(name, F.lit(1))
@@ -75,11 +80,14 @@ def daily_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_master_upsert(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+) -> DataFrame:
     """Build the table of each person's current age and office: from profiles, then from events.
 
-    Any event beats a profile, and events are ranked by when they happened and not by when they
-    were loaded. The rank is stored with each row, so a late load cannot undo a newer one.
+    Events come in two loads, divided at `cutoff`. Any event beats a profile, and events are ranked
+    by when they happened and not by when they were loaded. The rank is stored with each row, so a
+    late load cannot undo a newer one.
     """
     master = KeyedTable(
         spark,
@@ -98,8 +106,8 @@ def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     events, _ = validate_fields(people.read(spark, data_dir, "person_events"), MASTER_CHECKS)
-    in_march = F.col("received_at") < MONTH_END
-    for load in (events.where(in_march), events.where(~in_march)):
+    is_early = F.col("received_at") < cutoff
+    for load in (events.where(is_early), events.where(~is_early)):
         master.merge(
             load.selectExpr(
                 *PERSON_FIELDS,
@@ -111,12 +119,14 @@ def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.read().selectExpr(*PERSON_FIELDS, "if(from_event, source_id, NULL) AS event_id")
 
 
-def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_quality_gate(
+    spark: SparkSession, data_dir: str, *, max_reject_share: Fraction = Fraction(1, 4)
+) -> DataFrame:
     """Route the batches with at most a quarter rejected and hold the others whole; report each."""
     workspace = Workspace(spark, "quality-gate")
     events = people.read(spark, data_dir, "person_events")
     verdict = people.person_verdict(events)
-    gated = gate_batches(events, verdict, "batch_id", MAX_REJECT_SHARE, workspace)
+    gated = gate_batches(events, verdict, "batch_id", max_reject_share, workspace)
 
     flow, settings = people.shipped_flow("event_intake"), people.run_settings(workspace)
     write_files(gated.held, [workspace.path("held")], "parquet")

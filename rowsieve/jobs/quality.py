@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsieve.frames import union_all
 from rowsieve.functions.text import clean_code
 from rowsieve.functions.time import utc_day, utc_hour
 from rowsieve.jobs import people
-from rowsieve.operators.profile import completeness, failure_combinations
+from rowsieve.operators.profile import completeness, failure_combinations, propose_checks
 from rowsieve.operators.validate import Verdict
 
 PROPOSED_CHECKS = (
@@ -18,9 +19,6 @@ PROPOSED_CHECKS = (
     ("event_ts", "notNull"),
 )
 
-BASELINE_HOURS = 168
-SPIKE_FACTOR = 2
-
 
 def _count_rejects(events: DataFrame, *keys) -> DataFrame:
     rejected = people.person_verdict(events).rejected
@@ -125,6 +123,18 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness(people.read(spark, data_dir, "person_profiles"), fields)
 
 
+def proposed_checks(
+    spark: SparkSession, data_dir: str, *, max_fail_share: float = 0.05
+) -> DataFrame:
+    """A first draft of a spec's checks: per table and field, the rule that nearly all rows meet."""
+    return union_all(
+        propose_checks(people.read(spark, data_dir, name), max_fail_share).select(
+            F.lit(name).alias("source"), "*"
+        )
+        for name in people.SOURCE_TABLES
+    )
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose verdict the proposed checks would change, and the checks that decide it."""
     events = people.read(spark, data_dir, "person_events")
@@ -137,26 +147,28 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reject_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_rate_spikes(
+    spark: SparkSession, data_dir: str, *, baseline_hours: int = 168, factor: int = 2
+) -> DataFrame:
     """Each hour's rejects against the rate of the week before, flagged if more than double."""
     events = people.read(spark, data_dir, "person_events")
     hourly = _count_rejects(events, utc_hour("received_at").alias("hour"))
-    # Each hour also joins the following week's window, so no window spans the whole history.
-    own_week = F.floor(F.col("hour") / BASELINE_HOURS)
-    week_before = Window.partitionBy("week").orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
+    # Each hour also joins the following span's window, so no window holds the whole history.
+    own_span = F.floor(F.col("hour") / baseline_hours)
+    before = Window.partitionBy("span").orderBy("hour").rangeBetween(-baseline_hours, -1)
     is_spike = F.expr(
         "CAST(n_rejected AS DECIMAL(19)) * prior_rows"
-        f" > CAST(prior_rejected * {SPIKE_FACTOR} AS DECIMAL(19)) * n_rows"
+        f" > CAST(prior_rejected * {factor} AS DECIMAL(19)) * n_rows"
     )
     return (
-        hourly.withColumn("week", F.explode(F.array(own_week, own_week + 1)))
+        hourly.withColumn("span", F.explode(F.array(own_span, own_span + 1)))
         .withColumns(
             {
-                "prior_rows": F.sum("n_rows").over(week_before),
-                "prior_rejected": F.sum("n_rejected").over(week_before),
+                "prior_rows": F.sum("n_rows").over(before),
+                "prior_rejected": F.sum("n_rejected").over(before),
             }
         )
-        .where(F.col("week") == own_week)
+        .where(F.col("span") == own_span)
         .select(
             F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
             "n_rows",

@@ -98,3 +98,22 @@ WINDOW week AS (
     ORDER BY hour_start RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING
 )
 """
+
+# Each table's fields; those that hold text are starred.
+_FIELDS = {
+    "person_events": "event_id batch_id received_at event_ts name* age office* corrects_id",
+    "person_profiles": "profile_id name* age office* email* address address.street* address.city*"
+    " address.postcode* tags grade hired_on fte active notes* dt",
+    "offices": "office* city* region* opened_on closed_on",
+}
+
+RULES_MET_WIDELY = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source, '{field}' AS field, count(*) AS n_rows,
+               count(*) - count({field}) AS n_null,
+               count(*) FILTER ({f"{field} = ''" if is_text else "false"}) AS n_empty,
+               CASE WHEN {is_text} AND 20 * (n_null + n_empty) <= n_rows THEN 'notEmpty'
+                    WHEN 20 * n_null <= n_rows THEN 'notNull' END AS rule
+        FROM {table}"""
+    for table, fields in _FIELDS.items()
+    for field, is_text in ((name.rstrip("*"), name.endswith("*")) for name in fields.split())
+)

@@ -30,10 +30,6 @@ from rowsieve.streaming.runner import StreamSettings, await_all, delivery_name,
 
 N_INCREMENTS = 3
 
-# How late a record may be and still be published, and still count in the live reject rate.
-PUBLISHING = Timeliness("event_ts", "received_at", timedelta(days=7))
-MONITORING = Timeliness("event_ts", "received_at", timedelta(hours=24))
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -92,11 +88,14 @@ def stream_landing_files(
 
 
 def stream_dedup_publish(
-    spark: SparkSession, data_dir: str, n_increments: int = N_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    n_increments: int = N_INCREMENTS,
+    max_delay: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Publish each accepted record once, however often it is loaded or resent; return the topic.
 
-    Accepted rows that are undated, postdated or over a week late go to a side output.
+    Accepted rows that are undated, postdated or later than `max_delay` go to a side output.
     """
     workspace, streaming = _new_stream(spark, "stream-dedup")
     broker = FolderBroker(workspace.path("topics"))
@@ -106,7 +105,8 @@ def stream_dedup_publish(
         publish(records, broker, [PERSON_TOPIC], json_options=MICROSECOND_TIMESTAMPS, delivery=name)
 
     def start(events: DataFrame):
-        timely, untimely = PUBLISHING.split(events.where(people.person_verdict(events).accepted))
+        accepted = events.where(people.person_verdict(events).accepted)
+        timely, untimely = Timeliness("event_ts", "received_at", max_delay).split(accepted)
         new_records = first_sightings(timely, ["event_ts", *PERSON_FIELDS])
         return [
             streaming.for_each_batch(new_records, "publish", send, "update"),
@@ -119,11 +119,14 @@ def stream_dedup_publish(
 
 
 def stream_reject_rate_windows(
-    spark: SparkSession, data_dir: str, n_increments: int = N_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    n_increments: int = N_INCREMENTS,
+    max_delay: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Keep the reject rate of three-hour windows of event time, one starting every hour.
 
-    Rows that are undated, postdated or over a day late go to a side output.
+    Rows that are undated, postdated or later than `max_delay` go to a side output.
     """
     workspace, streaming = _new_stream(spark, "stream-windows")
     # A window's count only grows, so the greatest count is its latest state.
@@ -139,7 +142,7 @@ def stream_reject_rate_windows(
         windows.merge(changed)
 
     def start(events: DataFrame):
-        timely, untimely = MONITORING.split(events)
+        timely, untimely = Timeliness("event_ts", "received_at", max_delay).split(events)
         verdict = people.person_verdict(events)
         counts = window_counts(timely, verdict, "event_ts", length="3 hours", slide="1 hour")
         return [
@@ -168,11 +171,14 @@ def stream_topic_latest(
 
 
 def stream_reject_correction_match(
-    spark: SparkSession, data_dir: str, n_increments: int = N_INCREMENTS
+    spark: SparkSession,
+    data_dir: str,
+    n_increments: int = N_INCREMENTS,
+    patience: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Each streamed reject with the first correction that came within a day, or with nulls."""
     workspace, streaming = _new_stream(spark, "stream-corrections")
-    matcher = CorrectionMatcher(spark, workspace.path("matches"), PERSON_CHECKS)
+    matcher = CorrectionMatcher(spark, workspace.path("matches"), PERSON_CHECKS, patience)
     _replay_events(
         workspace, data_dir, lambda events: [matcher.start(events, streaming)], n_increments
     )

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowsieve.frames import union_all
 from rowsieve.functions.time import micros, micros_between, parse_stamp
 from rowsieve.jobs import people
 from rowsieve.jobs.people import CLOSING_TIME, PERSON, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.operators.enrich import stamp
 from rowsieve.operators.sequence import with_predecessor
 from rowsieve.operators.skew import latest_per_key
-from rowsieve.sinks.topics import FolderBroker, publish
+from rowsieve.sinks.topics import FolderBroker, message_bytes, message_columns, publish
 from rowsieve.sources.messages import decode_values
 from rowsieve.storage import Workspace
 
-# A retried run publishes again within this time.
-RETRY_WINDOW = timedelta(minutes=15)
-
 
 def topic_decode_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message and tell whether it is a tombstone, malformed, rejected or ok."""
@@ -47,14 +45,16 @@ def topic_decode_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_republished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_republished_messages(
+    spark: SparkSession, data_dir: str, *, retry_window: timedelta = timedelta(minutes=15)
+) -> DataFrame:
     """The messages that repeat their key's and partition's previous equal record within minutes."""
     record = ["partition_no", "msg_key", *PERSON_FIELDS]
     decoded = decode_values(people.read(spark, data_dir, "topic_messages"), "msg_value", PERSON)
     messages = decoded.where("well_formed").select(*record, "msg_offset", "sent_at")
     repeats = with_predecessor(messages, record, "msg_offset", ["msg_offset", "sent_at"])
     apart = F.abs(micros_between("previous.sent_at", "sent_at"))
-    return repeats.where(apart <= micros(RETRY_WINDOW)).selectExpr(
+    return repeats.where(apart <= micros(retry_window)).selectExpr(
         "partition_no", "msg_offset", "msg_key", "previous.msg_offset AS previous_offset"
     )
 
@@ -62,7 +62,7 @@ def topic_republished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's messages, bytes and keys, its busiest key, and its load against the mean."""
     messages = people.read(spark, data_dir, "topic_messages")
-    size = F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull(F.octet_length("msg_value"))
+    size = message_bytes(F.col("msg_key"), F.col("msg_value"))
     per_key = messages.groupBy("partition_no", "msg_key").agg(
         F.count("*").alias("n"), F.sum(size).alias("n_bytes")
     )
@@ -80,7 +80,36 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversized_messages(
+    spark: SparkSession, data_dir: str, *, max_bytes: int = 4096, run_time: datetime = CLOSING_TIME
+) -> DataFrame:
+    """Publish the accepted profiles whole, but set aside those too large for the broker.
+
+    A broker refuses such a message, and with it the whole write. Returns each accepted profile's
+    `sink`, the topic or the side folder `oversized`, and the size of its message.
+    """
+    workspace = Workspace(spark, "oversized-messages")
+    broker = FolderBroker(workspace.path("topics"))
+    profiles = people.read(spark, data_dir, "person_profiles")
+    records = stamp(profiles.where(people.person_verdict(profiles).accepted), run_time)
+    size = message_bytes(*message_columns(records.schema))
+    publish(records.where(size <= max_bytes), broker, [PERSON_TOPIC])
+    oversized = workspace.save(
+        records.withColumn("message_bytes", size).where(F.col("message_bytes") > max_bytes),
+        "oversized",
+    )
+    published = broker.messages(spark, PERSON_TOPIC).select(
+        F.from_json("value", "profile_id bigint")["profile_id"].alias("profile_id"),
+        F.lit("topic").alias("sink"),
+        message_bytes(F.col("key"), F.col("value")).alias("message_bytes"),
+    )
+    set_aside = oversized.selectExpr("profile_id", "'oversized' AS sink", "message_bytes")
+    return union_all([published, set_aside])
+
+
+def publish_changes_only(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
+) -> DataFrame:
     """Publish only those people of a full export whom the topic lacks or describes differently.
 
     Both sides are reduced to one row per name before they are joined, and only each name's last
@@ -109,6 +138,6 @@ def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "changes",
     )
-    records = stamp(changes.select("age", "name", "office"), CLOSING_TIME)
+    records = stamp(changes.select("age", "name", "office"), run_time)
     publish(records, FolderBroker(workspace.path("topics")), [PERSON_TOPIC])
     return changes

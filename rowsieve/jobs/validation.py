@@ -150,9 +150,10 @@ def add_fields_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_fields(accepted, fields).select("profile_id", *PERSON_FIELDS, "dt", "checked_at")
 
 
-def preview_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty accepted and rejected events, each with the size of its whole branch."""
+def preview_branches(spark: SparkSession, data_dir: str, *, n_rows: int = 20) -> DataFrame:
+    """The first accepted and rejected events, each with the size of its whole branch."""
     branches = validate_fields(people.read(spark, data_dir, "person_events"), PERSON_CHECKS)
-    return preview({"ok": branches.accepted, "ko": branches.rejected}, "event_id").selectExpr(
+    heads = preview({"ok": branches.accepted, "ko": branches.rejected}, "event_id", n_rows)
+    return heads.selectExpr(
         "dataset AS branch", "position", "event_id", *PERSON_FIELDS, "total_rows AS branch_rows"
     )

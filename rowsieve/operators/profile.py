@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowsieve.frames import report_frame, union_all
-from rowsieve.functions.fields import find_field
+from rowsieve.functions.fields import field_names, find_field
 from rowsieve.functions.text import strip_blanks
 from rowsieve.operators.validate import Verdict
 
@@ -55,6 +55,32 @@ def completeness(table: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def propose_checks(table: DataFrame, max_fail_share: float) -> DataFrame:
+    """For every field, the strictest built-in `rule` that at most `max_fail_share` of rows fail.
+
+    Returns `field`, `n_rows`, `n_null`, `n_empty` and `rule`, which is null if none is met that
+    widely. It takes one scan and sends one row of counts from each task.
+    """
+    per_field = []
+    for name in field_names(table.schema):
+        is_null, is_empty = Verdict(table.schema, [(name, "notNull"), (name, "notEmpty")]).fails
+        is_text = isinstance(find_field(table.schema, name).data_type, StringType)
+        allowed = F.count("*") * max_fail_share
+        rule = F.when(F.lit(is_text) & (F.count_if(is_empty) <= allowed), "notEmpty").when(
+            F.count_if(is_null) <= allowed, "notNull"
+        )
+        per_field.append(
+            F.struct(
+                F.lit(name).alias("field"),
+                F.count("*").alias("n_rows"),
+                F.count_if(is_null).alias("n_null"),
+                F.count_if(is_empty & ~is_null).alias("n_empty"),
+                rule.alias("rule"),
+            )
+        )
+    return table.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
+
+
 def failure_combinations(table: DataFrame, verdict: Verdict) -> DataFrame:
     """Count rows by the set of checks they fail, named by those checks' fields.
 

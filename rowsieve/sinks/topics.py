@@ -41,6 +41,11 @@ def message_columns(
     return key_value.cast("string").alias("key"), value.alias("value")
 
 
+def message_bytes(key: Column, value: Column) -> Column:
+    """The size of a message's key and value in UTF-8."""
+    return F.zeroifnull(F.octet_length(key)) + F.zeroifnull(F.octet_length(value))
+
+
 def to_messages(
     table: DataFrame,
     topics: Sequence[str],

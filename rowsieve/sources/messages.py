@@ -10,6 +10,17 @@ from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_values
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """What Spark's Kafka source returns, in a batch or a stream, as a table of text messages."""
+    return records.selectExpr(
+        "offset AS msg_offset",
+        "partition AS partition_no",
+        "timestamp AS sent_at",
+        "make_valid_utf8(CAST(key AS STRING)) AS msg_key",
+        "make_valid_utf8(CAST(value AS STRING)) AS msg_value",
+    )
+
+
 def decode_values(
     messages: DataFrame, value: str, schema: StructType, lenient: StructType | None = None
 ) -> DataFrame:

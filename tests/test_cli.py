@@ -1,11 +1,14 @@
 import json
+from datetime import date, timedelta
+from fractions import Fraction
 
 import pytest
 
 from rowsieve import in_range
 from rowsieve.cli import main
+from rowsieve.jobs.catalog import parse_parameters, ready_made_jobs
 from tests import specs
-from tests.support import lines_in
+from tests.support import lines_in, utc
 
 OWN_RULES = {"senior": in_range(35, 120)}
 
@@ -56,6 +59,16 @@ def test_preview_shows_rows_and_writes_nothing(command, tmp_path):
     assert not (tmp_path / "discards").exists()
 
 
+def test_propose_prints_the_checks_that_enough_rows_pass(command, tmp_path):
+    def proposed(share):
+        _, output = command("propose", specs.intake(tmp_path), "--max-fail-share", share)
+        (params,) = printed_records(output)
+        return [(item["field"], *item["validations"]) for item in params["validations"]]
+
+    assert proposed("0") == [("name", "notEmpty"), ("office", "notNull")]
+    assert proposed("0.5") == [("age", "notNull"), ("name", "notEmpty"), ("office", "notEmpty")]
+
+
 def test_stream_catches_up_and_stops(command, tmp_path):
     code, _ = command("stream", specs.intake(tmp_path), "--checkpoint", str(tmp_path / "progress"))
     assert code == 0
@@ -68,3 +81,25 @@ def test_jobs_are_listed_and_can_be_saved(command, tmp_path, capfd, awkward_data
     output = ["--output", str(tmp_path / "out"), "--format", "json"]
     assert main(["job", "topic_partition_load", awkward_data, *output]) == 0
     assert len(lines_in(tmp_path / "out")) == 4
+
+
+def test_a_job_takes_its_parameters_from_the_command_line(command, tmp_path, capfd, awkward_data):
+    job = ["job", "preview_branches", awkward_data, "--format", "json"]
+    assert main([*job, "--set", "n_rows=3", "--output", str(tmp_path / "out")]) == 0
+    assert len(lines_in(tmp_path / "out")) == 6
+    assert main([*job, "--set", "n_row=3"]) == main([*job, "--set", "n_rows=few"]) == 1
+    assert "did you mean 'n_rows'" in capfd.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "text", "value"),
+    [
+        ("daily_partition_backfill", "first_day", "2024-03-02", date(2024, 3, 2)),
+        ("batch_quality_gate", "max_reject_share", "1/3", Fraction(1, 3)),
+        ("stream_dedup_publish", "max_delay", "1.5d", timedelta(hours=36)),
+        ("person_intake_refresh", "cutoffs", "2024-03-02", (utc(2024, 3, 2),)),
+        ("discard_replay", "run_time", "2024-03-02T02:00+02:00", utc(2024, 3, 2)),
+    ],
+)
+def test_a_parameter_is_read_like_its_default(job, name, text, value):
+    assert parse_parameters(ready_made_jobs()[job], [f"{name}={text}"]) == {name: value}

@@ -65,12 +65,14 @@ STATEMENTS = {
     quality.office_quality_rollup: quality_sql.REJECT_RATES_BY_OFFICE,
     quality.unknown_office_codes: quality_sql.UNREGISTERED_CODES,
     quality.field_completeness_profile: quality_sql.FIELD_COMPLETENESS,
+    quality.proposed_checks: quality_sql.RULES_MET_WIDELY,
     quality.rule_change_impact: quality_sql.CHANGED_VERDICTS,
     quality.reject_rate_spikes: quality_sql.HOURLY_SPIKES,
     discards.discard_replay: discards_sql.REPLAYED_DISCARDS,
     discards.discard_reason_history: discards_sql.REASONS_PER_WEEK,
     discards.discard_repair: discards_sql.REPAIRED_REJECTS,
     discards.discard_resolution_time: discards_sql.NEXT_PUBLICATIONS,
+    discards.discard_erasure: discards_sql.ERASED_OR_KEPT,
     discards.correction_chains: discards_sql.CORRECTION_FAMILIES,
     topic.topic_decode_revalidate: topic_sql.DECODED_MESSAGES,
     topic.topic_republished_messages: topic_sql.REPUBLICATIONS,

@@ -1,4 +1,5 @@
 import json
+import statistics
 import uuid
 from pathlib import Path
 
@@ -16,7 +17,11 @@ from rowsieve import (
     run_spec,
     to_messages,
 )
+from rowsieve.jobs import people
 from rowsieve.jobs.dataflows import BOOTSTRAP_SERVERS, broker_delivery
+from rowsieve.jobs.topic import oversized_messages
+from rowsieve.operators.enrich import stamp
+from rowsieve.sources.messages import decode_values, from_kafka
 from tests import specs
 from tests.support import bag, physical_plan, utc
 
@@ -61,6 +66,34 @@ def test_a_folder_topic_may_have_any_name_and_be_listed_twice(spark, table, tmp_
     assert [path.name for path in tmp_path.iterdir()] == ["topics"]
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
+def test_only_messages_above_the_limit_are_set_aside(spark, data_dir):
+    profiles = people.read(spark, data_dir, "person_profiles")
+    accepted = stamp(profiles.where("office <> '' AND age IS NOT NULL"), people.CLOSING_TIME)
+    sizes = {
+        json.loads(value)["profile_id"]: len((key or "").encode()) + len(value.encode())
+        for _, key, value in to_messages(accepted, ["person"]).collect()
+    }
+    limit = statistics.median_low(sizes.values() or [0])
+    assert bag(oversized_messages(spark, data_dir, max_bytes=limit)) == bag(
+        (profile_id, "topic" if size <= limit else "oversized", size)
+        for profile_id, size in sizes.items()
+    )
+
+
+def test_kafka_records_become_text_messages(spark):
+    # Made up: a record, a tombstone, and a value that is not UTF-8.
+    values = ['{"name":"Zoë"}'.encode(), None, b"\xff"]
+    records = spark.createDataFrame(
+        [(b"k", value, 3, offset, utc(2024, 5, 1)) for offset, value in enumerate(values)],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+    )
+    decoded = decode_values(from_kafka(records), "msg_value", people.PERSON)
+    assert bag(decoded.select("partition_no", "msg_offset", "msg_key", "msg_value", "name")) == bag(
+        [(3, 0, "k", '{"name":"Zoë"}', "Zoë"), (3, 1, "k", None, None), (3, 2, "k", "\ufffd", None)]
+    )
+
+
 def recording_connector(folder: Path):
     """A data source that notes what it is given, to stand in for the Kafka connector."""
 
