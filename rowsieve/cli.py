@@ -19,7 +19,7 @@ from rowsieve.functions.rules import BUILT_IN_RULES
 from rowsieve.functions.time import parse_instant
 from rowsieve.jobs.catalog import defaults_of, parse_parameters, ready_made_jobs
 from rowsieve.operators.profile import propose_checks
-from rowsieve.plans.dataflow import check_wiring, open_dataflow, run_spec
+from rowsieve.plans.dataflow import check_wiring, open_dataflow, run_spec, split_by_source
 from rowsieve.plans.dry_run import source_checks, try_sources
 from rowsieve.plans.inputs import open_source
 from rowsieve.plans.settings import RunSettings
@@ -172,7 +172,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     """run a spec on the files that are new in its sources' folders"""
     spark, flows, settings = _open(arguments)
     streaming = StreamSettings(arguments.checkpoint, arguments.interval)
-    await_all([stream_dataflow(spark, flow, settings, streaming) for flow in flows])
+    parts = [part for flow in flows for part in split_by_source(flow)]
+    await_all([stream_dataflow(spark, part, settings, streaming) for part in parts])
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from rowsieve.frames import union_all
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import read_outputs
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
-from rowsieve.session import session_setting
+from rowsieve.session import session_defaults
 from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS
 from rowsieve.sinks.topics import FolderBroker, publish
 from rowsieve.sources.json_arrays import READ
@@ -72,7 +72,7 @@ def stream_landing_files(
     settings = people.run_settings(workspace, run_time=None)
     files = people.read(spark, data_dir, "person_files")
     # By default Spark looks up each new file of a batch in a task of its own.
-    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with session_defaults(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         for increment in time_slices(files, "landed_at", n_increments):
             land_files(increment, workspace.path("landing"))
             await_all([stream_dataflow(spark, flow, settings, streaming)])
@@ -109,7 +109,7 @@ def stream_dedup_publish(
         timely, untimely = Timeliness("event_ts", "received_at", max_delay).split(accepted)
         new_records = first_sightings(timely, ["event_ts", *PERSON_FIELDS])
         return [
-            streaming.for_each_batch(new_records, "publish", send, "update"),
+            streaming.for_each_batch(new_records, "publish", send, "update", large_state=True),
             streaming.append_to_folder(untimely, "set-aside", workspace.path("set_aside")),
         ]
 

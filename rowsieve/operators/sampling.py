@@ -15,7 +15,8 @@ def stratified_sample(
 
     Rows are ranked by a hash of their unique id, so the draw does not depend on partitioning.
     Spark applies the rank limit within each task before it shuffles, so a large stratum reaches
-    its reducer as `size` rows per task.
+    its reducer as `size` rows per task. For a size above 1000, it does so only if the session
+    raises `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     stratum = F.struct(*strata).alias("_stratum")
     by_lot = Window.partitionBy(*strata).orderBy(F.xxhash64(row_id, F.lit(seed)), row_id)

@@ -91,6 +91,29 @@ def check_wiring(flow: Dataflow) -> None:
                 raise WiringError(f"sink {sink.name!r} lists topics but writes {sink.format} files")
 
 
+def split_by_source(flow: Dataflow) -> list[Dataflow]:
+    """One dataflow for each source that reaches a sink. Sources never mix, so nothing is lost."""
+    check_wiring(flow)
+    if len(flow.sources) == 1:
+        return [flow]
+    origin = {name: source for source in flow.sources for name in dataset_names(source)}
+    traced = []
+    for step, input_name in step_inputs(flow):
+        source = origin[input_name]
+        traced.append((source, replace(step, params={**step.params, "input": input_name})))
+        origin |= dict.fromkeys(step.outputs, source)
+    parts = (
+        Dataflow(
+            f"{flow.name}.{source.name}",
+            (source,),
+            tuple(step for start, step in traced if start is source),
+            tuple(sink for sink in flow.sinks if origin[sink.input] is source),
+        )
+        for source in flow.sources
+    )
+    return [part for part in parts if part.sinks]
+
+
 def apply_steps(
     flow: Dataflow, sources: Mapping[str, DataFrame], settings: RunSettings
 ) -> Datasets:
@@ -134,8 +157,8 @@ def run_dataflow(
     Whatever can be known beforehand is refused before the first write. Sinks are not atomic
     together: a later failure raises `SinkError`, and running again publishes again.
 
-    With `delivery_name`, each folder gets a subfolder `delivery=<name>` that a rerun replaces,
-    whatever its save mode. Streams use that to make replayed batches harmless.
+    With `delivery_name`, each folder gets a subfolder `delivery=...` that a rerun under that name
+    replaces, whatever its save mode. Streams use that to make replayed batches harmless.
     """
     with open_dataflow(spark, flow, settings, inputs) as datasets:
         for sink in flow.sinks:
@@ -149,9 +172,11 @@ def run_dataflow(
 
         so_far: list[Delivery] = []
 
-        def deliver(sink: Sink) -> list[Delivery]:
+        def deliver(sink_no: int, sink: Sink) -> list[Delivery]:
+            # Sinks may share a folder or a topic, and must not replace each other's deliveries.
+            name = delivery_name and f"{delivery_name}-{sink_no}"
             try:
-                counts = write_sink(sink, datasets[sink.input], settings, delivery_name)
+                counts = write_sink(sink, datasets[sink.input], settings, name)
                 done = [
                     Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)
                 ]
@@ -164,7 +189,7 @@ def run_dataflow(
                 raise SinkError(flow.name, sink.name, so_far) from error
             return done
 
-        per_sink = in_parallel(spark, deliver, zip(flow.sinks), settings.concurrent_sinks)
+        per_sink = in_parallel(spark, deliver, enumerate(flow.sinks), settings.concurrent_sinks)
         return [delivery for done in per_sink for delivery in done]
 
 

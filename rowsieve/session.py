@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +25,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a SQL setting for the length of the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For the length of the block, apply those of `settings` that the session leaves unset."""
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                stack.enter_context(session_setting(spark, key, value))
+        yield

@@ -66,9 +66,9 @@ class Landing:
         if not storage.exists(spark, self.folder):
             raise WiringError(f"the landing folder {self.folder} does not exist")
         self._scan = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(self.folder)
-        self._listing = self._scan._jdf.inputFiles()
+        self._listed, n_files = storage.input_files(self._scan)
         self.n_bytes = storage.size_in_bytes(spark, self.folder)
-        self.n_tasks = tasks_for(spark, self.n_bytes, len(self._listing))
+        self.n_tasks = tasks_for(spark, self.n_bytes, n_files)
 
     def files(self) -> DataFrame:
         """The files for `json_files.parse_files`: by `body` if possible, else by `uri` and `size`.
@@ -87,12 +87,8 @@ class Landing:
 
     def missing_from(self, scanned: DataFrame) -> DataFrame:
         """The `file_name` of each listed file that a scan of the folder has not returned."""
-        uris = self.spark._jsparkSession.createDataset(
-            storage.as_jvm_sequence(self.spark, self._listing),
-            getattr(self.spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
-        )
-        listed = _named_children(DataFrame(uris.toDF(), self.spark).toDF("uri"), self.folder)
-        return listed.select("file_name").join(scanned, "file_name", "left_anti")
+        listed = _named_children(self._listed, self.folder).select("file_name")
+        return listed.join(scanned, "file_name", "left_anti")
 
     def empty_files(self) -> DataFrame:
         """The `file_name` of each empty file, found without opening any."""

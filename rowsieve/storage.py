@@ -21,7 +21,7 @@ def _locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def as_jvm_sequence(spark: SparkSession, array):
+def _as_sequence(spark: SparkSession, array):
     """Wrap a JVM array so that it can be used there whole; Python would fetch it item by item."""
     return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
 
@@ -83,7 +83,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         file_system.listStatus(target)
     )
-    listing = as_jvm_sequence(spark, paths).mkString("\0")
+    listing = _as_sequence(spark, paths).mkString("\0")
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
@@ -95,6 +95,14 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str
     return [(file.getPath().toUri().toString(), file.getLen()) for file in found if file.isFile()]
 
 
+def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """`scan.inputFiles()` as a table of `uri`, and its length. The list stays in the JVM."""
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(_as_sequence(spark, uris), as_text)
+    return DataFrame(listed.toDF(), spark).toDF("uri"), len(uris)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a spec or a progress marker."""
     file_system, target = _locate(spark, path)

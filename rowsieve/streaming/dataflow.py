@@ -26,6 +26,8 @@ def stream_dataflow(
 ) -> StreamingQuery:
     """Watch the folder of the dataflow's only source, and take each new file once.
 
+    For several sources, start one stream on each part that `split_by_source` returns.
+
     Files must appear whole, by a rename; names starting with `_` or `.` count as not yet there.
     For a JSON source, declare the schema, since a batch may hold too few records to infer it
     from, and set `onBroken` to `skip` unless a broken file is to stop the stream.
@@ -40,7 +42,7 @@ def stream_dataflow(
     def route(files: DataFrame, batch_no: int) -> None:
         session, name = files.sparkSession, delivery_name(files, batch_no)
         landing = Landing(session, folder)
-        _list_empty_files(landing, flow, settings)
+        _list_empty_files(landing, flow, settings, delivery_name(files, "empty-files"))
         # A batch never needs more tasks than the whole folder would.
         with open_files(files.coalesce(landing.n_tasks), source) as inputs:
             run_dataflow(session, flow, settings, inputs, delivery_name=name)
@@ -70,16 +72,16 @@ def stream_rows(
     return streaming.for_each_batch(stream, flow.name, route)
 
 
-def _list_empty_files(landing: Landing, flow: Dataflow, settings: RunSettings) -> None:
+def _list_empty_files(landing: Landing, flow: Dataflow, settings: RunSettings, name: str) -> None:
     """Empty files start a batch but are not in it. List all of them in one delivery."""
     (source,) = flow.sources
     with cached(list_as_broken(landing.empty_files())) as files:
         if files.isEmpty():
             return
         lists = list_files(files, source)
-        for sink in flow.sinks:
+        for sink_no, sink in enumerate(flow.sinks):
             if sink.input in lists and not sink.publishes:
-                write_sink(sink, lists[sink.input], settings, "empty-files")
+                write_sink(sink, lists[sink.input], settings, f"{name}-{sink_no}")
 
 
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:

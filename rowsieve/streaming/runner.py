@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsieve import storage
+from rowsieve.session import session_defaults
 
 log = logging.getLogger(__name__)
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -37,15 +47,21 @@ class StreamSettings:
         name: str,
         handle: Callable[[DataFrame, int], None],
         output_mode: str = "append",
+        large_state: bool = False,
     ) -> StreamingQuery:
-        """After a stop, the last batch may reach `handle` again under the same number."""
-        return self.writer(stream, name).outputMode(output_mode).foreachBatch(handle).start()
+        """After a stop, the last batch may reach `handle` again under the same number.
+
+        State that grows with the traffic would not fit the executors' heaps. With `large_state`
+        it is kept in RocksDB, unless the session names a state store of its own.
+        """
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+            return self.writer(stream, name).outputMode(output_mode).foreachBatch(handle).start()
 
     def append_to_folder(self, stream: DataFrame, name: str, folder: str) -> StreamingQuery:
         return self.writer(stream, name).format("parquet").start(folder)
 
 
-def delivery_name(batch: DataFrame, batch_no: int) -> str:
+def delivery_name(batch: DataFrame, batch_no: int | str) -> str:
     """A name for a micro-batch's output that is the same when the batch is replayed.
 
     It includes the id kept in the checkpoint: a stream begun afresh counts from zero again, and

@@ -75,6 +75,17 @@ def test_stream_catches_up_and_stops(command, tmp_path):
     assert lines_in(tmp_path / "discards") == specs.DISCARD_LINES
 
 
+def test_stream_watches_each_source_and_lets_sinks_share_a_folder(command, tmp_path):
+    spec = specs.intake(tmp_path)
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.jsonl").write_text('{"age":7}')
+    spec["dataflows"][0]["sources"].append({"name": "more", "path": "lines", "format": "JSONL"})
+    specs.sinks(spec).extend(specs.folder_sink("more", tmp_path / "discards") for _ in range(2))
+    code, _ = command("stream", spec, "--checkpoint", str(tmp_path / "progress"))
+    assert code == 0
+    assert lines_in(tmp_path / "discards") == sorted([*specs.DISCARD_LINES, *['{"age":7}'] * 2])
+
+
 def test_jobs_are_listed_and_can_be_saved(command, tmp_path, capfd, awkward_data):
     assert main(["jobs"]) == 0
     assert "topic_partition_load" in capfd.readouterr().out

@@ -128,6 +128,19 @@ def test_records_are_known_again_after_a_restart_up_to_the_last_timely_instant(s
     assert bag(name for names in batches.values() for name in names) == bag(["old", None, "edge"])
 
 
+def test_large_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    def start(stream, streaming):
+        counts = stream.groupBy("name").count()
+        return streaming.for_each_batch(
+            counts, "t", lambda rows, _: rows.collect(), "update", large_state=True
+        )
+
+    settings_before = spark.conf.getAll
+    Feed(spark, tmp_path, "name string", start).add(("a",))
+    assert list(tmp_path.glob("checkpoints/t/state/**/*.changelog"))
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_fix_is_matched_across_increments_at_both_ends_of_its_day(spark, tmp_path):
     matcher = CorrectionMatcher(spark, str(tmp_path / "matches"), [("age", "notNull")])
     schema = "event_id long, corrects_id long, age int, received_at timestamp"
