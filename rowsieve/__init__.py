@@ -16,6 +16,11 @@ from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import load_spec, parse_spec
 from rowsieve.sinks.files import read_files, write_files
 from rowsieve.sinks.topics import FolderBroker, KafkaBroker, publish, to_messages
+from rowsieve.stores.daily import DailyTables
+from rowsieve.stores.incremental import IncrementalLoad
+from rowsieve.stores.keyed import KeyedTable
+from rowsieve.streaming.dataflow import stream_dataflow, stream_rows
+from rowsieve.streaming.runner import StreamSettings
 
 __all__ = [
     "BUILT_IN_FUNCTIONS",
@@ -23,15 +28,19 @@ __all__ = [
     "ERROR_COLUMN",
     "BrokenFilesError",
     "Check",
+    "DailyTables",
     "Delivery",
     "DestinationExistsError",
     "FolderBroker",
+    "IncrementalLoad",
     "KafkaBroker",
+    "KeyedTable",
     "RowsieveError",
     "Rule",
     "RunSettings",
     "SinkError",
     "SpecLayoutError",
+    "StreamSettings",
     "Verdict",
     "WiringError",
     "add_fields",
@@ -46,6 +55,8 @@ __all__ = [
     "read_files",
     "run_dataflow",
     "run_spec",
+    "stream_dataflow",
+    "stream_rows",
     "to_messages",
     "validate_fields",
     "write_files",

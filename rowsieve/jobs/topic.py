@@ -112,8 +112,8 @@ def publish_changes_only(
 ) -> DataFrame:
     """Publish only those people of a full export whom the topic lacks or describes differently.
 
-    Both sides are reduced to one row per name before they are joined, and only each name's last
-    message is decoded.
+    Both sides are reduced to one row per name, which leaves them partitioned alike for a merge
+    join. Only each name's last message is decoded.
     """
     profiles = people.read(spark, data_dir, "person_profiles").select("profile_id", *PERSON_FIELDS)
     publishable = profiles.where(people.person_verdict(profiles).accepted).dropna(subset=["name"])
@@ -127,7 +127,7 @@ def publish_changes_only(
     compared = latest_per_key(publishable, ["name"], ["profile_id"]).join(
         last_said.selectExpr(
             "name", "age AS last_age", "office AS last_office", "msg_value IS NOT NULL AS is_known"
-        ),
+        ).hint("merge"),
         "name",
         "left",
     )

@@ -76,14 +76,15 @@ def split_join(
     """Join `facts` to a `lookup` of any size that has one row per key.
 
     Facts with a heavy key stay where they are and meet their few lookup rows by broadcast. The
-    others, which spread evenly, take an ordinary join.
+    others, which spread evenly, take a merge join. That is asked for by name, or else Spark may go
+    by the size of compressed files and broadcast the whole lookup.
     """
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides")
     heavy = has_heavy_key(facts, keys)
     crowded = facts.where(heavy).join(F.broadcast(lookup.where(heavy)), keys, how)
-    return crowded.unionByName(facts.where(~heavy).join(lookup, keys, how))
+    return crowded.unionByName(facts.where(~heavy).join(lookup.hint("merge"), keys, how))
 
 
 def lookup_join(
