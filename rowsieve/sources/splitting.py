@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_PIECE_BYTES = 128 * 1024 * 1024
 
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_UNSTRUCTURED_BYTES = bytes(byte for byte in range(256) if byte not in b'"[]{},')
+_DEPTH_STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 # For each assumption: the change in depth, and the depth and offset of the shallowest comma.
 _OUTLINE_KEYS = ("change", "comma_depth", "comma_at")
@@ -93,22 +95,21 @@ def _starts_escaped(file, start: int) -> bool:
 def outline(data: bytes, starts_escaped: bool) -> tuple[int, list[dict]]:
     """The number of real quotes in `data`, and its outline if it starts outside and in a string."""
     data = _ESCAPE.sub(b"__", b"_" + data[1:] if starts_escaped else data)
-    text = np.frombuffer(data, np.uint8)
-    offsets = np.flatnonzero(np.isin(text, list(b'"[]{},')))
-    marks = text[offsets]
-    quotes = np.cumsum(marks == ord('"'))
-    steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+    comma_offsets = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(","))
+    marks = np.frombuffer(data.translate(None, _UNSTRUCTURED_BYTES), np.uint8)
+    is_quote, is_comma, steps = marks == ord('"'), marks == ord(","), _DEPTH_STEPS[marks]
+    after_odd_quotes = np.logical_xor.accumulate(is_quote)
     outlines = []
-    for in_string in (0, 1):
-        outside = quotes % 2 == in_string
-        depths = np.cumsum(steps * outside)
-        commas = np.flatnonzero(outside & (marks == ord(",")))
+    for starts_in_string in (False, True):
+        outside = after_odd_quotes == starts_in_string
+        depths = np.cumsum(steps * outside, dtype=np.int32)
         found = {"change": int(depths[-1]) if len(depths) else 0}
-        if len(commas):
-            shallowest = commas[np.argmin(depths[commas])]
-            found |= {"comma_depth": int(depths[shallowest]), "comma_at": int(offsets[shallowest])}
+        if len(comma_depths := depths[is_comma & outside]):
+            shallowest = np.argmin(comma_depths)
+            offset = comma_offsets[outside[is_comma]][shallowest]
+            found |= {"comma_depth": int(comma_depths[shallowest]), "comma_at": int(offset)}
         outlines.append(found)
-    return int(quotes[-1]) if len(quotes) else 0, outlines
+    return int(np.count_nonzero(is_quote)), outlines
 
 
 def _outline_ranges(
