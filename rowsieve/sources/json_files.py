@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -35,18 +35,15 @@ def parse_files(
     many tasks. Without `positions` its records are numbered per piece, which saves a join.
     Without `cache`, every action parses the files again and no executor disk is taken up.
     """
-    with ExitStack() as stack:
-        whole, parts = stack.enter_context(cached(audit_files(files, schema), cache)), []
-        if "uri" in files.columns:
-            unopened = F.coalesce(F.col("size") > 0, F.lit(False))
-            large = whole.where(unopened).select("file_name", "uri", "size")
-            whole = whole.where(~unopened).drop("uri", "size")
-            if n_bytes := large.agg(F.sum("size")).first()[0]:
-                pieces = split_arrays(large, n_bytes, json_arrays.WHOLE_FILE_BYTES // 4)
-                audited = stack.enter_context(cached(audit_files(pieces, schema), cache))
-                parts.append(_reunite(audited, positions))
-        arrays, lists = zip(Parsed(whole, whole.drop("document")), *parts)
-        yield Parsed(union_all(arrays), union_all(lists))
+    with cached(audit_files(files, schema), cache) as audited:
+        whole, large = _set_large_files_apart(audited)
+        n_bytes = 0 if large is None else large.agg(F.sum("size")).first()[0]
+        if not n_bytes:
+            yield whole
+            return
+        pieces = split_arrays(large, n_bytes, json_arrays.WHOLE_FILE_BYTES // 4)
+        with cached(audit_files(pieces, schema), cache) as audited_pieces:
+            yield Parsed(*map(union_all, zip(whole, _reunite(audited_pieces, positions))))
 
 
 @contextmanager
@@ -66,6 +63,16 @@ def list_as_broken(empty_files: DataFrame) -> DataFrame:
     )
 
 
+def _set_large_files_apart(audited: DataFrame) -> tuple[Parsed, DataFrame | None]:
+    """The files that came with their body, and the `uri` and `size` of those still to be read."""
+    large = None
+    if "uri" in audited.columns:
+        unread = F.coalesce(F.col("size") > 0, F.lit(False))
+        large = audited.where(unread).select("file_name", "uri", "size")
+        audited = audited.where(~unread).drop("uri", "size")
+    return Parsed(audited, audited.drop("document")), large
+
+
 def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
     """Judge each file by its worst piece, so that it is read whole or not at all."""
     summaries = pieces.drop("document")

@@ -25,6 +25,9 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# In update mode a batch without data can only drop old state, which the next one does as well.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -54,7 +57,9 @@ class StreamSettings:
         State that grows with the traffic would not fit the executors' heaps. With `large_state`
         it is kept in RocksDB, unless the session names a state store of its own.
         """
-        with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+        defaults = dict(_STATE_ON_DISK if large_state else {})
+        defaults |= _NO_IDLE_BATCHES if output_mode == "update" else {}
+        with session_defaults(stream.sparkSession, defaults):
             return self.writer(stream, name).outputMode(output_mode).foreachBatch(handle).start()
 
     def append_to_folder(self, stream: DataFrame, name: str, folder: str) -> StreamingQuery:
