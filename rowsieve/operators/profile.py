@@ -63,22 +63,25 @@ def propose_checks(table: DataFrame, max_fail_share: float) -> DataFrame:
     """
     per_field = []
     for name in field_names(table.schema):
-        is_null, is_empty = Verdict(table.schema, [(name, "notNull"), (name, "notEmpty")]).fails
-        is_text = isinstance(find_field(table.schema, name).data_type, StringType)
-        allowed = F.count("*") * max_fail_share
-        rule = F.when(F.lit(is_text) & (F.count_if(is_empty) <= allowed), "notEmpty").when(
-            F.count_if(is_null) <= allowed, "notNull"
-        )
+        value, data_type = find_field(table.schema, name)
+        is_text = isinstance(data_type, StringType)
         per_field.append(
             F.struct(
                 F.lit(name).alias("field"),
-                F.count("*").alias("n_rows"),
-                F.count_if(is_null).alias("n_null"),
-                F.count_if(is_empty & ~is_null).alias("n_empty"),
-                rule.alias("rule"),
+                F.lit(is_text).alias("is_text"),
+                F.count(value).alias("n_filled"),
+                (F.count_if(value == "") if is_text else F.lit(0)).cast("long").alias("n_empty"),
             )
         )
-    return table.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
+    counts = (
+        table.agg(F.count("*").alias("n_rows"), F.array(*per_field).alias("fields"))
+        .select("n_rows", F.inline("fields"))
+        .withColumn("n_null", F.col("n_rows") - F.col("n_filled"))
+    )
+    allowed = F.col("n_rows") * max_fail_share
+    seldom_empty = F.col("is_text") & (F.col("n_null") + F.col("n_empty") <= allowed)
+    rule = F.when(seldom_empty, "notEmpty").when(F.col("n_null") <= allowed, "notNull")
+    return counts.select("field", "n_rows", "n_null", "n_empty", rule.alias("rule"))
 
 
 def failure_combinations(table: DataFrame, verdict: Verdict) -> DataFrame:

@@ -16,7 +16,7 @@ from rowsieve.functions.fields import unknown_name
 from rowsieve.plans.spec import Source
 from rowsieve.sources import json_arrays
 from rowsieve.sources.json_files import Parsed, parse_files, parse_landing
-from rowsieve.sources.landing import Landing
+from rowsieve.sources.landing import ANY_FILE_AGE, Landing
 
 Datasets = dict[str, DataFrame]
 
@@ -84,7 +84,7 @@ def read_table(
         if not as_stream:
             return spark.read.load(path, file_format, schema, **options)
         schema = schema or spark.read.load(path, file_format, **options).schema
-        return spark.readStream.load(path, file_format, schema, **options)
+        return spark.readStream.load(path, file_format, schema, **(ANY_FILE_AGE | options))
     except AnalysisException as error:
         raise WiringError(f"source {source.name!r} cannot be read: {error}") from error
 

@@ -25,6 +25,9 @@ _LISTING_OPTIONS = {
 _HIDDEN_SOURCE_FILES = "{[._]*,}" + _SUFFIX
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A stream would pass over a file that is moved in with a date over a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _FILES_PER_TASK = 1000
 
@@ -98,7 +101,7 @@ class Landing:
 def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of what `Landing.files` returns, for each file as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.options(**_LISTING_OPTIONS).load(folder)
+    scan = reader.options(**_LISTING_OPTIONS, **ANY_FILE_AGE).load(folder)
     return union_all([_small_files(scan, folder), _large_files(scan, folder)])
 
 

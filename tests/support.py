@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -76,6 +77,13 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_distributed(table: DataFrame) -> None:
+    """No step pairs all rows, calls Python per row, or sorts a window in a single task."""
+    plan = physical_plan(table)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def lines_in(folder: Path) -> list[str]:
     """The sorted lines of all part files in or below `folder`."""
     texts = (path.read_text("utf-8") for path in folder.rglob("part-*"))

@@ -24,7 +24,7 @@ from rowsieve.jobs import (
     validation,
     validation_sql,
 )
-from tests.support import assert_equals_sql
+from tests.support import assert_distributed, assert_equals_sql
 
 STATEMENTS = {
     intake.person_intake_job: intake_sql.ROUTED_RECORDS,
@@ -90,4 +90,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(spark, job, data_dir):
-    assert_equals_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+    result = job(spark, data_dir)
+    assert_distributed(result)
+    assert_equals_sql(result, STATEMENTS[job], data_dir)

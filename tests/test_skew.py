@@ -16,7 +16,7 @@ from rowsieve.operators.sequence import nearest_match, with_predecessor
 from rowsieve.operators.uniqueness import key_conflicts
 from rowsieve.session import session_setting
 from rowsieve.storage import Workspace
-from tests.support import bag, physical_plan, utc
+from tests.support import assert_distributed, bag, physical_plan, utc
 
 
 @pytest.fixture(params=["broadcast", "split"])
@@ -174,3 +174,15 @@ def test_reconciliation_counts_copies_and_treats_nulls_as_equal(spark):
     assert bag(reconcile(given, delivered, ["name"])) == bag(
         [("lost", 2, 1, "lost"), ("doubled", 1, 2, "doubled"), ("new", 0, 1, "unexpected")]
     )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT * FROM range(9) a CROSS JOIN range(9) b",
+        "SELECT rank() OVER (ORDER BY -id) FROM range(9)",
+    ],
+)
+def test_plans_that_cannot_scale_are_noticed(spark, query):
+    with pytest.raises(AssertionError):
+        assert_distributed(spark.sql(query))

@@ -1,6 +1,7 @@
 """Streams at the edges of their increments: boundary times, late rows and replayed batches."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -91,6 +92,24 @@ def test_a_stream_reads_large_files_in_pieces(spark, tmp_path, monkeypatch):
     ]
 
 
+@pytest.mark.parametrize("file_format", ["JSON", "JSONL"])
+def test_a_file_that_arrives_with_an_old_date_is_taken(spark, tmp_path, file_format):
+    spec = specs.intake(tmp_path)
+    specs.source(spec).update(path="in", format=file_format)
+    settings = RunSettings(input_root=str(tmp_path), broker=FolderBroker(str(tmp_path / "topics")))
+
+    def catch_up():
+        streaming = StreamSettings(str(tmp_path / "checkpoints"))
+        await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
+
+    catch_up()
+    old_file = tmp_path / "in" / "old.json"
+    old_file.write_text(json.dumps(specs.PEOPLE))
+    os.utime(old_file, (START.timestamp(),) * 2)
+    catch_up()
+    assert lines_in(tmp_path / "discards") == sorted(specs.DISCARD_LINES * 2)
+
+
 def test_a_stream_begun_afresh_adds_to_what_the_last_one_wrote(spark, tmp_path):
     spec = specs.intake(tmp_path)
     specs.source(spec).update(path="lines", format="JSONL")
