@@ -55,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument(
         "--skip-unknown", action="store_true", help="skip unknown rules and functions"
     )
+    spec.add_argument(
+        "--concurrent-sinks", type=int, default=1, help="how many may write at once, in any order"
+    )
+    spec.add_argument(
+        "--confine-output", action="store_true", help="refuse sinks outside the output root"
+    )
     broker = spec.add_mutually_exclusive_group()
     broker.add_argument("--kafka", metavar="HOST:PORT", help="bootstrap servers for all topics")
     broker.add_argument("--topic-folder", help="keep topics in this folder instead of Kafka")
@@ -108,6 +114,8 @@ def _open(arguments: argparse.Namespace) -> tuple[SparkSession, list[Dataflow],
         run_time=arguments.run_time,
         rules=rules,
         skip_unknown=arguments.skip_unknown,
+        concurrent_sinks=arguments.concurrent_sinks,
+        confine_output=arguments.confine_output,
     )
     spark = build_session()
     flows = load_spec(spark, arguments.spec)

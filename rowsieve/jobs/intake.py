@@ -27,9 +27,8 @@ from rowsieve.plans.dataflow import run_dataflow, run_spec
 from rowsieve.plans.inputs import open_files
 from rowsieve.plans.settings import RunSettings
 from rowsieve.sinks.files import read_files
-from rowsieve.sources.json_arrays import read_records
-from rowsieve.sources.json_files import parse_landing
-from rowsieve.sources.landing import Landing, land_files
+from rowsieve.sources.json_arrays import audit_files, read_records
+from rowsieve.sources.landing import land_files
 from rowsieve.storage import Workspace, join
 
 log = logging.getLogger(__name__)
@@ -103,13 +102,12 @@ def person_intake_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "intake-retry")
     settings = people.run_settings(workspace, concurrent_sinks=1)
-    landing = workspace.path("landing")
-    land_files(people.read(spark, data_dir, "person_files"), landing)
+    land_files(people.read(spark, data_dir, "person_files"), workspace.path("landing"))
     spec = people.shipped_spec("person_intake")
     run_spec(spark, spec, settings, retries=1, on_delivery=StopAfterFirstWrite())
 
-    with parse_landing(Landing(spark, landing), PERSON, cache=False) as parsed:
-        given = read_records(parsed.arrays, PERSON)
+    deliveries = people.read_source_files(spark, data_dir).select("body")
+    given = read_records(audit_files(deliveries, PERSON), PERSON)
     counts = count_both(
         given.withColumn("sink", people.intended_sink(given)),
         read_outputs(spark, settings),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from rowsieve import storage
@@ -61,9 +61,11 @@ class RunSettings:
         return [storage.resolve(path, self.output_root) for path in sink.paths]
 
     def broker_for(self, sink: Sink) -> Broker:
-        if self.broker:
-            return self.broker
-        if not sink.bootstrap_servers:
+        """The run's broker, or else the sink's own. Kafka gets the sink's `kafka.` options too."""
+        if not self.broker and not sink.bootstrap_servers:
             raise WiringError(f"sink {sink.name!r} has no broker to publish to")
-        connector_options = {k: v for k, v in sink.options.items() if k.startswith("kafka.")}
-        return KafkaBroker(sink.bootstrap_servers, connector_options)
+        broker = self.broker or KafkaBroker(sink.bootstrap_servers)
+        if not isinstance(broker, KafkaBroker):
+            return broker
+        declared = {key: value for key, value in sink.options.items() if key.startswith("kafka.")}
+        return replace(broker, options=declared | dict(broker.options))

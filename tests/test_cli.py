@@ -42,6 +42,16 @@ def test_a_refusal_is_explained_and_fails(command, tmp_path):
     assert "did you mean 'intake'" in output.err
 
 
+def test_a_confined_run_writes_only_under_the_output_root(command, tmp_path):
+    spec = specs.intake(tmp_path)
+    confined = ["--output-root", str(tmp_path / "out"), "--confine-output"]
+    code, output = command("run", spec, *confined)
+    assert code == 1 and "leaves the output folder" in output.err
+    specs.sinks(spec)[1].update(paths=["discards"])
+    code, _ = command("run", spec, *confined, "--concurrent-sinks", "2")
+    assert (code, lines_in(tmp_path / "out" / "discards")) == (0, specs.DISCARD_LINES)
+
+
 def test_check_counts_failures_and_fails_on_unknown_rules(command, tmp_path):
     spec = specs.intake(tmp_path)
     specs.steps(spec).append(specs.validate("more", "people", ("age", "senior")))
@@ -52,6 +62,15 @@ def test_check_counts_failures_and_fails_on_unknown_rules(command, tmp_path):
     assert not (tmp_path / "discards").exists()
 
 
+def test_check_reads_one_folder_under_each_of_its_schemas(command, tmp_path):
+    spec = specs.intake(tmp_path)
+    names_only = specs.source(spec) | {"name": "names", "schema": "name STRING"}
+    spec["dataflows"][0]["sources"].append(names_only)
+    specs.steps(spec).append(specs.validate("aged", "names", ("age", "notNull")))
+    _, output = command("check", spec)
+    assert [record["status"] for record in printed_records(output)] == ["ok", "ok", "unknown_field"]
+
+
 def test_preview_shows_rows_and_writes_nothing(command, tmp_path):
     code, output = command("preview", specs.intake(tmp_path))
     assert code == 0

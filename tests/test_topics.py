@@ -150,6 +150,17 @@ def test_a_sink_hands_its_messages_and_options_to_the_connector(kafka, tmp_path)
     }
 
 
+def test_the_brokers_of_a_run_keep_the_options_of_a_sink(kafka, tmp_path):
+    session, noted = kafka
+    spec = specs.intake(tmp_path)
+    declared = {"linger.ms": "5", "acks": "0", "bootstrap.servers": "down.test:9092"}
+    specs.sinks(spec)[0].update(options={f"kafka.{key}": text for key, text in declared.items()})
+    broker = KafkaBroker("broker.test:9092", {"kafka.acks": "all"})
+    run_spec(session, spec, RunSettings(input_root=str(tmp_path), broker=broker))
+    options = noted()[0]["options"]
+    assert [options[f"kafka.{key}"] for key in declared] == ["5", "all", "broker.test:9092"]
+
+
 def test_the_delivery_job_uses_the_configured_brokers_and_surfaces_failure(kafka, awkward_data):
     session, noted = kafka
     session.conf.set(BOOTSTRAP_SERVERS, "broker.test:9092")
