@@ -244,8 +244,9 @@ def run_spec(
     """Run the dataflows of a spec in order; a later one may read what an earlier one wrote.
 
     The wiring of all of them is checked before the first runs. One that stops among its sinks is
-    logged as failed and run again up to `retries` times, with the same run time. Overwritten
-    folders then hold each row once, while topics and appended folders hold it at least once.
+    logged as failed and run again up to `retries` times, with the same run time. New and
+    overwritten folders then hold each row once. Topics, and folders that were there before and are
+    appended to, hold it at least once.
     """
     flows = parse_spec(spec) if isinstance(spec, (str, Mapping)) else spec
     for flow in flows:
@@ -253,12 +254,36 @@ def run_spec(
     settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
     delivered: list[Delivery] = []
     for flow in flows:
-        for attempt in range(retries + 1):
+        again = [_replacing_new_folders(spark, flow, settings)] * retries if retries else []
+        for attempt, version in enumerate([flow, *again]):
             try:
-                delivered += run_dataflow(spark, flow, settings, on_delivery=on_delivery)
+                delivered += run_dataflow(spark, version, settings, on_delivery=on_delivery)
                 break
             except SinkError as error:
                 log.error("attempt %d failed: %s (%s)", attempt + 1, error, error.__cause__)
                 if attempt == retries:
                     raise
     return delivered
+
+
+def _replacing_new_folders(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Dataflow:
+    """The dataflow for a retry, in which each folder that does not exist yet is overwritten.
+
+    Whatever a failed attempt leaves there is the run's own. Under its declared mode a retry would
+    refuse that folder, add to it, or skip it and so lose the rows.
+    """
+    sinks, claimed = [], []
+    for sink in flow.sinks:
+        new, others = [], []
+        for path, folder in zip(sink.paths, settings.sink_paths(sink)):
+            folder = storage.qualify(spark, folder)
+            taken = any(storage.overlap(folder, other) for other in claimed)
+            (others if taken or storage.exists(spark, folder) else new).append(path)
+            claimed.append(folder)
+        if sink.publishes or not new:
+            sinks.append(sink)
+            continue
+        sinks.append(replace(sink, paths=tuple(new), save_mode="overwrite"))
+        if others:
+            sinks.append(replace(sink, paths=tuple(others)))
+    return replace(flow, sinks=tuple(sinks))
