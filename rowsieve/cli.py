@@ -19,11 +19,12 @@ from rowsieve.functions.rules import BUILT_IN_RULES
 from rowsieve.functions.time import parse_instant
 from rowsieve.jobs.catalog import defaults_of, parse_parameters, ready_made_jobs
 from rowsieve.operators.profile import propose_checks
-from rowsieve.plans.dataflow import check_wiring, open_dataflow, run_spec, split_by_source
+from rowsieve.plans.dataflow import open_dataflow, run_spec
 from rowsieve.plans.dry_run import source_checks, try_sources
 from rowsieve.plans.inputs import open_source
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source, load_spec
+from rowsieve.plans.wiring import check_wiring, split_by_source
 from rowsieve.session import build_session
 from rowsieve.sinks.files import FILE_FORMATS, write_files
 from rowsieve.sinks.topics import FolderBroker, KafkaBroker

@@ -1,13 +1,13 @@
 """Run a dataflow: open its sources, apply its steps in order, and write its sinks in order.
 
-Datasets are wired by name. Steps only build DataFrames, so Spark plans each sink as one pass
-from the source's files to the destination, without a shuffle.
+Steps only build DataFrames, so Spark plans each sink as one pass from the source's files to the
+destination, without a shuffle.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -16,25 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve import storage
-from rowsieve.errors import DestinationExistsError, SinkError, WiringError
+from rowsieve.errors import SinkError
 from rowsieve.frames import in_parallel
-from rowsieve.functions.fields import find_field, unknown_name
-from rowsieve.operators.enrich import add_fields
-from rowsieve.operators.validate import expand_checks, validate_fields
-from rowsieve.plans.inputs import Datasets, dataset_names, open_source
+from rowsieve.functions.fields import find_field
+from rowsieve.plans.folders import check_folders, replacing_new_folders
+from rowsieve.plans.inputs import Datasets, open_source
 from rowsieve.plans.settings import RunSettings
-from rowsieve.plans.spec import (
-    ADD_FIELDS,
-    VALIDATE_FIELDS,
-    Dataflow,
-    Sink,
-    Source,
-    Step,
-    parse_spec,
-)
-from rowsieve.sinks.files import file_format_of, refuse_existing, save_mode_of, write_files
+from rowsieve.plans.spec import Dataflow, Sink, parse_spec
+from rowsieve.plans.wiring import apply_steps, check_wiring
+from rowsieve.sinks.files import write_files
 from rowsieve.sinks.topics import publish
-from rowsieve.sources.landing import landing_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,81 +42,6 @@ class Delivery(NamedTuple):
 Listener = Callable[[Delivery], None]
 
 
-def _validate(table: DataFrame, step: Step, settings: RunSettings) -> Sequence[DataFrame]:
-    checks = expand_checks(step.params["validations"])
-    return validate_fields(table, checks, settings.rules, settings.skip_unknown)
-
-
-def _add_fields(table: DataFrame, step: Step, settings: RunSettings) -> Sequence[DataFrame]:
-    fields = step.params["addFields"]
-    return [add_fields(table, fields, settings.run_time, settings.functions, settings.skip_unknown)]
-
-
-_STEP_TYPES = {VALIDATE_FIELDS: _validate, ADD_FIELDS: _add_fields}
-
-
-def step_inputs(flow: Dataflow) -> Iterator[tuple[Step, str]]:
-    """Each step with its input's name. By default that is what the step before passed on."""
-    carried = flow.sources[-1].name if flow.sources else ""
-    for step in flow.steps:
-        yield step, step.params.get("input") or carried
-        carried = step.outputs[0]
-
-
-def check_wiring(flow: Dataflow) -> None:
-    """Refuse unknown datasets, step types, formats and save modes, without touching any data."""
-    known = {name for source in flow.sources for name in dataset_names(source)}
-    for step, input_name in step_inputs(flow):
-        if step.type not in _STEP_TYPES:
-            raise unknown_name("step type", step.type, _STEP_TYPES)
-        if input_name not in known:
-            raise unknown_name("dataset", input_name, known)
-        known.update(step.outputs)
-    for sink in flow.sinks:
-        if sink.input not in known:
-            raise unknown_name("dataset", sink.input, known)
-        if not sink.publishes:
-            file_format_of(sink.format)
-            save_mode_of(sink.save_mode)
-            if sink.topics and not sink.paths:
-                raise WiringError(f"sink {sink.name!r} lists topics but writes {sink.format} files")
-
-
-def split_by_source(flow: Dataflow) -> list[Dataflow]:
-    """One dataflow for each source that reaches a sink. Sources never mix, so nothing is lost."""
-    check_wiring(flow)
-    if len(flow.sources) == 1:
-        return [flow]
-    origin = {name: source for source in flow.sources for name in dataset_names(source)}
-    traced = []
-    for step, input_name in step_inputs(flow):
-        source = origin[input_name]
-        traced.append((source, replace(step, params={**step.params, "input": input_name})))
-        origin |= dict.fromkeys(step.outputs, source)
-    parts = (
-        Dataflow(
-            f"{flow.name}.{source.name}",
-            (source,),
-            tuple(step for start, step in traced if start is source),
-            tuple(sink for sink in flow.sinks if origin[sink.input] is source),
-        )
-        for source in flow.sources
-    )
-    return [part for part in parts if part.sinks]
-
-
-def apply_steps(
-    flow: Dataflow, sources: Mapping[str, DataFrame], settings: RunSettings
-) -> Datasets:
-    """The sources and everything the steps derive from them, all stamped with one run time."""
-    settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
-    datasets = dict(sources)
-    for step, input_name in step_inputs(flow):
-        results = _STEP_TYPES[step.type](datasets[input_name], step, settings)
-        datasets.update(zip(step.outputs, results, strict=True))
-    return datasets
-
-
 @contextmanager
 def open_dataflow(
     spark: SparkSession,
@@ -168,7 +84,7 @@ def run_dataflow(
                 settings.broker_for(sink)
         if delivery_name is None:
             read = [source for source in flow.sources if source.name not in (inputs or {})]
-            _check_folders(spark, read, flow.sinks, settings)
+            check_folders(spark, read, flow.sinks, settings)
 
         so_far: list[Delivery] = []
 
@@ -193,27 +109,6 @@ def run_dataflow(
         return [delivery for done in per_sink for delivery in done]
 
 
-def _check_folders(
-    spark: SparkSession, sources: Iterable[Source], sinks: Iterable[Sink], settings: RunSettings
-) -> None:
-    """Refuse a write that would destroy the run's input, or that its save mode will not allow."""
-    read = [storage.qualify(spark, landing_folder(settings.source_path(s))) for s in sources]
-    written: list[str] = []
-    for sink in sinks:
-        if sink.publishes:
-            continue
-        mode = save_mode_of(sink.save_mode)
-        for path in settings.sink_paths(sink):
-            target = storage.qualify(spark, path)
-            if mode == "overwrite" and any(storage.overlap(target, folder) for folder in read):
-                raise WiringError(f"sink {sink.name!r} would overwrite its own input at {target}")
-            if mode == "error":
-                refuse_existing(spark, [target])
-                if any(storage.contains(target, folder) for folder in written):
-                    raise DestinationExistsError(f"{target} is written by an earlier sink")
-            written.append(target)
-
-
 def write_sink(
     sink: Sink, table: DataFrame, settings: RunSettings, delivery_name: str | None = None
 ) -> list[int | None]:
@@ -254,7 +149,7 @@ def run_spec(
     settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
     delivered: list[Delivery] = []
     for flow in flows:
-        again = [_replacing_new_folders(spark, flow, settings)] * retries if retries else []
+        again = [replacing_new_folders(spark, flow, settings)] * retries if retries else []
         for attempt, version in enumerate([flow, *again]):
             try:
                 delivered += run_dataflow(spark, version, settings, on_delivery=on_delivery)
@@ -264,26 +159,3 @@ def run_spec(
                 if attempt == retries:
                     raise
     return delivered
-
-
-def _replacing_new_folders(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Dataflow:
-    """The dataflow for a retry, in which each folder that does not exist yet is overwritten.
-
-    Whatever a failed attempt leaves there is the run's own. Under its declared mode a retry would
-    refuse that folder, add to it, or skip it and so lose the rows.
-    """
-    sinks, claimed = [], []
-    for sink in flow.sinks:
-        new, others = [], []
-        for path, folder in zip(sink.paths, settings.sink_paths(sink)):
-            folder = storage.qualify(spark, folder)
-            taken = any(storage.overlap(folder, other) for other in claimed)
-            (others if taken or storage.exists(spark, folder) else new).append(path)
-            claimed.append(folder)
-        if sink.publishes or not new:
-            sinks.append(sink)
-            continue
-        sinks.append(replace(sink, paths=tuple(new), save_mode="overwrite"))
-        if others:
-            sinks.append(replace(sink, paths=tuple(others)))
-    return replace(flow, sinks=tuple(sinks))

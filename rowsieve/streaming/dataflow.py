@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import cached
-from rowsieve.plans.dataflow import check_wiring, run_dataflow, write_sink
+from rowsieve.plans.dataflow import run_dataflow, write_sink
 from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
+from rowsieve.plans.wiring import check_wiring
 from rowsieve.sources.json_files import list_as_broken
 from rowsieve.sources.landing import Landing, landing_folder, watch_landing
 from rowsieve.streaming.runner import StreamSettings, delivery_name

@@ -4,7 +4,7 @@ from importlib import resources
 import pytest
 
 from rowsieve import SpecLayoutError, load_spec, parse_spec
-from rowsieve.plans.dataflow import check_wiring
+from rowsieve.plans.wiring import check_wiring
 from tests import specs
 
 
