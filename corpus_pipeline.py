@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.frames import quote
 from rowsieve.llm import jobs
 from rowsieve.llm.language_id import CHANCE_COSINE, identify_languages, learn_languages
 from rowsieve.llm.near_duplicates import find_near_duplicates
@@ -23,7 +24,7 @@ LEAST_EVIDENCE = 2
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = Workspace(docs.sparkSession, "dropped").save(unwanted.select("doc_id"), "ids")
-    return join_stored(docs, ids, "doc_id", "left_anti").select(*(docs[i] for i in range(len(docs.columns))))
+    return join_stored(docs, ids, "doc_id", "left_anti").select(*map(quote, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,7 +103,9 @@ class BytePairCodec(TextEncoder):
             if part in self.added:
                 ids.append(pack_ids([self.added[part]]))
                 continue
-            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part)
+            pieces = splitter.pre_tokenize_str(
+                normalizer.normalize_str(part) if normalizer else part
+            )
             ids.extend(self.encode_piece(symbols) for symbols, _ in pieces)
         return b"".join(ids)
 

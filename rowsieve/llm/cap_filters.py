@@ -114,4 +114,6 @@ def design_filters(
     if n_met < _TRIALS / 50:
         raise ValueError(f"a cosine of {threshold} is too low for these filters")
     n_rotations = math.ceil(math.log(miss_rate) / math.log(1 - n_met / (_TRIALS + 1)))
-    return CapFilters(code, np.stack([random_rotation(width, width, rng) for _ in range(n_rotations)]))
+    return CapFilters(
+        code, np.stack([random_rotation(width, width, rng) for _ in range(n_rotations)])
+    )

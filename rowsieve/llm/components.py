@@ -29,7 +29,9 @@ def with_originals(stored: DataFrame, workspace: Workspace) -> DataFrame:
     )
     return (
         lookup_join(stored, workspace.save(classes, "copies"), FINGERPRINT)
-        .withColumns({"original": F.expr("nvl(original, id)"), "n_copies": F.expr("nvl(n_copies, 1)")})
+        .withColumns(
+            {"original": F.expr("nvl(original, id)"), "n_copies": F.expr("nvl(n_copies, 1)")}
+        )
         .drop(*FINGERPRINT)
     )
 
@@ -52,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.select("a", "b")
         for end in "ab":
             parent_of_end = parents.toDF(end, f"above_{end}")
-            ends = lookup_join(ends, parent_of_end, [end], "left", sizes["n_rows"] * _BYTES_PER_PARENT)
+            ends = lookup_join(
+                ends, parent_of_end, [end], "left", sizes["n_rows"] * _BYTES_PER_PARENT
+            )
         moved = ends.selectExpr(
             "a",
             "least(above_a, nvl(above_b, b)) AS low",

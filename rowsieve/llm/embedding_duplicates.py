@@ -24,20 +24,24 @@ from rowsieve.operators.skew import lookup_join
 from rowsieve.storage import Workspace
 
 
-def _components(distinct: DataFrame, threshold: float, miss_rate: float, workspace: Workspace) -> DataFrame:
+def _components(
+    distinct: DataFrame, threshold: float, miss_rate: float, workspace: Workspace
+) -> DataFrame:
     n_vectors, width = distinct.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     filters = design_filters(n_vectors, width, threshold, miss_rate)
-    shared = distinct.sparkSession.sparkContext.broadcast(filters.rotations)
-    code, padded_width, assemble = filters.code, filters.width, type(filters)
 
     def post(rows: Columns):
-        owners, passed = assemble(code, shared.value).passed_by(unit_matrix(rows["vector"], padded_width))
+        owners, passed = filters.passed_by(unit_matrix(rows["vector"], filters.width))
         buckets = extend(rows["scope"][owners].view(np.uint64), passed.view(np.uint64))
         yield {"id": rows["id"][owners], "bucket": buckets.view(np.int64)}
 
     def close_enough(rows: Columns):
         units, scopes = unit_matrix(rows["vector"], width), rows["scope"]
-        return lambda one, others: (units[others] @ units[one] >= threshold) & (scopes[others] == scopes[one])
+
+        def linked(one: int, others: np.ndarray) -> np.ndarray:
+            return (units[others] @ units[one] >= threshold) & (scopes[others] == scopes[one])
+
+        return linked
 
     payloads = distinct.select("id", "scope", "vector")
     postings = workspace.save(map_chunks(payloads, post, "id long, bucket long", 512), "postings")
@@ -81,7 +85,9 @@ def _count_links(members: DataFrame, threshold: float, workspace: Workspace) ->
 
     tiles = in_tiles(judged, members.select("id", "vector"))
     tight = judged.where("NOT loose")
-    totals = workspace.save(tight.groupBy("bucket").agg(F.sum("n_copies").alias("n_tight")), "tight")
+    totals = workspace.save(
+        tight.groupBy("bucket").agg(F.sum("n_copies").alias("n_tight")), "tight"
+    )
     among_tight = lookup_join(tight, totals, ["bucket"]).selectExpr("id", "n_tight - n_copies")
     counts = map_groups(tiles, TILE, count_in_tile, "id long, n_links long").union(among_tight)
     return counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -103,7 +109,8 @@ def find_embedding_duplicates(
     takes_part = F.col("vector").isNotNull() & F.col("group").isNotNull()
     scope = F.xxhash64("group", F.size("vector"))
     fingerprints = (
-        F.when(takes_part, F.xxhash64(F.lit(name), scope, "vector")).alias(name) for name in FINGERPRINT
+        F.when(takes_part, F.xxhash64(F.lit(name), scope, "vector")).alias(name)
+        for name in FINGERPRINT
     )
     rows = rows.select("id", "vector", F.when(takes_part, scope).alias("scope"), *fingerprints)
     rows = with_originals(workspace.save(rows, "vectors"), workspace)

@@ -39,12 +39,12 @@ class HammingIndex:
     def postings(self, signatures: DataFrame) -> DataFrame:
         """Rows of `id` and `bucket`: one per chunk and choice of symbols to leave out."""
         width = self.chunk_symbols * SYMBOL.itemsize
-        chunks = signatures.select(
-            "id", "signature", F.explode(F.sequence(F.lit(0), F.lit(self.n_chunks - 1))).alias("chunk")
-        ).withColumn("symbols", F.expr(f"substring(signature, chunk * {width} + 1, {width})"))
-        symbols = [
-            F.substring("symbols", at + 1, SYMBOL.itemsize) for at in range(0, width, SYMBOL.itemsize)
-        ]
+        every_chunk = F.explode(F.sequence(F.lit(0), F.lit(self.n_chunks - 1)))
+        chunks = signatures.withColumn("chunk", every_chunk).withColumn(
+            "symbols", F.expr(f"substring(signature, chunk * {width} + 1, {width})")
+        )
+        places = range(1, width + 1, SYMBOL.itemsize)
+        symbols = [F.substring("symbols", at, SYMBOL.itemsize) for at in places]
         choices = combinations(symbols, self.chunk_symbols - self.errors)
         buckets = [F.xxhash64("chunk", F.lit(n), *kept) for n, kept in enumerate(choices)]
         return chunks.select("id", F.explode(F.array(*buckets)).alias("bucket"))

@@ -132,7 +132,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
-    encoded = encode_texts(read_documents(spark, data_dir), tokenizer_path(TOKENIZER), round_trip=True)
+    encoded = encode_texts(
+        read_documents(spark, data_dir), tokenizer_path(TOKENIZER), round_trip=True
+    )
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -40,6 +40,7 @@ _BOUNDARY = b" "
 # What the model knows about a word or n-gram: three levels from the filter, and an exact count.
 _FACTS = np.dtype([("own", "u1"), ("repeats", "u1"), ("followers", "u1"), ("exact", "<i8")])
 
+_SHARD_COLUMNS = ("shard", "bits", "words", "counts")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -60,7 +61,7 @@ class LanguageModel:
 
 
 class _Grams:
-    """The tokens of some texts, each text preceded by a boundary, and the n-grams ending at each."""
+    """The tokens of some texts, each text between boundaries, and the n-grams ending at each."""
 
     def __init__(self, chunk: Sequence[bytes], order: int):
         hashed = [hash_words([_BOUNDARY, *words_of(text), _BOUNDARY]) for text in chunk]
@@ -194,7 +195,7 @@ def _look_up(held: Columns, keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _hold(shards: Iterable[Sequence]) -> Columns:
-    """Lay rows of `shard, bits, words, counts`, in ascending order, end to end."""
+    """Lay rows of `_SHARD_COLUMNS`, in ascending order, end to end."""
     numbers, sizes, bits, words, counts = [], [], bytearray(), bytearray(), bytearray()
     for number, more_bits, more_words, more_counts in shards:
         numbers.append(number)
@@ -224,7 +225,8 @@ def _scorer(model: LanguageModel) -> Callable:
         chance = np.minimum((own[places[0]] + 0.5) / mass, 1)
         for n_context in range(1, order):
             context = np.roll(places[n_context - 1], 1)
-            seen = np.where((grams.history >= n_context) & (followers[context] > 0), repeats[context], 0)
+            applies = (grams.history >= n_context) & (followers[context] > 0)
+            seen = np.where(applies, repeats[context], 0)
             rest = PRIOR + followers[context]
             chance = (np.minimum(own[places[n_context]], seen) + rest * chance) / (seen + rest)
         exact, scored = facts["exact"][places[0]], grams.history > 0
@@ -244,7 +246,7 @@ def _scorer(model: LanguageModel) -> Callable:
 
 
 def _score_by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    in_order = model.shards.select("shard", "bits", "words", "counts").orderBy("shard")
+    in_order = model.shards.select(*_SHARD_COLUMNS).orderBy("shard")
     shared = rows.sparkSession.sparkContext.broadcast(_hold(in_order.toLocalIterator()))
     score, n_shards = _scorer(model), model.n_shards
 
@@ -266,7 +268,7 @@ def _score_by_routing(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(group: Columns):
         is_shard = group["lot"] < 0
-        held = _hold(zip(*(group[n][is_shard] for n in ("shard", "bits", "words", "counts")), strict=True))
+        held = _hold(zip(*(group[name][is_shard] for name in _SHARD_COLUMNS), strict=True))
         asked = group["keys"][~is_shard]
         facts = _look_up(held, gather(asked, np.uint64), n_shards)
         answers = np.split(facts, np.cumsum([len(keys) // 8 for keys in asked], dtype=int))[:-1]

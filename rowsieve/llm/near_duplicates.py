@@ -108,7 +108,9 @@ def find_near_duplicates(
     rows = texts(one_row_per_id(docs))
     sketches = map_chunks(rows, partial(_sketch, width=width, n_symbols=index.n_symbols), _SKETCHES)
     unless_empty = {name: F.when(F.col("n_shingles") > 0, F.col(name)) for name in FINGERPRINT}
-    sketches = with_originals(workspace.save(sketches.withColumns(unless_empty), "sketches"), workspace)
+    sketches = with_originals(
+        workspace.save(sketches.withColumns(unless_empty), "sketches"), workspace
+    )
     distinct = sketches.where("id = original AND n_shingles > 0")
 
     groups = hamming_components(distinct, index).withColumnRenamed("component_id", "bucket")

@@ -51,7 +51,9 @@ def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
         rotation = random_rotation(width, min(width, CODE_BITS - first), rng)
         # Fewer vectors than dimensions determine no rotation.
         for _ in range(_ROTATION_STEPS if len(sample) > width else 0):
-            left, _, right = np.linalg.svd(sample.T @ np.sign(sample @ rotation), full_matrices=False)
+            left, _, right = np.linalg.svd(
+                sample.T @ np.sign(sample @ rotation), full_matrices=False
+            )
             rotation = left @ right
         parts.append(rotation)
     return np.hstack(parts)
@@ -62,7 +64,7 @@ def encode(units: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """One table per substring of some codes. A substring has about as many values as there are codes."""
+    """One table per substring of some codes. Few codes get shorter substrings."""
 
     def __init__(self, codes: np.ndarray):
         self.substring = np.dtype(np.uint16 if len(codes) > 2048 else np.uint8)
@@ -121,7 +123,8 @@ def build_index(vectors: DataFrame, sample_size: int = 10_000) -> VectorIndex:
     rows = vector_rows(vectors).where("vector IS NOT NULL")
     n_vectors, width = rows.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     draw = F.xxhash64("id")
-    drawn = rows.where(draw % max(1, n_vectors // sample_size) == 0).orderBy(draw).limit(sample_size)
+    one_in = max(1, n_vectors // sample_size)
+    drawn = rows.where(draw % one_in == 0).orderBy(draw).limit(sample_size)
     sample = drawn.toArrow()["vector"].to_numpy(zero_copy_only=False)
     rotation = learn_rotation(unit_matrix(sample, width) if len(sample) else np.zeros((0, width)))
 
@@ -130,7 +133,9 @@ def build_index(vectors: DataFrame, sample_size: int = 10_000) -> VectorIndex:
         yield {**chunk, "code": [code.tobytes() for code in codes]}
 
     schema = f"id long, vector {dict(rows.dtypes)['vector']}, code binary"
-    stored = Workspace(vectors.sparkSession, "index").save(map_chunks(rows, with_codes, schema), "rows")
+    stored = Workspace(vectors.sparkSession, "index").save(
+        map_chunks(rows, with_codes, schema), "rows"
+    )
     return VectorIndex(stored, rotation, n_vectors)
 
 
@@ -143,7 +148,9 @@ def _nearest_in_tiles(index: VectorIndex, queries: DataFrame, k: int, search: _S
 
     def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        return table.select("*", F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own), every.alias(other))
+        return table.select(
+            "*", F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own), every.alias(other)
+        )
 
     tiles = dealt(index.rows, "shard", n_shards, "block", n_blocks).unionByName(
         dealt(asked, "block", n_blocks, "shard", n_shards).withColumn("code", F.lit(b""))
@@ -153,7 +160,8 @@ def _nearest_in_tiles(index: VectorIndex, queries: DataFrame, k: int, search: _S
         is_query = np.array([not code for code in rows["code"]])
         if is_query.all() or not is_query.any():
             return
-        units, lengths = unit_matrix(rows["vector"], width), np.array(list(map(len, rows["vector"])))
+        units = unit_matrix(rows["vector"], width)
+        lengths = np.array(list(map(len, rows["vector"])))
         shard = {name: column[~is_query] for name, column in rows.items()}
         ids, shard_units, shard_lengths = shard["id"], units[~is_query], lengths[~is_query]
         candidates_of = search(shard, shard_units)
@@ -166,7 +174,9 @@ def _nearest_in_tiles(index: VectorIndex, queries: DataFrame, k: int, search: _S
             query_ids = np.full(len(best), rows["id"][query])
             yield {"query_id": query_ids, "vec_id": ids[found[best]], "score": scores[best]}
 
-    found = map_groups(tiles, ["shard", "block"], search_tile, "query_id long, vec_id long, score double")
+    found = map_groups(
+        tiles, ["shard", "block"], search_tile, "query_id long, vec_id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -217,7 +227,10 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     """The share of the true `k` nearest, by brute force in tiles, that `found` holds."""
 
     def scan(_: Columns, units: np.ndarray):
-        return lambda query, allowed: _contenders(np.flatnonzero(allowed), (units @ query)[allowed], k)[0]
+        def candidates_of(query: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+            return _contenders(np.flatnonzero(allowed), (units @ query)[allowed], k)[0]
+
+        return candidates_of
 
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     truth = _nearest_in_tiles(index, queries, k, scan).join(hits, ["query_id", "vec_id"], "left")

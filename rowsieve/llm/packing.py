@@ -83,7 +83,9 @@ def place_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     """Give each of the stored `pieces` a `sequence_id` and its `offset` there, without gaps."""
     unit = -(-max_tokens // MAX_SIZES)
     capacity = max_tokens // unit
-    sized = pieces.withColumn("size", F.expr(f"least((length + {unit - 1}) div {unit}, {capacity})"))
+    sized = pieces.withColumn(
+        "size", F.expr(f"least((length + {unit - 1}) div {unit}, {capacity})")
+    )
     histogram = dict(sized.groupBy("size").count().collect())
     # At most a few rows for each size, however many pieces there are.
     slots = report_frame(

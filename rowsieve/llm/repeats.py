@@ -32,6 +32,7 @@ from rowsieve.storage import Workspace
 SHARD_BYTES = 1 << 20
 PART_BYTES = 1 << 18
 
+_RUN = ("shard", "anchor", "is_split", "start")
 _SPANS = "doc_id long, start int, end int"
 _NAMES = "shard long, names binary, doc_ids binary, starts binary"
 
@@ -43,7 +44,9 @@ def _anchors(rows: Columns, window: int):
         for run in anchored_runs(text, window)
     ]
     if runs:
-        doc_ids, anchors, starts, n_windows, n_anchors = map(np.concatenate, zip(*runs, strict=True))
+        doc_ids, anchors, starts, n_windows, n_anchors = map(
+            np.concatenate, zip(*runs, strict=True)
+        )
         yield {
             "doc_id": doc_ids,
             "anchor": anchors.view(np.int64),
@@ -54,13 +57,14 @@ def _anchors(rows: Columns, window: int):
 
 
 def _cut_stretches(rows: Columns):
-    names = ("shard", "anchor", "is_split", "start")
     yield {
-        **{name: np.concatenate(rows[name]) for name in names},
+        **{name: np.concatenate(rows[name]) for name in _RUN},
         "doc_id": np.repeat(rows["doc_id"], list(map(len, rows["start"]))),
         "stretch": [
             text[start : start + size]
-            for text, starts, sizes in zip(rows["text"], rows["start"], rows["n_bytes"], strict=True)
+            for text, starts, sizes in zip(
+                rows["text"], rows["start"], rows["n_bytes"], strict=True
+            )
             for start, size in zip(starts.tolist(), sizes.tolist(), strict=True)
         ],
     }
@@ -70,7 +74,11 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, window: int) -> dict:
     """The spans of the windows at `starts`, those that follow each other directly being merged."""
     begins = np.ones(len(starts), bool)
     begins[1:] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] != starts[:-1] + 1)
-    return {"doc_id": doc_ids[begins], "start": starts[begins], "end": starts[np.roll(begins, -1)] + window}
+    return {
+        "doc_id": doc_ids[begins],
+        "start": starts[begins],
+        "end": starts[np.roll(begins, -1)] + window,
+    }
 
 
 def _padded(columns: dict) -> dict:
@@ -85,7 +93,9 @@ def _sort_shard(rows: Columns, window: int, n_name_shards: int):
     n_copies = np.bincount(first_copy)[first_copy]
     sizes = np.array(list(map(len, rows["stretch"])))
     doc_ids, starts, copied = rows["doc_id"], rows["start"], n_copies > 1
-    yield _padded({"doc_id": doc_ids[copied], "start": starts[copied], "end": (starts + sizes)[copied]})
+    yield _padded(
+        {"doc_id": doc_ids[copied], "start": starts[copied], "end": (starts + sizes)[copied]}
+    )
 
     # Equal stretches are sorted as one, and not at all in a bucket that holds nothing else.
     _, bucket_of, bucket_sizes = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
@@ -109,7 +119,9 @@ def _sort_shard(rows: Columns, window: int, n_name_shards: int):
         digests = (xxh3_128_digest(data[at : at + window]) for at in windows[named].tolist())
         names = gather(digests, np.uint64).reshape(-1, 2)
         shards = shard_of(names[:, 0], n_name_shards)
-        yield _padded(scatter(shards, names=names, doc_ids=doc_ids[row_of[named]], starts=places[named]))
+        yield _padded(
+            scatter(shards, names=names, doc_ids=doc_ids[row_of[named]], starts=places[named])
+        )
 
 
 def _match_names(rows: Columns, window: int):
@@ -142,12 +154,14 @@ def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     n_parts = F.ceil(F.col("bucket_bytes") / PART_BYTES)
     part = F.pmod(F.xxhash64("doc_id", "start"), n_parts)
     shard = F.pmod(F.xxhash64("anchor", part), F.lit(sizes["in_all"] // SHARD_BYTES + 1))
-    run = F.struct(shard.alias("shard"), "anchor", (n_parts > 1).alias("is_split"), "start", "n_bytes")
+    run = F.struct(
+        shard.alias("shard"), "anchor", (n_parts > 1).alias("is_split"), "start", "n_bytes"
+    )
     wanted = (
         lookup_join(anchors, buckets, ["anchor"], "inner")
         .groupBy("doc_id")
         .agg(F.collect_list(run).alias("runs"))
-        .select("doc_id", *(F.col("runs")[name].alias(name) for name in ("shard", "anchor", "is_split", "start", "n_bytes")))
+        .select("doc_id", *(F.col("runs")[name].alias(name) for name in (*_RUN, "n_bytes")))
     )
     stretches = map_chunks(
         rows.join(wanted.hint("merge"), "doc_id"),

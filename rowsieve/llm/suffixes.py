@@ -85,4 +85,5 @@ def anchored_runs(text: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
         anchors = hashes[least[firsts] & _PLACE]
         runs = run_starts(anchors)
         bounds = np.append(firsts[runs], len(least))
-        yield anchors[runs], offset + bounds[:-1], np.diff(bounds), np.diff(runs, append=len(firsts))
+        n_anchors = np.diff(runs, append=len(firsts))
+        yield anchors[runs], offset + bounds[:-1], np.diff(bounds), n_anchors

@@ -142,7 +142,9 @@ def read_token_store(
         spans = (F.col("last_doc_id") >= min(wanted, default=0)) & (
             F.col("first_doc_id") <= max(wanted, default=0)
         )
-        blocks = blocks.where(spans & F.arrays_overlap("doc_ids", F.lit(wanted).cast("array<long>")))
+        blocks = blocks.where(
+            spans & F.arrays_overlap("doc_ids", F.lit(wanted).cast("array<long>"))
+        )
     shards = spark.read.schema(_SHARDS).parquet(storage.join(path, "shards"))
 
     def decompress(rows: Columns):

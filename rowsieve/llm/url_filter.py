@@ -60,7 +60,9 @@ def longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column
     candidates = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

@@ -22,7 +22,9 @@ def vector_rows(vectors: DataFrame, *more: Column | str) -> DataFrame:
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     has_direction = is_finite & F.exists(vector, lambda x: x != 0)
     return one_row_per_id(vectors, "vec_id", "embedding").select(
-        F.col("vec_id").cast("long").alias("id"), F.when(has_direction, vector).alias("vector"), *more
+        F.col("vec_id").cast("long").alias("id"),
+        F.when(has_direction, vector).alias("vector"),
+        *more,
     )
 
 

@@ -26,7 +26,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     sharing = {20: f"first own words-{passage}", 21: f"{passage}+{prose(200, 101)}"}
     copies = {30: clean[5], 31: edited(clean[9], 3, 0)}
     junk = {40: None, 41: "", 42: "1234 ... 5678", 43: prose(300, 102, "αβγδεζηθ")}
-    rows = [(n, text, "xx" if 0 < n < 40 else None) for n, text in (clean | sharing | copies | junk).items()]
+    rows = [
+        (n, text, "xx" if 0 < n < 40 else None)
+        for n, text in (clean | sharing | copies | junk).items()
+    ]
     folder = write_documents(tmp_path, [*rows, rows[3], (None, prose(50, 103), "xx")])
 
     trimmed = {20: "first own words-", 21: f"+{prose(200, 101)}"}

@@ -33,7 +33,9 @@ def test_profiles_keep_the_cosine_of_trigram_counts():
 
 
 def test_odd_rows(spark):
-    taught = [(n, prose(300, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(5)]
+    taught = [
+        (n, prose(300, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(5)
+    ]
     ignored = [(1, prose(999, 1), None), (2, None, "xx"), (3, "123", "yy")]
     tied = [(n, text, "ru2") for n, text, lang in taught if lang == "ru"]
     profiles = learn_languages(labelled(spark, taught + ignored + tied))

@@ -62,7 +62,9 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     keys, counts = rng.integers(0, 1 << 64, 40_000, np.uint64), rng.zipf(1.7, 40_000)
     counts[::2] = 0
     words = bloom.build_filter(keys, counts)
-    levels = bloom.read_levels(words, keys, np.zeros(len(keys), int), np.full(len(keys), len(words)))
+    levels = bloom.read_levels(
+        words, keys, np.zeros(len(keys), int), np.full(len(keys), len(words))
+    )
     assert (levels >= bloom.quantise(counts)).all()
     assert (levels > bloom.quantise(counts)).mean() < 0.01
     assert bloom.ESTIMATES[bloom.quantise(counts)] == pytest.approx(counts, rel=0.2)
@@ -74,7 +76,9 @@ def test_both_routes_follow_the_exact_model(spark, monkeypatch, order):
     taught = [*ODD_TEXTS, *[prose(40, 0)] * 30, *(prose(300, seed, "abc") for seed in range(40))]
     asked = [*ODD_TEXTS, prose(40, 0), prose(100_000, 99, "abc"), "Never seen"]
     model = train_language_model(documents(spark, enumerate(taught)), order)
-    exact, docs = ExactModel(taught, order), documents(spark, [*enumerate(asked), (3, "a"), (None, "a")])
+    exact, docs = ExactModel(taught, order), documents(
+        spark, [*enumerate(asked), (3, "a"), (None, "a")]
+    )
     assert model.n_tokens == exact.n_tokens and model.n_shards > 2
 
     broadcast, routed = (

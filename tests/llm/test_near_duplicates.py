@@ -29,15 +29,21 @@ def assert_matches_all_pairs(result, texts):
         small, large = sorted((len(a), len(b)))
         return small and 4 * small >= 3 * large and 7 * len(a & b) >= 3 * (small + large)
 
-    roots = least_reachable(sets, (p for p in combinations(sets, 2) if linked(sets[p[0]], sets[p[1]])))
-    found = {n: (row["n_shingles"], row["component_id"], row["kept"]) for n, row in by_id(result).items()}
+    roots = least_reachable(
+        sets, (p for p in combinations(sets, 2) if linked(sets[p[0]], sets[p[1]]))
+    )
+    found = {
+        n: (row["n_shingles"], row["component_id"], row["kept"]) for n, row in by_id(result).items()
+    }
     assert found == {n: (len(sets[n]), roots[n], roots[n] == n) for n in sets}
 
 
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(0)
     chain = rng.sample(range(-300, 300), 600)
-    links = [*zip(chain, chain[1:], strict=False), *((2000, n) for n in range(1000, 1200)), (1000, 1000)]
+    links = [
+        *zip(chain, chain[1:], strict=False), *((2000, n) for n in range(1000, 1200)), (1000, 1000)
+    ]
     links += [(rng.randrange(3000, 3300), rng.randrange(3300, 3600)) for _ in range(250)] * 2
     found = connected_components(table(spark, links, a=pa.int64(), b=pa.int64()))
     assert components_of(found) == least_reachable({node for link in links for node in link}, links)
@@ -48,7 +54,11 @@ def test_the_join_finds_every_pair_within_the_radius(spark, monkeypatch):
     index, rng = HammingIndex(n_chunks=3, chunk_symbols=4), np.random.default_rng(0)
     signatures = rng.integers(0, 6, (300, index.n_symbols)).astype(SYMBOL)
     signatures[:100, :3] = 9
-    close = [(a, b) for a, b in combinations(range(300), 2) if (signatures[a] != signatures[b]).sum() <= 5]
+    close = [
+        (a, b)
+        for a, b in combinations(range(300), 2)
+        if (signatures[a] != signatures[b]).sum() <= 5
+    ]
     rows = table(spark, enumerate(map(bytes, signatures)), n=pa.int64(), signature=pa.binary())
     expected = least_reachable({node for pair in close for node in pair}, close)
     assert index.radius == 5 and len(set(expected.values())) > 10
@@ -80,7 +90,9 @@ def test_near_duplicates_among_odd_rows(spark, monkeypatch, cramped):
 def test_the_job_matches_all_pairs(spark, sample_data):
     result = jobs.near_duplicate_documents(spark, sample_data)
     assert_distributed(result)
-    assert_matches_all_pairs(result, {d["doc_id"]: d["text"] for d in table_rows(sample_data, "documents")})
+    assert_matches_all_pairs(
+        result, {d["doc_id"]: d["text"] for d in table_rows(sample_data, "documents")}
+    )
 
 
 def test_no_rows_give_no_rows(spark):

@@ -80,7 +80,9 @@ def test_odd_rows_are_packed_and_assembled(spark, monkeypatch, max_tokens):
     placed = packing.pack_documents(docs, WORD_TOKENIZER, 2, max_tokens)
     pieces = records(placed)
     assert padding_share(pieces, texts, max_tokens) < 0.05
-    sequences = {s["sequence_id"]: s for s in records(packing.assemble_sequences(placed, 0, max_tokens))}
+    sequences = {
+        s["sequence_id"]: s for s in records(packing.assemble_sequences(placed, 0, max_tokens))
+    }
     for piece in pieces:
         sequence = sequences[piece["sequence_id"]]
         assert sequence["ids"][4 * piece["offset"] :].startswith(piece["ids"])

@@ -15,7 +15,15 @@ from tokenizers import Tokenizer
 
 from rowsieve.llm import bpe, jobs, tokens
 from rowsieve.llm.token_store import read_token_store, write_token_store
-from tests.llm.corpus import BYTE_TOKENIZER, ODD_TEXTS, WORD_TOKENIZER, by_id, documents, prose, table
+from tests.llm.corpus import (
+    BYTE_TOKENIZER,
+    ODD_TEXTS,
+    WORD_TOKENIZER,
+    by_id,
+    documents,
+    prose,
+    table,
+)
 from tests.support import records, table_rows
 
 LIBRARY = {path: Tokenizer.from_file(path) for path in (WORD_TOKENIZER, BYTE_TOKENIZER)}
@@ -25,7 +33,9 @@ ENCODERS = [
     for kind in (tokens.TextEncoder, bpe.BytePairCodec)
 ]
 FRAGMENTS = st.sampled_from(["'s", "'", " ", "\n", "<|endoftext|>", "the", "É", "\u0301", "9", "."])
-TEXTS = st.lists(FRAGMENTS | st.text(max_size=6) | st.text(st.characters(max_codepoint=255))).map("".join)
+TEXTS = st.lists(
+    FRAGMENTS | st.text(max_size=6) | st.text(st.characters(max_codepoint=255))
+).map("".join)
 
 
 def library_ids(text, path=WORD_TOKENIZER):
@@ -83,7 +93,9 @@ def test_the_round_trip_job_digests_what_the_library_gives(spark, sample_data):
     for doc in table_rows(sample_data, "documents"):
         ids = library_ids(doc["text"])
         decoded = LIBRARY[WORD_TOKENIZER].decode(ids, skip_special_tokens=False)
-        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded)]
+        digests = [
+            hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded)
+        ]
         assert list(found[doc["doc_id"]].values())[1:] == [len(ids), *digests]
 
 
@@ -91,14 +103,18 @@ def test_the_store_returns_every_document_in_order(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(250_000, 3), *(prose(30, seed) for seed in range(300))]
     rows = [(7 * n - 50, text) for n, text in enumerate(texts)] + [(-43, "twice"), (-43, "twice")]
     write_token_store(documents(spark, [*rows, (None, "x")]), str(tmp_path), WORD_TOKENIZER, 1)
-    stored, start = sorted(records(read_token_store(spark, str(tmp_path))), key=lambda r: r["start"]), 0
+    stored, start = sorted(
+        records(read_token_store(spark, str(tmp_path))), key=lambda r: r["start"]
+    ), 0
     for row, (doc_id, text) in zip(stored, sorted(rows), strict=True):
         ids = [*library_ids(text), 1]
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(ids))
         assert row["ids"] == tokens.pack_ids(ids)
         start += len(ids)
     some = records(read_token_store(spark, str(tmp_path), doc_ids=[90, 2001, 5]))
-    assert sorted(some, key=lambda r: r["start"]) == [r for r in stored if r["doc_id"] in (90, 2001)]
+    assert sorted(some, key=lambda r: r["start"]) == [
+        r for r in stored if r["doc_id"] in (90, 2001)
+    ]
 
 
 def test_the_store_job_matches_the_library_and_compresses(spark, sample_data):

@@ -40,7 +40,9 @@ def outcomes(spark, rows):
 def test_rules_on_awkward_urls(spark):
     urls = [*RULINGS, "http://net/"]
     found = by_id(judge_urls(pages(spark, urls), outcomes(spark, []), jobs.URL_RULES), "page_id")
-    assert [tuple(found[n].values())[1:5] for n in range(len(urls))] == [RULINGS[url] for url in urls]
+    assert [tuple(found[n].values())[1:5] for n in range(len(urls))] == [
+        RULINGS[url] for url in urls
+    ]
 
 
 @pytest.mark.parametrize("limit", [1 << 20, -1])

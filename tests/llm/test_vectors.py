@@ -91,7 +91,9 @@ def test_search_among_odd_rows(spark):
 def test_ties_among_many_copies_go_to_the_least_ids(spark):
     vector = np.random.default_rng(2).random(64).tolist()
     vectors = embeddings(spark, [(n, vector, 0) for n in range(500)])
-    found = neighbours_by_query(nearest_neighbours(build_index(vectors), vectors.where("vec_id = 2")))
+    found = neighbours_by_query(
+        nearest_neighbours(build_index(vectors), vectors.where("vec_id = 2"))
+    )
     assert [vec_id for vec_id, _ in found[2]] == [0, 1, 3, 4, 5]
 
 
@@ -103,7 +105,9 @@ def test_the_search_job_reaches_its_recall(spark, sample_data):
 
 def test_list_decoding_finds_exactly_the_filters_passed():
     code = design_filters(10, 48, 0.93, 0.01).code
-    vectors, n_words = units(np.random.default_rng(0).standard_normal((40, 48))), code.codewords.shape[2]
+    vectors, n_words = units(
+        np.random.default_rng(0).standard_normal((40, 48))
+    ), code.codewords.shape[2]
     choices = itertools.product(range(n_words), repeat=N_BLOCKS)
     directions = np.array([code.codewords[range(N_BLOCKS), :, words].ravel() for words in choices])
     expected = set(zip(*np.nonzero(vectors @ directions.T >= code.level), strict=True))
@@ -130,14 +134,18 @@ def test_duplicates_match_all_pairs(spark, monkeypatch, cramped):
         monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
     rng = np.random.default_rng(3)
     seeds = units(rng.standard_normal((120, 64)))
-    chain = list(itertools.accumulate(range(20), lambda v, _: turned(v, 0.95, rng), initial=seeds[1]))
+    chain = list(
+        itertools.accumulate(range(20), lambda v, _: turned(v, 0.95, rng), initial=seeds[1])
+    )
     cloud = turned(np.tile(seeds[0], (90, 1)), rng.uniform(0.93, 0.999, (90, 1)), rng)
     pairs = turned(seeds[60:], np.tile([[0.929], [0.931]], (30, 1)), rng)
     matrix = rng.permutation(np.vstack([seeds, chain, cloud, cloud[:9], pairs, [seeds[2]] * 40]))
     matrix = np.vstack([matrix, matrix[:50]]).astype(np.float32)
     labels = np.arange(len(matrix)) >= len(matrix) - 50
     rows = [(n, vector, int(labels[n])) for n, vector in enumerate(matrix.tolist())]
-    lonely = [(v, 0) for v in WITHOUT_DIRECTION * 2] + [(rows[0][1], None)] * 2 + [(rows[0][1] + [0.0], 0)]
+    lonely = [(v, 0) for v in WITHOUT_DIRECTION * 2] + [(rows[0][1], None)] * 2 + [
+        (rows[0][1] + [0.0], 0)
+    ]
     rows += [(len(matrix) + n, *row) for n, row in enumerate(lonely)]
 
     linked = (units(matrix) @ units(matrix).T >= 0.93) & (labels[:, None] == labels)
