@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
-import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -37,7 +37,7 @@ _WORD_SPLITTERS = [
 ]
 
 # Printable Latin-1, which every version of Unicode normalizes, lowers and classifies alike.
-_PRINTABLE = "[!-~¡-ÿ]+"
+_PRINTABLE = frozenset(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)]))
 
 
 def byte_symbols() -> list[str]:
@@ -74,11 +74,15 @@ class TextEncoder(dict):
         self.by_words = (
             (layout["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (layout["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and all(regex.fullmatch(_PRINTABLE, token) for token in added)
+            and all(_PRINTABLE.issuperset(token) and not token[0].isalpha() for token in added)
         )
-        any_added = "|".join(map(regex.escape, added)) or "(?!)"
-        self.is_plain = regex.compile(f"(?i:(?!.*(?:{any_added}))){_PRINTABLE}").fullmatch
-        self.find_pieces = regex.compile(_WORD_PIECES).findall
+        # A plain word cannot hold an added token, and is split here without the library.
+        self.is_plain = (_PRINTABLE - {token[0] for token in added}).issuperset
+        letters, numbers = (
+            "".join(filter(kind, _PRINTABLE)) for kind in (str.isalpha, str.isnumeric)
+        )
+        latin_pieces = _WORD_PIECES.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)
+        self.find_pieces = re.compile(latin_pieces).findall
         self.symbols = byte_symbols()
 
     def encode(self, text: bytes) -> bytes:
@@ -94,7 +98,9 @@ class TextEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not self.is_plain(text):
+        if word.isalpha() and word.islower():
+            ids = self.encode_piece(text)
+        elif not self.is_plain(text):
             ids = self.encode_anything(text)
         elif (pieces := self.find_pieces(text.lower())) == [text]:
             ids = self.encode_piece(word.decode("latin-1").translate(self.symbols))
