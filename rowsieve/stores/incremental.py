@@ -8,9 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsieve import storage
 from rowsieve.errors import RowsieveError
+from rowsieve.frames import quote, union_all
 from rowsieve.operators.validate import Check, validate_fields
 from rowsieve.sinks.files import write_files
 
@@ -32,7 +34,9 @@ class IncrementalLoad:
     point neither loses nor doubles a row.
 
     Progress is a high-water mark on the `arrival` column, which must not go back in time. The
-    mark reaches the scan as a filter, so old row groups are skipped and not read.
+    mark reaches the scan as a filter, so old row groups are skipped and not read. Rows that tie
+    with the mark are compared with those stored for that instant, so a delivery that was only
+    half there is completed.
     """
 
     def __init__(self, spark: SparkSession, root: str, checks: Sequence[Check], arrival: str):
@@ -55,7 +59,10 @@ class IncrementalLoad:
         """
         last, arrival = self.progress(), F.col(self.arrival)
         if last.handled_until is not None:
-            table = table.where(arrival > F.timestamp_micros(F.lit(last.handled_until)))
+            mark = F.timestamp_micros(F.lit(last.handled_until))
+            stored = union_all(self._stored(name, table.schema, last) for name in TABLES)
+            tied = table.where(arrival == mark).exceptAll(stored.where(arrival == mark))
+            table = table.where(arrival > mark).union(tied)
         # Fixing the upper end first keeps both tables in step if the input grows meanwhile.
         newest = table.agg(F.unix_micros(F.max(arrival))).first()[0]
         new_rows = table.where(arrival <= F.timestamp_micros(F.lit(newest).cast("long")))
@@ -70,6 +77,10 @@ class IncrementalLoad:
         storage.create_text(self.spark, marker, json.dumps(done._asdict()))
         return done
 
+    def _stored(self, name: str, schema: StructType, progress: Progress) -> DataFrame:
+        stored = self.spark.read.schema(schema).parquet(storage.join(self.root, name))
+        return stored.where(F.col("run_no") <= progress.run_no).select(*map(quote, schema.names))
+
     def read(self, name: str) -> DataFrame:
         """What the finished runs added to `accepted` or `discards`."""
         finished = self.progress().run_no

@@ -84,3 +84,14 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert bag(table.read()) == bag(LOADS[0])
     table.merge(spark.createDataFrame([("c", 1, "new")], SCHEMA))
     assert bag(table.read()) == bag([*LOADS[0], ("c", 1, "new")])
+
+
+def test_a_delivery_split_across_runs_is_loaded_exactly_once(spark, tmp_path):
+    rows = [(1, 1, 30), (2, 2, 30), (3, 2, None), (2, 2, 30), (4, 2, None), (2, 2, 30), (5, 3, 30)]
+    load = IncrementalLoad(spark, str(tmp_path), HAS_AGE, "at")
+    for n_arrived in (3, 5, 5, 7):
+        load.run(events(spark, *rows[:n_arrived]))
+    stored = [load.read(name).select("id", "run_no") for name in ("accepted", "discards")]
+    assert bag(stored[0].union(stored[1])) == bag(
+        [(1, 1), (2, 1), (3, 1), (2, 2), (4, 2), (2, 4), (5, 4)]
+    )
