@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.frames import union_all
 from rowsieve.functions.rules import BUILT_IN_RULES, in_range, matches, not_after, not_blank
 from rowsieve.functions.text import clean_code
 from rowsieve.functions.time import utc_day
@@ -33,11 +32,10 @@ def validate_fields_split(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = [
         ("office", "notNull"), ("office", "notEmpty"), ("age", "notNull"), ("name", "notEmpty")
     ]
-    accepted, rejected = validate_fields(people.read(spark, data_dir, "person_events"), checks)
-    both = union_all(
-        [accepted.withColumn("branch", F.lit("ok")), rejected.withColumn("branch", F.lit("ko"))]
-    )
-    return both.select("event_id", *PERSON_FIELDS, "branch", people.errors_as_json())
+    events = people.read(spark, data_dir, "person_events")
+    verdict = Verdict(events.schema, checks)
+    errors = F.when(verdict.rejected, F.to_json(verdict.errors)).alias("errors")
+    return events.select("event_id", *PERSON_FIELDS, verdict.branch.alias("branch"), errors)
 
 
 def validation_errors_long(spark: SparkSession, data_dir: str) -> DataFrame:

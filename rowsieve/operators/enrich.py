@@ -29,7 +29,16 @@ def add_fields(
     The clock is read once, here, unless `run_time` is given. Spark's own `current_timestamp()`
     is read per action, so two sinks of one dataset would disagree about when it was processed.
     """
-    run_time = run_time or datetime.now(UTC)
+    columns = field_columns(fields, run_time or datetime.now(UTC), functions, skip_unknown)
+    return table.withColumns(columns) if columns else table
+
+
+def field_columns(
+    fields: Iterable[Mapping[str, str]],
+    run_time: datetime,
+    functions: FunctionBook,
+    skip_unknown: bool,
+) -> dict[str, Column]:
     # Spark matches column names in any case, so of two such names the later one counts.
     columns = {}
     for field in fields:
@@ -37,7 +46,7 @@ def add_fields(
             columns[field["name"].lower()] = field["name"], functions[field["function"]](run_time)
         elif not skip_unknown:
             raise unknown_name("function", field["function"], functions)
-    return table.withColumns(dict(columns.values())) if columns else table
+    return dict(columns.values())
 
 
 def stamp(table: DataFrame, run_time: datetime | None = None) -> DataFrame:
