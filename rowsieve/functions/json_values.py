@@ -2,7 +2,7 @@
 
 `from_json` is forgiving in ways that hide bad input: it reads 39 into a text column and stops
 at the end of the first value. These functions accept exactly one standard JSON value and keep
-each value's own type, without leaving the JVM.
+each value's own type. Only text that the JVM's parser refuses is looked at in Python.
 """
 
 from __future__ import annotations
@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.frames import with_evaluated
+from rowsieve.functions import json_text
+from rowsieve.functions.json_text import MARK
 
 # Spark's parser ignores whatever follows the first value. Parsing `[<text>,"<mark>"]` instead
 # shows the difference: the mark lands in second place only if the text is a single value.
 _END_MARK = uuid.uuid4().hex
 
+# A parsed piece may take 128 MiB. Text of up to a quarter of that is sure to fit.
+WHOLE_TEXT_BYTES = 32 * 1024 * 1024
+
+# Shorter text cannot exceed any of the parser's limits.
+_LEAST_REFUSED_BYTES = 990
+
 # A string, which is skipped, or an integer literal too long for 64 bits to be sure to hold.
 _STRING_OR_LONG_INTEGER = r'("(?:[^"\\]++|\\.)*+")|(?<![\d.eE+])([1-9])\d{18,}+(?![.eE])'
 
@@ -36,29 +44,90 @@ _SOURCES_OF = (
 _NEEDS_NO_CONVERSION = (T.StringType, T.LongType, T.BooleanType)
 
 
-def parse_document(text: Column) -> Column:
-    """Parse `text` for use with `is_valid` and `value_of`. See also `with_document`."""
+def _parse(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
-def with_document(table: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the parsed column `text` as `name`, computed once per row.
+def _is_one_value(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+
+
+def _parse_known_json(text: Column) -> Column:
+    too_large = F.raise_error("a single JSON value is too large for Spark to parse")
+    return F.coalesce(_parse(text), too_large)
+
+
+def with_document(table: DataFrame, name: str, text: str, exact_numbers: bool = False) -> DataFrame:
+    """Add the parsed column `text` as `name`, computed once per row: null unless it is JSON.
+
+    A document is a list of parsed pieces, of which there are several only for a large array. Size,
+    nesting and the length of keys and numbers never make valid text count as invalid; what cannot
+    be parsed at all raises an error. With `exact_numbers`, those of over 38 digits keep them all.
 
     Of a key repeated in one object the last counts. Spark offers that only as a session setting,
     which this turns on; it changes nothing for JSON without repeated keys.
     """
     table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_evaluated(table, name, parse_document(F.col(text)))
+    whole, first = F.col(text), F.col("_first")
+    size = F.octet_length(whole)
+    is_plain, may_be_valid = size <= WHOLE_TEXT_BYTES, size > min(
+        WHOLE_TEXT_BYTES, _LEAST_REFUSED_BYTES
+    )
+    if exact_numbers:
+        has_long_number = whole.rlike(f"[0-9.]{{{json_text.LONGEST_NUMBER + 1}}}")
+        is_plain, may_be_valid = is_plain & ~has_long_number, F.lit(True)
+    look = F.arrow_udf(json_text.second_look(WHOLE_TEXT_BYTES // 4), "array<string>")
+    pieces = look(F.when(~_is_one_value(first) & may_be_valid, whole))
+    document = F.when(_is_one_value(first), F.array(first)).otherwise(
+        F.transform(pieces, _parse_known_json)
+    )
+    parsed = with_evaluated(table, "_first", F.when(is_plain, _parse(whole)))
+    return with_evaluated(parsed, name, document).drop("_first")
 
 
 def is_valid(document: Column) -> Column:
     """Whether the text was exactly one standard JSON value. Never null."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    return document.isNotNull()
 
 
 def value_of(document: Column, data_type: T.DataType) -> Column:
     """The document's value as `data_type`. Any part that has another shape becomes null."""
-    return F.when(is_valid(document), document.try_cast(T.ArrayType(data_type))[0])
+
+    def converted(piece: Column) -> Column:
+        return piece.try_cast(T.ArrayType(data_type))[0]
+
+    if isinstance(data_type, T.ArrayType):
+        return F.flatten(F.transform(document, converted))
+    return converted(document[0])
+
+
+def from_any_json(text: Column, schema: str) -> Column:
+    """`from_json` for text known to be JSON, whose other keys may exceed the parser's limits."""
+    rewrite = F.arrow_udf(json_text.all_within_limits, "string")
+    rewritten = rewrite(F.when(F.octet_length(text) > _LEAST_REFUSED_BYTES, text))
+    return F.from_json(F.coalesce(rewritten, text), schema, {"mode": "FAILFAST"})
+
+
+def unwrapped(json: Column) -> Column:
+    """JSON text in which what `json_text` had to wrap stands as it was delivered."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    text = F.regexp_replace(json, rf'\{{"{MARK}[ifd]":"([^"]*+)"\}}', "$1")
+    text = F.regexp_replace(text, rf'"{MARK}k\w+a":({string}),"{MARK}k\w+b":', "$1:")
+    for letter, character in (("q", '"'), ("b", "\\")):
+        text = F.replace(text, F.lit(MARK + letter), F.lit(character))
+    return F.when(json.contains(MARK), text).otherwise(json)
+
+
+def with_true_keys(record: Column) -> Column:
+    """A map of an object's keys to their values, with overlong keys under their own names."""
+
+    def true_key(key: Column, _: Column) -> Column:
+        spelled = record[F.regexp_replace(key, "b$", "a")].try_cast("string")
+        return F.when(key.startswith(MARK), spelled).otherwise(key)
+
+    values = F.map_filter(record, lambda key, _: ~key.rlike(f"^{MARK}k.*a$"))
+    has_marks = F.array_join(F.map_keys(record), "").contains(MARK)
+    return F.when(has_marks, F.transform_keys(values, true_key)).otherwise(record)
 
 
 def untyped(schema: T.StructType) -> T.StructType:
@@ -71,7 +140,8 @@ def stored_type(value: Column) -> Column:
 
     BIGINT means a 64-bit integer written without fraction or exponent.
     """
-    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<`{MARK}[if]|^[A-Z]+", 0)
+    return F.regexp_replace(shape, "^OBJECT<.*", "DOUBLE")
 
 
 def _written_as(value: Column, data_type: T.DataType) -> Column:

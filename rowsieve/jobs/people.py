@@ -14,7 +14,7 @@ from rowsieve import storage
 from rowsieve.operators.validate import ERROR_COLUMN, ERROR_TYPE, Check, Verdict
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, parse_spec
-from rowsieve.sinks.topics import FolderBroker
+from rowsieve.sinks.topics import FolderBroker, KafkaBroker
 from rowsieve.sources.landing import is_source_file
 from rowsieve.storage import Workspace
 
@@ -34,6 +34,9 @@ PERSON_CHECKS = (Check("office", "notEmpty"), Check("age", "notNull"))
 
 PERSON_TOPIC = "person"
 
+# The session setting that names the Kafka brokers of every job that publishes.
+BOOTSTRAP_SERVERS = "spark.rowsieve.kafka.bootstrap.servers"
+
 # The close of the March and April deliveries. Stamping with it makes a job's output repeatable.
 CLOSING_TIME = datetime(2024, 5, 1, tzinfo=UTC)
 
@@ -49,9 +52,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_source_files(spark: SparkSession, data_dir: str, table: str = "person_files") -> DataFrame:
     """The archived deliveries that an intake would take for input."""
-    return read(spark, data_dir, "person_files").where(is_source_file(F.col("file_name")))
+    return read(spark, data_dir, table).where(is_source_file(F.col("file_name")))
 
 
 def person_verdict(table: DataFrame) -> Verdict:
@@ -79,6 +82,12 @@ def source_tables(data_dir: str) -> dict[str, str]:
     return {name: table_path(data_dir, name) for name in SOURCE_TABLES}
 
 
+def configured_broker(workspace: Workspace) -> FolderBroker:
+    """Topic folders in `workspace`, which deliver on to Kafka if the session names its brokers."""
+    servers = workspace.spark.conf.get(BOOTSTRAP_SERVERS, None)
+    return FolderBroker(workspace.path("topics"), KafkaBroker(servers) if servers else None)
+
+
 def run_settings(workspace: Workspace, data_dir: str | None = None, **changes) -> RunSettings:
     """Settings that keep a run's folders and topics in `workspace`, with any `changes` applied.
 
@@ -88,7 +97,7 @@ def run_settings(workspace: Workspace, data_dir: str | None = None, **changes) -
         input_root=workspace.root,
         tables=source_tables(data_dir) if data_dir else None,
         output_root=workspace.root,
-        broker=FolderBroker(workspace.path("topics")),
+        broker=configured_broker(workspace),
         run_time=CLOSING_TIME,
         concurrent_sinks=4,
     )

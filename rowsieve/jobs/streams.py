@@ -7,17 +7,20 @@ its checkpoint for the next, and what it has written by the end is returned.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.frames import union_all
+from rowsieve.functions.json_values import from_any_json
+from rowsieve.functions.time import floor_div
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import read_outputs
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.session import session_defaults
 from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS
-from rowsieve.sinks.topics import FolderBroker, publish
+from rowsieve.sinks.topics import publish
 from rowsieve.sources.json_arrays import READ
 from rowsieve.sources.landing import delivery_id, land_files
 from rowsieve.storage import Workspace
@@ -78,8 +81,20 @@ def stream_landing_files(
             await_all([stream_dataflow(spark, flow, settings, streaming)])
 
     ledger = spark.read.schema("file_name string, status string").parquet(workspace.path("ledger"))
-    records = read_outputs(spark, settings, "source_file string")
-    entries = union_all([ledger, records.selectExpr("source_file AS file_name", "sink")])
+    origin, lines = "source_file string", spark.read.schema("value string").text(
+        workspace.path("discards")
+    )
+    outputs = {
+        "topic": settings.broker.messages(spark, PERSON_TOPIC, origin),
+        "discards": lines.select(
+            from_any_json(F.col("value"), origin).getField("source_file").alias("source_file")
+        ),
+    }
+    records = [
+        rows.select(F.col("source_file").alias("file_name"), F.lit(sink).alias("sink"))
+        for sink, rows in outputs.items()
+    ]
+    entries = union_all([ledger, *records])
     return entries.groupBy(delivery_id("file_name").alias("file_id")).agg(
         F.when(F.bool_and(F.col("status") == READ), "read").otherwise("broken").alias("status"),
         F.expr("count_if(sink = 'topic') AS n_accepted"),
@@ -98,7 +113,7 @@ def stream_dedup_publish(
     Accepted rows that are undated, postdated or later than `max_delay` go to a side output.
     """
     workspace, streaming = _new_stream(spark, "stream-dedup")
-    broker = FolderBroker(workspace.path("topics"))
+    broker = people.configured_broker(workspace)
 
     def send(records: DataFrame, batch_no: int) -> None:
         name = delivery_name(records, batch_no)
@@ -106,12 +121,13 @@ def stream_dedup_publish(
 
     def start(events: DataFrame):
         accepted = events.where(people.person_verdict(events).accepted)
-        timely, untimely = Timeliness("event_ts", "received_at", max_delay).split(accepted)
-        new_records = first_sightings(timely, ["event_ts", *PERSON_FIELDS])
-        return [
-            streaming.for_each_batch(new_records, "publish", send, "update", large_state=True),
-            streaming.append_to_folder(untimely, "set-aside", workspace.path("set_aside")),
-        ]
+        new_records = partial(first_sightings, record=["event_ts", *PERSON_FIELDS])
+        query = Timeliness("event_ts", "received_at", max_delay).start(
+            accepted, new_records, send, workspace.path(
+                "set_aside"
+            ), streaming, "publish", large_state=True
+        )
+        return [query]
 
     _replay_events(workspace, data_dir, start, n_increments)
     published = broker.records(spark, PERSON_TOPIC, f"event_ts timestamp, {PERSON_DDL}")
@@ -142,13 +158,16 @@ def stream_reject_rate_windows(
         windows.merge(changed)
 
     def start(events: DataFrame):
-        timely, untimely = Timeliness("event_ts", "received_at", max_delay).split(events)
         verdict = people.person_verdict(events)
-        counts = window_counts(timely, verdict, "event_ts", length="3 hours", slide="1 hour")
-        return [
-            streaming.for_each_batch(counts, "windows", update, "update"),
-            streaming.append_to_folder(untimely, "untimely", workspace.path("untimely")),
-        ]
+        counts = partial(
+            window_counts, verdict=verdict, event_time="event_ts", length="3 hours", slide="1 hour"
+        )
+        # Of a row's three windows, the first to close is the one that ends with its hour.
+        end_of_hour = F.timestamp_seconds((floor_div(F.unix_seconds("event_ts"), 3600) + 1) * 3600)
+        query = Timeliness("event_ts", "received_at", max_delay).start(
+            events, counts, update, workspace.path("untimely"), streaming, "windows", end_of_hour
+        )
+        return [query]
 
     _replay_events(workspace, data_dir, start, n_increments)
     return windows.read().withColumn("reject_rate", F.expr("n_rejected / n_rows"))

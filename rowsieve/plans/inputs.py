@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from rowsieve.errors import BrokenFilesError, WiringError
 from rowsieve.functions.fields import unknown_name
+from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
 from rowsieve.plans.spec import Source
 from rowsieve.sources import json_arrays
 from rowsieve.sources.json_files import Parsed, parse_files, parse_landing
@@ -32,6 +33,8 @@ _JSON_OPTIONS = {
     "cache": (True, False),
 }
 
+_SPLIT_OPTION = "splitAbove"
+
 _NAMED_IN_ERROR = 5
 
 
@@ -65,10 +68,7 @@ def declared_schema(source: Source) -> StructType | None:
 def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Datasets]:
     """A source's datasets. JSON files stay parsed within the block, for all sinks to share."""
     if holds_json_arrays(source):
-        options = _json_options(source)
-        with parse_landing(
-            Landing(spark, path), _binding_schema(source), options["cache"], options["origin"]
-        ) as parsed:
+        with parse_landing(Landing(spark, path, split_size(source)), *_parsing(source)) as parsed:
             yield _json_datasets(parsed, source)
     else:
         yield {source.name: read_table(spark, source, path)}
@@ -95,8 +95,7 @@ def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> It
 
     `keep` names further columns of that table to put on the records.
     """
-    options = _json_options(source)
-    with parse_files(files, _binding_schema(source), options["cache"], options["origin"]) as parsed:
+    with parse_files(files, *_parsing(source), split_size(source)) as parsed:
         yield _json_datasets(parsed, source, keep)
 
 
@@ -110,30 +109,45 @@ def list_files(files: DataFrame, source: Source) -> Datasets:
     return {all_files: files, broken_files: broken}
 
 
-def _binding_schema(source: Source) -> StructType | None:
-    """The schema that a file must keep to in order not to be broken."""
-    return declared_schema(source) if _json_options(source)["onMisfit"] == "break" else None
+def split_size(source: Source) -> int:
+    """The size in bytes above which a file of a JSON source is shared among tasks."""
+    size = source.options.get(_SPLIT_OPTION, WHOLE_TEXT_BYTES)
+    if type(size) is not int or not 0 < size <= WHOLE_TEXT_BYTES:
+        raise WiringError(f"{_SPLIT_OPTION} must be 1 to {WHOLE_TEXT_BYTES} bytes, not {size!r}")
+    return size
+
+
+def _parsing(source: Source) -> tuple[StructType | None, bool, bool, bool]:
+    """The schema that a file must keep to in order not to be broken, and how to parse it."""
+    options = _json_options(source)
+    schema = declared_schema(source) if options["onMisfit"] == "break" else None
+    return schema, options["cache"], options["origin"], options["extraKeys"] == "keep"
 
 
 def _json_datasets(parsed: Parsed, source: Source, keep: Sequence[str] = ()) -> Datasets:
     options, lists = _json_options(source), list_files(parsed.files, source)
-    schema = declared_schema(source) or StructType()
-    if source.schema is None or options["extraKeys"] == "keep":
-        schema = json_arrays.widen(schema, json_arrays.infer_schema(parsed.arrays))
+    schema = declared_schema(source) or json_arrays.infer_schema(parsed.arrays)
     if not schema.names:
         raise WiringError(f"source {source.name!r} has no keys to infer; declare its schema")
 
-    origin = ["source_file", "source_position"] if options["origin"] else []
-    flags = options["onMisfit"] == "flag"
-    read = json_arrays.read_flagged_records if flags else json_arrays.read_records
+    origin = json_arrays.ORIGIN if options["origin"] else ()
+    read = json_arrays.read_records
+    if options["onMisfit"] == "flag":
+        read = json_arrays.read_flagged_records
+    elif options["extraKeys"] == "keep" and source.schema is not None:
+        read = json_arrays.read_carrying_records
     arrays = parsed.arrays.withColumnRenamed("file_name", "source_file")
-    return {source.name: read(arrays, schema, [*keep, *origin]), **lists}
+    records = read(arrays, schema, [*keep, *origin])
+    return {source.name: json_arrays.mark_origin(records) if origin else records, **lists}
 
 
 def _json_options(source: Source) -> dict[str, Any]:
+    split_size(source)
     for name, value in source.options.items():
+        if name == _SPLIT_OPTION:
+            continue
         if name not in _JSON_OPTIONS:
-            raise unknown_name("JSON source option", name, _JSON_OPTIONS)
+            raise unknown_name("JSON source option", name, [*_JSON_OPTIONS, _SPLIT_OPTION])
         if value not in _JSON_OPTIONS[name]:
             raise WiringError(f"{name} must be one of {_JSON_OPTIONS[name]}, not {value!r}")
     options = {name: choices[0] for name, choices in _JSON_OPTIONS.items()} | dict(source.options)

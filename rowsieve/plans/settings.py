@@ -12,7 +12,7 @@ from rowsieve.functions.fields import unknown_name
 from rowsieve.functions.rules import BUILT_IN_RULES, RuleBook
 from rowsieve.operators.enrich import BUILT_IN_FUNCTIONS, FunctionBook
 from rowsieve.plans.spec import Sink, Source
-from rowsieve.sinks.topics import Broker, KafkaBroker
+from rowsieve.sinks.topics import Broker, FolderBroker, KafkaBroker
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -65,7 +65,13 @@ class RunSettings:
         if not self.broker and not sink.bootstrap_servers:
             raise WiringError(f"sink {sink.name!r} has no broker to publish to")
         broker = self.broker or KafkaBroker(sink.bootstrap_servers)
-        if not isinstance(broker, KafkaBroker):
-            return broker
         declared = {key: value for key, value in sink.options.items() if key.startswith("kafka.")}
-        return replace(broker, options=declared | dict(broker.options))
+        return _with_options(broker, declared)
+
+
+def _with_options(broker: Broker | None, declared: Mapping[str, str]) -> Broker | None:
+    if isinstance(broker, KafkaBroker):
+        return replace(broker, options={**declared, **broker.options})
+    if isinstance(broker, FolderBroker):
+        return replace(broker, forward_to=_with_options(broker.forward_to, declared))
+    return broker

@@ -13,6 +13,7 @@ from rowsieve import storage
 from rowsieve.errors import DestinationExistsError
 from rowsieve.frames import cached, quote
 from rowsieve.functions.fields import unknown_name
+from rowsieve.sources.json_arrays import CARRIED, record_as_json
 
 # Text formats write milliseconds unless told otherwise.
 MICROSECOND_TIMESTAMPS = {
@@ -72,11 +73,20 @@ def write_files(
 
     Rows are counted during the write. For several paths the table is computed once, so the copies
     are equal. If the mode is `error`, one existing path refuses the write to all of them.
+
+    Keys that records carry become keys of their JSON lines, and in other formats one JSON column.
     """
     spark = table.sparkSession
     file_format, mode = file_format_of(file_format), save_mode_of(save_mode)
     if mode == "error":
         refuse_existing(spark, paths)
+    options = {**FILE_FORMATS[file_format], **(options or {})}
+    if CARRIED in table.columns and file_format == "json":
+        fields = [name for name in table.columns if name not in partition_by]
+        table = table.select(record_as_json(fields, options).alias("_line"), *partition_by)
+        file_format = "text"
+    elif CARRIED in table.columns:
+        table = table.withColumn(CARRIED, record_as_json([CARRIED], {}))
     if file_format == "csv":
         table = table.select([_flatten(field) for field in table.schema])
 
@@ -84,13 +94,8 @@ def write_files(
         if mode == "ignore" and storage.exists(spark, path):
             return None
         counted = Observation()
-        rows.observe(counted, F.count("*").alias("n_rows")).write.save(
-            path,
-            file_format,
-            mode,
-            list(partition_by) or None,
-            **{**FILE_FORMATS[file_format], **(options or {})},
-        )
+        observed = rows.observe(counted, F.count("*").alias("n_rows"))
+        observed.write.save(path, file_format, mode, list(partition_by) or None, **options)
         return counted.get["n_rows"]
 
     with cached(table, enabled=len(paths) > 1) as rows:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsieve import storage
-from rowsieve.frames import quote
 from rowsieve.functions.fields import find_field
+from rowsieve.sources.json_arrays import origin_columns, record_as_json
 
 DEFAULT_KEY = "name"
 
@@ -36,8 +36,7 @@ def message_columns(
         key_value = F.lit(None)
     else:
         key_value = find_field(schema, key or DEFAULT_KEY).value
-    whole_row = F.struct(*map(quote, schema.names))
-    value = F.to_json(whole_row, {"timeZone": "UTC", **(json_options or {})})
+    value = record_as_json(schema.names, {"timeZone": "UTC", **(json_options or {})})
     return key_value.cast("string").alias("key"), value.alias("value")
 
 
@@ -98,20 +97,29 @@ class FolderBroker:
 
     Every send adds a subfolder to each of its topics. Sending a named delivery again replaces it,
     which makes replayed micro-batches exactly-once. Labels become partition folders.
+
+    With `forward_to`, the folder is an outbox: what it has received is then delivered there too.
     """
 
     root: str
+    forward_to: KafkaBroker | None = None
+
+    @property
+    def transport(self) -> str:
+        return "kafka" if self.forward_to else "folder"
 
     def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
-        labels = [name for name in messages.columns if name not in _MESSAGE_COLUMNS]
+        labels = messages.drop(*_MESSAGE_COLUMNS, *origin_columns(messages)).columns
         delivery = delivery or f"run-{uuid.uuid4().hex}"
         for topic_no, topic in enumerate(topics, 1):
             folder = storage.join(self._folder(topic), f"delivery={delivery}-{topic_no}")
             writer = messages.write.option("partitionOverwriteMode", "static")
             writer.parquet(folder, "overwrite", labels or None)
-            if topic_no == 1 and len(topics) > 1:
-                # The other topics get copies of this one, so that rows are encoded only once.
+            if topic_no == 1:
+                # All others get copies of this topic, so that rows are encoded only once.
                 messages = messages.sparkSession.read.schema(messages.schema).parquet(folder)
+        if self.forward_to:
+            self.forward_to.send(messages, topics, delivery)
 
     def messages(self, spark: SparkSession, topic: str, labels: str = "") -> DataFrame:
         """All that `topic` holds: `key`, `value`, and the labels declared as DDL in `labels`."""
@@ -143,10 +151,12 @@ def publish(
 ) -> int:
     """Send each row to every topic and return the number of rows, counted on the way out.
 
-    `labels` are columns that describe the delivery: they go beside the message and not into it.
+    `labels` are columns that describe the delivery: they go beside the message and not into it,
+    as do those that tell a record's origin.
     """
     if not topics:
         return 0
+    labels = list(dict.fromkeys([*labels, *origin_columns(table)]))
     counted = Observation()
     rows = table.observe(counted, F.count("*").alias("n_rows"))
     message = message_columns(table.drop(*labels).schema, key, json_options)

@@ -7,30 +7,41 @@ arriving files and an archive of deliveries alike. Nothing here shuffles records
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.frames import with_evaluated
+from rowsieve.errors import WiringError
+from rowsieve.frames import quote, with_evaluated
 from rowsieve.functions import json_values
+from rowsieve.functions.json_text import MARK
 
 READ = "read"
 
 # From worst to best.
-STATUSES = ("too_large", "not_json", "not_array", "bad_types", READ)
+STATUSES = ("not_json", "not_array", "bad_types", READ)
 
-# A parsed document may take 128 MiB. Text of up to a quarter of that is sure to fit.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The column in which records carry their undeclared keys, as a map to their unchanged values.
+CARRIED = "_carried_keys"
+
+# The columns that tell where a record came from. They go beside a message and not into it.
+ORIGIN = ("source_file", "source_position")
+
+# Each inferred key becomes a column, so the driver must know them all.
+MAX_INFERRED_KEYS = 1000
+
+_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
 
 
-def audit_files(files: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+def audit_files(
+    files: DataFrame, schema: T.StructType | None = None, exact_numbers: bool = False
+) -> DataFrame:
     """Replace `body` by the parsed `document` and add the first `status` that applies.
 
-    - `too_large`: larger than `WHOLE_FILE_BYTES` and not parsed, perhaps only for that reason
     - `not_json`: not exactly one standard JSON value
     - `not_array`: not an array, or one with an element that is not an object
     - `bad_types`: a field of `schema` holds a value of another type
@@ -38,18 +49,17 @@ def audit_files(files: DataFrame, schema: T.StructType | None = None) -> DataFra
     """
     schema = schema or T.StructType()
     document, elements = F.col("document"), F.col("_elements")
-    sized = files.withColumn("_large", F.octet_length("body") > WHOLE_FILE_BYTES)
-    parsed = json_values.with_document(sized, "document", "body")
+    parsed = json_values.with_document(files, "document", "body", exact_numbers)
     parsed = with_evaluated(parsed.drop("body"), "_elements", raw_elements(schema))
     status = (
-        F.when(~json_values.is_valid(document), F.expr("if(_large, 'too_large', 'not_json')"))
+        F.when(~json_values.is_valid(document), "not_json")
         .when(elements.isNull() | F.exists(elements, F.isnull), "not_array")
         .when(F.exists(elements, lambda raw: json_values.any_misfit(raw, schema)), "bad_types")
         .otherwise(READ)
     )
     n_records = F.when(F.col("status") == READ, F.size(elements).cast("long"))
     audited = with_evaluated(parsed, "status", status)
-    return audited.withColumn("n_records", n_records).drop("_elements", "_large")
+    return audited.withColumn("n_records", n_records).drop("_elements")
 
 
 def readable(audited: DataFrame) -> DataFrame:
@@ -80,6 +90,50 @@ def read_records(audited: DataFrame, schema: T.StructType, keep: Sequence[str] =
     )
 
 
+def read_carrying_records(
+    audited: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like `read_records`, with all other keys that are not null in the column `CARRIED`.
+
+    Nothing is inferred, so a value keeps its JSON type whatever other records hold, and the cost
+    does not depend on how many different keys there are.
+    """
+    record = F.col("_record")
+    values = [record[f.name].try_cast(f.dataType).alias(f.name) for f in schema]
+    carried = F.map_filter(
+        record,
+        lambda key, value: ~key.isin(schema.names) & (
+            ~F.is_variant_null(value) | key.startswith(MARK)
+        ),
+    )
+    return _explode(audited, elements_as(_OBJECT)).select(*keep, *values, carried.alias(CARRIED))
+
+
+def mark_origin(records: DataFrame) -> DataFrame:
+    """Mark the columns `ORIGIN` as the run's own, which tells them from keys of the same name."""
+    for name in ORIGIN:
+        records = records.withMetadata(name, {"origin": True})
+    return records
+
+
+def origin_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if field.metadata.get("origin")]
+
+
+def record_as_json(columns: Sequence[str], options: Mapping[str, str]) -> Column:
+    """The `columns` as one JSON object. Carried keys join them, unless a column has their name."""
+    own = [name for name in columns if name != CARRIED]
+    fields = F.to_json(F.struct(*map(quote, own)), dict(options))
+    if CARRIED not in columns:
+        return fields
+    carried = F.to_json(F.map_filter(CARRIED, lambda key, _: ~key.isin(own)))
+    joined = F.concat(fields, F.lit("\0"), carried)
+    # JSON text holds no raw NUL, so the seam can be found, and closed with or without a comma.
+    return json_values.unwrapped(
+        F.replace(F.regexp_replace(joined, r"^\{\}\x00|\x00\{\}\z", ""), F.lit("}\0{"), F.lit(","))
+    )
+
+
 def read_flagged_records(
     audited: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -117,20 +171,20 @@ def infer_schema(audited: DataFrame) -> T.StructType:
     """Scan the readable files for every key, sorted, and a type that holds all its values.
 
     Integers mixed with fractions give double. Other mixtures, and keys that are always null,
-    give text. Each task sends only the shape it has found.
+    give text. Each task sends only the shape it has found. More than `MAX_INFERRED_KEYS` different
+    keys are refused; such a source needs a declared schema, and can carry the rest.
     """
-    arrays = F.variant_get("document", "$[0]", "variant")
-    shape = readable(audited).agg(F.schema_of_variant_agg(arrays)).first()[0]
+    keys = read_objects(audited).select(F.explode(F.map_keys("record"))).distinct()
+    if keys.limit(MAX_INFERRED_KEYS + 1).count() > MAX_INFERRED_KEYS:
+        raise WiringError(f"over {MAX_INFERRED_KEYS} different keys; declare a schema")
+    pieces = readable(audited).select(F.explode("document").alias("piece"))
+    arrays = F.variant_get("piece", "$[0]", "variant")
+    shape = pieces.agg(F.schema_of_variant_agg(arrays)).first()[0]
     ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], shape)
     element = getattr(T.DataType.fromDDL(ddl), "elementType", None)
     return _storable_fields(element) if isinstance(element, T.StructType) else T.StructType()
 
 
-def widen(declared: T.StructType, inferred: T.StructType) -> T.StructType:
-    """The declared fields, followed by the inferred ones that were not declared."""
-    return T.StructType([*declared, *(f for f in inferred if f.name not in declared.names)])
-
-
 def _storable_fields(struct: T.StructType) -> T.StructType:
     fields = sorted(struct, key=lambda field: field.name)
     return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in fields])
@@ -157,8 +211,8 @@ def read_objects(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     For questions about the keys themselves, which need no schema.
     """
-    as_map = T.MapType(T.StringType(), T.VariantType())
-    return _explode(audited, elements_as(as_map)).select(*keep, F.col("_record").alias("record"))
+    record = json_values.with_true_keys(F.col("_record")).alias("record")
+    return _explode(audited, elements_as(_OBJECT)).select(*keep, record)
 
 
 def key_occurrences(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsieve.frames import cached, union_all
+from rowsieve import storage
+from rowsieve.frames import cached, report_frame, union_all
+from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
 from rowsieve.operators.skew import lookup_join
-from rowsieve.sources import json_arrays
 from rowsieve.sources.json_arrays import READ, STATUSES, audit_files
-from rowsieve.sources.landing import Landing
+from rowsieve.sources.landing import Landing, readable_paths, uri_path
 from rowsieve.sources.splitting import split_arrays
 
 
@@ -27,7 +28,12 @@ class Parsed(NamedTuple):
 
 @contextmanager
 def parse_files(
-    files: DataFrame, schema: StructType | None, cache: bool = True, positions: bool = True
+    files: DataFrame,
+    schema: StructType | None,
+    cache: bool = True,
+    positions: bool = True,
+    exact_numbers: bool = False,
+    split_above: int = WHOLE_TEXT_BYTES,
 ) -> Iterator[Parsed]:
     """Parse a table of `file_name` and `body`, keeping the result for the length of the block.
 
@@ -35,24 +41,38 @@ def parse_files(
     many tasks. Without `positions` its records are numbered per piece, which saves a join.
     Without `cache`, every action parses the files again and no executor disk is taken up.
     """
-    with cached(audit_files(files, schema), cache) as audited:
+    spark = files.sparkSession
+    with cached(audit_files(files, schema, exact_numbers), cache) as audited:
         whole, large = _set_large_files_apart(audited)
-        n_bytes = 0 if large is None else large.agg(F.sum("size")).first()[0]
-        if not n_bytes:
+        # One short row for each file that is too large for a task, or has a hidden name.
+        if not (unread := [] if large is None else large.collect()):
             yield whole
             return
-        pieces = split_arrays(large, n_bytes, json_arrays.WHOLE_FILE_BYTES // 4)
-        with cached(audit_files(pieces, schema), cache) as audited_pieces:
+        paths = readable_paths(spark, [row.uri for row in unread])
+        names = [(storage.to_uri(spark, path), row.file_name) for path, row in zip(paths, unread)]
+        named = report_frame(spark, names, "uri string, file_name string")
+        pieces = (
+            split_arrays(spark, paths, split_above // 8 + 1)
+            .withColumn("uri", uri_path("uri"))
+            .join(F.broadcast(named.withColumn("uri", uri_path("uri"))), "uri")
+            .drop("uri")
+        )
+        with cached(audit_files(pieces, schema, exact_numbers), cache) as audited_pieces:
             yield Parsed(*map(union_all, zip(whole, _reunite(audited_pieces, positions))))
 
 
 @contextmanager
 def parse_landing(
-    landing: Landing, schema: StructType | None, cache: bool = True, positions: bool = True
+    landing: Landing,
+    schema: StructType | None,
+    cache: bool = True,
+    positions: bool = True,
+    exact_numbers: bool = False,
 ) -> Iterator[Parsed]:
     """Parse every source file of a folder, as `parse_files` does."""
-    with parse_files(landing.files(), schema, cache, positions) as parsed:
-        empty = list_as_broken(landing.missing_from(parsed.files))
+    options = (cache, positions, exact_numbers, landing.split_above)
+    with parse_files(landing.files(), schema, *options) as parsed:
+        empty = list_as_broken(landing.empty_files())
         yield parsed._replace(files=union_all([parsed.files, empty]))
 
 
@@ -80,8 +100,7 @@ def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
     worst = F.element_at(ranks, F.min(F.array_position(ranks, F.col("status"))).cast("int"))
     # An empty piece is a valid array by itself, but in the file it was a stray comma.
     stray_comma = (F.min("n_records") == 0) & (F.count("*") > 1)
-    too_large = F.bool_or("skipped")
-    status = F.when(too_large, "too_large").when(stray_comma, "not_json").otherwise(worst)
+    status = F.when(stray_comma, "not_json").otherwise(worst)
     files = summaries.groupBy("file_name").agg(
         status.alias("status"), F.when(status == READ, F.sum("n_records")).alias("n_records")
     )
@@ -93,4 +112,4 @@ def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
         n_before = F.sum("n_records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         offsets = summaries.select("file_name", "start", n_before.alias("n_before"))
         arrays = lookup_join(arrays, offsets, ["file_name", "start"])
-    return Parsed(arrays.drop("start", "skipped"), files)
+    return Parsed(arrays.drop("start"), files)

@@ -6,7 +6,8 @@ A folder's *source files* are its direct children whose name ends in `.json`, in
 from __future__ import annotations
 
 import math
-from urllib.parse import urlsplit
+from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import report_frame, union_all
-from rowsieve.sources import json_arrays
+from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
+from rowsieve.storage import Workspace
 
 _SUFFIX = ".json"
 _LISTING_OPTIONS = {
@@ -58,60 +60,84 @@ def tasks_for(spark: SparkSession, n_bytes: int, n_files: int = 0) -> int:
     )
 
 
+def tasks_for_batch(files: DataFrame) -> int:
+    """The same for a micro-batch of files, from the size that its own listing gave."""
+    n_bytes = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(tasks_for(files.sparkSession, n_bytes), 1 << 20)
+
+
 class Landing:
     """The source files in a folder, listed once, so that every action sees the same ones.
 
-    The path may also name a single file.
+    The path may also name a single file. Files over `split_above` bytes are parsed in pieces.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.folder = spark, landing_folder(path)
+    def __init__(self, spark: SparkSession, path: str, split_above: int = WHOLE_TEXT_BYTES):
+        self.spark, self.folder, self.split_above = spark, landing_folder(path), split_above
         if not storage.exists(spark, self.folder):
             raise WiringError(f"the landing folder {self.folder} does not exist")
         self._scan = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(self.folder)
-        self._listed, n_files = storage.input_files(self._scan)
-        self.n_bytes = storage.size_in_bytes(spark, self.folder)
-        self.n_tasks = tasks_for(spark, self.n_bytes, n_files)
+        listing, n_files = storage.input_files(self._scan)
+        self._listed = _named_children(listing, self.folder)
+        n_bytes = storage.listed_bytes(self._scan)
+        self.n_tasks, self._has_large = tasks_for(spark, n_bytes, n_files), n_bytes > split_above
+        # Spark's readers refuse names that start with `_` or `.`.
+        self.hidden = storage.find_files(spark, self.folder, _HIDDEN_SOURCE_FILES)
 
     def files(self) -> DataFrame:
         """The files for `json_files.parse_files`: by `body` if possible, else by `uri` and `size`.
 
         The body of a file that is not UTF-8 is null. Spark's scans pass over empty files; those
-        are left to `missing_from`.
+        are left to `empty_files`.
         """
-        parts = [_small_files(self._scan, self.folder).coalesce(self.n_tasks)]
-        if self.n_bytes > json_arrays.WHOLE_FILE_BYTES:
-            parts.append(_large_files(self._scan, self.folder))
-        # Spark's reader refuses names that start with `_` or `.`.
-        if hidden := storage.find_files(self.spark, self.folder, _HIDDEN_SOURCE_FILES):
-            listed = report_frame(self.spark, hidden, "uri string, size bigint")
-            parts.append(_named_children(listed, self.folder))
+        parts = [_small_files(self._scan, self.folder, self.split_above).coalesce(self.n_tasks)]
+        if self._has_large:
+            parts.append(_large_files(self._scan, self.folder, self.split_above))
+        if self.hidden:
+            parts.append(as_files(self.spark, self.hidden, self.folder))
         return union_all(parts)
 
-    def missing_from(self, scanned: DataFrame) -> DataFrame:
-        """The `file_name` of each listed file that a scan of the folder has not returned."""
-        listed = _named_children(self._listed, self.folder).select("file_name")
-        return listed.join(scanned, "file_name", "left_anti")
-
     def empty_files(self) -> DataFrame:
-        """The `file_name` of each empty file, found without opening any."""
-        return self.missing_from(_children(self._scan, self.folder).coalesce(self.n_tasks))
+        """The `file_name` of each empty file that is not hidden, found without opening any."""
+        filled = _children(self._scan, self.folder).coalesce(self.n_tasks)
+        return self._listed.select("file_name").join(filled, "file_name", "left_anti")
+
+
+def as_files(spark: SparkSession, found: Sequence[tuple[str, int]], folder: str) -> DataFrame:
+    """A few URIs and sizes in `folder` as rows for `json_files.parse_files`."""
+    listed = _named_children(report_frame(spark, found, "uri string, size bigint"), folder)
+    return listed.withColumn("body", F.lit(None).cast("string"))
+
+
+def readable_paths(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """For each file a path that Spark's readers take: its own, or a copy's if it is hidden."""
+    paths, copies = list(map(unquote, uris)), Workspace(spark, "hidden-files")
+    for file_no, path in enumerate(paths):
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            paths[file_no] = copies.path(f"{file_no}{_SUFFIX}")
+            storage.copy_file(spark, path, paths[file_no])
+    return paths
+
+
+def uri_path(uri: Column | str) -> Column:
+    """A URI without its scheme and authority, which file systems spell in several ways."""
+    return F.regexp_replace(uri, "^[^/]+:(//[^/]*)?", "")
 
 
-def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+def watch_landing(spark: SparkSession, folder: str, split_above: int) -> DataFrame:
     """A stream of what `Landing.files` returns, for each file as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     scan = reader.options(**_LISTING_OPTIONS, **ANY_FILE_AGE).load(folder)
-    return union_all([_small_files(scan, folder), _large_files(scan, folder)])
+    return union_all(part(scan, folder, split_above) for part in (_small_files, _large_files))
 
 
-def _small_files(scan: DataFrame, folder: str) -> DataFrame:
-    small = _children(scan, folder).where(F.col("size") <= json_arrays.WHOLE_FILE_BYTES)
+def _small_files(scan: DataFrame, folder: str, split_above: int) -> DataFrame:
+    small = _children(scan, folder).where(F.col("size") <= split_above)
     return small.selectExpr("file_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
 
 
-def _large_files(scan: DataFrame, folder: str) -> DataFrame:
-    large = _children(scan, folder).where(F.col("size") > json_arrays.WHOLE_FILE_BYTES)
+def _large_files(scan: DataFrame, folder: str, split_above: int) -> DataFrame:
+    large = _children(scan, folder).where(F.col("size") > split_above)
     return large.drop("content")
 
 
@@ -123,7 +149,7 @@ def _children(scan: DataFrame, folder: str) -> DataFrame:
 def _named_children(files: DataFrame, folder: str) -> DataFrame:
     """Keep the files whose `uri` is `folder` or lies directly in it, and add their `file_name`."""
     parent = urlsplit(storage.to_uri(files.sparkSession, folder)).path.rstrip("/")
-    path = F.regexp_replace("uri", "^[^/]+:(//[^/]*)?", "")
+    path = uri_path("uri")
     name = F.substring_index("uri", "/", -1)
     children = files.where((path == F.concat(F.lit(parent + "/"), name)) | (path == parent))
     return children.withColumn("file_name", F.url_decode(F.regexp_replace(name, "[+]", "%2B")))

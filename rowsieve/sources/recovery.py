@@ -13,38 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_values
+from rowsieve.functions.json_text import SPACE, in_pieces, strict_decoder
 from rowsieve.sources.json_arrays import READ, audit_files, raw_elements
 
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OPENING = re.compile(r"[ \t\r\n]*\[")
-_SPACE = re.compile(r"[ \t\r\n]*")
 
 # What would finish a token that the cut went through: nothing, a number, an escape or string,
 # and the rest of true, false or null.
 _TOKEN_ENDINGS = ("", "0", 'n"', '0000"', "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l")
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not standard JSON")
-
-
 def close_cut_array(text: str) -> str | None:
     """If `text` is a JSON array that ends too early, the array of the elements before the cut."""
     opening = _OPENING.match(text)
     if not opening:
         return None
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=len, parse_float=len)
+    decoder = strict_decoder()
     kept = start = opening.end()
     while True:
         try:
-            _, end = decoder.raw_decode(text, _SPACE.match(text, start).end())
-        except (ValueError, RecursionError):
+            _, end = decoder.raw_decode(text, SPACE.match(text, start).end())
+        except ValueError:
             break
-        kept, after = end, _SPACE.match(text, end).end()
+        kept, after = end, SPACE.match(text, end).end()
         if not text.startswith(",", after):
             break
         start = after + 1
@@ -60,13 +55,27 @@ def _fails_only_at_end(decoder: json.JSONDecoder, text: str) -> bool:
         decoder.raw_decode(text)
     except json.JSONDecodeError as error:
         return error.pos == len(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         pass
     return False
 
 
-def _close_cut_arrays(texts: pd.Series) -> pd.Series:
-    return texts.map(close_cut_array, na_action="ignore").astype(object)
+def _is_object(line: str) -> bool:
+    return line.startswith("{", SPACE.match(line).end()) and in_pieces(line, 0) is not None
+
+
+def _salvage(text: str | None) -> tuple[str | None, str | None]:
+    """The layout of text that is not JSON, and an array of what can be saved from it."""
+    if text is None:
+        return None, None
+    if closed := close_cut_array(text):
+        return "truncated", closed
+    objects = filter(_is_object, text.split("\n"))
+    return "lines", f"[{','.join(objects)}]"
+
+
+def _salvage_all(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_salvage, texts), columns=["layout", "array"], dtype=object)
 
 
 def recover_records(files: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
@@ -80,34 +89,20 @@ def recover_records(files: DataFrame, schema: T.StructType, keep: Sequence[str])
     - `truncated`: an array that ends too early; gives the objects closed before the cut
     - `lines`: anything else; gives each line that is an object by itself
 
-    Python only finds where a cut array last held a whole element, and sees no other files.
+    Python only finds the whole elements or lines of files that are not JSON, and sees no others.
     """
     raw = json_values.untyped(schema)
     document, text = F.col("document"), F.col("_text")
     audited = audit_files(files.withColumn("_text", F.col("body")))
     unreadable = audited.where(F.col("status") != READ)
-    close = F.pandas_udf(_close_cut_arrays, T.StringType())
-    closed = close(F.when(F.col("status") != "not_array", text))
-    examined = unreadable.withColumn("_closed", closed).withColumn(
-        "layout",
-        F.when(raw_elements(schema).isNotNull(), "mixed_array")
-        .when(json_values.value_of(document, raw).isNotNull(), "object")
-        .when(F.col("_closed").isNotNull(), "truncated")
-        .otherwise("lines"),
-    )
-
-    # Every layout is rewritten as texts that each hold an array, or else an object.
-    layout = F.col("layout")
-    pieces = (
-        F.when(layout == "lines", F.split(text, "\n"))
-        .when(layout == "truncated", F.array("_closed"))
-        .otherwise(F.array(text))
-    )
-    examined = with_evaluated(examined, "_pieces", F.transform(pieces, json_values.parse_document))
-    objects = F.when(
-        layout.isin("mixed_array", "truncated"),
-        json_values.value_of(F.col("_pieces")[0], T.ArrayType(raw)),
-    ).otherwise(F.transform("_pieces", lambda piece: json_values.value_of(piece, raw)))
+    salvage = F.pandas_udf(_salvage_all, "layout string, array string")
+    examined = unreadable.withColumn("_saved", salvage(F.when(document.isNull(), text)))
+    examined = json_values.with_document(examined, "_salvaged", "_saved.array")
+    elements, lone = raw_elements(schema), json_values.value_of(document, raw)
+    layout = F.when(elements.isNotNull(), "mixed_array").when(lone.isNotNull(), "object")
+    examined = examined.withColumn("layout", layout.otherwise(F.col("_saved.layout")))
+    salvaged = json_values.value_of(F.col("_salvaged"), T.ArrayType(raw))
+    objects = F.coalesce(elements, salvaged, F.array(lone))
 
     found = examined.select(
         *keep, "layout", F.posexplode(F.array_compact(objects)).alias("position", "_record")

@@ -10,22 +10,23 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsieve.sources.landing import tasks_for
+from rowsieve.operators.skew import lookup_join
+from rowsieve.storage import Workspace
 
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A piece grows this large only around a huge element or in a damaged file. It cannot be parsed.
-MAX_PIECE_BYTES = 128 * 1024 * 1024
+# Spark's text reader divides a file among tasks after this byte, so no range starts in an escape.
+_DELIMITER = b"}"
 
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _UNSTRUCTURED_BYTES = bytes(byte for byte in range(256) if byte not in b'"[]{},')
@@ -34,67 +35,83 @@ _DEPTH_STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256
 # For each assumption: the change in depth, and the depth and offset of the shallowest comma.
 _OUTLINE_KEYS = ("change", "comma_depth", "comma_at")
 _OUTLINE = f"struct<{', '.join(key + ': bigint' for key in _OUTLINE_KEYS)}>"
-_RANGE = "file_name string, uri string, size bigint, start bigint"
-
-
-def split_arrays(files: DataFrame, n_bytes: int, range_bytes: int) -> DataFrame:
-    """Turn `file_name`, `uri` and `size` into pieces of `file_name`, `start`, `body` and `skipped`.
-
-    `n_bytes` is the size of all the files together. Tasks open them through `pyarrow.fs`.
+_RANGES = pa.schema(
+    {
+        "uri": pa.string(),
+        "size": pa.int64(),
+        "start": pa.int64(),
+        "content": pa.binary(),
+        "n_quotes": pa.int64(),
+        "outlines": pa.list_(pa.struct([(key, pa.int64()) for key in _OUTLINE_KEYS])),
+    }
+)
+_RANGES_DDL = (
+    "uri string, size bigint, start bigint, content binary, n_quotes bigint,"
+    f" outlines array<{_OUTLINE}>"
+)
+
+
+def split_arrays(spark: SparkSession, paths: Sequence[str], range_bytes: int) -> DataFrame:
+    """Read the files at `paths` as pieces of `uri`, `start` and `body`, each a JSON array.
+
+    Spark's own reader opens the files, with the session's storage settings, and shares each among
+    as many tasks as `spark.sql.files.maxPartitionBytes` asks for. The outlined ranges are kept in
+    the shared folder, and only then shuffled, once, into pieces of about `range_bytes`.
     """
-    n_tasks = tasks_for(files.sparkSession, n_bytes)
-    ranges = files.selectExpr(
-        "file_name",
-        "regexp_replace(uri, '^s3a:', 's3:') AS uri",
-        "size",
-        f"explode(sequence(0L, size - 1, {range_bytes})) AS start",
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    fragments = spark.read.text(literal_paths, lineSep=_DELIMITER.decode()).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS block",
+        "CAST(value AS BINARY) AS fragment",
     )
-    outlines = ranges.repartition(n_tasks).mapInArrow(
-        lambda batches: _outline_ranges(batches, range_bytes),
-        f"{_RANGE}, n_quotes bigint, outlines array<{_OUTLINE}>",
+    outlined = fragments.mapInArrow(lambda rows: _outline_ranges(rows, range_bytes), _RANGES_DDL)
+    ranges = Workspace(spark, "large-files").save(
+        outlined.withColumn("n_bytes", F.octet_length("content")), "ranges"
     )
-    in_order = Window.partitionBy("file_name").orderBy("start")
+
+    in_order = Window.partitionBy("uri").orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_string = (F.zeroifnull(F.sum("n_quotes").over(before)) % 2).cast("int")
+    # The reader supplies a delimiter that the file's end lacks, and swallows a byte-order mark.
+    surplus = F.sum("n_bytes").over(Window.partitionBy("uri")) - F.col("size")
+    last_piece = F.max(F.expr("nvl2(cut, start + 1, NULL)")).over(before)
     cuts = (
-        outlines.withColumn("outline", F.col("outlines")[in_string])
+        ranges.withColumn("outline", F.col("outlines")[in_string])
         .withColumn("depth", F.zeroifnull(F.sum("outline.change").over(before)))
-        .where("start = 0 OR depth + outline.comma_depth = 1")
-        .withColumn("start", F.expr("if(start = 0, 0, start + outline.comma_at)"))
-        .withColumn("end", F.coalesce(F.lead("start").over(in_order), "size"))
-        .select("file_name", "uri", "size", "start", "end")
+        .withColumn("cut", F.expr("if(depth + outline.comma_depth = 1, outline.comma_at, NULL)"))
+        .select(
+            "uri",
+            "start",
+            "cut",
+            F.zeroifnull(last_piece).alias("open_piece"),
+            F.when(F.lead("start").over(in_order).isNull(), surplus).alias("surplus"),
+        )
     )
-    pieces = cuts.repartition(n_tasks).mapInArrow(
-        _read_pieces, "file_name string, start bigint, content binary"
+    content = "nvl2(surplus, if(surplus = 1, substr(content, 1, n_bytes - 1), X'00'), content)"
+    head = "if(cut IS NULL, text, concat(substr(text, 1, cut), X'5D'))"
+    tail = "concat(X'5B', substr(text, cut + 2))"
+    parts = (
+        lookup_join(ranges.select("uri", "start", "n_bytes", "content"), cuts, ["uri", "start"])
+        .withColumn("text", F.expr(content))
+        .selectExpr(
+            "uri",
+            "start",
+            f"stack(2, open_piece, {head}, nvl2(cut, start + 1, NULL), {tail}) AS (piece, part)",
+        )
+        .where("piece IS NOT NULL")
     )
-    return pieces.selectExpr(
-        "file_name",
-        "start",
-        "try_validate_utf8(CAST(content AS STRING)) AS body",
-        "content IS NULL AS skipped",
+    in_sequence = F.array_sort(F.collect_list(F.struct("start", F.col("part").cast("string"))))
+    return (
+        parts.groupBy("uri", "piece")
+        .agg(F.array_join(in_sequence["col2"], "").alias("body"))
+        .selectExpr("uri", "piece AS start", "try_validate_utf8(body) AS body")
     )
 
 
-def _open(uri: str):
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
-
-
-def _starts_escaped(file, start: int) -> bool:
-    """Whether an odd number of backslashes comes right before `start`."""
-    first = start
-    while first:
-        length = min(first, 4096)
-        others = file.read_at(length, first - length).rstrip(b"\\")
-        first -= length - len(others)
-        if others:
-            break
-    return (start - first) % 2 == 1
-
-
-def outline(data: bytes, starts_escaped: bool) -> tuple[int, list[dict]]:
+def outline(data: bytes) -> tuple[int, list[dict]]:
     """The number of real quotes in `data`, and its outline if it starts outside and in a string."""
-    data = _ESCAPE.sub(b"__", b"_" + data[1:] if starts_escaped else data)
+    data = _ESCAPE.sub(b"__", data)
     comma_offsets = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(","))
     marks = np.frombuffer(data.translate(None, _UNSTRUCTURED_BYTES), np.uint8)
     is_quote, is_comma, steps = marks == ord('"'), marks == ord(","), _DEPTH_STEPS[marks]
@@ -115,26 +132,19 @@ def outline(data: bytes, starts_escaped: bool) -> tuple[int, list[dict]]:
 def _outline_ranges(
     batches: Iterator[pa.RecordBatch], range_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    shape = pa.list_(pa.struct([(key, pa.int64()) for key in _OUTLINE_KEYS]))
-    for batch in batches:
-        results = []
-        for row in batch.to_pylist():
-            with _open(row["uri"]) as file:
-                data = file.read_at(min(range_bytes, row["size"] - row["start"]), row["start"])
-                results.append(outline(data, _starts_escaped(file, row["start"])))
-        batch = batch.append_column("n_quotes", pa.array([n for n, _ in results], pa.int64()))
-        yield batch.append_column("outlines", pa.array([found for _, found in results], shape))
-
-
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each piece but the first starts at a comma, which becomes its opening bracket."""
+    """Put the reader's fragments together again. `start` only orders a file's ranges."""
+    block, start = None, 0
     for batch in batches:
-        for index, row in enumerate(batch.to_pylist()):
-            start, end, content = row["start"], row["end"], None
-            if end - start <= MAX_PIECE_BYTES:
-                with _open(row["uri"]) as file:
-                    content = file.read_at(end - start, start)
-                content = b"[" + content[1:] if start else content
-                content += b"]" if end < row["size"] else b""
-            piece = batch.slice(index, 1).select(["file_name", "start"])
-            yield piece.append_column("content", pa.array([content], pa.binary()))
+        uris, blocks = pc.dictionary_encode(batch["uri"]).indices, batch["block"]
+        ends = np.cumsum(pc.binary_length(batch["fragment"]).to_numpy() + 1)
+        changes = np.diff(uris) | np.diff(blocks) | np.diff(ends // range_bytes)
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+        for first, stop in zip(bounds, bounds[1:], strict=False):
+            (row,) = batch.slice(first, 1).select(["uri", "size", "block"]).to_pylist()
+            if block != row:
+                block, start = row, row["block"]
+            fragments = batch["fragment"][first:stop].to_numpy(zero_copy_only=False)
+            content = _DELIMITER.join([*fragments, b""])
+            values = [row["uri"], row["size"], start, content, *outline(content)]
+            yield pa.record_batch([[value] for value in values], schema=_RANGES)
+            start += 1

@@ -103,6 +103,19 @@ def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
     return DataFrame(listed.toDF(), spark).toDF("uri"), len(uris)
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of the files that a plain `scan` has listed, without listing them again."""
+    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> None:
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(
+            spark, destination
+        ), False, spark._jsc.hadoopConfiguration()
+    )
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a spec or a progress marker."""
     file_system, target = _locate(spark, path)

@@ -6,6 +6,9 @@ replaces that subfolder, so folders get each row exactly once and Kafka at least
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +16,23 @@ from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import cached
 from rowsieve.plans.dataflow import run_dataflow, write_sink
-from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table
+from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table, split_size
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
 from rowsieve.plans.wiring import check_wiring
 from rowsieve.sources.json_files import list_as_broken
-from rowsieve.sources.landing import Landing, landing_folder, watch_landing
+from rowsieve.sources.landing import (
+    Landing,
+    as_files,
+    landing_folder,
+    tasks_for_batch,
+    watch_landing,
+)
 from rowsieve.streaming.runner import StreamSettings, delivery_name
 
+# A sweep lists the whole folder, so it must not come with every batch.
+SWEEP_SECONDS = 600
+
 
 def stream_dataflow(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
@@ -29,7 +41,11 @@ def stream_dataflow(
 
     For several sources, start one stream on each part that `split_by_source` returns.
 
-    Files must appear whole, by a rename; names starting with `_` or `.` count as not yet there.
+    Files must appear whole, by a rename.
+
+    Spark's file streams pass over empty files and names that start with `_` or `.`. Those are
+    swept up when the stream starts, and then with a batch once `SWEEP_SECONDS` have passed.
+
     For a JSON source, declare the schema, since a batch may hold too few records to infer it
     from, and set `onBroken` to `skip` unless a broken file is to stop the stream.
     """
@@ -39,16 +55,18 @@ def stream_dataflow(
         rows = read_table(spark, source, path, as_stream=True)
         return stream_rows(rows, flow, settings, streaming)
     folder = landing_folder(path)
+    swept_at = _sweep(spark, flow, settings, streaming)
 
     def route(files: DataFrame, batch_no: int) -> None:
+        nonlocal swept_at
         session, name = files.sparkSession, delivery_name(files, batch_no)
-        landing = Landing(session, folder)
-        _list_empty_files(landing, flow, settings, delivery_name(files, "empty-files"))
-        # A batch never needs more tasks than the whole folder would.
-        with open_files(files.coalesce(landing.n_tasks), source) as inputs:
+        with open_files(files.coalesce(tasks_for_batch(files)), source) as inputs:
             run_dataflow(session, flow, settings, inputs, delivery_name=name)
+        if time.monotonic() - swept_at >= SWEEP_SECONDS:
+            swept_at = _sweep(session, flow, settings, streaming)
 
-    return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
+    arriving = watch_landing(spark, folder, split_size(source))
+    return streaming.for_each_batch(arriving, flow.name, route)
 
 
 def stream_rows(
@@ -73,16 +91,34 @@ def stream_rows(
     return streaming.for_each_batch(stream, flow.name, route)
 
 
-def _list_empty_files(landing: Landing, flow: Dataflow, settings: RunSettings, name: str) -> None:
-    """Empty files start a batch but are not in it. List all of them in one delivery."""
+def _sweep(
+    spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
+) -> float:
+    """List the empty files in one delivery, and take each hidden file not yet taken in its own.
+
+    Returns the time at which it ended.
+    """
     (source,) = flow.sources
+    landing = Landing(spark, settings.source_path(source))
+    taken = storage.join(streaming.checkpoint, f"{flow.name}-swept")
+    prefix = _digest(storage.qualify(spark, taken))
     with cached(list_as_broken(landing.empty_files())) as files:
-        if files.isEmpty():
-            return
-        lists = list_files(files, source)
+        lists = {} if files.isEmpty() else list_files(files, source)
         for sink_no, sink in enumerate(flow.sinks):
             if sink.input in lists and not sink.publishes:
-                write_sink(sink, lists[sink.input], settings, f"{name}-{sink_no}")
+                write_sink(sink, lists[sink.input], settings, f"{prefix}-empty-files-{sink_no}")
+    for uri, size in landing.hidden:
+        if not storage.exists(spark, marker := storage.join(taken, _digest(uri))):
+            with open_files(as_files(spark, [(uri, size)], landing.folder), source) as inputs:
+                run_dataflow(
+                    spark, flow, settings, inputs, delivery_name=f"{prefix}-{_digest(uri)}"
+                )
+            storage.create_text(spark, marker, uri)
+    return time.monotonic()
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:

@@ -2,20 +2,26 @@
 
 Both expect the stream in order of arrival. They take only rows whose event time is at most a
 fixed delay before their arrival and set the others aside. The watermark trails by that delay, so
-it bounds the state without ever overtaking a row that was taken.
+it bounds the state without overtaking a row that comes in order. One that comes so far out of
+order that the watermark has passed it is set aside too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from rowsieve import storage
+from rowsieve.frames import cached, union_all
 from rowsieve.functions.time import follows_within, micros
 from rowsieve.operators.validate import Verdict
+from rowsieve.sinks.files import write_files
+from rowsieve.streaming.runner import StreamSettings, delivery_name
 
 
 @dataclass(frozen=True)
@@ -27,14 +33,48 @@ class Timeliness:
     max_delay: timedelta
     disorder: timedelta = timedelta(minutes=1)
 
-    def split(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The timely rows, watermarked, and those that are undated, postdated or too late."""
-        timely = follows_within(self.event_time, self.arrival, self.max_delay)
+    @property
+    def holds(self) -> Column:
+        return follows_within(self.event_time, self.arrival, self.max_delay)
+
+    def watermarked(self, stream: DataFrame) -> DataFrame:
+        """The timely rows: not undated, postdated or too late."""
         trail = f"{micros(self.max_delay + self.disorder)} microseconds"
         # Untimely times are blanked first, so that no plan can let them move the watermark.
-        dated = stream.withColumn(self.event_time, F.when(timely, F.col(self.event_time)))
-        watermarked = dated.dropna(subset=[self.event_time]).withWatermark(self.event_time, trail)
-        return watermarked, stream.where(~timely)
+        dated = stream.withColumn(self.event_time, F.when(self.holds, F.col(self.event_time)))
+        return dated.dropna(subset=[self.event_time]).withWatermark(self.event_time, trail)
+
+    def start(
+        self,
+        stream: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        handle: Callable[[DataFrame, int], None],
+        set_aside: str,
+        streaming: StreamSettings,
+        name: str,
+        closes_at: Column | None = None,
+        large_state: bool = False,
+    ) -> StreamingQuery:
+        """Let `handle` receive each batch's changes to `summarise` of the timely rows.
+
+        All other rows go to the Parquet folder `set_aside`, as do those whose state the watermark
+        has already closed. `closes_at` is when it closes for a row, by default its event time.
+        """
+        results = summarise(self.watermarked(stream)).select(F.struct("*").alias("result"))
+        both = union_all([results, stream.select(F.struct("*").alias("row"))])
+        closes_at = F.col(self.event_time) if closes_at is None else closes_at
+
+        def route(batch: DataFrame, batch_no: int) -> None:
+            is_overtaken = closes_at <= streaming.watermark_before(batch, name, batch_no)
+            folder = storage.join(set_aside, f"delivery={delivery_name(batch, batch_no)}")
+            with cached(batch):
+                handle(batch.where("result IS NOT NULL").select("result.*"), batch_no)
+                rows = batch.where("row IS NOT NULL").select("row.*")
+                write_files(
+                    rows.where(~self.holds | is_overtaken), [folder], "parquet", "overwrite"
+                )
+
+        return streaming.for_each_batch(both, name, route, "update", large_state)
 
 
 def first_sightings(timely: DataFrame, record: Sequence[str], stamp: str = "dt") -> DataFrame:

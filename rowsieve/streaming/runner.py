@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsieve import storage
 from rowsieve.session import session_defaults
 
-log = logging.getLogger(__name__)
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -62,8 +60,17 @@ class StreamSettings:
         with session_defaults(stream.sparkSession, defaults):
             return self.writer(stream, name).outputMode(output_mode).foreachBatch(handle).start()
 
-    def append_to_folder(self, stream: DataFrame, name: str, folder: str) -> StreamingQuery:
-        return self.writer(stream, name).format("parquet").start(folder)
+    def watermark_before(self, batch: DataFrame, name: str, batch_no: int) -> Column:
+        """The instant up to which the stateful steps of this batch drop their input as late.
+
+        That is the watermark of the batch before, which Spark has noted with its offsets.
+        """
+        millis = 0
+        if batch_no:
+            offsets = storage.join(self.checkpoint, name, "offsets", str(batch_no - 1))
+            _, metadata, *_ = storage.read_text(batch.sparkSession, offsets).splitlines()
+            millis = json.loads(metadata)["batchWatermarkMs"]
+        return F.timestamp_millis(F.lit(millis))
 
 
 def delivery_name(batch: DataFrame, batch_no: int | str) -> str:
@@ -85,10 +92,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if n_late := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%d group(s) came out of arrival order and were dropped as late", n_late)
 
 
 def time_slices(table: DataFrame, time: str, n_slices: int) -> Iterator[DataFrame]:
