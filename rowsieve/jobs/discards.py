@@ -6,18 +6,30 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsieve.frames import union_all
 from rowsieve.functions.time import seconds_between, utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import read_outputs
-from rowsieve.jobs.people import CLOSING_TIME, PERSON_DDL, PERSON_FIELDS
+from rowsieve.jobs.people import CLOSING_TIME, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS
 from rowsieve.operators.chains import find_roots
 from rowsieve.operators.sampling import stratified_sample
 from rowsieve.operators.sequence import nearest_match
-from rowsieve.operators.skew import has_heavy_key, latest_per_key, lookup_join, split_join
-from rowsieve.operators.validate import ERROR_COLUMN, stored_failures
+from rowsieve.operators.skew import (
+    fits_broadcast,
+    has_heavy_key,
+    latest_per_key,
+    lookup_join,
+    measure_bytes,
+    split_join,
+)
+from rowsieve.operators.validate import ERROR_COLUMN, stored_failures, validate_fields
 from rowsieve.plans.dataflow import run_dataflow
+from rowsieve.sinks.arrays import write_json_arrays
+from rowsieve.sources.json_arrays import read_records
+from rowsieve.sources.json_files import parse_landing
+from rowsieve.sources.landing import Landing
 from rowsieve.storage import Workspace
 
 
@@ -148,6 +160,28 @@ def reject_review_sample(
     return sample.withColumnRenamed("stratum_rows", "stratum_events")
 
 
+def discard_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each delivery's rejects as one array file for its sender, and read those files back.
+
+    A file is named after its batch and holds the rejects in order of `event_id`, with their
+    reasons. It can be corrected and landed again as it is.
+    """
+    folder = Workspace(spark, "return-files").empty("returns")
+    events = people.read(spark, data_dir, "person_events").select(
+        F.col("batch_id").alias("_batch_id"), "event_id", *PERSON_FIELDS
+    )
+    rejects = validate_fields(events, PERSON_CHECKS).rejected.distinct()
+    write_json_arrays(rejects, folder, F.format_string("%d.json", "_batch_id"), order="event_id")
+
+    schema = StructType.fromDDL(f"event_id bigint, {PERSON_DDL}, {people.ERRORS_DDL}")
+    with parse_landing(Landing(spark, folder), people.PERSON, cache=False) as parsed:
+        records = read_records(parsed.arrays, schema, ["file_name", "source_position"])
+    position = F.col("source_position").cast("int").alias("position")
+    return records.select(
+        "file_name", position, "event_id", *PERSON_FIELDS, people.errors_as_json()
+    )
+
+
 def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resubmitted event: its family's size and depth, and the first member to be accepted.
 
@@ -158,11 +192,15 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     links = events.where("corrects_id < event_id").select(
         "event_id", "corrects_id", accepted.alias("accepted")
     )
-    parents = events.groupBy(F.col("event_id").alias("corrects_id")).agg(
-        F.max(accepted).alias("parent_accepted")
-    )
+    workspace = Workspace(spark, "chains")
+    named = workspace.save(links.select("corrects_id").distinct(), "named")
+    candidates = events.select(F.col("event_id").alias("corrects_id"), accepted.alias("accepted"))
+    # Few events are ever corrected. While their ids fit a broadcast, no other event is shuffled.
+    if fits_broadcast(measure_bytes(named)):
+        candidates = candidates.join(F.broadcast(named), "corrects_id", "left_semi")
+    parents = candidates.groupBy("corrects_id").agg(F.max("accepted").alias("parent_accepted"))
     valid_links = split_join(links, parents, ["corrects_id"], "inner").distinct()
-    members = find_roots(valid_links, "event_id", "corrects_id", Workspace(spark, "chains"))
+    members = find_roots(valid_links, "event_id", "corrects_id", workspace)
 
     # Only links are followed; a root's own verdict comes in through its direct children.
     families = members.groupBy(F.col("root").alias("root_id")).agg(

@@ -68,3 +68,11 @@ SELECT root_id, count(*) AS n_events, max(depth) AS max_depth, max(event_id) AS
        arg_min(depth, event_id) FILTER (accepted) AS first_accepted_depth
 FROM members GROUP BY root_id HAVING count(*) > 1
 """
+
+REJECTS_PER_RETURN_FILE = f"""
+SELECT batch_id || '.json' AS file_name,
+       CAST(row_number() OVER (PARTITION BY batch_id ORDER BY event_id) - 1 AS INT) AS position,
+       event_id, name, age, office, {PERSON_ERRORS} AS errors
+FROM (SELECT DISTINCT batch_id, event_id, name, age, office FROM person_events)
+WHERE NOT {ACCEPTED}
+"""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from rowsieve.frames import report_frame, union_all
+from rowsieve.frames import report_frame, union_all, with_evaluated
+from rowsieve.functions.json_values import exactly, from_any_json
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.people import (
@@ -23,6 +26,7 @@ from rowsieve.jobs.people import (
 )
 from rowsieve.jobs.rehearsal import StopAfterFirstWrite
 from rowsieve.operators.reconcile import count_both
+from rowsieve.operators.validate import stored_failures
 from rowsieve.plans.dataflow import run_dataflow, run_spec
 from rowsieve.plans.inputs import open_files
 from rowsieve.plans.settings import RunSettings
@@ -47,6 +51,21 @@ def read_outputs(spark: SparkSession, settings: RunSettings, fields: str = PERSO
     )
 
 
+def read_delivered(
+    spark: SparkSession, settings: RunSettings, fields: str = PERSON_DDL
+) -> DataFrame:
+    """Like `read_outputs`, for records that carry whatever else their senders put into them."""
+    topic = settings.broker.messages(spark, PERSON_TOPIC).toDF("message_key", "value")
+    discards = spark.read.text(join(settings.output_root, "discards")).select("value")
+    outputs = {"topic": (topic, "dt timestamp"), "discards": (discards, ERRORS_DDL)}
+    return union_all(
+        with_evaluated(rows, "record", from_any_json(F.col("value"), f"{fields}, {added}"))
+        .select("*", "record.*", F.lit(sink).alias("sink"))
+        .drop("value", "record")
+        for sink, (rows, added) in outputs.items()
+    )
+
+
 def person_intake_job(
     spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
 ) -> DataFrame:
@@ -60,11 +79,60 @@ def person_intake_job(
     land_files(people.read(spark, data_dir, "person_files"), workspace.path("landing"))
     published, *_ = run_spec(spark, people.shipped_spec("person_intake"), settings)
     log.info("published %d records to %s", published.n_rows, published.destination)
-    return read_outputs(spark, settings).select(
+    return read_delivered(spark, settings).select(
         "sink", "message_key", *PERSON_FIELDS, "dt", people.errors_as_json()
     )
 
 
+def person_intake_broker(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
+) -> DataFrame:
+    """Take in the staff's and the partners' files, and return every message that was delivered.
+
+    Messages go to the Kafka brokers in the session's `spark.rowsieve.kafka.bootstrap.servers`, and
+    a failure raises. Only without that setting do they stay in topic folders. The folder `receipts`
+    says how many were published, and by which of the two.
+    """
+    workspace = Workspace(spark, "intake-broker")
+    settings = people.run_settings(workspace, run_time=run_time)
+    for folder, table in {"staff": "person_files", "partners": "partner_files"}.items():
+        land_files(people.read(spark, data_dir, table), workspace.path("landing", folder))
+    delivered = run_spec(spark, people.shipped_spec("two_landings"), settings)
+    n_published = sum(done.n_rows for done in delivered if done.destination == PERSON_TOPIC)
+    receipt = (PERSON_TOPIC, settings.broker.transport, n_published)
+    log.info("topic %s, by %s, received %d records", *receipt)
+    columns = "topic string, transport string, n_messages bigint"
+    workspace.save(report_frame(spark, [receipt], columns), "receipts")
+    return settings.broker.messages(spark, PERSON_TOPIC).select(
+        F.lit(PERSON_TOPIC).alias("topic"),
+        F.col("key").alias("message_key"),
+        F.col("value").alias("message_value"),
+    )
+
+
+def large_file_intake(
+    spark: SparkSession, data_dir: str, *, split_above: int = 1 << 20
+) -> DataFrame:
+    """Run the intake on whole exports, each parsed by many tasks, and return every record written.
+
+    A file over `split_above` bytes is cut between its elements. It is still taken whole or, if
+    any piece is broken, not at all.
+    """
+    workspace = Workspace(spark, "large-intake")
+    settings, flow = people.run_settings(workspace), people.shipped_flow("person_intake")
+    (source,) = flow.sources
+    source = replace(source, options={**source.options, "splitAbove": split_above})
+    land_files(people.read(spark, data_dir, "bulk_files"), workspace.path("landing"))
+    run_dataflow(spark, replace(flow, sources=(source,)), settings)
+    return read_delivered(spark, settings, f"{PERSON_DDL}, notes variant").select(
+        "sink",
+        *PERSON_FIELDS,
+        exactly(F.col("notes"), StringType()).alias("notes"),
+        "dt",
+        F.size(stored_failures()).alias("n_errors"),
+    )
+
+
 def person_intake_refresh(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS
 ) -> DataFrame:
@@ -85,7 +153,7 @@ def person_intake_refresh(
         lines = spark.read.text(workspace.path("discards"))
         lines.write.mode("overwrite").text(workspace.path("export"))
         totals = (
-            read_outputs(spark, settings, "name string")
+            read_delivered(spark, settings, "name string")
             .groupBy("sink")
             .agg(F.count("*"), F.count_distinct("name"))
         )
@@ -110,7 +178,7 @@ def person_intake_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     given = read_records(audit_files(deliveries, PERSON), PERSON)
     counts = count_both(
         given.withColumn("sink", people.intended_sink(given)),
-        read_outputs(spark, settings),
+        read_delivered(spark, settings),
         [*PERSON_FIELDS, "sink"],
     )
     return counts.withColumnRenamed("n_output", "n_delivered")
@@ -132,7 +200,9 @@ def person_intake_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     with open_files(files, flow.sources[0], keep=["run_date"]) as inputs:
         bad_days = inputs["people_broken"].select("run_date").distinct()
         aborted = [day for (day,) in bad_days.collect()]
-        inputs["people"] = inputs["people"].where(~F.col("run_date").isin(aborted))
+        kept = inputs["people"].where(~F.col("run_date").isin(aborted))
+        # Without this, every task would write a small file for every day.
+        inputs["people"] = kept.hint("rebalance", "run_date")
         run_dataflow(spark, flow, settings, inputs)
 
     dated = "name string, run_date date"
@@ -140,7 +210,9 @@ def person_intake_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_files": files,
         "n_broken": read_files(spark, workspace.path("abort_causes"), "json", dated),
         "n_published": settings.broker.messages(spark, PERSON_TOPIC, "run_date date"),
-        "n_discarded": read_files(spark, workspace.path("discards"), "json", dated),
+        "n_discarded": spark.read.schema("value string, run_date date").text(
+            workspace.path("discards")
+        ),
     }
     return (
         union_all(rows.select("run_date", F.lit(1).alias(name)) for name, rows in counted.items())

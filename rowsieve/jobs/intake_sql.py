@@ -1,6 +1,6 @@
 """What the intake jobs return, in DuckDB SQL."""
 
-from rowsieve.jobs.people_sql import CLOSING_TIME, LANDED, PERSON_ERRORS, day, utc
+from rowsieve.jobs.people_sql import CLOSING_TIME, LANDED, PERSON_ERRORS, day, json_text, utc
 
 ROUTED_RECORDS = f"""{LANDED}
 SELECT if(accepted, 'topic', 'discards') AS sink, if(accepted, name, NULL) AS message_key,
@@ -8,6 +8,13 @@ SELECT if(accepted, 'topic', 'discards') AS sink, if(accepted, name, NULL) AS me
 FROM records
 """
 
+ROUTED_EXPORT_RECORDS = f"""{LANDED.replace("FROM person_files", "FROM bulk_files")}
+SELECT if(accepted, 'topic', 'discards') AS sink, name, age, office,
+       {json_text("element", "notes")} AS notes, if(accepted, {CLOSING_TIME}, NULL) AS dt,
+       CAST(coalesce(office, '') = '' AS INT) + CAST(age IS NULL AS INT) AS n_errors
+FROM records
+"""
+
 SINKS_AFTER_EACH_DELIVERY = f"""{LANDED}, delivered AS (
     SELECT name, accepted,
            CASE WHEN {utc("landed_at")} < TIMESTAMP '2024-03-21' THEN 1

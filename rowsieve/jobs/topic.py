@@ -13,9 +13,9 @@ from rowsieve.functions.time import micros, micros_between, parse_stamp
 from rowsieve.jobs import people
 from rowsieve.jobs.people import CLOSING_TIME, PERSON, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.operators.enrich import stamp
-from rowsieve.operators.sequence import with_predecessor
+from rowsieve.operators.sequence import number_runs, with_predecessor
 from rowsieve.operators.skew import latest_per_key
-from rowsieve.sinks.topics import FolderBroker, message_bytes, message_columns, publish
+from rowsieve.sinks.topics import message_bytes, message_columns, publish
 from rowsieve.sources.messages import decode_values
 from rowsieve.storage import Workspace
 
@@ -59,6 +59,54 @@ def topic_republished_messages(
     )
 
 
+def topic_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each key's versions: the spans in which its age and office stayed the same.
+
+    Offsets decide the order, never the producers' clocks. A version is ended by a change or by a
+    tombstone, and numbering goes on after one. Malformed and keyless messages are ignored.
+    """
+    workspace = Workspace(spark, "change-history")
+    keyed = people.read(spark, data_dir, "topic_messages").where("msg_key IS NOT NULL")
+    messages = (
+        decode_values(keyed, "msg_value", PERSON)
+        .where("well_formed OR msg_value IS NULL")
+        .selectExpr(
+            "msg_key",
+            "msg_offset",
+            "partition_no",
+            "sent_at",
+            "well_formed AS lives",
+            "struct(well_formed, age, office) AS state",
+        )
+    )
+    order = ["msg_offset", "partition_no"]
+    runs = number_runs(workspace.save(messages, "messages"), "msg_key", order, "state", "lives")
+    # A run's first message also tells the run before it how and when it ended.
+    told = runs.select("*", F.expr("explode(if(starts_run, array(0, 1), array(0))) AS back"))
+    history = (
+        told.groupBy("msg_key", F.expr("run_no - back"))
+        .agg(
+            F.expr("max(if(back = 0 AND lives, struct(counted_no, state), NULL)) AS own"),
+            F.expr("count_if(back = 0) AS n_messages"),
+            F.expr("max(if(back = 0 AND starts_run, sent_at, NULL)) AS valid_from"),
+            F.expr("max(if(back = 1, sent_at, NULL)) AS valid_to"),
+            F.expr("max(if(back = 1, if(lives, 'change', 'delete'), NULL)) AS ended_by"),
+        )
+        .where("own IS NOT NULL")
+        .selectExpr(
+            "msg_key",
+            "own.counted_no AS version_no",
+            "own.state.age",
+            "own.state.office",
+            "n_messages",
+            "valid_from",
+            "valid_to",
+            "ended_by",
+        )
+    )
+    return workspace.save(history, "history")
+
+
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's messages, bytes and keys, its busiest key, and its load against the mean."""
     messages = people.read(spark, data_dir, "topic_messages")
@@ -89,7 +137,7 @@ def oversized_messages(
     `sink`, the topic or the side folder `oversized`, and the size of its message.
     """
     workspace = Workspace(spark, "oversized-messages")
-    broker = FolderBroker(workspace.path("topics"))
+    broker = people.configured_broker(workspace)
     profiles = people.read(spark, data_dir, "person_profiles")
     records = stamp(profiles.where(people.person_verdict(profiles).accepted), run_time)
     size = message_bytes(*message_columns(records.schema))
@@ -139,5 +187,5 @@ def publish_changes_only(
         "changes",
     )
     records = stamp(changes.select("age", "name", "office"), run_time)
-    publish(records, FolderBroker(workspace.path("topics")), [PERSON_TOPIC])
+    publish(records, people.configured_broker(workspace), [PERSON_TOPIC])
     return changes

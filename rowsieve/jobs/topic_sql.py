@@ -1,6 +1,6 @@
 """What the topic jobs return, in DuckDB SQL."""
 
-from rowsieve.jobs.people_sql import ACCEPTED, DECODED, json_text
+from rowsieve.jobs.people_sql import ACCEPTED, DECODED, json_text, utc
 
 _STAMP = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z"
 
@@ -23,6 +23,27 @@ WINDOW same_record AS (PARTITION BY partition_no, msg_key, name, age, office ORD
 QUALIFY abs(epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER same_record) <= 15 * 60 * 1000000
 """
 
+VERSIONS_PER_KEY = f"""{DECODED}, states AS (
+    SELECT msg_key, msg_offset, partition_no, {utc("sent_at")} AS sent_at, age, office,
+           well_formed AS lives
+    FROM decoded WHERE msg_key IS NOT NULL AND (well_formed OR msg_value IS NULL)
+), marked AS (
+    SELECT *, row_number() OVER history AS place, count(*) OVER (PARTITION BY msg_key) AS n_in_key,
+           lag(lives) OVER history IS DISTINCT FROM lives
+               OR lag(age) OVER history IS DISTINCT FROM age
+               OR lag(office) OVER history IS DISTINCT FROM office AS starts
+    FROM states WINDOW history AS (PARTITION BY msg_key ORDER BY msg_offset, partition_no)
+), runs AS (
+    SELECT *, lead(place, 1, n_in_key + 1) OVER history - place AS n_messages,
+           lead(sent_at) OVER history AS valid_to, lead(lives) OVER history AS next_lives
+    FROM marked WHERE starts WINDOW history AS (PARTITION BY msg_key ORDER BY place)
+)
+SELECT msg_key, row_number() OVER (PARTITION BY msg_key ORDER BY place) AS version_no, age, office,
+       n_messages, sent_at AS valid_from, valid_to,
+       CASE next_lives WHEN true THEN 'change' WHEN false THEN 'delete' END AS ended_by
+FROM runs WHERE lives
+"""
+
 PARTITION_LOADS = """
 WITH totals AS (
     SELECT partition_no, count(*) AS n_messages,

@@ -119,3 +119,52 @@ def with_predecessor(
         .where("previous IS NOT NULL")
         .drop("_bucket", "_next", "_before")
     )
+
+
+def number_runs(
+    table: DataFrame, key: str, order: Sequence[
+        str
+    ], value: str, counted: str, bucket_size: int = 1 << 16
+) -> DataFrame:
+    """Divide each key's rows, in `order`, into runs of an equal, never null `value`.
+
+    Adds `starts_run`, `run_no` from 1, and `counted_no`, which counts only the runs whose rows are
+    `counted`. The first of `order` is an integer that few rows of a key share. Buckets of it are
+    numbered apart, and only their totals pass through a window over the whole key.
+    """
+    bucket, place = [key, "_bucket"], F.struct(*order)
+    in_bucket = Window.partitionBy(*bucket).orderBy(*order)
+    rows = table.withColumn("_bucket", floor_div(F.col(order[0]), bucket_size)).withColumn(
+        "_changes", F.lag(value).over(in_bucket) != F.col(value)
+    )
+    totals = rows.groupBy(*bucket).agg(
+        F.min_by(F.struct(value, counted), place).alias("first"),
+        F.max_by(value, place).alias("last"),
+        F.count_if("_changes").alias("n_runs"),
+        F.count_if(F.col("_changes") & F.col(counted)).alias("n_counted"),
+    )
+    in_key = Window.partitionBy(key).orderBy("_bucket")
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("_opens")
+    totals = totals.withColumn(
+        "_opens", ~F.lag("last").over(in_key).eqNullSafe(F.col("first")[value])
+    )
+    in_all = {
+        "_runs": F.col("n_runs") + opens.cast("int"),
+        "_counted": F.col("n_counted") + (opens & F.col("first")[counted]).cast("int"),
+    }
+    before = [F.zeroifnull(F.sum(n).over(earlier)).alias(name) for name, n in in_all.items()]
+    starts = F.col("starts_run")
+    n_started, n_counted = (
+        F.count_if(s).over(in_bucket) for s in (starts, starts & F.col(counted))
+    )
+    return (
+        rows.join(totals.select(*bucket, opens, *before).hint("merge"), bucket)
+        .withColumn("starts_run", F.coalesce("_changes", opens))
+        .select(
+            *table.columns,
+            starts,
+            (F.col("_runs") + n_started).alias("run_no"),
+            (F.col("_counted") + n_counted).alias("counted_no"),
+        )
+    )

@@ -21,7 +21,10 @@ _ERROR = pa.struct([(key, TEXT) for key in ("field", "validation", "error_messag
 _ADDRESS = pa.struct([(key, TEXT) for key in ("street", "city", "postcode")])
 
 SCHEMAS = {
-    "person_files": {"file_id": LONG, "file_name": TEXT, "landed_at": INSTANT, "body": TEXT},
+    **dict.fromkeys(
+        ("person_files", "partner_files", "bulk_files"),
+        {"file_id": LONG, "file_name": TEXT, "landed_at": INSTANT, "body": TEXT},
+    ),
     "person_events": {
         "event_id": LONG,
         "batch_id": LONG,
@@ -233,6 +236,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "topic_messages": _messages(rng),
         "past_discards": _discards(rng),
         "person_files": _files(rng),
+        "partner_files": _files(rng),
+        "bulk_files": _files(rng),
         "offices": _OFFICES,
     }
 

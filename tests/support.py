@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

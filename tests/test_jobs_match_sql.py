@@ -24,10 +24,11 @@ from rowsieve.jobs import (
     validation,
     validation_sql,
 )
-from tests.support import assert_distributed, assert_equals_sql
+from tests.support import assert_distributed, assert_equals_sql, physical_plan
 
 STATEMENTS = {
     intake.person_intake_job: intake_sql.ROUTED_RECORDS,
+    intake.large_file_intake: intake_sql.ROUTED_EXPORT_RECORDS,
     intake.person_intake_refresh: intake_sql.SINKS_AFTER_EACH_DELIVERY,
     intake.person_intake_retry: intake_sql.COPIES_AFTER_A_RETRY,
     intake.person_intake_strict: intake_sql.ALL_OR_NOTHING_DAYS,
@@ -73,9 +74,11 @@ STATEMENTS = {
     discards.discard_repair: discards_sql.REPAIRED_REJECTS,
     discards.discard_resolution_time: discards_sql.NEXT_PUBLICATIONS,
     discards.discard_erasure: discards_sql.ERASED_OR_KEPT,
+    discards.discard_return_files: discards_sql.REJECTS_PER_RETURN_FILE,
     discards.correction_chains: discards_sql.CORRECTION_FAMILIES,
     topic.topic_decode_revalidate: topic_sql.DECODED_MESSAGES,
     topic.topic_republished_messages: topic_sql.REPUBLICATIONS,
+    topic.topic_change_history: topic_sql.VERSIONS_PER_KEY,
     topic.topic_partition_load: topic_sql.PARTITION_LOADS,
     topic.publish_changes_only: topic_sql.NEW_OR_CHANGED_PEOPLE,
     streams.stream_validate_route: streams_sql.ROUTED_EVENTS,
@@ -93,3 +96,10 @@ def test_job_returns_what_its_sql_states(spark, job, data_dir):
     result = job(spark, data_dir)
     assert_distributed(result)
     assert_equals_sql(result, STATEMENTS[job], data_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [validation.validate_fields_split, dataflows.chained_validation_dataflow]
+)
+def test_both_branches_come_from_one_scan(spark, sample_data, job):
+    assert physical_plan(job(spark, sample_data)).count("FileScan") == 1

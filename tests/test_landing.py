@@ -1,10 +1,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsieve import WiringError
 from rowsieve.jobs.people import PERSON
-from rowsieve.sources import json_arrays, splitting
+from rowsieve.session import session_setting
+from rowsieve.sources import json_arrays
 from rowsieve.sources.json_files import parse_landing
 from rowsieve.sources.landing import Landing, delivery_id, land_files
 from tests import plain_json
@@ -100,22 +102,28 @@ LARGE_FILES = {
     "quote.json": ARRAY.replace('"age"', '"age', 1),
     "mixed.json": ARRAY[:-1] + ",null]",
     "typed.json": ARRAY[:-1] + ',{"age":"1"}]',
+    "ended.json": ARRAY + "}",
+    "marked.json": "\ufeff" + ARRAY,
+    "_hidden.json": ARRAY,
+    "odd {a,b} [*] 100%+.json": ARRAY,
     "small.json": '[{"age":1}]',
 }
 
 
-@pytest.mark.parametrize("whole_file_bytes", [12, 28, 256])
+@pytest.mark.parametrize(("split_above", "task_bytes"), [(12, 1 << 20), (28, 701), (256, 1500)])
 def test_large_files_are_read_in_pieces_with_the_same_result(
-    spark, tmp_path, monkeypatch, whole_file_bytes
+    spark, tmp_path, split_above, task_bytes
 ):
-    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", whole_file_bytes)
     folder = write(tmp_path, {name: body.encode() for name, body in LARGE_FILES.items()})
     expected = {name: plain_json.status(body) for name, body in LARGE_FILES.items()}
     readable = {
         name: json.loads(LARGE_FILES[name]) for name in expected if expected[name] == "read"
     }
 
-    with parse_landing(Landing(spark, folder), PERSON) as parsed:
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        parse_landing(Landing(spark, folder, split_above), PERSON) as parsed,
+    ):
         assert parsed.arrays.where("file_name = 'compact.json'").count() >= len(RECORDS) // 2
         found = {name: (status, n_records) for name, status, n_records in parsed.files.collect()}
         records = json_arrays.read_records(parsed.arrays, PERSON, ["file_name", "source_position"])
@@ -125,16 +133,12 @@ def test_large_files_are_read_in_pieces_with_the_same_result(
             for position, record in enumerate(elements)
         )
     for name, status in expected.items():
-        # Of a large piece that does not parse, it is not known whether size alone is the cause.
-        allowed = {"not_json", "too_large"} if status == "not_json" else {status}
-        assert found[name][0] in allowed
+        assert found[name][0] == status, name
         assert found[name][1] == (len(readable[name]) if name in readable else None)
 
 
-def test_what_cannot_be_read_for_its_size_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 40)
-    monkeypatch.setattr(splitting, "MAX_PIECE_BYTES", 100)
-    folder = write(tmp_path, {"huge.json": ARRAY.encode(), "zero.json": b"", "small.json": b"[]"})
-    unread = [("huge.json", "too_large", None), ("zero.json", "not_json", None)]
-    assert statuses(spark, folder) == bag([*unread, ("small.json", "read", 0)])
-    assert bag(Landing(spark, folder).empty_files()) == bag([("zero.json",)])
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
+    folder = write(tmp_path, {"export.json": json.dumps(RECORDS * 2000).encode()})
+    with parse_landing(Landing(spark, folder, split_above=1 << 16), PERSON) as parsed:
+        assert parsed.arrays.select(F.spark_partition_id()).distinct().count() > 1
+        assert bag(parsed.files) == bag([("export.json", "read", len(RECORDS) * 2000)])

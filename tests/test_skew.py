@@ -12,7 +12,7 @@ from rowsieve.operators import skew
 from rowsieve.operators.chains import find_roots
 from rowsieve.operators.gate import gate_batches
 from rowsieve.operators.reconcile import reconcile
-from rowsieve.operators.sequence import nearest_match, with_predecessor
+from rowsieve.operators.sequence import nearest_match, number_runs, with_predecessor
 from rowsieve.operators.uniqueness import key_conflicts
 from rowsieve.session import session_setting
 from rowsieve.storage import Workspace
@@ -186,3 +186,19 @@ def test_reconciliation_counts_copies_and_treats_nulls_as_equal(spark):
 def test_plans_that_cannot_scale_are_noticed(spark, query):
     with pytest.raises(AssertionError):
         assert_distributed(spark.sql(query))
+
+
+@pytest.mark.parametrize("bucket_size", [1, 7, 1000])
+def test_runs_are_numbered_alike_whatever_the_buckets(spark, bucket_size):
+    values = [n * n // 23 % 3 for n in range(60)]
+    rows = [
+        (key, n // 2 - 9, n % 2, value, value > 0) for key in "ab" for n, value in enumerate(values)
+    ]
+    table = spark.createDataFrame(rows, "key string, at long, tie int, value int, counted boolean")
+    numbered = number_runs(table, "key", ["at", "tie"], "value", "counted", bucket_size)
+    starts = [n == 0 or value != values[n - 1] for n, value in enumerate(values)]
+    counted = [start and value > 0 for start, value in zip(starts, values)]
+    assert bag(numbered) == bag(
+        (*row, starts[n % 60], sum(starts[: n % 60 + 1]), sum(counted[: n % 60 + 1]))
+        for n, row in enumerate(rows)
+    )

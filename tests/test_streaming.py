@@ -8,7 +8,6 @@ import pytest
 
 from rowsieve import FolderBroker, RunSettings, parse_spec
 from rowsieve.jobs import people, streams, streams_sql
-from rowsieve.sources import json_arrays
 from rowsieve.streaming.corrections import CorrectionMatcher
 from rowsieve.streaming.dataflow import stream_dataflow
 from rowsieve.streaming.event_time import Timeliness, first_sightings
@@ -68,11 +67,11 @@ def test_landed_files_are_taken_once_even_if_a_batch_is_replayed(spark, tmp_path
     ]
 
 
-def test_a_stream_reads_large_files_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 400)
+def test_a_stream_reads_large_files_in_pieces(spark, tmp_path):
     spec = specs.intake(tmp_path)
     specs.source(spec).update(
-        schema="age INT, name STRING, office STRING", options={"onBroken": "skip"}
+        schema="age INT, name STRING, office STRING",
+        options={"onBroken": "skip", "splitAbove": 400},
     )
     specs.sinks(spec).append(specs.folder_sink("people_files", tmp_path / "files", "CSV"))
     broker = FolderBroker(str(tmp_path / "topics"))
@@ -126,7 +125,7 @@ def test_records_are_known_again_after_a_restart_up_to_the_last_timely_instant(s
     batches = {}
 
     def start(stream, streaming):
-        timely, _ = Timeliness("at", "arrived", 7 * DAY).split(stream)
+        timely = Timeliness("at", "arrived", 7 * DAY).watermarked(stream)
 
         def note(rows, batch_no):
             batches[batch_no] = [row["name"] for row in records(rows)]
@@ -214,3 +213,41 @@ def test_time_slices_cover_a_table_in_order(spark, awkward_data):
 )
 def test_the_result_does_not_depend_on_the_increments(spark, awkward_data, job, sql, n_increments):
     assert_equals_sql(job(spark, awkward_data, n_increments), sql, awkward_data)
+
+
+def test_rows_behind_the_watermark_are_set_aside_and_never_lost(spark, tmp_path):
+    published, aside = [], str(tmp_path / "aside")
+
+    def start(stream, streaming):
+        return Timeliness("at", "arrived", DAY).start(
+            stream,
+            lambda timely: first_sightings(timely, ["at", "id"]),
+            lambda batch, _: published.extend(row.id for row in batch.collect()),
+            aside,
+            streaming,
+            "once",
+        )
+
+    schema, streaming = "id int, at timestamp, arrived timestamp", StreamSettings(
+        str(tmp_path / "progress")
+    )
+    days_per_increment = [[10], [1, 11], [2, 9, 12], [3, 10, 12]]
+    ids = iter(range(100))
+    for days in days_per_increment:
+        rows = [(next(ids), START + n * DAY, START + n * DAY) for n in days]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in"), "append")
+        await_all([start(spark.readStream.schema(schema).parquet(str(tmp_path / "in")), streaming)])
+    late = [row.id for row in spark.read.parquet(aside).collect()]
+    assert late and sorted(published + late) == list(range(9))
+
+
+def test_a_stream_takes_hidden_names_once_as_a_batch_does(spark, tmp_path):
+    spec = specs.intake(tmp_path)
+    specs.source(spec).update(schema="age INT, name STRING, office STRING")
+    broker = FolderBroker(str(tmp_path / "topics"))
+    settings = RunSettings(input_root=str(tmp_path), broker=broker)
+    for n_files, name in enumerate(["_x.json", ".y.json"], 2):
+        (tmp_path / "in" / name).write_text(json.dumps(specs.PEOPLE))
+        streaming = StreamSettings(str(tmp_path / "checkpoints"))
+        await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
+        assert broker.messages(spark, "person").count() == n_files

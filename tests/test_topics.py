@@ -18,7 +18,9 @@ from rowsieve import (
     to_messages,
 )
 from rowsieve.jobs import people
-from rowsieve.jobs.dataflows import BOOTSTRAP_SERVERS, broker_delivery
+from rowsieve.jobs.dataflows import broker_delivery
+from rowsieve.jobs.intake import person_intake_broker, person_intake_job
+from rowsieve.jobs.people import BOOTSTRAP_SERVERS
 from rowsieve.jobs.topic import oversized_messages
 from rowsieve.operators.enrich import stamp
 from rowsieve.sources.messages import decode_values, from_kafka
@@ -174,6 +176,20 @@ def test_the_delivery_job_uses_the_configured_brokers_and_surfaces_failure(kafka
     assert "the broker is down" in str(failure.value.__cause__)
 
 
+@pytest.mark.parametrize("job", [person_intake_job, person_intake_broker])
+def test_the_intake_delivers_to_the_configured_brokers_or_fails(kafka, awkward_data, job):
+    session, noted = kafka
+    session.conf.set(BOOTSTRAP_SERVERS, "broker.test:9092")
+    result = job(session, awkward_data)
+    published = result.where("sink = 'topic'") if "sink" in result.columns else result
+    sent = bag((message["key"],) for task in noted() for message in task["messages"])
+    assert sent and sent == bag(published.select("message_key"))
+
+    session.conf.set(BOOTSTRAP_SERVERS, "down.test:9092")
+    with pytest.raises(SinkError):
+        job(session, awkward_data)
+
+
 def test_publishing_without_the_connector_fails_loudly(table):
     with pytest.raises(AnalysisException, match="Failed to find data source: kafka"):
         publish(table, KafkaBroker("broker.test:9092"), ["person"])
