@@ -30,9 +30,9 @@ from rowsieve.operators.validate import stored_failures
 from rowsieve.plans.dataflow import run_dataflow, run_spec
 from rowsieve.plans.inputs import open_files
 from rowsieve.plans.settings import RunSettings
-from rowsieve.sinks.files import read_files
+from rowsieve.sinks.files import read_files, write_files
 from rowsieve.sources.json_arrays import audit_files, read_records
-from rowsieve.sources.landing import land_files
+from rowsieve.sources.landing import delivery_id, land_files
 from rowsieve.storage import Workspace, join
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,16 @@ def read_delivered(
     )
 
 
+def name_broken_deliveries(workspace: Workspace, deliveries: DataFrame) -> None:
+    """List the broken files in `broken_deliveries` under the names that their senders gave them."""
+    landed = read_files(
+        workspace.spark, workspace.path("broken"), "json", "file_name string, status string"
+    )
+    broken = landed.select(delivery_id("file_name").alias("file_id"), "status")
+    named = deliveries.select("file_id", "file_name").join(broken, "file_id")
+    write_files(named, [workspace.path("broken_deliveries")], "json")
+
+
 def person_intake_job(
     spark: SparkSession, data_dir: str, *, run_time: datetime = CLOSING_TIME
 ) -> DataFrame:
@@ -76,8 +86,10 @@ def person_intake_job(
     """
     workspace = Workspace(spark, "person-intake")
     settings = people.run_settings(workspace, run_time=run_time)
-    land_files(people.read(spark, data_dir, "person_files"), workspace.path("landing"))
+    deliveries = people.read(spark, data_dir, "person_files")
+    land_files(deliveries, workspace.path("landing"))
     published, *_ = run_spec(spark, people.shipped_spec("person_intake"), settings)
+    name_broken_deliveries(workspace, deliveries)
     log.info("published %d records to %s", published.n_rows, published.destination)
     return read_delivered(spark, settings).select(
         "sink", "message_key", *PERSON_FIELDS, "dt", people.errors_as_json()
@@ -122,8 +134,10 @@ def large_file_intake(
     settings, flow = people.run_settings(workspace), people.shipped_flow("person_intake")
     (source,) = flow.sources
     source = replace(source, options={**source.options, "splitAbove": split_above})
-    land_files(people.read(spark, data_dir, "bulk_files"), workspace.path("landing"))
+    deliveries = people.read(spark, data_dir, "bulk_files")
+    land_files(deliveries, workspace.path("landing"))
     run_dataflow(spark, replace(flow, sources=(source,)), settings)
+    name_broken_deliveries(workspace, deliveries)
     return read_delivered(spark, settings, f"{PERSON_DDL}, notes variant").select(
         "sink",
         *PERSON_FIELDS,

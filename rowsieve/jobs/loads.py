@@ -87,7 +87,7 @@ def person_master_upsert(
 
     Events come in two loads, divided at `cutoff`. Any event beats a profile, and events are ranked
     by when they happened and not by when they were loaded. The rank is stored with each row, so a
-    late load cannot undo a newer one.
+    late load cannot undo a newer one. Only every tenth load rewrites the whole table.
     """
     master = KeyedTable(
         spark,
@@ -95,6 +95,7 @@ def person_master_upsert(
         f"{PERSON_DDL}, from_event boolean, happened_at timestamp, source_id bigint",
         keys=["name"],
         order=["from_event", "happened_at", "source_id"],
+        snapshot_every=10,
     )
     profiles, _ = validate_fields(people.read(spark, data_dir, "person_profiles"), MASTER_CHECKS)
     master.merge(

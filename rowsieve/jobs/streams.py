@@ -16,7 +16,7 @@ from rowsieve.frames import union_all
 from rowsieve.functions.json_values import from_any_json
 from rowsieve.functions.time import floor_div
 from rowsieve.jobs import people
-from rowsieve.jobs.intake import read_outputs
+from rowsieve.jobs.intake import name_broken_deliveries, read_outputs
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_DDL, PERSON_FIELDS, PERSON_TOPIC
 from rowsieve.session import session_defaults
 from rowsieve.sinks.files import MICROSECOND_TIMESTAMPS
@@ -79,6 +79,7 @@ def stream_landing_files(
         for increment in time_slices(files, "landed_at", n_increments):
             land_files(increment, workspace.path("landing"))
             await_all([stream_dataflow(spark, flow, settings, streaming)])
+    name_broken_deliveries(workspace, files)
 
     ledger = spark.read.schema("file_name string, status string").parquet(workspace.path("ledger"))
     origin, lines = "source_file string", spark.read.schema("value string").text(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from rowsieve.frames import union_all
 from rowsieve.functions.time import follows_within, micros, micros_between, seconds_between
 from rowsieve.operators.skew import split_join
 from rowsieve.operators.validate import Check, Verdict
+from rowsieve.sinks.files import write_files
 from rowsieve.stores.keyed import KeyedTable
 from rowsieve.streaming.runner import StreamSettings
 
@@ -31,6 +32,8 @@ class CorrectionMatcher:
 
     A fix is an accepted event whose `corrects_id` names the reject and that arrives up to
     `patience` after it. The stream must come in order of `received_at`, give or take `disorder`.
+    A reject or fix that comes later than that may have missed its partner, and is also written to
+    the folder `out_of_order`.
 
     A stream-stream join would send all copies of a reject and all its fixes to one task, and
     would report an unfixed reject only once later input had moved the watermark. Here each batch
@@ -69,7 +72,12 @@ class CorrectionMatcher:
         spark = marks.sparkSession
         current = marks.withColumn("is_new", F.lit(True))
         if batch_no:
-            current = union_all([current, self._still_relevant(spark, batch_no - 1)])
+            earlier = spark.read.schema(_MARKS).parquet(self._open_folder(batch_no - 1))
+            newest = earlier.agg(F.unix_micros(F.max("received_at"))).first()[0]
+            age = F.lit(newest).cast("long") - F.unix_micros("received_at")
+            late = storage.join(self.root, "out_of_order", f"batch={batch_no}")
+            write_files(marks.where(age > micros(self.disorder)), [late], "parquet", "overwrite")
+            current = union_all([current, self._still_relevant(earlier, age)])
         reduced = current.groupBy(
             "event_id", "received_at", F.col("fix_event_id").isNull().alias("is_reject")
         ).agg(F.min("fix_event_id").alias("fix_event_id"), F.max("is_new").alias("is_new"))
@@ -93,10 +101,8 @@ class CorrectionMatcher:
         )
         self.table.merge(union_all([fixed, rejects.where("is_new").select("event_id")]))
 
-    def _still_relevant(self, spark: SparkSession, batch_no: int) -> DataFrame:
+    def _still_relevant(self, earlier: DataFrame, age: Column) -> DataFrame:
         """The rejects that can still be fixed, and the fixes whose reject can still come."""
-        earlier = spark.read.schema(_MARKS).parquet(self._open_folder(batch_no))
-        age = micros_between("received_at", earlier.agg(F.max("received_at")).scalar())
         lifetime = F.when(F.col("fix_event_id").isNull(), micros(self.patience)).otherwise(0)
         return earlier.where(age <= lifetime + micros(self.disorder))
 

@@ -75,6 +75,9 @@ def test_the_intake_lists_broken_files_and_carries_further_keys(run, broken_file
     assert bag((int(row["file_name"].split("~")[0]), row["status"]) for row in listed) == bag(
         (file["file_id"], file["status"]) for file in broken_files
     )
+    assert bag(json_rows(workspace / "broken_deliveries")) == bag(
+        (file["file_id"], file["file_name"], file["status"]) for file in broken_files
+    )
     for output in (published(workspace), json_rows(workspace / "discards")):
         assert {"email", "fte", "address", "tags"} <= {key for row in output for key in row}
 
@@ -100,6 +103,23 @@ def test_an_aborted_day_names_its_causes_and_leaves_no_records(run, broken_files
     assert written and aborted and not written & aborted
 
 
+def test_a_load_does_not_rewrite_the_master(run):
+    _, workspace = run(loads.person_master_upsert)
+    kinds = [path.name.partition("-")[2] for path in sorted((workspace / "master").iterdir())]
+    assert kinds == ["snapshot", "changes", "changes"]
+
+
+def test_return_files_are_arrays_that_the_intake_rejects_again(run, events):
+    _, workspace = run(discards.discard_return_files)
+    files = {path.name: path.read_text("utf-8") for path in (workspace / "returns").iterdir()}
+    assert set(files) == {f"{event['batch_id']}.json" for event in events if not is_accepted(event)}
+    for body in files.values():
+        rows = json.loads(body)
+        assert plain_json.status(body) == "read"
+        assert [row["event_id"] for row in rows] == sorted({row["event_id"] for row in rows})
+        assert not any(row.get("office") and "age" in row or None in row.values() for row in rows)
+
+
 def test_the_gate_sends_each_event_to_exactly_one_place(run, events):
     batches, workspace = run(loads.batch_quality_gate)
     held = {batch["batch_id"] for batch in batches if batch["decision"] == "held"}

@@ -183,6 +183,10 @@ def test_a_fix_is_matched_across_increments_at_both_ends_of_its_day(spark, tmp_p
         [(1, 11, 0), (2, 10, 86400), (3, 13, 86400), (4, None, None), (5, 14, 0)]
     )
 
+    feed.add(reject(6), fix(19, 6, DAY))
+    late = spark.read.parquet(str(tmp_path / "matches" / "out_of_order"))
+    assert bag(late.select("event_id", "fix_event_id")) == bag([(6, None)])
+
 
 def test_a_deleted_key_stays_deleted_when_older_messages_come_late(spark, tmp_path):
     latest = LatestRecords(spark, str(tmp_path / "latest"), people.PERSON)
