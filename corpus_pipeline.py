@@ -18,8 +18,9 @@ from rowsieve.llm.repeats import remove_repeats
 from rowsieve.llm.tables import join_stored, one_row_per_id
 from rowsieve.storage import Workspace
 
-# A text must resemble its language by more than this many standard deviations of chance.
-LEAST_EVIDENCE = 2
+# A text must resemble its language by more than this many standard deviations of chance. An
+# unrelated text then passes for a given language once in 30,000 cases.
+LEAST_EVIDENCE = 4
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
