@@ -90,28 +90,37 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataF
 def prior_strength(groups: DataFrame, parents: Sequence[str]) -> float:
     """How many pages the prior of `groups` is worth, from their spread within their `parents`.
 
-    This is the analysis-of-variance estimate of the beta-binomial's intraclass correlation.
+    This is the moment estimate of the beta-binomial's intraclass correlation: the spread of the
+    groups' shares beyond what chance explains. All groups weigh the same, however large one is.
     """
-    n, bad = F.col("n"), F.col("bad")
-    families = groups.where(n > 0).groupBy(*parents).agg(
-        F.count("*").alias("k"),
-        F.sum(n).alias("n"),
-        F.sum(bad).alias("bad"),
-        F.sum(n * n).alias("n_squared"),
-        F.sum(bad * bad / n).alias("explained"),
+    share = F.col("bad") / F.col("n")
+    families = (
+        groups.where("n > 0")
+        .groupBy(*parents)
+        .agg(
+            (F.count("*") - 1).alias("freedom"),
+            F.var_samp(share).alias("spread"),
+            F.avg(1 / F.col("n")).alias("chance"),
+            F.avg(share).alias("mean"),
+        )
+        .where("freedom > 0")
+        .withColumn("variance", F.expr("mean * (1 - mean) + spread / (freedom + 1)"))
     )
-    total = families.where("k > 1").selectExpr(
-        "sum(explained - bad * bad / n) / sum(k - 1) AS between",
-        "try_divide(sum(bad - explained), sum(n - k)) AS within",
-        "sum(n - n_squared / n) / sum(k - 1) AS typical_n",
+    excess, possible = families.selectExpr(
+        "sum(freedom * (spread - variance * chance))", "sum(freedom * variance * (1 - chance))"
     ).first()
-    if total.within is None or total.within < 0:
+    if not possible or possible < 1e-9:
         return _DEFAULT_PRIOR
-    excess = total.between - total.within
-    strength = total.typical_n * total.within / excess if excess > 0 else _STRONGEST_PRIOR
+    strength = possible / excess - 1 if excess > 0 else _STRONGEST_PRIOR
     return min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
 
 
+def _lower_bound(share: Column, n: Column, z: float) -> Column:
+    """Wilson's bound, which stays close to the beta's quantile even for weak or lopsided ones."""
+    margin = z * F.sqrt(share * (1 - share) * n + z * z / 4)
+    return (share * n + z * z / 2 - margin) / (n + z * z)
+
+
 def host_reputation(
     urls: DataFrame,
     outcomes: DataFrame,
@@ -121,7 +130,7 @@ def host_reputation(
     """Per host in `urls` or `outcomes`: `n_labelled`, `bad_share` and `bad_share_bound`.
 
     `outcomes` has `url` and a boolean `bad`; nulls there teach nothing. The share is the posterior
-    mean, and the bound lies `z` standard deviations below it on the logit scale. Towards its
+    mean, and the bound approximates its quantile at `z` standard deviations below. Towards its
     parent, a group counts for no more than its prior is worth, so one huge host cannot speak for
     its whole domain.
     """
@@ -151,17 +160,15 @@ def host_reputation(
             groups = groups.withColumn("prior", F.lit(overall))
         else:
             groups = lookup_join(groups, above, above.columns[:1])
-        alpha = F.col("bad") + strength * F.col("prior")
-        beta = F.col("n") - F.col("bad") + strength * (1 - F.col("prior"))
-        share = alpha / (alpha + beta)
+        evidence = F.col("n") + strength
+        share = (F.col("bad") + strength * F.col("prior")) / evidence
         if level != "host":
             above = workspace.save(groups.select(level, share.alias("prior")), f"{level}-share")
-    bound = 1 / (1 + F.exp(z * F.sqrt(1 / alpha + 1 / beta) - F.log(alpha / beta)))
     reputation = groups.select(
         "host",
         F.col("n").cast("long").alias("n_labelled"),
         share.alias("bad_share"),
-        bound.alias("bad_share_bound"),
+        _lower_bound(share, evidence + 1, z).alias("bad_share_bound"),
     )
     return workspace.save(reputation, "reputation")
 

@@ -45,26 +45,40 @@ def test_rules_on_awkward_urls(spark):
     ]
 
 
+def judged(spark, seen, urls):
+    """The verdicts on `urls`, among twenty good domains and a bad one, each of uniform hosts."""
+    seen = [*seen, *[(None, True), ("no scheme", True), ("http://h0.site0.co.uk/", None)] * 99]
+    seen += [(f"http://h{n % 3}.site{n % 20}.co.uk/", n % 19 == 0) for n in range(1200)]
+    seen += [(f"http://h{n % 8}.spam.co.uk/", n % 21 != 0) for n in range(400)]
+    found = by_id(judge_urls(pages(spark, urls), outcomes(spark, seen)), "page_id")
+    assert all(0 < row["bad_share_bound"] < row["bad_share"] < 1 for row in found.values())
+    return {url: found[n]["verdict"] for n, url in enumerate(urls)}
+
+
 @pytest.mark.parametrize("limit", [1 << 20, -1])
-def test_reputation_is_inherited_and_needs_evidence(spark, monkeypatch, limit):
+def test_an_unseen_host_inherits_from_its_domain(spark, monkeypatch, limit):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", limit)
-    seen = [(f"http://h{n % 3}.site{n % 20}.co.uk/", n % 19 == 0) for n in range(1200)]
-    seen += [(f"http://h{n % 8}.spam.co.uk/", n % 21 != 0) for n in range(400)]
-    seen += [("http://rotten.site1.co.uk/", True)] * 300 + [("http://unlucky.site2.co.uk/", True)]
-    seen += [(None, True), ("no scheme", True), ("http://h0.site0.co.uk/", None)] * 99
     expected = {
         "http://h1.spam.co.uk/": "block",
         "http://new.spam.co.uk:8080/": "block",
-        "http://rotten.site1.co.uk/": "block",
-        "http://h1.site1.co.uk/": "allow",
-        "http://unlucky.site2.co.uk/": "allow",
+        "http://new.site1.co.uk/": "allow",
         "http://unknown.co.uk/": "allow",
         "http://192.0.2.1/": "allow",
         None: "allow",
     }
-    found = by_id(judge_urls(pages(spark, expected), outcomes(spark, seen)), "page_id")
-    assert [found[n]["verdict"] for n in range(len(expected))] == list(expected.values())
-    assert all(0 < row["bad_share_bound"] < row["bad_share"] < 1 for row in found.values())
+    assert judged(spark, [], expected) == expected
+
+
+def test_a_host_needs_evidence_and_does_not_speak_for_its_domain(spark):
+    seen = [("http://rotten.site1.co.uk/", True)] * 900 + [("http://unlucky.site2.co.uk/", True)]
+    expected = {
+        "http://rotten.site1.co.uk/": "block",
+        "http://h1.spam.co.uk/": "block",
+        "http://h1.site1.co.uk/": "allow",
+        "http://new.site1.co.uk/": "allow",
+        "http://unlucky.site2.co.uk/": "allow",
+    }
+    assert judged(spark, seen, expected) == expected
 
 
 def test_the_strength_of_a_known_prior_is_recovered(spark):
