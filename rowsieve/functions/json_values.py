@@ -70,9 +70,8 @@ def with_document(table: DataFrame, name: str, text: str, exact_numbers: bool =
     table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole, first = F.col(text), F.col("_first")
     size = F.octet_length(whole)
-    is_plain, may_be_valid = size <= WHOLE_TEXT_BYTES, size > min(
-        WHOLE_TEXT_BYTES, _LEAST_REFUSED_BYTES
-    )
+    is_plain = size <= WHOLE_TEXT_BYTES
+    may_be_valid = ~is_plain | (size > _LEAST_REFUSED_BYTES)
     if exact_numbers:
         has_long_number = whole.rlike(f"[0-9.]{{{json_text.LONGEST_NUMBER + 1}}}")
         is_plain, may_be_valid = is_plain & ~has_long_number, F.lit(True)

@@ -167,13 +167,13 @@ def discard_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons. It can be corrected and landed again as it is.
     """
     folder = Workspace(spark, "return-files").empty("returns")
-    events = people.read(spark, data_dir, "person_events").select(
-        F.col("batch_id").alias("_batch_id"), "event_id", *PERSON_FIELDS
-    )
-    rejects = validate_fields(events, PERSON_CHECKS).rejected.distinct()
-    write_json_arrays(rejects, folder, F.format_string("%d.json", "_batch_id"), order="event_id")
-
+    events = people.read(spark, data_dir, "person_events")
+    once = events.select("batch_id", "event_id", *PERSON_FIELDS)
+    rejects = validate_fields(once, PERSON_CHECKS).rejected.distinct()
     schema = StructType.fromDDL(f"event_id bigint, {PERSON_DDL}, {people.ERRORS_DDL}")
+    file_name = F.concat(F.col("batch_id").cast("string"), F.lit(".json"))
+    write_json_arrays(rejects, folder, file_name, schema.names, order="event_id")
+
     with parse_landing(Landing(spark, folder), people.PERSON, cache=False) as parsed:
         records = read_records(parsed.arrays, schema, ["file_name", "source_position"])
     position = F.col("source_position").cast("int").alias("position")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from rowsieve import storage
 from rowsieve.sources.json_arrays import record_as_json
 
 
-def write_json_arrays(table: DataFrame, folder: str, file_name: Column, order: str) -> None:
+def write_json_arrays(
+    table: DataFrame, folder: str, file_name: Column, fields: Sequence[str], order: str
+) -> None:
     """Write the rows of each `file_name` as one UTF-8 array in `folder`, ascending by `order`.
 
-    Columns that `file_name` alone needs can be dropped by naming them with a leading `_`. Null
-    fields are left out. A file has one writer, which streams its rows from a sort that may spill,
-    so memory does not limit its size. Files appear whole, and a repeated task writes the same ones.
+    The records hold `fields`, without those that are null. A file has one writer, which streams
+    its rows from a sort that may spill, so memory does not limit its size. Files appear whole,
+    and a repeated task writes the same ones.
     """
     spark = table.sparkSession
     storage.make_folder(spark, folder)
@@ -36,7 +40,6 @@ def write_json_arrays(table: DataFrame, folder: str, file_name: Column, order: s
             file_system.move(draft, f"{root}/{name}")
         return iter(())
 
-    fields = [name for name in table.columns if not name.startswith("_")]
     lines = table.select(
         file_name.alias("name"),
         table[order].alias("place"),

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from hypothesis import HealthCheck, settings
 
 from rowsieve.session import build_session
 from tests import awkward
-from tests.support import sample_dir
+from tests.support import records, sample_dir
 
 # Each example is a Spark job, so there are few of them and each carries many rows.
 settings.register_profile(
@@ -55,3 +57,17 @@ def empty_data(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """One of the data folders above, chosen by indirect parametrization."""
     return request.getfixturevalue(f"{request.param}_data")
+
+
+@pytest.fixture
+def run(spark, awkward_data):
+    """Run a job, by default on the awkward tables; return its rows and the folder it wrote to."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def run_job(job, data_dir=awkward_data):
+        before = set(shared.iterdir())
+        result = records(job(spark, data_dir))
+        (workspace,) = set(shared.iterdir()) - before
+        return result, workspace
+
+    return run_job

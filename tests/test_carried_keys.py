@@ -11,9 +11,7 @@ from rowsieve.jobs import intake, landing, streams, topic
 from rowsieve.sources import json_arrays
 from tests import awkward
 from tests.support import bag, lines_in, records, utc
-from tests.test_side_outputs import parquet_rows, run
-
-__all__ = ["run"]
+from tests.test_side_outputs import parquet_rows
 
 # Made up: keys and values that inference, rounding or a parser's limits would spoil.
 EXTRAS = [
