@@ -219,14 +219,13 @@ def person_intake_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["people"] = kept.hint("rebalance", "run_date")
         run_dataflow(spark, flow, settings, inputs)
 
-    dated = "name string, run_date date"
+    # If nothing was discarded, there is no partition to tell the reader of `run_date`.
+    no_days = report_frame(spark, [], "run_date date")
     counted = {
         "n_files": files,
-        "n_broken": read_files(spark, workspace.path("abort_causes"), "json", dated),
+        "n_broken": read_files(spark, workspace.path("abort_causes"), "json", "run_date date"),
         "n_published": settings.broker.messages(spark, PERSON_TOPIC, "run_date date"),
-        "n_discarded": spark.read.schema("value string, run_date date").text(
-            workspace.path("discards")
-        ),
+        "n_discarded": union_all([spark.read.text(workspace.path("discards")), no_days]),
     }
     return (
         union_all(rows.select("run_date", F.lit(1).alias(name)) for name, rows in counted.items())

@@ -43,7 +43,7 @@ def parse_files(
     """
     spark = files.sparkSession
     with cached(audit_files(files, schema, exact_numbers), cache) as audited:
-        whole, large = _set_large_files_apart(audited)
+        whole, large = _set_large_files_apart(audited, audited if cache else files)
         # One short row for each file that is too large for a task, or has a hidden name.
         if not (unread := [] if large is None else large.collect()):
             yield whole
@@ -83,12 +83,14 @@ def list_as_broken(empty_files: DataFrame) -> DataFrame:
     )
 
 
-def _set_large_files_apart(audited: DataFrame) -> tuple[Parsed, DataFrame | None]:
-    """The files that came with their body, and the `uri` and `size` of those still to be read."""
+def _set_large_files_apart(
+    audited: DataFrame, listed: DataFrame
+) -> tuple[Parsed, DataFrame | None]:
+    """The files that came with their body, and from `listed` those still to be read."""
     large = None
     if "uri" in audited.columns:
         unread = F.coalesce(F.col("size") > 0, F.lit(False))
-        large = audited.where(unread).select("file_name", "uri", "size")
+        large = listed.where(unread).select("file_name", "uri")
         audited = audited.where(~unread).drop("uri", "size")
     return Parsed(audited, audited.drop("document")), large
 
