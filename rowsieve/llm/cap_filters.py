@@ -21,7 +21,9 @@ N_BLOCKS = 3
 # Shorter vectors are padded, as codewords of very few dimensions would crowd each other.
 LEAST_WIDTH = 48
 
-FILTERS_PER_CODE = 12
+# Filters of one rotation share codewords and tend to be passed together. Few of them under many
+# rotations therefore find a pair with fewer postings than many under few.
+FILTERS_PER_CODE = 4
 _TRIALS = 1500
 
 
