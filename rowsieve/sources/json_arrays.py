@@ -29,7 +29,7 @@ CARRIED = "_carried_keys"
 # The columns that tell where a record came from. They go beside a message and not into it.
 ORIGIN = ("source_file", "source_position")
 
-# Each inferred key becomes a column, so the driver must know them all.
+# Each inferred key becomes a column, and a plan with many thousands is slow to build.
 MAX_INFERRED_KEYS = 1000
 
 _OBJECT = T.MapType(T.StringType(), T.VariantType())
