@@ -11,6 +11,9 @@ from xxhash import xxh3_64_intdigest
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# A token id as it travels between tasks.
+ID = np.dtype("<u4")
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""

@@ -11,9 +11,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.llm.arrays import ID
 from rowsieve.llm.tables import texts
 from rowsieve.llm.tasks import Columns, map_chunks
-from rowsieve.llm.tokens import ID, TextEncoder, pack_ids, share_tokenizer
+from rowsieve.llm.tokens import TextEncoder, pack_ids, share_tokenizer
 
 NO_MERGE = 1 << 62
 
@@ -140,7 +141,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, round_trip: bool = False) -> D
 
     def encode(rows: Columns):
         codec = codec_of_task()
-        ids = [np.frombuffer(codec.encode(text), ID).view(np.int32) for text in rows["text"]]
+        ids = [np.frombuffer(each, ID).view(np.int32) for each in codec.encode_all(rows["text"])]
         decoded = {"decoded": list(map(codec.decode, ids))} if round_trip else {}
         yield {"doc_id": rows["doc_id"], "ids": ids, **decoded}
 

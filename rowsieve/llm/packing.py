@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.frames import report_frame
+from rowsieve.llm.arrays import ID
 from rowsieve.llm.cutting_stock import Pattern, plan_bins
 from rowsieve.llm.tables import one_row_per_id, texts
 from rowsieve.llm.tasks import Columns, map_chunks
-from rowsieve.llm.tokens import ID, pack_ids, share_tokenizer
+from rowsieve.llm.tokens import pack_ids, share_tokenizer
 from rowsieve.storage import Workspace
 
 # Lengths are rounded up to so many sizes, which bounds the linear program and the plan.
@@ -34,7 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int) ->
     end, step = pack_ids([end_id]), max_tokens * ID.itemsize
 
     def cut(rows: Columns):
-        encoded = [encoder_of_task().encode(text) + end for text in rows["text"]]
+        encoded = [ids + end for ids in encoder_of_task().encode_all(rows["text"])]
         places = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
         pieces = [encoded[row][at : at + step] for row, at in places]
         yield {

@@ -13,7 +13,7 @@ tables, so it is written and read on any file system that Spark knows:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from rowsieve import storage
 from rowsieve.frames import report_frame
+from rowsieve.llm.arrays import ID
 from rowsieve.llm.tables import join_stored, texts
 from rowsieve.llm.tasks import Columns, map_chunks
-from rowsieve.llm.tokens import ID, TextEncoder, pack_ids, share_tokenizer
+from rowsieve.llm.tokens import TextEncoder, pack_ids, share_tokenizer
 
 _BLOCKS = (
     "shard int, tokens_before long, n_tokens long, first_doc_id long, last_doc_id long, "
@@ -55,9 +56,12 @@ def _sample_texts(rows: DataFrame, n_documents: int) -> list[bytes]:
     return [bytes(row.text) for row in drawn.orderBy("draw", "text").limit(n_documents).collect()]
 
 
-def _serializer(encoder: TextEncoder, end_id: int, id_bytes: int) -> Callable[[bytes], bytes]:
+def _serialize(
+    encoder: TextEncoder, chunk: Sequence[bytes], end_id: int, id_bytes: int
+) -> list[bytes]:
     end, stored = pack_ids([end_id]), np.dtype(f"<u{id_bytes}")
-    return lambda text: np.frombuffer(encoder.encode(text) + end, ID).astype(stored).tobytes()
+    encoded = encoder.encode_all(chunk)
+    return [np.frombuffer(ids + end, ID).astype(stored).tobytes() for ids in encoded]
 
 
 def write_token_store(
@@ -78,9 +82,9 @@ def write_token_store(
     spark, rows = docs.sparkSession, texts(docs)
     encoder_of_task = share_tokenizer(spark, tokenizer)
     encoder = encoder_of_task()
-    id_bytes = 2 if max(end_id, *encoder.library.get_vocab().values()) < 1 << 16 else 4
-    samples = map(_serializer(encoder, end_id, id_bytes), _sample_texts(rows, sample_documents))
-    dictionary = train_dictionary(list(samples), dictionary_bytes)
+    id_bytes = 2 if max(end_id, encoder.greatest_id) < 1 << 16 else 4
+    samples = _serialize(encoder, _sample_texts(rows, sample_documents), end_id, id_bytes)
+    dictionary = train_dictionary(samples, dictionary_bytes)
     digest = hashlib.sha256(dictionary).hexdigest()
     described = [(digest, id_bytes, dictionary)]
     report_frame(spark, described, "hash string, id_bytes int, content binary").write.parquet(
@@ -92,7 +96,7 @@ def write_token_store(
     def compress(block: Columns):
         attempt = TaskContext.get()
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary))
-        arrays = list(map(_serializer(encoder_of_task(), end_id, id_bytes), block["text"]))
+        arrays = _serialize(encoder_of_task(), block["text"], end_id, id_bytes)
         frames = list(map(compressor.compress, arrays))
         token_offsets = [0, *accumulate(len(array) // id_bytes for array in arrays)]
         before = tokens_so_far.get(attempt.taskAttemptId(), 0)

@@ -12,18 +12,21 @@ import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowsieve import storage
+from rowsieve.llm.word_table import WordTable
 
-ID = np.dtype("<u4")
-
-# About 120 MB in each worker. Frequent words come early, so a full cache simply stops growing.
-MAX_CACHED_WORDS = 800_000
+# About 15 MB in each worker. Frequent words come early, so a full cache simply stops growing.
+MAX_CACHED_WORDS = 100_000
 _LONGEST_CACHED_WORD = 64
 
+# The word table's working arrays take about 30 times their text, so more goes word by word.
+MAX_BYTES_AT_ONCE = 4 << 20
+
+_CLOSING_MARKS = ".,;:!?"
+
 # The front end of lower-casing tokenizers that drop white space, as their files spell it.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -60,7 +63,8 @@ class TextEncoder(dict):
     """Encodes UTF-8 text as the library does without special tokens, truncation or padding.
 
     Where the tokenizer drops white space, a text's ids are those of its words, and this mapping
-    holds them by word. Other tokenizers get whole texts.
+    holds them by word. `encode_all` puts a far larger `WordTable` in front of it. Other tokenizers
+    get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -84,6 +88,15 @@ class TextEncoder(dict):
         latin_pieces = _WORD_PIECES.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)
         self.find_pieces = re.compile(latin_pieces).findall
         self.symbols = byte_symbols()
+        self.greatest_id = max(self.library.get_vocab().values())
+        marks = "".join(set(_CLOSING_MARKS).difference(*added))
+        self.table = WordTable(self.greatest_id, marks.encode())
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """What `encode` gives for each of `texts`, in a fraction of the time."""
+        if self.by_words and sum(map(len, texts)) <= MAX_BYTES_AT_ONCE:
+            return self.table.encode(texts, self.__getitem__)
+        return list(map(self.encode, texts))
 
     def encode(self, text: bytes) -> bytes:
         if self.by_words:

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from rowsieve.llm import bpe, jobs, tokens
+from rowsieve.llm import bpe, jobs, tokens, word_table
+from rowsieve.llm.arrays import ID
 from rowsieve.llm.token_store import read_token_store, write_token_store
 from tests.llm.corpus import (
     BYTE_TOKENIZER,
@@ -36,6 +37,7 @@ FRAGMENTS = st.sampled_from(["'s", "'", " ", "\n", "<|endoftext|>", "the", "É",
 TEXTS = st.lists(
     FRAGMENTS | st.text(max_size=6) | st.text(st.characters(max_codepoint=255))
 ).map("".join)
+CROWDED_TEXTS = st.text("JjAas'.,!<|é»\u030c\u00a0\x00 \n", max_size=40)
 
 
 def library_ids(text, path=WORD_TOKENIZER):
@@ -46,12 +48,32 @@ def library_ids(text, path=WORD_TOKENIZER):
 @given(TEXTS)
 def test_any_text_gets_the_ids_of_the_library(text):
     for encoder, library in ENCODERS:
-        ids = np.frombuffer(encoder.encode(text.encode()), tokens.ID)
+        ids = np.frombuffer(encoder.encode(text.encode()), ID)
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         if isinstance(encoder, bpe.BytePairCodec):
             assert encoder.decode(ids[1:]) == library.decode(ids[1:], skip_special_tokens=False)
 
 
+@settings(max_examples=500)
+@given(st.lists(TEXTS | CROWDED_TEXTS, max_size=4))
+def test_texts_encoded_together_get_the_ids_of_the_library(texts):
+    for encoder, library in ENCODERS:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        for _ in ("unseen", "seen"):
+            encoded = encoder.encode_all([text.encode() for text in texts])
+            assert encoded == list(map(tokens.pack_ids, expected))
+
+
+@pytest.mark.parametrize("max_bytes", [0, tokens.MAX_BYTES_AT_ONCE])
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids(monkeypatch, max_bytes):
+    monkeypatch.setattr(word_table, "SLOTS", 7)
+    monkeypatch.setattr(tokens, "MAX_BYTES_AT_ONCE", max_bytes)
+    encoder = tokens.TextEncoder(Path(WORD_TOKENIZER).read_text("utf-8"))
+    lengthening = [letter * n for letter in "a\x00" for n in (*range(20), *range(20, 0, -1))]
+    for text in [*lengthening, *ODD_TEXTS[1:], *(prose(50, seed % 3) for seed in range(9))]:
+        assert encoder.encode_all([text.encode()]) == [tokens.pack_ids(library_ids(text))]
+
+
 @settings(max_examples=200)
 @given(st.text("aehtnr-", min_size=1, max_size=80))
 def test_the_heap_finds_the_merges_of_the_scan(word):
