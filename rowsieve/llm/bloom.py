@@ -21,6 +21,10 @@ GROWTH = 1.25
 _LEAST = np.unique(np.floor(GROWTH ** np.arange(190)).astype(np.int64))
 ESTIMATES = np.concatenate([[0.0], np.sqrt(_LEAST[:-1] * (_LEAST[1:] - 1.0))])
 
+# For twelve bits of a hash, the two bits that they choose in a word.
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = np.bitwise_or.outer(_ONE_BIT, _ONE_BIT).ravel()
+
 
 def quantise(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(_LEAST, counts, "right")
@@ -28,10 +32,10 @@ def quantise(counts: np.ndarray) -> np.ndarray:
 
 def _locate(keys: np.ndarray, levels, n_words) -> tuple[np.ndarray, np.ndarray]:
     hashes = extend(keys, levels)
-    positions, masks = mix(hashes), np.zeros(len(keys), np.uint64)
-    for _ in range(BITS_SET):
-        masks |= np.uint64(1) << (positions & 63)
-        positions >>= 6
+    positions, masks = mix(hashes).view(np.int64), np.zeros(len(keys), np.uint64)
+    for _ in range(BITS_SET // 2):
+        masks |= _TWO_BITS.take(positions & 4095)
+        positions >>= 12
     return ((hashes >> 32) * n_words >> 32).view(np.int64), masks
 
 
@@ -52,9 +56,10 @@ def read_levels(
     levels = np.zeros(len(keys), np.uint8)
     present, sizes = np.arange(len(keys)), sizes.astype(np.uint64)
     for level in range(1, len(ESTIMATES)):
-        places, masks = _locate(keys[present], np.uint64(level), sizes[present])
-        present = present[words[starts[present] + places] & masks == masks]
-        if not len(present):
+        places, masks = _locate(keys, np.uint64(level), sizes)
+        found = np.flatnonzero(words.take(starts + places) & masks == masks)
+        if not len(found):
             break
+        present, keys, starts, sizes = (held.take(found) for held in (present, keys, starts, sizes))
         levels[present] = level
     return levels

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.llm import bloom
-from rowsieve.llm.arrays import extend, hash_words, mix, ranges, sum_by_key, words_of
+from rowsieve.llm.arrays import extend, hash_words, mix, ranges, sum_by_key
 from rowsieve.llm.tables import texts
 from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups, scatter, shard_of
+from rowsieve.llm.words import hash_lowered_words
 from rowsieve.storage import Workspace
 
 # How many unseen continuations every context is credited with.
@@ -35,7 +36,7 @@ TEXT_BYTES_PER_SHARD = 4 << 20
 
 MAX_BROADCAST_BYTES = 256 << 20
 
-_BOUNDARY = b" "
+(_BOUNDARY,) = hash_words([b" "])
 
 # What the model knows about a word or n-gram: three levels from the filter, and an exact count.
 _FACTS = np.dtype([("own", "u1"), ("repeats", "u1"), ("followers", "u1"), ("exact", "<i8")])
@@ -64,11 +65,12 @@ class _Grams:
     """The tokens of some texts, each text between boundaries, and the n-grams ending at each."""
 
     def __init__(self, chunk: Sequence[bytes], order: int):
-        hashed = [hash_words([_BOUNDARY, *words_of(text), _BOUNDARY]) for text in chunk]
-        lengths = np.array(list(map(len, hashed)))
+        words, n_words = hash_lowered_words(chunk)
+        lengths = n_words + 2
         self.starts = np.cumsum(lengths) - lengths
         self.history = ranges(np.zeros_like(lengths), lengths)
-        self.keys = [np.concatenate(hashed)]
+        self.keys = [np.full(lengths.sum(), _BOUNDARY)]
+        self.keys[0][ranges(self.starts + 1, n_words)] = words
         self.tails = self.keys[0].astype(np.uint32) | 1
         for _ in range(1, order):
             self.keys.append(extend(np.roll(self.keys[-1], 1), self.tails))

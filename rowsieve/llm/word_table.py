@@ -10,36 +10,37 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from rowsieve.llm.arrays import ID, extend, mix, ranges
+from rowsieve.llm.arrays import ID, ranges
+from rowsieve.llm.words import (
+    KEY_BYTES,
+    hash_keys,
+    is_between,
+    lay_out,
+    word_bounds,
+    word_keys,
+    words_so_far,
+)
 
 # 33 bytes to a slot for 16-bit ids, so about 70 MB in each worker.
 SLOTS = 1 << 21
-KEY_BYTES, IDS_PER_SLOT = 16, 8
-
-_BLANKS = np.uint64(0x2020202020202020)
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+IDS_PER_SLOT = 8
 
 # In UTF-8, all combining marks begin with a greater byte.
 _LAST_LATIN_LEAD = 0xC3
 
 
-def _is_between(data: np.ndarray, low: str, high: str) -> np.ndarray:
-    return (data >= ord(low)) & (data <= ord(high))
-
-
 def find_words(data: np.ndarray, marks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of `data` start and end. It must start and end with a blank.
+    """Where the words of the laid-out texts `data` start and end.
 
     `Word`, `word` and `word.` would each need a slot. So an opening capital is lowered in place,
     unless an accent could join it, and one of `marks` that follows a word's last letter is a word
     of its own. A lower-casing tokenizer that splits at punctuation does both anyway.
     """
-    blank = (data == ord(" ")) | _is_between(data, "\t", "\r")
-    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
-    capitals = starts[_is_between(data[starts], "A", "Z") & (data[starts + 1] <= _LAST_LATIN_LEAD)]
+    starts, ends = word_bounds(data)
+    capitals = starts[is_between(data[starts], "A", "Z") & (data[starts + 1] <= _LAST_LATIN_LEAD)]
     data[capitals] += ord("a") - ord("A")
 
-    is_marked = np.isin(data[ends - 1], list(marks)) & _is_between(data[ends - 2], "a", "z")
+    is_marked = np.isin(data[ends - 1], list(marks)) & is_between(data[ends - 2], "a", "z")
     n_parts = is_marked + 1
     at_mark = np.cumsum(n_parts)[is_marked] - 1
     starts, ends = np.repeat(starts, n_parts), np.repeat(ends, n_parts)
@@ -47,16 +48,6 @@ def find_words(data: np.ndarray, marks: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
-def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each word's first bytes as two numbers, in which only what lies past its end is zero."""
-    eight_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    halves = [
-        (eight_at[starts + skip] ^ _BLANKS) & _FIRST_BYTES[(lengths - skip).clip(0, 8)]
-        for skip in (0, 8)
-    ]
-    return np.stack(halves, axis=1)
-
-
 class WordTable:
     """Each word has one slot, by its hash, and takes it over from the word that was there.
 
@@ -71,10 +62,10 @@ class WordTable:
 
     def encode(self, texts: Sequence[bytes], encode_word: Callable[[bytes], bytes]) -> list[bytes]:
         """The ids of each text, asking `encode_word` for the words that are not in the table."""
-        data = np.frombuffer(bytearray(b" ".join([b"", *texts, b" " * KEY_BYTES])), np.uint8)
+        data = np.frombuffer(bytearray(lay_out(texts)), np.uint8)
         starts, ends = find_words(data, self.marks)
-        keys, is_short = _keys(data, starts, ends - starts), ends - starts <= KEY_BYTES
-        slots = (extend(mix(keys[:, 0]), keys[:, 1]) % len(self.keys)).view(np.int64)
+        keys, is_short = word_keys(data, starts, ends - starts), ends - starts <= KEY_BYTES
+        slots = (hash_keys(keys) % len(self.keys)).view(np.int64)
         differs = self.keys.take(slots, axis=0) != keys
         absent = np.flatnonzero(differs[:, 0] | differs[:, 1] | ~is_short)
 
@@ -93,6 +84,5 @@ class WordTable:
         self.ids[taken] = pool.take(places[new, None] + np.arange(IDS_PER_SLOT), mode="clip")
 
         ids = pool[ranges(places, counts)].astype(ID)
-        last_words = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
-        cuts = np.append(0, np.cumsum(counts))[last_words].tolist()
+        cuts = np.append(0, np.cumsum(counts))[words_so_far(texts, starts)].tolist()
         return [ids[start:end].tobytes() for start, end in zip([0, *cuts], cuts, strict=False)]
