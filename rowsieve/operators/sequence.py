@@ -122,9 +122,12 @@ def with_predecessor(
 
 
 def number_runs(
-    table: DataFrame, key: str, order: Sequence[
-        str
-    ], value: str, counted: str, bucket_size: int = 1 << 16
+    table: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    counted: str,
+    bucket_size: int = 1 << 16,
 ) -> DataFrame:
     """Divide each key's rows, in `order`, into runs of an equal, never null `value`.
 

@@ -109,11 +109,9 @@ def listed_bytes(scan: DataFrame) -> int:
 
 
 def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
-        *_locate(spark, source), *_locate(
-            spark, destination
-        ), False, spark._jsc.hadoopConfiguration()
-    )
+    both_ends = (*_locate(spark, source), *_locate(spark, destination))
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*both_ends, False, spark._jsc.hadoopConfiguration())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
