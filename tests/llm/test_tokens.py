@@ -125,9 +125,8 @@ def test_the_store_returns_every_document_in_order(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(250_000, 3), *(prose(30, seed) for seed in range(300))]
     rows = [(7 * n - 50, text) for n, text in enumerate(texts)] + [(-43, "twice"), (-43, "twice")]
     write_token_store(documents(spark, [*rows, (None, "x")]), str(tmp_path), WORD_TOKENIZER, 1)
-    stored, start = sorted(
-        records(read_token_store(spark, str(tmp_path))), key=lambda r: r["start"]
-    ), 0
+    stored = sorted(records(read_token_store(spark, str(tmp_path))), key=lambda r: r["start"])
+    start = 0
     for row, (doc_id, text) in zip(stored, sorted(rows), strict=True):
         ids = [*library_ids(text), 1]
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(ids))
