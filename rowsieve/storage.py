@@ -114,16 +114,20 @@ def copy_file(spark: SparkSession, source: str, destination: str) -> None:
     file_util.copy(*both_ends, False, spark._jsc.hadoopConfiguration())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file, such as a spec or a progress marker."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, target = _locate(spark, path)
     stream = file_system.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a spec or a progress marker."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     folder, _, name = path.rpartition("/")
@@ -170,9 +174,12 @@ class Workspace:
     def path(self, *names: str) -> str:
         return join(self.root, *names)
 
-    def save(self, table: DataFrame, name: str) -> DataFrame:
-        """Write `table` here and read it back: it is computed once and outlives executors."""
-        table.write.parquet(self.path(name))
+    def save(self, table: DataFrame, name: str, **writing) -> DataFrame:
+        """Write `table` here and read it back: it is computed once and outlives executors.
+
+        `writing` goes to Spark's Parquet writer, such as `partitionBy` or `compression`.
+        """
+        table.write.parquet(self.path(name), **writing)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def save_measuring(
