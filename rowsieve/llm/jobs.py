@@ -1,8 +1,8 @@
 """Ready-made jobs that apply each operator to a whole table in a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, lang), `embeddings` (vec_id, embedding, label), `pages`
-(page_id, url) and `labels` (doc_id, quality, toxic). Where an operator's output is as large as
-its input, the job returns digests of it.
+The tables are `documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding, label),
+`pages` (page_id, url) and `labels` (doc_id, quality, toxic). Where an operator's output is as large
+as its input, the job returns digests of it.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve import storage
+from rowsieve.llm.alignment import align_tokens, summarise_alignment
 from rowsieve.llm.bpe import encode_texts
 from rowsieve.llm.embedding_duplicates import find_embedding_duplicates
+from rowsieve.llm.filter_audit import audit_filters
 from rowsieve.llm.language_id import identify_languages, learn_languages
 from rowsieve.llm.language_model import score_documents, train_language_model
 from rowsieve.llm.near_duplicates import find_near_duplicates
 from rowsieve.llm.neighbours import build_index, nearest_neighbours
 from rowsieve.llm.packing import pack_documents
 from rowsieve.llm.repeats import find_repeats
+from rowsieve.llm.sharding import assign_shards
 from rowsieve.llm.tables import in_fold
 from rowsieve.llm.token_store import read_token_store, write_token_store
 from rowsieve.llm.tokens import tokenizer_path
@@ -26,6 +29,7 @@ from rowsieve.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, path_of
 from rowsieve.storage import Workspace
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 URL_RULES = (
     UrlRule(BLOCK, "net"),
@@ -146,3 +150,30 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group vectors of one label whose cosine is at least 0.93."""
     return find_embedding_duplicates(read(spark, data_dir, "embeddings"), 0.93, within="label")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are."""
+    docs = read_documents(spark, data_dir)
+    return summarise_alignment(align_tokens(docs, *map(tokenizer_path, ALIGNED_TOKENIZERS)))
+
+
+def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into eight shards whose counts are at most one apart.
+
+    Bounded loads let a key's shard depend on the other keys, so none is promised as `grown_shard`.
+    """
+    return assign_shards(read(spark, data_dir, "documents"), 8, balance="rows").selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what five quality filters remove in every order of applying them."""
+    return audit_filters(read_documents(spark, data_dir), read(spark, data_dir, "labels"))

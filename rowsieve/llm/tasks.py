@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ def _as_numpy(batch: pa.RecordBatch) -> Columns:
     return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[Columns]:
+def _chunks(
+    batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: int | None = None
+) -> Iterator[Columns]:
     for batch in batches:
         sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:
@@ -31,27 +34,26 @@ def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[Column
         ends = np.cumsum(sizes)
         start = 0
         while start < len(batch):
-            stop = int(np.searchsorted(ends, ends[start] + CHUNK_BYTES, "right"))
+            stop = int(np.searchsorted(ends, ends[start] + (max_bytes or CHUNK_BYTES), "right"))
             stop = min(stop, start + max_rows)
             yield _as_numpy(batch.slice(start, stop - start))
             start = stop
 
 
-def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Columns]:
-    def joined(parts: list[Columns]) -> Columns:
-        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+def _streams(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[Columns]]:
+    def parts() -> Iterator[Columns]:
+        for rows in _chunks(batches, max_rows=1 << 16):
+            changes = np.logical_or.reduce([rows[key][1:] != rows[key][:-1] for key in keys])
+            cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(changes) + 1]
+            for start, stop in pairwise(cuts):
+                yield {name: column[start:stop] for name, column in rows.items()}
 
-    held: list[Columns] = []
-    for rows in _chunks(batches, max_rows=1 << 16):
-        changes = np.logical_or.reduce([rows[key][1:] != rows[key][:-1] for key in keys])
-        cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(changes) + 1]
-        for start, stop in zip(cuts, cuts[1:], strict=False):
-            if held and any(held[0][key][0] != rows[key][start] for key in keys):
-                yield joined(held)
-                held = []
-            held.append({name: column[start:stop] for name, column in rows.items()})
-    if held:
-        yield joined(held)
+    return (stream for _, stream in groupby(parts(), lambda part: [part[key][0] for key in keys]))
+
+
+def _joined(stream: Iterable[Columns]) -> Columns:
+    parts = list(stream)
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 def _run(table: DataFrame, cut: Callable, work: Work, schema: str) -> DataFrame:
@@ -73,13 +75,15 @@ def _run(table: DataFrame, cut: Callable, work: Work, schema: str) -> DataFrame:
     return table.mapInArrow(task, struct)
 
 
-def map_chunks(table: DataFrame, work: Work, schema: str, max_rows: int = 4096) -> DataFrame:
-    """Call `work` on runs of rows that hold about a megabyte in their binary columns.
+def map_chunks(
+    table: DataFrame, work: Work, schema: str, max_rows: int = 4096, max_bytes: int | None = None
+) -> DataFrame:
+    """Call `work` on runs of rows whose binary columns hold `max_bytes`, by default a megabyte.
 
     A chunk is larger only by its first row. `work` yields any number of results, each with a
     sequence for every column of `schema`.
     """
-    return _run(table, lambda batches: _chunks(batches, max_rows), work, schema)
+    return _run(table, lambda batches: _chunks(batches, max_rows, max_bytes), work, schema)
 
 
 def map_groups(table: DataFrame, keys: Sequence[str], work: Work, schema: str) -> DataFrame:
@@ -87,8 +91,15 @@ def map_groups(table: DataFrame, keys: Sequence[str], work: Work, schema: str) -
 
     Groups are cut out of sorted batches, which costs far less per group than `applyInArrow`.
     """
-    together = table.repartition(*keys).sortWithinPartitions(*keys)
-    return _run(together, lambda batches: _groups(batches, keys), work, schema)
+    return stream_groups(table, keys, lambda stream: work(_joined(stream)), schema)
+
+
+def stream_groups(
+    table: DataFrame, keys: Sequence[str], work: Callable, schema: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Like `map_groups`, for groups of any size: `work` gets each as chunks, in `order`."""
+    together = table.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return _run(together, lambda batches: _streams(batches, keys), work, schema)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:

@@ -124,21 +124,29 @@ class TextEncoder(dict):
         return ids
 
 
-def share_tokenizer(
-    spark: SparkSession, path: str, kind: type[TextEncoder] = TextEncoder
-) -> Callable[[], TextEncoder]:
-    """Broadcast a tokenizer file, and return a function by which tasks get their encoder.
+def read_definition(spark: SparkSession, path: str) -> bytes:
+    """A tokenizer's file. `path` is on the submitting machine, or a URI."""
+    return storage.read_bytes(spark, path) if ":/" in path else Path(path).read_bytes()
+
+
+def share_built(spark: SparkSession, build: Callable, *definitions) -> Callable:
+    """Broadcast `definitions`, and return a function by which tasks get what `build` makes of them.
 
-    `path` is a file on the submitting machine, or a URI. A worker builds its encoder once and
-    keeps it with the broadcast, so that its cache serves all its tasks.
+    A worker builds it once and keeps it with the broadcast, so that its caches serve all its tasks.
     """
-    definition = storage.read_text(spark, path) if ":/" in path else Path(path).read_text("utf-8")
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definitions": definitions})
 
-    def encoder() -> TextEncoder:
+    def built():
         held = shared.value
-        if "encoder" not in held:
-            held["encoder"] = kind(held["definition"])
-        return held["encoder"]
+        if "built" not in held:
+            held["built"] = build(*held["definitions"])
+        return held["built"]
 
-    return encoder
+    return built
+
+
+def share_tokenizer(
+    spark: SparkSession, path: str, kind: type[TextEncoder] = TextEncoder
+) -> Callable[[], TextEncoder]:
+    """A function by which tasks get their encoder for the tokenizer file at `path`."""
+    return share_built(spark, kind, read_definition(spark, path).decode())
