@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument("--input-root", help="folder for relative source paths")
     spec.add_argument("--output-root", help="folder for relative sink paths")
     spec.add_argument("--run-time", type=parse_instant, help="ISO time to stamp with, not now")
+    spec.add_argument("--run-id", help="a failed run's id, to resume its outboxes, or a new one")
     spec.add_argument("--rules", metavar="MODULE:NAME", help="a dict of further rules by name")
     spec.add_argument(
         "--skip-unknown", action="store_true", help="skip unknown rules and functions"
@@ -113,6 +114,7 @@ def _open(arguments: argparse.Namespace) -> tuple[SparkSession, list[Dataflow],
         output_root=arguments.output_root,
         broker=broker,
         run_time=arguments.run_time,
+        run_id=arguments.run_id,
         rules=rules,
         skip_unknown=arguments.skip_unknown,
         concurrent_sinks=arguments.concurrent_sinks,

@@ -32,10 +32,22 @@ class DestinationExistsError(RowsieveError):
     """A sink's save mode forbids writing to a folder that is already there."""
 
 
+class UnacknowledgedError(RowsieveError):
+    """An attempt to publish left parts unacknowledged. The next attempt sends only those."""
+
+    def __init__(self, outbox: str, n_parts: int):
+        super().__init__(f"{n_parts} part(s) in {outbox} are not acknowledged")
+        self.n_parts = n_parts
+
+
 class SinkError(RowsieveError):
-    """A run stopped among its sinks. `delivered` lists what had been written by then."""
+    """A run stopped among its sinks. `delivered` lists what had been written by then.
+
+    Running again under the same `run_id` resumes the sinks that have an outbox.
+    """
 
-    def __init__(self, dataflow: str, sink: str, delivered: Sequence):
-        super().__init__(f"dataflow {dataflow!r} stopped at sink {sink!r}")
+    def __init__(self, dataflow: str, sink: str, delivered: Sequence, run_id: str):
+        super().__init__(f"dataflow {dataflow!r} stopped at sink {sink!r} in run {run_id}")
         self.sink = sink
         self.delivered = delivered
+        self.run_id = run_id

@@ -33,6 +33,14 @@ def unknown_name(kind: str, name: str, known: Iterable[str]) -> WiringError:
     return WiringError(f"unknown {kind} {name!r}{hint}")
 
 
+def field_steps(name: str) -> list[str]:
+    """The keys that a dotted name passes through."""
+    return [
+        step[1:-1].replace("``", "`") if step.startswith("`") else step
+        for step in re.findall(_STEP, name)
+    ]
+
+
 def find_field(schema: StructType, name: str, within: Column | None = None) -> Field:
     """Resolve `name` in a table's `schema`, or in that of the struct `within`. Case matters.
 
@@ -40,10 +48,7 @@ def find_field(schema: StructType, name: str, within: Column | None = None) -> F
     """
     if not _PATH.fullmatch(name):
         raise unknown_name("field", name, schema.names)
-    steps = [
-        step[1:-1].replace("``", "`") if step.startswith("`") else step
-        for step in re.findall(_STEP, name)
-    ]
+    steps = field_steps(name)
     data_type: DataType = schema
     for step in steps:
         if isinstance(data_type, StructType) and step in data_type.names:

@@ -1,9 +1,9 @@
-"""A second look at JSON that Spark's parser refuses, or that is too large for one VARIANT.
+"""A second look at JSON that Spark's parser refuses or would alter, or that is too large for it.
 
 That parser has limits on the size of a document, the length of numbers and keys, and the depth of
-nesting. Text beyond them is still JSON. Here it is checked without those limits and rewritten as
-pieces that the parser takes. What would exceed a limit is wrapped as marked text, which
-`json_values.unwrapped` turns back into the original when a record is written.
+nesting. It also rounds numbers with an exponent, and loses half a surrogate pair. All that is still
+JSON. Here it is checked without limits and rewritten as pieces that the parser takes. What it must
+not touch is wrapped as marked text, which `json_values.unwrapped` turns back into the original.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import hashlib
 import json
 import re
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,23 +21,71 @@ from pyspark import cloudpickle
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MARK = "rowsieve-verbatim-5f0c1d9e"
+# Drawn anew by every process, so that no sender can forge it. It never reaches an output. The
+# letter after it stands for a number, a deep part, a key, a quote, a backslash or `\u`.
+MARK = f"verbatim{uuid.uuid4().hex[:20]}"
 
 # VARIANT holds 38 digits exactly. The other two stay well below the parser's limits.
 LONGEST_NUMBER, LONGEST_KEY, DEEPEST = 38, 10_000, 100
 
+# For Java and Python alike. The last two may also match text that needs no care.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+INEXACT_NUMBER = rf"[0-9](?:[0-9.]{{{LONGEST_NUMBER}}}|[eE][+-]?[0-9]++\s*+(?:[,\]}}]|$))"
+LONE_SURROGATE = (
+    r"\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|[c-fC-F](?<![^\\]\\u[dD][89abAB]..\\u..))"
+)
+
 SPACE = re.compile(r"[ \t\r\n]*")
-_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]+')
-_LONG_DIGITS = re.compile(rf"[\d.]{{{LONGEST_NUMBER + 1}}}")
+TOKEN = re.compile(rf'{STRING}|[\[\]{{}},:]|[^\s"\[\]{{}},:]+')
+_NEEDS_CARE = re.compile(f"{INEXACT_NUMBER}|{LONE_SURROGATE}")
+_ESCAPE = re.compile(r"\\ud[89ab]..\\ud[c-f]..|\\u(d[89a-f]..)|\\.", re.IGNORECASE)
+_CLOSERS = {"[": "]", "{": "}"}
 
 
 def _refuse_constant(name: str):
     raise ValueError(f"{name} is not standard JSON")
 
 
-def strict_decoder() -> json.JSONDecoder:
-    """For checking syntax only: numbers of any length are measured and not converted."""
-    return json.JSONDecoder(parse_constant=_refuse_constant, parse_int=len, parse_float=len)
+class Syntax:
+    """Finds where standard JSON values end, however deep they go and however long their numbers."""
+
+    def __init__(self) -> None:
+        decoder = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=len, parse_float=len)
+        self._decode = decoder.raw_decode
+
+    def value_end(self, text: str, start: int = 0) -> int:
+        """The offset after the value that begins at `start`. Raises `ValueError` at a fault."""
+        try:
+            return self._decode(text, start)[1]
+        except RecursionError:
+            return self.walk(text, start)
+
+    def walk(self, text: str, at: int = 0) -> int:
+        """The same, more slowly, with the open brackets in a list and not on the call stack."""
+        closers: list[str] = []
+        while True:
+            if closers and closers[-1] == "}":
+                _past('"', text, at)
+                at = _past(":", text, SPACE.match(text, self._decode(text, at)[1]).end())
+            if closer := _CLOSERS.get(text[at : at + 1]):
+                closers.append(closer)
+                at = end = SPACE.match(text, at + 1).end()
+                if not text.startswith(closer, at):
+                    continue
+            else:
+                end = self._decode(text, at)[1]
+            while closers and text.startswith(closers[-1], at := SPACE.match(text, end).end()):
+                closers.pop()
+                end = at + 1
+            if not closers:
+                return end
+            at = _past(",", text, at)
+
+
+def _past(expected: str, text: str, at: int) -> int:
+    if not text.startswith(expected, at):
+        raise json.JSONDecodeError(f"Expecting {expected}", text, at)
+    return SPACE.match(text, at + 1).end()
 
 
 def _wrapped(kind: str, text: str) -> str:
@@ -44,23 +93,33 @@ def _wrapped(kind: str, text: str) -> str:
     return f'{{"{MARK}{kind}":"{plain}"}}'
 
 
-def within_limits(value: str) -> str:
-    """Valid JSON with its overlong numbers and keys, and its deepest parts, wrapped."""
+def _scalar(token: str, exact: bool) -> str:
+    if token[0] == '"' and exact:
+        return _ESCAPE.sub(lambda m: f"{MARK}u{m[1].lower()}" if m[1] else m[0], token)
+    if token[-1].isdigit() and (len(token) > LONGEST_NUMBER or "e" in token.lower()):
+        return _wrapped("n", token) if exact else f"{float(token):.17e}".replace("inf", "1e999")
+    return token
+
+
+def within_limits(value: str, exact: bool = False) -> str:
+    """Valid JSON with its overlong keys and its deepest parts wrapped.
+
+    If `exact`, so are the numbers and escapes that the parser would alter. Otherwise a number that
+    is too long becomes the nearest double.
+    """
     may_be_deep = value.count("[") + value.count("{") > DEEPEST
-    if not (may_be_deep or len(value) > LONGEST_KEY or _LONG_DIGITS.search(value)):
+    if not (may_be_deep or len(value) > LONGEST_KEY or _NEEDS_CARE.search(value)):
         return value
-    tokens, kept, deep, depth = _TOKEN.findall(value), [], [], 0
+    tokens, kept, deep, depth = TOKEN.findall(value), [], [], 0
     for token, following in zip(tokens, [*tokens[1:], ""], strict=True):
         depth += token in ("[", "{")
         if depth > DEEPEST:
             deep.append(token)
-        elif following == ":" and len(token) > LONGEST_KEY:
-            name = f"{MARK}k{hashlib.sha256(token.encode()).hexdigest()}"
-            kept.append(f'"{name}a":{token},"{name}b"')
-        elif token[0] != '"' and len(token) > LONGEST_NUMBER:
-            kept.append(_wrapped("i" if token.lstrip("-").isdigit() else "f", token))
+        elif following == ":" and len(token) > LONGEST_KEY < len(key := json.loads(token)):
+            name = f"{MARK}k{hashlib.sha256(key.encode(errors='surrogatepass')).hexdigest()}"
+            kept.append(f'"{name}a":{_scalar(token, exact)},"{name}b"')
         else:
-            kept.append(token)
+            kept.append(_scalar(token, exact))
         depth -= token in ("]", "}")
         if deep and depth == DEEPEST:
             kept.append(_wrapped("d", "".join(deep)))
@@ -70,32 +129,29 @@ def within_limits(value: str) -> str:
 
 def _elements(text: str, start: int) -> Iterator[str]:
     """The elements of the array that opens at `start`. Raises unless it is all that is left."""
-    decoder, at = strict_decoder(), SPACE.match(text, start + 1).end()
+    syntax, at = Syntax(), SPACE.match(text, start + 1).end()
     more = not text.startswith("]", at)
     while more:
-        _, end = decoder.raw_decode(text, at)
+        end = syntax.value_end(text, at)
         yield text[at:end]
         at = SPACE.match(text, end).end()
         if more := text.startswith(",", at):
             at = SPACE.match(text, at + 1).end()
-    if not text.startswith("]", at) or SPACE.match(text, at + 1).end() < len(text):
+    if _past("]", text, at) < len(text):
         raise ValueError("not one JSON array")
 
 
-def in_pieces(text: str, piece_size: int) -> list[str] | None:
-    """None unless `text` is one JSON value. An array comes back as several, anything else as one.
-
-    Nesting too deep even for Python raises `RecursionError`: it is not known to be broken.
-    """
+def in_pieces(text: str, piece_size: int, exact: bool = False) -> list[str] | None:
+    """None unless `text` is one JSON value. An array comes back as several, all else as one."""
     start = SPACE.match(text).end()
     try:
         if not text.startswith("[", start):
-            strict_decoder().decode(text)
-            return [within_limits(text)]
+            is_all = SPACE.fullmatch(text, Syntax().value_end(text, start))
+            return [within_limits(text, exact)] if is_all else None
         pieces, elements, size = [], [], 0
         for element in _elements(text, start):
-            elements.append(within_limits(element))
-            if (size := size + len(element)) >= piece_size:
+            elements.append(within_limits(element, exact))
+            if (size := size + len(elements[-1])) >= piece_size:
                 pieces.append(f"[{','.join(elements)}]")
                 elements, size = [], 0
         return [*pieces, f"[{','.join(elements)}]"]
@@ -103,16 +159,13 @@ def in_pieces(text: str, piece_size: int) -> list[str] | None:
         return None
 
 
-def all_within_limits(texts: pa.Array) -> pa.Array:
-    rewritten = [text and within_limits(text) for text in texts.to_numpy(zero_copy_only=False)]
-    return pa.array(rewritten, pa.string())
-
+def on_each_text(rewrite: Callable, result_type: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+    """`rewrite` for a column in which nearly all are null. Those cost nothing, and stay null."""
 
-def second_look(piece_size: int):
     def look(texts: pa.Array) -> pa.Array:
-        pieces = [None] * len(texts)
+        results = [None] * len(texts)
         for row in texts.is_valid().to_numpy(zero_copy_only=False).nonzero()[0].tolist():
-            pieces[row] = in_pieces(texts[row].as_py(), piece_size)
-        return pa.array(pieces, pa.list_(pa.string()))
+            results[row] = rewrite(texts[row].as_py())
+        return pa.array(results, result_type)
 
     return look

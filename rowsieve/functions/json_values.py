@@ -2,20 +2,23 @@
 
 `from_json` is forgiving in ways that hide bad input: it reads 39 into a text column and stops
 at the end of the first value. These functions accept exactly one standard JSON value and keep
-each value's own type. Only text that the JVM's parser refuses is looked at in Python.
+each value's own type. Python sees only text that the JVM's parser refuses or would alter.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_text
-from rowsieve.functions.json_text import MARK
+from rowsieve.functions.json_text import MARK, STRING
 
 # Spark's parser ignores whatever follows the first value. Parsing `[<text>,"<mark>"]` instead
 # shows the difference: the mark lands in second place only if the text is a single value.
@@ -28,7 +31,7 @@ WHOLE_TEXT_BYTES = 32 * 1024 * 1024
 _LEAST_REFUSED_BYTES = 990
 
 # A string, which is skipped, or an integer literal too long for 64 bits to be sure to hold.
-_STRING_OR_LONG_INTEGER = r'("(?:[^"\\]++|\\.)*+")|(?<![\d.eE+])([1-9])\d{18,}+(?![.eE])'
+_STRING_OR_LONG_INTEGER = rf"({STRING})|(?<![\d.eE+])([1-9])\d{{18,}}+(?![.eE])"
 
 # The VARIANT types that each declared type takes its values from.
 _SOURCES_OF = (
@@ -57,12 +60,24 @@ def _parse_known_json(text: Column) -> Column:
     return F.coalesce(_parse(text), too_large)
 
 
-def with_document(table: DataFrame, name: str, text: str, exact_numbers: bool = False) -> DataFrame:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _would_be_altered(text: Column) -> Column:
+    has_surrogate = text.contains(r"\ud") | text.contains(r"\uD")
+    has_lone_one = has_surrogate & text.rlike(json_text.LONE_SURROGATE)
+    return text.rlike(json_text.INEXACT_NUMBER) | has_lone_one
+
+
+def with_document(table: DataFrame, name: str, text: str, exact: bool = False) -> DataFrame:
     """Add the parsed column `text` as `name`, computed once per row: null unless it is JSON.
 
     A document is a list of parsed pieces, of which there are several only for a large array. Size,
-    nesting and the length of keys and numbers never make valid text count as invalid; what cannot
-    be parsed at all raises an error. With `exact_numbers`, those of over 38 digits keep them all.
+    nesting and the length of keys and numbers never decide whether text is valid; a single value
+    too large to be parsed raises an error. With `exact`, every number and string keeps its value,
+    and values must be read through `converted` and written through `unwrapped`.
 
     Of a key repeated in one object the last counts. Spark offers that only as a session setting,
     which this turns on; it changes nothing for JSON without repeated keys.
@@ -72,10 +87,10 @@ def with_document(table: DataFrame, name: str, text: str, exact_numbers: bool =
     size = F.octet_length(whole)
     is_plain = size <= WHOLE_TEXT_BYTES
     may_be_valid = ~is_plain | (size > _LEAST_REFUSED_BYTES)
-    if exact_numbers:
-        has_long_number = whole.rlike(f"[0-9.]{{{json_text.LONGEST_NUMBER + 1}}}")
-        is_plain, may_be_valid = is_plain & ~has_long_number, F.lit(True)
-    look = F.arrow_udf(json_text.second_look(WHOLE_TEXT_BYTES // 4), "array<string>")
+    if exact:
+        is_plain, may_be_valid = is_plain & ~_would_be_altered(whole), F.lit(True)
+    cut = partial(json_text.in_pieces, piece_size=WHOLE_TEXT_BYTES // 4, exact=exact)
+    look = F.arrow_udf(json_text.on_each_text(cut, pa.list_(pa.string())), "array<string>")
     pieces = look(F.when(~_is_one_value(first) & may_be_valid, whole))
     document = F.when(_is_one_value(first), F.array(first)).otherwise(
         F.transform(pieces, _parse_known_json)
@@ -102,19 +117,52 @@ def value_of(document: Column, data_type: T.DataType) -> Column:
 
 def from_any_json(text: Column, schema: str) -> Column:
     """`from_json` for text known to be JSON, whose other keys may exceed the parser's limits."""
-    rewrite = F.arrow_udf(json_text.all_within_limits, "string")
+    rewrite = F.arrow_udf(json_text.on_each_text(json_text.within_limits, pa.string()), "string")
     rewritten = rewrite(F.when(F.octet_length(text) > _LEAST_REFUSED_BYTES, text))
     return F.from_json(F.coalesce(rewritten, text), schema, {"mode": "FAILFAST"})
 
 
+def _restored(json: Column, value: str, key: str, **characters: str) -> Column:
+    """Marked JSON text with each wrapped value and key, and each marked character, replaced."""
+    text = F.regexp_replace(json, rf'\{{"{MARK}[nd]":"([^"]*+)"\}}', value)
+    text = F.regexp_replace(text, rf'"{MARK}k\w+a":({STRING}),"{MARK}k(\w+)b":', f"{key}:")
+    for letter, character in characters.items():
+        text = F.replace(text, F.lit(MARK + letter), F.lit(character))
+    return text
+
+
+def _as_delivered(json: Column) -> Column:
+    return _restored(json, "$1", "$1", q='"', b="\\", u=r"\u")
+
+
+def _as_unicode(text: Column) -> Column:
+    return F.regexp_replace(text, f"{MARK}u....", "\ufffd")
+
+
 def unwrapped(json: Column) -> Column:
     """JSON text in which what `json_text` had to wrap stands as it was delivered."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    text = F.regexp_replace(json, rf'\{{"{MARK}[ifd]":"([^"]*+)"\}}', "$1")
-    text = F.regexp_replace(text, rf'"{MARK}k\w+a":({string}),"{MARK}k\w+b":', "$1:")
-    for letter, character in (("q", '"'), ("b", "\\")):
-        text = F.replace(text, F.lit(MARK + letter), F.lit(character))
-    return F.when(json.contains(MARK), text).otherwise(json)
+    return once(json, lambda text: F.when(text.contains(MARK), _as_delivered(text)).otherwise(text))
+
+
+def as_string_value(value: Column) -> Column:
+    """A string as it is, and any other value as the string of its JSON text. Still a VARIANT."""
+    spelled = unwrapped(F.to_json(value)).cast("variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value).otherwise(spelled)
+
+
+def converted(value: Column, data_type: T.DataType) -> Column:
+    """The closest that `data_type` comes to `value`, or null. No mark gets into the result.
+
+    Anything but a string becomes its JSON text in a text column, and half a surrogate pair U+FFFD.
+    """
+    if isinstance(data_type, (T.IntegralType, T.BooleanType)):
+        return value.try_cast(data_type)
+    if isinstance(data_type, T.StringType):
+        text = value.try_cast(data_type)
+        return F.when(text.contains(MARK), _as_delivered(_as_unicode(text))).otherwise(text)
+    json = F.to_json(value)
+    unmarked = F.parse_json(_restored(_as_unicode(json), '"$1"', '"$2"', q=r"\"", b=r"\\"))
+    return F.when(json.contains(MARK), unmarked).otherwise(value).try_cast(data_type)
 
 
 def with_true_keys(record: Column) -> Column:
@@ -139,7 +187,7 @@ def stored_type(value: Column) -> Column:
 
     BIGINT means a 64-bit integer written without fraction or exponent.
     """
-    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<`{MARK}[if]|^[A-Z]+", 0)
+    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<{MARK}n|^[A-Z]+", 0)
     return F.regexp_replace(shape, "^OBJECT<.*", "DOUBLE")
 
 
@@ -152,7 +200,9 @@ def _written_as(value: Column, data_type: T.DataType) -> Column:
 
 def exactly(value: Column, data_type: T.DataType) -> Column:
     """`value` as `data_type`, or null if it was written as something else: "39" is no integer."""
-    return F.when(_written_as(value, data_type), value.try_cast(data_type))
+    is_plain = isinstance(data_type, _NEEDS_NO_CONVERSION)
+    typed = value.try_cast(data_type) if is_plain else converted(value, data_type)
+    return F.when(_written_as(value, data_type), typed)
 
 
 def misfits(value: Column, data_type: T.DataType) -> Column:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowsieve.frames import quote
+from rowsieve.frames import cached
 from rowsieve.functions.json_values import shorten_long_integers
+from rowsieve.functions.records import record_as_json
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.people import PERSON, PERSON_CHECKS, PERSON_FIELDS
 from rowsieve.operators.uniqueness import key_conflicts
 from rowsieve.operators.validate import Verdict
 from rowsieve.plans.dataflow import run_dataflow
-from rowsieve.sources import json_arrays
+from rowsieve.sources import inference, json_arrays
 from rowsieve.sources.json_files import parse_landing
 from rowsieve.sources.landing import Landing, delivery_id, is_source_file, land_files
 from rowsieve.sources.recovery import recover_records
@@ -31,15 +32,6 @@ _JSON_TYPES = {
     "OBJECT": "object",
 }
 
-# The first column type whose stored types cover all of a key's values; text if none does.
-_COLUMN_TYPES = {
-    "boolean": ["BOOLEAN"],
-    "bigint": ["BIGINT"],
-    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
-    "object": ["OBJECT"],
-    "array": ["ARRAY"],
-}
-
 
 def _origin(records: DataFrame, *columns: str) -> DataFrame:
     position = F.col("source_position").cast("int").alias("position")
@@ -100,10 +92,6 @@ def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "fields",
     )
-    inferred_type = F.when(F.size("seen") == 0, "string")
-    for column_type, covered in _COLUMN_TYPES.items():
-        covers_all = F.size(F.array_except("seen", F.lit(covered))) == 0
-        inferred_type = inferred_type.when(covers_all, column_type)
     n_records = fields.agg(F.sum("n_opened")).scalar()
     return (
         fields.where("field IS NOT NULL")
@@ -111,32 +99,45 @@ def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_set("stored_type").alias("seen"), F.sum("n_values").alias("n_values"))
         .select(
             "field",
-            inferred_type.otherwise("string").alias("inferred_type"),
+            F.coalesce(inference.inferred_type("seen"), F.lit("string")).alias("inferred_type"),
             "n_values",
             (n_records - F.col("n_values")).alias("n_null"),
         )
     )
 
 
+def _parse_exactly(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    files = people.read_source_files(spark, data_dir, table)
+    return json_arrays.audit_files(files.selectExpr("file_id AS source_id", "body"), exact=True)
+
+
 def scan_inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as a source without a declared schema sees it, written out as JSON.
 
-    This shows what inference does to values before anything is published: keys come sorted, nulls
-    are left out, integers among fractions become fractions, and other mixtures become text.
+    This shows what inference does to values before anything is published: nulls are left out,
+    integers in a column of fractions become fractions, and other mixtures become text.
     """
-    audited = json_arrays.audit_files(
-        people.read_source_files(spark, data_dir).selectExpr("file_id AS source_id", "body")
-    )
     origin = ["source_id", "source_position"]
-    records = json_arrays.read_records(audited, json_arrays.infer_schema(audited), origin)
-    fields = [quote(name) for name in records.columns if name not in origin]
+    with cached(_parse_exactly(spark, data_dir, "person_files")) as audited:
+        inferred = inference.infer(audited, reserved=origin)
+        records = inference.read_inferred_records(audited, inferred, origin)
     return records.select(
         F.col("source_id").alias("file_id"),
         F.col("source_position").cast("int").alias("position"),
-        F.to_json(F.struct(*fields)).alias("record"),
+        record_as_json(inferred.schema, {}).alias("record"),
     )
 
 
+def nested_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the partners' files, nested ones too, with their types and where they are kept.
+
+    A key without a column is carried. One that `is_mixed` has values of several types, which a
+    source without a schema turns into text; those are the keys to settle with the senders.
+    """
+    with cached(_parse_exactly(spark, data_dir, "partner_files")) as audited:
+        return inference.infer(audited, wanted=PERSON_FIELDS).keys()
+
+
 def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types delivered each day, marking the day on which each first appeared."""
     files = people.read_source_files(spark, data_dir).select(

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from rowsieve.errors import RowsieveError
+from rowsieve.frames import union_all
+from rowsieve.sinks.files import Tap
+from rowsieve.sinks.outbox import PART
+from rowsieve.sinks.topics import Broker
 
 
 class PlannedStop(RowsieveError):
@@ -19,3 +29,35 @@ class StopAfterFirstWrite:
         if not self.has_stopped:
             self.has_stopped = True
             raise PlannedStop(f"stopped for a rehearsal after {progress}")
+
+
+def fail_while_writing(failing_path: str) -> Tap:
+    """A tap that makes the last task of the write to one path fail, when the others have begun."""
+
+    def tap(path: str, rows: DataFrame) -> DataFrame:
+        failure = F.raise_error(f"the write to {path} fails for a rehearsal").isNull()
+        last_task = rows.sparkSession.range(1, numPartitions=1).where(failure).select()
+        return union_all([rows, last_task]) if path == failing_path else rows
+
+    return tap
+
+
+@dataclass(frozen=True)
+class UnreliableBroker:
+    """Stands before `broker` during one `attempt` of an outbox, and labels messages with it.
+
+    It takes parts whole, but not those that it `refuses`, and it `forgets` to acknowledge some.
+    Both are conditions on the column `PART`.
+    """
+
+    broker: Broker
+    attempt: int
+    refuses: Column
+    forgets: Column
+
+    def send(
+        self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None
+    ) -> DataFrame:
+        taken = messages.where(~self.refuses)
+        self.broker.send(taken.withColumn("attempt", F.lit(self.attempt)), topics, delivery)
+        return taken.where(~self.forgets).select(PART)

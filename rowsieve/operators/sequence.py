@@ -90,6 +90,39 @@ def _match_in_buckets(asking: DataFrame, offers: DataFrame, key: str, width: int
     return asking.join(answers, [key, "_position", SALT], "left")
 
 
+def least_onward(
+    places: DataFrame,
+    marks: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    bucket_size: int = 1 << 16,
+) -> DataFrame:
+    """For each distinct place, the least `value` among its key's `marks` at or after it.
+
+    Both tables have `key` and `order`, whose first column is an integer. Places without such a
+    mark are left out, and so are null keys and positions.
+    """
+    asking = places.dropna().distinct().withColumn("_asks", F.lit(True))
+    bucket = floor_div(F.col(order[0]), bucket_size)
+    line = union_all([asking, marks.dropna()]).withColumn("_bucket", bucket)
+    later = Window.partitionBy(key).orderBy(F.desc("_bucket"))
+    inherited = (
+        line.groupBy(key, "_bucket")
+        .agg(F.min(value).alias(value))
+        .withColumn(value, F.min(value).over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .dropna()
+    )
+    # Going backward, what a bucket inherits comes first, and in a tie a mark comes before a place.
+    backward = (
+        Window.partitionBy(key, "_bucket")
+        .orderBy(*map(F.desc_nulls_first, [*order, "_asks"]))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    swept = union_all([line, inherited]).withColumn(value, F.min(value).over(backward))
+    return swept.where("_asks").select(key, *order, value).dropna()
+
+
 def with_predecessor(
     table: DataFrame,
     keys: Sequence[str],

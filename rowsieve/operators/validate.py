@@ -106,11 +106,11 @@ class Verdict:
     def n_failed(self) -> Column:
         return _balanced(operator.add, [F.lit(0), *(fails.cast("int") for fails in self.fails)])
 
+    def explained(self, rejected: DataFrame) -> DataFrame:
+        return rejected.withColumn(ERROR_COLUMN, self.errors)
+
     def split(self, table: DataFrame) -> Split:
-        return Split(
-            table.where(self.accepted),
-            table.where(self.rejected).withColumn(ERROR_COLUMN, self.errors),
-        )
+        return Split(table.where(self.accepted), self.explained(table.where(self.rejected)))
 
 
 def _balanced(combine, columns: Sequence[Column]) -> Column:

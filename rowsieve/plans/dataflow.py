@@ -1,7 +1,7 @@
 """Run a dataflow: open its sources, apply its steps in order, and write its sinks in order.
 
-Steps only build DataFrames, so Spark plans each sink as one pass from the source's files to the
-destination, without a shuffle.
+Steps only build DataFrames, so Spark plans each sink as one pass from stored rows to the
+destination, without a shuffle. JSON files are parsed once for all sinks.
 """
 
 from __future__ import annotations
@@ -9,23 +9,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import replace
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsieve import storage
 from rowsieve.errors import SinkError
 from rowsieve.frames import in_parallel
 from rowsieve.functions.fields import find_field
+from rowsieve.plans.branches import store_by_branch
 from rowsieve.plans.folders import check_folders, replacing_new_folders
-from rowsieve.plans.inputs import Datasets, open_source
+from rowsieve.plans.inputs import Datasets, JsonSource, holds_json_arrays, open_source
+from rowsieve.plans.outputs import write_sink
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Sink, parse_spec
-from rowsieve.plans.wiring import apply_steps, check_wiring
-from rowsieve.sinks.files import write_files
-from rowsieve.sinks.topics import publish
+from rowsieve.plans.wiring import apply_steps, check_wiring, named_fields
 
 log = logging.getLogger(__name__)
 
@@ -49,15 +46,22 @@ def open_dataflow(
     settings: RunSettings = RunSettings(),
     inputs: Mapping[str, DataFrame] | None = None,
 ) -> Iterator[Datasets]:
-    """All named datasets of a dataflow, with nothing written. `inputs` stand in for sources."""
+    """All named datasets of a dataflow, with no sink written. `inputs` stand in for sources."""
     check_wiring(flow)
-    sources = dict(inputs or {})
+    sources, done = dict(inputs or {}), {}
     with ExitStack() as stack:
         for source in flow.sources:
-            if source.name not in (inputs or {}):
-                path = settings.source_path(source)
-                sources |= stack.enter_context(open_source(spark, source, path))
-        yield apply_steps(flow, sources, settings)
+            if source.name in (inputs or {}):
+                continue
+            path = settings.source_path(source)
+            if holds_json_arrays(source) and (files := JsonSource(source)).needs_one_pass:
+                landing = files.landing(spark, path)
+                datasets, branches = store_by_branch(flow, files, landing, settings)
+                done |= branches
+            else:
+                datasets = stack.enter_context(open_source(spark, source, path, named_fields(flow)))
+            sources |= datasets
+        yield apply_steps(flow, sources, settings, done)
 
 
 def run_dataflow(
@@ -71,62 +75,54 @@ def run_dataflow(
     """Check a dataflow, then write its sinks in their declared order.
 
     Whatever can be known beforehand is refused before the first write. Sinks are not atomic
-    together: a later failure raises `SinkError`, and running again publishes again.
+    together: a later failure raises `SinkError`, and running again publishes again, unless the
+    sink has an outbox and the run keeps its id.
 
     With `delivery_name`, each folder gets a subfolder `delivery=...` that a rerun under that name
     replaces, whatever its save mode. Streams use that to make replayed batches harmless.
     """
     with open_dataflow(spark, flow, settings, inputs) as datasets:
-        for sink in flow.sinks:
-            for name in filter(None, [sink.key, *sink.partition_by]):
-                find_field(datasets[sink.input].schema, name)
-            if sink.publishes:
-                settings.broker_for(sink)
         if delivery_name is None:
             read = [source for source in flow.sources if source.name not in (inputs or {})]
             check_folders(spark, read, flow.sinks, settings)
+        return write_sinks(spark, flow, datasets, settings, on_delivery, delivery_name)
 
-        so_far: list[Delivery] = []
 
-        def deliver(sink_no: int, sink: Sink) -> list[Delivery]:
-            # Sinks may share a folder or a topic, and must not replace each other's deliveries.
-            name = delivery_name and f"{delivery_name}-{sink_no}"
-            try:
-                counts = write_sink(sink, datasets[sink.input], settings, name)
-                done = [
-                    Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)
-                ]
-                so_far.extend(done)
-                for delivery in done:
-                    log.info("%s", delivery)
-                    if on_delivery:
-                        on_delivery(delivery)
-            except Exception as error:
-                raise SinkError(flow.name, sink.name, so_far) from error
-            return done
-
-        per_sink = in_parallel(spark, deliver, enumerate(flow.sinks), settings.concurrent_sinks)
-        return [delivery for done in per_sink for delivery in done]
-
-
-def write_sink(
-    sink: Sink, table: DataFrame, settings: RunSettings, delivery_name: str | None = None
-) -> list[int | None]:
-    """Write `table` as the sink declares and return the row count of each destination."""
-    if not sink.destinations:
-        return []
-    if sink.publishes:
-        json_options = {k: v for k, v in sink.options.items() if not k.startswith("kafka.")}
-        broker = settings.broker_for(sink)
-        n_rows = publish(
-            table, broker, sink.topics, sink.key, json_options, sink.partition_by, delivery_name
-        )
-        return [n_rows] * len(sink.topics)
-    paths, mode = settings.sink_paths(sink), sink.save_mode
-    if delivery_name is not None:
-        paths = [storage.join(path, f"delivery={delivery_name}") for path in paths]
-        mode = "overwrite"
-    return write_files(table, paths, sink.format, mode, sink.options, sink.partition_by)
+def write_sinks(
+    spark: SparkSession,
+    flow: Dataflow,
+    datasets: Datasets,
+    settings: RunSettings,
+    on_delivery: Listener | None = None,
+    delivery_name: str | None = None,
+) -> list[Delivery]:
+    """The second half of `run_dataflow`, for the `datasets` of an open dataflow."""
+    for sink in flow.sinks:
+        for name in sink.fields:
+            find_field(datasets[sink.input].schema, name)
+        if sink.publishes:
+            settings.broker_for(sink)
+    settings, so_far = settings.started(), []
+
+    def deliver(sink_no: int, sink: Sink) -> list[Delivery]:
+        # Sinks may share a folder or a topic, and must not replace each other's deliveries.
+        name = delivery_name and f"{delivery_name}-{sink_no}"
+        # A retry may divide file sinks, so only those that publish are counted.
+        sink_id = f"{flow.name}-{sum(earlier.publishes for earlier in flow.sinks[:sink_no])}"
+        try:
+            counts = write_sink(sink, datasets[sink.input], settings, sink_id, name)
+            done = [Delivery(flow.name, sink.name, *to) for to in zip(sink.destinations, counts)]
+            so_far.extend(done)
+            for delivery in done:
+                log.info("%s", delivery)
+                if on_delivery:
+                    on_delivery(delivery)
+        except Exception as error:
+            raise SinkError(flow.name, sink.name, so_far, settings.run_id) from error
+        return done
+
+    per_sink = in_parallel(spark, deliver, enumerate(flow.sinks), settings.concurrent_sinks)
+    return [delivery for done in per_sink for delivery in done]
 
 
 def run_spec(
@@ -141,12 +137,12 @@ def run_spec(
     The wiring of all of them is checked before the first runs. One that stops among its sinks is
     logged as failed and run again up to `retries` times, with the same run time. New and
     overwritten folders then hold each row once. Topics, and folders that were there before and are
-    appended to, hold it at least once.
+    appended to, hold it at least once. A sink with an outbox sends only what is unacknowledged.
     """
     flows = parse_spec(spec) if isinstance(spec, (str, Mapping)) else spec
     for flow in flows:
         check_wiring(flow)
-    settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
+    settings = settings.started()
     delivered: list[Delivery] = []
     for flow in flows:
         again = [replacing_new_folders(spark, flow, settings)] * retries if retries else []

@@ -22,7 +22,9 @@ def check_folders(
     read = [storage.qualify(spark, landing_folder(settings.source_path(s))) for s in sources]
     written: list[str] = []
     for sink in sinks:
-        if sink.publishes:
+        if sink.outbox:
+            settings.output_path(sink, sink.outbox)
+        if not sink.folders:
             continue
         mode = save_mode_of(sink.save_mode)
         for path in settings.sink_paths(sink):
@@ -45,12 +47,12 @@ def replacing_new_folders(spark: SparkSession, flow: Dataflow, settings: RunSett
     sinks, claimed = [], []
     for sink in flow.sinks:
         new, others = [], []
-        for path, folder in zip(sink.paths, settings.sink_paths(sink)):
+        for path, folder in zip(sink.folders, settings.sink_paths(sink)):
             folder = storage.qualify(spark, folder)
             taken = any(storage.overlap(folder, other) for other in claimed)
             (others if taken or storage.exists(spark, folder) else new).append(path)
             claimed.append(folder)
-        if sink.publishes or not new:
+        if not new:
             sinks.append(sink)
             continue
         sinks.append(replace(sink, paths=tuple(new), save_mode="overwrite"))

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsieve.errors import BrokenFilesError, WiringError
 from rowsieve.functions.fields import unknown_name
 from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
+from rowsieve.functions.records import BESIDE, CARRIED
 from rowsieve.plans.spec import Source
-from rowsieve.sources import json_arrays
-from rowsieve.sources.json_files import Parsed, parse_files, parse_landing
+from rowsieve.sources import inference, json_arrays
+from rowsieve.sources.json_files import parse_files
 from rowsieve.sources.landing import ANY_FILE_AGE, Landing
 
 Datasets = dict[str, DataFrame]
@@ -25,15 +25,20 @@ Datasets = dict[str, DataFrame]
 _SPARK_FORMATS = {"JSONL": "json", "CSV": "csv", "PARQUET": "parquet", "ORC": "orc"}
 
 # The options of a JSON source and their choices, the default first.
-_JSON_OPTIONS = {
+_CHOICES = {
     "onBroken": ("fail", "skip"),
     "onMisfit": ("break", "flag"),
     "extraKeys": ("drop", "keep"),
     "origin": (False, True),
+    "digest": (False, True),
     "cache": (True, False),
 }
 
-_SPLIT_OPTION = "splitAbove"
+# Its options that are numbers, with their defaults and their greatest values.
+_NUMBERS = {
+    "splitAbove": (WHOLE_TEXT_BYTES, WHOLE_TEXT_BYTES),
+    "maxColumns": (inference.MAX_COLUMNS, 10_000),
+}
 
 _NAMED_IN_ERROR = 5
 
@@ -65,11 +70,17 @@ def declared_schema(source: Source) -> StructType | None:
 
 
 @contextmanager
-def open_source(spark: SparkSession, source: Source, path: str) -> Iterator[Datasets]:
-    """A source's datasets. JSON files stay parsed within the block, for all sinks to share."""
+def open_source(
+    spark: SparkSession, source: Source, path: str, wanted: Iterable[str] = ()
+) -> Iterator[Datasets]:
+    """A source's datasets. JSON files stay parsed within the block, for all sinks to share.
+
+    If their schema is inferred, the fields `wanted` become columns however rare they are.
+    """
     if holds_json_arrays(source):
-        with parse_landing(Landing(spark, path, split_size(source)), *_parsing(source)) as parsed:
-            yield _json_datasets(parsed, source)
+        bodies = JsonSource(source).landing(spark, path).bodies()
+        with open_files(bodies, source, wanted=wanted) as datasets:
+            yield datasets
     else:
         yield {source.name: read_table(spark, source, path)}
 
@@ -90,67 +101,108 @@ def read_table(
 
 
 @contextmanager
-def open_files(files: DataFrame, source: Source, keep: Sequence[str] = ()) -> Iterator[Datasets]:
+def open_files(
+    files: DataFrame, source: Source, keep: Sequence[str] = (), wanted: Iterable[str] = ()
+) -> Iterator[Datasets]:
     """Like `open_source`, for JSON files given as the table that `parse_files` takes.
 
     `keep` names further columns of that table to put on the records.
     """
-    with parse_files(files, *_parsing(source), split_size(source)) as parsed:
-        yield _json_datasets(parsed, source, keep)
-
-
-def list_files(files: DataFrame, source: Source) -> Datasets:
-    """The source's two file lists. Raises if a file is broken and the source does not skip it."""
-    _, all_files, broken_files = dataset_names(source)
-    broken = files.where(F.col("status") != json_arrays.READ).drop("n_records")
-    if _json_options(source)["onBroken"] == "fail" and (n_broken := broken.count()):
-        examples = broken.select("file_name").orderBy("file_name").take(_NAMED_IN_ERROR)
-        raise BrokenFilesError(source.name, n_broken, [row.file_name for row in examples])
-    return {all_files: files, broken_files: broken}
-
-
-def split_size(source: Source) -> int:
-    """The size in bytes above which a file of a JSON source is shared among tasks."""
-    size = source.options.get(_SPLIT_OPTION, WHOLE_TEXT_BYTES)
-    if type(size) is not int or not 0 < size <= WHOLE_TEXT_BYTES:
-        raise WiringError(f"{_SPLIT_OPTION} must be 1 to {WHOLE_TEXT_BYTES} bytes, not {size!r}")
-    return size
-
-
-def _parsing(source: Source) -> tuple[StructType | None, bool, bool, bool]:
-    """The schema that a file must keep to in order not to be broken, and how to parse it."""
-    options = _json_options(source)
-    schema = declared_schema(source) if options["onMisfit"] == "break" else None
-    return schema, options["cache"], options["origin"], options["extraKeys"] == "keep"
-
-
-def _json_datasets(parsed: Parsed, source: Source, keep: Sequence[str] = ()) -> Datasets:
-    options, lists = _json_options(source), list_files(parsed.files, source)
-    schema = declared_schema(source) or json_arrays.infer_schema(parsed.arrays)
-    if not schema.names:
-        raise WiringError(f"source {source.name!r} has no keys to infer; declare its schema")
-
-    origin = json_arrays.ORIGIN if options["origin"] else ()
-    read = json_arrays.read_records
-    if options["onMisfit"] == "flag":
-        read = json_arrays.read_flagged_records
-    elif options["extraKeys"] == "keep" and source.schema is not None:
-        read = json_arrays.read_carrying_records
-    arrays = parsed.arrays.withColumnRenamed("file_name", "source_file")
-    records = read(arrays, schema, [*keep, *origin])
-    return {source.name: json_arrays.mark_origin(records) if origin else records, **lists}
-
-
-def _json_options(source: Source) -> dict[str, Any]:
-    split_size(source)
+    reading = JsonSource(source)
+    cache = reading.options["cache"]
+    with parse_files(files, reading.binding_schema, cache, reading.is_exact) as parsed:
+        lists = reading.file_lists(parsed.files)
+        columns = [*keep, *reading.origin(F.col("file_name"), F.col("source_position"))]
+        if reading.schema is not None:
+            records = reading.declared_records(parsed.arrays, columns)
+        else:
+            reserved, max_columns = [*keep, *reading.origin_names], reading.options["maxColumns"]
+            inferred = inference.infer(parsed.arrays, wanted, reserved, max_columns)
+            if not inferred.schema.names:
+                raise WiringError(f"source {source.name!r} has no keys; declare its schema")
+            records = inference.read_inferred_records(parsed.arrays, inferred, columns)
+        yield {source.name: records, **lists}
+
+
+class JsonSource:
+    """What the schema and the options of a JSON source mean for reading it."""
+
+    def __init__(self, source: Source):
+        self.name, *self._lists = dataset_names(source)
+        self.options, self.schema = _json_options(source), declared_schema(source)
+        self.origin_names = json_arrays.ORIGIN if self.options["origin"] else ()
+        for field in self.options["aliases"]:
+            if field not in self.schema.names:
+                raise unknown_name("field", field, self.schema.names)
+
+    @property
+    def binding_schema(self) -> StructType | None:
+        """The schema that a file must keep to in order not to be broken."""
+        return self.schema if self.options["onMisfit"] == "break" else None
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether undeclared keys matter, so that every value must be parsed as it is."""
+        return self.schema is None or _uses_other_keys(self.options)
+
+    @property
+    def needs_one_pass(self) -> bool:
+        """Inference needs several, and without `cache` each sink makes its own."""
+        return self.schema is not None and self.options["cache"]
+
+    def landing(self, spark: SparkSession, path: str, listing: DataFrame | None = None) -> Landing:
+        return Landing(spark, path, self.options["splitAbove"], listing)
+
+    def origin(self, file_name: Column, position: Column) -> list[Column]:
+        values = zip(self.origin_names, (file_name, position))
+        return [value.alias(name, metadata=BESIDE) for name, value in values]
+
+    def declared_records(
+        self, audited: DataFrame, keep: json_arrays.Keep, every_file: bool = False
+    ) -> DataFrame:
+        arguments = audited, self.schema, keep, every_file
+        if self.options["onMisfit"] == "flag":
+            return json_arrays.read_flagged_records(*arguments)
+        if not self.is_exact:
+            return json_arrays.read_records(*arguments)
+        extras = self.options["aliases"], self.options["digest"]
+        records = json_arrays.read_carrying_records(*arguments, *extras)
+        return records if self.options["extraKeys"] == "keep" else records.drop(CARRIED)
+
+    def file_lists(self, files: DataFrame) -> Datasets:
+        """The two lists of files. Raises if one is broken and the source does not skip it."""
+        broken = files.where(F.col("status") != json_arrays.READ).drop("n_records")
+        if self.options["onBroken"] == "fail" and (n_broken := broken.count()):
+            examples = broken.select("file_name").orderBy("file_name").take(_NAMED_IN_ERROR)
+            raise BrokenFilesError(self.name, n_broken, [row.file_name for row in examples])
+        return dict(zip(self._lists, (files, broken), strict=True))
+
+
+def _uses_other_keys(options: dict) -> bool:
+    return options["extraKeys"] == "keep" or options["digest"] or bool(options["aliases"])
+
+
+def _json_options(source: Source) -> dict:
+    options = {"aliases": {}} | {name: known[0] for name, known in (_CHOICES | _NUMBERS).items()}
     for name, value in source.options.items():
-        if name == _SPLIT_OPTION:
-            continue
-        if name not in _JSON_OPTIONS:
-            raise unknown_name("JSON source option", name, [*_JSON_OPTIONS, _SPLIT_OPTION])
-        if value not in _JSON_OPTIONS[name]:
-            raise WiringError(f"{name} must be one of {_JSON_OPTIONS[name]}, not {value!r}")
-    options = {name: choices[0] for name, choices in _JSON_OPTIONS.items()} | dict(source.options)
-    if options["onMisfit"] == "flag" and (source.schema is None or options["extraKeys"] == "keep"):
+        if name not in options:
+            raise unknown_name("JSON source option", name, options)
+        if name in _CHOICES and value not in _CHOICES[name]:
+            raise WiringError(f"{name} must be one of {_CHOICES[name]}, not {value!r}")
+        if name in _NUMBERS and not (type(value) is int and 0 < value <= _NUMBERS[name][1]):
+            raise WiringError(f"{name} must be 1 to {_NUMBERS[name][1]}, not {value!r}")
+        if name == "aliases" and not _are_lists_of_text(value):
+            raise WiringError("aliases must give a list of keys for each field")
+    options |= source.options
+    if source.schema is None and (options["aliases"] or options["digest"]):
+        raise WiringError(f"source {source.name!r} needs a schema for aliases and digests")
+    if options["onMisfit"] == "flag" and (source.schema is None or _uses_other_keys(options)):
         raise WiringError("misfits can be flagged only against a complete declared schema")
     return options
+
+
+def _are_lists_of_text(value: object) -> bool:
+    return isinstance(value, dict) and all(
+        isinstance(keys, list) and all(isinstance(key, str) for key in keys)
+        for keys in value.values()
+    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from rowsieve import storage
 from rowsieve.errors import WiringError
@@ -12,6 +13,7 @@ from rowsieve.functions.fields import unknown_name
 from rowsieve.functions.rules import BUILT_IN_RULES, RuleBook
 from rowsieve.operators.enrich import BUILT_IN_FUNCTIONS, FunctionBook
 from rowsieve.plans.spec import Sink, Source
+from rowsieve.sinks.files import Tap
 from rowsieve.sinks.topics import Broker, FolderBroker, KafkaBroker
 
 
@@ -26,11 +28,13 @@ class RunSettings:
         confine_output: Keep every sink inside `output_root`, for specs written by others.
         broker: Where messages go. It overrides a sink's `bootstrapServers`.
         run_time: The value of `current_timestamp`; by default the clock when the run starts.
+        run_id: Names the run's outboxes. A run under an earlier id resumes what that one left.
         rules: The validation rules that specs may name.
         functions: The field functions that specs may name.
         skip_unknown: Leave out unknown rules and functions instead of refusing the dataflow.
         concurrent_sinks: How many sinks may write at once. Above one, their order is not kept
             and they must not share a folder.
+        tap: Sees the rows bound for each path of a file sink, and returns what to write there.
     """
 
     input_root: str | None = None
@@ -39,10 +43,17 @@ class RunSettings:
     confine_output: bool = False
     broker: Broker | None = None
     run_time: datetime | None = None
+    run_id: str | None = None
     rules: RuleBook = field(default_factory=BUILT_IN_RULES.copy)
     functions: FunctionBook = field(default_factory=BUILT_IN_FUNCTIONS.copy)
     skip_unknown: bool = False
     concurrent_sinks: int = 1
+    tap: Tap | None = None
+
+    def started(self) -> RunSettings:
+        """With the time and the id fixed, for all steps and attempts of one run to share."""
+        run_time, run_id = self.run_time or datetime.now(UTC), self.run_id or uuid.uuid4().hex
+        return replace(self, run_time=run_time, run_id=run_id)
 
     def source_path(self, source: Source) -> str:
         if self.tables is None:
@@ -52,13 +63,15 @@ class RunSettings:
         return self.tables[source.path]
 
     def sink_paths(self, sink: Sink) -> list[str]:
-        for path in sink.paths:
-            steps = set(path.split("/"))
-            if steps <= {"", "."}:
-                raise WiringError(f"sink {sink.name!r} must name a folder, not {path!r}")
-            if self.confine_output and (storage.is_absolute(path) or ".." in steps):
-                raise WiringError(f"the path {path!r} leaves the output folder")
-        return [storage.resolve(path, self.output_root) for path in sink.paths]
+        return [self.output_path(sink, path) for path in sink.folders]
+
+    def output_path(self, sink: Sink, path: str) -> str:
+        steps = set(path.split("/"))
+        if steps <= {"", "."}:
+            raise WiringError(f"sink {sink.name!r} must name a folder, not {path!r}")
+        if self.confine_output and (storage.is_absolute(path) or ".." in steps):
+            raise WiringError(f"the path {path!r} leaves the output folder")
+        return storage.resolve(path, self.output_root)
 
     def broker_for(self, sink: Sink) -> Broker:
         """The run's broker, or else the sink's own. Kafka gets the sink's `kafka.` options too."""

@@ -58,14 +58,30 @@ class Sink:
     bootstrap_servers: str | None = None
     partition_by: tuple[str, ...] = ()
     options: Mapping[str, Any] = field(default_factory=dict)
+    in_place: bool = False
+    max_bytes: int | None = None
+    oversized: str | None = None
+    outbox: str | None = None
+    part_by: str | None = None
+    n_waves: int | None = None
 
     @property
     def publishes(self) -> bool:
         return self.format.upper() == "KAFKA"
 
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """Where it writes files. For a sink that publishes, those are its oversized messages."""
+        return tuple(filter(None, [self.oversized])) if self.publishes else self.paths
+
     @property
     def destinations(self) -> tuple[str, ...]:
-        return self.topics if self.publishes else self.paths or self.topics
+        return self.topics + self.folders if self.publishes else self.paths or self.topics
+
+    @property
+    def fields(self) -> list[str]:
+        """The fields that it names, and that its input must therefore have."""
+        return list(filter(None, [self.key, self.part_by, *self.partition_by]))
 
 
 @dataclass(frozen=True)
@@ -115,20 +131,37 @@ def _sink(sink: Mapping) -> Sink:
     paths, topics = sink.get("paths"), sink.get("topics")
     if paths is None and topics is None and not publishes:
         raise SpecLayoutError(f"sink {sink['name']!r} lists no paths")
+    for key, needed in _COMPANIONS.items():
+        if sink.get(key) is not None and not (publishes and sink.get(needed) is not None):
+            raise SpecLayoutError(f"sink {sink['name']!r}: {key!r} needs a topic and {needed!r}")
     return Sink(
         name=sink["name"],
         input=sink["input"],
         format=sink["format"],
         paths=tuple(paths or ()),
         topics=(DEFAULT_TOPIC,) if publishes and topics is None else tuple(topics or ()),
-        save_mode=sink.get("saveMode"),
+        save_mode=sink.get("saveMode") or ("append" if sink.get("oversized") else None),
         key=sink.get("key"),
         bootstrap_servers=sink.get("bootstrapServers"),
         partition_by=tuple(sink.get("partitionBy") or ()),
         options=sink.get("options") or {},
+        in_place=bool(sink.get("inPlace")),
+        max_bytes=sink.get("maxBytes"),
+        oversized=sink.get("oversized"),
+        outbox=sink.get("outbox"),
+        part_by=sink.get("partBy"),
+        n_waves=sink.get("waves"),
     )
 
 
+# Keys of a message sink that mean nothing without another.
+_COMPANIONS = {
+    "maxBytes": "oversized",
+    "oversized": "maxBytes",
+    "partBy": "outbox",
+    "waves": "outbox",
+}
+
 # Layouts by example: a type, a list of one layout, or an object in which "key?" is optional and
 # `...` allows further keys. Elsewhere an unknown key is refused, since it is probably a typo.
 _SOURCE = {"name": str, "path": str, "format": str, "schema?": str, "options?": dict}
@@ -144,6 +177,12 @@ _SINK = {
     "bootstrapServers?": str,
     "partitionBy?": [str],
     "options?": dict,
+    "inPlace?": bool,
+    "maxBytes?": int,
+    "oversized?": str,
+    "outbox?": str,
+    "partBy?": str,
+    "waves?": int,
 }
 _DATAFLOW = {"name": str, "sources": [_SOURCE], "transformations": [_STEP], "sinks": [_SINK]}
 _SPEC = {"dataflows": [_DATAFLOW], ...: None}
@@ -160,12 +199,19 @@ _PARAMS = {
     },
 }
 
+_KIND_NAMES = {
+    str: "text",
+    bool: "true or false",
+    int: "a positive integer",
+    list: "a list",
+    dict: "an object",
+}
+
 
 def _expect(value: Any, layout: Any, where: str) -> None:
     kind = layout if isinstance(layout, type) else type(layout)
-    if not isinstance(value, kind):
-        wanted = {str: "text", list: "a list", dict: "an object"}[kind]
-        raise SpecLayoutError(f"{where} must be {wanted}")
+    if not isinstance(value, kind) or kind is int and (value is True or value < 1):
+        raise SpecLayoutError(f"{where} must be {_KIND_NAMES[kind]}")
     if isinstance(layout, list):
         for index, item in enumerate(value):
             _expect(item, layout[0], f"{where}[{index}]")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from rowsieve.errors import WiringError
+from rowsieve.frames import quote
 from rowsieve.functions.fields import unknown_name
 from rowsieve.operators.enrich import add_fields
-from rowsieve.operators.validate import expand_checks, validate_fields
+from rowsieve.operators.validate import ERROR_COLUMN, expand_checks, validate_fields
 from rowsieve.plans.inputs import Datasets, dataset_names
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import ADD_FIELDS, VALIDATE_FIELDS, Dataflow, Step
 from rowsieve.sinks.files import file_format_of, save_mode_of
+from rowsieve.sinks.topics import DEFAULT_KEY
 
 
 def _validate(table: DataFrame, step: Step, settings: RunSettings) -> Sequence[DataFrame]:
@@ -39,6 +40,25 @@ def step_inputs(flow: Dataflow) -> Iterator[tuple[Step, str]]:
         carried = step.outputs[0]
 
 
+def dataset_roots(flow: Dataflow) -> dict[str, str]:
+    """For every dataset, the one among the sources' own from which the steps derive it."""
+    roots = {name: name for source in flow.sources for name in dataset_names(source)}
+    for step, input_name in step_inputs(flow):
+        roots |= dict.fromkeys(step.outputs, roots[input_name])
+    return roots
+
+
+def named_fields(flow: Dataflow) -> set[str]:
+    """The fields that the dataflow checks, sets, or keys and divides its outputs by."""
+    names = {DEFAULT_KEY, ERROR_COLUMN, *(name for sink in flow.sinks for name in sink.fields)}
+    for step in flow.steps:
+        if step.type == VALIDATE_FIELDS:
+            names.update(item["field"] for item in step.params["validations"])
+        else:
+            names.update(quote(item["name"]) for item in step.params["addFields"])
+    return names
+
+
 def check_wiring(flow: Dataflow) -> None:
     """Refuse unknown datasets, step types, formats and save modes, without touching any data."""
     known = {name for source in flow.sources for name in dataset_names(source)}
@@ -82,12 +102,18 @@ def split_by_source(flow: Dataflow) -> list[Dataflow]:
 
 
 def apply_steps(
-    flow: Dataflow, sources: Mapping[str, DataFrame], settings: RunSettings
+    flow: Dataflow,
+    sources: Mapping[str, DataFrame],
+    settings: RunSettings,
+    done: Mapping[int, Sequence[DataFrame]] | None = None,
 ) -> Datasets:
-    """The sources and everything the steps derive from them, all stamped with one run time."""
-    settings = replace(settings, run_time=settings.run_time or datetime.now(UTC))
-    datasets = dict(sources)
-    for step, input_name in step_inputs(flow):
-        results = _STEP_TYPES[step.type](datasets[input_name], step, settings)
+    """The sources and everything the steps derive from them, all stamped with one run time.
+
+    `done` has the results of any steps that were applied while reading, by their place.
+    """
+    settings, datasets = settings.started(), dict(sources)
+    for step_no, (step, input_name) in enumerate(step_inputs(flow)):
+        apply = _STEP_TYPES[step.type]
+        results = (done or {}).get(step_no) or apply(datasets[input_name], step, settings)
         datasets.update(zip(step.outputs, results, strict=True))
     return datasets

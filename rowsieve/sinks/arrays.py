@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from rowsieve import storage
-from rowsieve.sources.json_arrays import record_as_json
+from rowsieve.frames import quote
+from rowsieve.functions.records import record_as_json
 
 
 def write_json_arrays(
@@ -43,7 +44,7 @@ def write_json_arrays(
     lines = table.select(
         file_name.alias("name"),
         table[order].alias("place"),
-        record_as_json(fields, {"timeZone": "UTC"}).alias("json"),
+        record_as_json(table.select(*map(quote, fields)).schema, {"timeZone": "UTC"}).alias("json"),
     )
     in_order = lines.repartition("name").sortWithinPartitions("name", "place", "json")
     in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()

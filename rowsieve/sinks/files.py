@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from rowsieve import storage
 from rowsieve.errors import DestinationExistsError
 from rowsieve.frames import cached, quote
 from rowsieve.functions.fields import unknown_name
-from rowsieve.sources.json_arrays import CARRIED, record_as_json
+from rowsieve.functions.records import carries, record_as_json, with_carried_as_text
+from rowsieve.sinks.swap import replacing
 
 # Text formats write milliseconds unless told otherwise.
 MICROSECOND_TIMESTAMPS = {
@@ -40,6 +43,9 @@ SAVE_MODES = ("error", "errorifexists", "default", "append", "ignore", "overwrit
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
+# Given a path and the rows bound for it, the rows to write: to observe them, or rehearse a failure.
+Tap = Callable[[str, DataFrame], DataFrame]
+
 
 def file_format_of(name: str) -> str:
     if name.lower() not in FILE_FORMATS:
@@ -61,6 +67,13 @@ def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
             raise DestinationExistsError(f"{path} exists and the save mode is 'error'")
 
 
+def _can_swap(spark: SparkSession, folders: Sequence[str], partition_mode: str | None) -> bool:
+    """Not if a write is to replace only some partitions, or one folder lies in another."""
+    partition_mode = partition_mode or spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    overlap = any(storage.overlap(*pair) for pair in combinations(folders, 2))
+    return partition_mode.lower() == "static" and not overlap
+
+
 def write_files(
     table: DataFrame,
     paths: Sequence[str],
@@ -68,12 +81,17 @@ def write_files(
     save_mode: str | None = None,
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
+    in_place: bool = False,
+    tap: Tap | None = None,
 ) -> list[int | None]:
     """Write a full copy of `table` to each path; return the rows written there, None if skipped.
 
     Rows are counted during the write. For several paths the table is computed once, so the copies
     are equal. If the mode is `error`, one existing path refuses the write to all of them.
 
+    `overwrite` writes all copies beside their paths and then swaps them in, so a failure leaves
+    every path as it was. With `in_place`, Spark empties each path first and nothing is kept.
+
     Keys that records carry become keys of their JSON lines, and in other formats one JSON column.
     """
     spark = table.sparkSession
@@ -81,25 +99,30 @@ def write_files(
     if mode == "error":
         refuse_existing(spark, paths)
     options = {**FILE_FORMATS[file_format], **(options or {})}
-    if CARRIED in table.columns and file_format == "json":
-        fields = [name for name in table.columns if name not in partition_by]
-        table = table.select(record_as_json(fields, options).alias("_line"), *partition_by)
-        file_format = "text"
-    elif CARRIED in table.columns:
-        table = table.withColumn(CARRIED, record_as_json([CARRIED], {}))
+    if carries(table.schema) and file_format == "json":
+        line = record_as_json(table.drop(*partition_by).schema, options)
+        table, file_format = table.select(line.alias("_line"), *partition_by), "text"
+    elif carries(table.schema):
+        table = with_carried_as_text(table)
     if file_format == "csv":
         table = table.select([_flatten(field) for field in table.schema])
 
-    def write(rows: DataFrame, path: str) -> int | None:
+    def write(rows: DataFrame, path: str, target: str) -> int | None:
         if mode == "ignore" and storage.exists(spark, path):
             return None
         counted = Observation()
-        observed = rows.observe(counted, F.count("*").alias("n_rows"))
-        observed.write.save(path, file_format, mode, list(partition_by) or None, **options)
+        observed = (tap(path, rows) if tap else rows).observe(counted, F.count("*").alias("n_rows"))
+        observed.write.save(target, file_format, mode, list(partition_by) or None, **options)
         return counted.get["n_rows"]
 
-    with cached(table, enabled=len(paths) > 1) as rows:
-        return [write(rows, path) for path in paths]
+    targets = nullcontext(paths)
+    if mode == "overwrite" and not in_place:
+        folders = [storage.qualify(spark, path) for path in paths]
+        partition_mode = options.get("partitionOverwriteMode") if partition_by else "static"
+        if _can_swap(spark, folders, partition_mode):
+            targets = replacing(spark, folders)
+    with cached(table, enabled=len(paths) > 1) as rows, targets as written_to:
+        return [write(rows, *where) for where in zip(paths, written_to, strict=True)]
 
 
 def read_files(

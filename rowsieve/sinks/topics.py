@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
@@ -10,11 +11,12 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from rowsieve import storage
-from rowsieve.functions.fields import find_field
-from rowsieve.sources.json_arrays import origin_columns, record_as_json
+from rowsieve.functions.fields import field_names, field_steps, find_field
+from rowsieve.functions.records import beside_columns, record_as_json
+from rowsieve.storage import Workspace
 
 DEFAULT_KEY = "name"
 
@@ -23,6 +25,23 @@ KAFKA_CONNECTOR = "kafka"
 
 _MESSAGE_COLUMNS = ("key", "value")
 
+# Spark's JSON library, which can print a double in the fewest digits that read back exactly.
+_NUMBER_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
+
+
+def _with_shortest_doubles(value: Column, schema: StructType) -> Column:
+    """Before version 19, Java prints some doubles too long: 2E23 as 1.9999999999999998E23."""
+    for name in field_names(schema):
+        number, data_type = find_field(schema, name)
+        if isinstance(data_type, DoubleType):
+            key = F.lit(json.dumps(field_steps(name)[-1], ensure_ascii=False) + ":")
+            shortest = F.java_method(
+                F.lit(_NUMBER_PRINTER), F.lit("toString"), F.zeroifnull(number), F.lit(True)
+            )
+            printed = F.zeroifnull(number).cast("string")
+            value = F.replace(value, F.concat(key, printed), F.concat(key, shortest))
+    return value
+
 
 def message_columns(
     schema: StructType, key: str | None = None, json_options: Mapping[str, str] | None = None
@@ -30,13 +49,18 @@ def message_columns(
     """A row's message: its `key` as text, and the whole row as JSON `value`.
 
     The key is the `name` column unless another field is given; without either it is null. Null
-    fields are left out of the value.
+    fields are left out of the value. `json_options` are those of `to_json`, and `shortestDoubles`,
+    which gives fields of doubles their fewest digits on any version of Java.
     """
     if key is None and DEFAULT_KEY not in schema.names:
         key_value = F.lit(None)
     else:
         key_value = find_field(schema, key or DEFAULT_KEY).value
-    value = record_as_json(schema.names, {"timeZone": "UTC", **(json_options or {})})
+    options = {"timeZone": "UTC", **(json_options or {})}
+    shorten = options.pop("shortestDoubles", False)
+    value = record_as_json(schema, options)
+    if shorten:
+        value = _with_shortest_doubles(value, schema)
     return key_value.cast("string").alias("key"), value.alias("value")
 
 
@@ -62,10 +86,13 @@ def _addressed(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 class Broker(Protocol):
-    def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
+    def send(
+        self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None
+    ) -> DataFrame | None:
         """Deliver each `key` and `value` to every topic, or raise.
 
-        `delivery` names a batch that may be sent again.
+        `delivery` names a batch that may be sent again. Returning nothing acknowledges it all. An
+        outbox also takes a table of just those of its parts that have arrived whole.
         """
 
 
@@ -109,7 +136,7 @@ class FolderBroker:
         return "kafka" if self.forward_to else "folder"
 
     def send(self, messages: DataFrame, topics: Sequence[str], delivery: str | None = None) -> None:
-        labels = messages.drop(*_MESSAGE_COLUMNS, *origin_columns(messages)).columns
+        labels = messages.drop(*_MESSAGE_COLUMNS, *beside_columns(messages)).columns
         delivery = delivery or f"run-{uuid.uuid4().hex}"
         for topic_no, topic in enumerate(topics, 1):
             folder = storage.join(self._folder(topic), f"delivery={delivery}-{topic_no}")
@@ -140,25 +167,55 @@ class FolderBroker:
         return storage.join(self.root, f"topic={urllib.parse.quote(topic, safe='')}")
 
 
-def publish(
+def encode_messages(
     table: DataFrame,
-    broker: Broker,
-    topics: Sequence[str],
     key: str | None = None,
     json_options: Mapping[str, str] | None = None,
     labels: Sequence[str] = (),
-    delivery: str | None = None,
-) -> int:
-    """Send each row to every topic and return the number of rows, counted on the way out.
+) -> DataFrame:
+    """Each row's `key` and `value`, and the columns that go beside a message and not into it.
+
+    Those are the `labels`, which describe the delivery, and such as tell a record's origin.
+    """
+    labels = list(dict.fromkeys([*labels, *beside_columns(table)]))
+    return table.select(*message_columns(table.drop(*labels).schema, key, json_options), *labels)
+
+
+def split_by_size(messages: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The messages of up to `max_bytes`, and the larger ones, uncut and with their `n_bytes`.
 
-    `labels` are columns that describe the delivery: they go beside the message and not into it,
-    as do those that tell a record's origin.
+    A broker refuses a larger one, and the whole write with it. Messages are encoded and measured
+    once, into a table that has a partition for either kind.
     """
+    size = message_bytes(F.col("key"), F.col("value"))
+    stored = Workspace(messages.sparkSession, "message-sizes").save(
+        messages.withColumn("fits_limit", size <= max_bytes), "messages", partitionBy="fits_limit"
+    )
+    fits = F.col("fits_limit")
+    fitting, oversized = (stored.where(kind).drop("fits_limit") for kind in (fits, ~fits))
+    return fitting, oversized.withColumn("n_bytes", size.cast("long"))
+
+
+def send_messages(
+    messages: DataFrame, broker: Broker, topics: Sequence[str], delivery: str | None = None
+) -> int:
+    """Send each message to every topic and return their number, counted on the way out."""
     if not topics:
         return 0
-    labels = list(dict.fromkeys([*labels, *origin_columns(table)]))
     counted = Observation()
-    rows = table.observe(counted, F.count("*").alias("n_rows"))
-    message = message_columns(table.drop(*labels).schema, key, json_options)
-    broker.send(rows.select(*message, *labels), topics, delivery)
+    broker.send(messages.observe(counted, F.count("*").alias("n_rows")), topics, delivery)
     return counted.get["n_rows"]
+
+
+def publish(
+    table: DataFrame,
+    broker: Broker,
+    topics: Sequence[str],
+    key: str | None = None,
+    json_options: Mapping[str, str] | None = None,
+    labels: Sequence[str] = (),
+    delivery: str | None = None,
+) -> int:
+    """Send each row to every topic as `encode_messages` makes it, and return the number of rows."""
+    messages = encode_messages(table, key, json_options, labels)
+    return send_messages(messages, broker, topics, delivery)

@@ -6,39 +6,32 @@ arriving files and an archive of deliveries alike. Nothing here shuffles records
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.errors import WiringError
-from rowsieve.frames import quote, with_evaluated
+from rowsieve.frames import with_evaluated
 from rowsieve.functions import json_values
-from rowsieve.functions.json_text import MARK
+from rowsieve.functions.aliases import Aliases, taken_aliases, with_aliases_mapped
+from rowsieve.functions.canonical import content_digest
+from rowsieve.functions.records import BESIDE, OBJECT, carrying, object_fields
 
 READ = "read"
 
 # From worst to best.
 STATUSES = ("not_json", "not_array", "bad_types", READ)
 
-# The column in which records carry their undeclared keys, as a map to their unchanged values.
-CARRIED = "_carried_keys"
-
-# The columns that tell where a record came from. They go beside a message and not into it.
+# Columns that describe a record: where it came from, the aliases it took, and its content's digest.
 ORIGIN = ("source_file", "source_position")
+MAPPED, DIGEST = "mapped_keys", "content_digest"
 
-# Each inferred key becomes a column, and a plan with many thousands is slow to build.
-MAX_INFERRED_KEYS = 1000
-
-_OBJECT = T.MapType(T.StringType(), T.VariantType())
-
-_QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
+Keep = Sequence[str | Column]
 
 
 def audit_files(
-    files: DataFrame, schema: T.StructType | None = None, exact_numbers: bool = False
+    files: DataFrame, schema: T.StructType | None = None, exact: bool = False
 ) -> DataFrame:
     """Replace `body` by the parsed `document` and add the first `status` that applies.
 
@@ -49,7 +42,7 @@ def audit_files(
     """
     schema = schema or T.StructType()
     document, elements = F.col("document"), F.col("_elements")
-    parsed = json_values.with_document(files, "document", "body", exact_numbers)
+    parsed = json_values.with_document(files, "document", "body", exact)
     parsed = with_evaluated(parsed.drop("body"), "_elements", raw_elements(schema))
     status = (
         F.when(~json_values.is_valid(document), "not_json")
@@ -75,15 +68,19 @@ def raw_elements(schema: T.StructType) -> Column:
     return elements_as(json_values.untyped(schema))
 
 
-def read_records(audited: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+def read_records(
+    audited: DataFrame, schema: T.StructType, keep: Keep = (), every_file: bool = False
+) -> DataFrame:
     """One row per element of the readable files: the `keep` columns, then those of `schema`.
 
-    Besides the files' own columns, `keep` may name `source_position`, the element's place in its
-    file. Keys are matched exactly, and absent keys give null. Spark cannot tell apart columns
-    that differ only in case, so the later of two such keys gets a numbered name.
+    Besides the files' own columns, `keep` may use `source_position`, the element's place in its
+    file. With `every_file`, one that gives no record gets a row of nulls without a position.
+
+    Keys are matched exactly, and absent keys give null. Spark cannot tell apart columns that differ
+    only in case, so the later of two such keys gets a numbered name.
     """
-    elements = _explode(audited, elements_as(schema))
-    names = _distinct_names(schema.names, taken=keep)
+    elements = explode_elements(audited, schema, every_file)
+    names = _distinct_names(schema.names, taken=elements.select(*keep).columns)
     as_named = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, schema)])
     return elements.withColumn("_record", F.col("_record").cast(as_named)).select(
         *keep, "_record.*"
@@ -91,64 +88,53 @@ def read_records(audited: DataFrame, schema: T.StructType, keep: Sequence[str] =
 
 
 def read_carrying_records(
-    audited: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
+    audited: DataFrame,
+    schema: T.StructType,
+    keep: Keep = (),
+    every_file: bool = False,
+    aliases: Aliases | None = None,
+    digest: bool = False,
 ) -> DataFrame:
-    """Like `read_records`, with all other keys that are not null in the column `CARRIED`.
+    """Like `read_records` on exactly parsed files, with all other keys that are not null carried.
 
     Nothing is inferred, so a value keeps its JSON type whatever other records hold, and the cost
     does not depend on how many different keys there are.
-    """
-    record = F.col("_record")
-    values = [record[f.name].try_cast(f.dataType).alias(f.name) for f in schema]
-    carried = F.map_filter(
-        record,
-        lambda key, value: ~key.isin(schema.names) & (
-            ~F.is_variant_null(value) | key.startswith(MARK)
-        ),
-    )
-    return _explode(audited, elements_as(_OBJECT)).select(*keep, *values, carried.alias(CARRIED))
-
-
-def mark_origin(records: DataFrame) -> DataFrame:
-    """Mark the columns `ORIGIN` as the run's own, which tells them from keys of the same name."""
-    for name in ORIGIN:
-        records = records.withMetadata(name, {"origin": True})
-    return records
 
-
-def origin_columns(table: DataFrame) -> list[str]:
-    return [field.name for field in table.schema if field.metadata.get("origin")]
-
-
-def record_as_json(columns: Sequence[str], options: Mapping[str, str]) -> Column:
-    """The `columns` as one JSON object. Carried keys join them, unless a column has their name."""
-    own = [name for name in columns if name != CARRIED]
-    fields = F.to_json(F.struct(*map(quote, own)), dict(options))
-    if CARRIED not in columns:
-        return fields
-    carried = F.to_json(F.map_filter(CARRIED, lambda key, _: ~key.isin(own)))
-    joined = F.concat(fields, F.lit("\0"), carried)
-    # JSON text holds no raw NUL, so the seam can be found, and closed with or without a comma.
-    return json_values.unwrapped(
-        F.replace(F.regexp_replace(joined, r"^\{\}\x00|\x00\{\}\z", ""), F.lit("}\0{"), F.lit(","))
-    )
+    `aliases` stand in for fields that are not usable; `MAPPED` lists those taken, and none is
+    carried. With `digest`, `DIGEST` is the same for delivered records that differ only in spelling.
+    """
+    record, described = F.col("_record"), []
+    elements = explode_elements(audited, OBJECT, every_file)
+    if digest:
+        elements = with_evaluated(elements, "_json", F.to_json(record))
+        described.append(content_digest(F.col("_json")).alias(DIGEST, metadata=BESIDE))
+    if aliases:
+        elements = with_evaluated(elements, "_taken", taken_aliases(record, schema, aliases))
+        mapped = with_aliases_mapped(record, F.col("_taken"), aliases)
+        elements, record = with_evaluated(elements, "_mapped", mapped), F.col("_mapped")
+        described.append(F.array_join("_taken", ",").alias(MAPPED, metadata=BESIDE))
+    return elements.select(*keep, *described, *object_fields(record, carrying(schema)))
 
 
 def read_flagged_records(
-    audited: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
+    audited: DataFrame, schema: T.StructType, keep: Keep = (), every_file: bool = False
 ) -> DataFrame:
     """Like `read_records`, but a value of the wrong type becomes null and is named in `misfits`."""
     record = F.col("_record")
     values = [json_values.exactly(record[f.name], f.dataType).alias(f.name) for f in schema]
     flags = [F.when(json_values.misfits(record[f.name], f.dataType), f.name) for f in schema]
-    return _explode(audited, raw_elements(schema)).select(
+    return explode_elements(audited, json_values.untyped(schema), every_file).select(
         *keep, *values, F.concat_ws(",", *flags).alias("misfits")
     )
 
 
-def _explode(audited: DataFrame, elements: Column) -> DataFrame:
-    exploded = F.posexplode(elements).alias("source_position", "_record")
-    records = readable(audited).select("*", exploded).drop("document")
+def explode_elements(
+    audited: DataFrame, element_type: T.DataType, every_file: bool = False
+) -> DataFrame:
+    """The readable files' columns, and each element's `source_position` and value as `_record`."""
+    elements = F.when(F.col("status") == READ, elements_as(element_type))
+    exploded = (F.posexplode_outer if every_file else F.posexplode)(elements)
+    records = audited.select("*", exploded.alias("source_position", "_record")).drop("document")
     # The pieces of a split file say how many of its elements come before them.
     skipped = F.coalesce("n_before", F.lit(0)) if "n_before" in audited.columns else F.lit(0)
     return records.withColumn("source_position", F.col("source_position") + skipped.cast("long"))
@@ -167,52 +153,13 @@ def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return result
 
 
-def infer_schema(audited: DataFrame) -> T.StructType:
-    """Scan the readable files for every key, sorted, and a type that holds all its values.
-
-    Integers mixed with fractions give double. Other mixtures, and keys that are always null,
-    give text. Each task sends only the shape it has found. More than `MAX_INFERRED_KEYS` different
-    keys are refused; such a source needs a declared schema, and can carry the rest.
-    """
-    keys = read_objects(audited).select(F.explode(F.map_keys("record"))).distinct()
-    if keys.limit(MAX_INFERRED_KEYS + 1).count() > MAX_INFERRED_KEYS:
-        raise WiringError(f"over {MAX_INFERRED_KEYS} different keys; declare a schema")
-    pieces = readable(audited).select(F.explode("document").alias("piece"))
-    arrays = F.variant_get("piece", "$[0]", "variant")
-    shape = pieces.agg(F.schema_of_variant_agg(arrays)).first()[0]
-    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], shape)
-    element = getattr(T.DataType.fromDDL(ddl), "elementType", None)
-    return _storable_fields(element) if isinstance(element, T.StructType) else T.StructType()
-
-
-def _storable_fields(struct: T.StructType) -> T.StructType:
-    fields = sorted(struct, key=lambda field: field.name)
-    return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in fields])
-
-
-def _storable(data_type: T.DataType) -> T.DataType:
-    if isinstance(data_type, T.StructType):
-        distinct = {name.lower() for name in data_type.names}
-        if distinct and len(distinct) == len(data_type):
-            return _storable_fields(data_type)
-        # File formats refuse empty structs and field names that differ only in case.
-        return T.MapType(T.StringType(), T.StringType())
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType))
-    if isinstance(data_type, T.DecimalType):
-        return T.DoubleType()
-    if isinstance(data_type, (T.NullType, T.VariantType)):
-        return T.StringType()
-    return data_type
-
-
 def read_objects(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of the readable files: the `keep` columns, and the `record` as a map.
 
     For questions about the keys themselves, which need no schema.
     """
     record = json_values.with_true_keys(F.col("_record")).alias("record")
-    return _explode(audited, elements_as(_OBJECT)).select(*keep, record)
+    return explode_elements(audited, OBJECT).select(*keep, record)
 
 
 def key_occurrences(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

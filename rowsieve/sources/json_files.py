@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsieve import storage
-from rowsieve.frames import cached, report_frame, union_all
-from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
+from rowsieve.frames import cached, union_all
 from rowsieve.operators.skew import lookup_join
 from rowsieve.sources.json_arrays import READ, STATUSES, audit_files
-from rowsieve.sources.landing import Landing, readable_paths, uri_path
-from rowsieve.sources.splitting import split_arrays
+from rowsieve.sources.landing import Landing
+from rowsieve.storage import Workspace
 
 
 class Parsed(NamedTuple):
@@ -28,90 +26,50 @@ class Parsed(NamedTuple):
 
 @contextmanager
 def parse_files(
-    files: DataFrame,
-    schema: StructType | None,
-    cache: bool = True,
-    positions: bool = True,
-    exact_numbers: bool = False,
-    split_above: int = WHOLE_TEXT_BYTES,
+    files: DataFrame, schema: StructType | None, cache: bool = True, exact: bool = False
 ) -> Iterator[Parsed]:
     """Parse a table of `file_name` and `body`, keeping the result for the length of the block.
 
-    A file may be given by `uri` and `size` in place of its body, and is then parsed in pieces by
-    many tasks. Without `positions` its records are numbered per piece, which saves a join.
+    Rows that have a `start` are the pieces of a large file, which is read whole or not at all.
     Without `cache`, every action parses the files again and no executor disk is taken up.
     """
-    spark = files.sparkSession
-    with cached(audit_files(files, schema, exact_numbers), cache) as audited:
-        whole, large = _set_large_files_apart(audited, audited if cache else files)
-        # One short row for each file that is too large for a task, or has a hidden name.
-        if not (unread := [] if large is None else large.collect()):
-            yield whole
-            return
-        paths = readable_paths(spark, [row.uri for row in unread])
-        names = [(storage.to_uri(spark, path), row.file_name) for path, row in zip(paths, unread)]
-        named = report_frame(spark, names, "uri string, file_name string")
-        pieces = (
-            split_arrays(spark, paths, split_above // 8 + 1)
-            .withColumn("uri", uri_path("uri"))
-            .join(F.broadcast(named.withColumn("uri", uri_path("uri"))), "uri")
-            .drop("uri")
-        )
-        with cached(audit_files(pieces, schema, exact_numbers), cache) as audited_pieces:
-            yield Parsed(*map(union_all, zip(whole, _reunite(audited_pieces, positions))))
+    with cached(audit_files(files, schema, exact), cache) as audited:
+        yield Parsed(*reunite(audited, audited.drop("document")))
 
 
-@contextmanager
 def parse_landing(
-    landing: Landing,
-    schema: StructType | None,
-    cache: bool = True,
-    positions: bool = True,
-    exact_numbers: bool = False,
-) -> Iterator[Parsed]:
+    landing: Landing, schema: StructType | None, cache: bool = True, exact: bool = False
+) -> AbstractContextManager[Parsed]:
     """Parse every source file of a folder, as `parse_files` does."""
-    options = (cache, positions, exact_numbers, landing.split_above)
-    with parse_files(landing.files(), schema, *options) as parsed:
-        empty = list_as_broken(landing.empty_files())
-        yield parsed._replace(files=union_all([parsed.files, empty]))
-
-
-def list_as_broken(empty_files: DataFrame) -> DataFrame:
-    """The entries of `Parsed.files` for the `file_name` of files without any content."""
-    return empty_files.selectExpr(
-        "file_name", "'not_json' AS status", "CAST(NULL AS BIGINT) AS n_records"
-    )
+    return parse_files(landing.bodies(), schema, cache, exact)
 
 
-def _set_large_files_apart(
-    audited: DataFrame, listed: DataFrame
-) -> tuple[Parsed, DataFrame | None]:
-    """The files that came with their body, and from `listed` those still to be read."""
-    large = None
-    if "uri" in audited.columns:
-        unread = F.coalesce(F.col("size") > 0, F.lit(False))
-        large = listed.where(unread).select("file_name", "uri")
-        audited = audited.where(~unread).drop("uri", "size")
-    return Parsed(audited, audited.drop("document")), large
+def reunite(rows: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge each split file by its worst piece. Returns the `rows` that stay, and the files.
 
-
-def _reunite(pieces: DataFrame, positions: bool) -> Parsed:
-    """Judge each file by its worst piece, so that it is read whole or not at all."""
-    summaries = pieces.drop("document")
-    ranks = F.lit(list(STATUSES))
-    worst = F.element_at(ranks, F.min(F.array_position(ranks, F.col("status"))).cast("int"))
-    # An empty piece is a valid array by itself, but in the file it was a stray comma.
-    stray_comma = (F.min("n_records") == 0) & (F.count("*") > 1)
-    status = F.when(stray_comma, "not_json").otherwise(worst)
-    files = summaries.groupBy("file_name").agg(
-        status.alias("status"), F.when(status == READ, F.sum("n_records")).alias("n_records")
+    `summaries` has the `status` and `n_records` of each file or piece, and both tables name those
+    by `file_name` and `start`. The rows of broken files go. Those of pieces gain `n_before`, the
+    number of records in the earlier ones.
+    """
+    if "start" not in summaries.columns:
+        return rows, summaries
+    whole_file, ranks = Window.partitionBy("file_name"), F.lit(list(STATUSES))
+    worst = F.min(F.array_position(ranks, F.col("status"))).over(whole_file).cast("int")
+    earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    judged = summaries.where("start IS NOT NULL").withColumns(
+        {
+            "status": F.element_at(ranks, worst),
+            "n_before": F.zeroifnull(F.sum("n_records").over(earlier)),
+        }
+    )
+    pieces = Workspace(rows.sparkSession, "pieces").save(judged, "judged")
+    is_read = f"status = '{READ}'"
+    split_files = pieces.groupBy("file_name", "status").agg(
+        F.expr(f"if({is_read}, sum(n_records), NULL) AS n_records")
+    )
+    offsets = pieces.where(is_read).select("file_name", "start", "n_before")
+    placed = lookup_join(rows, offsets, ["file_name", "start"])
+    return (
+        placed.where("start IS NULL OR n_before IS NOT NULL").drop("start"),
+        union_all([summaries.where("start IS NULL").drop("start"), split_files]),
     )
-
-    broken = files.where(F.col("status") != READ).select("file_name")
-    arrays = lookup_join(pieces, broken, ["file_name"], "left_anti")
-    if positions:
-        earlier = Window.partitionBy("file_name").orderBy("start")
-        n_before = F.sum("n_records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        offsets = summaries.select("file_name", "start", n_before.alias("n_before"))
-        arrays = lookup_join(arrays, offsets, ["file_name", "start"])
-    return Parsed(arrays.drop("start"), files)

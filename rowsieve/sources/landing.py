@@ -6,8 +6,7 @@ A folder's *source files* are its direct children whose name ends in `.json`, in
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import report_frame, union_all
 from rowsieve.functions.json_values import WHOLE_TEXT_BYTES
+from rowsieve.sources.file_tasks import LISTING, list_children, map_files, tasks_can_open
+from rowsieve.sources.splitting import split_files
 from rowsieve.storage import Workspace
 
 _SUFFIX = ".json"
@@ -24,8 +25,8 @@ _LISTING_OPTIONS = {
     # Stops Spark from taking subfolders for partitions. Their files are pruned unopened.
     "recursiveFileLookup": "true",
 }
-_HIDDEN_SOURCE_FILES = "{[._]*,}" + _SUFFIX
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_CONTENTS = "file_name string, content binary"
 
 # A stream would pass over a file that is moved in with a date over a week before the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -66,93 +67,110 @@ def tasks_for_batch(files: DataFrame) -> int:
     return min(tasks_for(files.sparkSession, n_bytes), 1 << 20)
 
 
+def is_unseen_by_spark() -> Column:
+    """Whether Spark's scans and streams pass over a listed file, as empty or by its name."""
+    return (F.col("size") == 0) | F.col("file_name").rlike("^[._]")
+
+
 class Landing:
-    """The source files in a folder, listed once, so that every action sees the same ones.
+    """The source files of a folder, listed once into the stored table `manifest`.
 
-    The path may also name a single file. Files over `split_above` bytes are parsed in pieces.
+    One task lists the folder's direct children, and further tasks read the files that the manifest
+    deals out to them. So every action sees the same files, and the driver sees only their totals.
+    The path may also name a single file, and a given `listing` takes the place of the folder's.
+    Files over `split_above` bytes are read in pieces.
+
+    A folder that only Hadoop can open, or only with the session's settings, is listed by the driver
+    and read by Spark's own reader, with one task to a file. The results are the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_above: int = WHOLE_TEXT_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_above: int = WHOLE_TEXT_BYTES,
+        listing: DataFrame | None = None,
+    ):
         self.spark, self.folder, self.split_above = spark, landing_folder(path), split_above
         if not storage.exists(spark, self.folder):
             raise WiringError(f"the landing folder {self.folder} does not exist")
-        self._scan = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(self.folder)
-        listing, n_files = storage.input_files(self._scan)
-        self._listed = _named_children(listing, self.folder)
-        n_bytes = storage.listed_bytes(self._scan)
-        self.n_tasks, self._has_large = tasks_for(spark, n_bytes, n_files), n_bytes > split_above
-        # Spark's readers refuse names that start with `_` or `.`.
-        self.hidden = storage.find_files(spark, self.folder, _HIDDEN_SOURCE_FILES)
-
-    def files(self) -> DataFrame:
-        """The files for `json_files.parse_files`: by `body` if possible, else by `uri` and `size`.
-
-        The body of a file that is not UTF-8 is null. Spark's scans pass over empty files; those
-        are left to `empty_files`.
-        """
-        parts = [_small_files(self._scan, self.folder, self.split_above).coalesce(self.n_tasks)]
-        if self._has_large:
-            parts.append(_large_files(self._scan, self.folder, self.split_above))
-        if self.hidden:
-            parts.append(as_files(self.spark, self.hidden, self.folder))
+        self._path = self.folder
+        if not storage.is_folder(spark, self._path):
+            self.folder, _, name = storage.qualify(spark, self._path).rpartition("/")
+            listing = report_frame(spark, [(name, storage.size_in_bytes(spark, path))], LISTING)
+        self._is_direct = tasks_can_open(spark, self.folder)
+        listing = self._list() if listing is None else listing
+        is_large = F.col("size") > split_above
+        self.manifest, self.totals = Workspace(spark, "listing").save_measuring(
+            listing.where(is_source_file(F.col("file_name"))),
+            "manifest",
+            F.count("*").alias("n_files"),
+            F.count_if(is_unseen_by_spark()).alias("n_unseen"),
+            F.zeroifnull(F.sum(F.when(~is_large, F.col("size")))).alias("small_bytes"),
+            F.zeroifnull(F.sum(F.when(is_large, F.col("size")))).alias("large_bytes"),
+        )
+
+    def bodies(self) -> DataFrame:
+        """The `file_name` and `body` of each file or piece, for `json_files.parse_files`."""
+        return as_bodies(self._read_in_tasks() if self._is_direct else self._read_by_spark())
+
+    def _list(self) -> DataFrame:
+        if self._is_direct:
+            return list_children(self.spark, self.folder)
+        found = storage.find_files(self.spark, self.folder, f"*{_SUFFIX}")
+        return report_frame(self.spark, found, LISTING)
+
+    def _read_in_tasks(self) -> DataFrame:
+        n_tasks = tasks_for(self.spark, self.totals["small_bytes"], self.totals["n_files"])
+        small = self.manifest.where(F.col("size") <= self.split_above)
+        whole = map_files(
+            small.repartition(min(n_tasks, self.totals["n_files"] or 1), "file_name"),
+            self.folder,
+            lambda file, row: [row | {"content": file.read()}],
+            _CONTENTS,
+        )
+        if not self.totals["large_bytes"]:
+            return whole
+        large = self.manifest.where(F.col("size") > self.split_above)
+        n_tasks = tasks_for(self.spark, self.totals["large_bytes"])
+        pieces = split_files(large, self.folder, self.split_above // 8 + 1, n_tasks)
+        return union_all([whole, pieces])
+
+    def _read_by_spark(self) -> DataFrame:
+        unseen = [
+            (name, storage.read_bytes(self.spark, storage.join(self.folder, name)))
+            for name, _ in self.manifest.where(is_unseen_by_spark()).toLocalIterator()
+        ]
+        parts = [report_frame(self.spark, unseen, _CONTENTS)]
+        if len(unseen) < self.totals["n_files"]:
+            scan = self.spark.read.load(self._path, "binaryFile", **_LISTING_OPTIONS)
+            parts.append(_children(scan, self.folder).drop("size"))
         return union_all(parts)
 
-    def empty_files(self) -> DataFrame:
-        """The `file_name` of each empty file that is not hidden, found without opening any."""
-        filled = _children(self._scan, self.folder).coalesce(self.n_tasks)
-        return self._listed.select("file_name").join(filled, "file_name", "left_anti")
-
-
-def as_files(spark: SparkSession, found: Sequence[tuple[str, int]], folder: str) -> DataFrame:
-    """A few URIs and sizes in `folder` as rows for `json_files.parse_files`."""
-    listed = _named_children(report_frame(spark, found, "uri string, size bigint"), folder)
-    return listed.withColumn("body", F.lit(None).cast("string"))
-
-
-def readable_paths(spark: SparkSession, uris: Sequence[str]) -> list[str]:
-    """For each file a path that Spark's readers take: its own, or a copy's if it is hidden."""
-    paths, copies = list(map(unquote, uris)), Workspace(spark, "hidden-files")
-    for file_no, path in enumerate(paths):
-        if path.rpartition("/")[2].startswith(("_", ".")):
-            paths[file_no] = copies.path(f"{file_no}{_SUFFIX}")
-            storage.copy_file(spark, path, paths[file_no])
-    return paths
-
 
-def uri_path(uri: Column | str) -> Column:
-    """A URI without its scheme and authority, which file systems spell in several ways."""
-    return F.regexp_replace(uri, "^[^/]+:(//[^/]*)?", "")
+def as_bodies(files: DataFrame) -> DataFrame:
+    """Replace each binary `content` by its text as `body`, which is null unless it is UTF-8."""
+    body = F.try_validate_utf8(F.col("content").cast("string"))
+    return files.withColumn("body", body).drop("content")
 
 
-def watch_landing(spark: SparkSession, folder: str, split_above: int) -> DataFrame:
-    """A stream of what `Landing.files` returns, for each file as it appears."""
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the source files that Spark sees, each as it appears."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.options(**_LISTING_OPTIONS, **ANY_FILE_AGE).load(folder)
-    return union_all(part(scan, folder, split_above) for part in (_small_files, _large_files))
-
-
-def _small_files(scan: DataFrame, folder: str, split_above: int) -> DataFrame:
-    small = _children(scan, folder).where(F.col("size") <= split_above)
-    return small.selectExpr("file_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
-
-
-def _large_files(scan: DataFrame, folder: str, split_above: int) -> DataFrame:
-    large = _children(scan, folder).where(F.col("size") > split_above)
-    return large.drop("content")
+    return _children(reader.options(**_LISTING_OPTIONS, **ANY_FILE_AGE).load(folder), folder)
 
 
 def _children(scan: DataFrame, folder: str) -> DataFrame:
-    files = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "content")
-    return _named_children(files, folder)
-
-
-def _named_children(files: DataFrame, folder: str) -> DataFrame:
-    """Keep the files whose `uri` is `folder` or lies directly in it, and add their `file_name`."""
-    parent = urlsplit(storage.to_uri(files.sparkSession, folder)).path.rstrip("/")
-    path = uri_path("uri")
-    name = F.substring_index("uri", "/", -1)
-    children = files.where((path == F.concat(F.lit(parent + "/"), name)) | (path == parent))
-    return children.withColumn("file_name", F.url_decode(F.regexp_replace(name, "[+]", "%2B")))
+    """The `file_name`, `size` and `content` of the scanned files that lie directly in `folder`."""
+    parent = urlsplit(storage.to_uri(scan.sparkSession, folder)).path.rstrip("/")
+    uri = F.col("_metadata.file_path")
+    # File systems spell their scheme and authority in several ways.
+    path, name = F.regexp_replace(uri, "^[^/]+:(//[^/]*)?", ""), F.substring_index(uri, "/", -1)
+    return scan.where(path == F.concat(F.lit(parent + "/"), name)).select(
+        F.url_decode(F.regexp_replace(name, "[+]", "%2B")).alias("file_name"),
+        F.col("_metadata.file_size").alias("size"),
+        "content",
+    )
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
@@ -187,11 +205,12 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
                 file_system.move(draft, f"{root}/{name}")
         return iter(())
 
-    named = deliveries.select(_landed_name().alias("name"), "body")
+    named = deliveries.select(landed_name().alias("name"), "body")
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _landed_name() -> Column:
+def landed_name() -> Column:
+    """The name under which `land_files` writes a row of `file_id` and `file_name`."""
     subfolder = F.regexp_extract("file_name", r"(?s)\A.*/", 0)
     subfolder = F.regexp_replace(F.right(subfolder, F.lit(100)), "[^A-Za-z0-9/-]", "-")
     subfolder = F.regexp_replace(subfolder, "(?<![^/])/", "-/")

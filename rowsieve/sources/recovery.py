@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.functions import json_values
-from rowsieve.functions.json_text import SPACE, in_pieces, strict_decoder
+from rowsieve.functions.json_text import SPACE, Syntax, in_pieces
 from rowsieve.sources.json_arrays import READ, audit_files, raw_elements
 
 # Tasks receive the helpers below as code, so executors do not need this package installed.
@@ -32,11 +32,11 @@ def close_cut_array(text: str) -> str | None:
     opening = _OPENING.match(text)
     if not opening:
         return None
-    decoder = strict_decoder()
+    syntax = Syntax()
     kept = start = opening.end()
     while True:
         try:
-            _, end = decoder.raw_decode(text, SPACE.match(text, start).end())
+            end = syntax.value_end(text, SPACE.match(text, start).end())
         except ValueError:
             break
         kept, after = end, SPACE.match(text, end).end()
@@ -45,14 +45,14 @@ def close_cut_array(text: str) -> str | None:
         start = after + 1
     # A stand-in element lets the rest be judged without reading the good part again.
     rest = ("[" if start == opening.end() else "[0,") + text[start:]
-    if any(_fails_only_at_end(decoder, rest + ending) for ending in _TOKEN_ENDINGS):
+    if any(_fails_only_at_end(syntax, rest + ending) for ending in _TOKEN_ENDINGS):
         return text[:kept] + "]"
     return None
 
 
-def _fails_only_at_end(decoder: json.JSONDecoder, text: str) -> bool:
+def _fails_only_at_end(syntax: Syntax, text: str) -> bool:
     try:
-        decoder.raw_decode(text)
+        syntax.value_end(text)
     except json.JSONDecodeError as error:
         return error.pos == len(text)
     except ValueError:

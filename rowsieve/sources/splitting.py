@@ -1,111 +1,88 @@
-"""Cut a large JSON array file into smaller arrays, so that many tasks can parse it.
+"""Cut a large JSON file into smaller ones, so that many tasks can parse it where it lies.
 
 A task that starts in the middle of a file cannot know whether it is inside a string, or how
 deeply nested. So each byte range is first outlined under both assumptions, in parallel. Running
 totals over the outlines then settle which one holds, and with that where the commas between the
 top-level elements are. The pieces between such commas are valid exactly if the file is.
+
+Only outlines and offsets are shuffled or stored. Each piece is then read from the file itself.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.operators.skew import lookup_join
+from rowsieve.sources.file_tasks import map_files
 from rowsieve.storage import Workspace
 
 # Tasks receive the helpers below as code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark's text reader divides a file among tasks after this byte, so no range starts in an escape.
-_DELIMITER = b"}"
-
+_BLANKS = b" \t\r\n"
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_HOLLOW = re.compile(rb"\s*[\[{]\s*[\]}]\s*")
 _UNSTRUCTURED_BYTES = bytes(byte for byte in range(256) if byte not in b'"[]{},')
 _DEPTH_STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 # For each assumption: the change in depth, and the depth and offset of the shallowest comma.
-_OUTLINE_KEYS = ("change", "comma_depth", "comma_at")
-_OUTLINE = f"struct<{', '.join(key + ': bigint' for key in _OUTLINE_KEYS)}>"
-_RANGES = pa.schema(
-    {
-        "uri": pa.string(),
-        "size": pa.int64(),
-        "start": pa.int64(),
-        "content": pa.binary(),
-        "n_quotes": pa.int64(),
-        "outlines": pa.list_(pa.struct([(key, pa.int64()) for key in _OUTLINE_KEYS])),
-    }
-)
-_RANGES_DDL = (
-    "uri string, size bigint, start bigint, content binary, n_quotes bigint,"
-    f" outlines array<{_OUTLINE}>"
+_OUTLINES = (
+    "file_name string, size bigint, start bigint, opens_object boolean, n_quotes bigint,"
+    " outlines array<struct<change: bigint, comma_depth: bigint, comma_at: bigint>>"
 )
 
 
-def split_arrays(spark: SparkSession, paths: Sequence[str], range_bytes: int) -> DataFrame:
-    """Read the files at `paths` as pieces of `uri`, `start` and `body`, each a JSON array.
+def split_files(files: DataFrame, folder: str, range_bytes: int, n_tasks: int) -> DataFrame:
+    """Read the `file_name` and `size` of `files` in `folder` as pieces of about `range_bytes`.
 
-    Spark's own reader opens the files, with the session's storage settings, and shares each among
-    as many tasks as `spark.sql.files.maxPartitionBytes` asks for. The outlined ranges are kept in
-    the shared folder, and only then shuffled, once, into pieces of about `range_bytes`.
+    Each row has the `file_name`, its `start` in the file and its `content`, between the brackets
+    of the file's own outermost value. The content is null where the file is seen not to be JSON.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    fragments = spark.read.text(literal_paths, lineSep=_DELIMITER.decode()).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size AS size",
-        "_metadata.file_block_start AS block",
-        "CAST(value AS BINARY) AS fragment",
+    ranges = files.selectExpr(
+        "file_name", "size", f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start"
     )
-    outlined = fragments.mapInArrow(lambda rows: _outline_ranges(rows, range_bytes), _RANGES_DDL)
-    ranges = Workspace(spark, "large-files").save(
-        outlined.withColumn("n_bytes", F.octet_length("content")), "ranges"
+    outlined = map_files(
+        ranges.repartition(n_tasks, "file_name", "start"),
+        folder,
+        lambda file, row: _outline_range(file, row, range_bytes),
+        _OUTLINES,
     )
+    spans = Workspace(files.sparkSession, "large-files").save(_spans(outlined), "spans")
+    return map_files(
+        spans.repartition(n_tasks, "file_name", "start"),
+        folder,
+        _read_piece,
+        "file_name string, start bigint, content binary",
+    )
+
 
-    in_order = Window.partitionBy("uri").orderBy("start")
+def _spans(outlined: DataFrame) -> DataFrame:
+    """The `start` and `stop` of each piece. Unbalanced quotes or brackets give one without stop."""
+    whole_file = Window.partitionBy("file_name")
+    in_order = whole_file.orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_string = (F.zeroifnull(F.sum("n_quotes").over(before)) % 2).cast("int")
-    # The reader supplies a delimiter that the file's end lacks, and swallows a byte-order mark.
-    surplus = F.sum("n_bytes").over(Window.partitionBy("uri")) - F.col("size")
-    last_piece = F.max(F.expr("nvl2(cut, start + 1, NULL)")).over(before)
-    cuts = (
-        ranges.withColumn("outline", F.col("outlines")[in_string])
-        .withColumn("depth", F.zeroifnull(F.sum("outline.change").over(before)))
-        .withColumn("cut", F.expr("if(depth + outline.comma_depth = 1, outline.comma_at, NULL)"))
-        .select(
-            "uri",
-            "start",
-            "cut",
-            F.zeroifnull(last_piece).alias("open_piece"),
-            F.when(F.lead("start").over(in_order).isNull(), surplus).alias("surplus"),
-        )
-    )
-    content = "nvl2(surplus, if(surplus = 1, substr(content, 1, n_bytes - 1), X'00'), content)"
-    head = "if(cut IS NULL, text, concat(substr(text, 1, cut), X'5D'))"
-    tail = "concat(X'5B', substr(text, cut + 2))"
-    parts = (
-        lookup_join(ranges.select("uri", "start", "n_bytes", "content"), cuts, ["uri", "start"])
-        .withColumn("text", F.expr(content))
-        .selectExpr(
-            "uri",
-            "start",
-            f"stack(2, open_piece, {head}, nvl2(cut, start + 1, NULL), {tail}) AS (piece, part)",
-        )
-        .where("piece IS NOT NULL")
+    depth = F.zeroifnull(F.sum("outline.change").over(before)) + F.col("outline.comma_depth")
+    n_quotes, last_depth = (F.sum(name).over(whole_file) for name in ("n_quotes", "outline.change"))
+    first_sign = F.expr("min_by(opens_object, nvl2(opens_object, start, NULL))")
+    settled = outlined.withColumn("outline", F.col("outlines")[in_string]).withColumns(
+        {
+            "after_cut": F.when(depth == 1, F.expr("start + outline.comma_at + 1")),
+            "is_balanced": (n_quotes % 2 == 0) & (last_depth == 0),
+            "is_object": first_sign.over(whole_file),
+        }
     )
-    in_sequence = F.array_sort(F.collect_list(F.struct("start", F.col("part").cast("string"))))
-    return (
-        parts.groupBy("uri", "piece")
-        .agg(F.array_join(in_sequence["col2"], "").alias("body"))
-        .selectExpr("uri", "piece AS start", "try_validate_utf8(body) AS body")
+    starts = "array_compact(array(if(start = 0, 0L, NULL), if(is_balanced, after_cut, NULL)))"
+    stop = F.when(F.col("is_balanced"), F.coalesce(F.lead("start").over(in_order) - 1, "size"))
+    return settled.withColumn("start", F.explode(F.expr(starts))).select(
+        "file_name", "size", "is_object", "start", stop.alias("stop")
     )
 
 
@@ -129,22 +106,31 @@ def outline(data: bytes) -> tuple[int, list[dict]]:
     return int(np.count_nonzero(is_quote)), outlines
 
 
-def _outline_ranges(
-    batches: Iterator[pa.RecordBatch], range_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Put the reader's fragments together again. `start` only orders a file's ranges."""
-    block, start = None, 0
-    for batch in batches:
-        uris, blocks = pc.dictionary_encode(batch["uri"]).indices, batch["block"]
-        ends = np.cumsum(pc.binary_length(batch["fragment"]).to_numpy() + 1)
-        changes = np.diff(uris) | np.diff(blocks) | np.diff(ends // range_bytes)
-        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
-        for first, stop in zip(bounds, bounds[1:], strict=False):
-            (row,) = batch.slice(first, 1).select(["uri", "size", "block"]).to_pylist()
-            if block != row:
-                block, start = row, row["block"]
-            fragments = batch["fragment"][first:stop].to_numpy(zero_copy_only=False)
-            content = _DELIMITER.join([*fragments, b""])
-            values = [row["uri"], row["size"], start, content, *outline(content)]
-            yield pa.record_batch([[value] for value in values], schema=_RANGES)
-            start += 1
+def _is_escaped(file: pa.NativeFile, offset: int) -> bool:
+    """Whether an odd number of backslashes stands before `offset`."""
+    reach = 16
+    while True:
+        before = file.read_at(min(reach, offset), max(offset - reach, 0))
+        if (other := before.rstrip(b"\\")) or reach >= offset:
+            return (len(before) - len(other)) % 2 == 1
+        reach *= 16
+
+
+def _outline_range(file: pa.NativeFile, row: dict, range_bytes: int) -> Iterator[dict]:
+    data = file.read_at(min(range_bytes, row["size"] - row["start"]), row["start"])
+    first = data.lstrip(_BLANKS)[:1]
+    n_quotes, outlines = outline(b"_" + data[1:] if _is_escaped(file, row["start"]) else data)
+    opens_object = first == b"{" if first else None
+    yield row | {"opens_object": opens_object, "n_quotes": n_quotes, "outlines": outlines}
+
+
+def _read_piece(file: pa.NativeFile, row: dict) -> Iterator[dict]:
+    start, stop, content = row["start"], row["stop"], None
+    if stop is not None:
+        opener, closer = (b"{", b"}") if row["is_object"] else (b"[", b"]")
+        added = opener * (start > 0), closer * (stop < row["size"])
+        content = file.read_at(stop - start, start).join(added)
+        # An empty piece is valid by itself, but in the file it was a stray comma.
+        if any(added) and _HOLLOW.fullmatch(content):
+            content = None
+    yield row | {"content": content}

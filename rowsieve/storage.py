@@ -10,11 +10,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rowsieve.errors import RowsieveError
+from rowsieve.session import session_defaults
 
 log = logging.getLogger(__name__)
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
+_OPEN_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def _locate(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -70,6 +73,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, target = _locate(spark, path)
+    return file_system.getFileStatus(target).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, target = _locate(spark, path)
     return file_system.getContentSummary(target).getLength()
@@ -88,30 +96,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int]]:
-    """The URI and size of the few files in `folder` whose name matches a glob `pattern`."""
+    """The name and size of the files directly in `folder` whose name matches a glob `pattern`."""
     file_system, target = _locate(spark, folder)
     name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     found = file_system.listStatus(target, name_filter)
-    return [(file.getPath().toUri().toString(), file.getLen()) for file in found if file.isFile()]
-
-
-def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """`scan.inputFiles()` as a table of `uri`, and its length. The list stays in the JVM."""
-    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listed = spark._jsparkSession.createDataset(_as_sequence(spark, uris), as_text)
-    return DataFrame(listed.toDF(), spark).toDF("uri"), len(uris)
-
+    return [(file.getPath().getName(), file.getLen()) for file in found if file.isFile()]
 
-def listed_bytes(scan: DataFrame) -> int:
-    """The size of the files that a plain `scan` has listed, without listing them again."""
-    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
 
-
-def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    both_ends = (*_locate(spark, source), *_locate(spark, destination))
-    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    file_util.copy(*both_ends, False, spark._jsc.hadoopConfiguration())
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a name that is not taken, on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise RowsieveError(f"could not rename {source} to {destination}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -147,6 +143,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def write_parquet(table: DataFrame, path: str, **writing) -> None:
+    """Write with Spark's Parquet writer. A few partition folders are filled without a sort."""
+    side_by_side = _OPEN_PARTITIONS if writing.get("partitionBy") else {}
+    with session_defaults(table.sparkSession, side_by_side):
+        table.write.parquet(path, **writing)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's `spark.checkpoint.dir`.
 
@@ -164,11 +167,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new folder in the shared one, for the outputs and working tables of a single run."""
+    """A new folder for the outputs and working tables of a single run.
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        self.root = qualify(spark, join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}"))
+    It lies in the shared folder, unless another is given as `within`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, within: str | None = None):
+        name = f"{label}-{uuid.uuid4().hex[:12]}"
+        self.spark, self.root = spark, qualify(spark, join(within or shared_folder(spark), name))
         log.info("%s writes under %s", label, self.root)
 
     def path(self, *names: str) -> str:
@@ -179,7 +185,7 @@ class Workspace:
 
         `writing` goes to Spark's Parquet writer, such as `partitionBy` or `compression`.
         """
-        table.write.parquet(self.path(name), **writing)
+        write_parquet(table, self.path(name), **writing)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def save_measuring(
@@ -199,3 +205,8 @@ class Workspace:
         file_system.delete(target, True)
         file_system.mkdirs(target)
         return folder
+
+    def remove(self) -> None:
+        """Delete this run's own folder, with all that it has put there."""
+        file_system, target = _locate(self.spark, self.root)
+        file_system.delete(target, True)

@@ -70,7 +70,7 @@ class IncrementalLoad:
         done = Progress(last.run_no + 1, last.handled_until if newest is None else newest)
         for name, rows in zip(TABLES, validate_fields(new_rows, self.checks)):
             partition = storage.join(self.root, name, f"run_no={done.run_no}")
-            (n_rows,) = write_files(rows, [partition], "parquet", "overwrite")
+            (n_rows,) = write_files(rows, [partition], "parquet", "overwrite", in_place=True)
             if on_written:
                 on_written(name, n_rows)
         marker = storage.join(self.root, "progress", f"{done.run_no:010d}.json")

@@ -76,7 +76,8 @@ class CorrectionMatcher:
             newest = earlier.agg(F.unix_micros(F.max("received_at"))).first()[0]
             age = F.lit(newest).cast("long") - F.unix_micros("received_at")
             late = storage.join(self.root, "out_of_order", f"batch={batch_no}")
-            write_files(marks.where(age > micros(self.disorder)), [late], "parquet", "overwrite")
+            too_old = marks.where(age > micros(self.disorder))
+            write_files(too_old, [late], "parquet", "overwrite", in_place=True)
             current = union_all([current, self._still_relevant(earlier, age)])
         reduced = current.groupBy(
             "event_id", "received_at", F.col("fix_event_id").isNull().alias("is_reject")

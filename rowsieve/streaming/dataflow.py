@@ -15,15 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import cached
-from rowsieve.plans.dataflow import run_dataflow, write_sink
-from rowsieve.plans.inputs import holds_json_arrays, list_files, open_files, read_table, split_size
+from rowsieve.plans.dataflow import run_dataflow
+from rowsieve.plans.inputs import JsonSource, holds_json_arrays, open_files, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
-from rowsieve.plans.wiring import check_wiring
-from rowsieve.sources.json_files import list_as_broken
+from rowsieve.plans.wiring import check_wiring, named_fields
+from rowsieve.sources.file_tasks import LISTING, tasks_can_open
 from rowsieve.sources.landing import (
-    Landing,
-    as_files,
+    as_bodies,
+    is_unseen_by_spark,
     landing_folder,
     tasks_for_batch,
     watch_landing,
@@ -60,13 +60,16 @@ def stream_dataflow(
     def route(files: DataFrame, batch_no: int) -> None:
         nonlocal swept_at
         session, name = files.sparkSession, delivery_name(files, batch_no)
-        with open_files(files.coalesce(tasks_for_batch(files)), source) as inputs:
-            run_dataflow(session, flow, settings, inputs, delivery_name=name)
+        files = files.coalesce(tasks_for_batch(files))
+        if tasks_can_open(session, folder):
+            bodies = JsonSource(source).landing(session, folder, files.drop("content")).bodies()
+        else:
+            bodies = as_bodies(files.drop("size"))
+        _take(bodies, flow, settings, name)
         if time.monotonic() - swept_at >= SWEEP_SECONDS:
             swept_at = _sweep(session, flow, settings, streaming)
 
-    arriving = watch_landing(spark, folder, split_size(source))
-    return streaming.for_each_batch(arriving, flow.name, route)
+    return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
 
 
 def stream_rows(
@@ -91,36 +94,48 @@ def stream_rows(
     return streaming.for_each_batch(stream, flow.name, route)
 
 
+def _take(bodies: DataFrame, flow: Dataflow, settings: RunSettings, name: str) -> None:
+    with open_files(bodies, flow.sources[0], wanted=named_fields(flow)) as inputs:
+        run_dataflow(bodies.sparkSession, flow, settings, inputs, delivery_name=name)
+
+
 def _sweep(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
 ) -> float:
-    """List the empty files in one delivery, and take each hidden file not yet taken in its own.
+    """Take the empty and hidden files that no earlier sweep has listed, all in one delivery.
 
-    Returns the time at which it ended.
+    A sweep stores its list before it delivers, so one that was stopped is made again with the same
+    files and under the same name. Returns the time at which it ended.
     """
-    (source,) = flow.sources
-    landing = Landing(spark, settings.source_path(source))
-    taken = storage.join(streaming.checkpoint, f"{flow.name}-swept")
-    prefix = _digest(storage.qualify(spark, taken))
-    with cached(list_as_broken(landing.empty_files())) as files:
-        lists = {} if files.isEmpty() else list_files(files, source)
-        for sink_no, sink in enumerate(flow.sinks):
-            if sink.input in lists and not sink.publishes:
-                write_sink(sink, lists[sink.input], settings, f"{prefix}-empty-files-{sink_no}")
-    for uri, size in landing.hidden:
-        if not storage.exists(spark, marker := storage.join(taken, _digest(uri))):
-            with open_files(as_files(spark, [(uri, size)], landing.folder), source) as inputs:
-                run_dataflow(
-                    spark, flow, settings, inputs, delivery_name=f"{prefix}-{_digest(uri)}"
-                )
-            storage.create_text(spark, marker, uri)
+    source, path = JsonSource(flow.sources[0]), settings.source_path(flow.sources[0])
+    root = storage.qualify(spark, storage.join(streaming.checkpoint, f"{flow.name}-sweeps"))
+    lists, log = storage.join(root, "lists"), storage.join(root, "log")
+    notes = [name for name in storage.list_names(spark, log) if name[0].isdigit()]
+    last, _, state = (notes or ["0.taken"])[-1].partition(".")
+
+    def listed(condition: str) -> DataFrame:
+        storage.make_folder(spark, lists)
+        stored = spark.read.schema(f"{LISTING}, sweep int").parquet(lists)
+        return stored.where(condition).drop("sweep")
+
+    def deliver(number: int) -> None:
+        bodies = source.landing(spark, path, listed(f"sweep = {number}")).bodies()
+        _take(bodies, flow, settings, f"{hashlib.sha256(root.encode()).hexdigest()[:24]}-{number}")
+        storage.create_text(spark, storage.join(log, f"{number:010d}.taken"), "")
+
+    if state == "listed":
+        deliver(int(last))
+    landing, number = source.landing(spark, path), int(last) + 1
+    if landing.totals["n_unseen"]:
+        unseen = landing.manifest.where(is_unseen_by_spark())
+        new = unseen.join(listed(f"sweep < {number}").hint("merge"), "file_name", "left_anti")
+        if not new.isEmpty():
+            new.write.parquet(storage.join(lists, f"sweep={number}"), "overwrite")
+            storage.create_text(spark, storage.join(log, f"{number:010d}.listed"), "")
+            deliver(number)
     return time.monotonic()
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:
     """Check the wiring and return the source. Sink folders exist from here on, even if empty."""
     check_wiring(flow)

@@ -70,9 +70,8 @@ class Timeliness:
             with cached(batch):
                 handle(batch.where("result IS NOT NULL").select("result.*"), batch_no)
                 rows = batch.where("row IS NOT NULL").select("row.*")
-                write_files(
-                    rows.where(~self.holds | is_overtaken), [folder], "parquet", "overwrite"
-                )
+                late = rows.where(~self.holds | is_overtaken)
+                write_files(late, [folder], "parquet", "overwrite", in_place=True)
 
         return streaming.for_each_batch(both, name, route, "update", large_state)
 

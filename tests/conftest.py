@@ -1,24 +1,27 @@
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, settings
 
+from rowsieve import FolderBroker, RunSettings
 from rowsieve.session import build_session
-from tests import awkward
-from tests.support import records, sample_dir
+from tests import awkward, specs
+from tests.recorder import recording_connector
+from tests.support import records, sample_dir, utc
 
 # Each example is a Spark job, so there are few of them and each carries many rows.
-settings.register_profile(
+hypothesis.settings.register_profile(
     "spark",
     max_examples=4,
     deadline=None,
     derandomize=True,
     database=None,
-    suppress_health_check=list(HealthCheck),
+    suppress_health_check=list(hypothesis.HealthCheck),
 )
-settings.load_profile("spark")
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +32,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.ui.liveUpdate.period": "0",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -60,14 +64,49 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def run(spark, awkward_data):
-    """Run a job, by default on the awkward tables; return its rows and the folder it wrote to."""
+def shared_bytes(spark):
+    """A function that adds up all working tables written so far."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return lambda: sum(path.stat().st_size for path in shared.rglob("part-*"))
+
+
+@pytest.fixture
+def run(spark, awkward_data, caplog):
+    """Run a job, by default on the awkward tables; return its rows and the folder it wrote to."""
 
     def run_job(job, data_dir=awkward_data):
-        before = set(shared.iterdir())
-        result = records(job(spark, data_dir))
-        (workspace,) = set(shared.iterdir()) - before
-        return result, workspace
+        caplog.clear()
+        with caplog.at_level("INFO", "rowsieve.storage"):
+            result = records(job(spark, data_dir))
+        # A job opens its own folder first. The later ones hold its operators' working tables.
+        _, workspace = next(r.args for r in caplog.records if r.name == "rowsieve.storage")
+        return result, Path(workspace.removeprefix("file:"))
 
     return run_job
+
+
+@pytest.fixture
+def spec(tmp_path):
+    return specs.intake(tmp_path)
+
+
+@pytest.fixture
+def settings(tmp_path):
+    return RunSettings(
+        input_root=str(tmp_path),
+        output_root=str(tmp_path),
+        broker=FolderBroker(str(tmp_path / "topics")),
+        run_time=utc(2024, 5, 1),
+    )
+
+
+@pytest.fixture
+def kafka(spark, tmp_path, monkeypatch):
+    """A session with the recording connector, and a function that returns what that has noted."""
+    session, folder = spark.newSession(), tmp_path / "noted"
+    folder.mkdir()
+    monkeypatch.setattr("rowsieve.sinks.topics.KAFKA_CONNECTOR", "recorder")
+    spark._jvm.SparkSession.setActiveSession(session._jsparkSession)
+    session.dataSource.register(recording_connector(folder))
+    yield session, lambda: [json.loads(path.read_text()) for path in folder.iterdir()]
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)

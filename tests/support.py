@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sample_dir(scale: str) -> str:
@@ -86,6 +86,13 @@ def assert_distributed(table: DataFrame) -> None:
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def lines_in(folder: Path) -> list[str]:
     """The sorted lines of all part files in or below `folder`."""
     texts = (path.read_text("utf-8") for path in folder.rglob("part-*"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from rowsieve import ERROR_COLUMN, WiringError
+from rowsieve import ERROR_COLUMN
 from rowsieve.functions import json_values
 from rowsieve.jobs import intake, landing, streams, topic
 from rowsieve.sources import json_arrays
@@ -21,6 +21,11 @@ EXTRAS = [
     '"card":1.5e3,"Name":"other","DT":true,"dt":"own"',
     '"address":{"city":"A}\\u0000{","rooms":[1,null,{"a":"\\\\"}]},"badge":null',
     '"address":"text","":[]',
+    '"card":9007199254740993e0',
+    '"huge":1e400,"tiny":[1e-400,{"small":-1.5E-7}]',
+    '"half":"\\ud800"',
+    '"halves":["\\\\ud83d\\ude00","\\uDE00\\ud83d\\ude00"],"\\udbff":1,"\\udbfe":2',
+    '"name":"x\\udc00"',
     '"exact":-0.' + "123456789" * 5,
     '"long":' + "7" * 1100,
     '"deep":' + '[{"a\\"":\n' * 550 + '"\\\\"' + "}]" * 550,
@@ -35,12 +40,15 @@ def parse(text):
     return json.loads(text, parse_int=Decimal, parse_float=Decimal)
 
 
-def deliveries(folder, bodies, table="person_files"):
-    files = [
+def files_of(bodies):
+    return [
         {"file_id": n, "file_name": f"{n}.json", "landed_at": utc(2024, 3, 1 + n % 5), "body": body}
         for n, body in enumerate(bodies)
     ]
-    return awkward.write_tables(folder, {table: files})
+
+
+def deliveries(folder, bodies, table="person_files"):
+    return awkward.write_tables(folder, {table: files_of(bodies)})
 
 
 def assert_unchanged(lines, texts, added):
@@ -59,14 +67,19 @@ def assert_unchanged(lines, texts, added):
     "job",
     [
         intake.person_intake_job,
+        lambda spark, data: intake.large_file_intake(spark, data, split_above=800),
         intake.person_intake_strict,
         lambda spark, data: streams.stream_landing_files(spark, data, n_increments=1),
         lambda spark, data: streams.stream_landing_files(spark, data, n_increments=5),
     ],
-    ids=["batch", "strict", "stream-1", "stream-5"],
+    ids=["batch", "split", "strict", "stream-1", "stream-5"],
 )
 def test_each_record_is_written_as_it_came(run, tmp_path, job):
-    _, workspace = run(job, deliveries(tmp_path, [f"[{record}]" for record in RECORDS]))
+    tables = {
+        "person_files": files_of(f"[{record}]" for record in RECORDS),
+        "bulk_files": files_of([f"[{','.join(RECORDS)}]"]),
+    }
+    _, workspace = run(job, awkward.write_tables(tmp_path, tables))
     messages = [row["value"] for row in parquet_rows(workspace / "topics" / "topic=person")]
     assert_unchanged(messages, RECORDS[0::2], ["dt"])
     assert all(parse(message)["dt"].endswith("Z") for message in messages)
@@ -82,14 +95,14 @@ def test_the_broker_job_returns_its_messages_and_leaves_a_receipt(run, tmp_path)
     assert bag(parquet_rows(workspace / "receipts")) == bag([("person", "folder", len(EXTRAS))])
 
 
-def test_any_number_of_keys_can_be_carried_but_not_inferred(spark, run, tmp_path):
+def test_any_number_of_keys_can_be_carried_or_inferred(spark, run, tmp_path):
     texts = [f'{{"age":1,"office":"o","key{n}":{n}}}' for n in range(3000)]
     data = deliveries(tmp_path, [f"[{','.join(texts)}]"])
     _, workspace = run(intake.person_intake_job, data)
     values = [row["value"] for row in parquet_rows(workspace / "topics" / "topic=person")]
     assert {list(json.loads(value))[-1] for value in values} == {f"key{n}" for n in range(3000)}
-    with pytest.raises(WiringError, match="declare a schema"):
-        landing.scan_inferred_records(spark, data)
+    inferred = records(landing.scan_inferred_records(spark, data))
+    assert sorted(row["record"] for row in inferred) == sorted(texts)
 
 
 def test_text_beyond_the_parsers_limits_is_json_like_any_other(spark, tmp_path):

@@ -1,16 +1,17 @@
 import json
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowsieve import WiringError
 from rowsieve.jobs.people import PERSON
-from rowsieve.session import session_setting
 from rowsieve.sources import json_arrays
 from rowsieve.sources.json_files import parse_landing
 from rowsieve.sources.landing import Landing, delivery_id, land_files
 from tests import plain_json
-from tests.support import bag, table_rows
+from tests.support import bag, shuffled_bytes, table_rows
 
 
 def write(folder, files):
@@ -77,11 +78,11 @@ def test_deliveries_land_whole_and_inside_the_folder_whatever_their_names(
     assert len(landed) == len(deliveries)
     assert all(folder in path.parents for path in landed)
     assert bag(
-        Landing(spark, str(folder)).files().select(delivery_id("file_name"), "body")
+        Landing(spark, str(folder)).bodies().select(delivery_id("file_name"), "body")
     ) == bag(
         (row["file_id"], row["body"])
         for row in deliveries
-        if plain_json.is_source(row["file_name"]) and row["body"]
+        if plain_json.is_source(row["file_name"])
     )
 
 
@@ -107,23 +108,27 @@ LARGE_FILES = {
     "_hidden.json": ARRAY,
     "odd {a,b} [*] 100%+.json": ARRAY,
     "small.json": '[{"age":1}]',
+    "object.json": json.dumps(dict(enumerate(RECORDS))),
+    "padded object.json": " " * 300 + json.dumps(dict(enumerate(RECORDS))),
+    "_object.json": '{"a":1}',
+    "object with comma.json": json.dumps(dict(enumerate(RECORDS)))[:-1] + ", " + " " * 300 + "}",
+    "misclosed.json": ARRAY[:-1] + "}",
+    "text.json": json.dumps(ARRAY),
+    "number.json": "1" * 300,
+    "blank.json": " " * 300,
+    "nested.json": f"[{ARRAY},{ARRAY}]",
 }
 
 
-@pytest.mark.parametrize(("split_above", "task_bytes"), [(12, 1 << 20), (28, 701), (256, 1500)])
-def test_large_files_are_read_in_pieces_with_the_same_result(
-    spark, tmp_path, split_above, task_bytes
-):
+@pytest.mark.parametrize("split_above", [12, 28, 256])
+def test_large_files_are_read_in_pieces_with_the_same_result(spark, tmp_path, split_above):
     folder = write(tmp_path, {name: body.encode() for name, body in LARGE_FILES.items()})
     expected = {name: plain_json.status(body) for name, body in LARGE_FILES.items()}
     readable = {
         name: json.loads(LARGE_FILES[name]) for name in expected if expected[name] == "read"
     }
 
-    with (
-        session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
-        parse_landing(Landing(spark, folder, split_above), PERSON) as parsed,
-    ):
+    with parse_landing(Landing(spark, folder, split_above), PERSON) as parsed:
         assert parsed.arrays.where("file_name = 'compact.json'").count() >= len(RECORDS) // 2
         found = {name: (status, n_records) for name, status, n_records in parsed.files.collect()}
         records = json_arrays.read_records(parsed.arrays, PERSON, ["file_name", "source_position"])
@@ -142,3 +147,48 @@ def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
     with parse_landing(Landing(spark, folder, split_above=1 << 16), PERSON) as parsed:
         assert parsed.arrays.select(F.spark_partition_id()).distinct().count() > 1
         assert bag(parsed.files) == bag([("export.json", "read", len(RECORDS) * 2000)])
+
+
+def test_a_large_file_is_neither_shuffled_nor_written_again(spark, tmp_path, shared_bytes):
+    content = json.dumps([{"name": uuid.uuid4().hex * 2, "age": n} for n in range(50_000)]).encode()
+    folder = write(tmp_path, {"export.json": content})
+    shuffled_before, stored_before = shuffled_bytes(spark), shared_bytes()
+    with parse_landing(Landing(spark, folder, split_above=1 << 20), PERSON, cache=False) as parsed:
+        records = json_arrays.read_records(parsed.arrays, PERSON, ["source_position"])
+        assert records.where("age = source_position").count() == 50_000
+    assert 0 < shuffled_bytes(spark) - shuffled_before < 0.01 * len(content)
+    assert shared_bytes() - stored_before < 0.01 * len(content)
+
+
+def test_a_folder_is_listed_once_and_its_subfolders_never(spark, tmp_path):
+    folder = write(tmp_path, {"a.json": b"[{}]", "archive/b.json": b"[]"})
+    # A recursive listing would never come back from here.
+    (tmp_path / "archive" / "loop").symlink_to(tmp_path / "archive")
+    (tmp_path / "archive" / "again").symlink_to(tmp_path / "archive")
+    landing = Landing(spark, folder)
+    write(tmp_path, {"later.json": b"[]"})
+    assert bag(landing.manifest) == bag([("a.json", 4)])
+    assert bag(landing.bodies()) == bag([("a.json", "[{}]")])
+
+
+def test_a_file_that_changes_after_the_listing_fails_the_run(spark, tmp_path):
+    landing = Landing(spark, write(tmp_path, {"a.json": b"[{}]"}))
+    write(tmp_path, {"a.json": b"[{},{}]"})
+    with pytest.raises(Exception, match="has changed since it was listed"):
+        landing.bodies().collect()
+
+
+def test_a_name_that_is_not_utf8_spoils_no_other_file(spark, tmp_path):
+    names = [os.fsdecode(b"se\xf1or.json"), os.fsdecode(b"se\xf1or.txt"), "a.json"]
+    assert statuses(spark, write(tmp_path, dict.fromkeys(names, b"[]"))) == bag(
+        [("a.json", "read", 0), ("se\\xf1or.json", "not_json", None)]
+    )
+
+
+def test_a_folder_that_only_hadoop_can_open_gives_the_same_result(spark, tmp_path):
+    files = {name: body.encode() for name, body in LARGE_FILES.items()}
+    folder = write(tmp_path, files | {"empty.json": b"", "sub/a.json": b"[]", "a.txt": b""})
+    mount = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mount}.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    assert statuses(spark, f"viewfs://{mount}/in") == statuses(spark, folder)

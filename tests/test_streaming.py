@@ -2,11 +2,12 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from rowsieve import FolderBroker, RunSettings, parse_spec
+from rowsieve import FolderBroker, RunSettings, SinkError, parse_spec
 from rowsieve.jobs import people, streams, streams_sql
 from rowsieve.streaming.corrections import CorrectionMatcher
 from rowsieve.streaming.dataflow import stream_dataflow
@@ -255,3 +256,17 @@ def test_a_stream_takes_hidden_names_once_as_a_batch_does(spark, tmp_path):
         streaming = StreamSettings(str(tmp_path / "checkpoints"))
         await_all([stream_dataflow(spark, parse_spec(spec)[0], settings, streaming)])
         assert broker.messages(spark, "person").count() == n_files
+
+
+def test_a_stopped_sweep_takes_all_its_hidden_files_again_in_one_delivery(
+    spark, spec, settings, tmp_path
+):
+    specs.source(spec).update(schema="age INT, name STRING, office STRING")
+    for name in ("_x.json", "_y.json", ".z.json"):
+        (tmp_path / "in" / name).write_text(json.dumps(specs.PEOPLE))
+    flow, streaming = parse_spec(spec)[0], StreamSettings(str(tmp_path / "checkpoints"))
+    with pytest.raises(SinkError):
+        stream_dataflow(spark, flow, replace(settings, tap=StopAfterFirstWrite()), streaming)
+    await_all([stream_dataflow(spark, flow, settings, streaming)])
+    assert settings.broker.messages(spark, "person").count() == 4
+    assert len(list((tmp_path / "discards").glob("delivery=*"))) == 2

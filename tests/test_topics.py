@@ -1,11 +1,8 @@
 import json
 import statistics
-import uuid
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from rowsieve import (
     FolderBroker,
@@ -96,43 +93,6 @@ def test_kafka_records_become_text_messages(spark):
     )
 
 
-def recording_connector(folder: Path):
-    """A data source that notes what it is given, to stand in for the Kafka connector."""
-
-    class Writer(DataSourceWriter):
-        def __init__(self, options):
-            self.options = dict(options)
-
-        def write(self, rows):
-            if self.options["kafka.bootstrap.servers"].startswith("down"):
-                raise ConnectionError("the broker is down")
-            noted = {"options": self.options, "messages": [row.asDict() for row in rows]}
-            (folder / uuid.uuid4().hex).write_text(json.dumps(noted))
-            return WriterCommitMessage()
-
-    class Connector(DataSource):
-        @classmethod
-        def name(cls):
-            return "recorder"
-
-        def writer(self, schema, overwrite):
-            return Writer(self.options)
-
-    return Connector
-
-
-@pytest.fixture
-def kafka(spark, tmp_path, monkeypatch):
-    """A session with that connector, and a function that returns what the connector noted."""
-    session, folder = spark.newSession(), tmp_path / "noted"
-    folder.mkdir()
-    monkeypatch.setattr("rowsieve.sinks.topics.KAFKA_CONNECTOR", "recorder")
-    spark._jvm.SparkSession.setActiveSession(session._jsparkSession)
-    session.dataSource.register(recording_connector(folder))
-    yield session, lambda: [json.loads(path.read_text()) for path in folder.iterdir()]
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-
-
 def test_a_sink_hands_its_messages_and_options_to_the_connector(kafka, tmp_path):
     session, noted = kafka
     spec = specs.intake(tmp_path)
