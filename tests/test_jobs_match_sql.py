@@ -5,8 +5,12 @@ import pytest
 from rowsieve.jobs import (
     dataflows,
     dataflows_sql,
+    delivery,
+    delivery_sql,
     discards,
     discards_sql,
+    erasure,
+    erasure_sql,
     exports,
     exports_sql,
     intake,
@@ -17,6 +21,8 @@ from rowsieve.jobs import (
     loads_sql,
     quality,
     quality_sql,
+    senders,
+    senders_sql,
     streams,
     streams_sql,
     topic,
@@ -32,6 +38,10 @@ STATEMENTS = {
     intake.person_intake_refresh: intake_sql.SINKS_AFTER_EACH_DELIVERY,
     intake.person_intake_retry: intake_sql.COPIES_AFTER_A_RETRY,
     intake.person_intake_strict: intake_sql.ALL_OR_NOTHING_DAYS,
+    senders.intake_mapped_keys: senders_sql.RECORDS_WITH_ALIASES_TAKEN,
+    delivery.publish_resumable: delivery_sql.MESSAGES_PER_ATTEMPT,
+    delivery.sink_safe_overwrite: delivery_sql.DISCARDS_AFTER_EACH_OVERWRITE,
+    erasure.person_erasure_job: erasure_sql.ROWS_REACHED_BY_TOMBSTONES,
     dataflows.multi_source_dataflow: dataflows_sql.FAILURES_PER_SOURCE_ROW,
     dataflows.chained_validation_dataflow: dataflows_sql.PROFILES_BY_LAST_STAGE,
     dataflows.sink_routing_dataflow: dataflows_sql.TOTALS_PER_SINK,
