@@ -53,10 +53,11 @@ def _with_owner(keys: DataFrame, ring: DataFrame, n_nodes: int) -> DataFrame:
         f" shiftright(point, {shift}))) AS segment",
     )
     position = F.xxhash64("doc_id")
+    is_past_previous = F.isnull("previous") | (position > F.col("previous"))
     return (
         keys.withColumn("segment", F.shiftright(position, shift))
         .join(F.broadcast(arcs), "segment")
-        .where((F.isnull("previous") | (position > F.col("previous"))) & (position <= F.col("point")))
+        .where(is_past_previous & (position <= F.col("point")))
         .select(*keys.columns, "shard")
     )
 

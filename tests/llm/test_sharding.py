@@ -19,7 +19,7 @@ TEXTS = dict(enumerate([*ODD_TEXTS, *["copy"] * 200, *("x" * n for n in range(40
 
 def plain_places(spark, weights, n_shards, slack, n_replicas):
     """Each key's shard and slot, by inserting keys one at a time and walking along the ring."""
-    ring = sorted((row.point, row.shard) for row in hash_ring(spark, n_shards, n_replicas).collect())
+    ring = sorted(row[::-1] for row in hash_ring(spark, n_shards, n_replicas).collect())
     keys = spark.createDataFrame([(key,) for key in weights], "id long")
     waiting = sorted(keys.selectExpr("xxhash64(id, 1)", "id", "xxhash64(id)").collect())
     budget = math.ceil(sum(weights.values()) * (1 + slack))
@@ -101,7 +101,8 @@ def test_written_shards_hold_their_texts_in_the_order_of_slots(spark, tmp_path):
     write_shards(docs, assign_shards(docs, 3), str(tmp_path / "shards"))
     written = {}
     for folder in (tmp_path / "shards").glob("shard=*"):
-        rows = [r for file in sorted(folder.glob("part-*")) for r in pq.read_table(file).to_pylist()]
+        files = sorted(folder.glob("part-*"))
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
         assert [row["slot"] for row in rows] == list(range(len(TEXTS) // 3))
         written |= {row["doc_id"]: row["text"] for row in rows}
     assert written == TEXTS
