@@ -6,6 +6,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -125,13 +126,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. It must not exist yet."""
+    create_file(spark, path, [text.encode()])
+
+
+def create_file(spark: SparkSession, path: str, parts: Iterable[bytes]) -> None:
+    """Create a file that appears whole or not at all. It must not exist yet."""
     folder, _, name = path.rpartition("/")
     file_system, target = _locate(spark, path)
     _, draft = _locate(spark, join(folder, f".{name}.{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        for part in parts:
+            stream.write(bytearray(part))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
