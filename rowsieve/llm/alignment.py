@@ -21,7 +21,7 @@ from rowsieve.llm.arrays import ID, ranges
 from rowsieve.llm.fragments import CLOSES, Fragment
 from rowsieve.llm.tables import one_row_per_id, texts
 from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups
-from rowsieve.llm.tokenizer_pair import TokenizerPair, find_seams
+from rowsieve.llm.tokenizer_pair import LOST, TokenizerPair, find_seams
 from rowsieve.llm.tokens import read_definition, share_built
 from rowsieve.storage import Workspace
 
@@ -92,19 +92,19 @@ def _from_columns(rows: Columns) -> list[list[Fragment]]:
     ]
 
 
-def _compose(rows: Columns):
-    in_order = np.argsort(rows["child"])
-    sides = _from_columns({name: column[in_order] for name, column in rows.items()})
-    yield _as_columns(rows, [[reduce(Fragment.then, side, Fragment())] for side in sides])
-
-
-def _finished(rows: Columns, sides: Sequence[Sequence[Fragment]], pair: TokenizerPair) -> dict:
+def _finished(rows: Columns, sides: Sequence[Sequence[Fragment]]) -> dict:
     groups = np.array([[fragment.finish() for fragment in side] for side in sides], object)
-    for side, vocabulary in zip(groups, pair.sides, strict=True):
+    for side in groups:
         tokens = _Tokens(side)
-        lost = np.flatnonzero(tokens.ids == vocabulary.lost)
+        lost = np.flatnonzero(tokens.ids == LOST)
         groups[:, np.searchsorted(tokens.bounds, lost, "right") - 1] = b""
-    return {"doc_id": rows["doc_id"], "a_groups": groups[0], "b_groups": groups[1]}
+    return {"doc_id": rows["doc_id"][: len(sides[0])], "a_groups": groups[0], "b_groups": groups[1]}
+
+
+def _compose(rows: Columns, emit: Callable):
+    in_order = np.argsort(rows["child"])
+    sides = _from_columns({name: column[in_order] for name, column in rows.items()})
+    yield emit(rows, [[reduce(Fragment.then, side, Fragment())] for side in sides])
 
 
 def _align_long_texts(
@@ -120,7 +120,7 @@ def _align_long_texts(
             _FRAGMENTS,
         ),
         "leaves",
-        F.expr("zeroifnull(max(height)) AS height"),
+        F.expr("nvl(max(height), 1) AS height"),
     )
     # A text enters at the level that its own tree needs, so all of them end at the same one.
     nodes = leaves.limit(0)
@@ -128,8 +128,9 @@ def _align_long_texts(
         children = nodes.union(leaves.where(F.col("height") == height)).withColumns(
             {"child": F.col("position"), "position": F.expr(f"position div {fan_in}")}
         )
-        nodes = map_groups(children, ["doc_id", "position"], _compose, _FRAGMENTS)
-    return map_chunks(nodes, lambda top: [_finished(top, _from_columns(top), pair())], _ALIGNED)
+        emit, schema = (_as_columns, _FRAGMENTS) if height > 1 else (_finished, _ALIGNED)
+        nodes = map_groups(children, ["doc_id", "position"], partial(_compose, emit=emit), schema)
+    return nodes
 
 
 def align_tokens(
@@ -156,7 +157,7 @@ def align_tokens(
 
     def align_whole(chunk: Columns):
         sides = [[Fragment()] * len(chunk["doc_id"])] * 2
-        yield _finished(chunk, _fragments(chunk, pair()) if chunk["last"].any() else sides, pair())
+        yield _finished(chunk, _fragments(chunk, pair()) if chunk["last"].any() else sides)
 
     short = rows.where(size <= range_bytes).withColumns({"first": F.lit(0), "last": size})
     aligned = map_chunks(short, align_whole, _ALIGNED).union(

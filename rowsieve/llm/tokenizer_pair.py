@@ -7,6 +7,7 @@ text can be cut before such a space, at a *seam*, and the words between seams en
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, pairwise
@@ -28,6 +29,9 @@ _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(point).encode()[-2:]) for point in [*_WIDE_SPACES, 0x3000, ord(_SPACE_PIECE)]
 ]
 
+# Stands for each byte of a word that a tokenizer does not give back byte for byte.
+LOST = np.uint32((1 << 31) - 1)
+
 # A call to either library costs as much as several words.
 _WORDS_PER_CALL = 32
 
@@ -45,15 +49,15 @@ def find_seams(data: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """One tokenizer, and the bytes that each of its ids stands for.
-
-    A word that it does not give back byte for byte gets the id `lost` once for each of its bytes.
-    """
+    """One tokenizer, and the bytes that each of its ids stands for."""
 
     def __init__(self, spellings: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
-        self.spellings, self.encode, self.lost = spellings, encode, len(spellings)
+        self.spellings, self.encode = spellings, encode
         self.lengths = np.array([*map(len, spellings), 1], np.int64)
 
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        return np.cumsum(self.lengths.take(ids, mode="clip"))
+
     def encode_phrases(self, phrases: Sequence[Sequence[bytes]]) -> Iterator[list[int]]:
         given = [b"".join(words) for words in phrases]
         encoded = self.encode([text.decode(errors="replace") for text in given])
@@ -63,7 +67,7 @@ class Vocabulary:
             elif len(words) > 1:
                 yield from self.encode_phrases([[word] for word in words])
             else:
-                yield [self.lost] * len(text)
+                yield [LOST] * len(text)
 
 
 def byte_level_vocabulary(definition: bytes) -> Vocabulary:
@@ -72,6 +76,8 @@ def byte_level_vocabulary(definition: bytes) -> Vocabulary:
     is_plain = not layout["normalizer"] and all(t["special"] for t in layout["added_tokens"])
     if not (is_plain and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)):
         raise ValueError("the first tokenizer must be a byte-level BPE that splits at spaces")
+    # A task has one core. The library's own threads would each hold on to memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = Tokenizer.from_buffer(definition)
     library.no_truncation()
     library.no_padding()
@@ -126,8 +132,8 @@ class TokenizerPair:
         encoded = []
         for side in self.sides:
             of_words = np.fromiter(chain.from_iterable(side.encode_phrases(phrases)), ID)
-            stops = np.searchsorted(np.cumsum(side.lengths[of_words]), word_ends, "right")
+            stops = np.searchsorted(side.ends(of_words), word_ends, "right")
             counts = np.diff(stops, prepend=0)
             ids = of_words[ranges((stops - counts)[uses], counts[uses])]
-            encoded.append((ids, np.cumsum(side.lengths[ids])))
+            encoded.append((ids, side.ends(ids)))
         return encoded
