@@ -15,6 +15,9 @@ from rowsieve.llm.arrays import extend, mix, ranges
 # These figures give about one false positive in 250 probes.
 BITS_PER_INSERTION, BITS_SET = 16, 6
 
+# An insertion gets no fewer bits than this where room is short: one false positive in 25 probes.
+LEAST_BITS = 8
+
 GROWTH = 1.25
 
 # The least count of each level from 1 on, and the count that each level from 0 on stands for.
@@ -39,16 +42,21 @@ def _locate(keys: np.ndarray, levels, n_words) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> 32) * n_words >> 32).view(np.int64), masks
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The 64-bit words of a filter that is sized for these keys and counts."""
+def build_filter(keys: np.ndarray, counts: np.ndarray, max_words: int = 1 << 32) -> np.ndarray:
+    """The 64-bit words of a filter that is sized for these keys and counts, up to `max_words`."""
     levels = quantise(counts)
-    words = np.zeros(levels.sum() * BITS_PER_INSERTION // 64 + 1, np.uint64)
+    words = np.zeros(min(levels.sum() * BITS_PER_INSERTION // 64 + 1, max_words), np.uint64)
     each_level = ranges(np.ones_like(levels), levels).astype(np.uint64)
     places, masks = _locate(np.repeat(keys, levels), each_level, np.uint64(len(words)))
     np.bitwise_or.at(words, places, masks)
     return words
 
 
+def false_positive_rate(words: np.ndarray) -> float:
+    """The chance that a probe for something absent finds all its bits set."""
+    return float(((np.bitwise_count(words) / 64) ** BITS_SET).mean())
+
+
 def read_levels(
     words: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:

@@ -6,7 +6,11 @@ Smoothing is interpolated absolute discounting by one count. With `r` the repeat
     P(word | context) = (r + (PRIOR + T) * P(word | shorter context)) / (PRIOR + R + T)
 
 down to add-half unigrams. An n-gram seen once has no repeats, so it needs no room in the filter
-and still counts in `T`. Beside the filter, exact word counts give a unigram score to compare with.
+and still counts in `T`.
+
+The filter has a size budget and always goes to the workers, as one file that each executor fetches
+once and all its tasks map into memory. Exact word counts, which give a unigram score to compare
+with, grow without bound and are never sent along: each block of texts asks their shards instead.
 
 Words are runs between ASCII white space with A to Z lowered, known by a 64-bit hash. Each text
 ends in a boundary token, which is also the context of its first word.
@@ -14,14 +18,18 @@ ends in a boundary token, which is also the context of its first word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.llm import bloom
+from rowsieve import storage
+from rowsieve.llm import bloom, tasks
 from rowsieve.llm.arrays import extend, hash_words, mix, ranges, sum_by_key
 from rowsieve.llm.tables import texts
 from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups, scatter, shard_of
@@ -34,31 +42,57 @@ PRIOR = 10.0
 # The text whose n-grams one task counts at a time, which bounds its memory.
 TEXT_BYTES_PER_SHARD = 4 << 20
 
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_FILTER_BYTES = 4 << 30
 
 (_BOUNDARY,) = hash_words([b" "])
 
-# What the model knows about a word or n-gram: three levels from the filter, and an exact count.
-_FACTS = np.dtype([("own", "u1"), ("repeats", "u1"), ("followers", "u1"), ("exact", "<i8")])
+# What the filter knows about a word or n-gram.
+_FACTS = ("own", "repeats", "followers")
+
+_ROWS_PER_BLOCK = 1 << 16
 
-_SHARD_COLUMNS = ("shard", "bits", "words", "counts")
+# A row is either a scored text, with the places of its words among its block's, or those of a
+# block's words that one `shard` counts. Texts have no shard, and a shard's own table has no block.
+_NONE = -1
+_BLOCKS = "block long, shard long, doc_id long, score double, words binary, numbers binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+@dataclass(frozen=True)
+class SharedFilter:
+    """The filters of all shards end to end, in a file that every executor has."""
+
+    file_name: str
+    sizes: np.ndarray
+
+    def read(self, keys: np.ndarray) -> np.ndarray:
+        """For each of `_FACTS`, the count that the filter gives for each of `keys`."""
+        bits = np.asarray(np.memmap(SparkFiles.get(self.file_name), np.uint64, "r"))
+        shards = shard_of(keys, len(self.sizes))
+        starts, sizes = (np.cumsum(self.sizes) - self.sizes)[shards], self.sizes[shards]
+        levels, asked = np.zeros((len(_FACTS), len(keys)), np.uint8), np.flatnonzero(sizes)
+        # Each fact is probed only where the one before is present, which saves time and errors.
+        for found, fact in zip(levels, _FACTS, strict=True):
+            salted = _salted(keys[asked], fact)
+            found[asked] = bloom.read_levels(bits, salted, starts[asked], sizes[asked])
+            asked = asked[found[asked] > 0]
+        return bloom.ESTIMATES[levels]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """`shards` is a stored table: per range of hashes, a filter and the exact word counts."""
+    """`word_counts` is a stored table of the `words` and `counts` in each `shard` of the hashes.
+
+    The last two fields are those of the fullest shard, and show whether the budget was too tight.
+    """
 
-    shards: DataFrame
+    filter: SharedFilter
+    word_counts: DataFrame
     order: int
-    n_shards: int
     n_tokens: int
     n_words: int
-    n_filter_bytes: int
-
-    @property
-    def n_bytes(self) -> int:
-        return self.n_filter_bytes + 16 * self.n_words
+    false_positive_rate: float
+    least_count: int
 
 
 class _Grams:
@@ -98,14 +132,15 @@ def _count_in_chunk(rows: Columns, order: int, n_shards: int):
     keys = _key_of(heads, tails)
     at, counts = sum_by_key(keys, np.ones(len(keys), np.int32))
     shards = shard_of(keys[at], n_shards)
-    yield scatter(shards, heads=heads[at], tails=tails[at], counts=counts.astype(np.uint32))
+    sent = scatter(shards, heads=heads[at], tails=tails[at], counts=counts.astype(np.uint32))
+    yield sent | {"counts": tasks.squeezed(sent["counts"])}
 
 
 def _total_counts(rows: Columns, n_shards: int):
     """Keep words and repeated n-grams, and send the repeats on to the shards of their contexts."""
     heads, tails = gather(rows["heads"], np.uint64), gather(rows["tails"], np.uint32)
     keys = _key_of(heads, tails)
-    at, counts = sum_by_key(keys, gather(rows["counts"], np.uint32))
+    at, counts = sum_by_key(keys, gather(tasks.unsqueezed(rows["counts"]), np.uint32))
     is_word = tails[at] == 0
     repeated = ~is_word & (counts > 1)
     contexts = heads[at[repeated]]
@@ -117,200 +152,175 @@ def _total_counts(rows: Columns, n_shards: int):
 
 
 def _salted(keys: np.ndarray, fact: str) -> np.ndarray:
-    return mix(keys + np.uint64(_FACTS.names.index(fact)))
+    return mix(keys + np.uint64(_FACTS.index(fact)))
 
 
-def _build_shard(rows: Columns):
+def _build_shard(rows: Columns, max_words: int):
     keys, kinds = gather(rows["keys"], np.uint64), gather(rows["kinds"], np.uint8)
     counts = gather(rows["counts"], np.int64)
     at, as_word, as_gram, repeats = sum_by_key(keys, *(counts * (kinds == k) for k in range(3)))
     keys, is_word = keys[at], as_word > 0
-    facts = {
-        "own": np.where(is_word, as_word, as_gram - 1),
-        "repeats": repeats,
-        "followers": np.where(repeats > 0, as_word + as_gram - repeats, 0),
-    }
-    bits = bloom.build_filter(
-        np.concatenate([_salted(keys, fact) for fact in facts]), np.concatenate([*facts.values()])
-    )
+    followers = np.where(repeats > 0, as_word + as_gram - repeats, 0)
+    facts = np.stack([np.where(is_word, as_word, as_gram - 1), repeats, followers])
+
+    levels = bloom.quantise(facts)
+    from_each_level = np.cumsum(np.bincount(levels[0], levels.sum(axis=0))[::-1])[::-1]
+    least_level = np.count_nonzero(from_each_level > 64 * max_words / bloom.LEAST_BITS)
+    facts *= levels[0] >= least_level
+    salted = np.concatenate([_salted(keys, fact) for fact in _FACTS])
+    bits = bloom.build_filter(salted, facts.ravel(), max_words)
     yield {
         "shard": rows["shard"][:1],
         "n_tokens": [as_word.sum()],
+        "false_positive_rate": [bloom.false_positive_rate(bits)],
+        "least_count": [round(bloom.ESTIMATES[max(least_level, 1)])],
         "bits": [bits.tobytes()],
         "words": [keys[is_word].tobytes()],
-        "counts": [as_word[is_word].tobytes()],
+        "counts": tasks.squeezed([as_word[is_word].tobytes()]),
     }
 
 
-def _n_lots(rows: DataFrame) -> int:
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    return n_bytes // TEXT_BYTES_PER_SHARD + 1
+def _share_filter(shards: DataFrame, n_shards: int, workspace: Workspace) -> SharedFilter:
+    """The driver passes the shards on to the file one by one, and keeps only their sizes."""
+    shared = SharedFilter(f"filter-{uuid.uuid4().hex}", np.zeros(n_shards, np.int64))
 
+    def in_order():
+        for shard, bits in shards.select("shard", "bits").orderBy("shard").toLocalIterator(True):
+            shared.sizes[shard] = len(bits) // 8
+            yield bits
+        # An empty file cannot be mapped.
+        yield bytes(8)
 
-def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
+    storage.create_file(workspace.spark, workspace.path(shared.file_name), in_order())
+    workspace.spark.sparkContext.addFile(workspace.path(shared.file_name))
+    return shared
+
+
+def train_language_model(
+    docs: DataFrame, order: int = 2, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> LanguageModel:
     """Count all n-grams up to `order` in all whole texts. A null text is empty; repeats count.
 
     Each chunk of text sends a key once however frequent it is, and keys are spread by their own
     hash, so neither a common word nor a common context gathers in one task.
+
+    The filter grows with the corpus up to `max_filter_bytes`. From there it first gets fuller, up
+    to twice its usual load, and then leaves out the lowest counts. The model reports both.
     """
-    rows = texts(docs).select("text")
-    n_shards = _n_lots(rows)
-    partial = map_chunks(
+    rows, workspace = texts(docs).select("text"), Workspace(docs.sparkSession, "language-model")
+    n_bytes = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    n_shards = n_bytes // TEXT_BYTES_PER_SHARD + 1
+    counted = map_chunks(
         rows,
-        lambda chunk: _count_in_chunk(chunk, order, n_shards),
+        partial(_count_in_chunk, order=order, n_shards=n_shards),
         "shard long, heads binary, tails binary, counts binary",
-        max_rows=1 << 16,
+        _ROWS_PER_BLOCK,
+        TEXT_BYTES_PER_SHARD // 2,
     )
     totals = map_groups(
-        partial,
+        counted,
         ["shard"],
-        lambda shard: _total_counts(shard, n_shards),
+        partial(_total_counts, n_shards=n_shards),
         "shard long, keys binary, kinds binary, counts binary",
     )
-    schema = "shard long, n_tokens long, bits binary, words binary, counts binary"
-    shards, sizes = Workspace(docs.sparkSession, "language-model").save_measuring(
-        map_groups(totals, ["shard"], _build_shard, schema),
+    built = map_groups(
+        totals,
+        ["shard"],
+        partial(_build_shard, max_words=max(max_filter_bytes // (8 * n_shards), 1)),
+        "shard long, n_tokens long, false_positive_rate double, least_count long, bits binary, "
+        "words binary, counts binary",
+    )
+    shards, figures = workspace.save_measuring(
+        built,
         "shards",
         F.expr("zeroifnull(sum(n_tokens)) AS n_tokens"),
         F.expr("zeroifnull(sum(octet_length(words) div 8)) AS n_words"),
-        F.expr("zeroifnull(sum(octet_length(bits))) AS n_filter_bytes"),
+        F.expr("nvl(max(false_positive_rate), 0) AS false_positive_rate"),
+        F.expr("nvl(max(least_count), 1) AS least_count"),
     )
-    return LanguageModel(shards, order, n_shards, **sizes)
-
-
-def _look_up(held: Columns, keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The facts on `keys`, from the shards that `_hold` has put together."""
-    facts = np.zeros(len(keys), _FACTS)
-    if len(held["words"]):
-        at = np.searchsorted(held["words"], keys).clip(max=len(held["words"]) - 1)
-        facts["exact"] = np.where(held["words"][at] == keys, held["counts"][at], 0)
-    shards = shard_of(keys, n_shards)
-    asked = np.flatnonzero(np.isin(shards, held["shards"]))
-    slots = np.searchsorted(held["shards"], shards)
-    # Each fact is probed only where the one before is present, which saves time and errors.
-    for fact in ("own", "repeats", "followers"):
-        starts, sizes = held["starts"][slots[asked]], held["sizes"][slots[asked]]
-        levels = bloom.read_levels(held["bits"], _salted(keys[asked], fact), starts, sizes)
-        facts[fact][asked] = levels
-        asked = asked[levels > 0]
-    return facts
-
-
-def _hold(shards: Iterable[Sequence]) -> Columns:
-    """Lay rows of `_SHARD_COLUMNS`, in ascending order, end to end."""
-    numbers, sizes, bits, words, counts = [], [], bytearray(), bytearray(), bytearray()
-    for number, more_bits, more_words, more_counts in shards:
-        numbers.append(number)
-        sizes.append(len(more_bits) // 8)
-        bits += more_bits
-        words += more_words
-        counts += more_counts
-    sizes = np.array(sizes, np.int64)
-    return {
-        "shards": np.array(numbers, np.int64),
-        "starts": np.cumsum(sizes) - sizes,
-        "sizes": sizes,
-        "bits": np.frombuffer(bits, np.uint64),
-        "words": np.frombuffer(words, np.uint64),
-        "counts": np.frombuffer(counts, np.int64),
+    shared = _share_filter(shards, n_shards, workspace)
+    return LanguageModel(shared, shards.select("shard", "words", "counts"), order, **figures)
+
+
+def _score_block(rows: Columns, shared: SharedFilter, order: int, mass: float):
+    grams = _Grams(rows["text"], order)
+    keys, places = grams.distinct()
+    own, repeats, followers = shared.read(keys)
+    chance = np.minimum((own[places[0]] + 0.5) / mass, 1)
+    for n_context in range(1, order):
+        context = np.roll(places[n_context - 1], 1)
+        applies = (grams.history >= n_context) & (followers[context] > 0)
+        seen = np.where(applies, repeats[context], 0)
+        rest = PRIOR + followers[context]
+        chance = (np.minimum(own[places[n_context]], seen) + rest * chance) / (seen + rest)
+    scores = np.add.reduceat(np.log10(chance) * (grams.history > 0), grams.starts)
+
+    is_word = np.bincount(places[0], minlength=len(keys)) > 0
+    among_words = (np.cumsum(is_word, dtype=np.uint32) - 1)[places[0]]
+    numbers = [of_text[1:].tobytes() for of_text in np.split(among_words, grams.starts[1:])]
+    asked = scatter(shard_of(keys[is_word], len(shared.sizes)), words=keys[is_word])
+    n_texts, n_lists = len(scores), len(asked["shard"])
+    yield {
+        "block": np.repeat(rows["row_no"][0], n_texts + n_lists),
+        "shard": np.append(np.repeat(_NONE, n_texts), asked["shard"]),
+        "doc_id": np.pad(rows["doc_id"], (0, n_lists)),
+        "score": np.pad(scores, (0, n_lists)),
+        "words": [None] * n_texts + asked["words"],
+        "numbers": tasks.squeezed(numbers) + [None] * n_lists,
     }
 
 
-def _scorer(model: LanguageModel) -> Callable:
-    order, mass = model.order, model.n_tokens + 0.5 * (model.n_words + 1)
-
-    def score(rows: Columns, look_up: Callable[[np.ndarray], np.ndarray]) -> dict:
-        grams = _Grams(rows["text"], order)
-        keys, places = grams.distinct()
-        facts = look_up(keys)
-        own, repeats, followers = (bloom.ESTIMATES[facts[fact]] for fact in _FACTS.names[:3])
-        chance = np.minimum((own[places[0]] + 0.5) / mass, 1)
-        for n_context in range(1, order):
-            context = np.roll(places[n_context - 1], 1)
-            applies = (grams.history >= n_context) & (followers[context] > 0)
-            seen = np.where(applies, repeats[context], 0)
-            rest = PRIOR + followers[context]
-            chance = (np.minimum(own[places[n_context]], seen) + rest * chance) / (seen + rest)
-        exact, scored = facts["exact"][places[0]], grams.history > 0
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values * scored, grams.starts)
-
-        return {
-            "doc_id": rows["doc_id"],
-            "n_tokens": per_text(np.int64(1)),
-            "n_known": per_text(np.sign(exact)),
-            "base_score": per_text(np.log10((exact + 0.5) / mass)),
-            "score": per_text(np.log10(chance)),
-        }
-
-    return score
-
-
-def _score_by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    in_order = model.shards.select(*_SHARD_COLUMNS).orderBy("shard")
-    shared = rows.sparkSession.sparkContext.broadcast(_hold(in_order.toLocalIterator()))
-    score, n_shards = _scorer(model), model.n_shards
-
-    def score_chunk(chunk: Columns):
-        yield score(chunk, lambda keys: _look_up(shared.value, keys, n_shards))
-
-    return map_chunks(rows, score_chunk, _SCORES, max_rows=1 << 16)
-
-
-def _score_by_routing(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each lot of texts sends its distinct keys to their shards, and is scored on the answers."""
-    score, order, n_shards, n_lots = _scorer(model), model.order, model.n_shards, _n_lots(rows)
-    lots = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(n_lots)))
-
-    def ask(lot: Columns):
-        keys, _ = _Grams(lot["text"], order).distinct()
-        questions = scatter(shard_of(keys, n_shards), keys=keys)
-        yield {"lot": np.repeat(lot["lot"][0], len(questions["shard"])), **questions}
-
-    def answer(group: Columns):
-        is_shard = group["lot"] < 0
-        held = _hold(zip(*(group[name][is_shard] for name in _SHARD_COLUMNS), strict=True))
-        asked = group["keys"][~is_shard]
-        facts = _look_up(held, gather(asked, np.uint64), n_shards)
-        answers = np.split(facts, np.cumsum([len(keys) // 8 for keys in asked], dtype=int))[:-1]
-        yield {
-            "lot": group["lot"][~is_shard],
-            "shard": group["shard"][~is_shard],
-            "facts": [part.tobytes() for part in answers],
-        }
-
-    def finish(lot: Columns):
-        is_text = lot["shard"] < 0
-        in_order = np.argsort(lot["shard"])[is_text.sum() :]
-        facts = gather(lot["facts"][in_order], _FACTS)
-        yield score({name: lot[name][is_text] for name in ("doc_id", "text")}, lambda _: facts)
-
-    # A shard is copied where it would be asked more than it was taught.
-    n_copies = -(-n_lots // n_shards)
-    questions = map_groups(lots, ["lot"], ask, "lot long, shard long, keys binary")
-    copies = model.shards.drop("n_tokens").withColumns(
-        {"lot": F.lit(-1), "copy": F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))}
-    )
-    meeting = questions.withColumn("copy", F.col("lot") % n_copies).unionByName(copies, True)
-    answers = map_groups(meeting, ["shard", "copy"], answer, "lot long, shard long, facts binary")
-    informed = lots.withColumn("shard", F.lit(-1)).unionByName(
-        answers.withColumn("doc_id", F.lit(0)), True
-    )
-    return map_groups(informed, ["lot"], finish, _SCORES)
+def _tell_counts(stream: Iterable[Columns]):
+    """A shard's own table, if it has one, comes before the lists that blocks have sent to it."""
+    known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for rows in stream:
+        is_table, answers = rows["block"] == _NONE, []
+        if is_table.any():
+            known = gather(rows["words"][is_table], np.uint64)
+            counts = gather(tasks.unsqueezed(rows["numbers"][is_table]), np.int64)
+        for listed in rows["words"][~is_table]:
+            words = np.frombuffer(listed, np.uint64)
+            at, after = (np.searchsorted(known, words, side) for side in ("left", "right"))
+            found = np.zeros(len(words), np.int64)
+            found[after > at] = counts[at[after > at]]
+            answers.append(found.tobytes())
+        asking = {name: column[~is_table] for name, column in rows.items()}
+        yield asking | {"words": [None] * len(answers), "numbers": tasks.squeezed(answers)}
+
+
+def _add_base_scores(rows: Columns, mass: float):
+    is_text = rows["shard"] == _NONE
+    answers = rows["numbers"][np.argsort(rows["shard"])[is_text.sum() :]]
+    places = list(tasks.unsqueezed(rows["numbers"][is_text]))
+    counts = gather(tasks.unsqueezed(answers), np.int64)[gather(places, np.uint32)]
+    n_tokens = np.array(list(map(len, places))) // 4
+    starts = np.cumsum(n_tokens) - n_tokens
+    yield {
+        "doc_id": rows["doc_id"][is_text],
+        "n_tokens": n_tokens,
+        "n_known": np.add.reduceat(np.sign(counts), starts),
+        "base_score": np.add.reduceat(np.log10((counts + 0.5) / mass), starts),
+        "score": rows["score"][is_text],
+    }
 
 
-def score_documents(
-    docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, and the log10 chances `base_score` and `score`.
 
-    `score` comes from probing the filter, and `base_score` from exact add-half unigrams, of which
-    `n_known` were seen in training. A null or blank text is its boundary token alone, and repeated
-    rows each give a row. A model trained on nothing knows one outcome, so all its scores are 0.
-
-    A model up to `max_broadcast_bytes` is broadcast, and the texts stay where they are. A larger
-    one stays in its shards and the probes are shuffled to them. The scores are the same.
+    `score` comes from probing the filter where the text lies, and `base_score` from exact add-half
+    unigrams, of which `n_known` were seen in training. No text is shuffled. A null or blank text is
+    its boundary token alone, repeated rows each give a row, and no rows give none. A model trained
+    on nothing knows one outcome, so all its scores are 0.
     """
-    route = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_routing
-    return route(texts(docs), model)
+    mass = model.n_tokens + 0.5 * (model.n_words + 1)
+    # Blocks are named after their first row. They are stored before anything relies on the name.
+    rows = texts(docs, F.monotonically_increasing_id().alias("row_no"))
+    score = partial(_score_block, shared=model.filter, order=model.order, mass=mass)
+    blocks = Workspace(docs.sparkSession, "scores").save(
+        map_chunks(rows, score, _BLOCKS, _ROWS_PER_BLOCK, TEXT_BYTES_PER_SHARD // 2), "blocks"
+    )
+    tables = model.word_counts.selectExpr(f"{_NONE}L", "shard", "0L", "0D", "words", "counts")
+    meeting = blocks.where(F.col("shard") != _NONE).union(tables)
+    answers = tasks.stream_groups(meeting, ["shard"], _tell_counts, _BLOCKS, order=["block"])
+    informed = blocks.where(F.col("shard") == _NONE).union(answers)
+    return map_groups(informed, ["block"], partial(_add_base_scores, mass=mass), _SCORES)

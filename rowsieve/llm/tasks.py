@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -124,3 +125,12 @@ def scatter(shards: np.ndarray, **arrays: np.ndarray) -> dict[str, Sequence]:
 
 def gather(slices: Iterable[bytes], dtype) -> np.ndarray:
     return np.frombuffer(b"".join(slices), dtype)
+
+
+def squeezed(slices: Iterable[bytes]) -> list[bytes]:
+    """For slices of mostly small numbers, which take a fraction of the room this way."""
+    return list(map(zstandard.ZstdCompressor(1).compress, slices))
+
+
+def unsqueezed(slices: Iterable[bytes]) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, slices)

@@ -71,7 +71,7 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_both_routes_follow_the_exact_model(spark, monkeypatch, order):
+def test_scores_follow_the_exact_model(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 20_000)
     taught = [*ODD_TEXTS, *[prose(40, 0)] * 30, *(prose(300, seed, "abc") for seed in range(40))]
     asked = [*ODD_TEXTS, prose(40, 0), prose(100_000, 99, "abc"), "Never seen"]
@@ -79,22 +79,35 @@ def test_both_routes_follow_the_exact_model(spark, monkeypatch, order):
     exact, docs = ExactModel(taught, order), documents(
         spark, [*enumerate(asked), (3, "a"), (None, "a")]
     )
-    assert model.n_tokens == exact.n_tokens and model.n_shards > 2
+    assert model.n_tokens == exact.n_tokens and len(model.filter.sizes) > 2
 
-    broadcast, routed = (
-        sorted(records(score_documents(docs, model, limit)), key=lambda row: row["doc_id"])
-        for limit in (1 << 30, 0)
-    )
-    assert broadcast == routed and len(routed) == len(asked) + 1
-    for row in routed:
+    scored = records(score_documents(docs, model))
+    assert len(scored) == len(asked) + 1
+    for row in scored:
         assert_follows(row, exact.scores(asked[row["doc_id"]]))
 
 
-@pytest.mark.parametrize("limit", [1 << 30, -1])
-def test_empty_tables(spark, limit):
+def test_a_tight_budget_bounds_the_filter_and_its_errors_and_leaves_exact_counts_exact(spark):
+    docs = documents(spark, [(seed, prose(2000, seed, "abcd")) for seed in range(60)])
+    roomy = train_language_model(docs)
+    n_bytes = 8 * int(roomy.filter.sizes.sum())
+    fuller, pruned = (train_language_model(docs, 2, n_bytes // share + 8) for share in (2, 5))
+    assert 8 * pruned.filter.sizes.sum() <= n_bytes // 5 + 8
+    assert roomy.least_count == fuller.least_count == 1 < pruned.least_count
+    assert roomy.false_positive_rate < 0.005 < fuller.false_positive_rate < 0.045
+    assert pruned.false_positive_rate < 0.045
+
+    usual, close, rough = (by_id(score_documents(docs, model)) for model in (roomy, fuller, pruned))
+    for doc_id, row in usual.items():
+        assert close[doc_id] == row | {"score": pytest.approx(row["score"], rel=0.02)}
+        assert rough[doc_id] | {"score": 0} == row | {"score": 0}
+        assert rough[doc_id]["score"] < row["score"]
+
+
+def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
-    assert score_documents(documents(spark, []), model, limit).isEmpty()
-    (row,) = records(score_documents(documents(spark, [(1, "two words")]), model, limit))
+    assert score_documents(documents(spark, []), model).isEmpty()
+    (row,) = records(score_documents(documents(spark, [(1, "two words")]), model))
     assert list(row.values()) == [1, 3, 0, 0.0, 0.0]
 
 
