@@ -102,13 +102,44 @@ def _grow_trees(rows: Columns, test: LinkTest, joined: np.ndarray, sides: np.nda
     return roots
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+def _with_loose(
+    trees: DataFrame, find_sociable: Callable | None, workspace: Workspace
+) -> DataFrame:
+    """Mark as `loose` some members of each unsettled bucket, such that every open link has one.
+
+    Those that have not reached the pivot will do, as will the sociable ones. The fewer are taken.
+    """
+    is_stray = ~F.col("reached")
+    if find_sociable is None:
+        return trees.withColumn("loose", is_stray)
+    unsettled = workspace.save(trees.where(is_stray).select("bucket").distinct(), "unsettled")
+    members = lookup_join(trees, unsettled, ["bucket"], "left_semi")
+    sociable = find_sociable(workspace.save(members.select("id").distinct(), "doubtful"))
+    marked = members.join(sociable.withColumn("sociable", F.lit(True)).hint("merge"), "id", "left")
+    marked = workspace.save(marked.fillna(False), "marked")
+    fewer = marked.groupBy("bucket").agg(
+        (F.count_if("sociable") < F.count_if(is_stray)).alias("by_sociable")
+    )
+    loose = F.when(F.col("by_sociable"), F.col("sociable")).otherwise(is_stray)
+    chosen = lookup_join(marked, workspace.save(fewer, "fewer"), ["bucket"])
+    return chosen.select(*trees.columns, loose.alias("loose"))
+
+
+def spanning_links(
+    members: DataFrame,
+    payloads: DataFrame,
+    test: LinkTest,
+    find_sociable: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `a`, `b` with the same components as all linked pairs that share a bucket.
 
     `members` has `id`, `bucket` and the `n_bytes` of its row in `payloads`, which has `id` and
     what `test` needs. First every block is compared within itself and with its bucket's least id,
     the pivot. That settles small buckets and large ones of near copies in linear work. Members of
     large buckets that did not reach the pivot then meet all other members, tile by tile.
+
+    `find_sociable` can spare most of that. Given a table of `id`, it returns some of them, such
+    that no two of the others are linked.
     """
     workspace = Workspace(members.sparkSession, "links")
     members = workspace.save(members.select("id", "bucket", "n_bytes"), "members")
@@ -129,27 +160,27 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest) -> D
     def link_block(rows: Columns):
         ids = rows["id"]
         roots = _grow_trees(rows, test, np.flatnonzero(ids == rows["pivot"]), np.arange(len(ids)))
-        loose = (ids[roots] != rows["pivot"]) & (rows["n_blocks"] > 1)
+        reached = (ids[roots] == rows["pivot"]) | (rows["n_blocks"] == 1)
         told = (ids != ids[roots]) | (rows["n_blocks"] > 1) & (ids != rows["pivot"])
         result = {name: rows[name][told] for name in ("id", "bucket", "n_bytes")}
-        yield {**result, "root": ids[roots][told], "loose": loose[told]}
+        yield {**result, "root": ids[roots][told], "reached": reached[told]}
 
-    schema = "id long, bucket long, n_bytes long, root long, loose boolean"
+    schema = "id long, bucket long, n_bytes long, root long, reached boolean"
     trees, found = workspace.save_measuring(
         map_groups(in_blocks, ["bucket", "block"], link_block, schema),
         "trees",
-        F.count_if("loose").alias("n_loose"),
+        F.count_if(~F.col("reached")).alias("n_stray"),
     )
     links = trees.selectExpr("id AS a", "root AS b")
-    if not found["n_loose"]:
+    if not found["n_stray"]:
         return links
 
     def link_tile(rows: Columns):
         ids, is_diagonal = rows["id"], rows["left"][0] == rows["right"][0]
         sides = np.arange(len(ids)) if is_diagonal else rows["block"]
-        roots = ids[_grow_trees(rows, test, np.flatnonzero(~rows["loose"]), sides)]
-        news = rows["loose"] & (ids != roots)
+        roots = ids[_grow_trees(rows, test, np.flatnonzero(rows["reached"]), sides)]
+        news = ~rows["reached"] & (ids != roots)
         yield {"a": ids[news], "b": roots[news]}
 
-    tiles = in_tiles(trees.drop("root"), payloads)
+    tiles = in_tiles(_with_loose(trees.drop("root"), find_sociable, workspace), payloads)
     return links.union(map_groups(tiles, TILE, link_tile, "a long, b long"))

@@ -2,7 +2,11 @@
 
 1. Each text gets a signature of 16-bit MinHash symbols. Texts with equal shingle sets collapse.
 2. The Hamming join groups all signatures that lie within its radius of each other.
-3. Only the texts in such groups are fetched, once, and linked by their exact Jaccard similarity.
+3. Only the texts in such groups are fetched, once, and their shingle sets stored. Within a group,
+   any two are linked if their exact Jaccard similarity suffices, whatever their signatures say.
+
+Pages made from one template can form a huge group without being near copies. Counting the shingles
+that each has to itself shows that most cannot be linked with each other, and those never meet.
 
 Two sets of similarity 0.75 differ in 30 of the 120 symbols on average. They exceed the radius of
 47 once in 5,000 cases, and at 0.8 less than once in a million. No false link is ever made.
@@ -23,15 +27,15 @@ from rowsieve.llm.buckets import spanning_links
 from rowsieve.llm.components import FINGERPRINT, connected_components, with_originals
 from rowsieve.llm.hamming import SYMBOL, HammingIndex, hamming_components
 from rowsieve.llm.tables import join_stored, one_row_per_id, texts
-from rowsieve.llm.tasks import Columns, gather, map_chunks
+from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups, scatter, shard_of
 from rowsieve.operators.skew import lookup_join
 from rowsieve.storage import Workspace
 
 _SHINGLES_PER_STEP = 1024
+_SHINGLES_PER_SHARD = 1 << 20
 
 _SKETCHES = (
-    "id long, n_bytes long, n_shingles long, fingerprint_high long, fingerprint_low long, "
-    "signature binary"
+    "id long, n_shingles long, fingerprint_high long, fingerprint_low long, signature binary"
 )
 
 
@@ -61,7 +65,6 @@ def _sketch(rows: Columns, width: int, n_symbols: int):
     fingerprints = gather(map(xxh3_128_digest, sets), np.int64)
     yield {
         "id": rows["doc_id"],
-        "n_bytes": list(map(len, rows["text"])),
         "n_shingles": list(map(len, sets)),
         "fingerprint_high": fingerprints[0::2],
         "fingerprint_low": fingerprints[1::2],
@@ -69,28 +72,69 @@ def _sketch(rows: Columns, width: int, n_symbols: int):
     }
 
 
-def _similar_enough(rows: Columns, width: int, threshold: Fraction, index: HammingIndex):
-    sets = [shingle_set(text, width) for text in rows["text"]]
-    sizes = np.array(list(map(len, sets)))
+def _similar_enough(rows: Columns, threshold: Fraction):
+    sizes = np.array(list(map(len, rows["shingles"]))) // 8
     starts = np.cumsum(sizes) - sizes
-    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    is_close = index.within_radius(rows)
+    distinct, shingles = np.unique(gather(rows["shingles"], np.uint64), return_inverse=True)
+    n_shared = np.add.reduceat(np.bincount(shingles)[shingles] > 1, starts, dtype=np.int64)
+
+    def suffices(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        union = sizes[one] + sizes[others] - common
+        return common * threshold.denominator >= union * threshold.numerator
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
-        verdicts = is_close(one, others)
+        verdicts = suffices(np.minimum(n_shared[one], n_shared[others]), one, others)
         close = others[verdicts]
         if len(close):
             held = np.zeros(len(distinct), bool)
             held[shingles[starts[one] : starts[one] + sizes[one]]] = True
             hits = held[shingles[ranges(starts[close], sizes[close])]]
             common = np.add.reduceat(hits, np.cumsum(sizes[close]) - sizes[close], dtype=np.int64)
-            union = sizes[one] + sizes[close] - common
-            verdicts[verdicts] = common * threshold.denominator >= union * threshold.numerator
+            verdicts[verdicts] = suffices(common, one, close)
         return verdicts
 
     return linked
 
 
+def _sole_owners(shingles: np.ndarray, ids: np.ndarray, is_sole: np.ndarray) -> dict:
+    """Each distinct shingle once, with one of its `ids`, and whether no other set has it."""
+    distinct, at, counts = np.unique(shingles, return_index=True, return_counts=True)
+    return {"shingles": distinct, "ids": ids[at], "is_sole": is_sole[at] & (counts == 1)}
+
+
+def _sociable(ids: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those of `ids` that share enough with the others to be the smaller set of a link.
+
+    That one has at least `2t / (1 + t)` of its shingles in the larger. A chunk sends a shingle
+    once, so those of a template do not gather anywhere.
+    """
+    sets = join_stored(sets, ids, "id", "left_semi")
+    sizes = sets.selectExpr("id", "octet_length(shingles) div 8 AS size")
+    n_shards = (sizes.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_SHARD + 1
+
+    def in_chunk(rows: Columns):
+        owners = np.repeat(rows["id"], [len(shingles) // 8 for shingles in rows["shingles"]])
+        is_sole = np.ones(len(owners), bool)
+        found = _sole_owners(gather(rows["shingles"], np.uint64), owners, is_sole)
+        yield scatter(shard_of(found["shingles"], n_shards), **found)
+
+    def in_shard(rows: Columns):
+        types = {"shingles": np.uint64, "ids": np.int64, "is_sole": bool}
+        found = _sole_owners(*(gather(rows[name], dtype) for name, dtype in types.items()))
+        owners, n_own = np.unique(found["ids"][found["is_sole"]], return_counts=True)
+        yield {"id": owners, "n_own": n_own}
+
+    sent = map_chunks(sets, in_chunk, "shard long, shingles binary, ids binary, is_sole binary")
+    counts = map_groups(sent, ["shard"], in_shard, "id long, n_own long").unionByName(sizes, True)
+    spare = (1 - threshold) / (1 + threshold)
+    return (
+        counts.groupBy("id")
+        .agg(F.expr("zeroifnull(sum(n_own)) AS n_own"), F.max("size").alias("size"))
+        .where(F.col("n_own") * spare.denominator <= F.col("size") * spare.numerator)
+        .select("id")
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame,
     threshold: Fraction = Fraction(3, 4),
@@ -102,7 +146,7 @@ def find_near_duplicates(
     Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of at
     least `threshold`; a lower threshold than the default needs an `index` with shorter chunks. A
     text of fewer words is one shingle. A null or blank text has none and is linked with nothing.
-    Rows that share an id count once, with the greatest text.
+    Rows that share an id count once, with the greatest text, and no rows give no rows.
     """
     index, workspace = index or HammingIndex(), Workspace(docs.sparkSession, "near-duplicates")
     rows = texts(one_row_per_id(docs))
@@ -113,11 +157,17 @@ def find_near_duplicates(
     )
     distinct = sketches.where("id = original AND n_shingles > 0")
 
+    def shingle(chunk: Columns):
+        sets = [shingle_set(text, width).tobytes() for text in chunk["text"]]
+        yield {"id": chunk["id"], "shingles": sets}
+
     groups = hamming_components(distinct, index).withColumnRenamed("component_id", "bucket")
-    suspects = workspace.save(join_stored(distinct, groups, "id"), "suspects")
-    payloads = join_stored(rows.toDF("id", "text"), suspects.select("id", "signature"), "id")
-    test = partial(_similar_enough, width=width, threshold=Fraction(threshold), index=index)
-    components = connected_components(spanning_links(suspects, payloads, test))
+    suspects = join_stored(distinct.selectExpr("id", "8 * n_shingles AS n_bytes"), groups, "id")
+    fetched = join_stored(rows.toDF("id", "text"), groups.select("id"), "id", "left_semi")
+    sets = workspace.save(map_chunks(fetched, shingle, "id long, shingles binary"), "sets")
+    test = partial(_similar_enough, threshold=Fraction(threshold))
+    find_sociable = partial(_sociable, sets=sets, threshold=Fraction(threshold))
+    components = connected_components(spanning_links(suspects, sets, test, find_sociable))
 
     labelled = lookup_join(sketches, components.withColumnRenamed("id", "original"), ["original"])
     return labelled.selectExpr(

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowsieve.llm import buckets, jobs
+from rowsieve.llm import buckets, jobs, near_duplicates
 from rowsieve.llm.components import connected_components
 from rowsieve.llm.hamming import SYMBOL, HammingIndex, hamming_components
 from rowsieve.llm.near_duplicates import find_near_duplicates
@@ -87,6 +87,32 @@ def test_near_duplicates_among_odd_rows(spark, monkeypatch, cramped):
     assert_matches_all_pairs(find_near_duplicates(documents(spark, rows)), dict(enumerate(texts)))
 
 
+def test_templated_pages_do_not_all_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_WEIGHT", 30 * buckets.MEMBER_WEIGHT)
+    pages = [f"{prose(168, 0)} {prose(36, seed)}" for seed in range(1, 300)]
+    texts = dict(enumerate([*pages, *(edited(page, 2, 0) for page in pages[::60])]))
+    in_tiles, n_copies = buckets.in_tiles, []
+
+    def counted(members, payloads):
+        tiles = in_tiles(members, payloads)
+        n_copies.extend([tiles.count()] * ("shingles" in payloads.columns))
+        return tiles
+
+    monkeypatch.setattr(buckets, "in_tiles", counted)
+    assert_matches_all_pairs(find_near_duplicates(documents(spark, texts.items())), texts)
+    # Letting all of them meet would copy each page into eleven tiles.
+    assert sum(n_copies) < 1.5 * len(texts)
+
+
+def test_fetched_texts_are_linked_whatever_their_signatures_say(spark, monkeypatch):
+    # The signatures of these two are known to lie outside the radius.
+    words = [f"w4874x{n}" for n in range(8)]
+    texts = {1: " ".join(words), 2: " ".join(words[:7])}
+    one_group = spark.createDataFrame([(1, 1), (2, 1)], "id long, component_id long")
+    monkeypatch.setattr(near_duplicates, "hamming_components", lambda *_: one_group)
+    assert_matches_all_pairs(find_near_duplicates(documents(spark, texts.items())), texts)
+
+
 def test_the_job_matches_all_pairs(spark, sample_data):
     result = jobs.near_duplicate_documents(spark, sample_data)
     assert_distributed(result)
