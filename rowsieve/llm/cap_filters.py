@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 
 from rowsieve.llm.arrays import ranges
-from rowsieve.llm.vectors import random_rotation
 
 N_BLOCKS = 3
 
@@ -24,7 +23,12 @@ LEAST_WIDTH = 48
 # Filters of one rotation share codewords and tend to be passed together. Few of them under many
 # rotations therefore find a pair with fewer postings than many under few.
 FILTERS_PER_CODE = 4
-_TRIALS = 1500
+
+# What one rotation finds is measured on so many pairs at each of these cosines, in up to so many
+# dimensions. Below the first cosine, filters need too many rotations to be of use.
+_TRIALS, _TRIAL_WIDTH = 3000, 384
+LEAST_COSINE = 0.55
+_TRIAL_COSINES = np.linspace(LEAST_COSINE, 1, 10)
 
 
 @dataclass(frozen=True)
@@ -61,22 +65,44 @@ class ProductCode:
         return rows, filters
 
 
+def _rotated(points: np.ndarray, seed: int) -> np.ndarray:
+    """Random signs and a Hartley transform: orthogonal, and made from the seed without a matrix."""
+    signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), points.shape[1])
+    spectrum = np.fft.fft(points * signs, norm="ortho")
+    return spectrum.real - spectrum.imag
+
+
 @dataclass(frozen=True)
 class CapFilters:
-    """A product code under several independent rotations."""
+    """A product code under as many rotations as a vector needs.
+
+    `hit_rates` says how often one rotation brings a pair together, at each trial cosine.
+    """
 
     code: ProductCode
-    rotations: np.ndarray
+    hit_rates: np.ndarray
+    miss_rate: float
 
     @property
     def width(self) -> int:
-        return self.rotations.shape[1]
+        return N_BLOCKS * self.code.codewords.shape[1]
+
+    def passed_by(self, units: np.ndarray, cosines) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a row of `units` and a filter that it passes.
 
-    def passed_by(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a row of `units` and a filter that it passes."""
-        decoded = [self.code.decode(units @ rotation) for rotation in self.rotations]
-        filters = [found * len(decoded) + turn for turn, (_, found) in enumerate(decoded)]
-        return np.concatenate([rows for rows, _ in decoded]), np.concatenate(filters)
+        A row goes through enough rotations to miss a partner at its own of the `cosines` with no
+        more than the chance `miss_rate`.
+        """
+        hit_rates = np.exp(np.interp(cosines, _TRIAL_COSINES, np.log(self.hit_rates)))
+        n_turns = np.broadcast_to(np.log(self.miss_rate) / np.log1p(-hit_rates), len(units))
+        padded = np.pad(units.astype(np.float32), ((0, 0), (0, self.width - units.shape[1])))
+        spread, rows, filters = _rotated(padded, 0), [], []
+        for turn in range(math.ceil(n_turns.max(initial=1))):
+            taking = np.flatnonzero(n_turns > turn)
+            passing, passed = self.code.decode(_rotated(spread[taking], turn + 1))
+            rows.append(taking[passing])
+            filters.append(passed + turn * self.code.codewords.shape[2] ** N_BLOCKS)
+        return np.concatenate(rows), np.concatenate(filters)
 
 
 def _directions(n: int, width: int, rng: np.random.Generator) -> np.ndarray:
@@ -91,31 +117,30 @@ def _cap_level(width: int, share: float) -> float:
     return float(np.interp(share, cumulated / cumulated[-1], levels))
 
 
-def design_filters(
-    n_vectors: int, width: int, threshold: float, miss_rate: float, seed: int = 0
-) -> CapFilters:
-    """Filters that a pair at the cosine `threshold` fails to share with the chance `miss_rate`.
-
-    The code grows with `n_vectors`, so that unrelated vectors rarely meet. What one rotation
-    misses is measured on random pairs at the threshold, and enough rotations are taken.
-    """
-    rng = np.random.default_rng(seed)
+def _product_code(n_vectors: int, width: int, rng: np.random.Generator) -> ProductCode:
     block_width = math.ceil(max(width, LEAST_WIDTH) / N_BLOCKS)
-    width = block_width * N_BLOCKS
     n_words = max(32, math.ceil((8 * FILTERS_PER_CODE * n_vectors) ** (1 / N_BLOCKS)))
     codewords = np.stack([_directions(n_words, block_width, rng).T for _ in range(N_BLOCKS)])
-    level = _cap_level(width, FILTERS_PER_CODE / n_words**N_BLOCKS)
-    code = ProductCode((codewords / math.sqrt(N_BLOCKS)).astype(np.float32), level)
+    level = _cap_level(block_width * N_BLOCKS, FILTERS_PER_CODE / n_words**N_BLOCKS)
+    return ProductCode((codewords / math.sqrt(N_BLOCKS)).astype(np.float32), level)
+
+
+def design_filters(n_vectors: int, width: int, miss_rate: float, seed: int = 0) -> CapFilters:
+    """Filters for vectors that spread over the sphere. Equal arguments give equal filters.
 
-    first, aside = _directions(_TRIALS, width, rng), _directions(_TRIALS, width, rng)
+    The code grows with `n_vectors`, so that unrelated vectors rarely meet.
+    """
+    rng = np.random.default_rng(seed)
+    code = _product_code(n_vectors, width, rng)
+    tried = code if width <= _TRIAL_WIDTH else _product_code(n_vectors, _TRIAL_WIDTH, rng)
+    first, aside = (_directions(_TRIALS, N_BLOCKS * tried.codewords.shape[1], rng) for _ in "ab")
     aside -= first * (first * aside).sum(axis=1, keepdims=True)
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    second = threshold * first + math.sqrt(1 - threshold**2) * aside
-    passed = [filters * _TRIALS + rows for rows, filters in map(code.decode, (first, second))]
-    n_met = len(np.unique(np.intersect1d(*passed) % _TRIALS))
-    if n_met < _TRIALS / 50:
-        raise ValueError(f"a cosine of {threshold} is too low for these filters")
-    n_rotations = math.ceil(math.log(miss_rate) / math.log(1 - n_met / (_TRIALS + 1)))
-    return CapFilters(
-        code, np.stack([random_rotation(width, width, rng) for _ in range(n_rotations)])
-    )
+
+    def passed(cosine: float) -> np.ndarray:
+        rows, filters = tried.decode(cosine * first + math.sqrt(1 - cosine**2) * aside)
+        return filters * _TRIALS + rows
+
+    own = passed(1)
+    met = [np.unique(np.intersect1d(own, passed(cosine)) % _TRIALS) for cosine in _TRIAL_COSINES]
+    return CapFilters(code, np.maximum(list(map(len, met)), 1) / (_TRIALS + 1), miss_rate)

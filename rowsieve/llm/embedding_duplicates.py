@@ -2,7 +2,11 @@
 
 1. Equal vectors collapse, and each distinct one is list-decoded to the filters it passes.
 2. Vectors that share a filter are verified by their exact cosine, which yields the components.
-3. Links are counted within each component, so all of them count, whichever filter found them.
+3. Each link is counted in the first filter that its two vectors share.
+
+Embeddings usually lean towards a common mean, which would put most of them into the same few caps.
+So filters see each vector's direction from its group's mean. Moving the origin keeps distances,
+and the distance of the threshold then stands for a wider angle the nearer a vector is to the mean.
 """
 
 from __future__ import annotations
@@ -15,95 +19,138 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.arrays import extend
 from rowsieve.llm.buckets import TILE, in_tiles, shared_buckets, spanning_links
-from rowsieve.llm.cap_filters import design_filters
+from rowsieve.llm.cap_filters import LEAST_COSINE, CapFilters, design_filters
 from rowsieve.llm.components import FINGERPRINT, connected_components, with_originals
 from rowsieve.llm.tables import join_stored
 from rowsieve.llm.tasks import Columns, map_chunks, map_groups
-from rowsieve.llm.vectors import unit_matrix, vector_rows
+from rowsieve.llm.vectors import by_length, unit_matrix, vector_rows
 from rowsieve.operators.skew import lookup_join
 from rowsieve.storage import Workspace
 
+# A mean is taken as if so many more vectors lay at the origin, so small groups are hardly moved.
+_UNSEEN_VECTORS = 100
 
-def _components(
-    distinct: DataFrame, threshold: float, miss_rate: float, workspace: Workspace
-) -> DataFrame:
-    n_vectors, width = distinct.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
-    filters = design_filters(n_vectors, width, threshold, miss_rate)
+# The one filter of the vectors that are too near their mean to have a telling direction from it.
+_CORE = -1
+
+_LENGTH = "sqrt(aggregate({0}, 0D, (total, x) -> total + double(x) * x))".format
 
-    def post(rows: Columns):
-        owners, passed = filters.passed_by(unit_matrix(rows["vector"], filters.width))
-        buckets = extend(rows["scope"][owners].view(np.uint64), passed.view(np.uint64))
-        yield {"id": rows["id"][owners], "bucket": buckets.view(np.int64)}
 
-    def close_enough(rows: Columns):
-        units, scopes = unit_matrix(rows["vector"], width), rows["scope"]
+def _sums_of_units(vectors: DataFrame, key: str) -> DataFrame:
+    """Per `key`, whose vectors have one length: `n_vectors` and the `total` of their units."""
+
+    def in_chunk(rows: Columns):
+        for places, units in by_length(rows["vector"]):
+            keys, owners, counts = np.unique(rows[key][places], False, True, True)
+            totals = np.add.reduceat(units[np.argsort(owners)], np.cumsum(counts) - counts)
+            yield {key: keys, "n_vectors": counts, "total": list(totals)}
+
+    schema = f"{key} long, n_vectors long, total array<double>"
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "total")))
+    return (
+        map_chunks(vectors.select(key, "vector"), in_chunk, schema)
+        .select(key, "n_vectors", F.posexplode("total"))
+        .groupBy(key, "pos")
+        .agg(F.sum("n_vectors").alias("n_vectors"), F.sum("col").alias("total"))
+        .groupBy(key)
+        .agg(F.max("n_vectors").alias("n_vectors"), in_order["total"].alias("total"))
+    )
 
-        def linked(one: int, others: np.ndarray) -> np.ndarray:
-            return (units[others] @ units[one] >= threshold) & (scopes[others] == scopes[one])
 
-        return linked
+def centred_filters(
+    offsets: np.ndarray, threshold: float, filters: CapFilters
+) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a row and a filter that it passes, for unit vectors less their mean."""
+    radii = np.linalg.norm(offsets, axis=1).clip(1e-9)
+    cosines = 1 - (1 - threshold) / radii**2
+    # The two kinds overlap, so that a pair on both sides of the border meets in one of them.
+    outer, inner = np.flatnonzero(cosines > 0.4), np.flatnonzero(cosines < LEAST_COSINE)
+    rows, passed = filters.passed_by(offsets[outer] / radii[outer, None], cosines[outer])
+    return np.append(outer[rows], inner), np.append(passed, np.repeat(_CORE, len(inner)))
 
-    payloads = distinct.select("id", "scope", "vector")
-    postings = workspace.save(map_chunks(payloads, post, "id long, bucket long", 512), "postings")
-    members = shared_buckets(postings).withColumn("n_bytes", F.lit(8 * width).cast("long"))
-    return connected_components(spanning_links(members, payloads, close_enough))
 
+def _postings(distinct: DataFrame, means: DataFrame, threshold: float, miss_rate: float):
+    designs: dict[tuple[int, int], CapFilters] = {}
 
-def _count_links(members: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
-    """Per stored member of a component `bucket`, the copies of the other members linked with it.
+    def post(rows: Columns):
+        for places, units in by_length(rows["vector"]):
+            n_vectors = rows["n_vectors"][places]
+            centres = np.stack(rows["total"][places]) / (n_vectors + _UNSEEN_VECTORS)[:, None]
+            scales = np.ceil(np.log2(n_vectors.clip(1024))).astype(int)
+            for scale in np.unique(scales).tolist():
+                if (design := (1 << scale, units.shape[1])) not in designs:
+                    designs[design] = design_filters(*design, miss_rate)
+                offsets = (units - centres)[scales == scale]
+                passing, passed = centred_filters(offsets, threshold, designs[design])
+                owners = places[scales == scale][passing]
+                buckets = extend(rows["scope"][owners].view(np.uint64), passed.view(np.uint64))
+                sizes = np.repeat(units[0].nbytes, len(owners))
+                yield {"id": rows["id"][owners], "bucket": buckets.view(np.int64), "n_bytes": sizes}
+
+    rows = lookup_join(distinct.select("id", "scope", "vector"), means, ["scope"], "inner")
+    return map_chunks(rows, post, "id long, bucket long, n_bytes long", 1024)
+
+
+def _count_links(
+    members: DataFrame, postings: DataFrame, threshold: float, workspace: Workspace
+) -> DataFrame:
+    """Per stored member of a `component_id`, the copies of the other members linked with it.
 
     Members within half the threshold's angle of their component's centre are all linked with each
-    other, by the triangle inequality. Only the rest are compared, so a huge tight cluster is cheap.
+    other, by the triangle inequality, so a huge tight cluster is counted without pairs. The loose
+    rest are compared with those that share a filter with them.
     """
-    length = "sqrt(aggregate({0}, 0D, (total, x) -> total + double(x) * x))".format
-    centres = (
-        members.selectExpr("bucket", f"{length('vector')} AS length", "posexplode(vector)")
-        .groupBy("bucket", "pos")
-        .agg(F.sum(F.try_divide("col", "length")).alias("total"))
-        .groupBy("bucket")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
-    )
-    inner = "aggregate(zip_with(vector, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    to_centre = F.expr(f"try_divide({inner}, {length('vector')} * {length('centre')})")
+    centres = workspace.save(_sums_of_units(members, "component_id"), "centres")
+    inner = "aggregate(zip_with(vector, total, (x, y) -> x * y), 0D, (so_far, x) -> so_far + x)"
+    to_centre = F.expr(f"try_divide({inner}, {_LENGTH('vector')} * {_LENGTH('total')})")
     is_tight = to_centre.between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
-    judged = lookup_join(members, workspace.save(centres, "centres"), ["bucket"]).select(
-        "id",
-        "bucket",
-        "n_copies",
-        (8 * F.size("vector")).cast("long").alias("n_bytes"),
-        F.coalesce(~is_tight, F.lit(True)).alias("loose"),
+    judged = lookup_join(members, centres, ["component_id"]).select(
+        "id", "component_id", "n_copies", "n_bytes", (~is_tight.eqNullSafe(True)).alias("loose")
     )
-    judged = workspace.save(judged, "judged")
+    judged, found = workspace.save_measuring(judged, "judged", F.count_if("loose").alias("n_loose"))
+    tight = judged.where("NOT loose")
+    totals = tight.groupBy("component_id").agg(F.sum("n_copies").alias("n_tight"))
+    counts = lookup_join(tight, workspace.save(totals, "tight"), ["component_id"]).selectExpr(
+        "id", "n_tight - n_copies AS n_links"
+    )
+    if not found["n_loose"]:
+        return counts
 
     def count_in_tile(rows: Columns):
-        units = unit_matrix(rows["vector"], len(rows["vector"][0]))
+        units = unit_matrix(rows["vector"])
         left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("left", "right"))
         linked = (units[left] @ units[right].T >= threshold) & (left[:, None] != right)
+        owners = np.repeat(np.arange(len(units)), list(map(len, rows["buckets"])))
+        buckets = np.concatenate(rows["buckets"])
+        is_earlier = buckets < rows["bucket"][0]
+        earlier, columns = np.unique(buckets[is_earlier], return_inverse=True)
+        is_in = np.zeros((len(units), len(earlier)), np.float32)
+        is_in[owners[is_earlier], columns] = 1
+        linked &= is_in[left] @ is_in[right].T == 0
         yield {"id": rows["id"][left], "n_links": linked @ rows["n_copies"][right]}
         if rows["left"][0] != rows["right"][0]:
             yield {"id": rows["id"][right], "n_links": rows["n_copies"][left] @ linked}
 
-    tiles = in_tiles(judged, members.select("id", "vector"))
-    tight = judged.where("NOT loose")
-    totals = workspace.save(
-        tight.groupBy("bucket").agg(F.sum("n_copies").alias("n_tight")), "tight"
-    )
-    among_tight = lookup_join(tight, totals, ["bucket"]).selectExpr("id", "n_tight - n_copies")
-    counts = map_groups(tiles, TILE, count_in_tile, "id long, n_links long").union(among_tight)
+    placed = workspace.save(join_stored(postings.select("id", "bucket"), judged, "id"), "placed")
+    buckets = placed.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    tiles = in_tiles(placed, members.select("id", "vector").join(buckets.hint("merge"), "id"))
+    counts = map_groups(tiles, TILE, count_in_tile, "id long, n_links long").union(counts)
     return counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
 def find_embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, within: str | None = None, miss_rate: float = 1e-3
+    vectors: DataFrame, threshold: float = 0.93, within: str | None = None, miss_rate: float = 1e-4
 ) -> DataFrame:
     """Per vector: `vec_id`, `n_links`, `component_id`, and `kept` for a component's least id.
 
     Vectors of one length are linked if their cosine is at least `threshold` and, where `within`
-    names a column, they have the same value there. A pair right at the threshold is missed with the
-    chance `miss_rate`, closer pairs far more rarely, and no false link is made. A vector that is
-    null or zero, holds a null or non-finite component, or has a null `within` is linked with
-    nothing. Rows that share an id count once, with the greatest embedding.
+    names a column, they have the same value there. A pair right at the threshold is missed with
+    about the chance `miss_rate`, closer pairs far more rarely, and no false link is made. A vector
+    that is null or zero, holds a null or non-finite component, or has a null `within` links with
+    nothing. Rows that share an id count once, with the greatest embedding; no rows give no rows.
     """
+    if threshold < LEAST_COSINE:
+        raise ValueError(f"a cosine of {threshold} is too low for these filters")
     workspace = Workspace(vectors.sparkSession, "embedding-duplicates")
     rows = vector_rows(vectors, (F.col(within) if within else F.lit(0)).alias("group"))
     takes_part = F.col("vector").isNotNull() & F.col("group").isNotNull()
@@ -116,13 +163,22 @@ def find_embedding_duplicates(
     rows = with_originals(workspace.save(rows, "vectors"), workspace)
     distinct = rows.where("id = original AND scope IS NOT NULL")
 
-    components = _components(distinct, threshold, miss_rate, workspace).toDF("id", "bucket")
-    members = join_stored(distinct.select("id", "vector", "n_copies"), components, "id")
-    counts = _count_links(workspace.save(members, "members"), threshold, workspace)
+    def close_enough(chunk: Columns):
+        units = unit_matrix(chunk["vector"])
+        return lambda one, others: units[others] @ units[one] >= threshold
+
+    means = workspace.save(_sums_of_units(distinct, "scope").where("n_vectors > 1"), "means")
+    postings = workspace.save(_postings(distinct, means, threshold, miss_rate), "postings")
+    shared = workspace.save(shared_buckets(postings), "shared")
+    links = spanning_links(shared, distinct.select("id", "vector"), close_enough)
+    components = connected_components(links)
+    described = distinct.selectExpr("id", "vector", "n_copies", "8L * size(vector) AS n_bytes")
+    members = workspace.save(join_stored(described, components, "id"), "members")
+    counts = _count_links(members, shared, threshold, workspace)
     linked = workspace.save(join_stored(counts, components, "id"), "linked")
     return lookup_join(rows, linked.withColumnRenamed("id", "original"), ["original"]).selectExpr(
         "id AS vec_id",
         "nvl(n_links, 0) + n_copies - 1 AS n_links",
-        "nvl(bucket, original) AS component_id",
-        "id = nvl(bucket, original) AS kept",
+        "nvl(component_id, original) AS component_id",
+        "id = nvl(component_id, original) AS kept",
     )

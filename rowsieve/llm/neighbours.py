@@ -5,6 +5,11 @@ code is cut into substrings, each the key of a table. By pigeonhole, probing all
 to `e` flipped bits finds every code within the Hamming radius `m * (e + 1) - 1`. Those are reranked
 by their exact cosine.
 
+The search is a join on substrings. A table is divided into cells by the leading bits of its key,
+and a query goes only to the cells within its errors. Cells hold codes and no floats. The ids found
+there go on to the shard that holds their vectors. So a round moves every code and vector once,
+however many queries there are.
+
 The radius is not a setting. A query widens it until a vector as near as its k-th best so far would
 have been found with the chance `recall`. That stops early on clustered data; on data without any
 structure, probing comes to touch most codes and saves only the arithmetic on floats.
@@ -13,31 +18,43 @@ structure, probing comes to touch most codes and saves only the arithmetic on fl
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.llm.arrays import ranges
-from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups
-from rowsieve.llm.vectors import random_rotation, unit_matrix, vector_rows
+from rowsieve.frames import union_all
+from rowsieve.llm.arrays import mix, ranges
+from rowsieve.llm.tables import join_stored
+from rowsieve.llm.tasks import Columns, gather, map_chunks, scatter, shard_of, stream_groups
+from rowsieve.llm.vectors import by_length, random_rotation, unit_matrix, vector_rows
+from rowsieve.operators.skew import lookup_join
 from rowsieve.storage import Workspace
 
-CODE_BITS = 128
+N_TABLES, SUBSTRING_BITS = 8, 16
+CODE_BITS = N_TABLES * SUBSTRING_BITS
 
-# A task holds one shard of the index and one block of queries.
+# A task holds one cell of codes, or one shard of vectors, and lets the queries stream past it.
+CELL_CODES = 1 << 16
 SHARD_VECTORS, SHARD_COMPONENTS = 1 << 15, 1 << 22
-BLOCK_QUERIES = 1024
+
+# Codes are made from at most so many coordinates. The rest are folded onto them.
+_WIDEST = 4096
 
 _ROTATION_STEPS = 20
 
 # A query reranks at least so many candidates for each neighbour it asks for.
 _LEAST_CANDIDATES = 8
 
-# Given a shard's rows and unit vectors: a search from a query's unit vector and allowed rows.
-_Search = Callable[[Columns, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Two errors to a table, which reaches into a query's own cluster.
+_FIRST_RADIUS = 3 * N_TABLES - 1
+
+_CELL, _PROBE = ["table", "prefix"], ("id", "code", "beyond", "radius")
+_FOUND = "query_id long, vec_id long, score double, n_ranked long"
 
 
 def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -59,37 +76,54 @@ def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
     return np.hstack(parts)
 
 
-def encode(units: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    return np.packbits(units @ rotation > 0, axis=-1)
+def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors of any lengths as rows of `width`: padded, or folded with scrambled signs."""
+    matrix = np.zeros((len(vectors), width))
+    for places, units in by_length(vectors):
+        folds = np.pad(units, ((0, 0), (0, -units.shape[1] % width))).reshape(len(units), -1, width)
+        folds[:, 1:] *= np.random.default_rng(0).choice([-1, 1], folds[0, 1:].shape)
+        matrix[places] = folds.sum(axis=1)
+    return matrix
+
+
+def encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """Each vector's code as a row of substrings."""
+    return np.packbits(_fitted(vectors, len(rotation)) @ rotation > 0, axis=1).view(np.uint16)
+
+
+class Flips:
+    """The ways to get up to some number of `n_bits` wrong."""
+
+    def __init__(self, n_bits: int):
+        n_set = np.bitwise_count(np.arange(1 << n_bits))
+        self.masks, self.ends = np.argsort(n_set, kind="stable"), np.cumsum(np.bincount(n_set))
+
+    def up_to(self, n_errors: int) -> np.ndarray:
+        return self.masks[: self.ends[min(n_errors, len(self.ends) - 1)]]
 
 
-class MultiIndex:
-    """One table per substring of some codes. Few codes get shorter substrings."""
+class Cell:
+    """Codes whose substring `table` has the same `prefix_bits` in front, indexed by its others."""
 
-    def __init__(self, codes: np.ndarray):
-        self.substring = np.dtype(np.uint16 if len(codes) > 2048 else np.uint8)
-        self.substring_bits = 8 * self.substring.itemsize
-        self.n_tables = CODE_BITS // self.substring_bits
-        self.table_starts = np.arange(self.n_tables) << self.substring_bits
+    def __init__(self, codes: np.ndarray, table: int, prefix_bits: int):
+        self.codes, self.table, self.n_bits = codes, table, SUBSTRING_BITS - prefix_bits
         self.words = np.ascontiguousarray(codes.view(np.uint64).T)
-        slots = (codes.view(self.substring) + self.table_starts).ravel()
-        self.rows = np.argsort(slots) // self.n_tables
-        self.sizes = np.bincount(slots, minlength=self.n_tables << self.substring_bits)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        masks = np.arange(1 << self.substring_bits)
-        self.flips = [masks[np.bitwise_count(masks) == n] for n in range(self.substring_bits + 1)]
-
-    def widening(self, code: np.ndarray):
-        """Yield growing radii, each with the distances of all codes within it and some beyond."""
-        distances = np.full(self.words.shape[1], CODE_BITS + 1, np.uint8)
-        own_slots = code.view(self.substring) + self.table_starts
-        for errors, flips in enumerate(self.flips):
-            slots = (own_slots[:, None] ^ flips).ravel()
-            slots = slots[self.sizes[slots] > 0]
-            hits = self.rows[ranges(self.starts[slots], self.sizes[slots])]
-            pairs = zip(self.words, code.view(np.uint64), strict=True)
-            distances[hits] = sum(np.bitwise_count(words[hits] ^ own) for words, own in pairs)
-            yield min(self.n_tables * (errors + 1) - 1, CODE_BITS), distances
+        keys = codes[:, table].astype(np.int64) % (1 << self.n_bits)
+        self.rows, self.sizes = np.argsort(keys), np.bincount(keys, minlength=1 << self.n_bits)
+        self.starts, self.flips = np.cumsum(self.sizes) - self.sizes, Flips(self.n_bits)
+
+    def probe(self, code: np.ndarray, beyond: int, radius: int) -> np.ndarray:
+        """The rows farther than `beyond` and within `radius` that no earlier table would find."""
+        errors, own = radius // N_TABLES, int(code[self.table])
+        spent = ((own ^ int(self.codes[0, self.table])) >> self.n_bits).bit_count()
+        slots = own % (1 << self.n_bits) ^ self.flips.up_to(errors - spent)
+        slots = slots[self.sizes[slots] > 0]
+        hits = self.rows[ranges(self.starts[slots], self.sizes[slots])]
+        pairs = zip(self.words, code.view(np.uint64), strict=True)
+        distances = sum(np.bitwise_count(words[hits] ^ word) for words, word in pairs)
+        hits = hits[(distances > beyond) & (distances <= radius)]
+        earlier = np.bitwise_count(self.codes[hits, : self.table] ^ code[: self.table])
+        return hits[(earlier > errors).all(axis=1)]
 
 
 def radius_for(cosine: float, recall: float) -> int:
@@ -107,86 +141,167 @@ def radius_for(cosine: float, recall: float) -> int:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`rows` is a stored table of `id`, `vector` and `code`."""
+    """Two stored tables: `rows` of `id`, `vector`, `code` and `shard`, and the filled `cells`.
+
+    A cell with too many codes, as from a huge cluster, is divided into `n_parts`.
+    """
 
     rows: DataFrame
+    cells: DataFrame
     rotation: np.ndarray
     n_vectors: int
+    n_shards: int
+    prefix_bits: int
+
+
+def _in_cells(rows: DataFrame, prefix_bits: int) -> DataFrame:
+    entries = rows.selectExpr("id", "code", "posexplode(substrings) AS (table, key)")
+    prefix = F.shiftright("key", SUBSTRING_BITS - prefix_bits)
+    return entries.withColumn("prefix", prefix).drop("key")
 
 
 def build_index(vectors: DataFrame, sample_size: int = 10_000) -> VectorIndex:
     """Index every vector. The rotation is learned from at most `sample_size`, drawn by id hash.
 
-    Vectors that are null, zero, or hold a null or non-finite component take no part. Rows that
-    share an id count once, with the greatest embedding.
+    Vectors that are null, zero, or hold a null or non-finite component take no part. A few that
+    are far longer than the rest cost only their own room. Rows that share an id count once, with
+    the greatest embedding, and no rows make an empty index.
     """
     rows = vector_rows(vectors).where("vector IS NOT NULL")
-    n_vectors, width = rows.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
+    n_vectors, n_components, width = rows.selectExpr(
+        "count(*)",
+        "zeroifnull(sum(size(vector)))",
+        f"least(nvl(percentile_approx(size(vector), 0.99), 1), {_WIDEST})",
+    ).first()
     draw = F.xxhash64("id")
-    one_in = max(1, n_vectors // sample_size)
-    drawn = rows.where(draw % one_in == 0).orderBy(draw).limit(sample_size)
-    sample = drawn.toArrow()["vector"].to_numpy(zero_copy_only=False)
-    rotation = learn_rotation(unit_matrix(sample, width) if len(sample) else np.zeros((0, width)))
+    is_drawn = (draw % max(1, n_vectors // sample_size) == 0) & (F.size("vector") <= width)
+    sample = rows.where(is_drawn).orderBy(draw).limit(sample_size).toArrow()["vector"]
+    rotation = learn_rotation(_fitted(sample.to_numpy(zero_copy_only=False), width))
+    n_shards = max(n_vectors // SHARD_VECTORS, n_components // SHARD_COMPONENTS) + 1
+    prefix_bits = min((n_vectors // CELL_CODES).bit_length(), SUBSTRING_BITS)
 
     def with_codes(chunk: Columns):
-        codes = encode(unit_matrix(chunk["vector"], width), rotation)
-        yield {**chunk, "code": [code.tobytes() for code in codes]}
-
-    schema = f"id long, vector {dict(rows.dtypes)['vector']}, code binary"
-    stored = Workspace(vectors.sparkSession, "index").save(
-        map_chunks(rows, with_codes, schema), "rows"
+        codes = encode(chunk["vector"], rotation)
+        yield {
+            **chunk,
+            "code": [code.tobytes() for code in codes],
+            "substrings": list(codes.astype(np.int32)),
+            "shard": _shard_of(chunk["id"], n_shards),
+        }
+
+    workspace, kind = Workspace(vectors.sparkSession, "index"), dict(rows.dtypes)["vector"]
+    schema = f"id long, vector {kind}, code binary, substrings array<int>, shard long"
+    stored = workspace.save(map_chunks(rows, with_codes, schema), "rows")
+    n_parts = F.ceil(F.count("*") / CELL_CODES).alias("n_parts")
+    cells = workspace.save(_in_cells(stored, prefix_bits).groupBy(*_CELL).agg(n_parts), "cells")
+    return VectorIndex(stored, cells, rotation, n_vectors, n_shards, prefix_bits)
+
+
+def _shard_of(ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return shard_of(mix(ids.view(np.uint64)), n_shards)
+
+
+def _meet(held: DataFrame, asking: DataFrame, keys: list[str], work, schema: str) -> DataFrame:
+    """For each value of `keys`, call `work` on its `held` rows and a stream of those `asking`."""
+
+    def in_group(stream: Iterator[Columns]):
+        parts = []
+        for rows in stream:
+            parts.append({name: column[~rows["asks"]] for name, column in rows.items()})
+            if rows["asks"].any():
+                whole = {name: np.concatenate([part[name] for part in parts]) for name in rows}
+                first = {name: column[rows["asks"]] for name, column in rows.items()}
+                yield from work(whole, chain([first], stream)) if len(whole["id"]) else ()
+                return
+
+    sides = [held.withColumn("asks", F.lit(False)), asking.withColumn("asks", F.lit(True))]
+    return stream_groups(union_all(sides), keys, in_group, schema, order=["asks", "id"])
+
+
+def _probes(rows: Columns, rotation: np.ndarray, prefix_bits: int):
+    flips, codes = Flips(prefix_bits), encode(rows["vector"], rotation)
+    for at, code in enumerate(codes):
+        own = code.astype(np.int32)[:, None] >> SUBSTRING_BITS - prefix_bits
+        prefixes = own ^ flips.up_to(rows["radius"][at] // N_TABLES).astype(np.int32)
+        yield {
+            **{key: np.repeat(rows[key][at], prefixes.size) for key in ("id", "beyond", "radius")},
+            "code": [code.tobytes()] * prefixes.size,
+            "table": np.repeat(np.arange(N_TABLES, dtype=np.int32), prefixes.shape[1]),
+            "prefix": prefixes.ravel(),
+        }
+
+
+def _candidates(index: VectorIndex, rows: DataFrame, asking: DataFrame) -> DataFrame:
+    """Per query `id` and `shard`: as bytes, the ids `found` from `beyond` up to its `radius`."""
+    prefix_bits, n_shards = index.prefix_bits, index.n_shards
+
+    def probe_cell(held: Columns, stream: Iterable[Columns]):
+        codes = gather(held["code"], np.uint16).reshape(-1, N_TABLES)
+        cell = Cell(codes, int(held["table"][0]), prefix_bits)
+        for probes in stream:
+            for query_id, code, beyond, radius in zip(*map(probes.get, _PROBE), strict=True):
+                hits = cell.probe(np.frombuffer(code, np.uint16), int(beyond), int(radius))
+                if len(ids := held["id"][hits]):
+                    found = scatter(_shard_of(ids, n_shards), found=ids)
+                    yield {"id": np.repeat(query_id, len(found["shard"])), **found}
+
+    probes = map_chunks(
+        asking,
+        partial(_probes, rotation=index.rotation, prefix_bits=prefix_bits),
+        "id long, code binary, beyond int, radius int, table int, prefix int",
     )
-    return VectorIndex(stored, rotation, n_vectors)
-
-
-def _nearest_in_tiles(index: VectorIndex, queries: DataFrame, k: int, search: _Search) -> DataFrame:
-    """Let every block of queries meet every shard, and keep the best `k` of what `search` finds."""
-    width = len(index.rotation)
-    asked = vector_rows(queries).where(F.size("vector") <= width)
-    n_blocks = asked.count() // BLOCK_QUERIES + 1
-    n_shards = index.n_vectors // min(SHARD_VECTORS, max(1, SHARD_COMPONENTS // width)) + 1
-
-    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        return table.select(
-            "*", F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own), every.alias(other)
-        )
-
-    tiles = dealt(index.rows, "shard", n_shards, "block", n_blocks).unionByName(
-        dealt(asked, "block", n_blocks, "shard", n_shards).withColumn("code", F.lit(b""))
-    )
-
-    def search_tile(rows: Columns):
-        is_query = np.array([not code for code in rows["code"]])
-        if is_query.all() or not is_query.any():
-            return
-        units = unit_matrix(rows["vector"], width)
-        lengths = np.array(list(map(len, rows["vector"])))
-        shard = {name: column[~is_query] for name, column in rows.items()}
-        ids, shard_units, shard_lengths = shard["id"], units[~is_query], lengths[~is_query]
-        candidates_of = search(shard, shard_units)
-        for query in np.flatnonzero(is_query):
-            allowed = (ids != rows["id"][query]) & (shard_lengths == lengths[query])
-            found = candidates_of(units[query], allowed)
-            # Summing row by row gives equal vectors equal scores, wherever they stand.
-            scores = (shard_units[found] * units[query]).sum(axis=1).clip(-1, 1)
-            best = np.lexsort((ids[found], -scores))[:k]
-            query_ids = np.full(len(best), rows["id"][query])
-            yield {"query_id": query_ids, "vec_id": ids[found[best]], "score": scores[best]}
-
-    found = map_groups(
-        tiles, ["shard", "block"], search_tile, "query_id long, vec_id long, score double"
+    held, probes = (lookup_join(side, index.cells, _CELL, "inner") for side in (rows, probes))
+    found = _meet(
+        held.withColumn("part", F.pmod(F.xxhash64("id"), "n_parts")).drop("n_parts"),
+        probes.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")).drop("n_parts"),
+        [*_CELL, "part"],
+        probe_cell,
+        "id long, shard long, found binary",
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.groupBy("id", "shard").agg(F.listagg("found").alias("found"))
+
+
+def _rerank(rows: DataFrame, asking: DataFrame, k: int) -> DataFrame:
+    """The best `k` of the ids `found` for each query in each shard; of all, where that is null."""
+
+    def rerank_shard(held: Columns, stream: Iterable[Columns]):
+        alike = {units.shape[1]: (held["id"][at], units) for at, units in by_length(held["vector"])}
+        for queries in stream:
+            for query_id, vector, found in zip(*map(queries.get, ("id", "vector", "found"))):
+                if len(vector) not in alike:
+                    continue
+                (ids, units), (query,) = alike[len(vector)], unit_matrix([vector])
+                if found is not None:
+                    wanted = np.sort(np.frombuffer(found, np.int64))
+                    at = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
+                    ids, units = (column[at[ids[at] == wanted]] for column in (ids, units))
+                others = np.flatnonzero(ids != query_id)
+                close = _contenders(others, (units @ query)[others], k)
+                # Summing row by row gives equal vectors equal scores, wherever they stand.
+                scores = (units[close] * query).sum(axis=1).clip(-1, 1)
+                best = np.lexsort((ids[close], -scores))[:k]
+                yield {
+                    "query_id": np.repeat(query_id, len(best)),
+                    "vec_id": ids[close[best]],
+                    "score": scores[best],
+                    "n_ranked": len(others) * (np.arange(len(best)) == 0),
+                }
+
+    held = rows.select("id", "vector", "shard")
+    return _meet(held, asking.select(*held.columns, "found"), ["shard"], rerank_shard, _FOUND)
+
+
+def _contenders(rows: np.ndarray, cosines: np.ndarray, k: int) -> np.ndarray:
+    """The best `k` and all that tie with them within rounding."""
+    return rows if len(rows) <= k else rows[cosines >= np.partition(cosines, -k)[-k] - 1e-12]
 
 
-def _contenders(rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best `k` and all that tie with them within rounding."""
-    if len(rows) <= k:
-        return rows, cosines
-    kept = cosines >= np.partition(cosines, -k)[-k] - 1e-12
-    return rows[kept], cosines[kept]
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each query's first `k`. The first of them has the whole of its `n_ranked`."""
+    of_query = Window.partitionBy("query_id")
+    rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id"))
+    n_ranked = F.when(F.col("rank") == 1, F.sum("n_ranked").over(of_query)).otherwise(0)
+    return found.withColumn("rank", rank).withColumn("n_ranked", n_ranked).where(f"rank <= {k}")
 
 
 def nearest_neighbours(
@@ -196,42 +311,45 @@ def nearest_neighbours(
 
     `queries` has `vec_id` and `embedding`. A query never finds its own id or a vector of another
     length, and one without a direction finds nothing. Ties go to the smaller id. With fewer than
-    `k` candidates, all are returned.
-    """
-    rotation = index.rotation
-
-    def probe(shard: Columns, units: np.ndarray):
-        tables = MultiIndex(gather(shard["code"], np.uint8).reshape(len(units), -1))
-
-        def candidates_of(query: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-            best, cosines = np.zeros(0, np.int64), np.zeros(0)
-            unranked, n_ranked, needed = allowed.copy(), 0, CODE_BITS
-            for complete, distances in tables.widening(encode(query, rotation)):
-                fresh = np.flatnonzero(unranked & (distances <= min(complete, needed)))
-                unranked[fresh], n_ranked = False, n_ranked + len(fresh)
-                best, cosines = _contenders(
-                    np.append(best, fresh), np.append(cosines, units[fresh] @ query), k
-                )
-                if n_ranked >= _LEAST_CANDIDATES * k:
-                    needed = radius_for(cosines.min(), recall)
-                if needed <= complete:
-                    break
-            return best
-
-        return candidates_of
+    `k` candidates, all are returned; an empty index, or no queries, give no rows.
 
-    return _nearest_in_tiles(index, queries, k, probe)
+    There are three rounds at most: within a query's own cluster, as far as chance alone would give
+    it enough candidates, and as far as its k-th best then requires.
+    """
+    workspace, n_least = Workspace(queries.sparkSession, "search"), _LEAST_CANDIDATES * k
+    # Of equal vectors only the first few can be anyone's nearest, and each task keeps no more.
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rows = workspace.save(index.rows.withColumn("copy", copy_no).where(f"copy <= {k + 1}"), "rows")
+    asking = vector_rows(queries).where("vector IS NOT NULL").withColumn("radius", F.lit(-1))
+    found = index.rows.sparkSession.range(0).selectExpr(
+        "id AS query_id", "id AS vec_id", "0D AS score", "id AS n_ranked", "0 AS rank"
+    )
+    radii = F.lit([radius_for(math.cos(math.radians(angle)), recall) for angle in range(181)])
+    by_chance = radius_for(0, 2 * n_least / max(index.n_vectors, 1))
+    for reach in sorted({_FIRST_RADIUS, max(by_chance, _FIRST_RADIUS), CODE_BITS}):
+        needed = radii[F.ceil(F.degrees(F.acos(F.min("score")))).cast("int")]
+        needs = found.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.sum("n_ranked") >= n_least, needed).alias("needed")
+        )
+        widened = asking.join(needs.hint("merge"), "id", "left").selectExpr(
+            "id", "vector", "radius AS beyond", f"least(needed, {reach}) AS radius"
+        )
+        asking, left = workspace.save_measuring(
+            widened.where("radius > beyond"), f"asking-{reach}", F.count("*").alias("n_queries")
+        )
+        if not left["n_queries"]:
+            break
+        candidates = _candidates(index, _in_cells(rows, index.prefix_bits), asking)
+        fresh = _rerank(rows, join_stored(candidates, asking.select("id", "vector"), "id"), k)
+        found = workspace.save(_best(found.drop("rank").union(fresh), k), f"found-{reach}")
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 5) -> float:
-    """The share of the true `k` nearest, by brute force in tiles, that `found` holds."""
-
-    def scan(_: Columns, units: np.ndarray):
-        def candidates_of(query: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-            return _contenders(np.flatnonzero(allowed), (units @ query)[allowed], k)[0]
-
-        return candidates_of
-
+    """The share of the true `k` nearest, by brute force in every shard, that `found` holds."""
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index.n_shards - 1)))
+    asking = vector_rows(queries).where("vector IS NOT NULL").withColumn("shard", every_shard)
+    truth = _best(_rerank(index.rows, asking.withColumn("found", F.lit(None).cast("binary")), k), k)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    truth = _nearest_in_tiles(index, queries, k, scan).join(hits, ["query_id", "vec_id"], "left")
-    return truth.selectExpr("nvl(avg(nvl(hit, 0)), 1.0D)").first()[0]
+    judged = truth.join(hits, ["query_id", "vec_id"], "left")
+    return judged.selectExpr("nvl(avg(nvl(hit, 0)), 1.0D)").first()[0]

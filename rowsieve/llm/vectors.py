@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,22 @@ def vector_rows(vectors: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def unit_matrix(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
-    """The vectors as rows of length 1 in double precision, padded with zeros to `width`."""
-    lengths = np.array(list(map(len, vectors)))
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < lengths[:, None]] = np.concatenate(vectors)
+def unit_matrix(vectors: Sequence[np.ndarray]) -> np.ndarray:
+    """Vectors of one length as rows of length 1, in double precision."""
+    matrix = np.concatenate(vectors, dtype=np.float64).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def by_length(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the places of such vectors and their `unit_matrix`."""
+    lengths = np.array(list(map(len, vectors)))
+    for length in np.unique(lengths).tolist():
+        places = np.flatnonzero(lengths == length)
+        yield places, unit_matrix(vectors[places])
+
+
 def random_rotation(n_rows: int, n_columns: int, rng: np.random.Generator) -> np.ndarray:
     """A uniformly random matrix with orthonormal rows or columns, whichever are fewer."""
     left, _, right = np.linalg.svd(rng.standard_normal((n_rows, n_columns)), full_matrices=False)

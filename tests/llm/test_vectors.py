@@ -9,11 +9,11 @@ import pytest
 
 from rowsieve.llm import buckets, jobs, neighbours
 from rowsieve.llm.cap_filters import N_BLOCKS, design_filters
-from rowsieve.llm.embedding_duplicates import find_embedding_duplicates
-from rowsieve.llm.neighbours import MultiIndex, build_index, measure_recall, nearest_neighbours
+from rowsieve.llm.embedding_duplicates import centred_filters, find_embedding_duplicates
+from rowsieve.llm.neighbours import Cell, build_index, measure_recall, nearest_neighbours
 from rowsieve.operators import skew
 from tests.llm.corpus import by_id, embeddings, least_reachable
-from tests.support import records, table_rows
+from tests.support import records, shuffled_bytes, table_rows
 
 WITHOUT_DIRECTION = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 
@@ -48,14 +48,20 @@ def recall_of(found, matrix, queries):
     return n_hits / (5 * len(found))
 
 
-@pytest.mark.parametrize("n_codes", [300, 3000])
-def test_probing_finds_every_code_within_each_radius(n_codes):
+@pytest.mark.parametrize(("n_codes", "prefix_bits"), [(300, 0), (3000, 3), (100, 16)])
+def test_probing_finds_every_code_within_each_radius_once(n_codes, prefix_bits):
     rng = np.random.default_rng(0)
     bits = rng.random((n_codes, neighbours.CODE_BITS)) < rng.random((n_codes, 1))
-    codes, truth = np.packbits(bits, axis=1), (bits != bits[0]).sum(axis=1)
-    for radius, distances in MultiIndex(codes).widening(codes[0]):
-        assert (distances[truth <= radius] == truth[truth <= radius]).all()
-    assert radius == neighbours.CODE_BITS
+    codes, truth = np.packbits(bits, axis=1).view(np.uint16), (bits != bits[0]).sum(axis=1)
+    prefixes = codes.astype(int) >> 16 - prefix_bits
+    for beyond, radius in itertools.pairwise([-1, 0, 23, 24, 50, 64, neighbours.CODE_BITS]):
+        found = []
+        for table, of_table in enumerate(prefixes.T):
+            for prefix in set(of_table[np.bitwise_count(of_table ^ of_table[0]) <= radius // 8]):
+                rows = np.flatnonzero(of_table == prefix)
+                cell = Cell(codes[rows], table, prefix_bits)
+                found.extend(rows[cell.probe(codes[0], beyond, radius)])
+        assert sorted(found) == np.flatnonzero((truth > beyond) & (truth <= radius)).tolist()
 
 
 def test_learning_the_rotation_lowers_the_quantisation_error():
@@ -66,9 +72,9 @@ def test_learning_the_rotation_lowers_the_quantisation_error():
 
 
 @pytest.mark.parametrize(("width", "n_clusters"), [(64, 4000), (8, 30), (200, 30)])
-def test_recall_over_several_shards_and_blocks(spark, monkeypatch, width, n_clusters):
+def test_recall_over_several_shards_and_cells(spark, monkeypatch, width, n_clusters):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 2500)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 60)
+    monkeypatch.setattr(neighbours, "CELL_CODES", 1300)
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((n_clusters, width))[rng.integers(0, n_clusters, 4800)]
     matrix = (centres + rng.standard_normal(centres.shape)).astype(np.float32)
@@ -79,6 +85,20 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, width, n_clus
     assert recall >= 0.9 and measure_recall(index, queries, found) == pytest.approx(recall)
 
 
+def test_on_clustered_vectors_the_shuffle_grows_with_rows_and_not_with_their_square(spark):
+    def shuffled(n_vectors):
+        rng = np.random.default_rng(4)
+        matrix = turned(np.repeat(units(rng.normal(size=(n_vectors // 80, 64))), 80, 0), 0.95, rng)
+        vectors = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())])
+        index, before = build_index(vectors), shuffled_bytes(spark)
+        found = nearest_neighbours(index, vectors)
+        n_bytes = shuffled_bytes(spark) - before
+        assert measure_recall(index, vectors.where("vec_id % 50 = 0"), found) >= 0.9
+        return n_bytes
+
+    assert shuffled(8000) < 4.5 * shuffled(2000)
+
+
 def test_search_among_odd_rows(spark):
     usable = [[1.0, 0.0], [1e200, 0.0], [1e-200, 0.0], [-1.0, 0.0], [0.0, 2.0], [1.0, 0.0, 0.0]]
     rows = [(n, vector, None) for n, vector in enumerate(usable + WITHOUT_DIRECTION)]
@@ -88,6 +108,18 @@ def test_search_among_odd_rows(spark):
     assert found[1] == [(0, 1.0), (2, 1.0), (4, 0.0), (3, -1.0)]
 
 
+def test_a_few_overlong_vectors_cost_only_their_own_room(spark):
+    rng = np.random.default_rng(5)
+    rows = [(n, vector, 0) for n, vector in enumerate(rng.normal(size=(300, 64)).tolist())]
+    long = units(rng.normal(size=100_000))
+    rows += [(300, long.tolist(), 0), (301, turned(long, 0.99, rng).tolist(), 0)]
+    vectors = embeddings(spark, rows)
+    index = build_index(vectors)
+    assert index.rotation.shape == (64, neighbours.CODE_BITS)
+    assert nearest_neighbours(index, vectors.where("vec_id = 300")).first().vec_id == 301
+    assert find_embedding_duplicates(vectors).where("NOT kept").first().vec_id == 301
+
+
 def test_ties_among_many_copies_go_to_the_least_ids(spark):
     vector = np.random.default_rng(2).random(64).tolist()
     vectors = embeddings(spark, [(n, vector, 0) for n in range(500)])
@@ -104,7 +136,7 @@ def test_the_search_job_reaches_its_recall(spark, sample_data):
 
 
 def test_list_decoding_finds_exactly_the_filters_passed():
-    code = design_filters(10, 48, 0.93, 0.01).code
+    code = design_filters(10, 48, 0.01).code
     vectors, n_words = units(
         np.random.default_rng(0).standard_normal((40, 48))
     ), code.codewords.shape[2]
@@ -116,17 +148,53 @@ def test_list_decoding_finds_exactly_the_filters_passed():
 
 @pytest.mark.parametrize("n_vectors", [500, 50_000])
 def test_pairs_at_the_threshold_share_a_filter_and_others_rarely_do(n_vectors):
-    rng, filters = np.random.default_rng(0), design_filters(n_vectors, 64, 0.93, 1e-3)
+    rng, filters = np.random.default_rng(0), design_filters(n_vectors, 64, 1e-3)
     first = units(rng.standard_normal((2000, filters.width)))
 
     def share_met(second):
-        passed = [found * 2000 + rows for rows, found in map(filters.passed_by, (first, second))]
+        decoded = (filters.passed_by(side, 0.93) for side in (first, second))
+        passed = [found * 2000 + rows for rows, found in decoded]
         return len(np.unique(np.intersect1d(*passed) % 2000)) / 2000
 
     assert share_met(turned(first, 0.93, rng)) >= 0.995
     assert share_met(np.roll(first, 1, axis=0)) < 30 / n_vectors + 0.002
 
 
+def leaning(n_vectors, rng, partner_cosine=0.931):
+    """Vectors with a mean cosine of 0.75, and for each a partner that leans just as much."""
+    aside = units(rng.standard_normal((n_vectors, 63)))
+    beside = turned(aside, (partner_cosine - 0.75) / 0.25, rng)
+    return [np.insert(0.5 * side, 0, 0.75**0.5, axis=1) for side in (aside, beside)]
+
+
+def test_comparisons_of_vectors_with_a_common_mean_grow_about_as_their_number():
+    def n_comparisons(n_vectors):
+        matrix, _ = leaning(n_vectors, np.random.default_rng(6))
+        filters = design_filters(n_vectors, 64, 1e-4)
+        _, passed = centred_filters(matrix - matrix.mean(axis=0), 0.93, filters)
+        sizes = np.unique(passed, return_counts=True)[1]
+        return (sizes * (sizes - 1) // 2).sum()
+
+    fewer, more = n_comparisons(10_000), n_comparisons(20_000)
+    assert more < 3 * fewer and more < 0.01 * 20_000**2 / 2
+
+
+def test_the_job_finds_planted_pairs_among_vectors_with_a_common_mean(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    first, partners = leaning(2000, rng)
+    at_the_mean = turned(np.tile(np.eye(64)[0], (5, 1)), 0.98, rng)
+    matrix = np.vstack([first, partners[:100], first[:20], at_the_mean]).astype(np.float32)
+    labels = np.arange(len(matrix)) % 50 == 7
+    rows = [(n, vector, int(labels[n])) for n, vector in enumerate(matrix.tolist())]
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    linked = (units(matrix) @ units(matrix).T >= 0.93) & (labels[:, None] == labels)
+    roots = least_reachable(range(len(rows)), zip(*np.nonzero(linked), strict=True))
+    found = by_id(jobs.near_duplicate_embeddings(spark, str(tmp_path)), "vec_id")
+    assert {n: tuple(row.values())[1:] for n, row in found.items()} == {
+        n: (linked[n].sum() - 1, root, root == n) for n, root in roots.items()
+    }
+
+
 @pytest.mark.parametrize("cramped", [False, True])
 def test_duplicates_match_all_pairs(spark, monkeypatch, cramped):
     if cramped:
