@@ -134,8 +134,8 @@ def _require_support(layout: dict) -> None:
 def encode_texts(docs: DataFrame, tokenizer: str, round_trip: bool = False) -> DataFrame:
     """Per row: `doc_id` and the `ids` of its whole text, by the tokenizer file `tokenizer`.
 
-    With `round_trip`, also the text `decoded` from those ids. A null or blank text has no ids, and
-    repeated rows each give a row. Nothing is shuffled.
+    With `round_trip`, also the text `decoded` from those ids. A null or blank text has no ids,
+    repeated rows each give a row, and no rows give none. Nothing is shuffled.
     """
     codec_of_task = share_tokenizer(docs.sparkSession, tokenizer, BytePairCodec)
 

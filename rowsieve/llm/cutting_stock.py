@@ -5,7 +5,8 @@ The work depends on the number of distinct sizes, never on the number of items.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 
 import numpy as np
 
@@ -24,14 +25,14 @@ def price_patterns(
     One unbounded knapsack table gives the best pattern that starts with each of the `sizes`.
     """
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    useful = np.flatnonzero(prices > _EPSILON)
-    useful_sizes, useful_prices = sizes[useful], prices[useful]
-    n_fitting = np.searchsorted(useful_sizes, np.arange(capacity + 1), "right")
-    for room in np.flatnonzero(n_fitting).tolist():
-        n = n_fitting[room]
-        values = best[room - useful_sizes[:n]] + useful_prices[:n]
-        choice = values.argmax()
-        best[room], last[room] = values[choice], useful[choice]
+    for item, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist(), strict=True)):
+        # An item is of no use if smaller ones fill its room as well. Others go in by powers of two.
+        is_useful = price > best[size] + _EPSILON
+        while is_useful and size <= capacity:
+            with_more = best[:-size] + price
+            np.putmask(last[size:], with_more > best[size:], item)
+            np.maximum(best[size:], with_more, out=best[size:])
+            size, price = 2 * size, 2 * price
 
     patterns = []
     for item in np.argsort(-(prices + best[capacity - sizes]), kind="stable")[:n_patterns]:
@@ -44,17 +45,35 @@ def price_patterns(
     return patterns
 
 
+def _greedy_basis(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """First-fit decreasing in fractions of bins. Each pattern uses up a size: they are a basis."""
+    basis, uses, left = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), demands.copy()
+    available = list(range(len(sizes)))
+    for turn, pattern in enumerate(basis.T):
+        room = capacity
+        while n_fitting := bisect_right(available, room, key=sizes.__getitem__):
+            item = available[n_fitting - 1]
+            pattern[item], room = divmod(room, sizes[item])
+        items = np.flatnonzero(pattern)
+        used_up = items[np.argmin(left[items] / pattern[items])]
+        uses[turn] = left[used_up] / pattern[used_up]
+        left = np.maximum(left - uses[turn] * pattern, 0)
+        available.remove(used_up)
+    return basis, uses
+
+
 def solve_relaxation(
     sizes: np.ndarray, demands: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (as columns) and their fractional uses that meet `demands` with the fewest bins.
 
     A revised simplex over ascending `sizes`, whose entering columns come from `price_patterns`.
-    It stops within the share `gap`, or half a bin, of a proven lower bound.
+    From a greedy plan it goes on to within the share `gap`, or half a bin, of a proven lower bound.
     """
-    basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / basis.diagonal())
-    uses = inverse @ demands
+    basis, uses = _greedy_basis(sizes, demands, capacity)
+    inverse = np.linalg.inv(basis)
     bound = sizes @ demands / capacity
     # Every basis is feasible, so the limit on rounds can only cost padding.
     for _ in range(20 * len(sizes)):
@@ -81,13 +100,16 @@ def solve_relaxation(
 
 def _best_fit(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
     """Best-fit decreasing, for the few items that rounding leaves over."""
-    bins_by_room: dict[int, list[Pattern]] = defaultdict(list)
+    bins: list[tuple[int, int, list[int]]] = []
     for size in sorted(histogram, reverse=True):
-        for _ in range(histogram[size]):
-            room = next((r for r in range(size, capacity) if bins_by_room[r]), capacity)
-            held = bins_by_room[room].pop() if room < capacity else ()
-            bins_by_room[room - size].append((*held, size))
-    return Counter(pattern for bins in bins_by_room.values() for pattern in bins)
+        n_left = histogram[size]
+        while n_left:
+            at = bisect_left(bins, (size,))
+            room, number, held = bins.pop(at) if at < len(bins) else (capacity, len(bins), [])
+            n_added = min(n_left, room // size)
+            insort(bins, (room - n_added * size, number, held + [size] * n_added))
+            n_left -= n_added
+    return Counter(tuple(held) for _, _, held in bins)
 
 
 def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 1e-3) -> Counter[Pattern]:

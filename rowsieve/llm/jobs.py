@@ -26,6 +26,7 @@ from rowsieve.llm.tables import in_fold
 from rowsieve.llm.token_store import read_token_store, write_token_store
 from rowsieve.llm.tokens import tokenizer_path
 from rowsieve.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, path_of
+from rowsieve.operators.skew import lookup_join
 from rowsieve.storage import Workspace
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,15 +92,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs` in sequences of 4,096 tokens, with checksums in place of their ids."""
-    return pack_documents(docs, tokenizer_path(TOKENIZER), end_id=2).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    """The pieces of `docs` in sequences of 4,096 tokens."""
+    return pack_documents(docs, tokenizer_path(TOKENIZER), end_id=2)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return pack(read_documents(spark, data_dir))
+    """Pack all documents into training sequences, and return each piece's place and checksum."""
+    return pack(read_documents(spark, data_dir)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +123,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages")
     doc_id = F.regexp_extract(path_of(F.col("url")), r"/(\d+)[^/]*/?$", 1).try_cast("long")
     labels = read(spark, data_dir, "labels").select(
-        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+        F.col("doc_id").cast("long"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
     )
-    outcomes = pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id")
-    return judge_urls(pages, outcomes, URL_RULES)
+    numbered = pages.select("url", doc_id.alias("doc_id"))
+    return judge_urls(pages, lookup_join(numbered, labels, ["doc_id"], "inner"), URL_RULES)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

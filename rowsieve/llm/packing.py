@@ -1,7 +1,8 @@
 """Packing documents into training sequences with little padding and no needless cuts.
 
 Only a histogram of lengths leaves the executors. A cutting-stock plan for it says how many
-sequences to fill by each pattern of lengths, and pieces take their slots by rank.
+sequences to fill by each pattern of lengths, and pieces take their slots by rank. Where whole
+pieces cannot fill the sequences, as when all are just over half of one, some are cut in two.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ from rowsieve.llm.tasks import Columns, map_chunks
 from rowsieve.llm.tokens import pack_ids, share_tokenizer
 from rowsieve.storage import Workspace
 
-# Lengths are rounded up to so many sizes, which bounds the linear program and the plan.
-MAX_SIZES = 512
+# Lengths that agree in so many leading bits are planned as one size, the longest among them. That
+# bounds the linear program, wastes under 2% of any piece, and leaves short ones exact.
+SIZE_BITS = 7
 
-# The most pieces of one size that are ranked by one task, give or take chance.
-PIECES_PER_RANKING = 100_000
+# The most pieces of one size, and tokens in them, that one task ranks, give or take chance.
+PIECES_PER_RANKING, TOKENS_PER_RANKING = 100_000, 1 << 21
 
+_SLOTS = (
+    "size_class long, size long, first_rank long, end_rank long, per_bin long, first_place long, "
+    "stride long"
+)
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary"
 
 
@@ -50,82 +56,109 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int) ->
     return map_chunks(texts(one_row_per_id(docs)), cut, _PIECES)
 
 
-def _slots(plan: Counter[Pattern]) -> list[tuple[int, int, int, int, int]]:
-    """For each pattern and size in it: the ranks it takes, and its first sequence."""
-    slots, next_rank, next_sequence = [], Counter(), 0
-    for pattern, n_sequences in sorted(plan.items(), reverse=True):
-        for size, per_sequence in Counter(pattern).items():
-            first, next_rank[size] = next_rank[size], next_rank[size] + per_sequence * n_sequences
-            slots.append((size, first, next_rank[size], per_sequence, next_sequence))
-        next_sequence += n_sequences
+def _strides(plan: Counter[Pattern], capacity: int, max_padding: float) -> dict[Pattern, int]:
+    """How far apart each pattern's bins lie when all sequences are laid end to end.
+
+    A bin is normally a sequence. If that leaves more than `max_padding` of them empty, the bins
+    that are to blame follow each other without gaps, and are cut wherever a sequence ends.
+    """
+    strides = dict.fromkeys(plan, capacity)
+    roomy = {p: sum(p) for p in plan if sum(p) < (1 - max_padding) * capacity}
+    n_saved = sum((capacity - filled) * plan[p] for p, filled in roomy.items()) // capacity
+    return strides | roomy if n_saved > max_padding * plan.total() else strides
+
+
+def _slots(plan: Counter[Pattern], strides: dict[Pattern, int]) -> list[tuple[int, ...]]:
+    """For each pattern and size in it: the ranks it takes, and where the first and next lie."""
+    slots, next_rank, next_bin = [], Counter(), 0
+    for stride, pattern in sorted(((strides[pattern], pattern) for pattern in plan), reverse=True):
+        place = next_bin
+        for size, per_bin in Counter(pattern).items():
+            first, next_rank[size] = next_rank[size], next_rank[size] + per_bin * plan[pattern]
+            slots.append((size, first, next_rank[size], per_bin, place, stride))
+            place += per_bin * size
+        next_bin += stride * plan[pattern]
     return slots
 
 
-def _with_rank(sized: DataFrame, histogram: dict[int, int]) -> DataFrame:
+def _with_rank(classed: DataFrame, histogram: list[tuple[int, int, int]]) -> DataFrame:
     """Number the pieces of each size from 0, in lots, since one size may hold most of them."""
-    lots_by_size = [
-        -(-histogram.get(size, 0) // PIECES_PER_RANKING) for size in range(MAX_SIZES + 1)
-    ]
-    n_lots = F.expr(f"array({', '.join(map(str, lots_by_size))})")[F.col("size")]
-    draw = F.xxhash64("doc_id", "start")
-    dealt = sized.withColumn("lot", F.pmod(draw, n_lots))
-    earlier = Window.partitionBy("size").orderBy("lot")
-    lot_starts = (
-        dealt.groupBy("size", "lot")
-        .count()
-        .select("size", "lot", (F.sum("count").over(earlier) - F.col("count")).alias("lot_start"))
+    lots_by_class = ", ".join(
+        f"{size_class}L, {max(n // PIECES_PER_RANKING, n * size // TOKENS_PER_RANKING) + 1}"
+        for size_class, size, n in [(0, 0, 0), *histogram]
     )
-    in_lot = Window.partitionBy("size", "lot").orderBy(draw, "doc_id", "start")
+    draw = F.xxhash64("doc_id", "start")
+    dealt = classed.withColumn("lot", F.pmod(draw, F.expr(f"map({lots_by_class})[size_class]")))
+    earlier = Window.partitionBy("size_class").orderBy("lot")
+    lot_start = (F.sum("count").over(earlier) - F.col("count")).alias("lot_start")
+    lot_starts = dealt.groupBy("size_class", "lot").count().select("size_class", "lot", lot_start)
+    in_lot = Window.partitionBy("size_class", "lot").orderBy(draw, "doc_id", "start")
     rank = F.col("lot_start") + F.row_number().over(in_lot) - 1
-    return dealt.join(lot_starts, ["size", "lot"]).withColumn("rank", rank)
+    return dealt.join(lot_starts, ["size_class", "lot"]).withColumn("rank", rank)
 
 
-def place_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
+def _cut_at_sequence_ends(placed: DataFrame, max_tokens: int) -> DataFrame:
+    room = f"{max_tokens} - place % {max_tokens}"
+    halves = placed.withColumn(
+        "skip", F.expr(f"explode(if(length > {room}, array(0L, {room}), array(0L)))")
+    )
+    length = F.expr(f"if(skip = 0, least(length, {room}), length - skip)")
+    ids = F.substring("ids", F.col("skip") * ID.itemsize + 1, length * ID.itemsize)
+    moved = {name: F.col(name) + F.col("skip") for name in ("start", "place")}
+    return halves.withColumns({**moved, "length": length, "ids": ids, "ids_crc32": F.crc32(ids)})
+
+
+def place_pieces(pieces: DataFrame, max_tokens: int, max_padding: float) -> DataFrame:
     """Give each of the stored `pieces` a `sequence_id` and its `offset` there, without gaps."""
-    unit = -(-max_tokens // MAX_SIZES)
-    capacity = max_tokens // unit
-    sized = pieces.withColumn(
-        "size", F.expr(f"least((length + {unit - 1}) div {unit}, {capacity})")
+    n_dropped = f"greatest(length(bin(length - 1)) - {SIZE_BITS}, 0)"
+    classed = pieces.withColumn(
+        "size_class", F.expr(f"shiftleft(shiftright(length - 1, {n_dropped}) + 1, {n_dropped})")
     )
-    histogram = dict(sized.groupBy("size").count().collect())
+    histogram = classed.groupBy("size_class").agg(F.max("length"), F.count("*")).collect()
+    class_of = {size: size_class for size_class, size, _ in histogram}
+    plan = plan_bins({size: n for _, size, n in histogram}, max_tokens)
+    strides = _strides(plan, max_tokens, max_padding)
     # At most a few rows for each size, however many pieces there are.
-    slots = report_frame(
-        pieces.sparkSession,
-        _slots(plan_bins(histogram, capacity)),
-        "size long, first_rank long, end_rank long, per_sequence long, first_sequence long",
-    )
+    slots = [(class_of[slot[0]], *slot) for slot in _slots(plan, strides)]
+    nth = "(rank - first_rank)"
+    place = F.expr(f"first_place + {nth} div per_bin * stride + {nth} % per_bin * size")
     placed = (
-        _with_rank(sized, histogram)
-        .join(F.broadcast(slots), "size")
+        _with_rank(classed, histogram)
+        .join(F.broadcast(report_frame(pieces.sparkSession, slots, _SLOTS)), "size_class")
         .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .withColumn("place", place)
     )
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    if any(stride < max_tokens for stride in strides.values()):
+        placed = _cut_at_sequence_ends(placed, max_tokens)
+    so_far = Window.partitionBy("sequence_id").orderBy("place")
     offset = F.sum("length").over(so_far) - F.col("length")
+    placed = placed.withColumn("sequence_id", F.expr(f"place div {max_tokens}"))
     return placed.select(*pieces.columns, "sequence_id", offset.alias("offset"))
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096
+    docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096, max_padding: float = 0.02
 ) -> DataFrame:
     """Per piece of a document: its `ids` as bytes, and its place in a sequence.
 
     The columns are `doc_id`, `start`, `length`, `doc_tokens`, `ids_crc32`, `ids`, `sequence_id`
-    and `offset`. A document is cut only if it exceeds `max_tokens`. A null or blank text is its
-    end id alone. Rows that share an id count once, with the greatest text; no rows give no pieces.
-    The ids are shuffled only if they are selected.
+    and `offset`. A document is cut only if it exceeds `max_tokens`, or if whole pieces would leave
+    more than the share `max_padding` empty. A null or blank text is its end id alone. Rows that
+    share an id count once, with the greatest text; no rows give no pieces. Without cuts of the
+    second kind, the ids are shuffled only if they are selected.
     """
-    workspace = Workspace(docs.sparkSession, "packing")
-    pieces = workspace.save(cut_pieces(docs, tokenizer, end_id, max_tokens), "pieces")
-    return place_pieces(pieces, max_tokens)
+    pieces = cut_pieces(docs, tokenizer, end_id, max_tokens)
+    stored = Workspace(docs.sparkSession, "packing").save(pieces, "pieces", compression="zstd")
+    return place_pieces(stored, max_tokens, max_padding)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, max_tokens: int = 4096) -> DataFrame:
-    """Per sequence: `n_tokens`, its documents' `offsets`, and its padded `ids` as bytes.
+    """Per sequence: `n_tokens`, its pieces' `doc_ids`, `starts` and `offsets`, and its `ids`.
 
-    A sequence is padded to `max_tokens` unless its length is a power of two.
+    The ids are bytes, four to each. They are padded to `max_tokens` unless their
+    number is a power of two.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")
     )
@@ -134,6 +167,6 @@ def assemble_sequences(placed: DataFrame, pad_id: int, max_tokens: int = 4096) -
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.col("pieces.offset").alias("offsets"),
+        *(F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "start", "offset")),
         F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
     )

@@ -4,9 +4,9 @@ A suffix array of the whole corpus would be many times its size, and nearly all
 would end up with one member. So suffixes first go into buckets by a q-gram that their window
 holds, its anchor, which some seventy neighbouring windows share.
 
-1. Anchors are counted. A window whose anchor is unique is unique, and its text never moves.
-2. The stretches of text around the other anchors meet in shards of about a megabyte, where
-   bucket-pointer refinement sorts their suffixes to the depth of a window.
+1. Anchors are counted. A window whose anchor is unique is unique, and is never sorted.
+2. The texts are shuffled to meet the other anchors. The stretches around those gather in shards of
+   about a megabyte, where bucket-pointer refinement sorts their suffixes to the depth of a window.
 3. A bucket too large for that is sorted in parts. Each part then names its distinct windows by a
    128-bit hash, once each, and these names are matched across the parts.
 """
@@ -210,7 +210,7 @@ def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     A byte of the UTF-8 text is repeated if it lies in `window` bytes that also start anywhere else,
     in the same document or another. Every occurrence counts, the first too. Spans are maximal and
     ascending, and never cross documents. A null text is empty, and one shorter than the window has
-    no spans. Rows that share an id count once, with the greatest text.
+    no spans. Rows that share an id count once, with the greatest text, and no rows give no rows.
     """
     rows = texts(one_row_per_id(docs))
     text, starts, ends = F.col("text"), F.col("starts"), F.col("ends")

@@ -36,9 +36,6 @@ _BLOCKS = (
 )
 _SHARDS = "shard int, shard_start long"
 
-# The dictionary learns from the beginnings of documents, where it does the most good.
-_SAMPLE_BYTES_PER_DOCUMENT = 4096
-
 
 def train_dictionary(samples: list[bytes], max_bytes: int) -> bytes:
     """A Zstandard dictionary, or the samples themselves where they are too few to train on."""
@@ -48,10 +45,10 @@ def train_dictionary(samples: list[bytes], max_bytes: int) -> bytes:
         return (bytes(8) + b"".join(samples))[:max_bytes]
 
 
-def _sample_texts(rows: DataFrame, n_documents: int) -> list[bytes]:
+def _sample_texts(rows: DataFrame, n_documents: int, n_bytes: int) -> list[bytes]:
     one_in = max(1, rows.count() // n_documents)
     draw = F.xxhash64("doc_id")
-    beginning = F.substring("text", 1, _SAMPLE_BYTES_PER_DOCUMENT).alias("text")
+    beginning = F.substring("text", 1, n_bytes).alias("text")
     drawn = rows.where(draw % one_in == 0).select(draw.alias("draw"), beginning)
     return [bytes(row.text) for row in drawn.orderBy("draw", "text").limit(n_documents).collect()]
 
@@ -70,20 +67,23 @@ def write_token_store(
     tokenizer: str,
     end_id: int,
     sample_documents: int = 1000,
+    sample_bytes: int = 4096,
     dictionary_bytes: int = 112_640,
     level: int = 3,
 ) -> None:
     """Encode every whole text, append `end_id`, and write a new store at `path`.
 
-    The dictionary is trained on at most `sample_documents` documents, drawn by a hash of their
-    id. A null or blank text is stored as its end id. Rows that share an id are all stored, in the
-    order of their texts. No rows make an empty store.
+    The dictionary is trained on the first `sample_bytes`, where it does the most good, of at most
+    `sample_documents` documents drawn by a hash of their id. Both affect only the compression. A
+    null or blank text is stored as its end id. Rows that share an id are all stored, in the order
+    of their texts. No rows make an empty store.
     """
     spark, rows = docs.sparkSession, texts(docs)
     encoder_of_task = share_tokenizer(spark, tokenizer)
     encoder = encoder_of_task()
     id_bytes = 2 if max(end_id, encoder.greatest_id) < 1 << 16 else 4
-    samples = _serialize(encoder, _sample_texts(rows, sample_documents), end_id, id_bytes)
+    drawn = _sample_texts(rows, sample_documents, sample_bytes)
+    samples = _serialize(encoder, drawn, end_id, id_bytes)
     dictionary = train_dictionary(samples, dictionary_bytes)
     digest = hashlib.sha256(dictionary).hexdigest()
     described = [(digest, id_bytes, dictionary)]

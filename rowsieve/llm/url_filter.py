@@ -20,11 +20,8 @@ from rowsieve.storage import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels. Pass a full list where others matter.
-COMPOUND_SUFFIXES = (
-    "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
-    "com.cn", "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk",
-)
+# Labels that make a public suffix together with a country's two letters, as in `co.uk` or `com.br`.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
 
 LEVELS = ("host", "domain", "suffix")
 
@@ -73,7 +70,9 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataF
     """Add the registered `domain` and its `suffix`. An IP address is its own domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
     is_address = name.rlike(r"^[\d.]+$|^\[")
-    compound = F.substring_index(name, ".", -2).isin(*compound_suffixes)
+    ending = F.substring_index(name, ".", -2)
+    under_country = ending.rlike(rf"^({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$")
+    compound = under_country | ending.isin(list(compound_suffixes))
 
     def last(n_labels: int) -> Column:
         longer, plain = (F.substring_index(name, ".", -n) for n in (n_labels + 1, n_labels))
@@ -125,7 +124,7 @@ def host_reputation(
     urls: DataFrame,
     outcomes: DataFrame,
     z: float = 1.645,
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    compound_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Per host in `urls` or `outcomes`: `n_labelled`, `bad_share` and `bad_share_bound`.
 
@@ -178,14 +177,15 @@ def judge_urls(
     outcomes: DataFrame,
     rules: Sequence[UrlRule] = (),
     max_bad_share: float = 0.5,
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    compound_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Per row of `page_id` and `url`: `host`, `path`, `rule`, `verdict` and the host's reputation.
 
     The longest rule that fits decides. Without one, a page is blocked if even the lower bound of
     its host's share of bad pages exceeds `max_bad_share`. A null url, or one without `://`, has an
     empty host and path and no labels of its own. Without any labels, only rules block. Every row
-    gives a row, whatever its id. Pages are not shuffled unless the hosts are too many to broadcast.
+    gives a row, whatever its id, and no rows give none. Pages are not shuffled unless the hosts are
+    too many to broadcast. `compound_suffixes` adds public suffixes beyond `SECOND_LEVELS`.
     """
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))

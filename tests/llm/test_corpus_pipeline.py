@@ -1,7 +1,10 @@
 """The stages in a row, on made-up documents with one planted case for each."""
 
+import zlib
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, by_id, edited, prose
@@ -20,6 +23,19 @@ def write_documents(folder, rows):
     return str(folder)
 
 
+def pieces_of(sequences):
+    for sequence in records(sequences):
+        ends = [*sequence["offsets"][1:], sequence["n_tokens"]]
+        assert len(sequence["ids"]) == 4 * 4096 or sequence["n_tokens"].bit_count() == 1
+        places = zip(*map(sequence.get, ("doc_ids", "starts", "offsets")), ends, strict=True)
+        for doc_id, start, offset, end in places:
+            yield {
+                **{"doc_id": doc_id, "start": start, "length": end - offset, "offset": offset},
+                "ids_crc32": zlib.crc32(sequence["ids"][4 * offset : 4 * end]),
+                "sequence_id": sequence["sequence_id"],
+            }
+
+
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     clean = {n: prose(20 + 40 * n, n) for n in range(12)} | {12: prose(40_000, 12)}
     passage = prose(70, 100)
@@ -41,8 +57,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert docs.columns == SCHEMA.names
         assert {n: row["text"] for n, row in by_id(docs).items()} == texts
     assert all(row["n_chars"] == len(row["text"]) for row in records(docs))
-    assert padding_share(records(corpus_pipeline.run(spark, folder)), clean | trimmed, 4096) < 0.1
+    pieces = list(pieces_of(corpus_pipeline.run(spark, folder)))
+    for piece in pieces:
+        piece["doc_tokens"] = sum(p["length"] for p in pieces if p["doc_id"] == piece["doc_id"])
+    assert padding_share(pieces, clean | trimmed, 4096) < 0.1
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+def test_a_corpus_without_labels_is_refused_and_not_emptied(spark, tmp_path):
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.run(spark, write_documents(tmp_path, [(1, prose(50, 0), None)]))

@@ -50,7 +50,7 @@ def test_a_plan_holds_exactly_the_items_counted(scale):
     assert plan.total() <= 1.01 * sum(size * n for size, n in histogram.items()) / 512
 
 
-def padding_share(pieces, texts, max_tokens):
+def padding_share(pieces, texts, max_tokens, spare_cuts=0):
     """Check that the pieces tile their documents and their sequences."""
     of_document, of_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
@@ -63,7 +63,7 @@ def padding_share(pieces, texts, max_tokens):
             assert (piece["start"], piece["doc_tokens"]) == (start, len(ids))
             assert piece["ids_crc32"] == zlib.crc32(pack_ids(ids[start : start + piece["length"]]))
             start += piece["length"]
-        assert start == len(ids) and len(own) == -(-len(ids) // max_tokens)
+        assert start == len(ids) and len(own) <= -(-len(ids) // max_tokens) + spare_cuts
     for own in of_sequence.values():
         own.sort(key=lambda piece: piece["offset"])
         *offsets, end = itertools.accumulate((piece["length"] for piece in own), initial=0)
@@ -90,6 +90,16 @@ def test_odd_rows_are_packed_and_assembled(spark, monkeypatch, max_tokens):
         assert sequence["ids"][4 * n :] == bytes(0 if n.bit_count() == 1 else 4 * (max_tokens - n))
 
 
+@pytest.mark.parametrize(
+    ("lengths", "n_documents", "spare_cuts"),
+    [([3], 20_000, 0), ([9], 20_000, 0), ([25], 9000, 0), ([1365], 90, 0), ([2049, 2500], 90, 1)],
+)
+def test_no_length_of_documents_forces_much_padding(spark, lengths, n_documents, spare_cuts):
+    texts = {n: "a " * (lengths[n % len(lengths)] - 1) for n in range(n_documents)}
+    pieces = packing.pack_documents(documents(spark, texts.items()), WORD_TOKENIZER, 2)
+    assert padding_share(records(pieces), texts, 4096, spare_cuts) < 0.03
+
+
 def test_the_job_pads_little(spark, sample_data):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_data, "documents")}
     assert padding_share(records(jobs.packed_pieces(spark, sample_data)), texts, 4096) < 0.015

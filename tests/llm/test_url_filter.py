@@ -1,9 +1,12 @@
 """Rules on awkward urls, and reputations on made-up hosts whose true quality is known."""
 
 import re
+from collections import defaultdict
+from statistics import fmean, variance
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rowsieve.llm import jobs
@@ -107,3 +110,54 @@ def test_the_job_judges_every_page_without_python(spark, sample_data):
         ]
         ruling = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
         assert tuple(found[page["page_id"]].values())[1:5] == (host.lower(), path, *ruling)
+
+
+def plain_strength(groups):
+    families, excess, possible = defaultdict(list), 0, 0
+    for key, (n, bad) in groups.items():
+        families[key[1:]] += [(n, bad / n)] if n else []
+    for family in (family for family in families.values() if len(family) > 1):
+        sizes, shares = zip(*family, strict=True)
+        chance, spread = fmean(1 / n for n in sizes), variance(shares)
+        binomial = fmean(shares) * (1 - fmean(shares)) + spread / len(family)
+        excess += (len(family) - 1) * (spread - binomial * chance)
+        possible += (len(family) - 1) * binomial * (1 - chance)
+    return min(max(possible / excess - 1, 1), 100) if excess > 0 else 100
+
+
+def plain_posteriors(groups):
+    """The two parameters of the beta for each of `groups`, whose keys list their ancestors."""
+    if () in groups:
+        n, bad = groups[()]
+        return {(): (bad + 0.5, n - bad + 0.5)}
+    strength, parents = plain_strength(groups), defaultdict(lambda: np.zeros(2))
+    for key, counts in groups.items():
+        parents[key[1:]] += np.array(counts) * (strength + 1) / (strength + max(counts[0], 1))
+    priors = {key: a / (a + b) for key, (a, b) in plain_posteriors(parents).items()}
+    return {
+        key: (bad + strength * priors[key[1:]], n - bad + strength * (1 - priors[key[1:]]))
+        for key, (n, bad) in groups.items()
+    }
+
+
+def test_the_job_blocks_the_hosts_whose_posterior_is_surely_bad(spark, tmp_path):
+    rng, groups, urls = np.random.default_rng(0), {}, []
+    for suffix in ("com", "io", "com.pe"):
+        for domain in (f"d{n}.{suffix}" for n in range(12)):
+            usual = rng.beta(1, 1)
+            for host in (f"h{n}.{domain}" for n in range(4)):
+                bad = rng.random(rng.choice([0, 1, 5, 40])) < rng.beta(9 * usual, 9 - 9 * usual)
+                groups[host, domain, suffix] = len(bad), int(bad.sum())
+                urls += [f"http://{host}/{doc_id}.html" for doc_id in [*map(int, bad), 2]]
+    labels = {"doc_id": [0, 1], "quality": [1, 0], "toxic": [0, 0]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"page_id": [7] * len(urls), "url": urls}), tmp_path / "pages.parquet")
+
+    rows = records(jobs.url_verdicts(spark, str(tmp_path)))
+    found = {row["host"]: row for row in rows}
+    assert len(rows) == len(urls) and 20 < sum(r["verdict"] == "block" for r in found.values()) < 90
+    for (host, *_), (a, b) in plain_posteriors(groups).items():
+        quantile = np.quantile(rng.beta(a, b, 20_000), 0.05)
+        assert found[host]["bad_share"] == pytest.approx(a / (a + b))
+        assert found[host]["bad_share_bound"] == pytest.approx(quantile, abs=0.12)
+        assert (found[host]["verdict"] == "block") == (found[host]["bad_share_bound"] > 0.5)
