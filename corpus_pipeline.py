@@ -14,6 +14,7 @@ from rowsieve.frames import quote
 from rowsieve.llm import jobs
 from rowsieve.llm.language_id import CHANCE_COSINE, identify_languages, learn_languages
 from rowsieve.llm.near_duplicates import find_near_duplicates
+from rowsieve.llm.packing import assemble_sequences
 from rowsieve.llm.repeats import remove_repeats
 from rowsieve.llm.tables import join_stored, one_row_per_id
 from rowsieve.storage import Workspace
@@ -22,6 +23,8 @@ from rowsieve.storage import Workspace
 # unrelated text then passes for a given language once in 30,000 cases.
 LEAST_EVIDENCE = 4
 
+PAD_ID = 0
+
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = Workspace(docs.sparkSession, "dropped").save(unwanted.select("doc_id"), "ids")
@@ -31,10 +34,14 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language in the column `lang`.
 
-    Languages are learned from the labelled documents. If none is labelled, all are dropped.
+    Languages are learned from the labelled documents. If there are texts with letters and none of
+    them is labelled, that raises `ValueError`: the whole corpus would go for want of labels.
     """
     docs = one_row_per_id(docs)
-    predicted = identify_languages(docs, learn_languages(docs))
+    profiles = learn_languages(docs)
+    if not profiles.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has both letters and a lang, so no language can be learned")
+    predicted = identify_languages(docs, profiles)
     return _without(docs, predicted.where(F.col("score") <= LEAST_EVIDENCE * CHANCE_COSINE))
 
 
@@ -56,8 +63,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and offset. A null text is empty."""
-    return jobs.pack(docs)
+    """One row per training sequence, with its padded token ids and the documents they came from.
+
+    A null text is empty, and so its end id alone.
+    """
+    return assemble_sequences(jobs.pack(docs), PAD_ID)
 
 
 STAGES = [
