@@ -10,6 +10,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,17 @@ from rowsieve.functions.rules import BUILT_IN_RULES
 from rowsieve.functions.time import parse_instant
 from rowsieve.jobs.catalog import defaults_of, parse_parameters, ready_made_jobs
 from rowsieve.operators.profile import propose_checks
-from rowsieve.plans.dataflow import open_dataflow, run_spec
+from rowsieve.plans.dataflow import open_dataflow, run_dataflow, run_spec
 from rowsieve.plans.dry_run import source_checks, try_sources
 from rowsieve.plans.inputs import open_source
+from rowsieve.plans.resends import run_without_resends
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source, load_spec
-from rowsieve.plans.wiring import check_wiring, split_by_source
+from rowsieve.plans.wiring import check_wiring, named_fields, split_by_source
 from rowsieve.session import build_session
 from rowsieve.sinks.files import FILE_FORMATS, write_files
 from rowsieve.sinks.topics import FolderBroker, KafkaBroker
+from rowsieve.stores.deliveries import DeliveryLedger
 from rowsieve.streaming.dataflow import stream_dataflow
 from rowsieve.streaming.runner import StreamSettings, await_all
 
@@ -75,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", _run, spec).add_argument("--retries", type=int, default=0, help="if a sink fails")
+    run = add("run", _run, spec)
+    run.add_argument("--retries", type=int, default=0, help="if a sink fails")
+    run.add_argument("--ledger", help="folder that remembers files, to hold back their resends")
     add("check", _check, spec)
     add("preview", _preview, spec).add_argument("--rows", type=int, default=20)
     add("propose", _propose, spec).add_argument(
@@ -135,7 +140,10 @@ def _print_json(record: dict) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """run a spec and print what each destination received"""
     spark, flows, settings = _open(arguments)
-    run_spec(spark, flows, settings, arguments.retries, lambda done: _print_json(done._asdict()))
+    run_one = run_dataflow
+    if arguments.ledger:
+        run_one = partial(run_without_resends, ledger=DeliveryLedger(spark, arguments.ledger))
+    run_spec(spark, flows, settings, arguments.retries, lambda d: _print_json(d._asdict()), run_one)
 
 
 def _check(arguments: argparse.Namespace) -> int:
@@ -147,8 +155,8 @@ def _check(arguments: argparse.Namespace) -> int:
         with ExitStack() as stack:
 
             def read(source: Source):
-                opened = open_source(spark, source, settings.source_path(source))
-                return stack.enter_context(opened)[source.name]
+                path, wanted = settings.source_path(source), named_fields(flow)
+                return stack.enter_context(open_source(spark, source, path, wanted))[source.name]
 
             planned = list(source_checks(flow))
             trials = try_sources(planned, read, settings.rules)

@@ -1,9 +1,9 @@
 """A second look at JSON that Spark's parser refuses or would alter, or that is too large for it.
 
-That parser has limits on the size of a document, the length of numbers and keys, and the depth of
-nesting. It also rounds numbers with an exponent, and loses half a surrogate pair. All that is still
-JSON. Here it is checked without limits and rewritten as pieces that the parser takes. What it must
-not touch is wrapped as marked text, which `json_values.unwrapped` turns back into the original.
+That parser has limits on the size of a document, the length of numbers, keys and strings, and the
+depth of nesting. It also rounds numbers with an exponent, and loses half a surrogate pair. All that
+is still JSON. Here it is checked without limits and rewritten as pieces that the parser takes. What
+it must not touch is wrapped as marked text, which `json_values.unwrapped` turns into the original.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import secrets
 import sys
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,11 +22,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Drawn anew by every process, so that no sender can forge it. It never reaches an output. The
-# letter after it stands for a number, a deep part, a key, a quote, a backslash or `\u`.
-MARK = f"verbatim{uuid.uuid4().hex[:20]}"
+# letter after it stands for a wrapped number (n), deep part (d), key (k) or string (s), for a joint
+# (j) or the end (e) of such a string, or for a quote (q), a backslash (b) or a Unicode escape (u).
+MARK = f"v{secrets.token_hex(8)}"
 
-# VARIANT holds 38 digits exactly. The other two stay well below the parser's limits.
-LONGEST_NUMBER, LONGEST_KEY, DEEPEST = 38, 10_000, 100
+# VARIANT holds 38 digits exactly. The others stay well below the parser's limits.
+LONGEST_NUMBER, LONGEST_KEY, LONGEST_STRING, DEEPEST = 38, 10_000, 5_000_000, 100
 
 # For Java and Python alike. The last two may also match text that needs no care.
 STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -88,21 +89,35 @@ def _past(expected: str, text: str, at: int) -> int:
     return SPACE.match(text, at + 1).end()
 
 
+def _string(token: str) -> str:
+    if len(token) <= LONGEST_STRING:
+        return token
+    text, marked = json.loads(token), []
+    for at in range(0, len(text), LONGEST_STRING):
+        ending = "j" if at + LONGEST_STRING < len(text) else "e"
+        marked.append(json.dumps(text[at : at + LONGEST_STRING] + MARK + ending))
+    return f'{{"{MARK}s":[{",".join(marked)}]}}'
+
+
 def _wrapped(kind: str, text: str) -> str:
-    plain = text.replace("\\", f"{MARK}b").replace('"', f"{MARK}q")
-    return f'{{"{MARK}{kind}":"{plain}"}}'
+    plain = '"' + text.replace("\\", f"{MARK}b").replace('"', f"{MARK}q") + '"'
+    return f'{{"{MARK}{kind}":{_string(plain)}}}'
+
+
+def _marked_if_lone(escape: re.Match) -> str:
+    return f"{MARK}u{escape[1].lower()}" if escape[1] else escape[0]
 
 
 def _scalar(token: str, exact: bool) -> str:
-    if token[0] == '"' and exact:
-        return _ESCAPE.sub(lambda m: f"{MARK}u{m[1].lower()}" if m[1] else m[0], token)
+    if token[0] == '"':
+        return _string(_ESCAPE.sub(_marked_if_lone, token) if exact else token)
     if token[-1].isdigit() and (len(token) > LONGEST_NUMBER or "e" in token.lower()):
         return _wrapped("n", token) if exact else f"{float(token):.17e}".replace("inf", "1e999")
     return token
 
 
 def within_limits(value: str, exact: bool = False) -> str:
-    """Valid JSON with its overlong keys and its deepest parts wrapped.
+    """Valid JSON with its overlong keys and strings and its deepest parts wrapped.
 
     If `exact`, so are the numbers and escapes that the parser would alter. Otherwise a number that
     is too long becomes the nearest double.

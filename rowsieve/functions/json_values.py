@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.frames import with_evaluated
+from rowsieve.frames import quote, with_evaluated
 from rowsieve.functions import json_text
 from rowsieve.functions.json_text import MARK, STRING
 
@@ -43,6 +43,8 @@ _SOURCES_OF = (
     (T.DataType, ("STRING",)),
 )
 
+_LONG_STRING = f"OBJECT<{MARK}s: ARRAY<STRING>>"
+
 # For these, the stored type alone tells whether a value fits, at a tenth of the cost of a cast.
 _NEEDS_NO_CONVERSION = (T.StringType, T.LongType, T.BooleanType)
 
@@ -75,8 +77,8 @@ def with_document(table: DataFrame, name: str, text: str, exact: bool = False) -
     """Add the parsed column `text` as `name`, computed once per row: null unless it is JSON.
 
     A document is a list of parsed pieces, of which there are several only for a large array. Size,
-    nesting and the length of keys and numbers never decide whether text is valid; a single value
-    too large to be parsed raises an error. With `exact`, every number and string keeps its value,
+    nesting and the length of its parts never decide whether text is valid; a single element of over
+    100 MiB raises an error. With `exact`, every number and string keeps its value,
     and values must be read through `converted` and written through `unwrapped`.
 
     Of a key repeated in one object the last counts. Spark offers that only as a session setting,
@@ -115,11 +117,19 @@ def value_of(document: Column, data_type: T.DataType) -> Column:
     return converted(document[0])
 
 
-def from_any_json(text: Column, schema: str) -> Column:
-    """`from_json` for text known to be JSON, whose other keys may exceed the parser's limits."""
+def with_decoded(table: DataFrame, text: str, fields: str) -> DataFrame:
+    """Replace a column of JSON objects, which may exceed the parser's limits, by `fields`."""
     rewrite = F.arrow_udf(json_text.on_each_text(json_text.within_limits, pa.string()), "string")
-    rewritten = rewrite(F.when(F.octet_length(text) > _LEAST_REFUSED_BYTES, text))
-    return F.from_json(F.coalesce(rewritten, text), schema, {"mode": "FAILFAST"})
+    rewritten = rewrite(F.when(F.octet_length(text) > _LEAST_REFUSED_BYTES, F.col(text)))
+    record = F.from_json(F.coalesce(rewritten, text), fields, {"mode": "FAILFAST"})
+    decoded = with_evaluated(table, "_record", record)
+    return decoded.select(*map(quote, table.drop(text).columns), *unpacked(decoded, "_record"))
+
+
+def unpacked(table: DataFrame, record: str) -> list[Column]:
+    """The fields of a parsed struct, with no mark left in those that are text."""
+    fields = [(field, F.col(record)[field.name]) for field in table.schema[record].dataType]
+    return [(_as_text(v) if f.dataType == T.StringType() else v).alias(f.name) for f, v in fields]
 
 
 def _restored(json: Column, value: str, key: str, **characters: str) -> Column:
@@ -132,6 +142,8 @@ def _restored(json: Column, value: str, key: str, **characters: str) -> Column:
 
 
 def _as_delivered(json: Column) -> Column:
+    for marked, plain in {f'{{"{MARK}s":[': "", f'{MARK}j","': "", f'{MARK}e"]}}': '"'}.items():
+        json = F.replace(json, F.lit(marked), F.lit(plain))
     return _restored(json, "$1", "$1", q='"', b="\\", u=r"\u")
 
 
@@ -139,6 +151,17 @@ def _as_unicode(text: Column) -> Column:
     return F.regexp_replace(text, f"{MARK}u....", "\ufffd")
 
 
+def _as_text(text: Column) -> Column:
+    """What a value should have given when it was cast to `text`, had nothing in it been wrapped."""
+    parts = F.from_json(text, f"{MARK}s array<string>")[f"{MARK}s"]
+    long_string = F.regexp_replace(F.array_join(parts, ""), f"{MARK}[je]", "")
+    return (
+        F.when(~text.contains(MARK), text)
+        .when(text.startswith(f'{{"{MARK}s"'), _as_unicode(long_string))
+        .when(text.isNotNull(), _as_delivered(_as_unicode(text)))
+    )
+
+
 def unwrapped(json: Column) -> Column:
     """JSON text in which what `json_text` had to wrap stands as it was delivered."""
     return once(json, lambda text: F.when(text.contains(MARK), _as_delivered(text)).otherwise(text))
@@ -147,7 +170,7 @@ def unwrapped(json: Column) -> Column:
 def as_string_value(value: Column) -> Column:
     """A string as it is, and any other value as the string of its JSON text. Still a VARIANT."""
     spelled = unwrapped(F.to_json(value)).cast("variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value).otherwise(spelled)
+    return F.when(F.schema_of_variant(value).isin("STRING", _LONG_STRING), value).otherwise(spelled)
 
 
 def converted(value: Column, data_type: T.DataType) -> Column:
@@ -158,10 +181,10 @@ def converted(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.IntegralType, T.BooleanType)):
         return value.try_cast(data_type)
     if isinstance(data_type, T.StringType):
-        text = value.try_cast(data_type)
-        return F.when(text.contains(MARK), _as_delivered(_as_unicode(text))).otherwise(text)
+        return _as_text(value.try_cast(data_type))
     json = F.to_json(value)
-    unmarked = F.parse_json(_restored(_as_unicode(json), '"$1"', '"$2"', q=r"\"", b=r"\\"))
+    as_strings = _restored(_as_unicode(json), '"$1"', '"$2"', q=r"\"", b=r"\\")
+    unmarked = F.parse_json(F.regexp_replace(as_strings, f"{MARK}.", ""))
     return F.when(json.contains(MARK), unmarked).otherwise(value).try_cast(data_type)
 
 
@@ -187,28 +210,31 @@ def stored_type(value: Column) -> Column:
 
     BIGINT means a 64-bit integer written without fraction or exponent.
     """
-    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<{MARK}n|^[A-Z]+", 0)
-    return F.regexp_replace(shape, "^OBJECT<.*", "DOUBLE")
+    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<{MARK}[ns]|^[A-Z]+", 0)
+    for letter, name in {"n": "DOUBLE", "s": "STRING"}.items():
+        shape = F.replace(shape, F.lit(f"OBJECT<{MARK}{letter}"), F.lit(name))
+    return shape
 
 
 def _written_as(value: Column, data_type: T.DataType) -> Column:
     sources = next(names for kind, names in _SOURCES_OF if isinstance(data_type, kind))
-    if len(sources) == 1:
-        return F.schema_of_variant(value).startswith(sources[0])
+    if sources == ("STRING",):
+        return F.schema_of_variant(value).isin(*sources, _LONG_STRING)
+    if isinstance(data_type, (T.IntegralType, T.BooleanType)):
+        return F.schema_of_variant(value) == sources[0]
     return stored_type(value).isin(*sources)
 
 
 def exactly(value: Column, data_type: T.DataType) -> Column:
     """`value` as `data_type`, or null if it was written as something else: "39" is no integer."""
-    is_plain = isinstance(data_type, _NEEDS_NO_CONVERSION)
-    typed = value.try_cast(data_type) if is_plain else converted(value, data_type)
-    return F.when(_written_as(value, data_type), typed)
+    return F.when(_written_as(value, data_type), converted(value, data_type))
 
 
 def misfits(value: Column, data_type: T.DataType) -> Column:
     """Whether `value` is there, is not JSON null, and cannot be read `exactly`. Never null."""
     if isinstance(data_type, _NEEDS_NO_CONVERSION):
-        allowed = ("VOID", data_type.simpleString().upper())
+        allowed = ["VOID", data_type.simpleString().upper()]
+        allowed += [_LONG_STRING] if "STRING" in allowed else []
         return value.isNotNull() & ~F.schema_of_variant(value).isin(*allowed)
     return value.isNotNull() & ~F.is_variant_null(value) & exactly(value, data_type).isNull()
 

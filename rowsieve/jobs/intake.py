@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rowsieve.frames import report_frame, union_all, with_evaluated
-from rowsieve.functions.json_values import exactly, from_any_json
+from rowsieve.frames import report_frame, union_all
+from rowsieve.functions.json_values import exactly, with_decoded
 from rowsieve.functions.time import utc_day
 from rowsieve.jobs import people
 from rowsieve.jobs.people import (
@@ -59,9 +59,7 @@ def read_delivered(
     discards = spark.read.text(join(settings.output_root, "discards")).select("value")
     outputs = {"topic": (topic, "dt timestamp"), "discards": (discards, ERRORS_DDL)}
     return union_all(
-        with_evaluated(rows, "record", from_any_json(F.col("value"), f"{fields}, {added}"))
-        .select("*", "record.*", F.lit(sink).alias("sink"))
-        .drop("value", "record")
+        with_decoded(rows, "value", f"{fields}, {added}").withColumn("sink", F.lit(sink))
         for sink, (rows, added) in outputs.items()
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowsieve.frames import cached
+from rowsieve.frames import cached, in_parallel, union_all
 from rowsieve.functions.json_values import shorten_long_integers
 from rowsieve.functions.records import record_as_json
 from rowsieve.functions.time import utc_day
@@ -56,6 +56,27 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_manifest(
+    spark: SparkSession, data_dir: str, *, split_above: int = 1 << 20
+) -> DataFrame:
+    """Land all three kinds of deliveries, and return what a run would list in each folder.
+
+    No file is opened. This tells how much is waiting, and which files many tasks will share.
+    """
+    workspace = Workspace(spark, "landing-manifest")
+
+    def listed(table: str) -> DataFrame:
+        land_files(people.read(spark, data_dir, table), workspace.path(table))
+        return Landing(spark, workspace.path(table)).manifest.select(
+            F.lit(table).alias("folder"),
+            delivery_id("file_name").alias("file_id"),
+            F.col("size").alias("n_bytes"),
+            (F.col("size") > split_above).alias("is_split"),
+        )
+
+    return union_all(in_parallel(spark, listed, [[table] for table in people.DELIVERY_TABLES]))
+
+
 def scan_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landing folder into one table, keeping each record's file and position.
 

@@ -2,6 +2,16 @@
 
 from rowsieve.jobs.people_sql import LANDED, day, json_integer, json_misfit, json_text
 
+LISTED_SOURCE_FILES = """
+SELECT folder, file_id, strlen(body) AS n_bytes, strlen(body) > 1048576 AS is_split
+FROM (
+    SELECT 'person_files' AS folder, * FROM person_files
+    UNION ALL SELECT 'partner_files', * FROM partner_files
+    UNION ALL SELECT 'bulk_files', * FROM bulk_files
+)
+WHERE ends_with(file_name, '.json') AND NOT contains(file_name, '/')
+"""
+
 FILE_STATUSES = f"""{LANDED}
 SELECT file_id, coalesce(f.status, 'skipped') AS status,
        CASE WHEN f.status = 'read' THEN count(accepted) END AS n_records,

@@ -43,6 +43,9 @@ CLOSING_TIME = datetime(2024, 5, 1, tzinfo=UTC)
 # The tables that a spec may name as a source.
 SOURCE_TABLES = ("person_events", "person_profiles", "offices")
 
+# The tables that hold delivered files, one to a row.
+DELIVERY_TABLES = ("person_files", "partner_files", "bulk_files")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")

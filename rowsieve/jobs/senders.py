@@ -58,15 +58,11 @@ def intake_mapped_keys(
     columns = "n_published bigint, n_released bigint, n_rejected bigint"
     workspace.save(report_frame(spark, [receipt], columns), "receipts")
 
-    def decoded(lines: DataFrame, fields: str) -> DataFrame:
-        record = json_values.from_any_json(F.col("value"), fields)
-        return with_evaluated(lines, "record", record).select("*", "record.*").drop("record")
-
-    discards = spark.read.text(workspace.path("discards"))
+    discards = spark.read.text(workspace.path("discards")).withColumn("outcome", F.lit("rejected"))
     outcome = F.when(is_released, "released").otherwise("accepted")
     outputs = [
-        decoded(messages, PERSON_DDL).withColumn("outcome", outcome),
-        decoded(discards, f"{beside}, {PERSON_DDL}").withColumn("outcome", F.lit("rejected")),
+        json_values.with_decoded(messages.withColumn("outcome", outcome), "value", PERSON_DDL),
+        json_values.with_decoded(discards, "value", f"{beside}, {PERSON_DDL}"),
     ]
     return union_all(outputs).select(
         delivery_id("source_file").alias("file_id"),

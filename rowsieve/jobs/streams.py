@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.frames import union_all
-from rowsieve.functions.json_values import from_any_json
+from rowsieve.functions.json_values import with_decoded
 from rowsieve.functions.time import floor_div
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import name_broken_deliveries, read_outputs
@@ -87,9 +87,7 @@ def stream_landing_files(
     )
     outputs = {
         "topic": settings.broker.messages(spark, PERSON_TOPIC, origin),
-        "discards": lines.select(
-            from_any_json(F.col("value"), origin).getField("source_file").alias("source_file")
-        ),
+        "discards": with_decoded(lines.select("value"), "value", origin),
     }
     records = [
         rows.select(F.col("source_file").alias("file_name"), F.lit(sink).alias("sink"))

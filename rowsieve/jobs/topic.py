@@ -15,7 +15,13 @@ from rowsieve.jobs.people import CLOSING_TIME, PERSON, PERSON_FIELDS, PERSON_TOP
 from rowsieve.operators.enrich import stamp
 from rowsieve.operators.sequence import number_runs, with_predecessor
 from rowsieve.operators.skew import latest_per_key
-from rowsieve.sinks.topics import message_bytes, message_columns, publish
+from rowsieve.sinks.topics import (
+    encode_messages,
+    message_bytes,
+    publish,
+    send_messages,
+    split_by_size,
+)
 from rowsieve.sources.messages import decode_values
 from rowsieve.storage import Workspace
 
@@ -140,19 +146,17 @@ def oversized_messages(
     broker = people.configured_broker(workspace)
     profiles = people.read(spark, data_dir, "person_profiles")
     records = stamp(profiles.where(people.person_verdict(profiles).accepted), run_time)
-    size = message_bytes(*message_columns(records.schema))
-    publish(records.where(size <= max_bytes), broker, [PERSON_TOPIC])
-    oversized = workspace.save(
-        records.withColumn("message_bytes", size).where(F.col("message_bytes") > max_bytes),
-        "oversized",
-    )
-    published = broker.messages(spark, PERSON_TOPIC).select(
+    fitting, oversized = split_by_size(encode_messages(records), max_bytes)
+    send_messages(fitting, broker, [PERSON_TOPIC])
+    outputs = {
+        "topic": broker.messages(spark, PERSON_TOPIC),
+        "oversized": workspace.save(oversized, "oversized"),
+    }
+    return union_all(rows.withColumn("sink", F.lit(sink)) for sink, rows in outputs.items()).select(
         F.from_json("value", "profile_id bigint")["profile_id"].alias("profile_id"),
-        F.lit("topic").alias("sink"),
+        "sink",
         message_bytes(F.col("key"), F.col("value")).alias("message_bytes"),
     )
-    set_aside = oversized.selectExpr("profile_id", "'oversized' AS sink", "message_bytes")
-    return union_all([published, set_aside])
 
 
 def publish_changes_only(

@@ -131,6 +131,7 @@ def run_spec(
     settings: RunSettings = RunSettings(),
     retries: int = 0,
     on_delivery: Listener | None = None,
+    run_one: Callable[..., list[Delivery]] = run_dataflow,
 ) -> list[Delivery]:
     """Run the dataflows of a spec in order; a later one may read what an earlier one wrote.
 
@@ -138,6 +139,8 @@ def run_spec(
     logged as failed and run again up to `retries` times, with the same run time. New and
     overwritten folders then hold each row once. Topics, and folders that were there before and are
     appended to, hold it at least once. A sink with an outbox sends only what is unacknowledged.
+
+    `run_one` makes one attempt at one dataflow, and is called as `run_dataflow` would be.
     """
     flows = parse_spec(spec) if isinstance(spec, (str, Mapping)) else spec
     for flow in flows:
@@ -148,7 +151,7 @@ def run_spec(
         again = [replacing_new_folders(spark, flow, settings)] * retries if retries else []
         for attempt, version in enumerate([flow, *again]):
             try:
-                delivered += run_dataflow(spark, version, settings, on_delivery=on_delivery)
+                delivered += run_one(spark, version, settings, on_delivery=on_delivery)
                 break
             except SinkError as error:
                 log.error("attempt %d failed: %s (%s)", attempt + 1, error, error.__cause__)

@@ -82,9 +82,8 @@ def read_records(
     elements = explode_elements(audited, schema, every_file)
     names = _distinct_names(schema.names, taken=elements.select(*keep).columns)
     as_named = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, schema)])
-    return elements.withColumn("_record", F.col("_record").cast(as_named)).select(
-        *keep, "_record.*"
-    )
+    renamed = elements.withColumn("_record", F.col("_record").cast(as_named))
+    return renamed.select(*keep, *json_values.unpacked(renamed, "_record"))
 
 
 def read_carrying_records(

@@ -39,7 +39,7 @@ def decode_values(
     parsed = with_evaluated(
         parsed, "well_formed", record.isNotNull() & ~json_values.any_misfit(record, schema)
     )
-    decoded = {f.name: record[f.name].try_cast(f.dataType) for f in schema}
+    decoded = {f.name: json_values.converted(record[f.name], f.dataType) for f in schema}
     decoded |= {f.name: json_values.exactly(record[f.name], f.dataType) for f in lenient or []}
     return parsed.withColumns(
         {name: F.when(well_formed, column) for name, column in decoded.items()}

@@ -33,7 +33,7 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         order: Sequence[str],
-        snapshot_every: int = 1,
+        snapshot_every: int = 10,
     ):
         self.spark, self.root, self.keys, self.order = spark, root, keys, order
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -36,6 +36,13 @@ def test_run_reports_each_destination(command, tmp_path):
     assert lines_in(tmp_path / "discards") == specs.DISCARD_LINES
 
 
+def test_with_a_ledger_a_second_run_takes_nothing_again(command, spec, tmp_path):
+    specs.source(spec).update(schema="age INT, name STRING, office STRING")
+    for counts in ([1, 2], [0, 0]):
+        code, output = command("run", spec, "--ledger", str(tmp_path / "ledger"))
+        assert (code, [record["n_rows"] for record in printed_records(output)]) == (0, counts)
+
+
 def test_a_refusal_is_explained_and_fails(command, tmp_path):
     code, output = command("run", specs.intake(tmp_path), "--dataflow", "intak")
     assert code == 1

@@ -47,6 +47,7 @@ STATEMENTS = {
     dataflows.sink_routing_dataflow: dataflows_sql.TOTALS_PER_SINK,
     dataflows.broker_delivery: dataflows_sql.FOLDER_RECEIPTS,
     landing.landing_file_audit: landing_sql.FILE_STATUSES,
+    landing.landing_manifest: landing_sql.LISTED_SOURCE_FILES,
     landing.scan_json_arrays: landing_sql.RECORDS_WITH_ORIGIN,
     landing.scan_inferred_schema: landing_sql.INFERRED_FIELDS,
     landing.scan_declared_schema: landing_sql.RECORDS_WITH_MISFITS,

@@ -10,6 +10,7 @@ from rowsieve.jobs import intake, landing, topic
 from tests import awkward
 from tests.support import bag, lines_in, records, utc
 from tests.test_carried_keys import deliveries
+from tests.test_side_outputs import parquet_rows
 
 DEPTH = 100_000
 GOOD = '{"name":"n","age":1,"office":"o"}'
@@ -58,6 +59,14 @@ def test_one_senders_deep_files_do_not_stop_the_intake(run, tmp_path):
     assert len(lines_in(workspace / "broken")) == len(BROKEN)
 
 
+def test_strings_longer_than_the_parser_takes_are_delivered_whole(run, tmp_path):
+    record = {"name": "n", "age": 1, "office": 'ab"é\n' * 4_100_000, "scan": ["x" * 5_000_001]}
+    (row,), workspace = run(intake.person_intake_job, deliveries(tmp_path, [json.dumps([record])]))
+    (message,) = parquet_rows(workspace / "topics" / "topic=person")
+    is_whole = json.loads(message["value"]) == record | {"dt": "2024-05-01T00:00:00.000Z"}
+    assert is_whole and hash(row["office"]) == hash(record["office"])
+
+
 def test_a_deep_message_is_malformed_or_not_like_any_other(spark, tmp_path):
     messages = [
         {"msg_offset": n, "partition_no": 0, "sent_at": utc(2024, 1, 1), "msg_value": value}
