@@ -126,10 +126,22 @@ def with_decoded(table: DataFrame, text: str, fields: str) -> DataFrame:
     return decoded.select(*map(quote, table.drop(text).columns), *unpacked(decoded, "_record"))
 
 
+def _joined_if_long(text: Column) -> Column:
+    """The first branch for a string that may have been wrapped in parts before it was cast."""
+    parts = F.from_json(text, f"{MARK}s array<string>")[f"{MARK}s"]
+    joined = F.regexp_replace(F.array_join(parts, ""), f"{MARK}[je]", "")
+    return F.when(text.startswith(f'{{"{MARK}s"'), _as_unicode(joined))
+
+
 def unpacked(table: DataFrame, record: str) -> list[Column]:
-    """The fields of a parsed struct, with no mark left in those that are text."""
-    fields = [(field, F.col(record)[field.name]) for field in table.schema[record].dataType]
-    return [(_as_text(v) if f.dataType == T.StringType() else v).alias(f.name) for f, v in fields]
+    """The fields of a struct that was parsed without `exact`, with very long strings restored."""
+
+    def restored(field: T.StructField) -> Column:
+        value = F.col(record)[field.name]
+        is_text = isinstance(field.dataType, T.StringType)
+        return (_joined_if_long(value).otherwise(value) if is_text else value).alias(field.name)
+
+    return list(map(restored, table.schema[record].dataType))
 
 
 def _restored(json: Column, value: str, key: str, **characters: str) -> Column:
@@ -151,17 +163,6 @@ def _as_unicode(text: Column) -> Column:
     return F.regexp_replace(text, f"{MARK}u....", "\ufffd")
 
 
-def _as_text(text: Column) -> Column:
-    """What a value should have given when it was cast to `text`, had nothing in it been wrapped."""
-    parts = F.from_json(text, f"{MARK}s array<string>")[f"{MARK}s"]
-    long_string = F.regexp_replace(F.array_join(parts, ""), f"{MARK}[je]", "")
-    return (
-        F.when(~text.contains(MARK), text)
-        .when(text.startswith(f'{{"{MARK}s"'), _as_unicode(long_string))
-        .when(text.isNotNull(), _as_delivered(_as_unicode(text)))
-    )
-
-
 def unwrapped(json: Column) -> Column:
     """JSON text in which what `json_text` had to wrap stands as it was delivered."""
     return once(json, lambda text: F.when(text.contains(MARK), _as_delivered(text)).otherwise(text))
@@ -181,7 +182,9 @@ def converted(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.IntegralType, T.BooleanType)):
         return value.try_cast(data_type)
     if isinstance(data_type, T.StringType):
-        return _as_text(value.try_cast(data_type))
+        text = value.try_cast(data_type)
+        unmarked = _joined_if_long(text).otherwise(_as_delivered(_as_unicode(text)))
+        return F.when(text.contains(MARK), unmarked).otherwise(text)
     json = F.to_json(value)
     as_strings = _restored(_as_unicode(json), '"$1"', '"$2"', q=r"\"", b=r"\\")
     unmarked = F.parse_json(F.regexp_replace(as_strings, f"{MARK}.", ""))

@@ -130,15 +130,14 @@ def _choose(
     counts: DataFrame, n_keys: int, wanted: set[str], reserved: set[str], max_columns: int
 ) -> Iterator[Row]:
     """The keys of one level that get columns. Of names that differ only in case, one does."""
+    # The elements of an array are needed too. There are no more of those than columns above.
     is_needed = F.col("path").isin(list(wanted)) | F.isnull("key")
-    ranked = (
-        counts.where(~F.col("path").contains(MARK))
-        .withColumn("is_needed", is_needed)
-        .orderBy(F.desc("is_needed"), F.desc("n_values"), "path")
-    )
+    eligible = counts.where(~F.col("path").contains(MARK)).withColumn("is_needed", is_needed)
+    frequent = eligible.where(~is_needed).orderBy(F.desc("n_values"), "path").limit(max_columns)
+    candidates = eligible.where(is_needed).union(frequent).collect()
+    candidates.sort(key=lambda row: (not row.is_needed, -row.n_values, row.path))
     taken, most = {path.lower() for path in reserved}, defaultdict(int)
     spoken_for = {path.lower() for path in wanted}
-    candidates = ranked.take(max_columns + len(wanted))
     for row in candidates:
         most[row.parent] = max(most[row.parent], row.n_values)
     for row in candidates:
@@ -196,7 +195,7 @@ def infer(
     """Count the keys of all records of the exactly parsed, readable files, and choose columns.
 
     The dotted names `wanted` get columns if they occur at all, and the names `reserved` never do.
-    A level has about `max_columns` further ones at most. Each level is one scan of `audited`, so
+    A level has at most `max_columns` further ones. Each level is one scan of `audited`, so
     cache that. The schema has its keys sorted, and carries only if something needs it. Files
     without any key, or no files, give the `wanted` fields as text.
     """
