@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark import SparkFiles
@@ -34,6 +34,7 @@ from rowsieve.llm.arrays import extend, hash_words, mix, ranges, sum_by_key
 from rowsieve.llm.tables import texts
 from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups, scatter, shard_of
 from rowsieve.llm.words import hash_lowered_words
+from rowsieve.session import session_defaults
 from rowsieve.storage import Workspace
 
 # How many unseen continuations every context is credited with.
@@ -51,8 +52,12 @@ _FACTS = ("own", "repeats", "followers")
 
 _ROWS_PER_BLOCK = 1 << 16
 
-# A row is either a scored text, with the places of its words among its block's, or those of a
-# block's words that one `shard` counts. Texts have no shard, and a shard's own table has no block.
+# Counting shuffles more than the corpus holds. Once the model is stored, those files can go.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A row is either a scored text, with the gaps between its words' sorted places among its block's,
+# or those of a block's words that one `shard` counts. Texts have no shard, and a shard's own table
+# has no block.
 _NONE = -1
 _BLOCKS = "block long, shard long, doc_id long, score double, words binary, numbers binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -63,18 +68,22 @@ class SharedFilter:
     """The filters of all shards end to end, in a file that every executor has."""
 
     file_name: str
+    starts: np.ndarray
     sizes: np.ndarray
 
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.asarray(np.memmap(SparkFiles.get(self.file_name), np.uint64, "r"))
+
     def read(self, keys: np.ndarray) -> np.ndarray:
         """For each of `_FACTS`, the count that the filter gives for each of `keys`."""
-        bits = np.asarray(np.memmap(SparkFiles.get(self.file_name), np.uint64, "r"))
         shards = shard_of(keys, len(self.sizes))
-        starts, sizes = (np.cumsum(self.sizes) - self.sizes)[shards], self.sizes[shards]
+        starts, sizes = self.starts[shards], self.sizes[shards]
         levels, asked = np.zeros((len(_FACTS), len(keys)), np.uint8), np.flatnonzero(sizes)
         # Each fact is probed only where the one before is present, which saves time and errors.
         for found, fact in zip(levels, _FACTS, strict=True):
             salted = _salted(keys[asked], fact)
-            found[asked] = bloom.read_levels(bits, salted, starts[asked], sizes[asked])
+            found[asked] = bloom.read_levels(self.bits, salted, starts[asked], sizes[asked])
             asked = asked[found[asked] > 0]
         return bloom.ESTIMATES[levels]
 
@@ -181,17 +190,19 @@ def _build_shard(rows: Columns, max_words: int):
 
 
 def _share_filter(shards: DataFrame, n_shards: int, workspace: Workspace) -> SharedFilter:
-    """The driver passes the shards on to the file one by one, and keeps only their sizes."""
-    shared = SharedFilter(f"filter-{uuid.uuid4().hex}", np.zeros(n_shards, np.int64))
-
-    def in_order():
-        for shard, bits in shards.select("shard", "bits").orderBy("shard").toLocalIterator(True):
-            shared.sizes[shard] = len(bits) // 8
+    """The driver passes the shards on to the file one by one, and keeps only where they lie."""
+    shared = SharedFilter(f"filter-{uuid.uuid4().hex}", *np.zeros((2, n_shards), np.int64))
+
+    def end_to_end():
+        start = 0
+        for shard, bits in shards.select("shard", "bits").toLocalIterator(True):
+            shared.starts[shard], shared.sizes[shard] = start, len(bits) // 8
+            start += len(bits) // 8
             yield bits
         # An empty file cannot be mapped.
         yield bytes(8)
 
-    storage.create_file(workspace.spark, workspace.path(shared.file_name), in_order())
+    storage.create_file(workspace.spark, workspace.path(shared.file_name), end_to_end())
     workspace.spark.sparkContext.addFile(workspace.path(shared.file_name))
     return shared
 
@@ -230,14 +241,15 @@ def train_language_model(
         "shard long, n_tokens long, false_positive_rate double, least_count long, bits binary, "
         "words binary, counts binary",
     )
-    shards, figures = workspace.save_measuring(
-        built,
-        "shards",
-        F.expr("zeroifnull(sum(n_tokens)) AS n_tokens"),
-        F.expr("zeroifnull(sum(octet_length(words) div 8)) AS n_words"),
-        F.expr("nvl(max(false_positive_rate), 0) AS false_positive_rate"),
-        F.expr("nvl(max(least_count), 1) AS least_count"),
-    )
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        shards, figures = workspace.save_measuring(
+            built,
+            "shards",
+            F.expr("zeroifnull(sum(n_tokens)) AS n_tokens"),
+            F.expr("zeroifnull(sum(octet_length(words) div 8)) AS n_words"),
+            F.expr("nvl(max(false_positive_rate), 0) AS false_positive_rate"),
+            F.expr("nvl(max(least_count), 1) AS least_count"),
+        )
     shared = _share_filter(shards, n_shards, workspace)
     return LanguageModel(shared, shards.select("shard", "words", "counts"), order, **figures)
 
@@ -257,7 +269,8 @@ def _score_block(rows: Columns, shared: SharedFilter, order: int, mass: float):
 
     is_word = np.bincount(places[0], minlength=len(keys)) > 0
     among_words = (np.cumsum(is_word, dtype=np.uint32) - 1)[places[0]]
-    numbers = [of_text[1:].tobytes() for of_text in np.split(among_words, grams.starts[1:])]
+    in_order = (np.sort(of_text[1:]) for of_text in np.split(among_words, grams.starts[1:]))
+    numbers = [np.ediff1d(of_text, to_begin=of_text[0]).tobytes() for of_text in in_order]
     asked = scatter(shard_of(keys[is_word], len(shared.sizes)), words=keys[is_word])
     n_texts, n_lists = len(scores), len(asked["shard"])
     yield {
@@ -291,9 +304,10 @@ def _tell_counts(stream: Iterable[Columns]):
 def _add_base_scores(rows: Columns, mass: float):
     is_text = rows["shard"] == _NONE
     answers = rows["numbers"][np.argsort(rows["shard"])[is_text.sum() :]]
-    places = list(tasks.unsqueezed(rows["numbers"][is_text]))
-    counts = gather(tasks.unsqueezed(answers), np.int64)[gather(places, np.uint32)]
-    n_tokens = np.array(list(map(len, places))) // 4
+    gaps = tasks.unsqueezed(rows["numbers"][is_text])
+    places = [np.frombuffer(of_text, np.uint32).cumsum(dtype=np.int64) for of_text in gaps]
+    counts = gather(tasks.unsqueezed(answers), np.int64)[np.concatenate(places)]
+    n_tokens = np.array(list(map(len, places)))
     starts = np.cumsum(n_tokens) - n_tokens
     yield {
         "doc_id": rows["doc_id"][is_text],
