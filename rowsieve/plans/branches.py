@@ -7,9 +7,10 @@ lose one of them between two sinks costs nothing, and the landing folder is free
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rowsieve.frames import quote
 from rowsieve.operators.validate import Verdict, expand_checks
 from rowsieve.plans.inputs import Datasets, JsonSource
 from rowsieve.plans.settings import RunSettings
@@ -20,10 +21,14 @@ from rowsieve.sources.json_files import reunite
 from rowsieve.sources.landing import Landing
 from rowsieve.storage import Workspace
 
-_FILE, _POSITION = "_of_file", "_at_position"
+_FILE, _PLACE = "_of_file", "_place_in_file"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
-def _verdicts(flow: Dataflow, source: str, schema, settings: RunSettings) -> dict[int, Verdict]:
+
+def _verdicts(
+    flow: Dataflow, source: str, schema: StructType, settings: RunSettings
+) -> dict[int, Verdict]:
     """By their place among the steps, those that validate `source` itself."""
     found = {}
     for step_no, (step, input_name) in enumerate(step_inputs(flow)):
@@ -38,39 +43,30 @@ def _verdicts(flow: Dataflow, source: str, schema, settings: RunSettings) -> dic
 def store_by_branch(
     flow: Dataflow, source: JsonSource, landing: Landing, settings: RunSettings
 ) -> tuple[Datasets, dict[int, tuple]]:
-    """The source's datasets, and by step number the two branches of each validation of it."""
+    """The source's datasets, and by step number the two branches of each validation of it.
+
+    So that a task need not sort its rows by branch, this lets it keep several files open, unless
+    the session says otherwise. The setting stays, as a write that is under way may rely on it.
+    """
+    spark = landing.spark
+    spark.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, "8"))
     audited = audit_files(landing.bodies(), source.binding_schema, source.is_exact)
     of_file = F.struct(*audited.drop("document").columns).alias(_FILE)
-    keep = [of_file, F.col("source_position").alias(_POSITION)]
+    keep = [of_file, F.struct("source_position", "opens_array").alias(_PLACE), *source.origin]
     rows = source.declared_records(audited, keep, every_file=True)
-    fields = rows.drop(_FILE, _POSITION).columns
-    origin = source.origin(F.col(_FILE).file_name, F.col(_POSITION))
-    verdicts = _verdicts(flow, source.name, rows.select(*origin, "*").schema, settings)
-
-    # A split file's positions are not known yet, so a check on the origin cannot divide its rows.
-    flags: dict[str, Column] = {
-        f"_passes_{step_no}": verdict.accepted
-        for step_no, verdict in verdicts.items()
-        if not any(check.field in source.origin_names for check in verdict.checks)
-    }
-    stored = Workspace(landing.spark, "branches").save(
-        rows.select("*", *(flag.alias(name) for name, flag in flags.items())),
-        "rows",
-        partitionBy=list(flags),
-    )
+    schema = rows.drop(_FILE, _PLACE).schema
+    verdicts = _verdicts(flow, source.name, schema, settings)
+    flags = {f"_passes_{step_no}": verdict.accepted for step_no, verdict in verdicts.items()}
+    flagged = rows.select("*", *(flag.alias(name) for name, flag in flags.items()))
+    stored = Workspace(spark, "branches").save(flagged, "rows", partitionBy=list(flags))
 
-    summaries = stored.where(F.zeroifnull(F.col(_POSITION)) == 0).select(f"{_FILE}.*")
-    packed = stored.dropna(subset=_POSITION).select(f"{_FILE}.*", F.struct("*").alias("row"))
-    placed, files = reunite(packed, summaries)
-    skipped = F.zeroifnull(F.col("n_before")) if "n_before" in placed.columns else F.lit(0)
-    columns = [
-        *source.origin(F.col("file_name"), F.col("row")[_POSITION] + skipped),
-        *(F.col("row")[name].alias(name, metadata=rows.schema[name].metadata) for name in fields),
-    ]
-    branches = {}
-    for step_no, verdict in verdicts.items():
-        if (flag := f"_passes_{step_no}") in flags:
-            passes = F.col("row")[flag]
-            accepted, rejected = (placed.where(side).select(columns) for side in (passes, ~passes))
-            branches[step_no] = accepted, verdict.explained(rejected)
-    return {source.name: placed.select(columns), **source.file_lists(files)}, branches
+    summaries = stored.where(f"{_PLACE}.opens_array").select(f"{_FILE}.*")
+    elements = stored.where(f"{_PLACE}.source_position IS NOT NULL")
+    # Packed, so that no field of the records can be taken for the name of their file.
+    packed = elements.selectExpr(f"{_FILE}.file_name", "struct(*) AS row")
+    kept, files = reunite(packed, summaries)
+    records, fields, branches = kept.select("row.*"), list(map(quote, schema.names)), {}
+    for (step_no, verdict), passes in zip(verdicts.items(), map(F.col, flags), strict=True):
+        accepted, rejected = (records.where(side).select(fields) for side in (passes, ~passes))
+        branches[step_no] = accepted, verdict.explained(rejected)
+    return {source.name: records.select(fields), **source.file_lists(files)}, branches

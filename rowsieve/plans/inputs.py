@@ -112,7 +112,7 @@ def open_files(
     cache = reading.options["cache"]
     with parse_files(files, reading.binding_schema, cache, reading.is_exact) as parsed:
         lists = reading.file_lists(parsed.files)
-        columns = [*keep, *reading.origin(F.col("file_name"), F.col("source_position"))]
+        columns = [*keep, *reading.origin]
         if reading.schema is not None:
             records = reading.declared_records(parsed.arrays, columns)
         else:
@@ -153,9 +153,10 @@ class JsonSource:
     def landing(self, spark: SparkSession, path: str, listing: DataFrame | None = None) -> Landing:
         return Landing(spark, path, self.options["splitAbove"], listing)
 
-    def origin(self, file_name: Column, position: Column) -> list[Column]:
-        values = zip(self.origin_names, (file_name, position))
-        return [value.alias(name, metadata=BESIDE) for name, value in values]
+    @property
+    def origin(self) -> list[Column]:
+        columns = zip(("file_name", "source_position"), self.origin_names)
+        return [F.col(column).alias(name, metadata=BESIDE) for column, name in columns]
 
     def declared_records(
         self, audited: DataFrame, keep: json_arrays.Keep, every_file: bool = False

@@ -118,4 +118,4 @@ class Outbox:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _write(self, table: DataFrame, name: str, partition_by: str | None = None) -> None:
-        storage.write_parquet(table, self._path(name), mode="overwrite", partitionBy=partition_by)
+        table.write.parquet(self._path(name), "overwrite", partition_by)

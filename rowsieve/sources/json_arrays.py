@@ -130,13 +130,19 @@ def read_flagged_records(
 def explode_elements(
     audited: DataFrame, element_type: T.DataType, every_file: bool = False
 ) -> DataFrame:
-    """The readable files' columns, and each element's `source_position` and value as `_record`."""
+    """The readable files' columns, and each element's `source_position` and value as `_record`.
+
+    Of the rows that come from one file or piece, exactly one `opens_array`.
+    """
     elements = F.when(F.col("status") == READ, elements_as(element_type))
     exploded = (F.posexplode_outer if every_file else F.posexplode)(elements)
     records = audited.select("*", exploded.alias("source_position", "_record")).drop("document")
     # The pieces of a split file say how many of its elements come before them.
     skipped = F.coalesce("n_before", F.lit(0)) if "n_before" in audited.columns else F.lit(0)
-    return records.withColumn("source_position", F.col("source_position") + skipped.cast("long"))
+    place = F.col("source_position")
+    return records.withColumns(
+        {"source_position": place + skipped.cast("long"), "opens_array": F.zeroifnull(place) == 0}
+    )
 
 
 def _distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:

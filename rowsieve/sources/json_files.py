@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,29 +47,21 @@ def parse_landing(
 def reunite(rows: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge each split file by its worst piece. Returns the `rows` that stay, and the files.
 
-    `summaries` has the `status` and `n_records` of each file or piece, and both tables name those
-    by `file_name` and `start`. The rows of broken files go. Those of pieces gain `n_before`, the
-    number of records in the earlier ones.
+    `summaries` has the `file_name`, `status` and `n_records` of each file or piece, and the `start`
+    of a piece. Only the names of the split files that turn out to be broken are joined to the rows.
     """
     if "start" not in summaries.columns:
         return rows, summaries
-    whole_file, ranks = Window.partitionBy("file_name"), F.lit(list(STATUSES))
-    worst = F.min(F.array_position(ranks, F.col("status"))).over(whole_file).cast("int")
-    earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    judged = summaries.where("start IS NOT NULL").withColumns(
-        {
-            "status": F.element_at(ranks, worst),
-            "n_before": F.zeroifnull(F.sum("n_records").over(earlier)),
-        }
-    )
-    pieces = Workspace(rows.sparkSession, "pieces").save(judged, "judged")
-    is_read = f"status = '{READ}'"
-    split_files = pieces.groupBy("file_name", "status").agg(
-        F.expr(f"if({is_read}, sum(n_records), NULL) AS n_records")
-    )
-    offsets = pieces.where(is_read).select("file_name", "start", "n_before")
-    placed = lookup_join(rows, offsets, ["file_name", "start"])
-    return (
-        placed.where("start IS NULL OR n_before IS NOT NULL").drop("start"),
-        union_all([summaries.where("start IS NULL").drop("start"), split_files]),
+    ranks = F.lit(list(STATUSES))
+    worst = F.element_at(ranks, F.min(F.array_position(ranks, F.col("status"))).cast("int"))
+    n_records = F.when(worst == READ, F.sum("n_records")).alias("n_records")
+    by_file = summaries.where("start IS NOT NULL").groupBy("file_name")
+    is_broken = F.col("status") != READ
+    split_files, found = Workspace(rows.sparkSession, "split-files").save_measuring(
+        by_file.agg(worst.alias("status"), n_records), "judged", F.count_if(is_broken).alias("n")
     )
+    if found["n"]:
+        broken = split_files.where(is_broken).select("file_name")
+        rows = lookup_join(rows, broken, ["file_name"], "left_anti")
+    whole_files = summaries.where("start IS NULL").drop("start", "n_before")
+    return rows, union_all([whole_files, split_files])

@@ -32,18 +32,21 @@ _HOLLOW = re.compile(rb"\s*[\[{]\s*[\]}]\s*")
 _UNSTRUCTURED_BYTES = bytes(byte for byte in range(256) if byte not in b'"[]{},')
 _DEPTH_STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
-# For each assumption: the change in depth, and the depth and offset of the shallowest comma.
+# For each assumption: the change in depth, and the depth, the first offset and the number of the
+# shallowest commas.
+_OUTLINE = "change: bigint, comma_depth: bigint, comma_at: bigint, n_commas: bigint"
 _OUTLINES = (
     "file_name string, size bigint, start bigint, opens_object boolean, n_quotes bigint,"
-    " outlines array<struct<change: bigint, comma_depth: bigint, comma_at: bigint>>"
+    f" outlines array<struct<{_OUTLINE}>>"
 )
 
 
 def split_files(files: DataFrame, folder: str, range_bytes: int, n_tasks: int) -> DataFrame:
     """Read the `file_name` and `size` of `files` in `folder` as pieces of about `range_bytes`.
 
-    Each row has the `file_name`, its `start` in the file and its `content`, between the brackets
-    of the file's own outermost value. The content is null where the file is seen not to be JSON.
+    Each row has the `file_name`, its `start` in the file, the number of elements before it as
+    `n_before`, and its `content` between the brackets of the file's own outermost value. The
+    content is null where the file is seen not to be JSON.
     """
     ranges = files.selectExpr(
         "file_name", "size", f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start"
@@ -59,7 +62,7 @@ def split_files(files: DataFrame, folder: str, range_bytes: int, n_tasks: int) -
         spans.repartition(n_tasks, "file_name", "start"),
         folder,
         _read_piece,
-        "file_name string, start bigint, content binary",
+        "file_name string, start bigint, n_before bigint, content binary",
     )
 
 
@@ -75,14 +78,18 @@ def _spans(outlined: DataFrame) -> DataFrame:
     settled = outlined.withColumn("outline", F.col("outlines")[in_string]).withColumns(
         {
             "after_cut": F.when(depth == 1, F.expr("start + outline.comma_at + 1")),
+            "n_commas": F.when(depth == 1, F.col("outline.n_commas")),
             "is_balanced": (n_quotes % 2 == 0) & (last_depth == 0),
             "is_object": first_sign.over(whole_file),
         }
     )
-    starts = "array_compact(array(if(start = 0, 0L, NULL), if(is_balanced, after_cut, NULL)))"
+    starts = F.expr("array(if(start = 0, 0L, NULL), if(is_balanced, after_cut, NULL))")
     stop = F.when(F.col("is_balanced"), F.coalesce(F.lead("start").over(in_order) - 1, "size"))
-    return settled.withColumn("start", F.explode(F.expr(starts))).select(
-        "file_name", "size", "is_object", "start", stop.alias("stop")
+    return (
+        settled.withColumn("n_earlier", F.zeroifnull(F.sum("n_commas").over(before)))
+        .withColumn("start", F.explode(F.array_compact(starts)))
+        .withColumns({"stop": stop, "n_before": F.expr("if(start = 0, 0, n_earlier + 1)")})
+        .select("file_name", "size", "is_object", "start", "stop", "n_before")
     )
 
 
@@ -102,6 +109,7 @@ def outline(data: bytes) -> tuple[int, list[dict]]:
             shallowest = np.argmin(comma_depths)
             offset = comma_offsets[outside[is_comma]][shallowest]
             found |= {"comma_depth": int(comma_depths[shallowest]), "comma_at": int(offset)}
+            found["n_commas"] = int(np.count_nonzero(comma_depths == comma_depths[shallowest]))
         outlines.append(found)
     return int(np.count_nonzero(is_quote)), outlines
 
