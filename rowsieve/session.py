@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of several dataflows, or a stream, compiles the same few hundred classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
