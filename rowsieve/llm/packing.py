@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowsieve.frames import report_frame
 from rowsieve.llm.arrays import ID
 from rowsieve.llm.cutting_stock import Pattern, plan_bins
-from rowsieve.llm.tables import one_row_per_id, texts
+from rowsieve.llm.tables import join_stored, one_row_per_id, texts
 from rowsieve.llm.tasks import Columns, map_chunks
 from rowsieve.llm.tokens import pack_ids, share_tokenizer
 from rowsieve.storage import Workspace
@@ -122,12 +122,14 @@ def place_pieces(pieces: DataFrame, max_tokens: int, max_padding: float) -> Data
     slots = [(class_of[slot[0]], *slot) for slot in _slots(plan, strides)]
     nth = "(rank - first_rank)"
     place = F.expr(f"first_place + {nth} div per_bin * stride + {nth} % per_bin * size")
-    placed = (
+    places = (
         _with_rank(classed, histogram)
         .join(F.broadcast(report_frame(pieces.sparkSession, slots, _SLOTS)), "size_class")
         .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("place", place)
+        .select("doc_id", "start", place.alias("place"))
     )
+    stored = Workspace(pieces.sparkSession, "places").save(places, "places")
+    placed = join_stored(pieces, stored, ["doc_id", "start"])
     if any(stride < max_tokens for stride in strides.values()):
         placed = _cut_at_sequence_ends(placed, max_tokens)
     so_far = Window.partitionBy("sequence_id").orderBy("place")

@@ -28,7 +28,9 @@ def one_row_per_id(table: DataFrame, key: str = "doc_id", by: str = "text") -> D
     return table.groupBy(F.col(key).alias("id")).agg(greatest).select("row.*")
 
 
-def join_stored(table: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_stored(
+    table: DataFrame, stored: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join a written table on an evenly spread key: by broadcast if it measures small enough."""
     small = fits_broadcast(measure_bytes(stored))
     return table.join(F.broadcast(stored) if small else stored.hint("merge"), key, how)
