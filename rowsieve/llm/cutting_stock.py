@@ -47,10 +47,14 @@ def price_patterns(
 
 def _greedy_basis(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """First-fit decreasing in fractions of bins. Each pattern uses up a size: they are a basis."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First-fit decreasing in fractions of bins: the patterns, their inverse and their uses.
+
+    Each pattern uses up a size, so they form a triangular basis, which substitution inverts.
+    LAPACK's general inverse can deadlock in a process that has forked, as Spark's driver has.
+    """
     basis, uses, left = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), demands.copy()
-    available = list(range(len(sizes)))
+    inverse, available = np.zeros_like(basis), list(range(len(sizes)))
     for turn, pattern in enumerate(basis.T):
         room = capacity
         while n_fitting := bisect_right(available, room, key=sizes.__getitem__):
@@ -61,7 +65,11 @@ def _greedy_basis(
         uses[turn] = left[used_up] / pattern[used_up]
         left = np.maximum(left - uses[turn] * pattern, 0)
         available.remove(used_up)
-    return basis, uses
+        inverse[turn, used_up] = 1
+        for earlier in np.flatnonzero(basis[used_up, :turn]):
+            inverse[turn] -= basis[used_up, earlier] * inverse[earlier]
+        inverse[turn] /= pattern[used_up]
+    return basis, inverse, uses
 
 
 def solve_relaxation(
@@ -72,8 +80,7 @@ def solve_relaxation(
     A revised simplex over ascending `sizes`, whose entering columns come from `price_patterns`.
     From a greedy plan it goes on to within the share `gap`, or half a bin, of a proven lower bound.
     """
-    basis, uses = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis)
+    basis, inverse, uses = _greedy_basis(sizes, demands, capacity)
     bound = sizes @ demands / capacity
     # Every basis is feasible, so the limit on rounds can only cost padding.
     for _ in range(20 * len(sizes)):
