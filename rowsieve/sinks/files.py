@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from rowsieve.errors import DestinationExistsError
 from rowsieve.frames import cached, quote
 from rowsieve.functions.fields import unknown_name
 from rowsieve.functions.records import carries, record_as_json, with_carried_as_text
-from rowsieve.sinks.swap import replacing
+from rowsieve.sinks.swap import replacing, settle
 
 # Text formats write milliseconds unless told otherwise.
 MICROSECOND_TIMESTAMPS = {
@@ -67,11 +66,10 @@ def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
             raise DestinationExistsError(f"{path} exists and the save mode is 'error'")
 
 
-def _can_swap(spark: SparkSession, folders: Sequence[str], partition_mode: str | None) -> bool:
-    """Not if a write is to replace only some partitions, or one folder lies in another."""
+def _replaces_all(spark: SparkSession, partition_mode: str | None) -> bool:
+    """Whether a partitioned overwrite also empties the partitions that it has no rows for."""
     partition_mode = partition_mode or spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    overlap = any(storage.overlap(*pair) for pair in combinations(folders, 2))
-    return partition_mode.lower() == "static" and not overlap
+    return partition_mode.lower() == "static"
 
 
 def write_files(
@@ -90,12 +88,15 @@ def write_files(
     are equal. If the mode is `error`, one existing path refuses the write to all of them.
 
     `overwrite` writes all copies beside their paths and then swaps them in, so a failure leaves
-    every path as it was. With `in_place`, Spark empties each path first and nothing is kept.
+    every path as it was. With `in_place`, Spark empties each path first and nothing is kept. In
+    every mode, a swap that a killed run left unfinished is ended first, alike on all paths.
 
     Keys that records carry become keys of their JSON lines, and in other formats one JSON column.
     """
     spark = table.sparkSession
     file_format, mode = file_format_of(file_format), save_mode_of(save_mode)
+    folders = [storage.qualify(spark, path) for path in paths]
+    settle(spark, folders)
     if mode == "error":
         refuse_existing(spark, paths)
     options = {**FILE_FORMATS[file_format], **(options or {})}
@@ -115,12 +116,9 @@ def write_files(
         observed.write.save(target, file_format, mode, list(partition_by) or None, **options)
         return counted.get["n_rows"]
 
-    targets = nullcontext(paths)
-    if mode == "overwrite" and not in_place:
-        folders = [storage.qualify(spark, path) for path in paths]
-        partition_mode = options.get("partitionOverwriteMode") if partition_by else "static"
-        if _can_swap(spark, folders, partition_mode):
-            targets = replacing(spark, folders)
+    is_whole = not partition_by or _replaces_all(spark, options.get("partitionOverwriteMode"))
+    is_swapped = mode == "overwrite" and is_whole and not in_place
+    targets = replacing(spark, folders) if is_swapped else nullcontext(paths)
     with cached(table, enabled=len(paths) > 1) as rows, targets as written_to:
         return [write(rows, *where) for where in zip(paths, written_to, strict=True)]
 

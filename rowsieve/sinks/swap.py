@@ -4,6 +4,10 @@ New content is written beside each folder, under a hidden name. Only when all of
 it renamed into place. What it replaces is not deleted: that moves to `.NAME.replaced`, from where
 it can be restored until a retention policy expires it.
 
+All copies first become `.NAME.ready` and are then swapped in, both in the same order. So the last
+folder has a ready copy from the moment that all have one until the swap is over, and that one name
+tells the next run whether to finish a killed run's swap or to drop it.
+
 Renaming a folder is instant on HDFS and on local disks. Object stores copy instead, so there a
 reader can meet a folder in the middle of the swap, though still never half a write.
 """
@@ -26,42 +30,74 @@ def _beside(folder: str, role: str) -> str:
     return storage.join(parent, f".{name}.{role}")
 
 
-def _settle(spark: SparkSession, folder: str) -> None:
-    """End a swap: file away the old content or, if the new never arrived, put the old back."""
-    outgoing, replaced = _beside(folder, "outgoing"), _beside(folder, "replaced")
-    if not storage.exists(spark, outgoing):
-        return
-    if not storage.exists(spark, folder):
-        storage.rename(spark, outgoing, folder)
-        return
-    storage.make_folder(spark, replaced)
+def _outermost(folders: Sequence[str]) -> dict[str, str]:
+    """For each folder, the one that is swapped for it: itself, unless it lies in another."""
+    return {
+        folder: min((outer for outer in folders if storage.contains(outer, folder)), key=len)
+        for folder in folders
+    }
+
+
+def _swapping_in(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    aside = [(folder, _beside(folder, "outgoing"))] * storage.exists(spark, folder)
+    return [*aside, (_beside(folder, "ready"), folder)]
+
+
+def _rename_all(spark: SparkSession, renames: Sequence[tuple[str, str]]) -> None:
+    """Make all renames or none. An undo that fails stops at a step that `settle` can go on from."""
+    for n_done, (old, new) in enumerate(renames):
+        try:
+            storage.rename(spark, old, new)
+        except Exception:
+            for before, after in reversed(renames[:n_done]):
+                storage.rename(spark, after, before)
+            raise
+
+
+def _file_away(spark: SparkSession, content: str, archive: str) -> None:
+    storage.make_folder(spark, archive)
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    storage.rename(spark, outgoing, storage.join(replaced, version))
+    storage.rename(spark, content, storage.join(archive, version))
+
+
+def settle(spark: SparkSession, folders: Sequence[str]) -> None:
+    """End any swap of the qualified `folders`, so that all hold the new content or all the old.
+
+    Copies that were ready for a swap that never began are kept in `.NAME.abandoned`.
+    """
+    swapped = sorted(set(_outermost(folders).values()))
+    waiting = [folder for folder in swapped if storage.exists(spark, _beside(folder, "ready"))]
+    for folder in waiting:
+        if swapped[-1] in waiting:
+            _rename_all(spark, _swapping_in(spark, folder))
+        else:
+            _file_away(spark, _beside(folder, "ready"), _beside(folder, "abandoned"))
+    for folder in swapped:
+        if not storage.exists(spark, outgoing := _beside(folder, "outgoing")):
+            continue
+        if storage.exists(spark, folder):
+            _file_away(spark, outgoing, _beside(folder, "replaced"))
+        else:
+            storage.rename(spark, outgoing, folder)
 
 
 @contextmanager
 def replacing(spark: SparkSession, folders: Sequence[str]) -> Iterator[list[str]]:
     """Give a new path for each of `folders`, and swap them all in if the block succeeds.
 
-    The folders are qualified and do not overlap, and one run at a time may replace them. A failure
-    in the block or in the swap undoes everything. If the process itself dies between two renames,
-    the next run first puts back what is missing.
+    The folders are qualified and settled, and one run at a time may replace them. One that lies in
+    another gets the same place in that one's new path. A failure in the block or in the swap undoes
+    everything. If the process itself dies between two renames, `settle` mends the folders.
     """
+    outer_of, drafts = _outermost(folders), {}
     with ExitStack() as cleanup:
-        drafts = []
-        for folder in folders:
-            _settle(spark, folder)
+        for folder in sorted(set(outer_of.values())):
             parent, _, name = folder.rpartition("/")
             staging = Workspace(spark, f".{name}.incoming", within=parent)
             cleanup.callback(staging.remove)
-            drafts.append(staging.path("content"))
-        yield drafts
-        with ExitStack() as undo:
-            for folder, draft in zip(folders, drafts, strict=True):
-                aside = [(folder, _beside(folder, "outgoing"))] * storage.exists(spark, folder)
-                for old, new in [*aside, (draft, folder)]:
-                    storage.rename(spark, old, new)
-                    undo.callback(storage.rename, spark, new, old)
-            undo.pop_all()
-        for folder in folders:
-            _settle(spark, folder)
+            drafts[folder] = staging.path("content")
+        yield [drafts[outer_of[path]] + path.removeprefix(outer_of[path]) for path in folders]
+        marking = [(draft, _beside(folder, "ready")) for folder, draft in drafts.items()]
+        swapping = [step for folder in drafts for step in _swapping_in(spark, folder)]
+        _rename_all(spark, marking + swapping)
+        settle(spark, folders)

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from rowsieve import RowsieveError, read_files, storage, write_files
 from rowsieve.jobs.delivery import sink_safe_overwrite
 from rowsieve.jobs.rehearsal import fail_while_writing
+from rowsieve.sinks.swap import replacing, settle
 from tests.support import bag, lines_in
 from tests.test_side_outputs import parquet_rows
 
@@ -35,7 +38,7 @@ def test_a_failed_first_write_leaves_no_path(spark, tmp_path, paths):
     assert not files_under(tmp_path) and not (tmp_path / "a").exists()
 
 
-@pytest.mark.parametrize("failing", range(4))
+@pytest.mark.parametrize("failing", range(6))
 def test_a_failure_at_any_step_of_the_swap_is_undone(spark, tmp_path, paths, monkeypatch, failing):
     write_files(spark.range(3), paths, "json", "overwrite")
     before, rename, steps = files_under(tmp_path), storage.rename, iter(range(99))
@@ -51,6 +54,53 @@ def test_a_failure_at_any_step_of_the_swap_is_undone(spark, tmp_path, paths, mon
     assert files_under(tmp_path) == before
 
 
+@pytest.mark.parametrize("existing", [(0, 1), (0,), (1,)])
+def test_all_paths_agree_again_after_a_kill_at_any_step(spark, tmp_path, monkeypatch, existing):
+    def write(folder, text):
+        folder.mkdir(parents=True)
+        (folder / "part-0").write_text(text)
+
+    rename = storage.rename
+    for n_renames in range(4 + 2 * len(existing)):
+        folders = [tmp_path / str(n_renames) / name for name in "ab"]
+        for place in existing:
+            write(folders[place], "old")
+        steps = iter(range(99))
+
+        def mortal(*arguments):
+            if next(steps) >= n_renames:
+                raise SystemExit
+            rename(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(SystemExit):
+            patch.setattr(storage, "rename", mortal)
+            with replacing(spark, [f"file:{folder}" for folder in folders]) as drafts:
+                for draft in drafts:
+                    write(Path(draft.removeprefix("file:")), "new")
+        settle(spark, [f"file:{folder}" for folder in reversed(folders)])
+        before = [["old"] * (place in existing) for place in (0, 1)]
+        assert list(map(lines_in, folders)) == (before if n_renames < 2 else [["new"]] * 2)
+
+
+def test_an_append_after_a_kill_adds_to_the_folder_that_was_left_aside(spark, tmp_path, paths):
+    write_files(spark.range(1), paths, "json", "overwrite")
+    (tmp_path / "a").rename(tmp_path / ".a.outgoing")
+    write_files(spark.range(1, 2), paths, "json", "append")
+    assert lines_in(tmp_path / "a") == ['{"id":0}', '{"id":1}']
+
+
+@pytest.mark.parametrize("second", ["a", "a/copy"])
+def test_repeated_and_nested_paths_are_overwritten_safely(spark, tmp_path, second):
+    paths = [str(tmp_path / "a"), f"{tmp_path / second}/"]
+    write_files(spark.range(3), paths, "json", "overwrite")
+    before = files_under(tmp_path)
+    with pytest.raises(Exception, match="fails for a rehearsal"):
+        write_files(spark.range(9), paths, "json", "overwrite", tap=fail_while_writing(paths[1]))
+    assert files_under(tmp_path) == before
+    assert write_files(spark.range(1), paths, "json", "overwrite") == [1, 1]
+    assert [read_files(spark, path, "json", "id long").count() for path in paths] == [1, 1]
+
+
 def test_a_folder_that_a_killed_run_left_aside_is_put_back_first(spark, tmp_path, paths):
     write_files(spark.range(3), paths, "json", "overwrite")
     before = files_under(tmp_path)
