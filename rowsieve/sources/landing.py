@@ -6,7 +6,7 @@ A folder's *source files* are its direct children whose name ends in `.json`, in
 from __future__ import annotations
 
 import math
-from urllib.parse import urlsplit
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,6 @@ from rowsieve.sources.splitting import split_files
 from rowsieve.storage import Workspace
 
 _SUFFIX = ".json"
-_LISTING_OPTIONS = {
-    "pathGlobFilter": "*" + _SUFFIX,
-    # Stops Spark from taking subfolders for partitions. Their files are pruned unopened.
-    "recursiveFileLookup": "true",
-}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CONTENTS = "file_name string, content binary"
 
 # A stream would pass over a file that is moved in with a date over a week before the newest.
@@ -61,15 +55,11 @@ def tasks_for(spark: SparkSession, n_bytes: int, n_files: int = 0) -> int:
     )
 
 
-def tasks_for_batch(files: DataFrame) -> int:
-    """The same for a micro-batch of files, from the size that its own listing gave."""
-    n_bytes = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return min(tasks_for(files.sparkSession, n_bytes), 1 << 20)
-
-
-def is_unseen_by_spark() -> Column:
-    """Whether Spark's scans and streams pass over a listed file, as empty or by its name."""
-    return (F.col("size") == 0) | F.col("file_name").rlike("^[._]")
+def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Their `file_name` and `size`. A task lists them, unless only Hadoop can open the folder."""
+    if tasks_can_open(spark, folder):
+        return list_children(spark, folder).where(is_source_file(F.col("file_name")))
+    return report_frame(spark, storage.find_files(spark, folder, f"*{_SUFFIX}"), LISTING)
 
 
 class Landing:
@@ -94,18 +84,16 @@ class Landing:
         self.spark, self.folder, self.split_above = spark, landing_folder(path), split_above
         if not storage.exists(spark, self.folder):
             raise WiringError(f"the landing folder {self.folder} does not exist")
-        self._path = self.folder
-        if not storage.is_folder(spark, self._path):
-            self.folder, _, name = storage.qualify(spark, self._path).rpartition("/")
+        if not storage.is_folder(spark, self.folder):
+            self.folder, _, name = storage.qualify(spark, self.folder).rpartition("/")
             listing = report_frame(spark, [(name, storage.size_in_bytes(spark, path))], LISTING)
         self._is_direct = tasks_can_open(spark, self.folder)
-        listing = self._list() if listing is None else listing
+        listing = list_source_files(spark, self.folder) if listing is None else listing
         is_large = F.col("size") > split_above
         self.manifest, self.totals = Workspace(spark, "listing").save_measuring(
             listing.where(is_source_file(F.col("file_name"))),
             "manifest",
             F.count("*").alias("n_files"),
-            F.count_if(is_unseen_by_spark()).alias("n_unseen"),
             F.zeroifnull(F.sum(F.when(~is_large, F.col("size")))).alias("small_bytes"),
             F.zeroifnull(F.sum(F.when(is_large, F.col("size")))).alias("large_bytes"),
         )
@@ -114,12 +102,6 @@ class Landing:
         """The `file_name` and `body` of each file or piece, for `json_files.parse_files`."""
         return as_bodies(self._read_in_tasks() if self._is_direct else self._read_by_spark())
 
-    def _list(self) -> DataFrame:
-        if self._is_direct:
-            return list_children(self.spark, self.folder)
-        found = storage.find_files(self.spark, self.folder, f"*{_SUFFIX}")
-        return report_frame(self.spark, found, LISTING)
-
     def _read_in_tasks(self) -> DataFrame:
         n_tasks = tasks_for(self.spark, self.totals["small_bytes"], self.totals["n_files"])
         small = self.manifest.where(F.col("size") <= self.split_above)
@@ -137,14 +119,19 @@ class Landing:
         return union_all([whole, pieces])
 
     def _read_by_spark(self) -> DataFrame:
-        unseen = [
-            (name, storage.read_bytes(self.spark, storage.join(self.folder, name)))
-            for name, _ in self.manifest.where(is_unseen_by_spark()).toLocalIterator()
-        ]
-        parts = [report_frame(self.spark, unseen, _CONTENTS)]
-        if len(unseen) < self.totals["n_files"]:
-            scan = self.spark.read.load(self._path, "binaryFile", **_LISTING_OPTIONS)
-            parts.append(_children(scan, self.folder).drop("size"))
+        patterns, fetched = [], []
+        for name, size in self.manifest.toLocalIterator():
+            path = storage.join(self.folder, name)
+            # Spark's reader passes over empty files and hidden names.
+            if size and not name.startswith((".", "_")):
+                patterns.append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+            else:
+                fetched.append((name, storage.read_bytes(self.spark, path)))
+        parts = [report_frame(self.spark, fetched, _CONTENTS)]
+        if patterns:
+            encoded = F.substring_index("_metadata.file_path", "/", -1)
+            name = F.url_decode(F.regexp_replace(encoded, "[+]", "%2B")).alias("file_name")
+            parts.append(self.spark.read.load(patterns, "binaryFile").select(name, "content"))
         return union_all(parts)
 
 
@@ -154,25 +141,6 @@ def as_bodies(files: DataFrame) -> DataFrame:
     return files.withColumn("body", body).drop("content")
 
 
-def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the source files that Spark sees, each as it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _children(reader.options(**_LISTING_OPTIONS, **ANY_FILE_AGE).load(folder), folder)
-
-
-def _children(scan: DataFrame, folder: str) -> DataFrame:
-    """The `file_name`, `size` and `content` of the scanned files that lie directly in `folder`."""
-    parent = urlsplit(storage.to_uri(scan.sparkSession, folder)).path.rstrip("/")
-    uri = F.col("_metadata.file_path")
-    # File systems spell their scheme and authority in several ways.
-    path, name = F.regexp_replace(uri, "^[^/]+:(//[^/]*)?", ""), F.substring_index(uri, "/", -1)
-    return scan.where(path == F.concat(F.lit(parent + "/"), name)).select(
-        F.url_decode(F.regexp_replace(name, "[+]", "%2B")).alias("file_name"),
-        F.col("_metadata.file_size").alias("size"),
-        "content",
-    )
-
-
 def land_files(deliveries: DataFrame, folder: str) -> None:
     """Write each row of `file_id`, `file_name` and `body` as a file under `folder`.
 

@@ -6,9 +6,6 @@ replaces that subfolder, so folders get each row exactly once and Kafka at least
 
 from __future__ import annotations
 
-import hashlib
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,19 +17,10 @@ from rowsieve.plans.inputs import JsonSource, holds_json_arrays, open_files, rea
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
 from rowsieve.plans.wiring import check_wiring, named_fields
-from rowsieve.sources.file_tasks import LISTING, tasks_can_open
-from rowsieve.sources.landing import (
-    as_bodies,
-    is_unseen_by_spark,
-    landing_folder,
-    tasks_for_batch,
-    watch_landing,
-)
+from rowsieve.sources.landing import landing_folder, list_source_files
+from rowsieve.stores.arrivals import ArrivalLog
 from rowsieve.streaming.runner import StreamSettings, delivery_name
 
-# A sweep lists the whole folder, so it must not come with every batch.
-SWEEP_SECONDS = 600
-
 
 def stream_dataflow(
     spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
@@ -43,8 +31,9 @@ def stream_dataflow(
 
     Files must appear whole, by a rename.
 
-    Spark's file streams pass over empty files and names that start with `_` or `.`. Those are
-    swept up when the stream starts, and then with a batch once `SWEEP_SECONDS` have passed.
+    A folder of JSON arrays is listed once per trigger, and the listing is joined with the names
+    that the checkpoint holds. Spark's own file source would keep all those names in the driver's
+    memory, walk every subfolder, and pass over empty files and names that start with `_` or `.`.
 
     For a JSON source, declare the schema, since a batch may hold too few records to infer it
     from, and set `onBroken` to `skip` unless a broken file is to stop the stream.
@@ -55,21 +44,21 @@ def stream_dataflow(
         rows = read_table(spark, source, path, as_stream=True)
         return stream_rows(rows, flow, settings, streaming)
     folder = landing_folder(path)
-    swept_at = _sweep(spark, flow, settings, streaming)
+    if not storage.exists(spark, folder) or not storage.is_folder(spark, folder):
+        raise WiringError(f"the landing folder {folder} does not exist")
+    arrivals = ArrivalLog(spark, storage.join(streaming.checkpoint, flow.name, "arrivals"))
 
-    def route(files: DataFrame, batch_no: int) -> None:
-        nonlocal swept_at
-        session, name = files.sparkSession, delivery_name(files, batch_no)
-        files = files.coalesce(tasks_for_batch(files))
-        if tasks_can_open(session, folder):
-            bodies = JsonSource(source).landing(session, folder, files.drop("content")).bodies()
-        else:
-            bodies = as_bodies(files.drop("size"))
-        _take(bodies, flow, settings, name)
-        if time.monotonic() - swept_at >= SWEEP_SECONDS:
-            swept_at = _sweep(session, flow, settings, streaming)
+    def route(trigger: DataFrame, batch_no: int) -> None:
+        session, name = trigger.sparkSession, delivery_name(trigger, batch_no)
+        new = arrivals.new_files(list_source_files(session, folder), batch_no)
+        if new is None:
+            return
+        bodies = JsonSource(source).landing(session, folder, new).bodies()
+        with open_files(bodies, source, wanted=named_fields(flow)) as inputs:
+            run_dataflow(session, flow, settings, inputs, delivery_name=name)
 
-    return streaming.for_each_batch(watch_landing(spark, folder), flow.name, route)
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return streaming.for_each_batch(triggers, flow.name, route)
 
 
 def stream_rows(
@@ -94,48 +83,6 @@ def stream_rows(
     return streaming.for_each_batch(stream, flow.name, route)
 
 
-def _take(bodies: DataFrame, flow: Dataflow, settings: RunSettings, name: str) -> None:
-    with open_files(bodies, flow.sources[0], wanted=named_fields(flow)) as inputs:
-        run_dataflow(bodies.sparkSession, flow, settings, inputs, delivery_name=name)
-
-
-def _sweep(
-    spark: SparkSession, flow: Dataflow, settings: RunSettings, streaming: StreamSettings
-) -> float:
-    """Take the empty and hidden files that no earlier sweep has listed, all in one delivery.
-
-    A sweep stores its list before it delivers, so one that was stopped is made again with the same
-    files and under the same name. Returns the time at which it ended.
-    """
-    source, path = JsonSource(flow.sources[0]), settings.source_path(flow.sources[0])
-    root = storage.qualify(spark, storage.join(streaming.checkpoint, f"{flow.name}-sweeps"))
-    lists, log = storage.join(root, "lists"), storage.join(root, "log")
-    notes = [name for name in storage.list_names(spark, log) if name[0].isdigit()]
-    last, _, state = (notes or ["0.taken"])[-1].partition(".")
-
-    def listed(condition: str) -> DataFrame:
-        storage.make_folder(spark, lists)
-        stored = spark.read.schema(f"{LISTING}, sweep int").parquet(lists)
-        return stored.where(condition).drop("sweep")
-
-    def deliver(number: int) -> None:
-        bodies = source.landing(spark, path, listed(f"sweep = {number}")).bodies()
-        _take(bodies, flow, settings, f"{hashlib.sha256(root.encode()).hexdigest()[:24]}-{number}")
-        storage.create_text(spark, storage.join(log, f"{number:010d}.taken"), "")
-
-    if state == "listed":
-        deliver(int(last))
-    landing, number = source.landing(spark, path), int(last) + 1
-    if landing.totals["n_unseen"]:
-        unseen = landing.manifest.where(is_unseen_by_spark())
-        new = unseen.join(listed(f"sweep < {number}").hint("merge"), "file_name", "left_anti")
-        if not new.isEmpty():
-            new.write.parquet(storage.join(lists, f"sweep={number}"), "overwrite")
-            storage.create_text(spark, storage.join(log, f"{number:010d}.listed"), "")
-            deliver(number)
-    return time.monotonic()
-
-
 def _prepare(spark: SparkSession, flow: Dataflow, settings: RunSettings) -> Source:
     """Check the wiring and return the source. Sink folders exist from here on, even if empty."""
     check_wiring(flow)

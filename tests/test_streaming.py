@@ -6,8 +6,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from rowsieve import FolderBroker, RunSettings, SinkError, parse_spec
+from rowsieve import FolderBroker, RunSettings, parse_spec
 from rowsieve.jobs import people, streams, streams_sql
 from rowsieve.jobs.rehearsal import StopAfterFirstWrite
 from rowsieve.streaming.corrections import CorrectionMatcher
@@ -259,15 +260,18 @@ def test_a_stream_takes_hidden_names_once_as_a_batch_does(spark, tmp_path):
         assert broker.messages(spark, "person").count() == n_files
 
 
-def test_a_stopped_sweep_takes_all_its_hidden_files_again_in_one_delivery(
+def test_a_stopped_batch_takes_the_same_files_again_in_one_delivery(
     spark, spec, settings, tmp_path
 ):
     specs.source(spec).update(schema="age INT, name STRING, office STRING")
     for name in ("_x.json", "_y.json", ".z.json"):
         (tmp_path / "in" / name).write_text(json.dumps(specs.PEOPLE))
     flow, streaming = parse_spec(spec)[0], StreamSettings(str(tmp_path / "checkpoints"))
-    with pytest.raises(SinkError):
-        stream_dataflow(spark, flow, replace(settings, tap=StopAfterFirstWrite()), streaming)
+    stopping = replace(settings, tap=StopAfterFirstWrite())
+    with pytest.raises(StreamingQueryException, match="SinkError"):
+        await_all([stream_dataflow(spark, flow, stopping, streaming)])
+    (tmp_path / "in" / "meanwhile.json").write_text(json.dumps(specs.PEOPLE))
     await_all([stream_dataflow(spark, flow, settings, streaming)])
-    assert settings.broker.messages(spark, "person").count() == 4
-    assert len(list((tmp_path / "discards").glob("delivery=*"))) == 2
+    assert settings.broker.messages(spark, "person").count() == 5
+    deliveries = sorted((tmp_path / "discards").glob("delivery=*"))
+    assert list(map(lines_in, deliveries)) == [sorted(specs.DISCARD_LINES * n) for n in (4, 1)]
