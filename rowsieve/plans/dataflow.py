@@ -18,11 +18,14 @@ from rowsieve.frames import in_parallel
 from rowsieve.functions.fields import find_field
 from rowsieve.plans.branches import store_by_branch
 from rowsieve.plans.folders import check_folders, replacing_new_folders
-from rowsieve.plans.inputs import Datasets, JsonSource, holds_json_arrays, open_source
+from rowsieve.plans.inputs import Datasets, JsonSource, holds_json_arrays, open_files, read_table
 from rowsieve.plans.outputs import write_sink
+from rowsieve.plans.resuming import files_of_run
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Sink, parse_spec
 from rowsieve.plans.wiring import apply_steps, check_wiring, named_fields
+from rowsieve.sources.landing import Landing
+from rowsieve.storage import workspaces_removed_by
 
 log = logging.getLogger(__name__)
 
@@ -38,37 +41,63 @@ class Delivery(NamedTuple):
 
 Listener = Callable[[Delivery], None]
 
+# What stands in for sources, by their names: the records, or the files of a JSON source.
+Inputs = Mapping[str, DataFrame | Landing]
+
 
 @contextmanager
 def open_dataflow(
     spark: SparkSession,
     flow: Dataflow,
     settings: RunSettings = RunSettings(),
-    inputs: Mapping[str, DataFrame] | None = None,
+    inputs: Inputs | None = None,
 ) -> Iterator[Datasets]:
     """All named datasets of a dataflow, with no sink written. `inputs` stand in for sources."""
     check_wiring(flow)
-    sources, done = dict(inputs or {}), {}
+    given = inputs or {}
+    sources, done = dict(given), {}
     with ExitStack() as stack:
         for source in flow.sources:
-            if source.name in (inputs or {}):
+            if isinstance(given.get(source.name), DataFrame):
+                continue
+            if not holds_json_arrays(source):
+                sources[source.name] = read_table(spark, source, settings.source_path(source))
                 continue
-            path = settings.source_path(source)
-            if holds_json_arrays(source) and (files := JsonSource(source)).needs_one_pass:
-                landing = files.landing(spark, path)
+            files = JsonSource(source)
+            landing = given.get(source.name) or files.landing(spark, settings.source_path(source))
+            if files.needs_one_pass:
                 datasets, branches = store_by_branch(flow, files, landing, settings)
                 done |= branches
             else:
-                datasets = stack.enter_context(open_source(spark, source, path, named_fields(flow)))
+                parsed = open_files(landing.bodies(), source, wanted=named_fields(flow))
+                datasets = stack.enter_context(parsed)
             sources |= datasets
         yield apply_steps(flow, sources, settings, done)
 
 
+@contextmanager
+def open_attempt(
+    spark: SparkSession, flow: Dataflow, settings: RunSettings, inputs: Inputs | None = None
+) -> Iterator[Datasets]:
+    """Like `open_dataflow`, for one attempt of a started run to write its sinks.
+
+    A run with an outbox reads the same files in every attempt. The working tables behind the
+    datasets hold a copy of every record, so they are removed when the block ends, however it does.
+    """
+    check_wiring(flow)
+    given = inputs or {}
+    unread = [source for source in flow.sources if source.name not in given]
+    with ExitStack() as stack:
+        with workspaces_removed_by(stack), files_of_run(spark, flow, unread, settings) as files:
+            datasets = stack.enter_context(open_dataflow(spark, flow, settings, {**given, **files}))
+        yield datasets
+
+
 def run_dataflow(
     spark: SparkSession,
     flow: Dataflow,
     settings: RunSettings = RunSettings(),
-    inputs: Mapping[str, DataFrame] | None = None,
+    inputs: Inputs | None = None,
     on_delivery: Listener | None = None,
     delivery_name: str | None = None,
 ) -> list[Delivery]:
@@ -81,7 +110,8 @@ def run_dataflow(
     With `delivery_name`, each folder gets a subfolder `delivery=...` that a rerun under that name
     replaces, whatever its save mode. Streams use that to make replayed batches harmless.
     """
-    with open_dataflow(spark, flow, settings, inputs) as datasets:
+    settings = settings.started()
+    with open_attempt(spark, flow, settings, inputs) as datasets:
         if delivery_name is None:
             read = [source for source in flow.sources if source.name not in (inputs or {})]
             check_folders(spark, read, flow.sinks, settings)

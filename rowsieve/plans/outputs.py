@@ -34,6 +34,12 @@ def write_sink(
     return _save(sink, table, settings, delivery_name, sink.format, *layout)
 
 
+def outbox_folder(sink: Sink, settings: RunSettings, /, **levels: str) -> str:
+    """The folder in the sink's outbox that has one step `NAME=VALUE` for each of `levels`."""
+    steps = (f"{name}={quote(value, safe='')}" for name, value in levels.items())
+    return storage.join(settings.output_path(sink, sink.outbox), *steps)
+
+
 def _save(
     sink: Sink,
     table: DataFrame,
@@ -56,8 +62,7 @@ def _publish(
 ) -> list[int | None]:
     broker, outbox, set_aside = settings.broker_for(sink), None, [None] * len(sink.folders)
     if sink.outbox:
-        run, own = (quote(name, safe="") for name in (delivery_name or settings.run_id, sink_id))
-        folder = storage.join(settings.output_path(sink, sink.outbox), f"run={run}", f"sink={own}")
+        folder = outbox_folder(sink, settings, run=delivery_name or settings.run_id, sink=sink_id)
         outbox = Outbox(table.sparkSession, folder)
 
     if not (outbox and outbox.is_filled):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsieve.frames import union_all
 from rowsieve.functions.records import BESIDE
 from rowsieve.operators.skew import lookup_join, measure_bytes
-from rowsieve.plans.dataflow import Delivery, Listener, open_dataflow, write_sinks
+from rowsieve.plans.dataflow import Delivery, Listener, open_attempt, write_sinks
 from rowsieve.plans.folders import check_folders
 from rowsieve.plans.inputs import dataset_names, holds_json_arrays
 from rowsieve.plans.settings import RunSettings
@@ -51,7 +51,8 @@ def run_without_resends(
         for source in flow.sources
     ]
     check_folders(spark, flow.sources, flow.sinks, settings)
-    with open_dataflow(spark, replace(flow, sources=tuple(sources)), settings) as datasets:
+    settings = settings.started()
+    with open_attempt(spark, replace(flow, sources=tuple(sources)), settings) as datasets:
         if not watched:
             return write_sinks(spark, flow, datasets, settings, on_delivery)
         judged = ledger.judge(_fingerprints({s.name: datasets[s.name] for s in watched}, arrivals))

@@ -76,7 +76,13 @@ class Outbox:
         A wave that fails does not keep the others from being tried. If any part is left without
         an acknowledgement, `UnacknowledgedError` is raised at the end.
         """
-        parts = Workspace(self.spark, "attempt").save(self.parts(), "parts")
+        workspace = Workspace(self.spark, "attempt")
+        try:
+            return self._deliver(workspace.save(self.parts(), "parts"), broker, topics)
+        finally:
+            workspace.remove()
+
+    def _deliver(self, parts: DataFrame, broker: Broker, topics: Sequence[str]) -> int:
         waves = parts.groupBy("wave").agg(
             F.sum("n_messages").alias("n_messages"),
             F.count_if(~F.col("is_acknowledged")).alias("n_pending"),

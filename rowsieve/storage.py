@@ -6,7 +6,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -162,6 +166,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def workspaces_removed_by(cleanup: ExitStack) -> Iterator[None]:
+    """Let `cleanup` remove the workspaces that this thread opens within the block."""
+    before = _cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _cleanup.reset(before)
+
+
 class Workspace:
     """A new folder for the outputs and working tables of a single run.
 
@@ -172,6 +186,8 @@ class Workspace:
         name = f"{label}-{uuid.uuid4().hex[:12]}"
         self.spark, self.root = spark, qualify(spark, join(within or shared_folder(spark), name))
         log.info("%s writes under %s", label, self.root)
+        if cleanup := _cleanup.get():
+            cleanup.callback(self.remove)
 
     def path(self, *names: str) -> str:
         return join(self.root, *names)

@@ -6,6 +6,8 @@ replaces that subfolder, so folders get each row exactly once and Kafka at least
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +15,10 @@ from rowsieve import storage
 from rowsieve.errors import WiringError
 from rowsieve.frames import cached
 from rowsieve.plans.dataflow import run_dataflow
-from rowsieve.plans.inputs import JsonSource, holds_json_arrays, open_files, read_table
+from rowsieve.plans.inputs import JsonSource, holds_json_arrays, read_table
 from rowsieve.plans.settings import RunSettings
 from rowsieve.plans.spec import Dataflow, Source
-from rowsieve.plans.wiring import check_wiring, named_fields
+from rowsieve.plans.wiring import check_wiring
 from rowsieve.sources.landing import landing_folder, list_source_files
 from rowsieve.stores.arrivals import ArrivalLog
 from rowsieve.streaming.runner import StreamSettings, delivery_name
@@ -53,9 +55,10 @@ def stream_dataflow(
         new = arrivals.new_files(list_source_files(session, folder), batch_no)
         if new is None:
             return
-        bodies = JsonSource(source).landing(session, folder, new).bodies()
-        with open_files(bodies, source, wanted=named_fields(flow)) as inputs:
-            run_dataflow(session, flow, settings, inputs, delivery_name=name)
+        with ExitStack() as cleanup:
+            with storage.workspaces_removed_by(cleanup):
+                files = JsonSource(source).landing(session, folder, new)
+            run_dataflow(session, flow, settings, {source.name: files}, delivery_name=name)
 
     triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return streaming.for_each_batch(triggers, flow.name, route)

@@ -1,9 +1,14 @@
 """A source with a declared schema is parsed once for all sinks, and nothing is cached."""
 
+from dataclasses import replace
+
 import pytest
 
-from rowsieve import BrokenFilesError, open_dataflow, parse_spec, run_spec
+from rowsieve import BrokenFilesError, SinkError, open_dataflow, parse_spec, run_spec
 from rowsieve.functions.json_text import MARK
+from rowsieve.jobs.rehearsal import StopAfterFirstWrite
+from rowsieve.streaming.dataflow import stream_dataflow
+from rowsieve.streaming.runner import StreamSettings, await_all
 from tests import specs
 from tests.support import bag, lines_in, physical_plan
 from tests.test_carried_keys import parse
@@ -29,6 +34,35 @@ def test_sinks_need_neither_the_files_nor_a_cache(spark, spec, settings, tmp_pat
     assert lines_in(tmp_path / "files") == ["people.json,read,3"]
 
 
+@pytest.mark.parametrize("declared", [{"schema": PERSON}, {}], ids=["declared", "inferred"])
+def test_no_copy_of_the_records_outlasts_a_run(spark, spec, settings, shared_bytes, declared):
+    specs.source(spec).update(declared)
+    before = shared_bytes()
+    with pytest.raises(SinkError):
+        run_spec(spark, spec, settings, on_delivery=StopAfterFirstWrite())
+    run_spec(spark, spec, settings)
+    assert shared_bytes() == before
+
+
+def test_a_micro_batch_caches_nothing_and_leaves_nothing(
+    spark, spec, settings, tmp_path, shared_bytes
+):
+    specs.source(spec).update(schema=PERSON)
+    specs.sinks(spec)[0].update(outbox="outbox")
+    before, plans = shared_bytes(), []
+
+    def note_plan(path, rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    flow, streaming = parse_spec(spec)[0], StreamSettings(str(tmp_path / "checkpoints"))
+    await_all([stream_dataflow(spark, flow, replace(settings, tap=note_plan), streaming)])
+    (plan,) = plans
+    assert "PartitionFilters: [isnotnull" in plan and "InMemoryTableScan" not in plan
+    assert lines_in(tmp_path / "discards") == specs.DISCARD_LINES
+    assert shared_bytes() == before
+
+
 def test_each_branch_reads_only_its_own_partition(spark, spec, settings):
     specs.source(spec).update(schema=PERSON)
     with open_dataflow(spark, parse_spec(spec)[0], settings) as datasets:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from rowsieve import KafkaBroker, parse_spec, run_spec
-from rowsieve.errors import SinkError, SpecLayoutError, UnacknowledgedError
+from rowsieve.errors import SinkError, SpecLayoutError, UnacknowledgedError, WiringError
 from rowsieve.jobs.delivery import publish_resumable, publish_size_limited
 from rowsieve.jobs.rehearsal import StopAfterFirstWrite
 from rowsieve.sinks.outbox import Outbox
@@ -59,6 +59,23 @@ def test_a_retry_does_not_publish_again_but_a_new_run_does(spark, spec, settings
     assert settings.broker.messages(spark, "person").count() == 2
 
 
+def test_a_resumed_run_keeps_to_the_files_of_its_first_attempt(spark, spec, settings, tmp_path):
+    specs.source(spec).update(schema="age INT, name STRING, office STRING")
+    specs.sinks(spec)[0].update(outbox="outbox")
+    specs.sinks(spec).append(specs.folder_sink("people_files", "files", "CSV"))
+    settings = replace(settings, run_id="first of May")
+    with pytest.raises(SinkError):
+        run_spec(spark, spec, settings, on_delivery=StopAfterFirstWrite())
+    (tmp_path / "in" / "later.json").write_text(json.dumps(specs.PEOPLE))
+    assert [done.n_rows for done in run_spec(spark, spec, settings)] == [1, 2, 1]
+    assert lines_in(tmp_path / "files") == ["people.json,read,3"]
+
+    (tmp_path / "in" / "people.json").rename(tmp_path / "archived.json")
+    with pytest.raises(WiringError, match="1 of its files left"):
+        run_spec(spark, spec, settings)
+    assert lines_in(tmp_path / "discards") == specs.DISCARD_LINES
+
+
 def test_an_outbox_that_was_only_half_filled_is_filled_again(spark, settings, tmp_path):
     outbox = Outbox(spark, str(tmp_path / "outbox"))
     messages = spark.range(8).selectExpr("string(id) AS key", "'v' AS value")
