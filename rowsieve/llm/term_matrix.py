@@ -7,10 +7,14 @@
 The dictionary grows with the corpus and is never broadcast or collected. A block asks for a word
 once however often it uses it, and a dictionary task holds distinct words only, so a word that is in
 every text weighs no more than any other. Words are compared by their bytes, not by hashes.
+
+Every block sends a request to every lot of the dictionary. So lots are counted from a sketch of the
+distinct words: if they grew with the text, as blocks do, the requests would grow with its square.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.llm.arrays import hash_words, run_starts
+from rowsieve.llm.arrays import hash_words, mix, run_starts
 from rowsieve.llm.tables import texts
 from rowsieve.llm.tasks import Columns, gather, map_chunks, map_groups, shard_of, stream_groups
 from rowsieve.llm.words import lay_out, word_bounds, words_so_far
@@ -31,9 +35,15 @@ from rowsieve.storage import Workspace
 _TERM_BITS = 47
 _ROWS_PER_BLOCK = 1 << (63 - _TERM_BITS)
 
-# Rows of the first step are a document with its places, or a block's words for one `lot` of the
-# dictionary. Documents stand in this lot.
-_DOCUMENT = -1
+# Rows of the first step are a document with its places, or a block's list of words. They stand in
+# these two lots until the lists are divided among those of the dictionary.
+_DOCUMENT, _WHOLE_LIST = -1, -2
+
+# What a word takes in a lot beside its own bytes.
+_ENTRY_BYTES = 128
+
+# A sketch of so many words tells the dictionary's size to within about a tenth.
+_SKETCH_WORDS = 128
 
 _CODED = "block long, lot long, doc_id long, payload binary"
 _SHARDS = "doc_ids binary, indptr binary, indices binary, counts binary"
@@ -44,11 +54,13 @@ class TermMatrix:
     """`terms` has each `word` and its `term_id`. `shards` has some rows of the matrix in each row.
 
     A shard is four arrays of little-endian 64-bit integers, as bytes: its `doc_ids`, and the
-    `indptr`, `indices` and `counts` of the compressed-row layout, with ascending term ids.
+    `indptr`, `indices` and `counts` of the compressed-row layout, with ascending term ids. The
+    dictionary was numbered in `n_lots` parts, and an id's remainder tells in which.
     """
 
     shards: DataFrame
     terms: DataFrame
+    n_lots: int
 
     def row_totals(self) -> DataFrame:
         """Per `doc_id`: the sum of its row as `n_words`, and its nonzeros as `n_distinct`."""
@@ -88,22 +100,51 @@ def _distinct_words(chunk: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     return words, coded.indices.to_numpy(), words_so_far(chunk, starts)
 
 
-def _code_block(rows: Columns, n_lots: int):
+def _sketch(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The least of the words' draws, each exponential at the rate of its bytes in a lot.
+
+    A word draws the same in every block (bottom-k sketches: Cohen and Kaplan, 2007).
+    """
+    rates = np.fromiter(map(len, words), np.int64) + _ENTRY_BYTES
+    return np.sort(-np.log1p((mix(hashes) >> 11) / -(2.0**53)) / rates)[:_SKETCH_WORDS]
+
+
+def _dictionary_bytes(lists: DataFrame) -> float:
+    """About how much room the distinct words of all `lists` take; 0 if they are very few."""
+    draws = lists.select(F.explode("sketch").alias("draw")).distinct()
+    least = draws.orderBy("draw").take(_SKETCH_WORDS)
+    return (_SKETCH_WORDS - 1) / least[-1].draw if len(least) == _SKETCH_WORDS else 0
+
+
+def _code_block(rows: Columns):
     words, places, text_ends = _distinct_words(rows["text"])
-    lots = shard_of(hash_words(words), n_lots)
-    by_lot = np.argsort(lots, kind="stable")
-    words, lots, places = words[by_lot], lots[by_lot], np.argsort(by_lot).astype(np.uint32)[places]
-    firsts = run_starts(lots)
-    lists = [b" ".join(words[a:b]) for a, b in pairwise([*firsts.tolist(), len(words)])]
+    hashes = hash_words(words)
+    by_hash = np.argsort(hashes, kind="stable")
+    places = np.argsort(by_hash).astype(np.uint32)[places]
     noted = [places[a:b].tobytes() for a, b in pairwise([0, *text_ends.tolist()])]
     yield {
-        "block": np.repeat(rows["row_no"][0], len(noted) + len(lists)),
-        "lot": np.append(np.repeat(_DOCUMENT, len(noted)), lots[firsts]),
-        "doc_id": np.append(rows["doc_id"], np.zeros(len(lists), np.int64)),
-        "payload": noted + lists,
+        "block": np.repeat(rows["row_no"][0], len(noted) + 1),
+        "lot": [_DOCUMENT] * len(noted) + [_WHOLE_LIST],
+        "doc_id": np.append(rows["doc_id"], 0),
+        "payload": [*noted, b" ".join(words[by_hash])],
+        "sketch": [None] * len(noted) + [_sketch(words, hashes)],
     }
 
 
+def _divide_lists(rows: Columns, n_lots: int):
+    """Cut each list into its requests. It is in the order of its hashes, and so of its lots."""
+    for block, listed in zip(rows["block"], rows["payload"], strict=True):
+        words = listed.split()
+        lots = shard_of(hash_words(words), n_lots)
+        firsts = run_starts(lots)
+        yield {
+            "block": np.repeat(block, len(firsts)),
+            "lot": lots[firsts],
+            "doc_id": np.zeros_like(firsts),
+            "payload": [b" ".join(words[a:b]) for a, b in pairwise([*firsts.tolist(), len(words)])],
+        }
+
+
 def _number_words(requests: Iterable[Columns], n_lots: int):
     """Answer each list of one lot with its term ids. A lot's ids leave its own remainder."""
     numbers: dict[bytes, int] = {}
@@ -136,38 +177,35 @@ def _build_shard(rows: Columns):
 
 
 def build_term_matrix(
-    docs: DataFrame, block_bytes: int = 4 << 20, bytes_per_lot: int = 4 << 20
+    docs: DataFrame, block_bytes: int = 4 << 20, bytes_per_lot: int = 64 << 20
 ) -> TermMatrix:
     """Count the words of every whole text: the runs between ASCII white space, in their own case.
 
     A null or blank text is a row of zeros, repeated rows are rows of their own, and no rows give
-    an empty matrix. A shard is made from about `block_bytes` of text. The dictionary gets a lot for
-    every `bytes_per_lot` of text, which bounds the words that one task holds at a time.
+    an empty matrix. A shard is made from about `block_bytes` of text. A lot of the dictionary takes
+    about `bytes_per_lot` of its task's memory at most, and there are enough lots for all cores.
     """
     workspace, rows = Workspace(docs.sparkSession, "term-matrix"), texts(docs)
-    n_lots = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bytes_per_lot + 1
     # Blocks are named after their first row. They are stored before anything relies on the name.
     numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
-    coded = workspace.save(
-        map_chunks(
-            numbered, partial(_code_block, n_lots=n_lots), _CODED, _ROWS_PER_BLOCK, block_bytes
-        ),
-        "blocks",
-        compression="zstd",
-    )
-    is_document = F.col("lot") == _DOCUMENT
+    schema = f"{_CODED}, sketch array<double>"
+    blocks = map_chunks(numbered, _code_block, schema, _ROWS_PER_BLOCK, block_bytes)
+    coded = workspace.save(blocks, "blocks", compression="zstd")
+    lists, noted = (coded.where(F.col("lot") == kind) for kind in (_WHOLE_LIST, _DOCUMENT))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_lots = max(4 * n_cores, math.ceil(_dictionary_bytes(lists) / bytes_per_lot))
     answered = stream_groups(
-        coded.where(~is_document),
+        map_chunks(lists.select("block", "payload"), partial(_divide_lists, n_lots=n_lots), _CODED),
         ["lot"],
         partial(_number_words, n_lots=n_lots),
         f"{_CODED}, new_words binary, first_id long",
         order=["block"],
     )
     answers = workspace.save(answered, "dictionary", compression="zstd")
-    informed = coded.where(is_document).union(answers.select(coded.columns))
+    informed = noted.drop("sketch").union(answers.drop("new_words", "first_id"))
     terms = (
         answers.where("length(new_words) > 0")
         .selectExpr("first_id", "posexplode(split(CAST(new_words AS STRING), ' ')) AS (nth, word)")
         .selectExpr(f"first_id + nth * {n_lots}L AS term_id", "word")
     )
-    return TermMatrix(map_groups(informed, ["block"], _build_shard, _SHARDS), terms)
+    return TermMatrix(map_groups(informed, ["block"], _build_shard, _SHARDS), terms, n_lots)
