@@ -59,7 +59,7 @@ def _is_one_value(parsed: Column) -> Column:
 
 def _parse_known_json(text: Column) -> Column:
     too_large = F.raise_error("a single JSON value is too large for Spark to parse")
-    return F.coalesce(_parse(text), too_large)
+    return F.coalesce(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), too_large)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,6 +106,11 @@ def is_valid(document: Column) -> Column:
     return document.isNotNull()
 
 
+def may_hold_marks(document: Column) -> Column:
+    """Whether a valid document came through Python. Only the others have the end mark."""
+    return ~_is_one_value(document[0])
+
+
 def value_of(document: Column, data_type: T.DataType) -> Column:
     """The document's value as `data_type`. Any part that has another shape becomes null."""
 
@@ -174,13 +179,21 @@ def as_string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).isin("STRING", _LONG_STRING), value).otherwise(spelled)
 
 
+def cast_scalar(value: Column, data_type: T.DataType) -> Column:
+    """`value.try_cast(data_type)`. An integer goes by way of its digits, at half the cost."""
+    if not isinstance(data_type, (T.LongType, T.StringType)):
+        return value.try_cast(data_type)
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    return F.when(is_integer, F.to_json(value).cast(data_type)).otherwise(value.try_cast(data_type))
+
+
 def converted(value: Column, data_type: T.DataType) -> Column:
     """The closest that `data_type` comes to `value`, or null. No mark gets into the result.
 
     Anything but a string becomes its JSON text in a text column, and half a surrogate pair U+FFFD.
     """
     if isinstance(data_type, (T.IntegralType, T.BooleanType)):
-        return value.try_cast(data_type)
+        return cast_scalar(value, data_type)
     if isinstance(data_type, T.StringType):
         text = value.try_cast(data_type)
         unmarked = _joined_if_long(text).otherwise(_as_delivered(_as_unicode(text)))
@@ -203,6 +216,20 @@ def with_true_keys(record: Column) -> Column:
     return F.when(has_marks, F.transform_keys(values, true_key)).otherwise(record)
 
 
+def with_object(lines: DataFrame, text: str, name: str) -> DataFrame:
+    """Replace a column of JSON objects that a sink wrote by `name`, a map of their true keys.
+
+    Lines too short to exceed the parser's limits go straight to it, without a stop in Python.
+    Short and long ones take a scan each, so `lines` should be stored.
+    """
+    as_map = T.MapType(T.StringType(), T.VariantType())
+    is_short = F.zeroifnull(F.octet_length(text)) <= _LEAST_REFUSED_BYTES
+    long = with_document(lines.where(~is_short), "_document", text)
+    long = with_evaluated(long, name, value_of(F.col("_document"), as_map)).drop("_document")
+    short = with_evaluated(lines.where(is_short), name, F.try_parse_json(text).try_cast(as_map))
+    return short.unionByName(long.withColumn(name, with_true_keys(F.col(name)))).drop(text)
+
+
 def untyped(schema: T.StructType) -> T.StructType:
     """The fields of `schema` as VARIANT, to look at values before converting them."""
     return T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
@@ -213,10 +240,15 @@ def stored_type(value: Column) -> Column:
 
     BIGINT means a 64-bit integer written without fraction or exponent.
     """
-    shape = F.regexp_extract(F.schema_of_variant(value), f"^OBJECT<{MARK}[ns]|^[A-Z]+", 0)
+    return type_of_shape(F.schema_of_variant(value))
+
+
+def type_of_shape(shape: Column) -> Column:
+    """The `stored_type` of a value whose `schema_of_variant` is `shape`."""
+    kind = F.regexp_extract(shape, f"^OBJECT<{MARK}[ns]|^[A-Z]+", 0)
     for letter, name in {"n": "DOUBLE", "s": "STRING"}.items():
-        shape = F.replace(shape, F.lit(f"OBJECT<{MARK}{letter}"), F.lit(name))
-    return shape
+        kind = F.replace(kind, F.lit(f"OBJECT<{MARK}{letter}"), F.lit(name))
+    return kind
 
 
 def _written_as(value: Column, data_type: T.DataType) -> Column:

@@ -33,7 +33,8 @@ APPROXIMATE = {"approximate": True}
 BESIDE = {"beside": True}
 
 # A number of up to 15 digits comes back from a double unchanged.
-MANY_DIGITS = "[0-9.]{16}"
+SAFE_DIGITS = 15
+MANY_DIGITS = f"[0-9.]{{{SAFE_DIGITS + 1}}}"
 
 
 def carries(data_type: T.DataType) -> bool:
@@ -71,17 +72,18 @@ def object_fields(entries: Column, schema: T.StructType) -> list[Column]:
     own = [field for field in schema if field.name != CARRIED]
     close = [field for field in own if field.metadata == APPROXIMATE]
     texts = [field.name for field in close if isinstance(field.dataType, T.StringType)]
+    exact = [field.name for field in own if field.metadata != APPROXIMATE]
 
     def is_carried(key: Column, value: Column) -> Column:
         text = value.try_cast("string")
         # An overlong key is two entries: its spelling, ending in "a", and its value.
         partner = entries[F.regexp_replace(key, "a$", "b")]
         return (
-            F.when(F.is_variant_null(value), False)
+            F.when(key.isin(exact) | F.is_variant_null(value), False)
             .when(key.isin(texts), text.contains(MARK))
             .when(key.isin([field.name for field in close]), text.rlike(f"{MARK}|{MANY_DIGITS}"))
             .when(key.startswith(f"{MARK}k"), ~F.is_variant_null(partner))
-            .otherwise(~key.isin([field.name for field in own]))
+            .otherwise(True)
         )
 
     columns = [_typed(entries[f.name], f.dataType).alias(f.name, metadata=f.metadata) for f in own]
@@ -155,11 +157,14 @@ def _object_as_json(values, schema: T.StructType, options: dict[str, str]) -> Co
                 opening = f"{{{json.dumps(field.name, ensure_ascii=False)}:"
                 yield F.concat(F.lit(opening), nested, F.lit("}"))
         replaced = [field.name for field in own if field.metadata != APPROXIMATE]
-        yield F.to_json(F.map_filter(carried, lambda key, _: ~key.isin(replaced)))
+        others = F.map_filter(carried, lambda key, _: ~key.isin(replaced)) if replaced else carried
+        yield F.to_json(others)
 
     # JSON text holds no raw NUL, so the seams can be found, and closed with or without a comma.
-    filled = F.regexp_replace(F.concat_ws("\0", *objects()), r"^(\{\}\x00)+|\x00\{\}", "")
-    return F.replace(filled, F.lit("}\0{"), F.lit(","))
+    text = F.concat_ws("\0", *objects())
+    for seam, closed in {"{}\0": "", "\0{}": "", "}\0{": ","}.items():
+        text = F.replace(text, F.lit(seam), F.lit(closed))
+    return text
 
 
 def _value_as_json(value: Column, data_type: T.DataType, options: dict[str, str]) -> Column:

@@ -10,9 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.frames import in_parallel, report_frame, union_all, with_evaluated
+from rowsieve.frames import in_parallel, report_frame, union_all
 from rowsieve.functions import json_values
-from rowsieve.functions.records import OBJECT
 from rowsieve.jobs import people
 from rowsieve.jobs.intake import name_broken_deliveries
 from rowsieve.jobs.people import CLOSING_TIME, PERSON_DDL, PERSON_TOPIC
@@ -128,6 +127,4 @@ def take_in_any_keys(spark: SparkSession, settings: RunSettings) -> DataFrame:
         "discards": spark.read.text(join(settings.output_root, "discards")),
     }
     lines = union_all(rows.withColumn("sink", F.lit(sink)) for sink, rows in outputs.items())
-    parsed = json_values.with_document(lines, "document", "value")
-    parsed = with_evaluated(parsed, "record", json_values.value_of(F.col("document"), OBJECT))
-    return parsed.select("sink", json_values.with_true_keys(F.col("record")).alias("record"))
+    return json_values.with_object(lines, "value", "record").select("sink", "record")

@@ -12,13 +12,18 @@ from rowsieve.functions.records import record_as_json
 
 
 def write_json_arrays(
-    table: DataFrame, folder: str, file_name: Column, fields: Sequence[str], order: str
+    table: DataFrame,
+    folder: str,
+    file_name: Column,
+    fields: Sequence[str],
+    order: str,
+    keep_nulls: bool = False,
 ) -> None:
     """Write the rows of each `file_name` as one UTF-8 array in `folder`, ascending by `order`.
 
-    The records hold `fields`, without those that are null. A file has one writer, which streams
-    its rows from a sort that may spill, so memory does not limit its size. Files appear whole,
-    and a repeated task writes the same ones.
+    The records hold `fields`, those that are null only with `keep_nulls`. A file has one writer,
+    which streams its rows from a sort that may spill, so memory does not limit its size. Files
+    appear whole, and a repeated task writes the same ones.
     """
     spark = table.sparkSession
     storage.make_folder(spark, folder)
@@ -28,23 +33,34 @@ def write_json_arrays(
         import uuid
         from itertools import groupby
 
+        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyarrow.fs import FileSystem
 
+        def runs():
+            """Each file's share of each batch, with its records joined by commas."""
+            for batch in batches:
+                names, texts = pc.run_end_encode(batch["name"]), batch["json"]
+                shares = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], texts)
+                joined = pc.binary_join(shares, pa.scalar(",", texts.type))
+                yield from zip(names.values.to_pylist(), joined)
+
         file_system, root = FileSystem.from_uri(uri)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["json"].to_pylist()))
-        for name, records in groupby(rows, lambda row: row[0]):
+        for name, shares in groupby(runs(), lambda run: run[0]):
             with file_system.open_output_stream(draft, None, buffer_size=1 << 20) as stream:
-                for position, (_, record) in enumerate(records):
-                    stream.write(f"{',' if position else '['}{record}".encode())
+                for position, (_, records) in enumerate(shares):
+                    stream.write(b"," if position else b"[")
+                    stream.write(records.as_buffer())
                 stream.write(b"]")
             file_system.move(draft, f"{root}/{name}")
         return iter(())
 
+    options = {"timeZone": "UTC"} | ({"ignoreNullFields": "false"} if keep_nulls else {})
     lines = table.select(
         file_name.alias("name"),
         table[order].alias("place"),
-        record_as_json(table.select(*map(quote, fields)).schema, {"timeZone": "UTC"}).alias("json"),
+        record_as_json(table.select(*map(quote, fields)).schema, options).alias("json"),
     )
     in_order = lines.repartition("name").sortWithinPartitions("name", "place", "json")
     in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -1,8 +1,9 @@
 """Read array files that declare no schema, however many different keys they hold.
 
 Keys are counted level by level, into tables. On each level the keys that a dataflow names and the
-most frequent ones become columns, and only those reach the driver. All others are carried in a map
-of the object that has them, so neither the plan nor the driver grows with the number of keys.
+most frequent ones become columns. All others are carried in a map of the object that has them.
+Only the columns and a bounded list of mixed keys reach the driver, so neither it nor the plan
+grows with the number of keys beyond that.
 
 A key's type follows from all its values, with or without a column: `boolean`, `bigint`, `double`
 for any other numbers, `object`, `array`, and `string` for everything else. In a key of mixed types,
@@ -12,7 +13,7 @@ each value that is not a string becomes its JSON text. Inside a carried value no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from rowsieve.functions import json_values, records
 from rowsieve.functions.fields import field_steps
 from rowsieve.functions.json_text import MARK
 from rowsieve.functions.records import APPROXIMATE, ARRAY, CARRIED, OBJECT
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import fits_broadcast, lookup_join, measure_bytes
 from rowsieve.sources.json_arrays import Keep, explode_elements, read_records
 from rowsieve.storage import Workspace
 
@@ -37,6 +38,9 @@ LEVELS = 8
 # On a level with too many keys, one that is this much rarer than its commonest sibling is carried.
 _RARE = 100
 
+# Mixed keys of up to this size in all, some thousands, are named in the plan. More take a join.
+NAMED_KEY_BYTES = 256 * 1024
+
 # The first type whose stored types cover all of a key's values; text if none does.
 COLUMN_TYPES = {
     "string": ["STRING"],
@@ -47,6 +51,11 @@ COLUMN_TYPES = {
     "array": ["ARRAY"],
 }
 
+# The shapes that are their own stored type.
+_PLAIN_SHAPES = ["STRING", "BIGINT", "BOOLEAN", "VOID"]
+
+_MARKED = "_may_hold_marks"
+
 _SCALARS = {
     "string": T.StringType(),
     "boolean": T.BooleanType(),
@@ -87,10 +96,15 @@ def inferred_type(seen: Column | str) -> Column:
 
 def _count_keys(entries: DataFrame) -> DataFrame:
     """Each task sends a key once, so one that is in every record is no heavier than any other."""
-    value, key, stored = F.col("value"), F.col("key"), F.col("stored")
-    text = value.try_cast("string")
-    typed = with_evaluated(entries, "stored", json_values.stored_type(value))
-    is_long = stored.isin(COLUMN_TYPES["double"]) & text.rlike(records.MANY_DIGITS)
+    value, key, stored, shape, text = map(F.col, ("value", "key", "stored", "shape", "text"))
+    # Most shapes are already the name of a type, and most values need not be spelled out.
+    named = F.when(shape.isin(_PLAIN_SHAPES), shape).otherwise(json_values.type_of_shape(shape))
+    is_number = stored.isin(COLUMN_TYPES["double"])
+    spelled = F.when(is_number | F.col(_MARKED), json_values.cast_scalar(value, T.StringType()))
+    shaped = with_evaluated(entries, "shape", F.schema_of_variant(value))
+    typed = with_evaluated(shaped.withColumn("stored", named), "text", spelled)
+    is_long = is_number & (F.octet_length(text) > records.SAFE_DIGITS)
+    is_long &= text.rlike(records.MANY_DIGITS)
     counted = typed.groupBy("parent", "key", "stored").agg(
         F.count("*").alias("n"),
         F.bool_or(text.contains(MARK)).alias("is_marked"),
@@ -123,7 +137,8 @@ def _below(entries: DataFrame, containers: Sequence[Row]) -> DataFrame:
     )
     inner = F.when(path.isin(objects), F.map_entries(value.try_cast(OBJECT)))
     located = entries.withColumn("path", records.key_path_column(F.col("parent"), F.col("key")))
-    return located.select(path.alias("parent"), F.inline(inner.when(path.isin(arrays), items)))
+    inner = inner.when(path.isin(arrays), items)
+    return located.select(_MARKED, path.alias("parent"), F.inline(inner))
 
 
 def _choose(
@@ -203,7 +218,9 @@ def infer(
     named = list(map(field_steps, wanted))
     paths = {path for steps in named for path in accumulate(steps, records.key_path, initial="")}
     barred, n_mixed = {records.key_path("", name) for name in reserved}, 0
-    entries = explode_elements(audited, OBJECT).selectExpr("'' AS parent", "explode(_record)")
+    files = audited.withColumn(_MARKED, json_values.may_hold_marks(F.col("document")))
+    elements = explode_elements(files, OBJECT)
+    entries = elements.selectExpr(_MARKED, "'' AS parent", "explode(_record)")
     for level in range(1, LEVELS + 1):
         counts, found = workspace.save_measuring(
             _count_keys(entries),
@@ -226,18 +243,47 @@ def infer(
     return Inference(schema, union_all(tables), [row.path for row in columns], n_mixed > 0)
 
 
+def _mixed_as_text(schema: T.StructType, is_mixed: Callable[[str, Column], Column]) -> Column:
+    """`_typed` with a string for each carried value whose object's path and key `is_mixed`."""
+
+    def conformed(carried: Column, path: str) -> Column:
+        def of_one_type(key: Column, value: Column) -> Column:
+            return F.when(is_mixed(path, key), json_values.as_string_value(value)).otherwise(value)
+
+        return F.transform_values(carried, of_one_type)
+
+    return records.map_carried(F.col("_typed"), schema, conformed)
+
+
 def _with_mixed_as_text(table: DataFrame, inference: Inference) -> DataFrame:
     """Turn the carried values of mixed keys in the struct `_typed` into strings.
 
-    There may be any number of such keys. Records that carry the same keys need the same answer, so
-    it is worked out once per set of keys, and joined back by a digest of that set.
+    If those keys are few, every task looks them up in a set, and the records are not read for it.
+    """
+    mixed = inference.counts.where("is_mixed")
+    names = mixed.where("key IS NOT NULL").select("parent", "key")
+    if (n_bytes := measure_bytes(names)) > NAMED_KEY_BYTES or not fits_broadcast(n_bytes):
+        return _with_joined_mixed_as_text(table, inference.schema, mixed.select("path"))
+    keys_of = defaultdict(list)
+    for parent, key in names.collect():
+        keys_of[parent].append(key)
+    conformed = _mixed_as_text(inference.schema, lambda path, key: key.isin(keys_of[path]))
+    return table.withColumn("_typed", conformed)
+
+
+def _with_joined_mixed_as_text(
+    table: DataFrame, schema: T.StructType, mixed: DataFrame
+) -> DataFrame:
+    """The same for any number of keys, given by the `path` of each in `mixed`.
+
+    Records that carry the same keys need the same answer, so it is worked out once per set of keys,
+    and joined back by a digest of that set.
     """
-    typed, workspace = F.col("_typed"), Workspace(table.sparkSession, "mixed-keys")
-    paths = F.array_distinct(records.carried_paths(typed, inference.schema))
+    workspace = Workspace(table.sparkSession, "mixed-keys")
+    paths = F.array_distinct(records.carried_paths(F.col("_typed"), schema))
     table = with_evaluated(table, "_paths", paths).withColumn(
         "_keys", F.unhex(F.sha2(F.array_join("_paths", ","), 256))
     )
-    mixed = inference.counts.where("is_mixed").select("path")
     asked = table.select("_keys", F.explode("_paths").alias("path")).distinct()
     answers = (
         lookup_join(asked, mixed, ["path"], "left_semi")
@@ -245,15 +291,11 @@ def _with_mixed_as_text(table: DataFrame, inference: Inference) -> DataFrame:
         .agg(F.collect_list("path").alias("_mixed"))
     )
 
-    def conformed(carried: Column, path: str) -> Column:
-        def of_one_type(key: Column, value: Column) -> Column:
-            is_mixed = F.array_contains("_mixed", records.key_path_column(F.lit(path), key))
-            return F.when(is_mixed, json_values.as_string_value(value)).otherwise(value)
-
-        return F.transform_values(carried, of_one_type)
+    def is_mixed(path: str, key: Column) -> Column:
+        return F.array_contains("_mixed", records.key_path_column(F.lit(path), key))
 
     informed = lookup_join(table, workspace.save(answers, "answers"), ["_keys"])
-    return informed.withColumn("_typed", records.map_carried(typed, inference.schema, conformed))
+    return informed.withColumn("_typed", _mixed_as_text(schema, is_mixed))
 
 
 def read_inferred_records(audited: DataFrame, inference: Inference, keep: Keep = ()) -> DataFrame:

@@ -97,6 +97,40 @@ def test_a_mixed_key_becomes_text_with_or_without_a_column(
     assert found == [{"a": {"a": 1, "m": text, "n": 2}, "m": 3, "n": text} for text in values]
 
 
+def mixed_sparse_keys(spark):
+    """Records in which every third of 300 rare keys is mixed, and what they must come to."""
+    given = [{"id": n, f"k`{n}": n, "in": {"id": n, f"k`{n + 1}": n}} for n in range(300)]
+    texts = [{"id": n, f"k`{n}": "x", "in": {f"k`{n}": "y"}} for n in range(3, 300, 3)]
+    wanted = json.loads(json.dumps(given))
+    for n in range(3, 300, 3):
+        wanted[n][f"k`{n}"], wanted[n - 1]["in"][f"k`{n}"] = str(n), str(n - 1)
+    audited = audit(spark, [json.dumps(given + texts)])
+    return audited, infer(audited, max_columns=2), wanted + texts
+
+
+@pytest.mark.parametrize("is_listed", [True, False])
+def test_only_a_long_list_of_mixed_keys_costs_another_pass(
+    spark, monkeypatch, shared_bytes, is_listed
+):
+    if not is_listed:
+        monkeypatch.setattr("rowsieve.sources.inference.NAMED_KEY_BYTES", 1000)
+    audited, inferred, wanted = mixed_sparse_keys(spark)
+    before = shared_bytes()
+    table = read_inferred_records(audited, inferred, ["source_position"])
+    assert (shared_bytes() == before) == is_listed
+    assert ("Join" not in table._jdf.queryExecution().optimizedPlan().toString()) == is_listed
+    texts = sorted(table.select("source_position", record_as_json(inferred.schema, {})).collect())
+    assert [parse(text) for _, text in texts] == wanted
+
+
+def test_long_numbers_and_marks_are_found_in_plain_and_in_rewritten_files(spark):
+    plain = '[{"long":9007199254740993,"safe":900719925474099,"s":"a","in":{"s":"b"}}]'
+    rewritten = '[{"long":0.5,"safe":0.5,"in":{"s":"\\ud800"}}]'
+    schema = infer(audit(spark, [plain, rewritten])).schema
+    assert [field.name for field in schema if field.metadata] == ["long"]
+    assert schema["in"].dataType["s"].metadata
+
+
 # Made up: values that no column holds exactly, among ordinary ones of the same keys.
 DELICATE = [
     '"n":5,"s":"plain","in":{"n":1,"list":[0.5]}',
